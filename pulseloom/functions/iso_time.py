@@ -1,59 +1,48 @@
 """Strict ISO 8601 instants, to the nanosecond.
 
 Spark's own parser stops at microseconds, accepts many looser spellings and reads a time without
-an offset in the session's zone, so the fixed-width parts are read directly.
+an offset in the session's zone. So it is only trusted with the date and the whole seconds.
 """
 
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HOUR_AND_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
-ISO_TIME = rf"\d{{4}}-\d\d-\d\dT{_HOUR_AND_MINUTE}:[0-5]\d(?:\.\d{{1,9}})?(?:Z|[+-]{_HOUR_AND_MINUTE})?"
+ISO_TIME = r"\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,9}+)?+(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?+"
 
 # The whole years whose epoch nanoseconds fit into 64 bits.
-FIRST_STORABLE_DAY = date(1678, 1, 1)
-LAST_STORABLE_DAY = date(2261, 12, 31)
+STORABLE_YEARS = (1678, 2261)
 
 
-def starts_with_storable_date(text: Column) -> Column:
-    """Whether text that begins like ``ISO_TIME`` names a real day within nanosecond range."""
-    return _date(text).between(FIRST_STORABLE_DAY, LAST_STORABLE_DAY)
+def starts_with_storable_time(text: Column) -> Column:
+    """Whether text that begins like ``ISO_TIME`` names a real time within nanosecond range."""
+    return F.year(_clock_time(text)).between(*STORABLE_YEARS)
 
 
 def iso_to_ns(text: Column) -> Column:
     """Epoch nanoseconds of a time that is already known to be valid and storable."""
-    return _epoch_seconds(text) * 1_000_000_000 + _fraction_ns(text)
+    seconds, fraction_ns = _since_epoch(text)
+    return seconds * 1_000_000_000 + fraction_ns
 
 
 def try_iso_to_timestamp(text: Column) -> Column:
     """The time cut to microseconds, or null if the text isn't a real instant."""
-    epoch_micros = _epoch_seconds(text) * 1_000_000 + F.floor(_fraction_ns(text) / 1000)
-    return F.when(text.rlike(rf"\A{ISO_TIME}\z"), F.timestamp_micros(epoch_micros))
-
-
-def _date(text: Column) -> Column:
-    return text.substr(1, 10).try_cast("date")
-
-
-def _two_digits(text: Column, position: int) -> Column:
-    return text.substr(position, 2).try_cast("long")
-
+    seconds, fraction_ns = _since_epoch(text)
+    return F.when(text.rlike(rf"\A{ISO_TIME}\z"), F.timestamp_micros(seconds * 1_000_000 + F.floor(fraction_ns / 1000)))
 
-def _has_offset(text: Column) -> Column:
-    return text.substr(-6, 1).isin("+", "-")
 
+def _clock_time(text: Column) -> Column:
+    return F.substring(text, 1, 19).try_cast("timestamp_ntz")
 
-def _epoch_seconds(text: Column) -> Column:
-    clock = _two_digits(text, 12) * 3600 + _two_digits(text, 15) * 60 + _two_digits(text, 18)
-    sign = F.when(text.substr(-6, 1) == "-", -1).otherwise(1)
-    offset = sign * (_two_digits(text, -5) * 3600 + _two_digits(text, -2) * 60)
-    days = F.unix_date(_date(text)).cast("long")
-    return days * 86_400 + clock - F.when(_has_offset(text), offset).otherwise(0)
 
+def _since_epoch(text: Column) -> tuple[Column, Column]:
+    """The whole seconds since 1970 in UTC, and the nanoseconds beyond them."""
+    rest = F.substring(text, 20, len(".123456789+01:00"))
+    sign = F.substring(rest, -6, 1)
+    has_offset = sign.isin("+", "-")
+    hours, minutes = (F.concat(sign, F.substring(rest, start, 2)).try_cast("long") for start in (-5, -2))
+    offset_seconds = F.when(has_offset, hours * 3600 + minutes * 60).otherwise(0)
+    clock_seconds = (_clock_time(text) - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("long")
 
-def _fraction_ns(text: Column) -> Column:
-    zone_length = F.when(_has_offset(text), 6).when(text.endswith("Z"), 1).otherwise(0)
-    digits = F.substring(text, 21, F.length(text) - 20 - zone_length)
-    return F.rpad(digits, 9, "0").try_cast("long")
+    zone_length = F.when(has_offset, 6).when(rest.endswith("Z"), 1).otherwise(0)
+    digits = F.substring(rest, 2, F.octet_length(rest) - 1 - zone_length)
+    return clock_seconds - offset_seconds, F.rpad(digits, 9, "0").try_cast("long")

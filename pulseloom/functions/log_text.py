@@ -11,39 +11,34 @@ _NUMBER = r"[+-]?(?:\d++(?:\.\d++)?|\.\d++)"
 MONITORING_ENTRY = (
     rf"(?<!\w)\w++ {_NUMBER} {_NUMBER}, {_NUMBER}:{_NUMBER}:{_NUMBER} : monitoring-\w++-\w++ : {_NUMBER}"
 )
-_POSSIBLE_TIME = r"\A\w+ \d\d? \d{4}, (?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d(?:\.\d+)? "
+_PLAIN_TIME = r"\A\d{4}-\d\d?-\d\d?T\d\d?:\d\d?:\d\d?(?:\.\d+)?Z\z"
 
 MONTHS = "january february march april may june july august september october november december".split()
 
 
-def find_entry(message: Column) -> Column:
-    """The message's leftmost monitoring entry; empty if it has none."""
-    return F.regexp_extract(message, MONITORING_ENTRY, 0)
-
-
-def entry_fields(entry: Column) -> Column:
-    """A struct of parse_ok, ts, data_type, direction and n_points for a found entry."""
-    words = F.split(entry, " ")
-    subject = F.split(F.get(words, 5), "-")
-    count = F.get(words, 7)
-    return F.struct(
-        F.coalesce(entry != "", F.lit(False)).alias("parse_ok"),
-        F.when(entry.rlike(_POSSIBLE_TIME), _stated_time(words)).alias("ts"),
-        F.get(subject, 1).alias("data_type"),
-        F.get(subject, 2).alias("direction"),
-        F.when(~count.contains("."), count.try_cast("long")).alias("n_points"),
-    )
-
-
-def _stated_time(words: Column) -> Column:
-    spellings = F.lit(MONTHS + [name[:3] for name in MONTHS])
-    month = (F.array_position(spellings, F.lower(F.get(words, 0))) - 1) % 12 + 1
-    day = F.concat_ws("-", F.get(words, 2).substr(1, 4), month, F.get(words, 1)).try_cast("date")
-    clock = F.split(F.translate(F.get(words, 3), ".", ":"), ":")
-    hour, minute, second = (F.get(clock, part).try_cast("long") for part in range(3))
-    millis = F.rpad(F.coalesce(F.get(clock, 3), F.lit("")), 3, "0").try_cast("long")
-    seconds = F.unix_date(day).cast("long") * 86_400 + hour * 3600 + minute * 60 + second
-    return F.timestamp_millis(seconds * 1000 + millis)
+def entry_words(message: Column) -> Column:
+    """The eight words of the message's leftmost monitoring entry; one empty word if it has none."""
+    return F.split(F.regexp_extract(message, MONITORING_ENTRY, 0), " ")
+
+
+def entry_fields(words: Column) -> dict[str, Column]:
+    """An entry's parse_ok, ts, data_type, direction and n_points."""
+    month, day, year, clock, subject, count = (F.get(words, place) for place in (0, 1, 2, 3, 5, 7))
+    return {
+        "parse_ok": count.isNotNull(),
+        "ts": _stated_time(F.substring_index(year, ",", 1), month, day, clock),
+        "data_type": F.substring_index(F.substring_index(subject, "-", 2), "-", -1),
+        "direction": F.substring_index(subject, "-", -1),
+        "n_points": F.when(~count.contains("."), count.try_cast("long")),
+    }
+
+
+def _stated_time(year: Column, month_name: Column, day: Column, clock: Column) -> Column:
+    """The UTC time cut to milliseconds; null if it is impossible or the month isn't English."""
+    spellings = F.split(F.lit(" ".join(MONTHS + [name[:3] for name in MONTHS])), " ")
+    month = (F.array_position(spellings, F.lower(month_name)) - 1) % 12 + 1
+    text = F.concat(F.concat_ws("-", year, month, day), F.lit("T"), clock, F.lit("Z"))
+    return F.when(text.rlike(_PLAIN_TIME), F.timestamp_millis(F.unix_millis(text.try_cast("timestamp_ltz"))))
 
 
 def without_line_end(text: Column) -> Column:

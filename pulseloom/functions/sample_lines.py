@@ -3,10 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pulseloom.functions.iso_time import ISO_TIME, starts_with_storable_date
+from pulseloom.functions.iso_time import ISO_TIME, starts_with_storable_time
 from pulseloom.signals import Signal
 
-_NUMBER = r"[+-]?+(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?"
+_NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?+"
 
 
 def line_pattern(signal: Signal) -> str:
@@ -22,7 +22,7 @@ def line_pattern(signal: Signal) -> str:
 def lines_are_valid(lines: Column, signal: Signal) -> Column:
     """Whether every line is good and at least one has all the signal's tokens."""
     pattern = line_pattern(signal)
-    all_good = F.forall(lines, lambda line: line.rlike(pattern) & starts_with_storable_date(line))
+    all_good = F.forall(lines, lambda line: line.rlike(pattern) & starts_with_storable_time(line))
     one_full = F.exists(lines, lambda line: F.size(F.split(line, " ")) == 1 + len(signal.columns))
     return F.coalesce(all_good & (one_full | (F.size(lines) == 0)), F.lit(False))
 

@@ -18,7 +18,7 @@ from pulseloom.operators.energy import (
 )
 from pulseloom.operators.frames import distinct_days, union_all
 from pulseloom.operators.points import on_days
-from pulseloom.runtime import for_each, materialize
+from pulseloom.runtime import broadcast_if_small, for_each, materialize
 from pulseloom.sources.store import Store
 
 
@@ -72,7 +72,8 @@ def recompute_minutes(
     days = distinct_days(minutes, utc_day(shifted("minute_start", -max_gap)), utc_day("minute_start"))
     if not days:
         return
-    energy = materialize(motion_energy(points_on(days), resolutions, max_gap, minutes))
+    wanted = broadcast_if_small(minutes.select(*USER_MINUTE))
+    energy = materialize(motion_energy(points_on(days), resolutions, max_gap, wanted))
     for_each(
         store.spark,
         [resolution.label for resolution in resolutions],

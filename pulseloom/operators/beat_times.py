@@ -27,7 +27,7 @@ from pulseloom.operators.series import (
     with_position,
 )
 from pulseloom.operators.uploads import unpack
-from pulseloom.runtime import materialize
+from pulseloom.runtime import materialize, parallelism
 from pulseloom.signals import RRI, SENSOR
 
 MAX_BEAT_GAP = timedelta(seconds=3)
@@ -73,8 +73,9 @@ def repair_beat_times(files: DataFrame, rule: RepairRule = PER_USER) -> DataFram
     """
     keys = [SLICE, *rule.series]
     files = _sliced_files(files, rule.series)
-    spread = files.repartition(*keys)
-    starts = _slice_starts(unpack(spread, RRI), rule).join(_first_devices(files, rule), keys)
+    # Files are shuffled while still packed. Their size understates the work, so the task count is fixed.
+    spread = files.repartition(parallelism(files.sparkSession), *keys)
+    starts = _slice_starts(unpack(spread, RRI), rule).join(_first_devices(files, rule), keys, "left")
     beats = unpack(spread.join(starts, keys), RRI)
 
     window = _beat_order(rule)

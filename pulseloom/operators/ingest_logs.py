@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.functions.log_text import entry_fields, find_entry
+from pulseloom.functions.log_text import entry_fields, entry_words
 from pulseloom.functions.times import HOUR, MINUTE, bucket_start, shifted
 from pulseloom.operators.frames import with_costly_column
 from pulseloom.operators.series import OWN, SLICE, overlapping_slices
@@ -25,8 +25,8 @@ def from_log_files(lines: DataFrame) -> DataFrame:
 
 def parse_messages(events: DataFrame) -> DataFrame:
     """Add parse_ok, ts, data_type, direction and n_points. Lines that don't parse stay."""
-    with_entry = events.withColumn("_entry", find_entry(F.col("message")))
-    return with_costly_column(with_entry, "_parsed", entry_fields(F.col("_entry"))).select(*events.columns, "_parsed.*")
+    with_words = with_costly_column(events, "_words", entry_words(F.col("message")))
+    return with_words.withColumns(entry_fields(F.col("_words"))).drop("_words")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

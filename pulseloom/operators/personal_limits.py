@@ -8,7 +8,7 @@ that report sixteenths of a millisecond or coarser need only one pass.
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +34,7 @@ def personal_limits(rri: DataFrame, sigmas: float = CLIP_SIGMAS) -> DataFrame:
     remaining = beats.withColumns({"n_start": F.lit(0), "n_rounds": F.lit(0)})
     settled = []
     while True:
-        progress = materialize(_bins(remaining).groupBy("user_id").applyInPandas(_clipper(sigmas), _PROGRESS))
+        progress = materialize(_bins(remaining).groupBy("user_id").applyInArrow(_clipper(sigmas), _PROGRESS))
         settled.append(progress.where("settled"))
         unsettled = progress.where("NOT settled")
         if unsettled.isEmpty():
@@ -59,12 +59,13 @@ def _bins(beats: DataFrame) -> DataFrame:
 def _clipper(sigmas: float):
     """The per-user step. As a closure it is sent by value, so executors needn't have the package."""
 
-    def clip(bins: pd.DataFrame) -> pd.DataFrame:
-        first = bins.iloc[0]
-        table = bins.sort_values("bin")[["n", "centre", "variance", "least", "greatest"]].to_numpy(float)
-        n_start, n_rounds = first.n_start or bins.n.sum(), first.n_rounds
+    def clip(bins: pa.Table) -> pa.Table:
+        user = bins.slice(0, 1).to_pylist()[0]
+        bins = bins.sort_by("bin")
+        table = np.array([bins[name].to_numpy() for name in ("n", "centre", "variance", "least", "greatest")])
+        n_start, n_rounds = user["n_start"] or int(table[0].sum()), user["n_rounds"]
         while True:
-            n, centre, variance, least, greatest = table.T
+            n, centre, variance, least, greatest = table
             mean = np.clip(np.average(centre, weights=n), least[0], greatest[-1])
             deviation = np.sqrt(np.average(variance + (np.clip(centre, least, greatest) - mean) ** 2, weights=n))
             low, high = mean - sigmas * deviation, mean + sigmas * deviation
@@ -74,8 +75,10 @@ def _clipper(sigmas: float):
             settled = bool(inside.all())
             n_rounds += not settled
             if settled or not (inside | outside).all():
-                counts = (n_start, int(n.sum()), n_rounds)
-                return pd.DataFrame([(first.user_id, *counts, mean, low, high, keep_from, keep_to, settled)])
-            table = table[inside]
+                break
+            table = table[:, inside]
+        counts = {"n_start": n_start, "n_kept": int(n.sum()), "n_rounds": np.int32(n_rounds)}
+        limits = {"mean_rr_ms": mean, "low_ms": low, "high_ms": high, "keep_from": keep_from, "keep_to": keep_to}
+        return pa.Table.from_pylist([{"user_id": user["user_id"], **counts, **limits, "settled": settled}])
 
     return clip

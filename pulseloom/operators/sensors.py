@@ -13,7 +13,7 @@ from pulseloom.operators.hot_keys import with_group_totals
 from pulseloom.operators.rollups import all_points
 from pulseloom.operators.runs import RunRule, Values, find_runs
 from pulseloom.operators.series import DEFAULT_SLICE_WIDTH, SLICE, in_slice, overlapping_slices, so_far
-from pulseloom.runtime import materialize
+from pulseloom.runtime import broadcast_if_small, materialize
 from pulseloom.signals import ACM, GYRO, POINT_KEY, SENSOR, Points
 
 SESSION_GAP = timedelta(minutes=5)
@@ -126,7 +126,7 @@ def _single_user_stretches(points: Points) -> DataFrame:
             F.min("ts_ns").alias("first_ns"), F.max("ts_ns").alias("last_ns"), F.count("*").alias("n_points")
         )
     )
-    shared = materialize(per_user.groupBy(*cell).count().where("count > 1").select(*cell))
+    shared = broadcast_if_small(materialize(per_user.groupBy(*cell).count().where("count > 1").select(*cell)))
     single_points = tagged.join(shared, cell, "left_semi").select(
         *cell,
         "user_id",

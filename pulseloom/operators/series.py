@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pulseloom.functions.times import bucket_start, floor_div, micros
+from pulseloom.operators.frames import with_costly_column
 from pulseloom.runtime import parallelism
 
 SLICE = "_slice"
@@ -134,4 +135,4 @@ def slice_by_name(rows: DataFrame, name: str) -> DataFrame:
     def bisect(passed: Column, stride: Column) -> Column:
         return F.when(F.get(cut_array, passed + stride - 1) <= F.col(name), passed + stride).otherwise(passed)
 
-    return rows.withColumn(SLICE, F.aggregate(strides, F.lit(0), bisect))
+    return with_costly_column(rows, SLICE, F.aggregate(strides, F.lit(0), bisect))

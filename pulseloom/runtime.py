@@ -9,8 +9,10 @@ from weakref import WeakSet
 
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_BYTES = 32 << 20
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -19,6 +21,8 @@ SESSION_SETTINGS = {
     # The default INT96 encoding has no statistics, so time filters could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression nearly doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _materialized: WeakSet[DataFrame] = WeakSet()
@@ -63,6 +67,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return held
 
 
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Measure materialized join keys, and mark them for broadcast only if they are few enough.
+
+    Spark can only guess their size, and would shuffle the large side before it found out.
+    """
+    row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + 16 * len(keys.columns)
+    size = keys.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys.hint("merge")
+
+
 def parallelism(spark: SparkSession) -> int:
     """Return the number of tasks over which a hot key should be spread."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from pulseloom.functions.times import utc_day
-from pulseloom.runtime import materialize
+from pulseloom.runtime import broadcast_if_small, materialize
 from pulseloom.sources.files import Folder, escape_glob
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -113,7 +113,7 @@ class Table:
             return
         touched = self._touched_by(scope, version)
         if touched:
-            kept = self._scan(version, touched).join(scope.select(*on), list(on), "left_anti")
+            kept = self._scan(version, touched).join(broadcast_if_small(scope.select(*on)), list(on), "left_anti")
             rows = self._conform(kept).union(self._conform(rows))
         self._commit(version, rows, touched, load)
 

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 from pulseloom.runtime import get_session
 from pulseloom.sources.store import Store
+from tests.awkward_data import awkward_tables
+from tests.building import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +18,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
     }
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -28,6 +31,11 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    return write_tables(awkward_tables(seed=1), tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, str(tmp_path / "store"))
