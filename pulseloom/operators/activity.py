@@ -104,10 +104,12 @@ def _histogram(values: DataFrame) -> list:
 
 def _best_cuts(counts: np.ndarray, means: np.ndarray, n_groups: int) -> list[int]:
     """Where to split ordered, weighted points into groups with the least squared error."""
-    centred = means - np.average(means, weights=counts)
-    prefix_sums = (np.concatenate([[0], np.cumsum(counts * centred**power)]) for power in range(3))
-    weight, first, second = (sums[None, :] - sums[:, None] for sums in prefix_sums)
-    span_error = np.where(weight > 0, second - first**2 / np.maximum(weight, 1), np.inf)
+    # span_error[i, j] is the error of points i to j - 1. Measuring from point i keeps it precise.
+    span_error = np.full((len(counts) + 1, len(counts) + 1), np.inf)
+    for start in range(len(counts)):
+        offsets = means[start:] - means[start]
+        weight, first, second = (np.cumsum(counts[start:] * offsets**power) for power in range(3))
+        span_error[start, start + 1 :] = second - first**2 / weight
 
     best_error, best_starts = span_error[0], []
     for _ in range(n_groups - 1):

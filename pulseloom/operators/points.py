@@ -1,6 +1,6 @@
 """Turn validated uploads into points, and select points by user and time."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -18,8 +18,8 @@ UPLOAD_ORDER = ("run_at", "file_name")
 BEAT_SERIES = ("user_id", "run_at")
 
 
-def points_from_files(files: DataFrame, signal: Signal) -> DataFrame:
-    """The points in one signal's good files, with repaired times and one row per key.
+def points_from_files(files: DataFrame, signal: Signal, key: Sequence[str] = POINT_KEY) -> DataFrame:
+    """The points in one signal's good files, with repaired times and the latest row per key.
 
     Each file names its ingestion run in ``run_at``. Heartbeats are repaired per user and run,
     and all take the sensor of that series' first file.
@@ -29,7 +29,7 @@ def points_from_files(files: DataFrame, signal: Signal) -> DataFrame:
         samples = beats.withColumn("device_address", F.col("first_device"))
     else:
         samples = separate_times(unpack(files, signal))
-    return keep_latest(samples, POINT_KEY, [*UPLOAD_ORDER, "pos"]).select(
+    return keep_latest(samples, key, [*UPLOAD_ORDER, "pos"]).select(
         *POINT_KEY, timestamp_from_ns("ts_ns").alias("ts"), *signal.columns, *UPLOAD_ORDER
     )
 

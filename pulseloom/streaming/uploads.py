@@ -17,6 +17,8 @@ from pulseloom.sources.store import Store
 from pulseloom.sources.table import Load
 from pulseloom.streaming.runner import start_stream
 
+_KEY_IN_RUN = [*POINT_KEY, "run_at"]
+
 
 def start_ingestion(uploads: DataFrame, store: Store, every: timedelta | None = None) -> StreamingQuery:
     """Consume each upload once. Of samples for one point the later run wins, then the later file.
@@ -52,10 +54,9 @@ def _revise_beats(arrived: DataFrame, store: Store, now: datetime) -> None:
         .join(arrived.select(*BEAT_SERIES).distinct(), list(BEAT_SERIES), "left_semi")
         .join(arrived, "file_name", "left_anti")
     )
-    fresh = points_from_files(union_all([arrived, earlier]), RRI).withColumn("written_at", F.lit(now))
-    fresh = materialize(fresh)
-    withdrawn = fresh.limit(0) if earlier.isEmpty() else materialize(points_from_files(earlier, RRI))
-    _exchange_beats(withdrawn, fresh, store)
+    fresh = materialize(points_from_files(union_all([arrived, earlier]), RRI, _KEY_IN_RUN))
+    withdrawn = fresh.limit(0) if earlier.isEmpty() else materialize(points_from_files(earlier, RRI, _KEY_IN_RUN))
+    _exchange_beats(withdrawn, fresh.withColumn("written_at", F.lit(now)), store)
     kept_files.insert_new(arrived)
 
 
@@ -66,10 +67,10 @@ def _exchange_beats(withdrawn: DataFrame, fresh: DataFrame, store: Store) -> Non
     is withdrawn. The spares are written first and never give a beat up, so a stop loses none.
     """
     beats, spares = store.points(RRI), store.table("rri_overwritten")
-    key, key_in_run = list(POINT_KEY), [*POINT_KEY, "run_at"]
+    key = list(POINT_KEY)
     places = union_all([withdrawn, fresh]).select(*key, "ts")
     stored = union_all([beats.read_around(places), spares.read_around(places).withColumn("spare", F.lit(True))])
-    rivals = stored.join(places, key, "left_semi").join(withdrawn, key_in_run, "left_anti")
+    rivals = stored.join(places, key, "left_semi").join(withdrawn, _KEY_IN_RUN, "left_anti")
     ranked = materialize(union_all([rivals, fresh]).withColumn("wins", recency(key, UPLOAD_ORDER) == 1))
-    spares.replace(places, key, ranked.where("spare OR NOT wins").dropDuplicates(key_in_run))
+    spares.replace(places, key, ranked.where("spare OR NOT wins").dropDuplicates(_KEY_IN_RUN))
     beats.replace(places, key, ranked.where("wins"))

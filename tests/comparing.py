@@ -27,6 +27,11 @@ def run_sql(sql: str, data_dir: Path) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain("formatted")`` prints."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Names, types and rows must agree, in any row order. Doubles may differ by rounding."""
     actual, expected = _comparable(actual), _comparable(expected)

@@ -1,5 +1,6 @@
 """Every named query against its statement in SQL, on ordinary, awkward and empty tables."""
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
@@ -12,16 +13,19 @@ from pyspark.sql import SparkSession
 from pulseloom.plans.catalog import all_queries
 from pulseloom.sources.schemas import SCHEMAS
 from tests.building import write_tables
-from tests.comparing import assert_same_rows, run_sql, sql_of
+from tests.comparing import assert_same_rows, physical_plan, run_sql, sql_of
 
 QUERIES = all_queries()
 
+# These merge one partial sum or sketch per task.
+ONE_GROUP_REPORTS = {"write_error_sum", "approx_frequent_log_messages"}
+
 
 @dataclass
 class Results:
     kind: str
     data_dir: Path
-    by_query: dict[str, Future[pa.Table]]
+    by_query: dict[str, Future[tuple[str, pa.Table]]]
 
 
 @pytest.fixture(scope="module", params=["ordinary", "awkward", "empty"])
@@ -31,8 +35,9 @@ def results(request, spark: SparkSession, data_root: Path, awkward_dir: Path, tm
     data_dir = {"ordinary": data_root / "sf0.01", "awkward": awkward_dir, "empty": empty_dir}[request.param]
     selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
 
-    def run(name: str) -> pa.Table:
-        return QUERIES[name](spark, str(data_dir)).toArrow()
+    def run(name: str) -> tuple[str, pa.Table]:
+        result = QUERIES[name](spark, str(data_dir))
+        return physical_plan(result), result.toArrow()
 
     pool = ThreadPoolExecutor(6)
     yield Results(request.param, data_dir, {name: pool.submit(run, name) for name in dict.fromkeys(selected)})
@@ -41,7 +46,9 @@ def results(request, spark: SparkSession, data_root: Path, awkward_dir: Path, tm
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(results: Results, name: str):
-    found = results.by_query[name].result()
+    plan, found = results.by_query[name].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert "SinglePartition" not in plan or name in ONE_GROUP_REPORTS
     if results.kind != "empty":
         assert found.num_rows > 0
     if sql := sql_of(QUERIES[name]):
