@@ -27,7 +27,7 @@ from pulseloom.sources.log_files import (
     stream_log_lines,
     stream_shipped_events,
 )
-from pulseloom.sources.store import Store
+from pulseloom.sources.store import LAYOUTS, Store
 from pulseloom.streaming import monitoring, points, uploads
 
 _ALL_SIGNALS = "all signals"
@@ -60,11 +60,14 @@ def list_queries() -> None:
         print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
 
 
-def run_query(name: str, data: str, out: str | None, options: list[str]) -> None:
+def run_query(name: str, data: str, out: str | None, options: list[str], order: list[str]) -> None:
     """Run a named query on a data folder or a store."""
     query = all_queries()[name]
     parameters = _typed_options(query, options)
     result = query(_session(), data, **parameters)
+    if order:
+        names = [column.removesuffix(":desc") for column in order]
+        result = result.orderBy(names, ascending=[not column.endswith(":desc") for column in order])
     if out:
         result.write.parquet(out)
     else:
@@ -117,6 +120,12 @@ def run_load_events(events: str, store: Store) -> None:
     load_backlog(read_shipped_events(store.spark, events), store)
 
 
+def run_compact(table: str, store: Store) -> None:
+    """Gather a table's small files, and print the folders that it no longer uses."""
+    store.table(table).compact()
+    print(*store.table(table).superseded_folders(), sep="\n")
+
+
 def run_stream(name: str, data: str, store: Store, every: timedelta | None, files_per_batch: int | None) -> None:
     """Run a stream over the growing tables of a data folder."""
     start, tables = STREAMS[name]
@@ -179,6 +188,7 @@ _ARGUMENTS = {
     "--events": {"required": True, "help": "folder of shipped events, as JSON lines"},
     "--out": {"help": "new folder for the result as Parquet (default: print its first rows)"},
     "--set": {"dest": "options", "action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a query option"},
+    "--order-by": {"dest": "order", "nargs": "+", "default": [], "metavar": "COLUMN[:desc]", "help": "sort the result"},
     "--day": {"dest": "days", "action": "append", "type": date.fromisoformat, "help": "a day to rebuild"},
     "--run-time": {"type": _moment, "help": "leave out points written at or after this time"},
     "--threshold-5s": {"type": int, "default": FIVE_SECONDS.threshold, "help": "differences that a bucket must exceed"},
@@ -202,7 +212,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     add("list", list_queries)
-    query = add("query", run_query, "--data", "--out", "--set")
+    query = add("query", run_query, "--data", "--out", "--set", "--order-by")
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     add("import", run_import, "--data", "--store")
     add("ingest", run_ingest, "--inbox", "--store", "--success", "--failure")
@@ -211,6 +221,7 @@ def _parser() -> argparse.ArgumentParser:
     add("daily-counts", run_daily_counts, "--store", "--day")
     add("ship-logs", run_ship_logs, "--logs", "--host", "--data", "--store")
     add("load-events", run_load_events, "--events", "--store")
+    add("compact", run_compact, "--store").add_argument("table", choices=LAYOUTS, metavar="table")
     stream = add("stream", run_stream, "--data", "--store", "--every", "--files-per-batch")
     stream.add_argument("name", choices=STREAMS)
     add("watch-inbox", watch_inbox, "--inbox", "--store", "--every")

@@ -19,10 +19,14 @@ def line_pattern(signal: Signal) -> str:
     return rf"\A{ISO_TIME}{values}\z"
 
 
+def line_is_valid(line: Column, signal: Signal) -> Column:
+    """Whether a line is good on its own; never null."""
+    return F.coalesce(line.rlike(line_pattern(signal)) & starts_with_storable_time(line), F.lit(False))
+
+
 def lines_are_valid(lines: Column, signal: Signal) -> Column:
     """Whether every line is good and at least one has all the signal's tokens."""
-    pattern = line_pattern(signal)
-    all_good = F.forall(lines, lambda line: line.rlike(pattern) & starts_with_storable_time(line))
+    all_good = F.forall(lines, lambda line: line_is_valid(line, signal))
     one_full = F.exists(lines, lambda line: F.size(F.split(line, " ")) == 1 + len(signal.columns))
     return F.coalesce(all_good & (one_full | (F.size(lines) == 0)), F.lit(False))
 

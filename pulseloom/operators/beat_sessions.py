@@ -53,7 +53,6 @@ def _sessions(spans: DataFrame, gap: timedelta) -> DataFrame:
         columns=["ts", "reach"],
         continues=lambda before, this: this["ts"] < shifted(before["reach"], gap),
         totals=_TOTALS,
-        slice_width=DAY,
     )
     return find_runs(spans, rule).select(
         *SENSOR, F.col("first_ts").alias("start_ts"), F.col("last_reach").alias("end_ts"), *_TOTALS

@@ -76,7 +76,7 @@ def repair_beat_times(files: DataFrame, rule: RepairRule = PER_USER) -> DataFram
     # Files are shuffled while still packed. Their size understates the work, so the task count is fixed.
     spread = files.repartition(parallelism(files.sparkSession), *keys)
     starts = _slice_starts(unpack(spread, RRI), rule).join(_first_devices(files, rule), keys, "left")
-    beats = unpack(spread.join(starts, keys), RRI)
+    beats = unpack(spread.join(starts.hint("merge"), keys), RRI)
 
     window = _beat_order(rule)
     raw = F.col("raw_ts_ns")

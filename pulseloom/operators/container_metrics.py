@@ -1,7 +1,7 @@
 """Dashboards over the metric samples that are shipped for every container.
 
-The container list grows with short-lived containers, so no join here forces a broadcast: Spark
-chooses one only while the list is below its size threshold.
+The container list grows with short-lived containers, so it is broadcast only after a check of its
+size, by Spark's own threshold or by measuring the part that is needed.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pulseloom.functions.times import MINUTE, bucket_start, micros
 from pulseloom.operators.frames import union_all
 from pulseloom.operators.service import counter_rate, points_per_second
+from pulseloom.runtime import broadcast_if_small
 
 # The metric sets that the shipper samples, and the running byte counters among their metrics.
 METRIC_SETS = ("container", "cpu", "diskio", "healthcheck", "info", "image", "memory", "network")
@@ -157,4 +158,5 @@ def _reading(metric_set: str, metric: str) -> Column:
 
 
 def _of_containers_named(rows: DataFrame, containers: DataFrame, name: str) -> DataFrame:
-    return rows.join(containers.where(F.col("container_name") == name), "container_id", "left_semi")
+    named = containers.where(F.col("container_name") == name).select("container_id")
+    return rows.join(broadcast_if_small(named), "container_id", "left_semi")

@@ -23,6 +23,7 @@ from pulseloom.functions.times import (
     micros_between,
     nanos,
     timestamp_from_ns,
+    utc_day,
 )
 from pulseloom.operators.series import OWN, SLICE, in_slice, overlapping_slices, with_previous
 from pulseloom.signals import ACM, POINT_KEY
@@ -109,6 +110,21 @@ def sample_deltas(acm: DataFrame, max_gap: timedelta = MAX_SAMPLE_GAP) -> DataFr
     )
 
 
+def daily_gaps(deltas: DataFrame) -> DataFrame:
+    """Per user and day: the sampling rate while recording, and the pauses too long to count.
+
+    A day can have many samples and no energy if its rate is too low to fill a bucket.
+    """
+    counted = F.col("magnitude").isNotNull()
+    step_ns, pause_ns = F.when(counted, F.col("gap_ns")), F.when(~counted, F.col("gap_ns"))
+    return deltas.groupBy("user_id", utc_day(timestamp_from_ns("ts_ns")).alias("day")).agg(
+        F.count("*").alias("n_points"),
+        F.try_divide(F.count(step_ns) * 1e9, F.sum(step_ns)).alias("rate_hz"),
+        F.count(pause_ns).alias("n_pauses"),
+        F.max(pause_ns).alias("longest_pause_ns"),
+    )
+
+
 def energy_changes(old: DataFrame, new: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """The buckets that were inserted, deleted or updated between two states of an energy table."""
     key = ["user_id", "bucket_end"]

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.functions.times import HOUR, SECOND, micros, micros_between
+from pulseloom.functions.times import SECOND, micros, micros_between
 from pulseloom.operators.runs import RunRule, find_runs
 from pulseloom.operators.series import with_previous
 
@@ -22,7 +22,7 @@ def counter_rate(
     change = F.col(counter) - F.col("previous")[counter]
     elapsed = micros_between("previous.ts", "ts") / micros(unit)
     return (
-        with_previous(known, keys, ["ts"], [counter], width=HOUR)
+        with_previous(known, keys, ["ts"], [counter])
         .where(F.col("previous").isNotNull())
         .select(*keys, "ts", F.try_divide(change, elapsed).alias(name))
     )
@@ -62,7 +62,6 @@ def find_lives(write_stats: DataFrame) -> DataFrame:
         columns=["ts", "point_req"],
         continues=lambda before, this: this["point_req"] >= before["point_req"],
         totals={"least_errors": (F.min, "write_error"), "most_errors": (F.max, "write_error")},
-        slice_width=HOUR,
     )
     return find_runs(write_stats.where(F.col("point_req").isNotNull()), rule).select(
         "host",

@@ -10,12 +10,9 @@ from pyspark.sql import functions as F
 from pulseloom.functions.iso_time import iso_to_ns
 from pulseloom.functions.json_text import parse_object
 from pulseloom.functions.sample_lines import lines_are_valid, sample_values
-from pulseloom.functions.times import HOUR, bucket_start, floor_div, micros_between
-from pulseloom.operators.chunks import MAX_CHUNK_POINTS, chunks_needed
+from pulseloom.functions.times import HOUR, bucket_start
 from pulseloom.operators.frames import with_costly_column
-from pulseloom.operators.hot_keys import with_group_totals
-from pulseloom.runtime import materialize
-from pulseloom.signals import RRI, SIGNALS, Signal
+from pulseloom.signals import SIGNALS, Signal
 
 WRITTEN = "written"
 FAILED = "failed"
@@ -42,25 +39,17 @@ def open_envelopes(uploads: DataFrame) -> DataFrame:
     ).drop("_envelope")
 
 
-def describe_envelopes(uploads: DataFrame) -> DataFrame:
-    """One row per file with its size, tags and number of lines. Samples aren't validated."""
-    return open_envelopes(uploads).select(
-        "file_name",
-        F.octet_length("body").cast("long").alias("n_bytes"),
-        "readable",
-        "signal_type",
-        "user_id",
-        "device_address",
-        F.array_size("lines").cast("long").alias("n_lines"),
-    )
-
-
-def validate(uploads: DataFrame) -> DataFrame:
+def validate(uploads: DataFrame, unknown_as: Signal | None = None) -> DataFrame:
     """Open every file and add its ``status``, the ``reason`` for a failure, and ``n_samples``.
 
     One bad line fails the whole file. Only the envelope's type counts, never the file's name.
+    A file of an unknown type fails, unless ``unknown_as`` names a signal to read it as.
     """
-    judged = with_costly_column(open_envelopes(uploads), "reason", _failure_reason())
+    opened = open_envelopes(uploads)
+    if unknown_as is not None:
+        known_type = F.when(~is_of(*SIGNALS), unknown_as.upload_type).otherwise(F.col("signal_type"))
+        opened = opened.withColumn("signal_type", known_type)
+    judged = with_costly_column(opened, "reason", _failure_reason())
     good = F.col("reason").isNull()
     return judged.withColumns(
         {
@@ -109,55 +98,3 @@ def unpack(files: DataFrame, signal: Signal) -> DataFrame:
 def run_hour() -> Column:
     """The start of the hourly run that an upload belongs to."""
     return bucket_start("received_at", HOUR)
-
-
-def run_statistics(validated: DataFrame, chunk_points: int = MAX_CHUNK_POINTS) -> DataFrame:
-    """Files, failures, samples and heartbeat write chunks of each hourly run."""
-    beat_owner = F.when(is_of(RRI), F.col("user_id")).alias("beat_owner")
-    counts = ("n_files", "n_failed", "n_samples")
-    beat_chunks = F.when(F.col("beat_owner").isNotNull(), chunks_needed(F.col("n_samples"), chunk_points))
-    return (
-        validated.groupBy(run_hour().alias("run_hour"), beat_owner)
-        .agg(
-            F.count("*").alias("n_files"),
-            F.count("reason").alias("n_failed"),
-            F.sum("n_samples").alias("n_samples"),
-        )
-        .groupBy("run_hour")
-        .agg(*(F.sum(name).alias(name) for name in counts), F.sum(beat_chunks.otherwise(0)).alias("n_rri_chunks"))
-    )
-
-
-def heartbeat_file_lists(uploads: DataFrame) -> DataFrame:
-    """List pending heartbeat files under the user that their name begins with.
-
-    This is for a person to read: a user's names have to fit into one row. Ingestion doesn't
-    use it, and orders files without gathering them.
-    """
-    return (
-        uploads.where(F.col("file_name").contains(RRI.upload_type))
-        .groupBy(F.substring_index("file_name", "_", 1).alias("user_prefix"))
-        .agg(F.count("*").alias("n_files"), F.sort_array(F.collect_list("file_name")).alias("file_names"))
-    )
-
-
-def find_resent(uploads: DataFrame) -> DataFrame:
-    """Pair every repeated, non-empty upload with the first file that had the same body.
-
-    Bodies are compared by SHA-256, so they are read once and never shuffled.
-    """
-    digests = materialize(
-        uploads.where(F.col("body") != "").select(
-            "file_name", "received_at", F.unhex(F.sha2("body", 256)).alias("digest")
-        )
-    )
-    first_arrival = {"original": (F.min, F.struct("received_at", "file_name"))}
-    return (
-        with_group_totals(digests, ["digest"], first_arrival, spread_by=["file_name"])
-        .where(F.col("file_name") != F.col("original.file_name"))
-        .select(
-            "file_name",
-            F.col("original.file_name").alias("original_file"),
-            floor_div(micros_between("original.received_at", "received_at"), 1000).alias("delay_ms"),
-        )
-    )

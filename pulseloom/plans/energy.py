@@ -36,6 +36,11 @@ def motion_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     return energy.sample_deltas(_acm(spark, data_dir))
 
 
+def sample_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's daily sampling rate and pauses, which explain why buckets have no energy."""
+    return energy.daily_gaps(motion_deltas(spark, data_dir))
+
+
 def energy_resume_point(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Where each user's energy stands, and how far behind, if the last run was as yesterday began."""
     acm = _acm(spark, data_dir)

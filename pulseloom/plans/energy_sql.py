@@ -39,6 +39,13 @@ STREAM_ENERGY = ENERGY_5S
 
 MOTION_DELTAS = f"SELECT * FROM {steps('acm_points')}"
 
+SAMPLE_GAPS = f"""
+SELECT user_id, make_timestamp(ts_ns // 1000)::DATE AS day, count(*) AS n_points,
+    1e9 / nullif(avg(gap_ns) FILTER (gap_ns < 500000000), 0) AS rate_hz,
+    count(*) FILTER (gap_ns >= 500000000) AS n_pauses, max(gap_ns) FILTER (gap_ns >= 500000000) AS longest_pause_ns
+FROM {steps("acm_points")} GROUP BY ALL
+"""
+
 INCREMENTAL_ENERGY = both_widths("acm_points")
 
 ENERGY_RESUME_POINT = f"""
@@ -65,7 +72,8 @@ GROUP BY user_id, days_back, slice_start, slice_end
 REFRESH_ENERGY = f"""
 WITH {MERGED_ACM}
 SELECT user_id, bucket_end,
-    CASE WHEN was.energy IS NULL THEN 'inserted' WHEN now.energy IS NULL THEN 'deleted' ELSE 'updated' END AS change_kind,
+    CASE WHEN was.energy IS NULL THEN 'inserted' WHEN now.energy IS NULL THEN 'deleted' ELSE 'updated' END
+        AS change_kind,
     was.energy AS old_energy, now.energy AS new_energy
 FROM {buckets()} was FULL JOIN {buckets("merged_acm")} now USING (user_id, bucket_end)
 WHERE coalesce(abs(was.energy - now.energy) > 0.000001, true)

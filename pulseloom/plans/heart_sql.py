@@ -9,8 +9,8 @@ HEART_RATE_VARIABILITY = f"""
 WITH {CHECKED_BEATS},
 paired AS (
     SELECT *, make_timestamp((epoch_us(ts) // 300000000 + 1) * 300000000) AS bucket_end,
-        if(bucket_end = lag(bucket_end) OVER w AND ts_ns - lag(ts_ns) OVER w < 3000000000, good - lag(good) OVER w, NULL)
-            AS step
+        if(bucket_end = lag(bucket_end) OVER w AND ts_ns - lag(ts_ns) OVER w < 3000000000,
+            good - lag(good) OVER w, NULL) AS step
     FROM checked WINDOW w AS (PARTITION BY user_id, device_address ORDER BY ts_ns)
 )
 SELECT user_id, bucket_end, count(*) AS n_beats, 60000 / avg(good) AS heart_rate, stddev_samp(good) AS sdnn,
@@ -71,7 +71,9 @@ WITH marked AS (
     SELECT *, coalesce(epoch_us(ts) - lag(epoch_us(ts)) OVER w >= 3000000, true) AS starts
     FROM rri_points WHERE rr_ms IS NOT NULL WINDOW w AS (PARTITION BY user_id, device_address ORDER BY ts_ns)
 ),
-numbered AS (SELECT *, sum(starts::INT) OVER (PARTITION BY user_id, device_address ORDER BY ts_ns) AS session FROM marked)
+numbered AS (
+    SELECT *, sum(starts::INT) OVER (PARTITION BY user_id, device_address ORDER BY ts_ns) AS session FROM marked
+)
 SELECT user_id, device_address, min({UTC_TS}) AS start_ts, max({UTC_TS}) AS end_ts, count(*) AS n_beats,
     avg(rr_ms) AS mean_rr_ms
 FROM numbered GROUP BY user_id, device_address, session

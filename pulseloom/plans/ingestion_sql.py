@@ -6,7 +6,8 @@ from pulseloom.plans.uploads_sql import SAMPLES, repaired
 UPLOADED = """uploaded AS (
     SELECT signal, user_id, device_address, ts_ns, x, y, z, sensibility, file_name, pos, run_hour FROM motion
     UNION ALL BY NAME
-    SELECT 'rri' AS signal, user_id, first_device AS device_address, ts_ns, rr_ms, file_name, pos, run_hour FROM repaired
+    SELECT 'rri' AS signal, user_id, first_device AS device_address, ts_ns, rr_ms, file_name, pos, run_hour
+    FROM repaired
 )"""
 
 INGESTED = f"""{SAMPLES}, {repaired("user_id")}, {UPLOADED}, {POINTS},
@@ -50,7 +51,8 @@ QUALIFY row_number() OVER (
 
 UPSERT_POINTS = f"""
 WITH {MERGED_ACM}
-SELECT user_id, device_address, ts_ns, x_acm, y_acm, z_acm, sensibility, make_timestamp(epoch_us(written_at)) AS written_at
+SELECT user_id, device_address, ts_ns, x_acm, y_acm, z_acm, sensibility,
+    make_timestamp(epoch_us(written_at)) AS written_at
 FROM merged_acm
 """
 

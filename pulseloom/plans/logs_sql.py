@@ -8,8 +8,8 @@ ENTRY = rf"(\w+) {NUMBER} {NUMBER}, {NUMBER}:{NUMBER}:{NUMBER} : monitoring-(\w+
 LOG_FILE_LINES = "(SELECT DISTINCT * FROM ingest_log_lines WHERE ends_with(log_path, '-json.log'))"
 
 SHIPPED = f"""(
-    SELECT *, concat_ws('-', coalesce(beat, 'unknown'), coalesce(beat_version, 'unknown'), strftime({UTC_TS}, '%Y.%m.%d'))
-        AS index_name
+    SELECT *, concat_ws('-', coalesce(beat, 'unknown'), coalesce(beat_version, 'unknown'),
+        strftime({UTC_TS}, '%Y.%m.%d')) AS index_name
     FROM beat_events WHERE coalesce(event_type, 'docker_containers_logs') = 'docker_containers_logs'
 )"""
 
@@ -19,7 +19,8 @@ def parsed(messages: str) -> str:
     return rf"""(
         SELECT * EXCLUDE (e), coalesce(e.mon <> '', false) AS parse_ok,
             try_strptime(
-                concat_ws(' ', e.mon, e.d, e.y, e.h, e.m, split_part(e.s, '.', 1)), ['%b %d %Y %H %M %S', '%B %d %Y %H %M %S']
+                concat_ws(' ', e.mon, e.d, e.y, e.h, e.m, split_part(e.s, '.', 1)),
+                ['%b %d %Y %H %M %S', '%B %d %Y %H %M %S']
             ) + to_milliseconds(rpad(split_part(e.s, '.', 2), 3, '0')::INT) AS ts,
             nullif(e.kind, '') AS data_type, nullif(e.way, '') AS direction,
             if(contains(e.n, '.'), NULL, try_cast(e.n AS BIGINT)) AS n_points
@@ -64,7 +65,8 @@ FROM indexed GROUP BY ALL
 """
 
 DAILY_INDEX_ROUTING = f"""
-SELECT index_name, count(*) AS n_events, count(message) AS n_messages, min({UTC_TS}) AS first_ts, max({UTC_TS}) AS last_ts
+SELECT index_name, count(*) AS n_events, count(message) AS n_messages,
+    min({UTC_TS}) AS first_ts, max({UTC_TS}) AS last_ts
 FROM {SHIPPED} GROUP BY ALL
 """
 

@@ -105,7 +105,9 @@ SELECT * FROM rates FULL JOIN heaps USING (host, minute_start) FULL JOIN loads U
 
 STREAM_CONTAINER_USAGE = f"""
 WITH {METRICS},
-once AS (SELECT DISTINCT container_id, ts, reading FROM usable WHERE name = 'cpu.total_pct' AND container_id IS NOT NULL),
+once AS (
+    SELECT DISTINCT container_id, ts, reading FROM usable WHERE name = 'cpu.total_pct' AND container_id IS NOT NULL
+),
 windowed AS (SELECT *, {UTC_MINUTE} + to_minutes(unnest([1, 2, 3, 4, 5])) AS window_end FROM once)
 SELECT container_id, window_end, count(*) AS n_readings, avg(reading) AS avg_cpu_pct, max(reading) AS max_cpu_pct
 FROM windowed GROUP BY ALL

@@ -36,7 +36,8 @@ SELECT user_id, field, day, coalesce(n, 0) AS n FROM calendar LEFT JOIN counts U
 SIGNAL_QUALITY_BY_DEVICE = f"""
 WITH {READINGS}
 SELECT device_address, field, count(*) AS n_points, count(DISTINCT user_id) AS n_users,
-    count(*) - count(reading) AS n_null, count(*) FILTER (is_outlier) AS n_outliers, avg(is_outlier::INT) AS outlier_share
+    count(*) - count(reading) AS n_null, count(*) FILTER (is_outlier) AS n_outliers,
+    avg(is_outlier::INT) AS outlier_share
 FROM readings GROUP BY ALL
 """
 

@@ -76,7 +76,7 @@ def daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_signal_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's low, middle and high values, to judge whether the fixed limits suit them."""
+    """Each user's low, middle and high values, to see whether the fixed limits suit them."""
     return rollups.estimate_quantiles(read_points(spark, data_dir))
 
 

@@ -45,7 +45,8 @@ marked AS (
     FROM points
 ),
 numbered AS (
-    SELECT *, sum(starts::INT) OVER (PARTITION BY device_address ORDER BY ts_ns, user_id)::BIGINT AS period_no FROM marked
+    SELECT *, sum(starts::INT) OVER (PARTITION BY device_address ORDER BY ts_ns, user_id)::BIGINT AS period_no
+    FROM marked
 )
 SELECT device_address, period_no, user_id, min(ts_ns) AS first_ns, max(ts_ns) AS last_ns, count(*) AS n_points,
     lead(min(ts_ns)) OVER (PARTITION BY device_address ORDER BY period_no) AS next_ns

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.functions.times import timestamp_from_ns
-from pulseloom.operators import beat_times, motion_times, uploads
+from pulseloom.operators import beat_times, motion_times, upload_reports, uploads
 from pulseloom.signals import ACM, GYRO, MOTION_SIGNALS, RRI, SENSOR, Signal
 from pulseloom.sources.inbox import read_inbox
 from pulseloom.sources.inputs import read_table, read_uploads
@@ -18,22 +18,37 @@ def scan_envelopes(spark: SparkSession, data_dir: str, inbox: str | None = None,
     The uploads are the ``inbox`` folder's files that match the pattern, or else the table's rows.
     """
     files = read_uploads(spark, data_dir) if inbox is None else read_inbox(spark, inbox, pattern)
-    return uploads.describe_envelopes(files)
+    return upload_reports.describe_envelopes(files)
 
 
 def files_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pending heartbeat files under the user in their name, in the order in which they are joined."""
-    return uploads.heartbeat_file_lists(read_table(spark, data_dir, "uploads"))
+    return upload_reports.heartbeat_file_lists(read_table(spark, data_dir, "uploads"))
 
 
 def resent_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploads that a phone sent again. Repeated heartbeat files distort the time repair."""
-    return uploads.find_resent(read_table(spark, data_dir, "uploads"))
+    return upload_reports.find_resent(read_table(spark, data_dir, "uploads"))
+
+
+def route_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the pending uploads will go: files and samples per type and destination table."""
+    return upload_reports.count_by_destination(uploads.validate(read_uploads(spark, data_dir)))
+
+
+def bad_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that send their whole file to the quarantine, so that it can be mended."""
+    return upload_reports.find_bad_lines(uploads.validate(read_uploads(spark, data_dir)))
+
+
+def misnamed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploads whose name states another user or type than their envelope."""
+    return upload_reports.find_misnamed(read_uploads(spark, data_dir))
 
 
 def ingest_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, failures, samples and heartbeat write chunks of each hourly ingestion run."""
-    return uploads.run_statistics(uploads.validate(read_uploads(spark, data_dir)))
+    return upload_reports.run_statistics(uploads.validate(read_uploads(spark, data_dir)))
 
 
 def decode_acm(spark: SparkSession, data_dir: str) -> DataFrame:

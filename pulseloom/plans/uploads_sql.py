@@ -74,8 +74,8 @@ def repaired(series: str, breaks: str = LENIENT_BREAK) -> str:
         FROM ledger WHERE reason IS NULL AND signal_type = 'RrInterval' GROUP BY ALL
     ),
     repaired AS (
-        SELECT *, (first_value(raw_ts_ns) OVER w + 1000 * sum(if(starts, 0, round(rr_ms * 1000)::BIGINT)) OVER w)::BIGINT
-            AS ts_ns
+        SELECT *, sum(if(starts, 0, round(rr_ms * 1000)::BIGINT)) OVER w AS elapsed_us,
+            (first_value(raw_ts_ns) OVER w + 1000 * elapsed_us)::BIGINT AS ts_ns
         FROM segmented JOIN first_devices USING ({series})
         WINDOW w AS (PARTITION BY {series}, segment_no ORDER BY file_name, pos)
     )"""
@@ -87,7 +87,8 @@ SELECT file_name, n_bytes, readable, signal_type, user_id, device_address, len(l
 """
 
 FILES_BY_USER = """
-SELECT split_part(file_name, '_', 1) AS user_prefix, count(*) AS n_files, list(file_name ORDER BY file_name) AS file_names
+SELECT split_part(file_name, '_', 1) AS user_prefix, count(*) AS n_files,
+    list(file_name ORDER BY file_name) AS file_names
 FROM uploads WHERE contains(file_name, 'RrInterval') GROUP BY ALL
 """
 
@@ -99,6 +100,30 @@ WINDOW w AS (PARTITION BY body ORDER BY received_at, file_name)
 QUALIFY row_number() OVER w > 1
 """
 
+ROUTE_BY_TYPE = f"""
+WITH {SAMPLES}
+SELECT signal_type,
+    CASE WHEN reason IS NOT NULL THEN 'quarantine' WHEN signal_type = 'RrInterval' THEN 'rri_points'
+        WHEN signal_type = 'MotionGyroscope' THEN 'gyro_points' ELSE 'acm_points' END AS destination,
+    reason, count(*) AS n_files, sum(n_samples)::BIGINT AS n_samples
+FROM ledger GROUP BY ALL
+"""
+
+BAD_UPLOAD_LINES = f"""
+WITH {SAMPLES}
+SELECT file_name, signal_type, device_address, len(lines) AS n_lines, pos, lines[pos + 1] AS line
+FROM typed_lines JOIN envelopes USING (file_name)
+SEMI JOIN (FROM ledger WHERE reason = 'convert_error') USING (file_name)
+WHERE bad OR n_tokens > width
+"""
+
+MISNAMED_UPLOADS = f"""
+WITH {ENVELOPES}
+SELECT file_name, user_id, signal_type, NOT starts_with(file_name, user_id || '_') AS wrong_user,
+    NOT contains(file_name, signal_type) AS wrong_type
+FROM envelopes WHERE wrong_user OR wrong_type
+"""
+
 INGEST_RUN_STATS = f"""
 WITH {SAMPLES},
 chunks AS (

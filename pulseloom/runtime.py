@@ -3,12 +3,12 @@
 import os
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from weakref import WeakSet
 
 from pyspark import SparkConf, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -67,14 +67,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return held
 
 
-def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Measure materialized join keys, and mark them for broadcast only if they are few enough.
+def total_bytes(columns: Sequence[str]) -> Column:
+    """Aggregate some columns of simple types to an upper bound on the size of their rows."""
+    return F.coalesce(F.sum(F.octet_length(F.concat_ws("", *columns)) + 24 * len(columns)), F.lit(0))
 
-    Spark can only guess their size, and would shuffle the large side before it found out.
+
+def broadcast_if_small(keys: DataFrame, n_bytes: int | None = None) -> DataFrame:
+    """Mark join keys for a broadcast if they are small enough, and otherwise for a sort-merge join.
+
+    Spark can only guess their size, and would shuffle the large side before it found out. They
+    are measured here unless their ``total_bytes`` are given, so they should be cheap to read.
     """
-    row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + 16 * len(keys.columns)
-    size = keys.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys.hint("merge")
+    if n_bytes is None:
+        n_bytes = keys.agg(total_bytes(keys.columns)).first()[0]
+    return F.broadcast(keys) if n_bytes <= MAX_BROADCAST_BYTES else keys.hint("merge")
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -3,7 +3,8 @@
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def escape_glob(path: str) -> str:
@@ -11,6 +12,19 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def decode_uri(uri: Column | str) -> Column:
+    """Undo the percent-encoding of a path. A plus sign stands for itself."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def listed_paths(files: DataFrame) -> DataFrame:
+    """The ``path`` of each file that a reader found: ``inputFiles`` without a trip through Python."""
+    spark = files.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).select(decode_uri("value").alias("path"))
+
+
 class Folder:
     """A location on any file system that the session's Hadoop configuration can reach."""
 

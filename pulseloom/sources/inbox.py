@@ -4,13 +4,11 @@ Names that begin with a dot or an underscore are hidden from Spark, so an upload
 for files that it is still writing.
 """
 
-from urllib.parse import unquote
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseloom.sources.files import escape_glob
+from pulseloom.runtime import parallelism
+from pulseloom.sources.files import escape_glob, listed_paths
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -23,11 +21,10 @@ def read_inbox(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     """
     reader = spark.read.format("binaryFile").schema(_BINARY_FILE).option("pathGlobFilter", pattern)
     files = reader.load(escape_glob(folder))
-    names = pa.array([unquote(uri.rpartition("/")[2]) for uri in files.inputFiles()], pa.string())
-    listed = spark.createDataFrame(pa.table({"file_name": names}))
-    uploads = _as_uploads(files)
-    empty = listed.join(uploads, "file_name", "left_anti").withColumn("body", F.lit(""))
-    return uploads.unionByName(empty, allowMissingColumns=True)
+    # Left alone, Spark would start a task for every 32 of these small files.
+    uploads = _as_uploads(files).coalesce(parallelism(spark))
+    empty = listed_paths(files).select(_file_name()).join(uploads, "file_name", "left_anti")
+    return uploads.unionByName(empty.withColumn("body", F.lit("")), allowMissingColumns=True)
 
 
 def stream_inbox(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -36,9 +33,13 @@ def stream_inbox(spark: SparkSession, folder: str, pattern: str = "*") -> DataFr
     return _as_uploads(reader.load(escape_glob(folder)))
 
 
+def _file_name() -> Column:
+    return F.substring_index("path", "/", -1).alias("file_name")
+
+
 def _as_uploads(files: DataFrame) -> DataFrame:
     return files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
+        _file_name(),
         F.col("modificationTime").alias("received_at"),
         F.col("content").cast("string").alias("body"),
     )

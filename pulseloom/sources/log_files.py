@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pulseloom.operators.ingest_logs import LOG_SUFFIX
 from pulseloom.operators.series import SLICE, with_position
 from pulseloom.runtime import materialize
-from pulseloom.sources.files import escape_glob
+from pulseloom.sources.files import decode_uri, escape_glob
 from pulseloom.sources.schemas import LINE_KEY, SCHEMAS
 
 _LOG_FILES = {"pathGlobFilter": f"*{LOG_SUFFIX}", "recursiveFileLookup": True}
@@ -54,9 +54,8 @@ def stream_shipped_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _file_columns(host: str) -> list[Column]:
-    uri = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
     return [
         F.lit(host).alias("host"),
-        F.url_decode(uri).alias("log_path"),
+        decode_uri("_metadata.file_path").alias("log_path"),
         F.col("_metadata.file_modification_time").alias("read_at"),
     ]

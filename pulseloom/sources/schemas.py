@@ -4,11 +4,12 @@ from pulseloom.signals import ACM, SIGNALS, Signal
 
 LINE_KEY = ("host", "log_path", "line_no")
 LOG_LINE = "host string, log_path string, line_no bigint"
+SENSOR_TAGS = "user_id string, device_address string"
 
 
 def point_schema(signal: Signal) -> str:
     values = [f"{name} double" for name in signal.fields] + [f"{name} string" for name in signal.text_fields]
-    return f"user_id string, device_address string, ts timestamp, ts_ns bigint, {', '.join(values)}, written_at timestamp"
+    return f"{SENSOR_TAGS}, ts timestamp, ts_ns bigint, {', '.join(values)}, written_at timestamp"
 
 
 SCHEMAS = {

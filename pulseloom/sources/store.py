@@ -7,10 +7,9 @@ from pyspark.sql import SparkSession
 
 from pulseloom.runtime import for_each, scratch_path
 from pulseloom.signals import POINT_KEY, RRI, SENSOR, SIGNALS, Points, Signal
-from pulseloom.sources.schemas import LINE_KEY, LOG_LINE, SCHEMAS, point_schema
+from pulseloom.sources.schemas import LINE_KEY, LOG_LINE, SCHEMAS, SENSOR_TAGS, point_schema
 from pulseloom.sources.table import Layout, Table
 
-_SENSOR = "user_id string, device_address string"
 _FILE = "file_name string, received_at timestamp"
 _BATCH = "ts timestamp, data_type string, n_points bigint"
 _PARSED_LOG = f"read_at timestamp, message string, parse_ok boolean, direction string, {_BATCH}, index_name string"
@@ -25,7 +24,7 @@ _ENERGY = Layout(
     period="month",
 )
 _BAD_POINTS = Layout(
-    f"signal string, {_SENSOR}, minute_start timestamp, n_bad bigint, first_ts_ns bigint, last_ts_ns bigint",
+    f"signal string, {SENSOR_TAGS}, minute_start timestamp, n_bad bigint, first_ts_ns bigint, last_ts_ns bigint",
     dated_by="minute_start",
     key=(*SENSOR, "signal", "minute_start"),
     period="month",
@@ -43,17 +42,19 @@ LAYOUTS = {
     "archive": Layout(f"{_FILE}, body string", "received_at", ("file_name",)),
     "files_in_flight": Layout("file_name string, run_at timestamp", "run_at", ("file_name",)),
     "rri_files": Layout(
-        f"{_SENSOR}, file_name string, run_at timestamp, lines array<string>", "run_at", ("user_id", "file_name")
+        f"{SENSOR_TAGS}, file_name string, run_at timestamp, lines array<string>", "run_at", ("user_id", "file_name")
     ),
     "rri_overwritten": Layout(f"{point_schema(RRI)}, {_ORIGIN}", "ts", (*POINT_KEY, "run_at"), "month"),
     "energy_5s": _ENERGY,
     "energy_1min": _ENERGY,
     "energy_progress": Layout("user_id string, written_until timestamp", "written_until", ("user_id",), "month"),
-    "daily_counts": Layout("user_id string, day date, field string, n bigint", "day", ("user_id", "day", "field"), "month"),
+    "daily_counts": Layout(
+        "user_id string, day date, field string, n bigint", "day", ("user_id", "day", "field"), "month"
+    ),
     "bad_point_counts": _BAD_POINTS,
     "outlier_alerts": _BAD_POINTS,
     "rri_sessions": Layout(
-        f"{_SENSOR}, start_ts timestamp, end_ts timestamp, n_beats bigint, total_rr_ms double",
+        f"{SENSOR_TAGS}, start_ts timestamp, end_ts timestamp, n_beats bigint, total_rr_ms double",
         dated_by="end_ts",
         key=(*SENSOR, "start_ts"),
         period="month",
@@ -68,7 +69,9 @@ LAYOUTS = {
         dated_by="ts",
         key=LINE_KEY,
     ),
-    "cpu_readings": Layout("container_id string, ts timestamp, cpu_pct double", "ts", ("container_id", "ts", "cpu_pct")),
+    "cpu_readings": Layout(
+        "container_id string, ts timestamp, cpu_pct double", "ts", ("container_id", "ts", "cpu_pct")
+    ),
     "cpu_usage": Layout(
         "container_id string, window_end timestamp, n_readings bigint, avg_cpu_pct double, max_cpu_pct double",
         dated_by="window_end",

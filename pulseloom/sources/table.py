@@ -8,10 +8,8 @@ DataFrame that was read earlier stays valid, also when Spark has to compute it a
 A table takes one writer at a time.
 """
 
-import json
-import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
 from datetime import date
 from typing import Literal
 
@@ -20,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from pulseloom.functions.times import utc_day
-from pulseloom.runtime import broadcast_if_small, materialize
+from pulseloom.runtime import broadcast_if_small, materialize, total_bytes
 from pulseloom.sources.files import Folder, escape_glob
+from pulseloom.sources.versions import Load, Version
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -42,34 +41,18 @@ class Layout:
     folder_by: tuple[str, ...] = ()
 
 
-@dataclass(frozen=True)
-class Load:
-    """The place of a batch in its source, so that a batch delivered again is recognised."""
-
-    source: str
-    number: int = 0
-
-
-@dataclass
-class _Version:
-    shards: int
-    number: int = 0
-    writes: dict[str, list[str]] = field(default_factory=dict)
-    loads: dict[str, int] = field(default_factory=dict)
-
-    def includes(self, load: Load | None) -> bool:
-        return load is not None and self.loads.get(load.source, -1) >= load.number
-
-
 class Table:
-    """A stored table. ``shards`` splits each period by key; the first write fixes it."""
+    """A stored table. ``shards`` splits each period by key; the first write fixes it.
+
+    Rows are written with the layout's columns: others are left out, and absent ones are null.
+    """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout, shards: int = 1):
         self.spark = spark
         self.layout = layout
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(layout.schema)
-        self._initial_shards = shards if layout.key else 1
+        self._unwritten = Version(shards if layout.key else 1)
 
     def is_empty(self) -> bool:
         return not self._current().writes
@@ -77,18 +60,19 @@ class Table:
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows with their ``day`` or ``month``; if days are given, only their partitions."""
         version = self._current()
-        return self._scan(version, version.writes if days is None else self._holding(days, version))
+        return self._scan(version, version.writes if days is None else self._partitions_of(days, version))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions into which the given rows would fall."""
         version = self._current()
-        return self._scan(version, self._touched_by(rows, version))
+        partitions, _ = self._locate(rows, version)
+        return self._scan(version, partitions)
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add rows without rewriting any, unless this load was applied before."""
         version = self._current()
         if not version.includes(load):
-            self._commit(version, rows, set(), load)
+            self._write(version, rows, (), load)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Of rows with distinct keys, append those whose key isn't stored yet."""
@@ -98,104 +82,108 @@ class Table:
         self.append(rows)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Add rows with distinct keys; each replaces a stored row with its key whole."""
-        if not self.is_empty():
-            rows = materialize(rows)
-        self.replace(rows, self.layout.key, rows)
-
-    def replace(self, scope: DataFrame, on: Sequence[str], rows: DataFrame, load: Load | None = None) -> None:
-        """Drop the stored rows that match ``scope`` on the given columns, and add ``rows``.
+        """Add rows with distinct keys; each replaces a stored row with its key whole.
 
-        ``scope`` also needs the dating column and the key's first column, to find its partitions.
+        Only partitions that hold one of the keys are rewritten. The others are appended to.
         """
         version = self._current()
+        rows = materialize(rows) if version.writes else rows
+        self._exchange(version, *self._collisions(rows, version), rows)
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load: Load | None = None) -> None:
+        """Like ``upsert``, but ``combine`` makes one row of each key's stored and new rows."""
+        version = self._current()
         if version.includes(load):
             return
-        touched = self._touched_by(scope, version)
-        if touched:
-            kept = self._scan(version, touched).join(broadcast_if_small(scope.select(*on)), list(on), "left_anti")
-            rows = self._conform(kept).union(self._conform(rows))
-        self._commit(version, rows, touched, load)
+        rows = materialize(rows) if version.writes else rows
+        partitions, _ = self._collisions(rows, version)
+        self._write(version, combine(self._stack(self._scan(version, partitions), rows)), partitions, load)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Put ``rows`` in the place of all that is stored."""
+    def replace(self, scope: DataFrame, on: Sequence[str], rows: DataFrame, load: Load | None = None) -> None:
+        """Drop the stored rows that match ``scope`` on the given columns, and add ``rows``.
+
+        ``scope`` also needs the dating column and the key's first column, to find its partitions.
+        """
         version = self._current()
-        self._commit(version, rows, set(version.writes))
+        if not version.includes(load):
+            self._exchange(version, *self._locate(scope, version, on), rows, load)
 
     def replace_days(self, days: Collection[date], rows: DataFrame) -> None:
         """Put ``rows`` in the place of all that is stored for the given days."""
         version = self._current()
-        touched = self._holding(days, version)
-        kept = self._scan(version, touched).where(~self._day().isin(*days))
-        self._commit(version, self._conform(kept).union(self._conform(rows)), touched)
+        partitions = self._partitions_of(days, version)
+        kept = self._scan(version, partitions).where(~self._day().isin(*days))
+        self._write(version, self._stack(kept, rows), partitions)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load: Load | None = None) -> None:
-        """Rewrite the partitions that ``rows`` touch as ``combine`` of their old and new rows."""
+    def overwrite(self, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of all that is stored."""
         version = self._current()
-        if version.includes(load):
-            return
-        if version.writes:
-            rows = materialize(rows)
-        touched = self._touched_by(rows, version)
-        together = self._conform(self._scan(version, touched)).union(self._conform(rows))
-        self._commit(version, combine(together), touched, load)
+        self._write(version, rows, version.writes)
+
+    def compact(self) -> None:
+        """Rewrite the partitions that several writes have added to, so that reads open fewer files."""
+        version = self._current()
+        scattered = {partition for partition, writes in version.writes.items() if len(writes) > 1}
+        if scattered:
+            self._write(version, self._scan(version, scattered), scattered)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version doesn't use, for a retention policy to expire."""
-        in_use = {f"{write}/{part}" for part, writes in self._current().writes.items() for write in writes}
-        found = self._folder.find(f"write=*/{self._partition_glob(self._current())}")
-        return [f"{self._folder.path}/{folder}" for folder in found if folder not in in_use]
-
-    def _current(self) -> _Version:
-        # Versions are numbered without holes, so the last is found without listing them all.
-        number, stride = 0, 1
-        while stride:
-            if self._folder.has(_version_file(number + stride)):
-                number, stride = number + stride, stride * 2
-            else:
-                stride //= 2
-        if number == 0:
-            return _Version(self._initial_shards)
-        return _Version(**json.loads(self._folder.read_text(_version_file(number))))
+        version = self._current()
+        found = self._folder.find(f"write=*/{self._partition_glob(version)}")
+        return [f"{self._folder.path}/{folder}" for folder in found if version.supersedes(folder)]
+
+    def _current(self) -> Version:
+        return Version.latest(self._folder) or self._unwritten
 
     def _day(self) -> Column:
         name = self.layout.dated_by
         return F.col(name) if self._schema[name].dataType == DateType() else utc_day(name)
 
-    def _partition_columns(self, version: _Version) -> dict[str, Column]:
+    def _partition_columns(self, version: Version) -> dict[str, Column]:
         period = self.layout.period
         columns = {period: self._day() if period == "day" else F.trunc(self._day(), "month")}
         if version.shards > 1:
             columns["shard"] = F.pmod(F.xxhash64(self.layout.key[0]), version.shards)
         return columns
 
-    def _partition_glob(self, version: _Version) -> str:
+    def _partition_glob(self, version: Version) -> str:
         return f"{self.layout.period}=*" + ("/shard=*" if version.shards > 1 else "")
 
-    def _touched_by(self, rows: DataFrame, version: _Version) -> set[str]:
-        """The stored partitions into which the rows fall: at most one per period and shard."""
+    def _partitions_of(self, days: Collection[date], version: Version) -> set[str]:
+        period = self.layout.period
+        wanted = {f"{period}={day if period == 'day' else day.replace(day=1)}" for day in days}
+        return {partition for partition in version.writes if partition.split("/")[0] in wanted}
+
+    def _locate(self, rows: DataFrame, version: Version, on: Sequence[str] = ()) -> tuple[set[str], DataFrame]:
+        """The stored partitions into which the rows fall, and their columns ``on``, sized for a join."""
+        keys = rows.select(*on)
         if not version.writes:
-            return set()
+            return set(), keys
         columns = self._partition_columns(version)
-        found = rows.withColumns(columns).select(*columns).distinct().collect()
+        found = rows.withColumns(columns).groupBy(*columns).agg(total_bytes(on).alias("n_bytes")).collect()
         names = (
             "/".join(f"{name}={_NULL_PARTITION if row[name] is None else row[name]}" for name in columns)
             for row in found
         )
-        return version.writes.keys() & names
+        return version.writes.keys() & names, broadcast_if_small(keys, sum(row.n_bytes for row in found))
 
-    def _holding(self, days: Collection[date], version: _Version) -> set[str]:
-        period = self.layout.period
-        wanted = {f"{period}={day if period == 'day' else day.replace(day=1)}" for day in days}
-        return {partition for partition in version.writes if partition.split("/")[0] in wanted}
+    def _collisions(self, rows: DataFrame, version: Version) -> tuple[set[str], DataFrame]:
+        """The partitions that already hold one of the rows' keys, and those keys."""
+        partitions, keys = self._locate(rows, version, self.layout.key)
+        if partitions:
+            partitions, _ = self._locate(self._scan(version, partitions).join(keys, keys.columns, "left_semi"), version)
+        return partitions, keys
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        """The table's columns in order; those that the rows lack are null."""
         given = set(rows.columns)
         absent = {c.name: F.lit(None).cast(c.dataType) for c in self._schema if c.name not in given}
         return rows.withColumns(absent).select(*self._schema.names)
 
-    def _scan(self, version: _Version, partitions: Collection[str]) -> DataFrame:
+    def _stack(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        return self._conform(stored).union(self._conform(rows))
+
+    def _scan(self, version: Version, partitions: Collection[str]) -> DataFrame:
         root, period = self._folder.path, self.layout.period
         folders = [f"{root}/{write}/{part}" for part in sorted(partitions) for write in version.writes[part]]
         if not folders:
@@ -203,8 +191,15 @@ class Table:
         reader = self.spark.read.schema(f"{self.layout.schema}, {period} date").option("basePath", root)
         return reader.parquet(*map(escape_glob, folders)).select(*self._schema.names, period)
 
-    def _commit(self, version: _Version, rows: DataFrame, replaced: set[str], load: Load | None = None) -> None:
-        write = f"write=v{version.number + 1}-{uuid.uuid4().hex[:12]}"
+    def _exchange(
+        self, version: Version, partitions: set[str], dropped: DataFrame, rows: DataFrame, load: Load | None = None
+    ) -> None:
+        if partitions:
+            rows = self._stack(self._scan(version, partitions).join(dropped, dropped.columns, "left_anti"), rows)
+        self._write(version, rows, partitions, load)
+
+    def _write(self, version: Version, rows: DataFrame, replaced: Collection[str], load: Load | None = None) -> None:
+        write = version.new_write()
         columns = self._partition_columns(version)
         levels = [*columns, *self.layout.folder_by]
         # Rebalancing gathers small partitions into few files and splits a hot one over many tasks.
@@ -216,14 +211,5 @@ class Table:
             .write.partitionBy(*levels)
             .parquet(f"{self._folder.path}/{write}")
         )
-        writes = {partition: folders for partition, folders in version.writes.items() if partition not in replaced}
-        for folder in self._folder.find(f"{write}/{self._partition_glob(version)}"):
-            partition = folder.removeprefix(f"{write}/")
-            writes[partition] = [*writes.get(partition, []), write]
-        loads = version.loads | ({load.source: load.number} if load else {})
-        following = _Version(version.shards, version.number + 1, writes, loads)
-        self._folder.publish_text(_version_file(following.number), json.dumps(asdict(following)))
-
-
-def _version_file(number: int) -> str:
-    return f"_versions/{number:010d}.json"
+        written = self._folder.find(f"{write}/{self._partition_glob(version)}")
+        version.following(replaced, written, load).publish(self._folder)

@@ -14,7 +14,8 @@ from pulseloom.operators.log_routing import merge_inputs, route_container_events
 from pulseloom.runtime import for_each, materialize
 from pulseloom.sources.schemas import LINE_KEY
 from pulseloom.sources.store import Store
-from pulseloom.sources.table import Load, Table
+from pulseloom.sources.table import Table
+from pulseloom.sources.versions import Load
 from pulseloom.streaming.runner import start_stream
 
 

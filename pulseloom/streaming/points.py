@@ -20,7 +20,7 @@ from pulseloom.operators.rollups import count_fields_by_day
 from pulseloom.runtime import materialize
 from pulseloom.signals import ACM, SENSOR, Points, Signal
 from pulseloom.sources.store import Store
-from pulseloom.sources.table import Load
+from pulseloom.sources.versions import Load
 from pulseloom.streaming.runner import start_stream
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pulseloom.sources.store import Store
-from pulseloom.sources.table import Load
+from pulseloom.sources.versions import Load
 
 
 def start_stream(

@@ -14,7 +14,7 @@ from pulseloom.operators.uploads import good_files, run_hour, validate
 from pulseloom.runtime import for_each, materialize
 from pulseloom.signals import POINT_KEY, RRI, SIGNALS, Signal
 from pulseloom.sources.store import Store
-from pulseloom.sources.table import Load
+from pulseloom.sources.versions import Load
 from pulseloom.streaming.runner import start_stream
 
 _KEY_IN_RUN = [*POINT_KEY, "run_at"]

@@ -52,7 +52,8 @@ def test_log_files_and_shipped_events_reach_their_tables(store, tmp_path, awkwar
     main(["watch-logs", "--logs", f"{tmp_path}/logs", "--events", f"{tmp_path}/events", *common])
     main(["ship-logs", "--logs", f"{tmp_path}/containers", "--data", str(awkward_dir), *common])
 
-    assert rows_of(store.table("ingest_logs").read(), "line_no", "parse_ok", "n_points") == [(1, True, 3), (2, False, None)]
+    parsed = rows_of(store.table("ingest_logs").read(), "line_no", "parse_ok", "n_points")
+    assert parsed == [(1, True, 3), (2, False, None)]
     assert rows_of(store.table("beat_events").read(), "index_name") == [("filebeat-1-2024.01.30",)]
     assert rows_of(store.table("container_logs").read(), "message", "image") == [("up", "db:1")]
 

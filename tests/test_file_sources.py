@@ -5,7 +5,7 @@ import json
 from pulseloom.plans.uploads import scan_envelopes
 from pulseloom.sources.inbox import read_inbox
 from pulseloom.sources.log_files import read_log_lines, read_shipped_events, stream_log_lines
-from tests.building import MIDNIGHT, rows_of
+from tests.building import MIDNIGHT, rows_of, settings
 
 
 def test_an_inbox_gives_a_row_for_every_visible_file(spark, tmp_path):
@@ -22,14 +22,14 @@ def test_an_inbox_gives_a_row_for_every_visible_file(spark, tmp_path):
     ]
 
 
-def test_lines_are_numbered_through_a_file_that_several_tasks_read(spark, tmp_path, settings):
+def test_lines_are_numbered_through_a_file_that_several_tasks_read(spark, tmp_path):
     lines = [f"line {number}" if number % 7 else "" for number in range(1, 3001)]
     (tmp_path / "a +b").mkdir()
     (tmp_path / "a +b" / "x-json.log").write_text("\n".join(lines) + "\n")
     (tmp_path / "x-json.log.bak").write_text("left out\n")
-    settings({"spark.sql.files.maxPartitionBytes": "4k"})
 
-    found = read_log_lines(spark, str(tmp_path), "h")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        found = read_log_lines(spark, str(tmp_path), "h")
     assert rows_of(found, "line_no", "message") == list(enumerate(lines, 1))
     assert set(rows_of(found, "host", "log_path")) == {("h", f"file:{tmp_path}/a +b/x-json.log")}
 

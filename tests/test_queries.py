@@ -3,8 +3,10 @@
 import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -12,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from pulseloom.plans.catalog import all_queries
 from pulseloom.sources.schemas import SCHEMAS
-from tests.building import write_tables
+from tests.building import settings, write_tables
 from tests.comparing import assert_same_rows, physical_plan, run_sql, sql_of
 
 QUERIES = all_queries()
@@ -28,9 +30,19 @@ class Results:
     by_query: dict[str, Future[tuple[str, pa.Table]]]
 
 
+@contextmanager
+def without_broadcasts(spark: SparkSession) -> Iterator[None]:
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with patch("pulseloom.runtime.MAX_BROADCAST_BYTES", -1):
+            yield
+
+
 @pytest.fixture(scope="module", params=["ordinary", "awkward", "empty"])
 def results(request, spark: SparkSession, data_root: Path, awkward_dir: Path, tmp_path_factory) -> Iterator[Results]:
-    """Run the selected queries a few at a time, since on small tables each mostly waits."""
+    """Run the selected queries a few at a time, since on small tables each mostly waits.
+
+    The awkward tables are run without any broadcast, which gives the plans that large data gets.
+    """
     empty_dir = write_tables(dict.fromkeys(SCHEMAS, ()), tmp_path_factory.mktemp("empty"))
     data_dir = {"ordinary": data_root / "sf0.01", "awkward": awkward_dir, "empty": empty_dir}[request.param]
     selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
@@ -39,9 +51,10 @@ def results(request, spark: SparkSession, data_root: Path, awkward_dir: Path, tm
         result = QUERIES[name](spark, str(data_dir))
         return physical_plan(result), result.toArrow()
 
-    pool = ThreadPoolExecutor(6)
-    yield Results(request.param, data_dir, {name: pool.submit(run, name) for name in dict.fromkeys(selected)})
-    pool.shutdown(cancel_futures=True)
+    with without_broadcasts(spark) if request.param == "awkward" else nullcontext():
+        pool = ThreadPoolExecutor(6)
+        yield Results(request.param, data_dir, {name: pool.submit(run, name) for name in dict.fromkeys(selected)})
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -49,6 +62,7 @@ def test_query(results: Results, name: str):
     plan, found = results.by_query[name].result()
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
     assert "SinglePartition" not in plan or name in ONE_GROUP_REPORTS
+    assert "Broadcast" not in plan or results.kind != "awkward"
     if results.kind != "empty":
         assert found.num_rows > 0
     if sql := sql_of(QUERIES[name]):

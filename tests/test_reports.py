@@ -39,7 +39,7 @@ def test_values_on_a_limit_are_no_outliers_and_none_is_null(spark):
 
 def test_daily_outliers_of_one_user_have_zeros_and_include_both_ends(spark):
     readings = {-1000: 501, 0: 501, DAY_NS: 500, 2 * DAY_NS: -501, 2 * DAY_NS + 1000: 501}
-    points = [point(GYRO, T0 + offset, x, 0, None, user=user) for offset, x in readings.items() for user in ("u1", "u10")]
+    points = [point(GYRO, T0 + ns, x, 0, None, user=user) for ns, x in readings.items() for user in ("u1", "u10")]
     series = outliers.daily_series({GYRO: frame(spark, GYRO.table, points)}, MIDNIGHT, MIDNIGHT + 2 * DAY, "u1")
     assert rows_of(series) == [("u1", "x_gyro", TODAY + day * DAY, n) for day, n in enumerate([1, 0, 1])]
 
@@ -58,13 +58,13 @@ def test_midnight_belongs_to_the_day_that_it_starts(spark):
 
 def test_a_user_range_excludes_its_bounds_to_the_nanosecond(spark):
     times = [T0 - 2 * DAY_NS, T0 - 2 * DAY_NS + 1, T0 - DAY_NS - 1, T0 - DAY_NS]
-    acm = frame(spark, ACM.table, [point(ACM, ts_ns, 0, 0, None, user=user) for ts_ns in times for user in ("u1", "U1")])
+    acm = frame(spark, ACM.table, [point(ACM, ns, 0, 0, None, user=user) for ns in times for user in ("u1", "U1")])
     assert rows_of(user_range(acm, "u1", MIDNIGHT, 2, 1), "ts_ns") == [(times[1],), (times[2],)]
 
 
 def test_rates_pass_over_nulls_and_go_negative_at_a_restart(spark):
     counter = {0: 100, 10: 600, 20: 600, 30: None, 40: 200}
-    stats = frame(spark, "write_stats", [("h", moment(T0 + s * SECOND_NS), value, None) for s, value in counter.items()])
+    stats = frame(spark, "write_stats", [("h", moment(T0 + s * SECOND_NS), n, None) for s, n in counter.items()])
     assert [row[-1] for row in rows_of(service.points_per_second(stats))] == [50, 0, -20]
     lives = rows_of(service.find_lives(stats), "life_no", "n_readings", "n_points", "n_errors")
     assert lives == [(1, 3, 500, None), (2, 1, 0, None)]

@@ -85,7 +85,8 @@ def test_a_running_stream_joins_two_sessions_across_the_turn_of_a_month(spark, s
     february = T0 + 2 * DAY_NS
 
     def sessions_after(*seconds):
-        deliver(tmp_path, RRI.table, arrow_table(RRI.table, [point(RRI, february + s * SECOND_NS, 800) for s in seconds]))
+        beats = [point(RRI, february + second * SECOND_NS, 800) for second in seconds]
+        deliver(tmp_path, RRI.table, arrow_table(RRI.table, beats))
         stream.processAllAvailable()
         return rows_of(store.table("rri_sessions").read(), "start_ts", "n_beats")
 

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulseloom.sources.files import Folder
-from pulseloom.sources.table import Layout, Load, Table
+from pulseloom.sources.table import Layout, Table
+from pulseloom.sources.versions import Load
 from tests.building import MIDNIGHT, frame, rows_of
 from tests.stopping import stopped_before
 
@@ -49,6 +50,16 @@ def test_upsert_replaces_rows_whole_and_leaves_other_days_alone(open_table, rows
     assert [Path(folder).name for folder in table.superseded_folders()] == [f"day={SECOND.date()}"]
 
 
+def test_new_keys_rewrite_nothing_until_the_table_is_compacted(open_table, rows):
+    table = open_table()
+    table.upsert(rows(("a", FIRST, 1), ("a", SECOND, 2)))
+    table.upsert(rows(("b", FIRST, 3)))
+    assert (len(table.read().inputFiles()), table.superseded_folders()) == (3, [])
+    table.compact()
+    assert (len(table.read().inputFiles()), len(table.superseded_folders())) == (2, 2)
+    assert contents(table) == [("a", FIRST, 1), ("a", SECOND, 2), ("b", FIRST, 3)]
+
+
 def test_a_write_rewrites_one_shard_and_later_jobs_keep_the_shard_count(open_table, rows):
     open_table(shards=4).upsert(rows(*((f"u{n}", FIRST, n) for n in range(40))))
     table = open_table()
@@ -64,6 +75,7 @@ def test_a_stopped_write_changes_nothing_and_can_be_repeated(open_table, rows):
     with stopped_before("counts"):
         table.upsert(rows(("a", FIRST, 2)))
     assert contents(table) == [("a", FIRST, 1), ("b", FIRST, 1)]
+    assert table.superseded_folders() == []
     table.upsert(rows(("a", FIRST, 2)))
     assert contents(table) == [("a", FIRST, 2), ("b", FIRST, 1)]
 

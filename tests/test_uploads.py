@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import SparkSession
 
-from pulseloom.operators import uploads
+from pulseloom.operators import upload_reports, uploads
 from pulseloom.signals import ACM, GYRO, RRI
 from tests.building import MIDNIGHT, SECOND_NS, T0, body, frame, rows_of, upload
 
@@ -74,6 +74,13 @@ def test_file_is_judged_whole(reasons, case):
     assert reasons[case] == OUTCOMES[case][1]
 
 
+def test_unknown_types_can_be_read_as_a_given_signal(spark):
+    other = body(GYRO, [f"{TIME} 1 2 3"]).replace(GYRO.upload_type, "Other")
+    files = frame(spark, "uploads", [upload("a", other), upload("b", GOOD), upload("c", GOOD.replace("type", "x"))])
+    outcomes = rows_of(uploads.validate(files, unknown_as=GYRO), "file_name", "signal_type", "reason")
+    assert outcomes == [("a", GYRO.upload_type, None), ("b", RRI.upload_type, None), ("c", None, "open_error")]
+
+
 def test_lines_become_typed_samples(spark):
     lines = [f"{TIME}.000000001Z -3 +.5 9.0E-4 2G", "2024-01-30T01:30:00.5+01:30 NaN 1", "2024-01-29T23:30:00-00:30"]
     lines.append("1969-12-31T23:59:59.25 1 2 3 ")
@@ -88,7 +95,7 @@ def test_lines_become_typed_samples(spark):
 
 def test_envelopes_are_described_without_validation(spark):
     bodies = {"a": '{"user": "\\u00fc", "data": [null, "é"]}', "b": "", "c": GOOD[:-2]}
-    described = uploads.describe_envelopes(frame(spark, "uploads", [upload(*file) for file in bodies.items()]))
+    described = upload_reports.describe_envelopes(frame(spark, "uploads", [upload(*file) for file in bodies.items()]))
     assert rows_of(described) == [
         ("a", 40, True, None, "ü", None, 2),
         ("b", 0, False, None, None, None, None),
@@ -100,7 +107,7 @@ def test_write_chunks_are_counted_per_user_and_run(spark):
     three = [f"{TIME} 800"] * 3
     files = [upload("a", body(RRI, three)), upload("b", body(RRI, three)), upload("c", body(RRI, three, "u10"))]
     files.append(upload("d", "", MIDNIGHT + timedelta(hours=1)))
-    statistics = uploads.run_statistics(uploads.validate(frame(spark, "uploads", files)), chunk_points=5)
+    statistics = upload_reports.run_statistics(uploads.validate(frame(spark, "uploads", files)), chunk_points=5)
     assert rows_of(statistics) == [(MIDNIGHT, 3, 0, 9, 3), (MIDNIGHT + timedelta(hours=1), 1, 1, 0, 0)]
 
 
@@ -108,4 +115,5 @@ def test_every_copy_points_at_the_first_arrival(spark):
     later = MIDNIGHT + timedelta(microseconds=1999)
     files = [upload(f"copy{n}", "same", later) for n in range(200)] + [upload("z", "same"), upload("other", "Same")]
     files += [upload("empty", ""), upload("empty too", "")]
-    assert rows_of(uploads.find_resent(frame(spark, "uploads", files))) == sorted((f"copy{n}", "z", 1) for n in range(200))
+    resent = upload_reports.find_resent(frame(spark, "uploads", files))
+    assert rows_of(resent) == sorted((f"copy{n}", "z", 1) for n in range(200))
