@@ -1,9 +1,12 @@
 """Open, validate and unpack uploads.
 
 An upload is a row with a ``file_name`` and the file's text as ``body``. A file is judged whole
-before its lines are unpacked, so neither step needs a shuffle.
+before its lines are unpacked, so neither step needs a shuffle. The large, fixed expressions are
+built once, since a stream needs them again for every batch.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +26,7 @@ ENVELOPE = f"{_TAGS}, data array<string>"
 
 def open_envelopes(uploads: DataFrame) -> DataFrame:
     """Add ``readable`` and the members: signal_type, user_id, device_address and lines."""
-    body = F.col("body")
-    # The second parse runs only for bad files. It rescues the tags where data isn't an array.
-    without_data = parse_object(body, _TAGS).withField("data", F.lit(None).cast("array<string>"))
-    opened = with_costly_column(uploads, "_envelope", F.coalesce(parse_object(body, ENVELOPE), without_data))
+    opened = with_costly_column(uploads, "_envelope", _envelope())
     envelope = F.col("_envelope")
     return opened.withColumns(
         {
@@ -39,6 +39,13 @@ def open_envelopes(uploads: DataFrame) -> DataFrame:
     ).drop("_envelope")
 
 
+@cache
+def _envelope() -> Column:
+    # The second parse runs only for bad files. It rescues the tags where data isn't an array.
+    without_data = parse_object(F.col("body"), _TAGS).withField("data", F.lit(None).cast("array<string>"))
+    return F.coalesce(parse_object(F.col("body"), ENVELOPE), without_data)
+
+
 def validate(uploads: DataFrame, unknown_as: Signal | None = None) -> DataFrame:
     """Open every file and add its ``status``, the ``reason`` for a failure, and ``n_samples``.
 
@@ -59,6 +66,7 @@ def validate(uploads: DataFrame, unknown_as: Signal | None = None) -> DataFrame:
     )
 
 
+@cache
 def _failure_reason() -> Column:
     signal_type = F.col("signal_type")
     untagged = signal_type.isNull() | F.col("user_id").isNull() | F.col("device_address").isNull()
@@ -85,11 +93,16 @@ def unpack_times(files: DataFrame) -> DataFrame:
         files.select("*", F.posexplode("lines").alias("pos", "line"))
         .withColumn("tokens", F.split("line", " "))
         .withColumn("_time", F.substring_index("line", " ", 1))
-        .withColumn("raw_ts_ns", iso_to_ns(F.col("_time")))
+        .withColumn("raw_ts_ns", _raw_time())
         .drop("lines", "line", "body", "_time")
     )
 
 
+@cache
+def _raw_time() -> Column:
+    return iso_to_ns(F.col("_time"))
+
+
 def unpack(files: DataFrame, signal: Signal) -> DataFrame:
     """One typed sample per line of a signal's good files, with ``pos`` and ``raw_ts_ns``."""
     return unpack_times(files).withColumns(sample_values(F.col("tokens"), signal)).drop("tokens")

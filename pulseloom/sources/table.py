@@ -169,11 +169,16 @@ class Table:
         return version.writes.keys() & names, broadcast_if_small(keys, sum(row.n_bytes for row in found))
 
     def _collisions(self, rows: DataFrame, version: Version) -> tuple[set[str], DataFrame]:
-        """The partitions that already hold one of the rows' keys, and those keys."""
-        partitions, keys = self._locate(rows, version, self.layout.key)
-        if partitions:
-            partitions, _ = self._locate(self._scan(version, partitions).join(keys, keys.columns, "left_semi"), version)
-        return partitions, keys
+        """The rows' keys that are stored already, and their partitions.
+
+        Most keys are new, so even for a large batch these are often few enough to broadcast.
+        """
+        key = list(self.layout.key)
+        partitions, keys = self._locate(rows, version, key)
+        if not partitions:
+            return partitions, keys
+        stored = self._scan(version, partitions).select(*dict.fromkeys([*key, self.layout.dated_by]))
+        return self._locate(materialize(stored.join(keys, key, "left_semi")), version, key)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         given = set(rows.columns)
