@@ -44,7 +44,7 @@ def fit_rate_to_movement(buckets: DataFrame, margin: float = HIGH_RATE_MARGIN) -
     )
     residual = rate - (F.col("intercept") + F.col("slope") * movement)
     return (
-        look_up(examples, fits, "user_id", spread_by=["bucket_end"])
+        look_up(examples, fits, ["user_id"], spread_by=["bucket_end"])
         .groupBy("user_id")
         .agg(
             *(F.max(name).alias(name) for name in ("n_examples", "intercept", "slope")),

@@ -2,6 +2,7 @@
 
 Rows are spread over lanes by a hash of other columns. A key's figures are copied once for each
 lane that the key occupies, so rare keys cost nothing extra and a hot key fills every task.
+The rows are read twice, so they should be cheap to compute.
 """
 
 from collections.abc import Mapping, Sequence
@@ -30,11 +31,13 @@ def with_group_totals(
     return spread.join(per_lane, [*keys, _LANE]).drop(_LANE)
 
 
-def look_up(rows: DataFrame, per_key: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
-    """Inner-join rows with a table that has at most one row per key."""
+def look_up(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows with a table that has at most one row per key, as an inner or a left join."""
     spread = _in_lanes(rows, spread_by)
-    per_lane = spread.select(key, _LANE).distinct().join(per_key, key)
-    return spread.join(per_lane, [key, _LANE]).drop(_LANE)
+    per_lane = spread.select(*keys, _LANE).distinct().join(per_key, list(keys))
+    return spread.join(per_lane, [*keys, _LANE], how).drop(_LANE)
 
 
 def _in_lanes(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:

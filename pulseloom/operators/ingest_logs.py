@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pulseloom.functions.log_text import entry_fields, entry_words
 from pulseloom.functions.times import HOUR, MINUTE, bucket_start, shifted
 from pulseloom.operators.frames import with_costly_column
+from pulseloom.operators.hot_keys import look_up
 from pulseloom.operators.series import OWN, SLICE, overlapping_slices
 from pulseloom.sources.schemas import LINE_KEY
 
@@ -74,9 +75,9 @@ def unconfirmed(inputs: DataFrame, outputs: DataFrame, within: timedelta = CONFI
         )
     )
     confirmed = (F.col("last_here") >= F.col("ts")) | (F.col("first_after") <= shifted("ts", within))
+    sliced = inputs.withColumn(SLICE, bucket_start("ts", within))
     return (
-        inputs.withColumn(SLICE, bucket_start("ts", within))
-        .join(nearest, [SLICE, *BATCH_KEY], "left")
+        look_up(sliced, nearest, [SLICE, *BATCH_KEY], spread_by=LINE_KEY, how="left")
         .where(~F.coalesce(confirmed, F.lit(False)))
         .select(*inputs.columns)
     )

@@ -41,7 +41,7 @@ def assign_templates(events: DataFrame, rare_share: float = RARE_SHARE, min_vari
         of_family_or_own("family_n", "n").alias("template_lines"),
         of_family_or_own("family_ts", "first_ts").alias("template_first_ts"),
     )
-    return look_up(lines, templates, "shape", spread_by=LINE_KEY).select(
+    return look_up(lines, templates, ["shape"], spread_by=LINE_KEY).select(
         *LINE_KEY,
         "container_id",
         "ts",

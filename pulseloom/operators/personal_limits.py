@@ -39,7 +39,7 @@ def personal_limits(rri: DataFrame, sigmas: float = CLIP_SIGMAS) -> DataFrame:
         unsettled = progress.where("NOT settled")
         if unsettled.isEmpty():
             return union_all(settled).drop("keep_from", "keep_to", "settled")
-        remaining = look_up(beats, unsettled, "user_id", spread_by=["ts_ns"]).where(
+        remaining = look_up(beats, unsettled, ["user_id"], spread_by=["ts_ns"]).where(
             F.col("rr_ms").between(F.col("keep_from"), F.col("keep_to"))
         )
 

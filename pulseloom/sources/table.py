@@ -95,9 +95,11 @@ class Table:
         version = self._current()
         if version.includes(load):
             return
-        rows = materialize(rows) if version.writes else rows
-        partitions, _ = self._collisions(rows, version)
-        self._write(version, combine(self._stack(self._scan(version, partitions), rows)), partitions, load)
+        rows = materialize(combine(rows)) if version.writes else combine(rows)
+        partitions, keys = self._collisions(rows, version)
+        if partitions:
+            rows = combine(self._stack(self._scan(version, partitions).join(keys, keys.columns, "left_semi"), rows))
+        self._exchange(version, partitions, keys, rows, load)
 
     def replace(self, scope: DataFrame, on: Sequence[str], rows: DataFrame, load: Load | None = None) -> None:
         """Drop the stored rows that match ``scope`` on the given columns, and add ``rows``.

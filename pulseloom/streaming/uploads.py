@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulseloom.jobs.ingest import hold_files, record_outcomes, unconsumed
 from pulseloom.operators.frames import keep_latest, recency, union_all
+from pulseloom.operators.hot_keys import look_up
 from pulseloom.operators.points import BEAT_SERIES, UPLOAD_ORDER, points_from_files
 from pulseloom.operators.uploads import good_files, run_hour, validate
 from pulseloom.runtime import for_each, materialize
@@ -49,11 +50,9 @@ def _revise_beats(arrived: DataFrame, store: Store, now: datetime) -> None:
     A file that joins a run can move the times and change the sensor of beats already stored.
     """
     kept_files = store.table("rri_files")
-    earlier = (
-        kept_files.read_around(arrived)
-        .join(arrived.select(*BEAT_SERIES).distinct(), list(BEAT_SERIES), "left_semi")
-        .join(arrived, "file_name", "left_anti")
-    )
+    joined_runs = arrived.select(*BEAT_SERIES).distinct()
+    in_same_runs = look_up(kept_files.read_around(arrived), joined_runs, BEAT_SERIES, spread_by=["file_name"])
+    earlier = in_same_runs.join(arrived, "file_name", "left_anti")
     fresh = materialize(points_from_files(union_all([arrived, earlier]), RRI, _KEY_IN_RUN))
     withdrawn = fresh.limit(0) if earlier.isEmpty() else materialize(points_from_files(earlier, RRI, _KEY_IN_RUN))
     _exchange_beats(withdrawn, fresh.withColumn("written_at", F.lit(now)), store)

@@ -87,7 +87,7 @@ def test_every_row_of_a_hot_key_gets_its_figures(spark):
     rows = frame(spark, "key string, id bigint", [("hot" if number else "rare", number) for number in range(500)])
     totals = with_group_totals(rows, ["key"], {"n": (F.sum, F.lit(1)), "least": (F.min, "id")}, ["id"])
     assert Counter(rows_of(totals, "key", "n", "least")) == {("hot", 499, 1): 499, ("rare", 1, 0): 1}
-    found = look_up(rows, frame(spark, "key string, note string", [("hot", "x")]), "key", ["id"])
+    found = look_up(rows, frame(spark, "key string, note string", [("hot", "x")]), ["key"], ["id"])
     assert rows_of(found, "id", "note") == [(number, "x") for number in range(1, 500)]
 
 
