@@ -75,7 +75,7 @@ def run_query(name: str, data: str, out: str | None, options: list[str], order:
 
 
 def run_import(data: str, store: Store) -> None:
-    """Copy existing signal tables into the store."""
+    """Copy existing signal tables into the store. If it has energy already, rebuild that afterwards."""
     import_points(read_points(store.spark, data), store)
 
 

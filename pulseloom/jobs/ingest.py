@@ -43,7 +43,8 @@ def ingest(
     """
     run_at = as_utc(run_at or datetime.now(UTC))
     left_for_later = is_of(*(signal for signal in SIGNALS if signal not in signals))
-    files = validate(unconsumed(uploads, store)).where(~left_for_later.eqNullSafe(True))
+    pending = uploads.join(store.table("ledger").read(), "file_name", "left_anti")
+    files = validate(pending).where(~left_for_later.eqNullSafe(True))
     files = hold_files(_assign_runs(files, store, run_at), keep_bodies=success is not None)
     if RRI in signals:
         store.table("files_in_flight").overwrite(good_files(files, RRI))
@@ -59,11 +60,6 @@ def ingest(
     return written
 
 
-def unconsumed(uploads: DataFrame, store: Store) -> DataFrame:
-    """The uploads that aren't in the ledger."""
-    return uploads.join(store.table("ledger").read(), "file_name", "left_anti")
-
-
 def hold_files(validated: DataFrame, keep_bodies: bool = False) -> DataFrame:
     """Fix a run's files, so that they are parsed once. By default only failed ones keep their body."""
     if not keep_bodies:

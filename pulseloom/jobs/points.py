@@ -15,7 +15,10 @@ from pulseloom.sources.store import Store
 
 
 def import_points(points: Points, store: Store) -> None:
-    """Copy whole signal tables, with one row per point, into a store."""
+    """Copy whole signal tables, with one row per point, into a store.
+
+    The points keep their ``written_at``, so energy that is already stored has to be rebuilt.
+    """
     for_each(store.spark, points, lambda signal: store.points(signal).upsert(points[signal]))
 
 

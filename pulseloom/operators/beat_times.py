@@ -30,6 +30,7 @@ from pulseloom.operators.uploads import unpack
 from pulseloom.runtime import materialize, parallelism
 from pulseloom.signals import RRI, SENSOR
 
+# Beats this far apart, or further, belong to different segments.
 MAX_BEAT_GAP = timedelta(seconds=3)
 
 # About thirty years. Larger intervals would overflow the sums, so such a beat keeps its raw time.
@@ -76,32 +77,7 @@ def repair_beat_times(files: DataFrame, rule: RepairRule = PER_USER) -> DataFram
     # Files are shuffled while still packed. Their size understates the work, so the task count is fixed.
     spread = files.repartition(parallelism(files.sparkSession), *keys)
     starts = _slice_starts(unpack(spread, RRI), rule).join(_first_devices(files, rule), keys, "left")
-    beats = unpack(spread.join(starts.hint("merge"), keys), RRI)
-
-    window = _beat_order(rule)
-    raw = F.col("raw_ts_ns")
-    previous = F.coalesce(F.lag(raw).over(window), "_raw_before")
-    breaks = rule.breaks(previous, raw)
-    if not rule.strict:
-        breaks &= ~(F.col("_is_last_slice") & F.lead(raw).over(window).isNull())
-    anchor = F.last(_anchor("_starts", raw, F.col("_elapsed")), ignorenulls=True).over(so_far(window))
-    since_anchor = F.try_multiply(F.col("_elapsed") - F.col("_anchor.elapsed"), F.lit(1000))
-    repaired = (
-        beats.withColumns(
-            {
-                "_starts": previous.isNull() | breaks | _unusable_interval(),
-                "_elapsed": F.col("_elapsed_before") + F.sum(_interval_us()).over(so_far(window)),
-            }
-        )
-        .withColumns(
-            {
-                "_anchor": F.coalesce(anchor, "_anchor_before"),
-                "segment_no": F.col("_segments_before") + F.count_if("_starts").over(so_far(window)),
-            }
-        )
-        .withColumn("ts_ns", F.coalesce(F.try_add("_anchor.raw_ts_ns", since_anchor), raw))
-    )
-    return repaired.select(*(name for name in repaired.columns if not name.startswith("_")))
+    return _repair_slices(unpack(spread.join(starts.hint("merge"), keys), RRI), rule)
 
 
 def summarize_segments(repaired: DataFrame) -> DataFrame:
@@ -139,9 +115,8 @@ def _interval_us() -> Column:
     return F.when(_unusable_interval(), 0).otherwise(F.round(F.col("rr_ms") * 1000).cast("long"))
 
 
-def _anchor(starts: Column | str, raw_ns: Column, elapsed_us: Column) -> Column:
+def _anchor(starts: Column, raw_ns: Column, elapsed_us: Column) -> Column:
     """What later beats need of a segment's first: its raw time, and the intervals up to it."""
-    starts = F.col(starts) if isinstance(starts, str) else starts
     return F.when(starts, F.struct(raw_ns.alias("raw_ts_ns"), elapsed_us.alias("elapsed")))
 
 
@@ -201,6 +176,34 @@ def _slice_starts(beats: DataFrame, rule: RepairRule) -> DataFrame:
     )
 
 
+def _repair_slices(beats: DataFrame, rule: RepairRule) -> DataFrame:
+    """Continue each slice from the state at its start. ``_elapsed`` sums the series' intervals."""
+    window = _beat_order(rule)
+    raw = F.col("raw_ts_ns")
+    previous = F.coalesce(F.lag(raw).over(window), "_raw_before")
+    breaks = rule.breaks(previous, raw)
+    if not rule.strict:
+        breaks &= ~(F.col("_is_last_slice") & F.lead(raw).over(window).isNull())
+    anchor = F.last(_anchor(F.col("_starts"), raw, F.col("_elapsed")), ignorenulls=True).over(so_far(window))
+    since_anchor = F.try_multiply(F.col("_elapsed") - F.col("_anchor.elapsed"), F.lit(1000))
+    repaired = (
+        beats.withColumns(
+            {
+                "_starts": previous.isNull() | breaks | _unusable_interval(),
+                "_elapsed": F.col("_elapsed_before") + F.sum(_interval_us()).over(so_far(window)),
+            }
+        )
+        .withColumns(
+            {
+                "_anchor": F.coalesce(anchor, "_anchor_before"),
+                "segment_no": F.col("_segments_before") + F.count_if("_starts").over(so_far(window)),
+            }
+        )
+        .withColumn("ts_ns", F.coalesce(F.try_add("_anchor.raw_ts_ns", since_anchor), raw))
+    )
+    return repaired.select(*(name for name in repaired.columns if not name.startswith("_")))
+
+
 def _first_devices(files: DataFrame, rule: RepairRule) -> DataFrame:
     """One row per slice: the sensor of its series' first file, even if that holds no beat."""
     return (

@@ -28,6 +28,7 @@ from pulseloom.functions.times import (
 from pulseloom.operators.series import OWN, SLICE, in_slice, overlapping_slices, with_previous
 from pulseloom.signals import ACM, POINT_KEY
 
+# Readings this far apart, or further, are not compared.
 MAX_SAMPLE_GAP = timedelta(milliseconds=500)
 SAMPLE_ORDER = ("ts_ns", "device_address")
 USER_MINUTE = ("user_id", "minute_start")
@@ -46,6 +47,7 @@ class Resolution:
             raise ValueError(f"energy buckets must divide a minute, and {self.width} doesn't")
 
 
+# The stored resolutions. Their thresholds ask for sampling faster than 40 Hz and 33 Hz.
 FIVE_SECONDS = Resolution("5s", timedelta(seconds=5), 200)
 ONE_MINUTE = Resolution("1min", MINUTE, 2000)
 RESOLUTIONS = (FIVE_SECONDS, ONE_MINUTE)

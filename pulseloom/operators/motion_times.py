@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pulseloom.operators.series import so_far
 
+# The step by which a repeated time is moved, in nanoseconds.
 SHIFT_NS = 123_456
 
 

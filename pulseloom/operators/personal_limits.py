@@ -7,6 +7,8 @@ Spark bins the values within the new limits again. The result is therefore exact
 that report sixteenths of a millisecond or coarser need only one pass.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,6 +32,8 @@ _PROGRESS = (
 
 def personal_limits(rri: DataFrame, sigmas: float = CLIP_SIGMAS) -> DataFrame:
     """Per user, drop intervals further than ``sigmas`` deviations from the mean until none is."""
+    if sigmas < 1:
+        raise ValueError(f"clipping at {sigmas} deviations could remove every interval")
     beats = rri.where(is_plausible(F.col("rr_ms"))).select("user_id", "ts_ns", "rr_ms")
     remaining = beats.withColumns({"n_start": F.lit(0), "n_rounds": F.lit(0)})
     settled = []
@@ -56,7 +60,7 @@ def _bins(beats: DataFrame) -> DataFrame:
     )
 
 
-def _clipper(sigmas: float):
+def _clipper(sigmas: float) -> Callable[[pa.Table], pa.Table]:
     """The per-user step. As a closure it is sent by value, so executors needn't have the package."""
 
     def clip(bins: pa.Table) -> pa.Table:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulseloom.jobs.ingest import hold_files, record_outcomes, unconsumed
+from pulseloom.jobs.ingest import hold_files, record_outcomes
 from pulseloom.operators.frames import keep_latest, recency, union_all
 from pulseloom.operators.hot_keys import look_up
 from pulseloom.operators.points import BEAT_SERIES, UPLOAD_ORDER, points_from_files
@@ -28,7 +28,9 @@ def start_ingestion(uploads: DataFrame, store: Store, every: timedelta | None =
     """
 
     def apply_batch(batch: DataFrame, _: Load) -> None:
-        files = hold_files(validate(unconsumed(batch, store)).withColumn("run_at", run_hour()))
+        # An upload that is delivered again has the same arrival, so only those days' entries are read.
+        pending = batch.join(store.table("ledger").read_around(batch), "file_name", "left_anti")
+        files = hold_files(validate(pending).withColumn("run_at", run_hour()))
         now = datetime.now(UTC)
 
         def store_points(signal: Signal) -> None:
