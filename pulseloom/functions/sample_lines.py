@@ -15,7 +15,7 @@ def line_pattern(signal: Signal) -> str:
         values = f" {_NUMBER}" * len(signal.fields)
     else:
         tokens = [f"(?:{_NUMBER}|NaN)"] * len(signal.fields) + ["[^ ]*+"] * len(signal.text_fields)
-        values = "".join(f"(?: {token}" for token in tokens) + ")?" * len(tokens)
+        values = "".join(rf"(?: {token}|\z)" for token in tokens)
     return rf"\A{ISO_TIME}{values}\z"
 
 
