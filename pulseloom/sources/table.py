@@ -10,19 +10,20 @@ A table takes one writer at a time.
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from pulseloom.functions.times import utc_day
+from pulseloom.functions.times import bucket_start, utc_day
 from pulseloom.runtime import broadcast_if_small, materialize, total_bytes
 from pulseloom.sources.files import Folder, escape_glob
 from pulseloom.sources.versions import Load, Version
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_FILE_SPAN = timedelta(minutes=10)
 
 
 @dataclass(frozen=True)
@@ -205,18 +206,23 @@ class Table:
             rows = self._stack(self._scan(version, partitions).join(dropped, dropped.columns, "left_anti"), rows)
         self._write(version, rows, partitions, load)
 
+    def _arrange(self, rows: DataFrame, levels: Sequence[str]) -> DataFrame:
+        """Share rows out so that a small partition gets few files and a hot one many tasks.
+
+        Ranges of keys also let a read for one user skip the other files. Rows without a key may
+        all be alike, which only adaptive rebalancing can split.
+        """
+        if self.layout.key:
+            order = [*levels, *self.layout.key]
+            return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        timed = rows.withColumn("_span", bucket_start(self.layout.dated_by, _FILE_SPAN))
+        return timed.hint("rebalance", *levels, "_span").drop("_span")
+
     def _write(self, version: Version, rows: DataFrame, replaced: Collection[str], load: Load | None = None) -> None:
         write = version.new_write()
         columns = self._partition_columns(version)
         levels = [*columns, *self.layout.folder_by]
-        # Rebalancing gathers small partitions into few files and splits a hot one over many tasks.
-        (
-            self._conform(rows)
-            .withColumns(columns)
-            .hint("rebalance", *levels)
-            .sortWithinPartitions(*levels, *self.layout.key)
-            .write.partitionBy(*levels)
-            .parquet(f"{self._folder.path}/{write}")
-        )
+        arranged = self._arrange(self._conform(rows).withColumns(columns), levels)
+        arranged.write.partitionBy(*levels).parquet(f"{self._folder.path}/{write}")
         written = self._folder.find(f"{write}/{self._partition_glob(version)}")
         version.following(replaced, written, load).publish(self._folder)
