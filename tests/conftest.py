@@ -1,14 +1,17 @@
 import os
 from collections.abc import Iterator
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
 
 from pulseloom.runtime import get_session
+from pulseloom.sources.files import Folder
 from pulseloom.sources.store import Store
 from tests.awkward_data import awkward_tables
 from tests.building import write_tables
+from tests.stopping import publish_or_stop
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +29,12 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_tables() -> Iterator[None]:
+    with patch.object(Folder, "publish_text", publish_or_stop):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

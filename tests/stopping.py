@@ -1,37 +1,40 @@
-"""Stop a job just before a table change would take effect, as a crash there would."""
+"""Stop a job around the moment when a table change takes effect, as a crash there would."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from unittest.mock import patch
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 import pytest
 
 from pulseloom.sources.files import Folder
 
-STOP = "stopped on purpose"
+_STOP = "stopped on purpose"
+_publish_text = Folder.publish_text
+_stops: dict[str, str] = {}
 
 
-@contextmanager
-def stopped_before(table_name: str) -> Iterator[None]:
-    """Expect the block to fail at its first change to the named table."""
-    with _failing(lambda path: path.endswith(f"/{table_name}")), pytest.raises(Exception, match=STOP):
-        yield
+def stopped_before(table_path: str) -> AbstractContextManager[None]:
+    """Expect the block to fail at its first change to the table."""
+    return _stopped(table_path, "before")
 
 
-@contextmanager
-def stopped_after(table_name: str) -> Iterator[None]:
-    """Expect the block to fail right after its first change to the named table."""
-    with _failing(lambda path: path.endswith(f"/{table_name}"), publish=True), pytest.raises(Exception, match=STOP):
-        yield
+def stopped_after(table_path: str) -> AbstractContextManager[None]:
+    """Expect the block to fail right after its first change to the table."""
+    return _stopped(table_path, "after")
 
 
-def _failing(applies_to: Callable[[str], bool], publish: bool = False):
-    original = Folder.publish_text
+def publish_or_stop(folder: Folder, name: str, text: str) -> None:
+    """Stands in for ``Folder.publish_text`` while the tests run."""
+    if _stops.get(folder.path) != "before":
+        _publish_text(folder, name, text)
+    if folder.path in _stops:
+        raise RuntimeError(_STOP)
 
-    def publish_text(folder: Folder, name: str, text: str) -> None:
-        if publish or not applies_to(folder.path):
-            original(folder, name, text)
-        if applies_to(folder.path):
-            raise RuntimeError(STOP)
 
-    return patch.object(Folder, "publish_text", publish_text)
+@contextmanager
+def _stopped(table_path: str, when: str) -> Iterator[None]:
+    _stops[table_path] = when
+    try:
+        with pytest.raises(Exception, match=_STOP):
+            yield
+    finally:
+        del _stops[table_path]

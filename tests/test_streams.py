@@ -1,11 +1,15 @@
 """Each stream ends at its batch result although rows come in any order and it is stopped midway."""
 
+import threading
 from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import timedelta
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -49,20 +53,27 @@ def deliver(landing: Path, name: str, rows) -> None:
     pq.write_table(rows, folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
-@pytest.mark.parametrize("case", CASES, ids=lambda case: case.query)
-def test_three_shuffled_deliveries_and_a_stop(spark, awkward_dir, tmp_path, case):
-    query = all_queries()[case.query]
-    tables = {name: pq.read_table(awkward_dir / f"{name}.parquet") for name in case.inputs}
-    with patch.object(Store, "scratch", return_value=Store(spark, str(tmp_path / "store"), shards=2)):
+@pytest.fixture(scope="module")
+def final_results(spark, awkward_dir, tmp_path_factory) -> dict[str, Future[pa.Table]]:
+    """Run the cases side by side. Each gets its rows in three deliveries, and is stopped in the second."""
+    own = threading.local()
+
+    def run(case: Case, landing: Path) -> pa.Table:
+        query, own.store = all_queries()[case.query], Store(spark, str(landing / "store"), shards=2)
         for delivery in range(3):
-            for name, table in tables.items():
-                deliver(tmp_path, name, table[delivery::3])
-            if delivery == 1:
-                with case.stop(case.at_table):
-                    query(spark, str(tmp_path))
-            else:
-                result = query(spark, str(tmp_path))
-    assert_same_rows(result, run_sql(sql_of(query), awkward_dir))
+            for name in case.inputs:
+                deliver(landing, name, pq.read_table(awkward_dir / f"{name}.parquet")[delivery::3])
+            with case.stop(f"{own.store.root}/{case.at_table}") if delivery == 1 else nullcontext():
+                result = query(spark, str(landing))
+        return result.toArrow()
+
+    with patch.object(Store, "scratch", side_effect=lambda _: own.store), ThreadPoolExecutor(5) as pool:
+        return {case.query: pool.submit(run, case, tmp_path_factory.mktemp(case.query)) for case in CASES}
+
+
+@pytest.mark.parametrize("name", [case.query for case in CASES])
+def test_three_shuffled_deliveries_and_a_stop(final_results, awkward_dir, name):
+    assert_same_rows(final_results[name].result(), run_sql(sql_of(all_queries()[name]), awkward_dir))
 
 
 def test_an_overwritten_beat_returns_when_a_late_file_moves_its_rival(spark, store, tmp_path):
@@ -74,7 +85,7 @@ def test_an_overwritten_beat_returns_when_a_late_file_moves_its_rival(spark, sto
     next_hour = MIDNIGHT + timedelta(hours=1)
     first_run = upload("z", body(RRI, [f"{iso(T0)} 500"]))
     assert run(first_run, upload("b", body(RRI, [f"{iso(T0)} 700"]), next_hour), upload("bad", "")) == [(T0, "b")]
-    with stopped_before("ledger"):
+    with stopped_before(f"{store.root}/ledger"):
         run(upload("a", body(RRI, [f"{iso(T0 - SECOND_NS)} 600"]), next_hour))
     assert run(first_run) == [(T0 - SECOND_NS, "a"), (T0 - 300 * MS, "b"), (T0, "z")]
     assert rows_of(store.table("ledger").read(), "file_name") == [("a",), ("b",), ("bad",), ("z",)]

@@ -22,9 +22,14 @@ def rows(spark):
 
 
 @pytest.fixture
-def open_table(spark, tmp_path: Path):
+def path(tmp_path: Path) -> str:
+    return str(tmp_path / "odd [path] {x}" / "counts")
+
+
+@pytest.fixture
+def open_table(spark, path: str):
     def open_(period="day", shards=1, key=("user_id", "ts")) -> Table:
-        return Table(spark, str(tmp_path / "odd [path] {x}" / "counts"), Layout(SCHEMA, "ts", key, period), shards)
+        return Table(spark, path, Layout(SCHEMA, "ts", key, period), shards)
 
     return open_
 
@@ -69,10 +74,10 @@ def test_a_write_rewrites_one_shard_and_later_jobs_keep_the_shard_count(open_tab
     assert contents(table) == sorted((f"u{n}", FIRST, -1 if n == 7 else n) for n in range(40))
 
 
-def test_a_stopped_write_changes_nothing_and_can_be_repeated(open_table, rows):
+def test_a_stopped_write_changes_nothing_and_can_be_repeated(open_table, rows, path):
     table = open_table()
     table.upsert(rows(("a", FIRST, 1), ("b", FIRST, 1)))
-    with stopped_before("counts"):
+    with stopped_before(path):
         table.upsert(rows(("a", FIRST, 2)))
     assert contents(table) == [("a", FIRST, 1), ("b", FIRST, 1)]
     assert table.superseded_folders() == []
