@@ -4,7 +4,8 @@ import argparse
 import inspect
 import typing
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta
+from dataclasses import replace
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +16,7 @@ from pulseloom.jobs.energy import rebuild_energy, update_energy
 from pulseloom.jobs.ingest import ingest_folder
 from pulseloom.jobs.logs import load_backlog, ship_logs
 from pulseloom.jobs.points import apply_writes_and_refresh, import_points
-from pulseloom.operators.energy import FIVE_SECONDS, MAX_SAMPLE_GAP, ONE_MINUTE, Resolution
+from pulseloom.operators.energy import FIVE_SECONDS, MAX_SAMPLE_GAP, ONE_MINUTE
 from pulseloom.plans.catalog import all_queries
 from pulseloom.runtime import get_session
 from pulseloom.signals import ACM, RRI
@@ -94,15 +95,12 @@ def run_energy(
     store: Store, run_time: datetime | None, threshold_5s: int, threshold_1min: int, max_gap: timedelta, rebuild: bool
 ) -> None:
     """Bring the stored 5-second and 1-minute energy up to date."""
-    resolutions = [
-        Resolution(FIVE_SECONDS.label, FIVE_SECONDS.width, threshold_5s),
-        Resolution(ONE_MINUTE.label, ONE_MINUTE.width, threshold_1min),
-    ]
+    resolutions = [replace(FIVE_SECONDS, threshold=threshold_5s), replace(ONE_MINUTE, threshold=threshold_1min)]
     acm = store.points(ACM).read()
     if rebuild:
         rebuild_energy(acm, store, resolutions, max_gap)
     else:
-        update_energy(acm, store, run_time, resolutions, max_gap)
+        update_energy(acm, store, run_time or datetime.now(UTC), resolutions, max_gap)
 
 
 def run_daily_counts(store: Store, days: list[date] | None) -> None:
@@ -190,7 +188,7 @@ _ARGUMENTS = {
     "--set": {"dest": "options", "action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a query option"},
     "--order-by": {"dest": "order", "nargs": "+", "default": [], "metavar": "COLUMN[:desc]", "help": "sort the result"},
     "--day": {"dest": "days", "action": "append", "type": date.fromisoformat, "help": "a day to rebuild"},
-    "--run-time": {"type": _moment, "help": "leave out points written at or after this time"},
+    "--run-time": {"type": _moment, "help": "leave out points written at or after this time (default: now)"},
     "--threshold-5s": {"type": int, "default": FIVE_SECONDS.threshold, "help": "differences that a bucket must exceed"},
     "--threshold-1min": {"type": int, "default": ONE_MINUTE.threshold, "help": "differences that a minute must exceed"},
     "--max-gap": {"type": _seconds, "default": MAX_SAMPLE_GAP, "help": "seconds at which samples are too far apart"},

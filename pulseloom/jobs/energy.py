@@ -4,11 +4,12 @@ from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.functions.times import as_utc, shifted, utc_day
 from pulseloom.operators.energy import (
+    FIVE_SECONDS,
     MAX_SAMPLE_GAP,
     RESOLUTIONS,
     USER_MINUTE,
@@ -19,6 +20,8 @@ from pulseloom.operators.energy import (
 from pulseloom.operators.frames import distinct_days, union_all
 from pulseloom.operators.points import on_days
 from pulseloom.runtime import broadcast_if_small, for_each, materialize
+from pulseloom.signals import ACM
+from pulseloom.sources.inputs import read_stored, read_table
 from pulseloom.sources.store import Store
 
 
@@ -93,6 +96,17 @@ def rebuild_energy(
     )
 
 
+def available_energy(spark: SparkSession, data_dir: str, acm: DataFrame | None = None) -> DataFrame:
+    """The folder's stored 5-second energy if it is a store with any, and else that of its points.
+
+    ``acm`` narrows the points from which it is computed.
+    """
+    stored = read_stored(spark, data_dir, f"energy_{FIVE_SECONDS.label}")
+    if stored is not None:
+        return stored
+    return motion_energy(read_table(spark, data_dir, ACM.table) if acm is None else acm)
+
+
 def stored_energy(store: Store, resolutions: Sequence[Resolution] = RESOLUTIONS) -> DataFrame:
     """The stored buckets of the given resolutions, told apart by ``width``."""
     return union_all(

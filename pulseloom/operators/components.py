@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014).
-The number of steps grows with the logarithm of a chain's length, and the edges never multiply.
+The number of steps grows about as the logarithm of a chain's length, and the edges never multiply.
 """
 
 from pyspark.sql import DataFrame
@@ -27,7 +27,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     children = edges.select(F.col("parent").alias("centre"), "node", F.col("parent").alias("known"))
     parents = edges.select(F.col("node").alias("centre"), F.col("parent").alias("known"))
     around = children.unionByName(parents, allowMissingColumns=True)
-    linked = with_group_totals(around, ["centre"], {"parent": (F.min, "known")}, spread_by=["node"])
+    linked = with_group_totals(around, ["centre"], {"parent": (F.min, "known")}, spread_by=["node", "known"])
     return linked.where(F.col("node").isNotNull()).select("node", "parent")
 
 

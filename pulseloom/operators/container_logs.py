@@ -10,7 +10,7 @@ from pulseloom.functions.json_text import parse_object
 from pulseloom.functions.log_text import parent_folder, without_line_end
 from pulseloom.functions.times import HOUR, bucket_start
 from pulseloom.operators.frames import with_costly_column
-from pulseloom.sources.schemas import LINE_KEY
+from pulseloom.schemas import LINE_KEY
 
 LOG_RECORD = "log string, stream string, time string"
 FLOOD_SHARE = 0.01

@@ -10,7 +10,7 @@ from pulseloom.functions.times import HOUR, MINUTE, bucket_start, shifted
 from pulseloom.operators.frames import with_costly_column
 from pulseloom.operators.hot_keys import look_up
 from pulseloom.operators.series import OWN, SLICE, overlapping_slices
-from pulseloom.sources.schemas import LINE_KEY
+from pulseloom.schemas import LINE_KEY
 
 LOG_SUFFIX = "-json.log"
 INPUT = "input"

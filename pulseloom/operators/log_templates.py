@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pulseloom.operators.hot_keys import look_up, with_group_totals
 from pulseloom.runtime import materialize
-from pulseloom.sources.schemas import LINE_KEY
+from pulseloom.schemas import LINE_KEY
 
 PARAMETER = "<*>"
 UNREADABLE = "<unreadable>"

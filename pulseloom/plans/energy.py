@@ -1,5 +1,9 @@
-"""Motion energy, the jobs that keep it stored, and what it says about activity."""
+"""Motion energy, the jobs that keep it stored, and what it says about activity.
 
+On a store with stored energy, the activity reports read that in the place of the raw points.
+"""
+
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -7,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.functions.times import DAY, as_utc, midnight
-from pulseloom.jobs.energy import rebuild_energy, recompute_minutes, stored_energy, update_energy
+from pulseloom.jobs.energy import available_energy, rebuild_energy, recompute_minutes, stored_energy, update_energy
 from pulseloom.jobs.ingest import ingest
 from pulseloom.operators import activity, energy
 from pulseloom.operators.energy import FIVE_SECONDS, ONE_MINUTE
@@ -21,14 +25,14 @@ from pulseloom.streaming.points import start_energy
 _BUCKET = ("user_id", "bucket_end", "n_diffs", "energy")
 
 
-def energy_5s(spark: SparkSession, data_dir: str) -> DataFrame:
+def energy_5s(spark: SparkSession, data_dir: str, threshold: int = FIVE_SECONDS.threshold) -> DataFrame:
     """How much each user moved in each five seconds."""
-    return energy.motion_energy(_acm(spark, data_dir), [FIVE_SECONDS]).select(*_BUCKET)
+    return energy.motion_energy(_acm(spark, data_dir), [replace(FIVE_SECONDS, threshold=threshold)]).select(*_BUCKET)
 
 
-def energy_1min(spark: SparkSession, data_dir: str) -> DataFrame:
+def energy_1min(spark: SparkSession, data_dir: str, threshold: int = ONE_MINUTE.threshold) -> DataFrame:
     """How much each user moved in each minute, including five seconds too sparse to be reported."""
-    return energy.motion_energy(_acm(spark, data_dir), [ONE_MINUTE]).select(*_BUCKET)
+    return energy.motion_energy(_acm(spark, data_dir), [replace(ONE_MINUTE, threshold=threshold)]).select(*_BUCKET)
 
 
 def motion_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +46,12 @@ def sample_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def energy_resume_point(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
-    """Where each user's energy stands, and how far behind, if the last run was as yesterday began."""
+    """Where each user's stored energy ends, and how many days it is behind.
+
+    A folder without stored energy is taken to have had its last run as yesterday began.
+    """
     acm = _acm(spark, data_dir)
-    stored = energy.motion_energy(acm.where(F.col("written_at") < _start_of_day(now) - DAY))
+    stored = available_energy(spark, data_dir, acm.where(F.col("written_at") < _start_of_day(now) - DAY))
     return energy.resume_points(acm, stored, now)
 
 
@@ -88,17 +95,17 @@ def stream_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_bouts(spark: SparkSession, data_dir: str, active_above: float = activity.ACTIVE_ENERGY) -> DataFrame:
     """Each user's episodes of sustained movement."""
-    return activity.find_bouts(energy_5s(spark, data_dir), active_above)
+    return activity.find_bouts(available_energy(spark, data_dir), active_above)
 
 
 def peak_energy_windows(spark: SparkSession, data_dir: str, n_peaks: int = activity.PEAKS_PER_DAY) -> DataFrame:
     """Each user's most energetic five seconds of every day, for a clinician to look at."""
-    return activity.daily_peaks(energy.motion_energy(_acm(spark, data_dir)), n_peaks)
+    return activity.daily_peaks(available_energy(spark, data_dir), n_peaks)
 
 
 def activity_levels(spark: SparkSession, data_dir: str, n_levels: int = activity.N_LEVELS) -> DataFrame:
     """Learn activity levels from all users' energy and give every five seconds its level."""
-    return activity.assign_levels(energy_5s(spark, data_dir), n_levels)
+    return activity.assign_levels(available_energy(spark, data_dir), n_levels)
 
 
 def _acm(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,11 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulseloom.jobs.energy import available_energy
 from pulseloom.operators import heart, heart_models
 from pulseloom.operators.beat_sessions import describe_sessions
-from pulseloom.operators.energy import motion_energy
 from pulseloom.operators.personal_limits import personal_limits
-from pulseloom.signals import ACM, RRI
+from pulseloom.signals import RRI
 from pulseloom.sources.inputs import read_table, stream_table
 from pulseloom.sources.store import Store
 from pulseloom.streaming.points import start_beat_sessions
@@ -28,8 +28,7 @@ def rri_interpolated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def energy_with_heart_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Motion energy and heart rate side by side, per user and five seconds."""
-    energy = motion_energy(read_table(spark, data_dir, ACM.table))
-    return heart.add_heart_rate(energy, read_table(spark, data_dir, RRI.table))
+    return heart.add_heart_rate(available_energy(spark, data_dir), read_table(spark, data_dir, RRI.table))
 
 
 def heart_rate_model(spark: SparkSession, data_dir: str, margin: float = heart_models.HIGH_RATE_MARGIN) -> DataFrame:

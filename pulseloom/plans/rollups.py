@@ -1,10 +1,11 @@
 """Counts, extracts and summaries of the signal tables, and the feeds of the overview dashboards."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulseloom.functions.times import MINUTE
 from pulseloom.jobs.daily_counts import COUNT_KEY, rebuild_counts, recount_touched
 from pulseloom.operators import dashboards, rollups
 from pulseloom.operators.points import after_writes, on_days, user_range
@@ -60,9 +61,9 @@ def first_last_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.first_and_last(read_points(spark, data_dir))
 
 
-def resample_right(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every field per user and minute, labelled by the minute's end."""
-    return rollups.resample(read_points(spark, data_dir))
+def resample_right(spark: SparkSession, data_dir: str, width: timedelta = MINUTE) -> DataFrame:
+    """Every field per user and bucket, a minute by default, labelled by the bucket's end."""
+    return rollups.resample(read_points(spark, data_dir), width)
 
 
 def late_data_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,27 +1,37 @@
 """Read the input tables of a data folder, at once or as streams.
 
 A data folder holds each table as ``<name>.parquet``, a file or a folder of files. The root of a
-store can stand in for it, so every report also runs on what the jobs have written.
+store can stand in for it, for the points, shipped events and ingestion log that the jobs write.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulseloom.schemas import SCHEMAS
 from pulseloom.signals import SIGNALS, Points, Signal
 from pulseloom.sources.files import Folder, escape_glob
-from pulseloom.sources.schemas import SCHEMAS
 from pulseloom.sources.store import LAYOUTS, Store
+from pulseloom.sources.versions import Version
+
+_STORED_AS = {"ingest_log_lines": "ingest_logs"}
 
 # Spark gives a task at least this much of a file.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    folder = Folder(spark, data_dir)
-    if name in LAYOUTS and not folder.has(f"{name}.parquet") and folder.has(name):
+    stored = read_stored(spark, data_dir, _STORED_AS.get(name, name))
+    if stored is not None:
+        return stored
+    return spark.read.schema(SCHEMAS[name]).parquet(escape_glob(f"{data_dir}/{name}.parquet"))
+
+
+def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """The named table if the folder is the root of a store that has it."""
+    if name in LAYOUTS and Version.latest(Folder(spark, f"{data_dir}/{name}")):
         return Store(spark, data_dir).table(name).read()
-    return spark.read.schema(SCHEMAS[name]).parquet(escape_glob(f"{folder.path}/{name}.parquet"))
+    return None
 
 
 def read_points(spark: SparkSession, data_dir: str, signals: Sequence[Signal] = SIGNALS) -> Points:

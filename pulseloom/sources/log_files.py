@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from pulseloom.operators.ingest_logs import LOG_SUFFIX
 from pulseloom.operators.series import SLICE, with_position
 from pulseloom.runtime import materialize
+from pulseloom.schemas import LINE_KEY, SCHEMAS
 from pulseloom.sources.files import decode_uri, escape_glob
-from pulseloom.sources.schemas import LINE_KEY, SCHEMAS
 
 _LOG_FILES = {"pathGlobFilter": f"*{LOG_SUFFIX}", "recursiveFileLookup": True}
 

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from pulseloom.runtime import for_each, scratch_path
+from pulseloom.schemas import LINE_KEY, LOG_LINE, SCHEMAS, SENSOR_TAGS, point_schema
 from pulseloom.signals import POINT_KEY, RRI, SENSOR, SIGNALS, Points, Signal
-from pulseloom.sources.schemas import LINE_KEY, LOG_LINE, SCHEMAS, SENSOR_TAGS, point_schema
 from pulseloom.sources.table import Layout, Table
 
 _FILE = "file_name string, received_at timestamp"

@@ -12,7 +12,7 @@ from pulseloom.operators.frames import distinct_days, union_all
 from pulseloom.operators.ingest_logs import CONFIRM_WITHIN, INPUT, OUTPUT, batch_entries, parse_lines, unconfirmed
 from pulseloom.operators.log_routing import merge_inputs, route_container_events, route_ingestion_logs
 from pulseloom.runtime import for_each, materialize
-from pulseloom.sources.schemas import LINE_KEY
+from pulseloom.schemas import LINE_KEY
 from pulseloom.sources.store import Store
 from pulseloom.sources.table import Table
 from pulseloom.sources.versions import Load

@@ -11,8 +11,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseloom.functions.times import EPOCH, epoch_ns
+from pulseloom.schemas import SCHEMAS
 from pulseloom.signals import Signal
-from pulseloom.sources.schemas import SCHEMAS
 
 MS = 1_000_000
 SECOND_NS = 1000 * MS

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from pulseloom.sources.schemas import SCHEMAS
+from pulseloom.schemas import SCHEMAS
 
 
 def sql_of(query: Callable[..., DataFrame]) -> str | None:

@@ -6,6 +6,8 @@ import pytest
 
 from pulseloom.cli import main
 from pulseloom.plans.catalog import all_queries
+from pulseloom.plans.energy import activity_bouts
+from pulseloom.plans.logs import ingest_volume
 from pulseloom.signals import ACM, RRI
 from tests.building import MIDNIGHT, MS, T0, body, iso, rows_of
 
@@ -35,6 +37,7 @@ def test_from_an_inbox_to_a_report_on_the_store(spark, store, tmp_path):
 
     assert store.table("ledger").read().count() == 2
     assert rows_of(store.energy("5s").read(), "n_diffs", "energy") == [(10, 30)]
+    assert rows_of(activity_bouts(spark, store.root), "n_buckets", "total_energy") == [(1, 30)]
     assert rows_of(store.table("daily_counts").read(), "n") == [(1,), (11,), (11,), (11,)]
     assert rows_of(spark.read.parquet(out)) == [("u1", "x_acm", MIDNIGHT.date(), 5)]
 
@@ -54,6 +57,7 @@ def test_log_files_and_shipped_events_reach_their_tables(store, tmp_path, awkwar
 
     parsed = rows_of(store.table("ingest_logs").read(), "line_no", "parse_ok", "n_points")
     assert parsed == [(1, True, 3), (2, False, None)]
+    assert rows_of(ingest_volume(store.spark, store.root)) == [(MIDNIGHT, "RrInterval", 3, 0, 3)]
     assert rows_of(store.table("beat_events").read(), "index_name") == [("filebeat-1-2024.01.30",)]
     assert rows_of(store.table("container_logs").read(), "message", "image") == [("up", "db:1")]
 

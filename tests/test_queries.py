@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from pulseloom.plans.catalog import all_queries
-from pulseloom.sources.schemas import SCHEMAS
+from pulseloom.schemas import SCHEMAS
 from tests.building import settings, write_tables
 from tests.comparing import assert_same_rows, physical_plan, run_sql, sql_of
 
