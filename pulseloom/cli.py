@@ -96,9 +96,9 @@ def run_energy(
 ) -> None:
     """Bring the stored 5-second and 1-minute energy up to date."""
     resolutions = [replace(FIVE_SECONDS, threshold=threshold_5s), replace(ONE_MINUTE, threshold=threshold_1min)]
-    acm = store.points(ACM).read()
+    acm = store.points(ACM)
     if rebuild:
-        rebuild_energy(acm, store, resolutions, max_gap)
+        rebuild_energy(acm.read(), store, resolutions, max_gap)
     else:
         update_energy(acm, store, run_time or datetime.now(UTC), resolutions, max_gap)
 

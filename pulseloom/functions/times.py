@@ -45,6 +45,7 @@ def timestamp_from_ns(epoch_nanos: Column | str) -> Column:
 
 
 def shifted(ts: Column | str, duration: timedelta) -> Column:
+    """The timestamp moved by an exact duration, whatever daylight saving does."""
     return F.timestamp_micros(F.unix_micros(ts) + micros(duration))
 
 
@@ -60,6 +61,7 @@ def bucket_end(ts: Column | str, width: timedelta) -> Column:
 
 
 def utc_day(ts: Column | str) -> Column:
+    """The UTC date of a timestamp. A cast would use the session's zone."""
     return F.date_from_unix_date(floor_div(F.unix_micros(ts), micros(DAY)).cast("int"))
 
 

@@ -1,17 +1,17 @@
 """Keep the stored rollup of samples per user, day and field."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.functions.times import utc_day
-from pulseloom.operators.frames import distinct_days
 from pulseloom.operators.points import on_days
 from pulseloom.operators.rollups import count_by_day
 from pulseloom.runtime import materialize
 from pulseloom.signals import Points, Signal
+from pulseloom.sources.points import PointSource, points_around
 from pulseloom.sources.store import Store
 
 COUNT_KEY = ["user_id", "day", "field"]
@@ -26,24 +26,21 @@ def rebuild_counts(points: Points, store: Store, days: Collection[date] | None =
         rollup.replace_days(days, count_by_day({signal: on_days(table, days) for signal, table in points.items()}))
 
 
-def recount_touched(
-    changed_points: DataFrame, signal: Signal, points_on: Callable[[Collection[date]], DataFrame], store: Store
-) -> DataFrame:
+def recount_touched(changed_points: DataFrame, signal: Signal, points: PointSource, store: Store) -> DataFrame:
     """Recount the users and days of some added or replaced points. Counts that fall to zero go.
 
-    ``points_on`` returns the signal's current points of the days that it is given. The result
-    has each touched count as it was stored before, and as it is now.
+    ``points`` already include the change. The result has each touched count as it was stored
+    before, and as it is now.
     """
     rollup = store.table("daily_counts")
     user_days = changed_points.select("user_id", utc_day("ts").alias("day")).distinct()
     touched = materialize(user_days.withColumn("field", F.explode(F.lit(list(signal.fields)))))
-    days = distinct_days(touched, F.col("day"))
 
-    before = rollup.read(days)
-    counts = count_by_day({signal: points_on(days)}).join(touched, COUNT_KEY, "left_semi")
+    before = rollup.read_around(touched)
+    counts = count_by_day({signal: points_around(points, changed_points)}).join(touched, COUNT_KEY, "left_semi")
     rollup.replace(touched, COUNT_KEY, counts)
 
     report = touched
-    for name, stored in {"n_before": before, "n_after": rollup.read(days)}.items():
+    for name, stored in {"n_before": before, "n_after": rollup.read_around(touched)}.items():
         report = report.join(stored.select(*COUNT_KEY, F.col("n").alias(name)), COUNT_KEY, "left")
     return report.fillna(0)

@@ -1,13 +1,12 @@
 """Keep the stored energy tables equal to a computation over all accelerometer points."""
 
-from collections.abc import Callable, Collection, Sequence
-from datetime import date, datetime, timedelta
-from functools import partial
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseloom.functions.times import as_utc, shifted, utc_day
+from pulseloom.functions.times import as_utc, shifted
 from pulseloom.operators.energy import (
     FIVE_SECONDS,
     MAX_SAMPLE_GAP,
@@ -17,16 +16,16 @@ from pulseloom.operators.energy import (
     affected_minutes,
     motion_energy,
 )
-from pulseloom.operators.frames import distinct_days, union_all
-from pulseloom.operators.points import on_days
+from pulseloom.operators.frames import union_all
 from pulseloom.runtime import broadcast_if_small, for_each, materialize
 from pulseloom.signals import ACM
 from pulseloom.sources.inputs import read_stored, read_table
+from pulseloom.sources.points import PointSource, all_of, points_around
 from pulseloom.sources.store import Store
 
 
 def update_energy(
-    acm: DataFrame,
+    acm: PointSource,
     store: Store,
     run_time: datetime | None = None,
     resolutions: Sequence[Resolution] = RESOLUTIONS,
@@ -39,22 +38,21 @@ def update_energy(
     their own time, also catches the late ones. ``acm`` is the whole table, in which
     ``written_at`` never goes back from one write to the next.
     """
-    if run_time is not None:
-        acm = acm.where(F.col("written_at") < as_utc(run_time))
+    visible = F.lit(True) if run_time is None else F.col("written_at") < as_utc(run_time)
     progress_table = store.table("energy_progress")
     progress = progress_table.read().select("user_id", "written_until")
 
     # No user has pending points from before the newest covered write, so the scan skips those.
     newest = progress.agg(F.unix_micros(F.max("written_until"))).first()[0]
-    recent = acm if newest is None else acm.where(F.col("written_at") >= F.timestamp_micros(F.lit(newest)))
+    recent = F.lit(True) if newest is None else F.col("written_at") >= F.timestamp_micros(F.lit(newest))
     pending = materialize(
-        affected_minutes(recent, max_gap)
+        affected_minutes(all_of(acm).where(visible & recent), max_gap)
         .join(progress, "user_id", "left")
         .where(F.col("written_until").isNull() | (F.col("written_at") > F.col("written_until")))
     )
     if pending.isEmpty():
         return
-    recompute_minutes(pending, partial(on_days, acm), store, resolutions, max_gap)
+    recompute_minutes(pending, acm, store, resolutions, max_gap, visible)
 
     covered = progress.union(pending.select("user_id", "written_at"))
     progress_table.overwrite(covered.groupBy("user_id").agg(F.max("written_until").alias("written_until")))
@@ -62,21 +60,21 @@ def update_energy(
 
 def recompute_minutes(
     minutes: DataFrame,
-    points_on: Callable[[Collection[date]], DataFrame],
+    acm: PointSource,
     store: Store,
     resolutions: Sequence[Resolution] = RESOLUTIONS,
     max_gap: timedelta = MAX_SAMPLE_GAP,
+    visible: Column | str = "true",
 ) -> None:
     """Replace the stored energy of some user-minutes. Buckets that no longer qualify go.
 
-    ``points_on`` returns the current accelerometer points of the days that it is given.
+    Points that fail the condition ``visible`` are left out.
     """
     minutes = materialize(minutes)
-    days = distinct_days(minutes, utc_day(shifted("minute_start", -max_gap)), utc_day("minute_start"))
-    if not days:
-        return
+    looked_at = F.explode(F.array(shifted("minute_start", -max_gap), "minute_start"))
+    points = points_around(acm, minutes.withColumn("ts", looked_at)).where(visible)
     wanted = broadcast_if_small(minutes.select(*USER_MINUTE))
-    energy = materialize(motion_energy(points_on(days), resolutions, max_gap, wanted))
+    energy = materialize(motion_energy(points, resolutions, max_gap, wanted))
     for_each(
         store.spark,
         [resolution.label for resolution in resolutions],

@@ -30,8 +30,8 @@ def apply_writes(writes: DataFrame, store: Store, signal: Signal = ACM) -> None:
 def apply_writes_and_refresh(acm_writes: DataFrame, store: Store) -> None:
     """Apply accelerometer writes, then correct the stored daily counts and energy that they affect."""
     apply_writes(acm_writes, store)
-    recount_touched(acm_writes, ACM, store.points(ACM).read, store)
-    recompute_minutes(affected_minutes(acm_writes), store.points(ACM).read, store)
+    recount_touched(acm_writes, ACM, store.points(ACM), store)
+    recompute_minutes(affected_minutes(acm_writes), store.points(ACM), store)
 
 
 def export_chunks(points: DataFrame, folder: str, limit: int = MAX_CHUNK_POINTS) -> DataFrame:

@@ -50,6 +50,7 @@ class RepairRule:
     max_gap: timedelta = MAX_BEAT_GAP
 
     def breaks(self, previous_ns: Column, raw_ns: Column) -> Column:
+        """Whether the gap between two raw times starts a new segment."""
         if self.strict:
             return (raw_ns < previous_ns) | (raw_ns >= previous_ns + nanos(self.max_gap))
         day = F.lit(nanos(DAY))

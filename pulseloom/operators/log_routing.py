@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pulseloom.functions.log_text import daily_index_name
 from pulseloom.operators.frames import union_all
 from pulseloom.operators.ingest_logs import from_log_files, parse_messages
+from pulseloom.schemas import LINE_KEY
 
 # The event types that are stored, and the name that the ingestion log's indexes begin with.
 INGESTION_LOG = "personal_logs"
@@ -21,7 +22,7 @@ def merge_inputs(lines: DataFrame, shipped: DataFrame) -> DataFrame:
 
 def route_ingestion_logs(events: DataFrame) -> DataFrame:
     """The ingestion log's events, parsed, with their index. ``read_at`` is the event's time."""
-    logs = events.where(F.col("event_type") == INGESTION_LOG).withColumnRenamed("ts", "read_at")
+    logs = events.where(F.col("event_type") == INGESTION_LOG).select(*LINE_KEY, F.col("ts").alias("read_at"), "message")
     return parse_messages(logs).withColumn("index_name", daily_index_name("read_at", F.lit(INGESTION_INDEX)))
 
 

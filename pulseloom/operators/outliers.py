@@ -112,6 +112,7 @@ def bad_point_tallies(points: Points) -> DataFrame:
 
 
 def add_up_tallies(tallies: DataFrame) -> DataFrame:
+    """One tally per sensor, signal and minute. The result can be added to again."""
     return tallies.groupBy(*ALERT_KEY).agg(
         F.sum("n_bad").alias("n_bad"),
         F.min("first_ts_ns").alias("first_ts_ns"),

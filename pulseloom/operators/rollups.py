@@ -33,6 +33,7 @@ def all_points(points: Points, columns: Sequence[str]) -> DataFrame:
 
 
 def known_users(points: Points) -> DataFrame:
+    """The users that have a point of any signal."""
     return all_points(points, ["user_id"]).select("user_id").distinct()
 
 
@@ -42,6 +43,7 @@ def count_by_day(points: Points) -> DataFrame:
 
 
 def count_fields_by_day(table: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """``count_by_day`` for the given fields of one table."""
     dated = table.withColumn("day", utc_day("ts"))
     counts = aggregate_fields(dated, fields, ["user_id", "day"], lambda field: {"n": F.count(field)})
     return counts.where(F.col("n") > 0)

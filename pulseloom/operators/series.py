@@ -33,10 +33,12 @@ def across_slices(keys: Sequence[str]) -> WindowSpec:
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
+    """The frame from the first row to the current one."""
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def earlier(window: WindowSpec) -> WindowSpec:
+    """The frame of all rows before the current one."""
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 

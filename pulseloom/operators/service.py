@@ -29,10 +29,12 @@ def counter_rate(
 
 
 def points_per_second(write_stats: DataFrame) -> DataFrame:
+    """Each host's rate of received points."""
     return counter_rate(write_stats, ["host"], "point_req", "points_per_second")
 
 
 def pause_per_second(runtime_stats: DataFrame) -> DataFrame:
+    """Each host's nanoseconds of garbage-collection pause per second."""
     return counter_rate(runtime_stats, ["host"], "pause_total_ns", "pause_ns_per_second")
 
 

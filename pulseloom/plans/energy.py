@@ -5,7 +5,6 @@ On a store with stored energy, the activity reports read that in the place of th
 
 from dataclasses import replace
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from pulseloom.jobs.energy import available_energy, rebuild_energy, recompute_mi
 from pulseloom.jobs.ingest import ingest
 from pulseloom.operators import activity, energy
 from pulseloom.operators.energy import FIVE_SECONDS, ONE_MINUTE
-from pulseloom.operators.points import after_writes, on_days
+from pulseloom.operators.points import after_writes
 from pulseloom.plans import AS_OF
 from pulseloom.signals import ACM
 from pulseloom.sources.inputs import read_table, read_uploads, stream_table
@@ -74,7 +73,7 @@ def refresh_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     store, resolutions = Store.scratch(spark), [FIVE_SECONDS]
     rebuild_energy(acm, store, resolutions)
     old = stored_energy(store, resolutions)
-    recompute_minutes(energy.affected_minutes(writes), partial(on_days, after_writes(acm, writes)), store, resolutions)
+    recompute_minutes(energy.affected_minutes(writes), after_writes(acm, writes), store, resolutions)
     return energy.energy_changes(old, stored_energy(store, resolutions))
 
 

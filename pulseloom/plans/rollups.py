@@ -1,14 +1,13 @@
 """Counts, extracts and summaries of the signal tables, and the feeds of the overview dashboards."""
 
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseloom.functions.times import MINUTE
 from pulseloom.jobs.daily_counts import COUNT_KEY, rebuild_counts, recount_touched
 from pulseloom.operators import dashboards, rollups
-from pulseloom.operators.points import after_writes, on_days, user_range
+from pulseloom.operators.points import after_writes, user_range
 from pulseloom.plans import AS_OF
 from pulseloom.signals import ACM, SENSOR
 from pulseloom.sources.inputs import read_points, read_table, stream_points
@@ -35,7 +34,7 @@ def refresh_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     acm, writes = read_table(spark, data_dir, ACM.table), read_table(spark, data_dir, "acm_writes")
     store = Store.scratch(spark)
     rebuild_counts({ACM: acm}, store)
-    return recount_touched(writes, ACM, partial(on_days, after_writes(acm, writes)), store)
+    return recount_touched(writes, ACM, after_writes(acm, writes), store)
 
 
 def distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table, read with its declared schema."""
     stored = read_stored(spark, data_dir, _STORED_AS.get(name, name))
     if stored is not None:
         return stored
@@ -35,10 +36,12 @@ def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame | No
 
 
 def read_points(spark: SparkSession, data_dir: str, signals: Sequence[Signal] = SIGNALS) -> Points:
+    """The table of each signal."""
     return {signal: read_table(spark, data_dir, signal.table) for signal in signals}
 
 
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploads table, ready to be parsed on all cores."""
     return _spread_uploads(read_table(spark, data_dir, "uploads"), data_dir)
 
 
@@ -54,10 +57,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def stream_points(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> Points:
+    """A stream for each signal table."""
     return {signal: stream_table(spark, data_dir, signal.table, files_per_batch) for signal in SIGNALS}
 
 
 def stream_uploads(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The uploads table as a stream, ready to be parsed on all cores."""
     return _spread_uploads(stream_table(spark, data_dir, "uploads", files_per_batch), data_dir)
 
 

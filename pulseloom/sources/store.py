@@ -105,6 +105,7 @@ class Store:
         return self.table(signal.table)
 
     def read_points(self, signals: Sequence[Signal] = SIGNALS) -> Points:
+        """The signal tables as they are now. Later writes don't change these DataFrames."""
         return for_each(self.spark, signals, lambda signal: self.points(signal).read())
 
     def energy(self, width_label: str) -> Table:

@@ -42,9 +42,11 @@ class Version:
         return cls(**json.loads(table.read_text(_file_name(number)))) if number else None
 
     def publish(self, table: Folder) -> None:
+        """Make this the table's current version."""
         table.publish_text(_file_name(self.number), json.dumps(asdict(self)))
 
     def includes(self, load: Load | None) -> bool:
+        """Whether the load was applied already."""
         return load is not None and self.loads.get(load.source, -1) >= load.number
 
     def new_write(self) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulseloom.functions.times import shifted, utc_day
 from pulseloom.operators.container_metrics import SLIDING_WINDOW, cpu_readings, sliding_cpu
-from pulseloom.operators.frames import distinct_days, union_all
+from pulseloom.operators.frames import distinct_days
 from pulseloom.operators.ingest_logs import CONFIRM_WITHIN, INPUT, OUTPUT, batch_entries, parse_lines, unconfirmed
 from pulseloom.operators.log_routing import merge_inputs, route_container_events, route_ingestion_logs
 from pulseloom.runtime import for_each, materialize
@@ -26,22 +26,21 @@ def start_log_routing(
 
     A line is stored once however often it is read. Shipped events have no key, so all are kept.
     """
+    ingest_logs, container_events = store.table("ingest_logs"), store.table("beat_events")
 
     def apply_batch(events: DataFrame, load: Load) -> None:
-        from_shippers = events.where(F.col("log_path").isNull())
-        new_lines = _unseen_lines(events.where(F.col("log_path").isNotNull()), store.table("ingest_logs"))
-        routed = {
-            "ingest_logs": route_ingestion_logs(union_all([new_lines, from_shippers])),
-            "beat_events": route_container_events(from_shippers),
-        }
-        for_each(store.spark, routed, lambda name: store.table(name).append(routed[name], load))
+        logs = materialize(route_ingestion_logs(events))
+        routed = {ingest_logs: _without_repeats(logs, ingest_logs), container_events: route_container_events(events)}
+        for_each(store.spark, routed, lambda table: table.append(routed[table], load))
 
     return start_stream("log_routing", merge_inputs(lines, shipped), store, apply_batch, every)
 
 
-def _unseen_lines(lines: DataFrame, stored: Table) -> DataFrame:
-    seen = stored.read_around(lines.withColumnRenamed("ts", "read_at"))
-    return lines.select(*LINE_KEY, "event_type", "ts", "message").distinct().join(seen, list(LINE_KEY), "left_anti")
+def _without_repeats(logs: DataFrame, stored: Table) -> DataFrame:
+    """Drop the file lines that were read before, in this batch or an earlier one."""
+    from_file = F.col("log_path").isNotNull()
+    new_lines = logs.where(from_file).distinct().join(stored.read_around(logs), list(LINE_KEY), "left_anti")
+    return new_lines.unionByName(logs.where(~from_file))
 
 
 def start_cpu_usage(

@@ -50,7 +50,7 @@ def start_energy(
 
     def apply_batch(batch: DataFrame, _: Load) -> None:
         points.upsert(batch)
-        recompute_minutes(affected_minutes(batch, max_gap), points.read, store, resolutions, max_gap)
+        recompute_minutes(affected_minutes(batch, max_gap), points, store, resolutions, max_gap)
 
     return start_stream("energy", acm, store, apply_batch, every)
 

@@ -13,7 +13,9 @@ from pulseloom.jobs.points import import_points
 from pulseloom.plans import energy, outliers, rollups, uploads
 from pulseloom.signals import ACM
 from pulseloom.sources.inputs import read_points
-from tests.building import MIDNIGHT
+from pulseloom.sources.points import points_around
+from pulseloom.sources.store import Store
+from tests.building import DAY_NS, MIDNIGHT, T0, frame, point, rows_of
 from tests.comparing import physical_plan
 
 
@@ -50,6 +52,15 @@ def test_a_user_range_on_a_store_skips_other_days_and_users(spark, store, awkwar
     assert "EqualTo(user_id,u1)" in scan_detail(result, "PushedFilters")
 
 
+def test_a_late_point_makes_a_job_read_one_shard_of_one_day(spark, tmp_path):
+    table = Store(spark, str(tmp_path), shards=4).points(ACM)
+    points = [point(ACM, T0 + day * DAY_NS, 0, 0, 0, user=f"u{n}") for day in range(3) for n in range(20)]
+    table.upsert(frame(spark, ACM.table, points))
+    nearby = points_around(table, frame(spark, ACM.table, points[:1]))
+    assert (len(table.read().inputFiles()), len(nearby.inputFiles())) == (12, 1)
+    assert ("u0", T0) in rows_of(nearby, "user_id", "ts_ns")
+
+
 @pytest.mark.parametrize(("n_keys", "broadcast"), [(10, True), (100, False)])
 def test_keys_are_broadcast_only_below_the_size_bound(spark, monkeypatch, n_keys, broadcast):
     monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 5000)
