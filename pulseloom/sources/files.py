@@ -1,10 +1,26 @@
-"""The few file system calls that Spark's readers and writers don't offer. None removes anything."""
+"""Paths, file streams and the few file system calls that Spark doesn't offer. None removes anything."""
 
 import re
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+from pulseloom.runtime import parallelism
+
+BATCH_BYTES_PER_TASK = 128 << 20
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes a backlog in bounded batches, and skips no file for being old.
+
+    By default Spark silently ignores files dated over a week before the newest that it has seen.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK * parallelism(spark))
 
 
 def escape_glob(path: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.runtime import parallelism
-from pulseloom.sources.files import escape_glob, listed_paths
+from pulseloom.sources.files import escape_glob, file_stream, listed_paths
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -29,7 +29,7 @@ def read_inbox(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
 
 def stream_inbox(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The folder's non-empty files as they arrive."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("pathGlobFilter", pattern)
+    reader = file_stream(spark).format("binaryFile").schema(_BINARY_FILE).option("pathGlobFilter", pattern)
     return _as_uploads(reader.load(escape_glob(folder)))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulseloom.schemas import SCHEMAS
 from pulseloom.signals import SIGNALS, Points, Signal
-from pulseloom.sources.files import Folder, escape_glob
+from pulseloom.sources.files import Folder, escape_glob, file_stream
 from pulseloom.sources.store import LAYOUTS, Store
 from pulseloom.sources.versions import Version
 
@@ -48,9 +48,7 @@ def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The table's rows from the beginning, and those of files that are added to it later."""
     folder, entry = Folder(spark, data_dir), f"{name}.parquet"
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).schema(SCHEMAS[name])
     # A stream can't start at a single file, but it can at a pattern that matches one.
     pattern = f"{{{entry}}}" if folder.is_file(entry) else entry
     return reader.parquet(f"{escape_glob(folder.path)}/{pattern}")

@@ -7,7 +7,7 @@ from pulseloom.operators.ingest_logs import LOG_SUFFIX
 from pulseloom.operators.series import SLICE, with_position
 from pulseloom.runtime import materialize
 from pulseloom.schemas import LINE_KEY, SCHEMAS
-from pulseloom.sources.files import decode_uri, escape_glob
+from pulseloom.sources.files import decode_uri, escape_glob, file_stream
 
 _LOG_FILES = {"pathGlobFilter": f"*{LOG_SUFFIX}", "recursiveFileLookup": True}
 
@@ -34,7 +34,7 @@ def read_container_log_lines(spark: SparkSession, folder: str, host: str) -> Dat
 
 def stream_log_lines(spark: SparkSession, folder: str, host: str) -> DataFrame:
     """The numbered lines of log files as they are rotated into a folder. A file is read once."""
-    files = spark.readStream.text(escape_glob(folder), wholetext=True, **_LOG_FILES)
+    files = file_stream(spark).text(escape_glob(folder), wholetext=True, **_LOG_FILES)
     lines = F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n"))
     return (
         files.select(*_file_columns(host), lines.alias("pos", "message"))
@@ -50,7 +50,7 @@ def read_shipped_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_shipped_events(spark: SparkSession, folder: str) -> DataFrame:
     """Shipped logs and metrics as their files land in a folder."""
-    return spark.readStream.schema(SCHEMAS["beat_events"]).option("timeZone", "UTC").json(escape_glob(folder))
+    return file_stream(spark).schema(SCHEMAS["beat_events"]).option("timeZone", "UTC").json(escape_glob(folder))
 
 
 def _file_columns(host: str) -> list[Column]:

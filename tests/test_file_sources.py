@@ -1,9 +1,11 @@
 """Reading folders of uploads, log files and shipped events. All content is made up."""
 
 import json
+import os
+import time
 
 from pulseloom.plans.uploads import scan_envelopes
-from pulseloom.sources.inbox import read_inbox
+from pulseloom.sources.inbox import read_inbox, stream_inbox
 from pulseloom.sources.log_files import read_log_lines, read_shipped_events, stream_log_lines
 from tests.building import MIDNIGHT, rows_of, settings
 
@@ -22,6 +24,17 @@ def test_an_inbox_gives_a_row_for_every_visible_file(spark, tmp_path):
     ]
 
 
+def test_a_file_that_is_moved_in_with_an_old_date_is_still_streamed(spark, tmp_path):
+    inbox, out = tmp_path / "inbox", str(tmp_path / "out")
+    inbox.mkdir()
+    for name, age in {"recent": 0, "months old": 90 * 86_400}.items():
+        (inbox / name).write_text("{}")
+        os.utime(inbox / name, (time.time() - age,) * 2)
+        writer = stream_inbox(spark, str(inbox)).writeStream.trigger(availableNow=True)
+        writer.start(out, checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert rows_of(spark.read.parquet(out), "file_name") == [("months old",), ("recent",)]
+
+
 def test_lines_are_numbered_through_a_file_that_several_tasks_read(spark, tmp_path):
     lines = [f"line {number}" if number % 7 else "" for number in range(1, 3001)]
     (tmp_path / "a +b").mkdir()
