@@ -11,7 +11,7 @@ _NUMBER = r"[+-]?(?:\d++(?:\.\d++)?|\.\d++)"
 MONITORING_ENTRY = (
     rf"(?<!\w)\w++ {_NUMBER} {_NUMBER}, {_NUMBER}:{_NUMBER}:{_NUMBER} : monitoring-\w++-\w++ : {_NUMBER}"
 )
-_PLAIN_TIME = r"\A\d{4}-\d\d?-\d\d?T\d\d?:\d\d?:\d\d?(?:\.\d+)?Z\z"
+_PLAIN_TIME = r"\A(?!0000)\d{4}-\d\d?-\d\d?T\d\d?:\d\d?:\d\d?(?:\.\d+)?Z\z"
 
 MONTHS = "january february march april may june july august september october november december".split()
 

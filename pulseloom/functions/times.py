@@ -1,5 +1,6 @@
 """UTC time arithmetic on whole numbers. A double can't hold epoch nanoseconds exactly."""
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -65,5 +66,10 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(floor_div(F.unix_micros(ts), micros(DAY)).cast("int"))
 
 
+def is_among(day: Column, days: Iterable[date]) -> Column:
+    """Whether a date is one of the days. They go as numbers, as date literals fail before the year 1000."""
+    return F.unix_date(day).isin([(each - EPOCH.date()).days for each in days])
+
+
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)

@@ -165,7 +165,7 @@ def backlog_slices(acm: DataFrame, resume: DataFrame, now: datetime) -> DataFram
     now_ns, day_ns = epoch_ns(now), nanos(DAY)
     since_daily_bound = F.col("ts_ns") - now_ns % day_ns
     days_back = now_ns // day_ns - 1 - floor_div(since_daily_bound, day_ns)
-    end_ns = now_ns - F.col("days_back") * day_ns
+    slice_end = F.timestamp_micros(now_ns // 1000 - F.col("days_back") * micros(DAY))
     oldest_first = Window.partitionBy("user_id").orderBy(F.desc("days_back"))
     return (
         acm.where((F.col("ts_ns") < now_ns) & (since_daily_bound % day_ns != 0))
@@ -177,8 +177,8 @@ def backlog_slices(acm: DataFrame, resume: DataFrame, now: datetime) -> DataFram
             "user_id",
             "days_back",
             F.row_number().over(oldest_first).cast("long").alias("slice_no"),
-            timestamp_from_ns(end_ns - day_ns).alias("slice_start"),
-            timestamp_from_ns(end_ns).alias("slice_end"),
+            shifted(slice_end, -DAY).alias("slice_start"),
+            slice_end.alias("slice_end"),
             "n_points",
         )
     )

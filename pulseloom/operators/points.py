@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.functions.times import DAY, as_utc, epoch_ns, midnight, timestamp_from_ns, utc_day
+from pulseloom.functions.times import DAY, as_utc, epoch_ns, is_among, midnight, timestamp_from_ns, utc_day
 from pulseloom.operators.beat_times import RepairRule, repair_beat_times
 from pulseloom.operators.frames import keep_latest
 from pulseloom.operators.motion_times import separate_times
@@ -65,7 +65,7 @@ def on_days(points: DataFrame, days: Collection[date]) -> DataFrame:
     if not days:
         return points.limit(0)
     day = F.col("day") if "day" in points.columns else utc_day("ts")
-    return between(points, midnight(min(days)), midnight(max(days)) + DAY).where(day.isin(*days))
+    return between(points, midnight(min(days)), midnight(max(days)) + DAY).where(is_among(day, days))
 
 
 def user_range(points: DataFrame, user_id: str, now: datetime, from_days_ago: int, to_days_ago: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """Read a folder of uploaded files as rows of file_name, received_at and body.
 
 Names that begin with a dot or an underscore are hidden from Spark, so an uploader can use them
-for files that it is still writing.
+for files that it is still writing. Hadoop can't read a name with a colon in it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

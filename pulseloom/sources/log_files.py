@@ -1,7 +1,8 @@
 """Read one host's log files, and the JSON lines in which shippers land their events."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from pulseloom.operators.ingest_logs import LOG_SUFFIX
 from pulseloom.operators.series import SLICE, with_position
@@ -45,12 +46,19 @@ def stream_log_lines(spark: SparkSession, folder: str, host: str) -> DataFrame:
 
 def read_shipped_events(spark: SparkSession, folder: str) -> DataFrame:
     """Shipped logs and metrics, one JSON object per line, as in ``beat_events``."""
-    return spark.read.schema(SCHEMAS["beat_events"]).option("timeZone", "UTC").json(escape_glob(folder))
+    return _shipped_events(spark.read, folder)
 
 
 def stream_shipped_events(spark: SparkSession, folder: str) -> DataFrame:
     """Shipped logs and metrics as their files land in a folder."""
-    return file_stream(spark).schema(SCHEMAS["beat_events"]).option("timeZone", "UTC").json(escape_glob(folder))
+    return _shipped_events(file_stream(spark), folder)
+
+
+def _shipped_events(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """A line that doesn't fit the schema keeps its whole text as its message."""
+    schema = f"{SCHEMAS['beat_events']}, unreadable string"
+    events = reader.options(timeZone="UTC", columnNameOfCorruptRecord="unreadable").json(escape_glob(folder), schema)
+    return events.withColumn("message", F.coalesce("unreadable", "message")).drop("unreadable")
 
 
 def _file_columns(host: str) -> list[Column]:

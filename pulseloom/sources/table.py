@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from pulseloom.functions.times import bucket_start, utc_day
+from pulseloom.functions.times import bucket_start, is_among, utc_day
 from pulseloom.runtime import broadcast_if_small, materialize, total_bytes
 from pulseloom.sources.files import Folder, escape_glob
 from pulseloom.sources.versions import Load, Version
@@ -115,7 +115,7 @@ class Table:
         """Put ``rows`` in the place of all that is stored for the given days."""
         version = self._current()
         partitions = self._partitions_of(days, version)
-        kept = self._scan(version, partitions).where(~self._day().isin(*days))
+        kept = self._scan(version, partitions).where(~is_among(self._day(), days))
         self._write(version, self._stack(kept, rows), partitions)
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -164,11 +164,9 @@ class Table:
         if not version.writes:
             return set(), keys
         columns = self._partition_columns(version)
-        found = rows.withColumns(columns).groupBy(*columns).agg(total_bytes(on).alias("n_bytes")).collect()
-        names = (
-            "/".join(f"{name}={_NULL_PARTITION if row[name] is None else row[name]}" for name in columns)
-            for row in found
-        )
+        sized = rows.withColumns(columns).groupBy(*columns).agg(total_bytes(on).alias("n_bytes"))
+        found = sized.withColumns({name: F.col(name).cast("string") for name in columns}).collect()
+        names = ("/".join(f"{name}={row[name] or _NULL_PARTITION}" for name in columns) for row in found)
         return version.writes.keys() & names, broadcast_if_small(keys, sum(row.n_bytes for row in found))
 
     def _collisions(self, rows: DataFrame, version: Version) -> tuple[set[str], DataFrame]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulseloom.functions.times import shifted, utc_day
+from pulseloom.functions.times import is_among, shifted, utc_day
 from pulseloom.operators.container_metrics import SLIDING_WINDOW, cpu_readings, sliding_cpu
 from pulseloom.operators.frames import distinct_days
 from pulseloom.operators.ingest_logs import CONFIRM_WITHIN, INPUT, OUTPUT, batch_entries, parse_lines, unconfirmed
@@ -72,7 +72,7 @@ def start_unconfirmed_inputs(
         confirmations.insert_new(outputs.select(*confirmations.layout.key).distinct())
 
         days = distinct_days(entries, utc_day(shifted("ts", -within)), utc_day(shifted("ts", within)))
-        earlier = waiting.read(days).where(utc_day("ts").isin(*days))
+        earlier = waiting.read(days).where(is_among(utc_day("ts"), days))
         candidates = earlier.select(*columns).union(inputs.select(*columns)).distinct()
         waiting.replace_days(days, unconfirmed(candidates, confirmations.read(days), within))
 

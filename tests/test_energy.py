@@ -54,6 +54,12 @@ def test_a_point_on_a_bound_is_in_no_backlog_slice(spark):
     assert rows_of(slices, "slice_no", "days_back", "n_points") == [(1, 2, 1), (2, 0, 2)]
 
 
+def test_a_clock_that_is_centuries_behind_gets_its_slice(spark):
+    acm = frame(spark, ACM.table, [point(ACM, T0 - 120_000 * DAY_NS - 1, 0, 0, 0)])
+    slices = backlog_slices(acm, frame(spark, "user_id string, backlog_days bigint", [("u1", 120_000)]), MIDNIGHT)
+    assert rows_of(slices, "slice_end") == [(MIDNIGHT - timedelta(days=120_000),)]
+
+
 def test_a_width_that_would_straddle_minutes_is_refused():
     with pytest.raises(ValueError, match="divide a minute"):
         Resolution("7s", timedelta(seconds=7), 0)

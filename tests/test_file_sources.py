@@ -57,8 +57,8 @@ def test_streamed_log_files_give_the_same_lines(spark, tmp_path):
     assert rows_of(spark.read.parquet(out)) == rows_of(read_log_lines(spark, str(logs), "h"))
 
 
-def test_shipped_events_are_typed_and_dated_in_utc(spark, tmp_path):
+def test_shipped_events_are_dated_in_utc_and_unreadable_ones_keep_their_text(spark, tmp_path):
     event = {"ts": "2024-01-30T00:00:00", "host": "h", "metrics": {"total_pct": 2}, "unknown": 1}
-    (tmp_path / "events.json").write_text(json.dumps(event))
+    (tmp_path / "events.json").write_text(json.dumps(event) + '\n{"cut')
     events = read_shipped_events(spark, str(tmp_path))
-    assert rows_of(events, "ts", "beat", "metrics.total_pct") == [(MIDNIGHT, None, 2.0)]
+    assert rows_of(events, "ts", "message", "metrics.total_pct") == [(None, '{"cut', None), (MIDNIGHT, None, 2.0)]

@@ -17,6 +17,7 @@ from pulseloom.plans.catalog import all_queries
 from pulseloom.signals import RRI, SIGNALS
 from pulseloom.sources.inputs import stream_table
 from pulseloom.sources.store import Store
+from pulseloom.streaming.monitoring import start_unconfirmed_inputs
 from pulseloom.streaming.points import start_beat_sessions
 from pulseloom.streaming.uploads import start_ingestion
 from tests.building import DAY_NS, MIDNIGHT, MS, SECOND_NS, T0, arrow_table, body, iso, moment, point, rows_of, upload
@@ -108,3 +109,13 @@ def test_a_running_stream_joins_two_sessions_across_the_turn_of_a_month(spark, s
         assert sessions_after(0) == [(moment(february - 4 * SECOND_NS), 5)]
     finally:
         stream.stop()
+
+
+def test_a_log_line_with_an_absurd_year_does_not_stop_the_watch(spark, store, tmp_path):
+    stated = ["Jan 1 0000, 0:0:0", "Jan 1 0001, 0:0:0", "Dec 31 9999, 23:59:59"]
+    for number, direction in enumerate(["input", "output"]):
+        messages = [f"{time} : monitoring-RrInterval-{direction} : 1" for time in stated[: 3 - number]]
+        lines = [("h", f"/{direction}-json.log", n, MIDNIGHT, message) for n, message in enumerate(messages, 1)]
+        deliver(tmp_path, "ingest_log_lines", arrow_table("ingest_log_lines", lines))
+        start_unconfirmed_inputs(stream_table(spark, str(tmp_path), "ingest_log_lines"), store).awaitTermination()
+    assert rows_of(store.table("unconfirmed_inputs").read(), "line_no") == [(3,)]
