@@ -22,6 +22,7 @@ from pulseloom.functions.times import (
     micros,
     micros_between,
     nanos,
+    shifted,
     timestamp_from_ns,
     utc_day,
 )
