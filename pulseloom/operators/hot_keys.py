@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseloom.operators.frames import Total
-from pulseloom.runtime import parallelism
+from pulseloom.runtime import fits_broadcast, parallelism
 
 _LANE = "_lane"
 LANES_PER_TASK = 4
 
+# Fixed, so that a row's number doesn't depend on the size of the cluster.
+_NUMBERING_LANES = 4096
+
 
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Total], spread_by: Sequence[str]
@@ -40,6 +43,24 @@ def look_up(
     return spread.join(per_lane, [*keys, _LANE], how).drop(_LANE)
 
 
+def attach(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like ``look_up``, but without a shuffle if the table is measured to be small enough to broadcast."""
+    if fits_broadcast(per_key):
+        return rows.join(F.broadcast(per_key), list(keys), how)
+    return look_up(rows, per_key, keys, spread_by, how)
+
+
+def with_serial_numbers(rows: DataFrame, keys: Sequence[str], identity: Sequence[str], name: str) -> DataFrame:
+    """Number each key's rows from 0 without holes, in an arbitrary order that ``identity`` makes repeatable."""
+    spread = rows.withColumn(_LANE, F.pmod(F.xxhash64(*identity), _NUMBERING_LANES))
+    earlier = F.sum("_size").over(Window.partitionBy(*keys).orderBy(_LANE)) - F.col("_size")
+    lanes = spread.groupBy(*keys, _LANE).agg(F.count("*").alias("_size")).select(*keys, _LANE, earlier.alias(name))
+    place = F.row_number().over(Window.partitionBy(*keys, _LANE).orderBy(*identity)) - 1
+    return spread.join(lanes, [*keys, _LANE]).withColumn(name, F.col(name) + place).drop(_LANE)
+
+
 def _in_lanes(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     n_lanes = LANES_PER_TASK * parallelism(rows.sparkSession)
     return rows.withColumn(_LANE, F.pmod(F.xxhash64(*spread_by), n_lanes))

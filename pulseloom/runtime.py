@@ -72,15 +72,20 @@ def total_bytes(columns: Sequence[str]) -> Column:
     return F.coalesce(F.sum(F.octet_length(F.concat_ws("", *columns)) + 24 * len(columns)), F.lit(0))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure rows of any types, which should be cheap to read, against the limit for a broadcast."""
+    as_text = rows.select(*(F.col(name).cast("string") for name in rows.columns))
+    return as_text.agg(total_bytes(rows.columns)).first()[0] <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(keys: DataFrame, n_bytes: int | None = None) -> DataFrame:
     """Mark join keys for a broadcast if they are small enough, and otherwise for a sort-merge join.
 
     Spark can only guess their size, and would shuffle the large side before it found out. They
     are measured here unless their ``total_bytes`` are given, so they should be cheap to read.
     """
-    if n_bytes is None:
-        n_bytes = keys.agg(total_bytes(keys.columns)).first()[0]
-    return F.broadcast(keys) if n_bytes <= MAX_BROADCAST_BYTES else keys.hint("merge")
+    small = fits_broadcast(keys) if n_bytes is None else n_bytes <= MAX_BROADCAST_BYTES
+    return F.broadcast(keys) if small else keys.hint("merge")
 
 
 def parallelism(spark: SparkSession) -> int:
