@@ -1,6 +1,6 @@
 """Array helpers for the work inside tasks: slices of bounded size, words and hashes."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -15,10 +15,13 @@ SLICE_BYTES = 2 << 20
 _ROW_BYTES = 512
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows that hold at most ``n_bytes`` of ``text`` plus one text."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES, columns: Sequence[str] = ("text",)
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows that hold at most ``n_bytes`` in the given columns, plus one row."""
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _ROW_BYTES)
+        sizes = sum(pc.binary_length(batch[name]).to_numpy().astype(np.int64) for name in columns)
+        filled = np.cumsum(sizes + _ROW_BYTES)
         starts = np.flatnonzero(np.diff(filled // n_bytes, prepend=-1))
         for start, stop in pairwise([*starts, batch.num_rows]):
             yield batch.slice(start, stop - start)

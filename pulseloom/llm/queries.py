@@ -5,10 +5,29 @@ from pyspark.sql import functions as F
 
 from pulseloom.llm.corpus import identified_texts, read_corpus_table
 from pulseloom.llm.exact_duplicates import find_exact_duplicates, normalised
+from pulseloom.llm.labelled import in_fold
 from pulseloom.llm.mixing import cycling_weights, mix_sources
+from pulseloom.llm.near_duplicates import find_near_duplicates
 from pulseloom.llm.packing import pack_documents
+from pulseloom.llm.quality import MIN_SCORE, score_quality
 from pulseloom.llm.secret_scan import RULES, scan_secrets
 from pulseloom.llm.token_counts import count_prefix_tokens, longest_prefix_within, total_tokens
+from pulseloom.llm.top_k import quantise, search_top_k
+from pulseloom.llm.toxicity import DEFAULT_THRESHOLD, score_toxicity
+
+# The fold, and the number of folds, whose labels a classifier never sees, so that it can be judged on them.
+HELD_OUT = {"toxic": (2, 4), "quality": (0, 5)}
+
+
+def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``doc_id`` and ``label`` from one column of the labels table, without its held-out fold."""
+    labels = read_corpus_table(spark, data_dir, "labels").select("doc_id", F.col(name).alias("label"))
+    return labels.where(~in_fold(*HELD_OUT[name]))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its class of texts with an edit similarity of 0.8 or more, and whether it is the one kept."""
+    return find_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +58,12 @@ def token_counts(spark: SparkSession, data_dir: str, limit: int = 512) -> DataFr
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how likely it is toxic, judged by the common threshold and by that of its language."""
+    scored = score_toxicity(read_corpus_table(spark, data_dir, "documents"), training_labels(spark, data_dir, "toxic"))
+    return scored.select(*_verdict("toxic", DEFAULT_THRESHOLD), F.col("threshold").alias("lang_threshold"), "flagged")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much a mix as large as the corpus takes of each document, if the sources weigh 1, 2, 3, 1, ..."""
     return mix_sources(read_corpus_table(spark, data_dir, "documents"), cycling_weights())
@@ -51,6 +76,23 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_exact_duplicates(docs).join(digests.distinct(), "doc_id")
 
 
+def top_matches(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
+    """For each vector whose id is divisible by ``query_every``, the k others with the highest inner product."""
+    vectors = quantise(read_corpus_table(spark, data_dir, "embeddings"))
+    return search_top_k(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how likely it is of good quality."""
+    scored = score_quality(read_corpus_table(spark, data_dir, "documents"), training_labels(spark, data_dir, "quality"))
+    return scored.select(*_verdict("quality", MIN_SCORE))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
     return pack_documents(read_corpus_table(spark, data_dir, "documents"))
+
+
+def _verdict(name: str, threshold: float) -> list[Column | str]:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return ["doc_id", in_fold(*HELD_OUT[name]).alias("held_out"), "score", predicted.alias("predicted")]
