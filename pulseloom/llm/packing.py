@@ -9,9 +9,10 @@ the histogram of lengths, whose size depends only on the capacity, and each piec
 its serial number among those of its length.
 """
 
+import os
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator, Mapping
-from itertools import pairwise
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -22,15 +23,13 @@ from tokenizers import Tokenizer
 
 from pulseloom.llm.arrays import offsets_of, owners, text_slices
 from pulseloom.llm.corpus import texts_of
-from pulseloom.llm.tokenizing import ChunkMemo, read_tokenizer
+from pulseloom.llm.tokenizing import MEMO_SLICE_BYTES, ChunkMemo, Encoder, read_tokenizer
 from pulseloom.operators.hot_keys import with_serial_numbers
 from pulseloom.runtime import materialize
 
 CAPACITY = 2048
 ID_TYPE = np.dtype("<u4")
 
-_CHUNKS_PER_CALL = 256
-
 
 def cut_pieces(
     docs: DataFrame, capacity: int = CAPACITY, end_id: int = 0, tokenizer_path: str | None = None
@@ -44,12 +43,10 @@ def cut_pieces(
     definition = read_tokenizer(tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition)
-        memo = ChunkMemo(lambda chunks: _encode_chunks(tokenizer, chunks))
-        for rows in text_slices(batches):
-            data, offsets = memo.apply(rows["text"])
-            offsets = offsets // ID_TYPE.itemsize
-            ids = np.insert(data.view(ID_TYPE), offsets[1:], end_id)
+        memo = ChunkMemo(_id_encoder(Tokenizer.from_str(definition)))
+        for rows in text_slices(batches, MEMO_SLICE_BYTES):
+            ids, offsets = memo.apply(rows["text"])
+            ids = np.insert(ids.astype(ID_TYPE), offsets[1:], end_id)
             yield _as_pieces(rows["doc_id"], ids, np.diff(offsets) + 1, capacity)
 
     return texts_of(docs).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
@@ -178,13 +175,19 @@ class _Plan:
         return into._replace(gap=into.gap - per_sequence * length)
 
 
-def _encode_chunks(tokenizer: Tokenizer, chunks: list[str]) -> Iterator[bytes]:
-    for first in range(0, len(chunks), _CHUNKS_PER_CALL):
-        some = chunks[first : first + _CHUNKS_PER_CALL]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        edges = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize
-        yield from (ids[start:stop] for start, stop in pairwise(edges.tolist()))
+def _id_encoder(tokenizer: Tokenizer) -> Encoder:
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    n_bytes = {token: len(letters) for letters, token in tokenizer.get_vocab().items()}
+    n_bytes |= {token: len(added.content.encode()) for token, added in tokenizer.get_added_tokens_decoder().items()}
+    widths = np.array([n_bytes.get(token, 0) for token in range(max(n_bytes) + 1)])
+
+    def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encodings = (tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        return ids, widths[ids]
+
+    return encode
 
 
 def _as_pieces(doc_ids: pa.Array, ids: np.ndarray, n_tokens: np.ndarray, capacity: int) -> pa.RecordBatch:

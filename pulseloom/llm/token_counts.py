@@ -11,9 +11,7 @@ Store the table once, and any budget or truncation question is a lookup. Nothing
 """
 
 import re
-from array import array
 from collections.abc import Iterator
-from operator import sub
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +21,7 @@ from tokenizers import Tokenizer
 
 from pulseloom.llm.arrays import text_slices
 from pulseloom.llm.corpus import texts_of
-from pulseloom.llm.tokenizing import ChunkMemo, read_tokenizer
+from pulseloom.llm.tokenizing import MEMO_SLICE_BYTES, ChunkMemo, read_tokenizer
 
 _MAX_REMEMBERED_PAIRS = 500_000
 
@@ -38,11 +36,9 @@ def count_prefix_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> D
     definition = read_tokenizer(tokenizer_path)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _PrefixCounter(Tokenizer.from_str(definition))
-        memo = ChunkMemo(lambda chunks: map(counter.increments, chunks))
-        for rows in text_slices(batches):
-            data, offsets = memo.apply(rows["text"])
-            yield rows.append_column("prefix_tokens", _running_totals(data.view(np.int32), offsets // 4))
+        memo = ChunkMemo(_PrefixCounter(Tokenizer.from_str(definition)).increments)
+        for rows in text_slices(batches, MEMO_SLICE_BYTES):
+            yield rows.append_column("prefix_tokens", _running_totals(*memo.apply(rows["text"])))
 
     return texts_of(docs).mapInArrow(count, "doc_id long, text string, prefix_tokens array<int>")
 
@@ -78,7 +74,7 @@ def _running_totals(increments: np.ndarray, offsets: np.ndarray) -> pa.ListArray
 
 
 class _PrefixCounter:
-    """Counts the prefixes of chunks. A word is a part that the tokenizer merges alone, spelled one letter per byte."""
+    """Counts prefixes. A word is a part that the tokenizer merges alone, spelled one letter per byte."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
@@ -91,20 +87,23 @@ class _PrefixCounter:
         # The table of the last word. Chunks come sorted, so the next word mostly shares its beginning.
         self._word, self._last_tokens, self._counts = "", [-1], [0]
 
-    def increments(self, chunk: str) -> bytes:
-        """By how much each character changes the count, as 32-bit numbers."""
-        counts = self._count_with_special(chunk) if self._special.search(chunk) else self._count_plain(chunk)
-        return array("i", map(sub, counts[1:], counts)).tobytes()
+    def increments(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """By how much each character of the texts changes the count, and how many bytes it has."""
+        data = np.frombuffer("".join(texts).encode(), np.uint8)
+        n_bytes = np.diff(np.flatnonzero(data & 0xC0 != 0x80), append=len(data))
+        return np.concatenate([np.diff(self._count(text)) for text in texts]), n_bytes
 
-    def _count_with_special(self, chunk: str) -> list[int]:
+    def _count(self, text: str) -> list[int]:
         """A special string is ordinary text until its last character makes it one token."""
+        if not self._special.search(text):
+            return self._count_plain(text)
         counts, done = [0], 0
-        for match in self._special.finditer(chunk):
-            before, unfinished = counts[-1], self._count_with_special(chunk[done : match.end() - 1])
+        for match in self._special.finditer(text):
+            before, unfinished = counts[-1], self._count(text[done : match.end() - 1])
             counts += [before + count for count in unfinished[1:]]
             counts.append(before + unfinished[match.start() - done] + 1)
             done = match.end()
-        return counts + [counts[-1] + count for count in self._count_plain(chunk[done:])[1:]]
+        return counts + [counts[-1] + count for count in self._count_plain(text[done:])[1:]]
 
     def _count_plain(self, text: str) -> list[int]:
         """The counts of the prefixes of 0, 1, 2, ... characters."""
@@ -113,9 +112,9 @@ class _PrefixCounter:
             by_byte = self._count_word(word)
             if len(word) > end - start:
                 by_byte = [n for n, byte in zip(by_byte, text[start:end].encode() + b" ") if byte & 0xC0 != 0x80]
-            counts += [total + count for count in by_byte[1:]] if total else by_byte[1:]
+            counts += [total + count for count in by_byte[1:]]
             # Two prefixes split unlike the whole: trailing white space is one word, and half of 'll is two.
-            if start and text[start].isspace():
+            if start and text[start - 1 : start + 1].isspace():
                 counts[start + 1] = previous_total + self._count_whole(text[previous_start : start + 1])
             elif text[start] == "'" and end - start > 2:
                 counts[start + 2] = total + self._count_whole(text[start : start + 2])

@@ -1,23 +1,32 @@
 """Apply a byte-level BPE tokenizer to each distinct word of a task only once.
 
 Such a tokenizer first splits a text by a pattern that never joins white space to a visible character
-before it. A text can therefore be cut at those places into chunks, mostly a space and a word, that are
-tokenized independently. Most chunks of a corpus have been seen before.
+before it, nor punctuation to a letter. A text can therefore be cut at those places into chunks, mostly a
+space and a word, that are tokenized independently. Most chunks of a corpus have been seen before.
 """
 
 import json
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from pulseloom.llm.arrays import offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-MEMO_BYTES = 128 << 20
+MEMO_BYTES = 64 << 20
+
+# Large enough that hashing the remembered chunks again for every slice is a small part of the work.
+MEMO_SLICE_BYTES = 4 << 20
+
+# Takes texts. Returns 32-bit values for all of them in order, and how many bytes of text each value stands for.
+Encoder = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
-# What Python spends on a dictionary entry besides the contents of its key and value.
-_ENTRY_BYTES = 140
+_PUNCTUATION = ".,;:!?"
+_CHUNKS_PER_TEXT = 128
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -32,7 +41,7 @@ def read_tokenizer(path: str | None = None) -> str:
     alters_text = definition.get("normalizer") or splitter.get("add_prefix_space")
     alters_merges = model.get("dropout") or model.get("ignore_merges") or model.get("end_of_word_suffix")
     spans_chunks = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or token["content"].split() != [token["content"]]
+        token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(f" \n{_PUNCTUATION}")
         for token in definition.get("added_tokens", [])
     )
     if not is_byte_level or alters_text or alters_merges or spans_chunks:
@@ -41,31 +50,42 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 class ChunkMemo:
-    """Remembers, up to a bounded size, the bytes that ``compute`` gives for each chunk."""
+    """Remembers, up to a bounded size, the values that an encoder gives for each chunk."""
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[bytes]], max_bytes: int = MEMO_BYTES):
-        self._compute = compute
+    def __init__(self, encode: Encoder, max_bytes: int = MEMO_BYTES):
+        self._encode = encode
         self._max_bytes = max_bytes
-        self._known: dict[str, bytes] = {}
-        self._n_bytes = 0
+        self._forget()
 
     def apply(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of all the texts' chunks in order, and the offsets at which each text's begin and end."""
-        chunks, first_chunks = _cut_chunks(texts)
-        coded = chunks.dictionary_encode()
-        results = pa.array(self._look_up(coded.dictionary.to_numpy(False).tolist()), pa.large_binary())
-        data, offsets = _contents(results.take(coded.indices))
-        return data, offsets[first_chunks]
-
-    def _look_up(self, chunks: list[str]) -> list[bytes]:
-        if self._n_bytes > self._max_bytes:
-            self._known, self._n_bytes = {}, 0
-        known = self._known
-        if new := sorted(chunk for chunk in chunks if chunk not in known):
-            results = list(self._compute(new))
-            known.update(zip(new, results, strict=True))
-            self._n_bytes += sum(map(len, new)) + sum(map(len, results)) + _ENTRY_BYTES * len(new)
-        return [known[chunk] for chunk in chunks]
+        """The values of all the texts in order, and the offsets at which each text's begin and end."""
+        if self._chunks.nbytes + self._values.nbytes > self._max_bytes:
+            self._forget()
+        data, text_offsets = _contents(texts)
+        is_cut = _safe_cuts(data)
+        is_cut[text_offsets] = True
+        cuts, n_known = np.flatnonzero(is_cut), len(self._chunks)
+
+        # A dictionary lists values as they first appear, so the known chunks keep their numbers.
+        coded = pa.concat_arrays([self._chunks, _pieces(data, cuts)]).dictionary_encode()
+        if len(coded.dictionary) > n_known:
+            self._values = pa.concat_arrays([self._values, self._encode_chunks(coded.dictionary[n_known:])])
+            self._chunks = coded.dictionary
+        values, offsets = _contents(self._values.take(coded.indices[n_known:]))
+        return values.view(np.int32), offsets[np.searchsorted(cuts, text_offsets)] // 4
+
+    def _forget(self) -> None:
+        self._chunks = self._values = pa.array([], pa.large_binary())
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """A call costs more than a word, so sorted chunks are joined into texts wherever that is safe."""
+        order = pc.sort_indices(chunks)
+        data, offsets = _contents(chunks.take(order))
+        begins_text = ~_safe_cuts(data)[offsets]
+        begins_text[::_CHUNKS_PER_TEXT] = True
+        values, n_bytes = self._encode(_pieces(data, offsets[begins_text]).cast(pa.large_string()).to_pylist())
+        edges = np.searchsorted(offsets_of(n_bytes), offsets)
+        return _pieces(values.astype(np.int32), 4 * edges).take(pc.sort_indices(order))
 
 
 def _contents(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -76,17 +96,20 @@ def _contents(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def _cut_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space or line feed that follows a character known not to be white space.
+def _pieces(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each place before, between and after the bytes, whether the two sides are tokenized independently.
 
-    Those are printable ASCII and U+00C0 to U+07FF. Leaving out a possible cut only makes a chunk longer.
+    Only printable ASCII and U+00C0 to U+07FF are taken as visible, and only a to z as letters.
+    Overlooking a safe place merely makes a chunk longer.
     """
-    data, offsets = _contents(texts)
     ends_visible = (data > 0x20) & (data < 0x7F)
     ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ends_visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return chunks, np.searchsorted(cuts, offsets)
+    is_letter = (data >= ord("a")) & (data <= ord("z"))
+    is_space, is_punctuation = (np.any([data == ord(mark) for mark in marks], axis=0) for marks in (" \n", _PUNCTUATION))
+    is_safe = np.zeros(len(data) + 1, bool)
+    is_safe[1:-1] = ends_visible[:-1] & is_space[1:] | is_letter[:-1] & is_punctuation[1:]
+    return is_safe
