@@ -17,7 +17,7 @@ _LANE = "_lane"
 LANES_PER_TASK = 4
 
 # Fixed, so that a row's number doesn't depend on the size of the cluster.
-_NUMBERING_LANES = 4096
+_NUMBERING_LANES = 512
 
 
 def with_group_totals(
