@@ -1 +1,8 @@
 """Ingestion, features and monitoring for wearable-sensor time series on PySpark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the Python code that they run, so executors needn't have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -9,19 +9,27 @@ from pyspark.sql import functions as F
 
 ISO_TIME = r"\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,9}+)?+(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?+"
 
-# The whole years whose epoch nanoseconds fit into 64 bits.
-STORABLE_YEARS = (1678, 2261)
+# The first and last instant that 64 bits of epoch nanoseconds hold, as seconds and nanoseconds.
+STORABLE_RANGE = (divmod(-(2**63), 10**9), divmod(2**63 - 1, 10**9))
+
+# These years lie within that range at any offset, so most times need no closer look.
+_SAFE_YEARS = (1678, 2261)
 
 
 def starts_with_storable_time(text: Column) -> Column:
-    """Whether text that begins like ``ISO_TIME`` names a real time within nanosecond range."""
-    return F.year(_clock_time(text)).between(*STORABLE_YEARS)
+    """Whether text whose first word is like ``ISO_TIME`` names a real time within nanosecond range."""
+    instant = F.array(*_since_epoch(F.substring_index(text, " ", 1)))
+    first, last = (F.array(*(F.lit(part).cast("long") for part in limit)) for limit in STORABLE_RANGE)
+    year = F.year(_clock_time(text))
+    return year.between(*_SAFE_YEARS) | year.isNotNull() & instant.between(first, last)
 
 
 def iso_to_ns(text: Column) -> Column:
     """Epoch nanoseconds of a time that is already known to be valid and storable."""
     seconds, fraction_ns = _since_epoch(text)
-    return seconds * 1_000_000_000 + fraction_ns
+    # The range begins within a second, so those seconds alone would overflow.
+    half = seconds * 500_000_000
+    return half + fraction_ns + half
 
 
 def try_iso_to_timestamp(text: Column) -> Column:

@@ -14,13 +14,20 @@ def parse_object(text: Column, members: str) -> Column:
     """Return the declared members as a struct, or null unless the text is one such object.
 
     ``from_json`` stops after the first value and would accept anything behind it. The text is
-    therefore parsed inside a wrapper whose last member is reached only if nothing is left over.
+    therefore parsed as the middle of an array, between two seals. A seal is the text's own digest,
+    so no text can close the array early, or open another, and supply the seal that is then missing.
     """
-    wrapped = F.concat(F.lit('{"objects":['), text, F.lit('],"closed":true}'))
-    schema = f"objects array<struct<{members}>>, closed boolean, corrupt string"
+    schema = f"objects array<struct<{members}, `-seal` string>>, corrupt string"
 
-    def only_object(parsed: Column) -> Column:
-        whole = parsed["closed"] & parsed["corrupt"].isNull() & (F.size(parsed["objects"]) == 1)
-        return F.when(whole, F.get(parsed["objects"], 0))
+    def between_seals(digest: Column) -> Column:
+        seal = F.concat(F.lit('{"-seal":"'), digest, F.lit('"}'))
+        wrapped = F.concat(F.lit('{"objects":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
 
-    return F.get(F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), only_object), 0)
+        def only_object(parsed: Column) -> Column:
+            first, middle, last = (F.get(parsed["objects"], place) for place in range(3))
+            sealed = (F.size(parsed["objects"]) == 3) & (first["-seal"] == digest) & (last["-seal"] == digest)
+            return F.when(sealed & parsed["corrupt"].isNull(), middle.dropFields("`-seal`"))
+
+        return F.get(F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), only_object), 0)
+
+    return F.get(F.transform(F.array(F.sha1(text)), between_seals), 0)

@@ -37,7 +37,7 @@ def midnight(day: date) -> datetime:
 def floor_div(value: Column | str, divisor: Column | int) -> Column:
     """Divide whole numbers, rounding toward minus infinity."""
     value = F.col(value) if isinstance(value, str) else value
-    return F.call_function("div", value - F.pmod(value, divisor), F.lit(divisor))
+    return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("long")
 
 
 def timestamp_from_ns(epoch_nanos: Column | str) -> Column:

@@ -8,14 +8,16 @@ A user's files are cut into ranges of names. Each range is summarised in one row
 tell each range the state at its start, and all ranges are then repaired side by side.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pulseloom.functions.times import DAY, nanos
+from pulseloom.operators.hot_keys import attach
 from pulseloom.operators.series import (
     SLICE,
     across_slices,
@@ -33,8 +35,10 @@ from pulseloom.signals import RRI, SENSOR
 # Beats this far apart, or further, belong to different segments.
 MAX_BEAT_GAP = timedelta(seconds=3)
 
-# About thirty years. Larger intervals would overflow the sums, so such a beat keeps its raw time.
-MAX_USABLE_RR_MS = 1e12
+_STORABLE_NS = range(-(2**63), 2**63)
+
+# Longer than that whole range. Every interval from this length on leads out of it, so they needn't be told apart.
+_ENDLESS_US = 2e16
 
 
 @dataclass(frozen=True)
@@ -52,7 +56,8 @@ class RepairRule:
     def breaks(self, previous_ns: Column, raw_ns: Column) -> Column:
         """Whether the gap between two raw times starts a new segment."""
         if self.strict:
-            return (raw_ns < previous_ns) | (raw_ns >= previous_ns + nanos(self.max_gap))
+            gap_end = F.try_add(previous_ns, F.lit(nanos(self.max_gap)))
+            return (raw_ns < previous_ns) | gap_end.isNotNull() & (raw_ns >= gap_end)
         day = F.lit(nanos(DAY))
         return F.pmod(F.pmod(raw_ns, day) - F.pmod(previous_ns, day), day) >= nanos(self.max_gap)
 
@@ -71,14 +76,15 @@ def repair_beat_times(files: DataFrame, rule: RepairRule = PER_USER) -> DataFram
     """Unpack good heartbeat files and add each beat's corrected ``ts_ns``.
 
     Also adds ``segment_no``, from 1 within the series, and ``first_device``, the sensor of the
-    series' first file.
+    series' first file. A beat whose corrected time wouldn't fit 64 bits starts a segment instead.
     """
-    keys = [SLICE, *rule.series]
     files = _sliced_files(files, rule.series)
-    # Files are shuffled while still packed. Their size understates the work, so the task count is fixed.
-    spread = files.repartition(parallelism(files.sparkSession), *keys)
-    starts = _slice_starts(unpack(spread, RRI), rule).join(_first_devices(files, rule), keys, "left")
-    return _repair_slices(unpack(spread.join(starts.hint("merge"), keys), RRI), rule)
+    if not _may_overflow(files, rule):
+        return _repair(files, rule, "bigint", F.lit(False))
+    restarts = _find_restarts(materialize(_repair(files, rule, "decimal(28,0)", F.lit(False))), rule)
+    restarted = F.coalesce(F.array_contains("_restarts", F.col("pos")), F.lit(False))
+    repaired = _repair(files.join(restarts, "file_name", "left"), rule, "decimal(28,0)", restarted)
+    return repaired.withColumn("ts_ns", F.col("ts_ns").cast("long"))
 
 
 def summarize_segments(repaired: DataFrame) -> DataFrame:
@@ -108,12 +114,56 @@ def _beat_order(rule: RepairRule) -> WindowSpec:
     return in_slice(rule.series, "file_name", "pos")
 
 
-def _unusable_interval() -> Column:
-    return F.abs("rr_ms") > MAX_USABLE_RR_MS
+def _repair(files: DataFrame, rule: RepairRule, sum_type: str, restarted: Column) -> DataFrame:
+    """Sum the intervals in the given type. Segments start where the rule says, and at ``restarted`` beats."""
+
+    def beats(packed: DataFrame) -> DataFrame:
+        interval = F.greatest(F.least(F.col("rr_ms") * 1000, F.lit(_ENDLESS_US)), F.lit(-_ENDLESS_US))
+        columns = {"interval_us": F.round(interval).cast("long").cast(sum_type), "_restarted": restarted}
+        return unpack(packed, RRI).withColumns(columns).drop("_restarts")
+
+    keys = [SLICE, *rule.series]
+    # Files are shuffled while still packed. Their size understates the work, so the task count is fixed.
+    spread = files.repartition(parallelism(files.sparkSession), *keys)
+    starts = _slice_starts(beats(spread), rule).join(_first_devices(files, rule), keys, "left")
+    return _repair_slices(beats(spread.join(starts.hint("merge"), keys)), rule)
+
+
+def _may_overflow(files: DataFrame, rule: RepairRule) -> bool:
+    """Whether some series' farthest year and all its intervals together come near the 292 years around 1970."""
+
+    def add_interval(total: Column, line: Column) -> Column:
+        return total + F.abs(F.substring_index(line, " ", -1).cast("double"))
 
+    years = (F.abs(F.substring(edge("lines"), 1, 4).cast("int") - 1970) for edge in (F.array_min, F.array_max))
+    reach = F.max(F.greatest(*years)) + F.sum(F.aggregate("lines", F.lit(0.0), add_interval)) / (365 * 86_400_000)
+    return not files.groupBy(*rule.series).agg(reach.alias("years")).where("years > 290").isEmpty()
+
+
+def _find_restarts(beats: DataFrame, rule: RepairRule) -> DataFrame:
+    """Per file, the positions of the beats that overflow, given their exact times without such restarts.
+
+    Each restart moves all later times, so the few segments that leave the range are walked beat by beat.
+    """
 
-def _interval_us() -> Column:
-    return F.when(_unusable_interval(), 0).otherwise(F.round(F.col("rr_ms") * 1000).cast("long"))
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ts_ns = 0
+        for batch in batches:
+            restarts = []
+            for beat in batch.to_pylist():
+                ts_ns += 1000 * int(beat["interval_us"])
+                restarts.append(beat["row"] == 1 or ts_ns not in _STORABLE_NS)
+                ts_ns = beat["raw_ts_ns"] if restarts[-1] else ts_ns
+            yield batch.select(["file_name", "pos"]).filter(restarts)
+
+    segment = [*rule.series, "segment_no"]
+    storable = F.col("ts_ns").between(_STORABLE_NS[0], _STORABLE_NS[-1])
+    overflowing = attach(beats, beats.where(~storable).select(*segment).distinct(), segment, spread_by=["file_name"])
+    row = F.row_number().over(Window.partitionBy(*segment).orderBy("file_name", "pos"))
+    in_order = overflowing.withColumn("row", row).sortWithinPartitions(*segment, "row")
+    needed = in_order.select("file_name", "pos", "row", "raw_ts_ns", "interval_us")
+    found = needed.mapInArrow(walk, "file_name string, pos int")
+    return materialize(found.groupBy("file_name").agg(F.collect_list("pos").alias("_restarts")))
 
 
 def _anchor(starts: Column, raw_ns: Column, elapsed_us: Column) -> Column:
@@ -130,8 +180,8 @@ def _summarize_slices(beats: DataFrame, rule: RepairRule) -> DataFrame:
         beats.withColumns(
             {
                 "row": F.row_number().over(window),
-                "breaks": rule.breaks(F.lag(raw).over(window), raw) | _unusable_interval(),
-                "elapsed": F.sum(_interval_us()).over(so_far(window)),
+                "breaks": rule.breaks(F.lag(raw).over(window), raw) | F.col("_restarted"),
+                "elapsed": F.sum("interval_us").over(so_far(window)),
             }
         )
         .groupBy(SLICE, *rule.series)
@@ -186,12 +236,11 @@ def _repair_slices(beats: DataFrame, rule: RepairRule) -> DataFrame:
     if not rule.strict:
         breaks &= ~(F.col("_is_last_slice") & F.lead(raw).over(window).isNull())
     anchor = F.last(_anchor(F.col("_starts"), raw, F.col("_elapsed")), ignorenulls=True).over(so_far(window))
-    since_anchor = F.try_multiply(F.col("_elapsed") - F.col("_anchor.elapsed"), F.lit(1000))
     repaired = (
         beats.withColumns(
             {
-                "_starts": previous.isNull() | breaks | _unusable_interval(),
-                "_elapsed": F.col("_elapsed_before") + F.sum(_interval_us()).over(so_far(window)),
+                "_starts": previous.isNull() | breaks | F.col("_restarted"),
+                "_elapsed": F.col("_elapsed_before") + F.sum("interval_us").over(so_far(window)),
             }
         )
         .withColumns(
@@ -200,7 +249,7 @@ def _repair_slices(beats: DataFrame, rule: RepairRule) -> DataFrame:
                 "segment_no": F.col("_segments_before") + F.count_if("_starts").over(so_far(window)),
             }
         )
-        .withColumn("ts_ns", F.coalesce(F.try_add("_anchor.raw_ts_ns", since_anchor), raw))
+        .withColumn("ts_ns", F.col("_anchor.raw_ts_ns") + 1000 * (F.col("_elapsed") - F.col("_anchor.elapsed")))
     )
     return repaired.select(*(name for name in repaired.columns if not name.startswith("_")))
 

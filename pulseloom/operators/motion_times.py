@@ -7,6 +7,7 @@ the repeats are moved apart before they are stored.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulseloom.functions.times import floor_div
 from pulseloom.operators.series import so_far
 
 # The step by which a repeated time is moved, in nanoseconds.
@@ -28,12 +29,13 @@ def separate_times(samples: DataFrame, shift_ns: int = SHIFT_NS) -> DataFrame:
     Only times that are equal modulo the shift can collide. Among those, in time order, a sample
     lands on its own time or one shift after the sample before it, whichever is later. That
     recurrence is a running maximum, so one window does what would otherwise take a loop.
+    A sample that would be shifted beyond the last storable instant stays where it is.
     """
     rivals = Window.partitionBy("file_name", "_phase").orderBy("raw_ts_ns", "pos")
-    lead = F.col("_rank").cast("long") * shift_ns
+    n_shifts = F.max("_slack").over(so_far(rivals)) - F.col("_slack")
     return (
         samples.withColumn("_phase", F.pmod("raw_ts_ns", F.lit(shift_ns)))
-        .withColumn("_rank", F.row_number().over(rivals))
-        .withColumn("ts_ns", lead + F.max(F.col("raw_ts_ns") - lead).over(so_far(rivals)))
-        .drop("_phase", "_rank")
+        .withColumn("_slack", floor_div("raw_ts_ns", shift_ns) - F.row_number().over(rivals))
+        .withColumn("ts_ns", F.coalesce(F.try_add("raw_ts_ns", n_shifts * shift_ns), "raw_ts_ns"))
+        .drop("_phase", "_slack")
     )

@@ -89,6 +89,24 @@ def test_repair_of_a_dominant_user_equals_a_walk_through_the_beats(spark, rule):
     assert rows_of(repaired, "file_name", "pos", "ts_ns", "segment_no") == sorted(expected)
 
 
+@pytest.mark.parametrize("rule", [PER_USER, STRICT_PER_SENSOR])
+def test_a_huge_interval_continues_its_segment_until_the_time_overflows(spark, rule):
+    step = 2 * 10**18
+    intervals = [1, *["2e12"] * 9, "-1.2e13", "-4e12", 800, "9e12"]
+    beats = [(T0 + n * SECOND_NS, rr) for n, rr in enumerate(intervals)]
+    files = [("a", "u1", "a", beats[:6]), ("b", "u1", "a", beats[6:]), ("c", "u2", "a", beats[:2])]
+    repaired = rows_of(repair_beat_times(beat_files(spark, files), rule), "file_name", "pos", "ts_ns", "segment_no")
+    assert [(ts_ns - T0, segment) for *_, ts_ns, segment in repaired] == [
+        *((n * step, 1) for n in range(4)),
+        *((4 * SECOND_NS + n * step, 2) for n in range(4)),
+        *((8 * SECOND_NS + n * step, 3) for n in (0, 1, -5)),
+        *((11 * SECOND_NS + since, 4) for since in (0, 800 * MS)),
+        (13 * SECOND_NS, 5),
+        (0, 1),
+        (step, 1),
+    ]
+
+
 def test_an_absurd_interval_or_clock_does_not_stop_the_repair(spark):
     centuries = 200 * 365 * DAY_NS + 60 * SECOND_NS
     beats = [(T0, 800), (T0 + SECOND_NS, "1e300"), (T0 + 2 * SECOND_NS, 900), (-centuries, 1), (centuries, 1), (0, 2)]

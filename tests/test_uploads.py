@@ -23,6 +23,10 @@ OUTCOMES = {
     "empty": ("", "open_error"),
     "cut off": (GOOD[:-1], "open_error"),
     "text behind": (f"{GOOD} x", "open_error"),
+    "text that closes a wrapper": (f'{GOOD}],"closed":true}} junk', "open_error"),
+    "text that opens another member": (f'{GOOD}],"x":[1', "open_error"),
+    "text that opens the same member": (f'{{}}],"objects":[{{}},{GOOD}', "open_error"),
+    "text with a false seal": (f'{GOOD},{{"-seal":"0"}}]}} junk', "open_error"),
     "two objects": (f"{GOOD},{GOOD}", "open_error"),
     "array": (f"[{GOOD}]", "open_error"),
     "single quotes": (GOOD.replace('"', "'"), "open_error"),
@@ -58,6 +62,11 @@ OUTCOMES = {
             f"{TIME}+0100",
             f"{TIME}+01:60",
             "9999-01-01T00:00:00",
+            "1677-09-21T00:12:43.145224191",
+            "1677-09-21T01:00:00+01:00",
+            "2262-04-11T23:47:16.854775808",
+            "2262-04-11T23:00:00-01:00",
+            "2262-02-30T00:00:00",
         ]
     },
 }
@@ -93,6 +102,17 @@ def test_lines_become_typed_samples(spark):
     ]
 
 
+def test_every_instant_that_fits_64_bits_is_read(spark):
+    instants = {
+        "1677-09-21T00:12:43.145224192": -(2**63),
+        "1677-12-01T00:00:00": -9_217_238_400 * SECOND_NS,
+        "2262-01-01T00:00:00": 9_214_646_400 * SECOND_NS,
+        "2262-04-12T00:47:16.854775807+01:00": 2**63 - 1,
+    }
+    files = uploads.validate(frame(spark, "uploads", [upload("a", body(RRI, [f"{time} 1" for time in instants]))]))
+    assert rows_of(uploads.unpack(uploads.good_files(files, RRI), RRI), "pos", "raw_ts_ns") == [*enumerate(instants.values())]
+
+
 def test_envelopes_are_described_without_validation(spark):
     bodies = {"a": '{"user": "\\u00fc", "data": [null, "é"]}', "b": "", "c": GOOD[:-2]}
     described = upload_reports.describe_envelopes(frame(spark, "uploads", [upload(*file) for file in bodies.items()]))
