@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.functions.times import DAY, MINUTE, as_utc, bucket_start, utc_day
+from pulseloom.functions.times import DAY, MINUTE, as_utc, bucket_start, shifted, utc_day
 from pulseloom.operators.activity import ACTIVE_ENERGY
 from pulseloom.operators.energy import FIVE_SECONDS, ONE_MINUTE, RESOLUTIONS, USER_MINUTE, motion_energy
 from pulseloom.operators.frames import union_all
@@ -16,19 +16,25 @@ from pulseloom.signals import ACM, SENSOR, Points
 ACTIVE_WITHIN = DAY
 IDLE_WITHIN = timedelta(days=7)
 
+# No sensor keeps a recording for longer before it is stored.
+MAX_DELAY = timedelta(days=730)
+
 
 def user_overview(points: Points, now: datetime) -> DataFrame:
     """One row per user: how much they delivered, how good it is and whether they still deliver.
 
     ``status`` is active with a point in the last day, idle with one in the last week, and silent
-    otherwise. Points dated after now come from wrong clocks, and are no sign of life.
+    otherwise. Points dated after now, or years before they were stored, come from wrong clocks and
+    are no sign of life.
     """
     now = as_utc(now)
-    past_ts = F.when(F.col("ts") <= now, F.col("ts"))
+    future, backdated = F.col("ts") > now, F.col("ts") < shifted("written_at", -MAX_DELAY)
+    past_ts = F.when(~future & ~backdated, F.col("ts"))
     counts = {
         **_signal_counts(points),
         "n_last_day": F.count_if(past_ts > now - DAY),
-        "n_future": F.count_if(past_ts.isNull()),
+        "n_future": F.count_if(future),
+        "n_backdated": F.count_if(backdated),
     }
     last_seen = F.max("last_seen")
     status = F.when(last_seen > now - ACTIVE_WITHIN, "active").when(last_seen > now - IDLE_WITHIN, "idle")

@@ -1,12 +1,16 @@
 """Reports on pending uploads: what they hold, what is wrong with them and which came twice."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.functions.sample_lines import line_is_valid
 from pulseloom.functions.times import floor_div, micros_between
 from pulseloom.operators.chunks import MAX_CHUNK_POINTS, chunks_needed
+from pulseloom.operators.frames import with_costly_column
 from pulseloom.operators.hot_keys import with_group_totals
+from pulseloom.operators.series import slice_by_name, with_position
 from pulseloom.operators.uploads import is_of, open_envelopes, run_hour
 from pulseloom.runtime import materialize
 from pulseloom.signals import RRI, SIGNALS, Signal
@@ -36,16 +40,28 @@ def count_by_destination(validated: DataFrame) -> DataFrame:
 
 
 def find_bad_lines(validated: DataFrame) -> DataFrame:
-    """The lines that made their file fail, and how many lines each of those files holds back."""
+    """Why files failed to convert, and how many lines each holds back. Every such file has a row.
+
+    ``problem`` is ``bad_line`` for a line that is wrong on its own, ``all_lines_short`` for the other lines
+    of a file in which no line has all its tokens, and ``no_data_array``, without a line, for the rest.
+    """
 
-    def is_bad(signal: Signal) -> Column:
-        return F.when(is_of(signal), ~line_is_valid(F.col("line"), signal))
+    def per_signal(value: Callable[[Signal], Column | int]) -> Column:
+        return F.coalesce(*(F.when(is_of(signal), value(signal)) for signal in SIGNALS))
 
-    n_lines = F.size("lines").cast("long").alias("n_lines")
+    widest = F.array_max(F.transform("lines", lambda line: F.array_size(F.split(line, " "))))
+    problem = (
+        F.when(F.col("n_lines").isNull(), "no_data_array")
+        .when(~per_signal(lambda signal: line_is_valid(F.col("line"), signal)), "bad_line")
+        .when(F.col("widest") <= per_signal(lambda signal: len(signal.columns)), "all_lines_short")
+    )
+    failed = validated.where(F.col("reason") == "convert_error")
+    file = ["file_name", "signal_type", "device_address", "n_lines"]
     return (
-        validated.where(F.col("reason") == "convert_error")
-        .select("file_name", "signal_type", "device_address", n_lines, F.posexplode("lines").alias("pos", "line"))
-        .where(F.coalesce(*map(is_bad, SIGNALS)))
+        with_costly_column(failed.withColumn("n_lines", F.array_size("lines").cast("long")), "widest", widest)
+        .select(*file, "widest", F.posexplode_outer("lines").alias("pos", "line"))
+        .select(*file, "pos", "line", problem.alias("problem"))
+        .dropna(subset="problem")
     )
 
 
@@ -54,15 +70,18 @@ def find_misnamed(uploads: DataFrame) -> DataFrame:
 
     Ingestion goes by the envelope, but the name decides the order in which beats are joined.
     """
-    name = F.col("file_name")
+    name, user = F.col("file_name"), F.concat("user_id", F.lit("_"))
+    # A user's id may itself hold an underscore.
+    user_length = F.when(name.startswith(user), F.length(user)).otherwise(F.instr(name, "_"))
+    after_user = F.concat(F.regexp_replace(F.substr(name, user_length + 1), r"\.json\z", ""), F.lit("_"))
     return (
         open_envelopes(uploads)
         .select(
             "file_name",
             "user_id",
             "signal_type",
-            (~name.startswith(F.concat("user_id", F.lit("_")))).alias("wrong_user"),
-            (~name.contains(F.col("signal_type"))).alias("wrong_type"),
+            (~name.startswith(user)).alias("wrong_user"),
+            (~after_user.startswith(F.concat("signal_type", F.lit("_")))).alias("wrong_type"),
         )
         .where("wrong_user OR wrong_type")
     )
@@ -88,14 +107,23 @@ def run_statistics(validated: DataFrame, chunk_points: int = MAX_CHUNK_POINTS) -
 def heartbeat_file_lists(uploads: DataFrame) -> DataFrame:
     """List pending heartbeat files under the user that their name begins with.
 
-    This is for a person to read: a user's names have to fit into one row. Ingestion doesn't
-    use it, and orders files without gathering them.
+    This is for a person to read: a user's names have to fit into one row. ``heartbeat_file_order``
+    says the same for any number of files.
     """
-    return (
-        uploads.where(F.col("file_name").contains(RRI.upload_type))
-        .groupBy(F.substring_index("file_name", "_", 1).alias("user_prefix"))
-        .agg(F.count("*").alias("n_files"), F.sort_array(F.collect_list("file_name")).alias("file_names"))
-    )
+    names = F.sort_array(F.collect_list("file_name")).alias("file_names")
+    return _heartbeat_names(uploads).groupBy("user_prefix").agg(F.count("*").alias("n_files"), names)
+
+
+def heartbeat_file_order(uploads: DataFrame) -> DataFrame:
+    """One row per pending heartbeat file, with its place from 1 among those whose name begins with the same user."""
+    placed = with_position(slice_by_name(_heartbeat_names(uploads), "file_name"), ["user_prefix"], ["file_name"])
+    file_no = (F.col("n_before") + 1).alias("file_no")
+    return placed.select("user_prefix", file_no, F.col("n_total").alias("n_files"), "file_name")
+
+
+def _heartbeat_names(uploads: DataFrame) -> DataFrame:
+    named = uploads.where(F.col("file_name").contains(RRI.upload_type))
+    return named.select(F.substring_index("file_name", "_", 1).alias("user_prefix"), "file_name")
 
 
 def find_resent(uploads: DataFrame) -> DataFrame:

@@ -69,14 +69,18 @@ SIGNAL_COUNTS = f"""count(*) FILTER (signal = 'acm') AS n_acm, count(*) FILTER (
 
 HOME_DASHBOARD = f"""
 WITH {POINTS},
-dated AS (SELECT *, if({UTC_TS} <= {AS_OF}, {UTC_TS}, NULL) AS seen FROM points)
+dated AS (
+    SELECT *, {UTC_TS} > {AS_OF} AS future, epoch_us(written_at) - epoch_us(ts) > 730 * 86400000000 AS backdated,
+        if(future OR backdated, NULL, {UTC_TS}) AS seen
+    FROM points
+)
 SELECT user_id,
     CASE WHEN max(seen) > {AS_OF} - INTERVAL 1 DAY THEN 'active' WHEN max(seen) > {AS_OF} - INTERVAL 7 DAY THEN 'idle'
         ELSE 'silent' END AS status,
     min(seen) AS first_seen, max(seen) AS last_seen, count(DISTINCT {UTC_DAY}) AS n_days,
     count(DISTINCT device_address) AS n_devices, {SIGNAL_COUNTS},
-    count(*) FILTER (seen > {AS_OF} - INTERVAL 1 DAY) AS n_last_day, count(*) - count(seen) AS n_future,
-    n_implausible / count(*) AS implausible_share
+    count(*) FILTER (seen > {AS_OF} - INTERVAL 1 DAY) AS n_last_day, count(*) FILTER (future) AS n_future,
+    count(*) FILTER (backdated) AS n_backdated, n_implausible / count(*) AS implausible_share
 FROM dated GROUP BY user_id
 """
 

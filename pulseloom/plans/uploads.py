@@ -26,6 +26,11 @@ def files_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return upload_reports.heartbeat_file_lists(read_table(spark, data_dir, "uploads"))
 
 
+def heartbeat_file_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pending heartbeat file's place among its user's files, however many those are."""
+    return upload_reports.heartbeat_file_order(read_table(spark, data_dir, "uploads"))
+
+
 def resent_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploads that a phone sent again. Repeated heartbeat files distort the time repair."""
     return upload_reports.find_resent(read_table(spark, data_dir, "uploads"))
@@ -37,7 +42,7 @@ def route_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bad_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that send their whole file to the quarantine, so that it can be mended."""
+    """Why each file fails to convert, line by line, so that it can be mended."""
     return upload_reports.find_bad_lines(uploads.validate(read_uploads(spark, data_dir)))
 
 

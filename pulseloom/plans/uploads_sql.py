@@ -15,6 +15,8 @@ envelopes AS (
     FROM documents_sent
 )"""
 
+RUN_HOUR = "date_trunc('hour', make_timestamp(epoch_us(received_at)))"
+
 SAMPLES = rf"""{ENVELOPES},
 sample_lines AS (
     SELECT file_name, width, (generate_subscripts(lines, 1) - 1)::INT AS pos, string_split(unnest(lines), ' ') AS tokens
@@ -33,7 +35,7 @@ typed_lines AS (
 ),
 ledger AS (
     SELECT file_name, signal_type, user_id, device_address,
-        date_trunc('hour', make_timestamp(epoch_us(received_at))) AS run_hour,
+        {RUN_HOUR} AS run_hour,
         CASE WHEN signal_type IS NULL OR user_id IS NULL OR device_address IS NULL THEN 'open_error'
             WHEN width IS NULL THEN 'unknown_type'
             WHEN lines IS NULL OR any_bad OR widest <> width THEN 'convert_error' END AS reason,
@@ -92,6 +94,11 @@ SELECT split_part(file_name, '_', 1) AS user_prefix, count(*) AS n_files,
 FROM uploads WHERE contains(file_name, 'RrInterval') GROUP BY ALL
 """
 
+HEARTBEAT_FILE_ORDER = f"""
+SELECT user_prefix, generate_subscripts(file_names, 1) AS file_no, n_files, unnest(file_names) AS file_name
+FROM ({FILES_BY_USER})
+"""
+
 RESENT_UPLOADS = """
 SELECT file_name, first_value(file_name) OVER w AS original_file,
     (epoch_us(received_at) - epoch_us(first_value(received_at) OVER w)) // 1000 AS delay_ms
@@ -111,16 +118,21 @@ FROM ledger GROUP BY ALL
 
 BAD_UPLOAD_LINES = f"""
 WITH {SAMPLES}
-SELECT file_name, signal_type, device_address, len(lines) AS n_lines, pos, lines[pos + 1] AS line
-FROM typed_lines JOIN envelopes USING (file_name)
+SELECT file_name, signal_type, device_address, len(lines) AS n_lines, pos, lines[pos + 1] AS line,
+    CASE WHEN lines IS NULL THEN 'no_data_array' WHEN bad OR n_tokens > width THEN 'bad_line'
+        WHEN max(n_tokens) OVER (PARTITION BY file_name) < width THEN 'all_lines_short' END AS problem
+FROM envelopes LEFT JOIN typed_lines USING (file_name)
 SEMI JOIN (FROM ledger WHERE reason = 'convert_error') USING (file_name)
-WHERE bad OR n_tokens > width
+QUALIFY problem IS NOT NULL
 """
 
-MISNAMED_UPLOADS = f"""
+MISNAMED_UPLOADS = rf"""
 WITH {ENVELOPES}
 SELECT file_name, user_id, signal_type, NOT starts_with(file_name, user_id || '_') AS wrong_user,
-    NOT contains(file_name, signal_type) AS wrong_type
+    NOT regexp_matches(
+        if(wrong_user IS FALSE, file_name[length(user_id) + 2:], file_name[strpos(file_name, '_') + 1:]),
+        '^' || regexp_escape(signal_type) || '(_|(\.json)?$)'
+    ) AS wrong_type
 FROM envelopes WHERE wrong_user OR wrong_type
 """
 
