@@ -8,6 +8,7 @@ from pulseloom.jobs.energy import available_energy
 from pulseloom.operators import heart, heart_models
 from pulseloom.operators.beat_sessions import describe_sessions
 from pulseloom.operators.personal_limits import personal_limits
+from pulseloom.operators.spectrum import band_powers
 from pulseloom.signals import RRI
 from pulseloom.sources.inputs import read_table, stream_table
 from pulseloom.sources.store import Store
@@ -21,6 +22,11 @@ def heart_rate_variability(spark: SparkSession, data_dir: str) -> DataFrame:
     return heart.variability(read_table(spark, data_dir, RRI.table))
 
 
+def heart_rate_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Low- and high-frequency power of the heartbeat per sensor and five minutes, to follow autonomic activity."""
+    return band_powers(read_table(spark, data_dir, RRI.table))
+
+
 def rri_interpolated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heartbeat series with implausible and missing intervals filled from their neighbours."""
     return heart.interpolate_beats(read_table(spark, data_dir, RRI.table))

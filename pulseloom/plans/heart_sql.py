@@ -78,3 +78,28 @@ SELECT user_id, device_address, min({UTC_TS}) AS start_ts, max({UTC_TS}) AS end_
     avg(rr_ms) AS mean_rr_ms
 FROM numbered GROUP BY user_id, device_address, session
 """
+
+HEART_RATE_SPECTRUM = f"""
+WITH beats AS (
+    SELECT user_id, device_address, ts_ns, rr_ms, time_bucket(INTERVAL 5 MINUTE, {UTC_TS}) AS bucket,
+        rr_ms - avg(rr_ms) OVER (PARTITION BY user_id, device_address, bucket) AS y
+    FROM rri_points WHERE rr_ms BETWEEN 300 AND 2000
+),
+angles AS (SELECT *, 2 * pi() * k * (ts_ns - epoch_ns(bucket)) / 300e9 AS angle FROM beats, range(12, 120) t(k)),
+-- Turned by this phase, the cosine and the sine are orthogonal and can be fitted one by one.
+turned AS (
+    SELECT *, angle - atan2(sum(sin(2 * angle)) OVER w, sum(cos(2 * angle)) OVER w) / 2 AS a
+    FROM angles WINDOW w AS (PARTITION BY user_id, device_address, bucket, k)
+),
+powers AS (
+    SELECT user_id, device_address, bucket, k, count(*) AS n_beats, (max(ts_ns) - min(ts_ns)) / 1e9 AS span_s,
+        sum(y * cos(a)) ^ 2 / sum(cos(a) ^ 2)
+            + if(avg(sin(a) ^ 2) > 1e-13, sum(y * sin(a)) ^ 2 / sum(sin(a) ^ 2), 0) AS explained
+    FROM turned GROUP BY 1, 2, 3, 4 HAVING n_beats >= 30 AND span_s >= 60 AND min(rr_ms) < max(rr_ms)
+)
+SELECT user_id, device_address, bucket + INTERVAL 5 MINUTE AS bucket_end, n_beats, span_s,
+    sum(explained) FILTER (k < 45) / n_beats * span_s / 300 AS lf_power,
+    sum(explained) FILTER (k >= 45) / n_beats * span_s / 300 AS hf_power,
+    if(hf_power >= 1e-6, lf_power / hf_power, NULL) AS lf_hf_ratio
+FROM powers GROUP BY 1, 2, 3, 4, 5
+"""
