@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import time
 import typing
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -14,20 +15,14 @@ from pulseloom.functions.times import as_utc
 from pulseloom.jobs.daily_counts import rebuild_counts
 from pulseloom.jobs.energy import rebuild_energy, update_energy
 from pulseloom.jobs.ingest import ingest_folder
-from pulseloom.jobs.logs import load_backlog, ship_logs
+from pulseloom.jobs.logs import follow_logs, ship_logs
 from pulseloom.jobs.points import apply_writes_and_refresh, import_points
 from pulseloom.operators.energy import FIVE_SECONDS, MAX_SAMPLE_GAP, ONE_MINUTE
 from pulseloom.plans.catalog import all_queries
 from pulseloom.runtime import get_session
 from pulseloom.signals import ACM, RRI
-from pulseloom.sources.inbox import stream_inbox
 from pulseloom.sources.inputs import read_points, read_table, stream_points, stream_table
-from pulseloom.sources.log_files import (
-    read_container_log_lines,
-    read_shipped_events,
-    stream_log_lines,
-    stream_shipped_events,
-)
+from pulseloom.sources.log_files import read_container_log_lines
 from pulseloom.sources.store import LAYOUTS, Store
 from pulseloom.streaming import monitoring, points, uploads
 
@@ -76,7 +71,7 @@ def run_query(name: str, data: str, out: str | None, options: list[str], order:
 
 
 def run_import(data: str, store: Store) -> None:
-    """Copy existing signal tables into the store. If it has energy already, rebuild that afterwards."""
+    """Copy existing signal tables into the store."""
     import_points(read_points(store.spark, data), store)
 
 
@@ -114,8 +109,8 @@ def run_ship_logs(logs: str, host: str, data: str, store: Store) -> None:
 
 
 def run_load_events(events: str, store: Store) -> None:
-    """Load a folder of shipped events into their daily indexes."""
-    load_backlog(read_shipped_events(store.spark, events), store)
+    """Load the new files of a folder of shipped events into their daily indexes."""
+    monitoring.start_event_loading(events, store).awaitTermination()
 
 
 def run_compact(table: str, store: Store) -> None:
@@ -138,13 +133,21 @@ def run_stream(name: str, data: str, store: Store, every: timedelta | None, file
 
 def watch_inbox(inbox: str, store: Store, every: timedelta | None) -> None:
     """Ingest files as they arrive in the inbox."""
-    uploads.start_ingestion(stream_inbox(store.spark, inbox), store, every).awaitTermination()
+    _repeat(every, lambda: uploads.ingest_arrivals(inbox, store))
 
 
 def watch_logs(logs: str, host: str, events: str, store: Store, every: timedelta | None) -> None:
-    """Route rotated log files and shipped events to their daily indexes as they arrive."""
-    lines, shipped = stream_log_lines(store.spark, logs, host), stream_shipped_events(store.spark, events)
-    monitoring.start_log_routing(lines, shipped, store, every).awaitTermination()
+    """Store the lines of growing log files, and shipped events, in their daily indexes as they arrive."""
+    _repeat(every, lambda: follow_logs(logs, store, host), lambda: run_load_events(events, store))
+
+
+def _repeat(every: timedelta | None, *steps: Callable[[], None]) -> None:
+    while True:
+        for step in steps:
+            step()
+        if every is None:
+            return
+        time.sleep(every.total_seconds())
 
 
 def _session() -> SparkSession:

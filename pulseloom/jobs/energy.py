@@ -1,5 +1,6 @@
 """Keep the stored energy tables equal to a computation over all accelerometer points."""
 
+import warnings
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
@@ -17,11 +18,14 @@ from pulseloom.operators.energy import (
     motion_energy,
 )
 from pulseloom.operators.frames import union_all
+from pulseloom.operators.hot_keys import attach
 from pulseloom.runtime import broadcast_if_small, for_each, materialize
 from pulseloom.signals import ACM
 from pulseloom.sources.inputs import read_stored, read_table
-from pulseloom.sources.points import PointSource, all_of, points_around
+from pulseloom.sources.points import PointSource, points_around
 from pulseloom.sources.store import Store
+from pulseloom.sources.table import Table
+from pulseloom.sources.versions import Load
 
 
 def update_energy(
@@ -33,29 +37,29 @@ def update_energy(
 ) -> None:
     """The daily job: bring all users' energy up to the points written before ``run_time``.
 
-    Each user resumes after the latest ``written_at`` that their stored energy covers, and a user
-    without any starts at their first sample. Going by when points were written, and not by
-    their own time, also catches the late ones. ``acm`` is the whole table, in which
-    ``written_at`` never goes back from one write to the next.
+    Going by when points were written, and not by their own time, also catches the late ones. Of a
+    stored table only the files written since the last run are read. In any other table each user
+    resumes after the latest ``written_at`` that their own energy covers, and a user without any
+    starts at their first sample.
     """
     visible = F.lit(True) if run_time is None else F.col("written_at") < as_utc(run_time)
-    progress_table = store.table("energy_progress")
+    progress_table, covered_version = store.table("energy_progress"), None
     progress = progress_table.read().select("user_id", "written_until")
-
-    # No user has pending points from before the newest covered write, so the scan skips those.
-    newest = progress.agg(F.unix_micros(F.max("written_until"))).first()[0]
-    recent = F.lit(True) if newest is None else F.col("written_at") >= F.timestamp_micros(F.lit(newest))
-    pending = materialize(
-        affected_minutes(all_of(acm).where(visible & recent), max_gap)
-        .join(progress, "user_id", "left")
-        .where(F.col("written_until").isNull() | (F.col("written_at") > F.col("written_until")))
-    )
+    if isinstance(acm, Table):
+        version = acm.current().number
+        arrived = acm.read_since(progress_table.current().loads.get(ACM.table, 0))
+        if arrived.where(~visible).isEmpty():
+            covered_version = Load(ACM.table, version)
+    else:
+        marked = attach(acm.select("user_id", "ts", "written_at"), progress, ["user_id"], spread_by=["ts"], how="left")
+        arrived = marked.where(F.col("written_until").isNull() | (F.col("written_at") > F.col("written_until")))
+
+    pending = materialize(affected_minutes(arrived.where(visible), max_gap))
     if pending.isEmpty():
         return
     recompute_minutes(pending, acm, store, resolutions, max_gap, visible)
-
-    covered = progress.union(pending.select("user_id", "written_at"))
-    progress_table.overwrite(covered.groupBy("user_id").agg(F.max("written_until").alias("written_until")))
+    covered = progress.union(pending.select("user_id", "written_at")).groupBy("user_id")
+    progress_table.overwrite(covered.agg(F.max("written_until").alias("written_until")), covered_version)
 
 
 def recompute_minutes(
@@ -97,12 +101,16 @@ def rebuild_energy(
 def available_energy(spark: SparkSession, data_dir: str, acm: DataFrame | None = None) -> DataFrame:
     """The folder's stored 5-second energy if it is a store with any, and else that of its points.
 
-    ``acm`` narrows the points from which it is computed.
+    ``acm`` narrows the points from which it is computed. Stored energy that is older than the store's
+    points comes with a warning.
     """
     stored = read_stored(spark, data_dir, f"energy_{FIVE_SECONDS.label}")
-    if stored is not None:
-        return stored
-    return motion_energy(read_table(spark, data_dir, ACM.table) if acm is None else acm)
+    if stored is None:
+        return motion_energy(read_table(spark, data_dir, ACM.table) if acm is None else acm)
+    store = Store(spark, data_dir)
+    if store.points(ACM).current().made_at > store.energy(FIVE_SECONDS.label).current().made_at:
+        warnings.warn(f"the points in {data_dir} have changed since their energy was stored; run the energy job")
+    return stored
 
 
 def stored_energy(store: Store, resolutions: Sequence[Resolution] = RESOLUTIONS) -> DataFrame:

@@ -1,10 +1,12 @@
 """Ingestion: validate uploads, store their points and record what became of each file.
 
 Uploads are never moved or removed. The ledger says which are consumed, and it is written last,
-so a run that stops is simply done again.
+so a run that stops is simply done again. What is pending is settled on names alone, before any
+body is read.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -15,17 +17,42 @@ from pulseloom.operators.frames import union_all
 from pulseloom.operators.points import points_from_files
 from pulseloom.operators.rollups import points_by_day
 from pulseloom.operators.uploads import FAILED, WRITTEN, good_files, is_of, validate
-from pulseloom.runtime import for_each, materialize
+from pulseloom.runtime import broadcast_if_small, for_each, materialize
 from pulseloom.signals import RRI, SIGNALS, Points, Signal
-from pulseloom.sources.inbox import read_inbox
+from pulseloom.sources.inbox import list_inbox, read_bodies
 from pulseloom.sources.store import Store
 
 
 def ingest_folder(
     inbox: str, store: Store, success: str | None = None, failure: str | None = None, run_at: datetime | None = None
 ) -> Points:
-    """Ingest the files of a folder as one run. See ``ingest``."""
-    return ingest(read_inbox(store.spark, inbox), store, success=success, failure=failure, run_at=run_at)
+    """Ingest the new files of a folder as one run. See ``ingest``."""
+    with pending_uploads(inbox, store) as pending:
+        return _ingest_pending(pending, store, SIGNALS, success, failure, run_at)
+
+
+@contextmanager
+def pending_uploads(inbox: str, store: Store) -> Iterator[DataFrame]:
+    """The inbox's files that aren't in the ledger, for the block to consume. No other file is opened.
+
+    If the block succeeds, the sealed arrival folders are noted as consumed, and are never listed again.
+    """
+    consumed = store.table("consumed_folders")
+    listing = list_inbox(store.spark, inbox, consumed.read().where(F.col("inbox") == inbox))
+    yield read_bodies(listing.files.join(store.table("ledger").read(), "file_name", "left_anti"), inbox)
+    if not listing.sealed.isEmpty():
+        consumed.append(listing.sealed.withColumns({"inbox": F.lit(inbox), "run_at": F.current_timestamp()}))
+
+
+def unconsumed(uploads: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The rows of a table of uploads that aren't in the ledger. Only names meet the ledger."""
+    if ledger.isEmpty():
+        return uploads
+    names = materialize(uploads.select("file_name").join(ledger.select("file_name", "status"), "file_name", "left"))
+    is_new = F.col("status").isNull()
+    if names.where(~is_new).isEmpty():
+        return uploads
+    return uploads.join(broadcast_if_small(names.where(is_new).select("file_name")), "file_name", "left_semi")
 
 
 def ingest(
@@ -41,9 +68,19 @@ def ingest(
     Files of signals other than ``signals`` are left for another run. If ``success`` is given,
     written files are archived there. Failed files go to ``failure``, or the store's quarantine.
     """
+    return _ingest_pending(unconsumed(uploads, store.table("ledger").read()), store, signals, success, failure, run_at)
+
+
+def _ingest_pending(
+    pending: DataFrame,
+    store: Store,
+    signals: Sequence[Signal],
+    success: str | None,
+    failure: str | None,
+    run_at: datetime | None,
+) -> Points:
     run_at = as_utc(run_at or datetime.now(UTC))
     left_for_later = is_of(*(signal for signal in SIGNALS if signal not in signals))
-    pending = uploads.join(store.table("ledger").read(), "file_name", "left_anti")
     files = validate(pending).where(~left_for_later.eqNullSafe(True))
     files = hold_files(_assign_runs(files, store, run_at), keep_bodies=success is not None)
     if RRI in signals:
@@ -57,6 +94,8 @@ def ingest(
 
     written = for_each(store.spark, signals, store_points)
     record_outcomes(files, store, success, failure)
+    if RRI in signals:
+        store.table("files_in_flight").clear()
     return written
 
 
@@ -92,11 +131,24 @@ def describe_run(before: Points, written: Points, after: Points) -> DataFrame:
     )
 
 
+def account_for_files(store: Store, success: str, failure: str | None = None) -> DataFrame:
+    """Each ledger entry with the size of its filed copy, and the number of stored points that come from it."""
+    copies = union_all([store.table("archive", success).read(), store.table("quarantine", failure).read()])
+    sizes = copies.select("file_name", F.octet_length("body").cast("long").alias("n_bytes"))
+    origins = union_all(points.select("file_name") for points in store.read_points().values())
+    n_stored = origins.groupBy("file_name").agg(F.count("*").alias("n_stored"))
+    ledger = store.table("ledger").read()
+    return ledger.join(sizes, "file_name", "left").join(n_stored, "file_name", "left").fillna({"n_stored": 0})
+
+
 def _assign_runs(files: DataFrame, store: Store, run_at: datetime) -> DataFrame:
     """Add ``run_at``. Heartbeat files of a run that stopped stay together as that run.
 
     Repaired with files that have arrived since, their beats could get other times or another
     sensor, and the ones already stored would remain as doubles.
     """
-    earlier = store.table("files_in_flight").read().select("file_name", "run_at")
+    in_flight = store.table("files_in_flight")
+    if in_flight.is_empty():
+        return files.withColumn("run_at", F.lit(run_at))
+    earlier = broadcast_if_small(in_flight.read().select("file_name", "run_at"))
     return files.join(earlier, "file_name", "left").withColumn("run_at", F.coalesce("run_at", F.lit(run_at)))

@@ -1,17 +1,60 @@
-"""Store container logs and backlogs of shipped events by day."""
+"""Store growing log files, container logs and backlogs of shipped events by day."""
+
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulseloom.functions.times import as_utc
 from pulseloom.operators.container_logs import add_container_details, parse_records
-from pulseloom.operators.log_routing import route_container_events
+from pulseloom.operators.frames import keep_latest, union_all
+from pulseloom.operators.log_routing import as_events, route_container_events, route_ingestion_logs
+from pulseloom.runtime import materialize
+from pulseloom.schemas import LINE_KEY
+from pulseloom.sources.log_files import BLOCK_BYTES, LOG_FILE, list_log_files, read_appended_lines
 from pulseloom.sources.store import Store
-from pulseloom.sources.table import Load
+from pulseloom.sources.versions import Load
+
+_FOLLOWER = "log files"
+
+
+def follow_logs(
+    folder: str, store: Store, host: str | None = None, read_at: datetime | None = None, block_bytes: int = BLOCK_BYTES
+) -> None:
+    """Parse and store the lines that the ingestion job's log files have gained since the last run.
+
+    A last line waits for its line feed. A file that has shrunk or begins differently has been rotated,
+    and is read from its beginning with the numbers going on. See ``list_log_files`` for the folder.
+
+    How far each file was read is noted before the lines are stored, under the number of the run. It
+    counts only once the lines of that run are there, so a stop loses and doubles none.
+    """
+    stored, progress = store.table("ingest_logs"), store.table("log_progress")
+    run_no = stored.current().loads.get(_FOLLOWER, 0) + 1
+    stamps = {"run_no": F.lit(run_no), "read_at": F.lit(as_utc(read_at or datetime.now(UTC)))}
+    known = keep_latest(progress.read().where(F.col("run_no") < run_no), LOG_FILE, ["run_no"])
+
+    same_file = F.expr("n_bytes >= bytes_read AND startswith(head, known_head)")
+    files = materialize(
+        list_log_files(store.spark, folder, host)
+        .join(known.withColumnRenamed("head", "known_head"), list(LOG_FILE), "left")
+        .withColumn("bytes_read", F.when(same_file, F.col("bytes_read")))
+        .select(*LOG_FILE, "path", "n_bytes", "head", "bytes_read", "lines_read")
+        .fillna(0)
+    )
+    lines = read_appended_lines(files, folder, block_bytes)
+    reached = lines.groupBy(*LOG_FILE).agg(F.max("line_end").alias("bytes_read"), F.max("line_no").alias("lines_read"))
+    reached = materialize(reached.join(files.select(*LOG_FILE, "head"), list(LOG_FILE)))
+    if not reached.isEmpty():
+        progress.overwrite(union_all([known, reached.withColumns(stamps)]))
+        parsed = route_ingestion_logs(as_events(lines.withColumns(stamps)))
+        stored.append(parsed.withColumns(stamps), Load(_FOLLOWER, run_no))
 
 
 def ship_logs(lines: DataFrame, containers: DataFrame, store: Store) -> None:
     """Store each new line with its container's details. Undated lines get a partition of their own."""
-    store.table("container_logs").insert_new(add_container_details(parse_records(lines), containers))
+    events = materialize(parse_records(lines))
+    store.table("container_logs").insert_new(add_container_details(events, containers, spread_by=LINE_KEY))
 
 
 def load_backlog(events: DataFrame, store: Store) -> None:

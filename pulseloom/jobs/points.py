@@ -1,29 +1,28 @@
 """Bring typed points into a store, and export them in bounded chunks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseloom.jobs.daily_counts import recount_touched
 from pulseloom.jobs.energy import recompute_minutes
-from pulseloom.operators.chunks import MAX_CHUNK_POINTS, assign_chunks
+from pulseloom.operators.chunks import MAX_CHUNK_POINTS, assign_chunks, chunks_needed
 from pulseloom.operators.energy import affected_minutes
 from pulseloom.operators.points import latest_writes
-from pulseloom.runtime import for_each
+from pulseloom.runtime import for_each, parallelism
 from pulseloom.signals import ACM, Points, Signal
 from pulseloom.sources.files import escape_glob
 from pulseloom.sources.store import Store
 
+_CHUNKS_PER_TASK = 256
 
-def import_points(points: Points, store: Store) -> None:
-    """Copy whole signal tables, with one row per point, into a store.
 
-    The points keep their ``written_at``, so energy that is already stored has to be rebuilt.
-    """
+def import_points(points: Points, store: Store) -> None:
+    """Copy whole signal tables, with one row per point, into a store. The points keep their ``written_at``."""
     for_each(store.spark, points, lambda signal: store.points(signal).upsert(points[signal]))
 
 
 def apply_writes(writes: DataFrame, store: Store, signal: Signal = ACM) -> None:
-    """Upsert each point's latest write. Only the partitions that hold such points are rewritten."""
+    """Upsert each point's latest write. Only the files that hold such points are rewritten."""
     store.points(signal).upsert(latest_writes(writes))
 
 
@@ -35,15 +34,23 @@ def apply_writes_and_refresh(acm_writes: DataFrame, store: Store) -> None:
 
 
 def export_chunks(points: DataFrame, folder: str, limit: int = MAX_CHUNK_POINTS) -> DataFrame:
-    """Write each user's series to a new folder as one file per chunk, and return what was written."""
+    """Write each user's series to a new folder as one file per chunk, and return what was written.
+
+    A task starts a new file for each subfolder. So every task puts its n-th chunk into subfolder n,
+    and the subfolders stay a few hundred however many chunks there are.
+    """
     chunked = assign_chunks(points, limit)
-    # User ids are written in hex, since file systems may confuse or refuse their characters.
-    chunk_name = F.concat_ws("-", F.hex("user_id"), "chunk_no")
+    sizes = points.groupBy("user_id").count()
+    n_chunks = sizes.agg(F.sum(chunks_needed(F.col("count"), limit))).first()[0] or 0
+    n_tasks = max(parallelism(points.sparkSession), n_chunks // _CHUNKS_PER_TASK)
     (
-        chunked.withColumn("chunk", chunk_name)
-        .repartition("chunk")
-        .sortWithinPartitions("chunk", "ts_ns", "device_address")
-        .write.partitionBy("chunk")
+        chunked.withColumn("task", F.pmod(F.xxhash64("user_id", "chunk_no"), n_tasks).cast("int"))
+        .repartitionById(n_tasks, "task")
+        .withColumn("slot", F.dense_rank().over(Window.partitionBy("task").orderBy("user_id", "chunk_no")))
+        .drop("task")
+        .sortWithinPartitions("slot", "ts_ns", "device_address")
+        .write.partitionBy("slot")
+        .option("maxRecordsPerFile", limit)
         .parquet(folder)
     )
     return points.sparkSession.read.schema(chunked.schema).parquet(escape_glob(folder), recursiveFileLookup=True)

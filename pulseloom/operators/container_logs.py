@@ -1,6 +1,7 @@
 """The containers' own logs: one JSON object per line, in a folder named after the container."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pulseloom.functions.json_text import parse_object
 from pulseloom.functions.log_text import parent_folder, without_line_end
 from pulseloom.functions.times import HOUR, bucket_start
 from pulseloom.operators.frames import with_costly_column
+from pulseloom.operators.hot_keys import attach
 from pulseloom.schemas import LINE_KEY
 
 LOG_RECORD = "log string, stream string, time string"
@@ -30,13 +32,12 @@ def parse_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def add_container_details(events: DataFrame, containers: DataFrame) -> DataFrame:
-    """Add each container's name, image and labels. Events of unlisted containers stay.
+def add_container_details(events: DataFrame, containers: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Add what the list says of each container, but for its host. Events of unlisted containers stay.
 
-    Spark broadcasts the list only while it is below its size threshold. Beyond that, adaptive
-    execution splits a chatty container's partition over several tasks.
+    If the list is too large to broadcast, a chatty container's events are spread by the given columns.
     """
-    return events.join(containers.drop("host"), "container_id", "left")
+    return attach(events, containers.drop("host"), ["container_id"], spread_by, how="left")
 
 
 def error_rates(events: DataFrame, containers: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def error_rates(events: DataFrame, containers: DataFrame) -> DataFrame:
         .where(F.col("n_lines") > 0)
     )
     return (
-        add_container_details(per_container, containers)
+        add_container_details(per_container, containers.select("container_id", "image"), spread_by=["hour_start"])
         .groupBy(F.coalesce("image", F.lit("unknown")).alias("image"), "hour_start")
         .agg(
             F.sum("n_lines").alias("n_lines"),

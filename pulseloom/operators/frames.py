@@ -1,7 +1,6 @@
 """Small DataFrame helpers that many operators share."""
 
 from collections.abc import Callable, Iterable, Sequence
-from datetime import MAXYEAR, MINYEAR, date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,12 +34,6 @@ def keep_latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Da
     return rows.withColumn("_recency", recency(key, order)).where("_recency = 1").drop("_recency")
 
 
-def distinct_days(rows: DataFrame, first: Column, last: Column | None = None) -> list[date]:
-    """The days from ``first`` to ``last`` of any row, to select partitions with."""
-    days = rows.select(F.explode(F.sequence(first, first if last is None else last)).alias("day")).distinct()
-    return sorted(row.day for row in days.where(F.year("day").between(MINYEAR, MAXYEAR)).collect())
-
-
 def aggregate_fields(
     points: DataFrame,
     fields: Sequence[str],

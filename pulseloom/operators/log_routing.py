@@ -14,10 +14,14 @@ CONTAINER_EVENT = "docker_containers_logs"
 INGESTION_INDEX = "logstash"
 
 
+def as_events(lines: DataFrame) -> DataFrame:
+    """The lines of the ingestion log's files as events, dated by when they were read."""
+    return from_log_files(lines).withColumnRenamed("read_at", "ts").withColumn("event_type", F.lit(INGESTION_LOG))
+
+
 def merge_inputs(lines: DataFrame, shipped: DataFrame) -> DataFrame:
-    """One stream of events from log files and shippers. A line is dated by when it was read."""
-    as_events = from_log_files(lines).withColumnRenamed("read_at", "ts").withColumn("event_type", F.lit(INGESTION_LOG))
-    return union_all([as_events, shipped])
+    """One stream of events from log files and shippers."""
+    return union_all([as_events(lines), shipped])
 
 
 def route_ingestion_logs(events: DataFrame) -> DataFrame:

@@ -10,11 +10,13 @@ from pulseloom.functions.times import MINUTE, as_utc, bucket_start, utc_day
 from pulseloom.operators.frames import aggregate_fields, union_all
 from pulseloom.operators.points import between, of_user
 from pulseloom.operators.rollups import all_points
-from pulseloom.signals import POINT_KEY, SENSOR, Points, Signal
+from pulseloom.runtime import materialize
+from pulseloom.signals import ACM, POINT_KEY, RRI, SENSOR, Points, Signal
 
 REPORT_MONTHS = 6
 ALERT_KEY = (*SENSOR, "signal", "minute_start")
 ALERT_BAD_POINTS = 3
+PANEL_COUNTS = ("n_rr", "n_x", "n_y", "n_z")
 
 
 def bad_points(points: Points) -> Points:
@@ -67,6 +69,23 @@ def daily_series(points: Points, start: datetime, end: datetime, user_id: str |
     )
 
 
+def dashboard_panels(points: Points, start: datetime, end: datetime, user_id: str | None = None) -> dict[str, DataFrame]:
+    """The all-time summary and each signal's daily counts, in the same columns, by descending user and then by day."""
+
+    def panel(rows: DataFrame, counts: dict[str, Column]) -> DataFrame:
+        named = {f"n_{field.split('_')[0]}": count for field, count in counts.items()}
+        columns = (named.get(name, F.lit(None)).cast("long").alias(name) for name in PANEL_COUNTS)
+        return rows.groupBy("user_id", "day").agg(*columns).orderBy(F.desc("user_id"), "day")
+
+    totals = count_by_user({signal: points[signal] for signal in (RRI, ACM)}).withColumn("day", F.lit(None).cast("date"))
+    panels = {"summary": panel(totals, {field: F.max(f"{field}_outliers") for field in (*RRI.fields, *ACM.fields)})}
+    series = materialize(daily_series(points, start, end, user_id))
+    for signal in points:
+        counts = {field: F.max(F.when(F.col("field") == field, F.col("n"))) for field in signal.fields}
+        panels[signal.name] = panel(series.where(F.col("field").isin(*signal.fields)), counts)
+    return panels
+
+
 def report_start(end: datetime, months: int = REPORT_MONTHS) -> datetime:
     """The same day and time some months earlier, or that month's last day if it is shorter."""
     year, month = divmod(end.year * 12 + end.month - 1 - months, 12)

@@ -1,11 +1,14 @@
 """Parse, route, store and analyse the platform's own logs."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.jobs.logs import load_backlog, ship_logs
-from pulseloom.operators import container_logs, ingest_logs, log_routing
+from pulseloom.operators import container_logs, incidents, ingest_logs, log_routing
 from pulseloom.operators.log_templates import assign_templates
+from pulseloom.runtime import materialize
 from pulseloom.sources.inputs import read_table, stream_table
 from pulseloom.sources.store import Store
 from pulseloom.streaming.monitoring import start_log_routing, start_unconfirmed_inputs
@@ -25,7 +28,7 @@ def stream_unconfirmed_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the ingestion log for batches not confirmed within a minute, and return those."""
     store = Store.scratch(spark)
     start_unconfirmed_inputs(stream_table(spark, data_dir, "ingest_log_lines"), store).awaitTermination()
-    return store.table("unconfirmed_inputs").read().drop("month")
+    return store.table("unconfirmed_inputs").read().drop("day")
 
 
 def stream_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +59,16 @@ def container_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return container_logs.error_rates(_container_events(spark, data_dir), read_table(spark, data_dir, "containers"))
 
 
+def container_incidents(spark: SparkSession, data_dir: str, before: timedelta = incidents.ERRORS_BEFORE) -> DataFrame:
+    """Each container's episodes of failing health checks, with their recovery and the errors logged around them."""
+    found = incidents.find_incidents(read_table(spark, data_dir, "beat_events"))
+    explained = materialize(incidents.add_errors(found, _container_events(spark, data_dir), before))
+    names = read_table(spark, data_dir, "containers").select("container_id", "container_name")
+    return container_logs.add_container_details(explained, names, spread_by=["start_ts"]).select(
+        "container_id", "start_ts", "end_ts", "recovered_ts", "container_name", "n_checks", "n_errors", "first_error"
+    )
+
+
 def approx_frequent_log_messages(
     spark: SparkSession, data_dir: str, share: float = container_logs.FLOOD_SHARE
 ) -> DataFrame:

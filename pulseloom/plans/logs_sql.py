@@ -90,3 +90,26 @@ SELECT coalesce(image, 'unknown') AS image, date_trunc('hour', ts) AS hour_start
     n_errors / n_lines AS error_share
 FROM ({SHIP_CONTAINER_LOGS}) WHERE ts IS NOT NULL GROUP BY 1, 2
 """
+
+CONTAINER_INCIDENTS = f"""
+WITH checks AS (
+    SELECT container_id, {UTC_TS} AS checked, max(metrics['failing_streak']) > 0 AS failing FROM beat_events
+    WHERE metricset = 'healthcheck' AND container_id IS NOT NULL AND NOT isnan(metrics['failing_streak']) GROUP BY ALL
+),
+counted AS (
+    SELECT *, count(*) FILTER (NOT failing) OVER w AS n_passed, lead(checked) OVER w AS next_check
+    FROM checks WINDOW w AS (PARTITION BY container_id ORDER BY checked)
+),
+incidents AS (
+    SELECT container_id, min(checked) AS start_ts, max(checked) AS end_ts,
+        last(next_check ORDER BY checked) AS recovered_ts, count(*) AS n_checks
+    FROM counted WHERE failing GROUP BY container_id, n_passed
+)
+SELECT i.container_id, start_ts, end_ts, recovered_ts, c.container_name, n_checks, count(e.ts) AS n_errors,
+    first(message ORDER BY e.ts, message) FILTER (message IS NOT NULL) AS first_error
+FROM incidents i
+LEFT JOIN containers c USING (container_id)
+LEFT JOIN (FROM ({SHIP_CONTAINER_LOGS}) WHERE stream_name = 'stderr') e
+    ON e.container_id = i.container_id AND e.ts BETWEEN start_ts - INTERVAL 60 SECOND AND end_ts
+GROUP BY ALL
+"""

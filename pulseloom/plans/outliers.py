@@ -3,9 +3,12 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pulseloom.jobs.reports import publish_report, read_report
 from pulseloom.operators import outliers
 from pulseloom.plans import AS_OF
+from pulseloom.runtime import scratch_path
 from pulseloom.signals import ACM, RRI
 from pulseloom.sources.inputs import read_points, stream_points
 from pulseloom.sources.store import Store
@@ -18,9 +21,9 @@ def outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All-time counts of implausible heartbeat and accelerometer values, one row per user."""
+    """All-time counts of implausible heartbeat and accelerometer values, by descending user."""
     counts = outliers.count_by_user(read_points(spark, data_dir, [RRI, ACM]))
-    return counts.withColumnRenamed("rr_ms_outliers", "rri_outliers")
+    return counts.withColumnRenamed("rr_ms_outliers", "rri_outliers").orderBy(F.desc("user_id"))
 
 
 def outliers_by_day(
@@ -34,6 +37,21 @@ def outliers_by_day(
     return outliers.daily_series(read_points(spark, data_dir), start or outliers.report_start(end), end, user_id)
 
 
+def publish_outlier_report(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    start: datetime | None = None,
+    end: datetime = AS_OF,
+    user_id: str | None = None,
+) -> DataFrame:
+    """Write the outlier dashboard's four panels in order, replacing the folder's last report, and return their rows."""
+    folder = folder or scratch_path(spark, "report")
+    panels = outliers.dashboard_panels(read_points(spark, data_dir), start or outliers.report_start(end), end, user_id)
+    publish_report(spark, panels, folder)
+    return read_report(spark, folder, list(panels))
+
+
 def signal_quality_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and outliers against the number of points, per sensor and field."""
     return outliers.quality_by_device(read_points(spark, data_dir))
@@ -45,4 +63,4 @@ def stream_outlier_alerts(
     """Raise alerts over streams of all three signals, and return the stored alerts."""
     store = Store.scratch(spark)
     start_outlier_alerts(stream_points(spark, data_dir), store, min_bad_points=min_bad_points).awaitTermination()
-    return store.table("outlier_alerts").read().drop("month")
+    return store.table("outlier_alerts").read().drop("day")

@@ -33,6 +33,17 @@ calendar AS (
 SELECT user_id, field, day, coalesce(n, 0) AS n FROM calendar LEFT JOIN counts USING (user_id, field, day)
 """
 
+PUBLISH_OUTLIER_REPORT = f"""
+WITH panels(panel, user_id, day, n_rr, n_x, n_y, n_z) AS (
+    SELECT 'summary', user_id, NULL::DATE, * EXCLUDE (user_id) FROM ({OUTLIER_SUMMARY})
+    UNION ALL
+    SELECT if(field = 'rr_ms', 'rri', field[3:]), user_id, day, max(n) FILTER (field = 'rr_ms'),
+        max(n) FILTER (field[1] = 'x'), max(n) FILTER (field[1] = 'y'), max(n) FILTER (field[1] = 'z')
+    FROM ({OUTLIERS_BY_DAY}) GROUP BY ALL
+)
+SELECT panel, row_number() OVER (PARTITION BY panel ORDER BY user_id DESC, day) AS row_no, * EXCLUDE (panel) FROM panels
+"""
+
 SIGNAL_QUALITY_BY_DEVICE = f"""
 WITH {READINGS}
 SELECT device_address, field, count(*) AS n_points, count(DISTINCT user_id) AS n_users,

@@ -2,8 +2,10 @@
 
 import re
 import uuid
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -33,14 +35,6 @@ def decode_uri(uri: Column | str) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
-def listed_paths(files: DataFrame) -> DataFrame:
-    """The ``path`` of each file that a reader found: ``inputFiles`` without a trip through Python."""
-    spark = files.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
-    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listed.toDF(), spark).select(decode_uri("value").alias("path"))
-
-
 class Folder:
     """A location on any file system that the session's Hadoop configuration can reach."""
 
@@ -52,6 +46,12 @@ class Folder:
     def _child(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 
+    def in_arrow(self) -> tuple[FileSystem, str]:
+        """The same location for Python code in tasks. A path without a scheme is on Spark's default file system."""
+        uri = self._fs.makeQualified(self._new_path(self.path)).toUri()
+        scheme = re.sub(r"\As3[an]\Z", "s3", uri.getScheme())
+        return FileSystem.from_uri(f"{scheme}://{uri.getAuthority() or ''}{quote(uri.getPath())}")
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

@@ -1,45 +1,67 @@
 """Read a folder of uploaded files as rows of file_name, received_at and body.
 
-Names that begin with a dot or an underscore are hidden from Spark, so an uploader can use them
-for files that it is still writing. Hadoop can't read a name with a colon in it.
+Every file counts, whatever its name or size, so an uploader has to write it elsewhere and move it in.
+Files may lie in the inbox itself or in arrival folders, say one per hour. When no more will come to an
+arrival folder, the uploader makes an empty folder named ``_sealed`` in it. Once a run has consumed a
+sealed folder, no later run lists it.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import fnmatch
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseloom.runtime import parallelism
-from pulseloom.sources.files import escape_glob, file_stream, listed_paths
+from pulseloom.runtime import materialize, parallelism
+from pulseloom.schemas import SCHEMAS
+from pulseloom.sources.raw_files import RawFolder, expand_rows
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+SEAL = "_sealed"
 
 
-def read_inbox(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """One row per file whose name matches the glob pattern.
+@dataclass(frozen=True)
+class Listing:
+    """``files`` has ``file_name``, ``received_at`` and ``path``. ``sealed`` has the ``path`` of each complete folder."""
+
+    files: DataFrame
+    sealed: DataFrame
 
-    Spark lists empty files but never scans them, so they are taken from the listing. It doesn't
-    say when they arrived, and their ``received_at`` is null.
-    """
-    reader = spark.read.format("binaryFile").schema(_BINARY_FILE).option("pathGlobFilter", pattern)
-    files = reader.load(escape_glob(folder))
-    # Left alone, Spark would start a task for every 32 of these small files.
-    uploads = _as_uploads(files).coalesce(parallelism(spark))
-    empty = listed_paths(files).select(_file_name()).join(uploads, "file_name", "left_anti")
-    return uploads.unionByName(empty.withColumn("body", F.lit("")), allowMissingColumns=True)
+
+def read_inbox(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """One row per file whose name matches the glob pattern."""
+    return read_bodies(list_inbox(spark, folder).files, folder, pattern)
 
 
-def stream_inbox(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The folder's non-empty files as they arrive."""
-    reader = file_stream(spark).format("binaryFile").schema(_BINARY_FILE).option("pathGlobFilter", pattern)
-    return _as_uploads(reader.load(escape_glob(folder)))
+def list_inbox(spark: SparkSession, folder: str, skipped_folders: DataFrame | None = None) -> Listing:
+    """The files outside the arrival folders whose ``path`` is given. Of files with one name the first by path counts."""
+    inbox = RawFolder(spark, folder)
+    entries = materialize(inbox.top_level())
+    arrivals = entries.where("is_folder")
+    if skipped_folders is not None:
+        arrivals = arrivals.join(skipped_folders, "path", "left_anti")
+    # Seals are looked for first, so that the listing of a sealed folder can't miss a late file.
+    sealed = materialize(inbox.having_subfolder(arrivals, SEAL))
+    first = F.min(F.struct("path", F.col("modified_at").alias("received_at"))).alias("first")
+    files = entries.where("NOT is_folder").union(inbox.files_below(arrivals))
+    named = files.groupBy(F.substring_index("path", "/", -1).alias("file_name")).agg(first)
+    return Listing(materialize(named.select("file_name", "first.*")), sealed)
 
 
-def _file_name() -> Column:
-    return F.substring_index("path", "/", -1).alias("file_name")
+def read_bodies(files: DataFrame, folder: str, pattern: str = "*") -> DataFrame:
+    """Open listed files. One that can't be opened has a null body, and bytes that aren't UTF-8 are kept as they are."""
+    inbox = RawFolder(files.sparkSession, folder)
+    file_system, root = inbox.file_system, inbox.root
 
+    def read(file: dict) -> Iterator[dict]:
+        if fnmatch.fnmatchcase(file["file_name"], pattern):
+            try:
+                with file_system.open_input_file(f"{root}/{file['path']}") as opened:
+                    file["body"] = opened.read()
+            except OSError:
+                file["body"] = None
+            yield file
 
-def _as_uploads(files: DataFrame) -> DataFrame:
-    return files.select(
-        _file_name(),
-        F.col("modificationTime").alias("received_at"),
-        F.col("content").cast("string").alias("body"),
-    )
+    spread = files.repartition(parallelism(files.sparkSession), "file_name")
+    uploads = expand_rows(spread, read, SCHEMAS["uploads"].replace("body string", "body binary"))
+    return uploads.withColumn("body", F.col("body").cast("string"))

@@ -3,18 +3,12 @@
 from pyspark.sql import DataFrame
 
 from pulseloom.functions.times import utc_day
-from pulseloom.operators.frames import distinct_days
 from pulseloom.operators.points import on_days
 from pulseloom.sources.table import Table
 
 PointSource = Table | DataFrame
 
 
-def all_of(source: PointSource) -> DataFrame:
-    """Every point of the source."""
-    return source.read() if isinstance(source, Table) else source
-
-
 def points_around(source: PointSource, places: DataFrame) -> DataFrame:
     """At least the points that share their user and day with one of the ``(user_id, ts)`` rows.
 
@@ -23,4 +17,4 @@ def points_around(source: PointSource, places: DataFrame) -> DataFrame:
     """
     if isinstance(source, Table):
         return source.read_around(places)
-    return on_days(source, distinct_days(places, utc_day("ts")))
+    return on_days(source, [day for (day,) in places.select(utc_day("ts")).distinct().collect()])

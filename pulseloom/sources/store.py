@@ -21,16 +21,14 @@ _ENERGY = Layout(
     "user_id string, minute_start timestamp, bucket_end timestamp, n_diffs bigint, energy double",
     dated_by="minute_start",
     key=("user_id", "bucket_end"),
-    period="month",
 )
 _BAD_POINTS = Layout(
     f"signal string, {SENSOR_TAGS}, minute_start timestamp, n_bad bigint, first_ts_ns bigint, last_ts_ns bigint",
     dated_by="minute_start",
     key=(*SENSOR, "signal", "minute_start"),
-    period="month",
 )
 
-# Raw data is partitioned by day. Aggregates are hundreds of times smaller and go by month.
+# Tables are partitioned by day, so that a batch reads little beyond its own days. A few sparse ones go by month.
 LAYOUTS = {
     **{signal.table: Layout(f"{point_schema(signal)}, {_ORIGIN}", "ts", POINT_KEY) for signal in SIGNALS},
     "ledger": Layout(
@@ -41,6 +39,7 @@ LAYOUTS = {
     "quarantine": Layout(f"{_FILE}, body string, reason string", "received_at", ("file_name",)),
     "archive": Layout(f"{_FILE}, body string", "received_at", ("file_name",)),
     "files_in_flight": Layout("file_name string, run_at timestamp", "run_at", ("file_name",)),
+    "consumed_folders": Layout("inbox string, path string, run_at timestamp", "run_at", ("inbox", "path"), "month"),
     "rri_files": Layout(
         f"{SENSOR_TAGS}, file_name string, run_at timestamp, lines array<string>", "run_at", ("user_id", "file_name")
     ),
@@ -48,20 +47,23 @@ LAYOUTS = {
     "energy_5s": _ENERGY,
     "energy_1min": _ENERGY,
     "energy_progress": Layout("user_id string, written_until timestamp", "written_until", ("user_id",), "month"),
-    "daily_counts": Layout(
-        "user_id string, day date, field string, n bigint", "day", ("user_id", "day", "field"), "month"
-    ),
+    "daily_counts": Layout("user_id string, day date, field string, n bigint", "day", ("user_id", "day", "field")),
     "bad_point_counts": _BAD_POINTS,
     "outlier_alerts": _BAD_POINTS,
     "rri_sessions": Layout(
-        f"{SENSOR_TAGS}, start_ts timestamp, end_ts timestamp, n_beats bigint, total_rr_ms double",
-        dated_by="end_ts",
+        f"{SENSOR_TAGS}, start_ts timestamp, end_ts timestamp, n_beats bigint, total_rr_ms double, filed_under date",
+        dated_by="filed_under",
         key=(*SENSOR, "start_ts"),
+    ),
+    "ingest_logs": Layout(f"{LOG_LINE}, {_PARSED_LOG}, run_no int", "read_at", LINE_KEY),
+    "log_progress": Layout(
+        "host string, log_path string, head binary, bytes_read bigint, lines_read bigint, run_no int, read_at timestamp",
+        dated_by="read_at",
+        key=("host", "log_path", "run_no"),
         period="month",
     ),
-    "ingest_logs": Layout(f"{LOG_LINE}, {_PARSED_LOG}", "read_at", LINE_KEY),
-    "confirmations": Layout(f"host string, {_BATCH}", "ts", ("host", "data_type", "n_points", "ts"), "month"),
-    "unconfirmed_inputs": Layout(f"{LOG_LINE}, {_BATCH}", "ts", LINE_KEY, "month"),
+    "confirmations": Layout(f"host string, {_BATCH}", "ts", ("host", "data_type", "n_points", "ts")),
+    "unconfirmed_inputs": Layout(f"{LOG_LINE}, {_BATCH}", "ts", LINE_KEY),
     "beat_events": Layout(f"{SCHEMAS['beat_events']}, index_name string", "ts", folder_by=("index_name",)),
     "container_logs": Layout(
         f"{LOG_LINE}, container_id string, parse_ok boolean, ts timestamp, stream_name string, message string, "
@@ -85,7 +87,7 @@ class Store:
     """A root folder of tables.
 
     ``shards`` splits every day or month by user, host or container, so that one late upload
-    rewrites a shard and not a whole day. Choose it to keep a day's shard near a gigabyte.
+    opens the files of a shard and not of a whole day. Keep a day's shard near a gigabyte.
     """
 
     spark: SparkSession

@@ -5,7 +5,8 @@ moving in the new. Here every write goes to a new folder, and a small version fi
 says which folders now hold each partition. A stopped job therefore changes nothing, and a
 DataFrame that was read earlier stays valid, also when Spark has to compute it again.
 
-A table takes one writer at a time.
+A change rewrites only the files that hold a row which it replaces. Files are sorted by key and bounded
+in size, so the cost of a write follows the batch and not the table. A table takes one writer at a time.
 """
 
 from collections.abc import Callable, Collection, Sequence
@@ -15,15 +16,16 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from pulseloom.functions.times import bucket_start, is_among, utc_day
 from pulseloom.runtime import broadcast_if_small, materialize, total_bytes
-from pulseloom.sources.files import Folder, escape_glob
-from pulseloom.sources.versions import Load, Version
+from pulseloom.sources.files import Folder, decode_uri, escape_glob
+from pulseloom.sources.versions import Load, Version, written_for
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FILE_SPAN = timedelta(minutes=10)
+_MAX_FILE_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -56,24 +58,31 @@ class Table:
         self._unwritten = Version(shards if layout.key else 1)
 
     def is_empty(self) -> bool:
-        return not self._current().writes
+        return not self.current().writes
+
+    def current(self) -> Version:
+        """The table's state: its number, the loads that it includes and when it was made."""
+        return Version.latest(self._folder) or self._unwritten
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows with their ``day`` or ``month``; if days are given, only their partitions."""
-        version = self._current()
-        return self._scan(version, version.writes if days is None else self._partitions_of(days, version))
+        version = self.current()
+        return self._scan(version.paths(version.writes if days is None else self._partitions_of(days, version)))
+
+    def read_since(self, number: int) -> DataFrame:
+        """The rows of the files written after the version with this number: all that are new, and their neighbours."""
+        version = self.current()
+        return self._scan([path for path in version.paths(version.writes) if written_for(path) > number])
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions into which the given rows would fall."""
-        version = self._current()
-        partitions, _ = self._locate(rows, version)
-        return self._scan(version, partitions)
+        """At least the stored rows that share their partition and their key's first column with a given row."""
+        return self._around(rows, self.current())[0].drop("_file")
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add rows without rewriting any, unless this load was applied before."""
-        version = self._current()
+        version = self.current()
         if not version.includes(load):
-            self._write(version, rows, (), load)
+            self._write(version, rows, load=load)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Of rows with distinct keys, append those whose key isn't stored yet."""
@@ -85,60 +94,62 @@ class Table:
     def upsert(self, rows: DataFrame) -> None:
         """Add rows with distinct keys; each replaces a stored row with its key whole.
 
-        Only partitions that hold one of the keys are rewritten. The others are appended to.
+        Only the files that hold one of the keys are rewritten.
         """
-        version = self._current()
+        version = self.current()
         rows = materialize(rows) if version.writes else rows
-        self._exchange(version, *self._collisions(rows, version), rows)
+        self._exchange(version, *self._collisions(rows, version, self.layout.key), rows)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load: Load | None = None) -> None:
         """Like ``upsert``, but ``combine`` makes one row of each key's stored and new rows."""
-        version = self._current()
+        version = self.current()
         if version.includes(load):
             return
         rows = materialize(combine(rows)) if version.writes else combine(rows)
-        partitions, keys = self._collisions(rows, version)
-        if partitions:
-            rows = combine(self._stack(self._scan(version, partitions).join(keys, keys.columns, "left_semi"), rows))
-        self._exchange(version, partitions, keys, rows, load)
+        files, keys = self._collisions(rows, version, self.layout.key)
+        if files:
+            rows = combine(self._stack(self._scan(files).join(keys, keys.columns, "left_semi"), rows))
+        self._exchange(version, files, keys, rows, load)
 
     def replace(self, scope: DataFrame, on: Sequence[str], rows: DataFrame, load: Load | None = None) -> None:
         """Drop the stored rows that match ``scope`` on the given columns, and add ``rows``.
 
         ``scope`` also needs the dating column and the key's first column, to find its partitions.
         """
-        version = self._current()
+        version = self.current()
         if not version.includes(load):
-            self._exchange(version, *self._locate(scope, version, on), rows, load)
+            self._exchange(version, *self._collisions(scope, version, on), rows, load)
 
     def replace_days(self, days: Collection[date], rows: DataFrame) -> None:
         """Put ``rows`` in the place of all that is stored for the given days."""
-        version = self._current()
-        partitions = self._partitions_of(days, version)
-        kept = self._scan(version, partitions).where(~is_among(self._day(), days))
-        self._write(version, self._stack(kept, rows), partitions)
+        version = self.current()
+        paths = version.paths(self._partitions_of(days, version))
+        self._write(version, self._stack(self._scan(paths).where(~is_among(self._day(), days)), rows), paths)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, load: Load | None = None) -> None:
         """Put ``rows`` in the place of all that is stored."""
-        version = self._current()
-        self._write(version, rows, version.writes)
+        version = self.current()
+        self._write(version, rows, version.paths(version.writes), load=load)
+
+    def clear(self) -> None:
+        """Make the table empty."""
+        version = self.current()
+        if version.writes:
+            version.following(set(version.paths(version.writes)), (), None).publish(self._folder)
 
     def compact(self) -> None:
         """Rewrite the partitions that several writes have added to, so that reads open fewer files."""
-        version = self._current()
-        scattered = {partition for partition, writes in version.writes.items() if len(writes) > 1}
-        if scattered:
-            self._write(version, self._scan(version, scattered), scattered)
+        version = self.current()
+        scattered = [partition for partition, writes in version.writes.items() if len(writes) > 1 or "/" in writes[0]]
+        if paths := version.paths(scattered):
+            self._write(version, self._scan(paths), paths)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version doesn't use, for a retention policy to expire."""
-        version = self._current()
+        version = self.current()
         found = self._folder.find(f"write=*/{self._partition_glob(version)}")
         return [f"{self._folder.path}/{folder}" for folder in found if version.supersedes(folder)]
 
-    def _current(self) -> Version:
-        return Version.latest(self._folder) or self._unwritten
-
     def _day(self) -> Column:
         name = self.layout.dated_by
         return F.col(name) if self._schema[name].dataType == DateType() else utc_day(name)
@@ -158,28 +169,41 @@ class Table:
         wanted = {f"{period}={day if period == 'day' else day.replace(day=1)}" for day in days}
         return {partition for partition in version.writes if partition.split("/")[0] in wanted}
 
-    def _locate(self, rows: DataFrame, version: Version, on: Sequence[str] = ()) -> tuple[set[str], DataFrame]:
-        """The stored partitions into which the rows fall, and their columns ``on``, sized for a join."""
-        keys = rows.select(*on)
+    def _around(self, rows: DataFrame, version: Version, sized: Sequence[str] = ()) -> tuple[DataFrame, int | None]:
+        """Stored rows near the given ones, with their ``_file``, and the bytes of the given rows' ``sized`` columns.
+
+        The size is None if nothing is stored nearby. The range of the key's first column reaches the scan,
+        which then skips the other users, hosts or containers.
+        """
         if not version.writes:
-            return set(), keys
-        columns = self._partition_columns(version)
-        sized = rows.withColumns(columns).groupBy(*columns).agg(total_bytes(on).alias("n_bytes"))
-        found = sized.withColumns({name: F.col(name).cast("string") for name in columns}).collect()
+            return self._scan([], with_files=True), None
+        columns, owner = self._partition_columns(version), F.col(self.layout.key[0])
+        summary = rows.withColumns(columns).groupBy(*columns).agg(
+            total_bytes(sized).alias("n_bytes"), F.min(owner).alias("least"), F.max(owner).alias("greatest")
+        )
+        found = summary.withColumns({name: F.col(name).cast("string") for name in columns}).dropna(subset="least").collect()
         names = ("/".join(f"{name}={row[name] or _NULL_PARTITION}" for name in columns) for row in found)
-        return version.writes.keys() & names, broadcast_if_small(keys, sum(row.n_bytes for row in found))
+        paths = version.paths(version.writes.keys() & names)
+        stored = self._scan(paths, with_files=True)
+        if not paths:
+            return stored, None
+        in_range = owner.between(min(row.least for row in found), max(row.greatest for row in found))
+        return stored.where(in_range), sum(row.n_bytes for row in found)
 
-    def _collisions(self, rows: DataFrame, version: Version) -> tuple[set[str], DataFrame]:
-        """The rows' keys that are stored already, and their partitions.
+    def _collisions(self, rows: DataFrame, version: Version, on: Sequence[str]) -> tuple[list[str], DataFrame]:
+        """The files with stored rows that match the given ones on some columns, and those columns, sized for a join.
 
-        Most keys are new, so even for a large batch these are often few enough to broadcast.
+        Most keys are new, so even for a large batch the matches are often few enough to broadcast.
         """
-        key = list(self.layout.key)
-        partitions, keys = self._locate(rows, version, key)
-        if not partitions:
-            return partitions, keys
-        stored = self._scan(version, partitions).select(*dict.fromkeys([*key, self.layout.dated_by]))
-        return self._locate(materialize(stored.join(keys, key, "left_semi")), version, key)
+        stored, n_bytes = self._around(rows, version, on)
+        if n_bytes is None:
+            return [], stored.select(*on)
+        matching = stored.select(*on, "_file").join(broadcast_if_small(rows.select(*on), n_bytes), list(on), "left_semi")
+        matches = materialize(matching)
+        depth = self._partition_glob(version).count("/") + 3
+        by_file = matches.groupBy("_file").agg(total_bytes(on).alias("n_bytes"))
+        sizes = dict(by_file.select(decode_uri(F.substring_index("_file", "/", -depth)), "n_bytes").collect())
+        return sorted(sizes), broadcast_if_small(matches.select(*on), sum(sizes.values()))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         given = set(rows.columns)
@@ -189,20 +213,27 @@ class Table:
     def _stack(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         return self._conform(stored).union(self._conform(rows))
 
-    def _scan(self, version: Version, partitions: Collection[str]) -> DataFrame:
-        root, period = self._folder.path, self.layout.period
-        folders = [f"{root}/{write}/{part}" for part in sorted(partitions) for write in version.writes[part]]
-        if not folders:
-            return self._conform(self.spark.range(1).limit(0)).withColumn(period, F.lit(None).cast("date"))
-        reader = self.spark.read.schema(f"{self.layout.schema}, {period} date").option("basePath", root)
-        return reader.parquet(*map(escape_glob, folders)).select(*self._schema.names, period)
+    def _scan(self, paths: Sequence[str], with_files: bool = False) -> DataFrame:
+        root, schema = self._folder.path, self._schema
+        if self.layout.period not in schema.names:
+            schema = StructType([*schema, StructField(self.layout.period, DateType())])
+        if paths:
+            reader = self.spark.read.schema(schema).option("basePath", root)
+            rows = reader.parquet(*(escape_glob(f"{root}/{path}") for path in paths))
+        else:
+            rows = self.spark.range(1).limit(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in schema))
+        file = F.col("_metadata.file_path") if paths else F.lit("")
+        return rows.select(*schema.names, *([file.alias("_file")] if with_files else []))
 
     def _exchange(
-        self, version: Version, partitions: set[str], dropped: DataFrame, rows: DataFrame, load: Load | None = None
+        self, version: Version, files: Sequence[str], dropped: DataFrame, rows: DataFrame, load: Load | None = None
     ) -> None:
-        if partitions:
-            rows = self._stack(self._scan(version, partitions).join(dropped, dropped.columns, "left_anti"), rows)
-        self._write(version, rows, partitions, load)
+        """Rewrite some files without the dropped rows, and add others. The files beside them stay."""
+        if files:
+            rows = self._stack(self._scan(files).join(dropped, dropped.columns, "left_anti"), rows)
+        whole_folders = {file.rpartition("/")[0] for file in files} & set(version.paths(version.writes))
+        beside = {file for folder in whole_folders for file in self._folder.find(f"{folder}/*.parquet")} - set(files)
+        self._write(version, rows, [*whole_folders, *files], sorted(beside), load)
 
     def _arrange(self, rows: DataFrame, levels: Sequence[str]) -> DataFrame:
         """Share rows out so that a small partition gets few files and a hot one many tasks.
@@ -211,16 +242,24 @@ class Table:
         all be alike, which only adaptive rebalancing can split.
         """
         if self.layout.key:
-            order = [*levels, *self.layout.key]
+            order = list(dict.fromkeys([*levels, *self.layout.key]))
             return rows.repartitionByRange(*order).sortWithinPartitions(*order)
         timed = rows.withColumn("_span", bucket_start(self.layout.dated_by, _FILE_SPAN))
         return timed.hint("rebalance", *levels, "_span").drop("_span")
 
-    def _write(self, version: Version, rows: DataFrame, replaced: Collection[str], load: Load | None = None) -> None:
+    def _write(
+        self,
+        version: Version,
+        rows: DataFrame,
+        dropped: Collection[str] = (),
+        kept: Collection[str] = (),
+        load: Load | None = None,
+    ) -> None:
         write = version.new_write()
         columns = self._partition_columns(version)
         levels = [*columns, *self.layout.folder_by]
         arranged = self._arrange(self._conform(rows).withColumns(columns), levels)
-        arranged.write.partitionBy(*levels).parquet(f"{self._folder.path}/{write}")
+        writer = arranged.write.option("maxRecordsPerFile", _MAX_FILE_ROWS).partitionBy(*levels)
+        writer.parquet(f"{self._folder.path}/{write}")
         written = self._folder.find(f"{write}/{self._partition_glob(version)}")
-        version.following(replaced, written, load).publish(self._folder)
+        version.following(set(dropped), [*kept, *written], load).publish(self._folder)

@@ -1,6 +1,7 @@
 """The small JSON file that says which folders make up a table."""
 
 import json
+import time
 import uuid
 from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field
@@ -21,7 +22,8 @@ class Load:
 class Version:
     """One state of a table, whose data lies in folders named ``<write>/<partition>``.
 
-    writes: for each partition, the writes that hold its rows.
+    writes: for each partition, the writes that hold its rows. Where some files of a write have been
+        replaced, the others are listed as ``<write>/<file>``.
     loads: for each source, the number of the last batch that is included.
     """
 
@@ -29,6 +31,7 @@ class Version:
     number: int = 0
     writes: dict[str, list[str]] = field(default_factory=dict)
     loads: dict[str, int] = field(default_factory=dict)
+    made_at: float = 0.0
 
     @classmethod
     def latest(cls, table: Folder) -> Self | None:
@@ -53,19 +56,31 @@ class Version:
         """An unused folder name for the data of the next version."""
         return f"write={self.number + 1}_{uuid.uuid4().hex[:12]}"
 
-    def following(self, replaced: Collection[str], new_folders: Iterable[str], load: Load | None) -> "Version":
-        """The next version: without the replaced partitions' rows, and with the new folders."""
-        writes = {partition: list(held) for partition, held in self.writes.items() if partition not in replaced}
-        for folder in new_folders:
-            write, partition = folder.split("/", 1)
-            writes.setdefault(partition, []).append(write)
-        return Version(self.shards, self.number + 1, writes, self.loads | ({load.source: load.number} if load else {}))
+    def paths(self, partitions: Iterable[str]) -> list[str]:
+        """The folders and files that hold the given partitions, relative to the table."""
+        held = ((partition, *each.partition("/")) for partition in sorted(partitions) for each in self.writes[partition])
+        return [f"{write}/{partition}{slash}{file}" for partition, write, slash, file in held]
+
+    def following(self, dropped: Collection[str], added: Iterable[str], load: Load | None) -> "Version":
+        """The next version, without some of the paths and with others."""
+        writes: dict[str, list[str]] = {}
+        for path in [*(path for path in self.paths(self.writes) if path not in dropped), *added]:
+            write, *levels = path.split("/")
+            file = f"/{levels.pop()}" if path.endswith(".parquet") else ""
+            writes.setdefault("/".join(levels), []).append(write + file)
+        loads = self.loads | ({load.source: load.number} if load else {})
+        return Version(self.shards, self.number + 1, writes, loads, time.time())
 
     def supersedes(self, folder: str) -> bool:
         """Whether a folder is of no more use. One that a running job is writing may still be."""
         write, partition = folder.split("/", 1)
-        meant_for = int(write.removeprefix("write=").split("_")[0])
-        return meant_for <= self.number and write not in self.writes.get(partition, ())
+        in_use = {each.partition("/")[0] for each in self.writes.get(partition, ())}
+        return written_for(folder) <= self.number and write not in in_use
+
+
+def written_for(path: str) -> int:
+    """The number of the version that a folder or file was written for."""
+    return int(path.removeprefix("write=").split("_")[0])
 
 
 def _file_name(number: int) -> str:

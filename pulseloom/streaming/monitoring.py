@@ -1,18 +1,29 @@
 """Streams over the platform's own logs and metrics."""
 
+import hashlib
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulseloom.functions.times import is_among, shifted, utc_day
+from pulseloom.functions.times import MINUTE, bucket_start
 from pulseloom.operators.container_metrics import SLIDING_WINDOW, cpu_readings, sliding_cpu
-from pulseloom.operators.frames import distinct_days
-from pulseloom.operators.ingest_logs import CONFIRM_WITHIN, INPUT, OUTPUT, batch_entries, parse_lines, unconfirmed
+from pulseloom.operators.ingest_logs import (
+    BATCH_KEY,
+    CONFIRM_WITHIN,
+    INPUT,
+    OUTPUT,
+    batch_entries,
+    parse_lines,
+    unconfirmed,
+)
 from pulseloom.operators.log_routing import merge_inputs, route_container_events, route_ingestion_logs
-from pulseloom.runtime import for_each, materialize
+from pulseloom.operators.series import SLICE, overlapping_slices
+from pulseloom.runtime import broadcast_if_small, for_each, materialize
 from pulseloom.schemas import LINE_KEY
+from pulseloom.sources.log_files import stream_shipped_events
 from pulseloom.sources.store import Store
 from pulseloom.sources.table import Table
 from pulseloom.sources.versions import Load
@@ -36,6 +47,19 @@ def start_log_routing(
     return start_stream("log_routing", merge_inputs(lines, shipped), store, apply_batch, every)
 
 
+def start_event_loading(folder: str, store: Store, every: timedelta | None = None) -> StreamingQuery:
+    """Store the events of each file that lands in a folder once. The stream's checkpoint knows the loaded files."""
+    ingest_logs, container_events = store.table("ingest_logs"), store.table("beat_events")
+
+    def apply_batch(events: DataFrame, load: Load) -> None:
+        logs = route_ingestion_logs(events.withColumns(dict.fromkeys(LINE_KEY, F.lit(None)))).drop(*LINE_KEY)
+        routed = {ingest_logs: logs, container_events: route_container_events(events)}
+        for_each(store.spark, routed, lambda table: table.append(routed[table], load))
+
+    name = f"events_{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
+    return start_stream(name, stream_shipped_events(store.spark, folder), store, apply_batch, every)
+
+
 def _without_repeats(logs: DataFrame, stored: Table) -> DataFrame:
     """Drop the file lines that were read before, in this batch or an earlier one."""
     from_file = F.col("log_path").isNotNull()
@@ -52,8 +76,7 @@ def start_cpu_usage(
     def apply_batch(batch: DataFrame, _: Load) -> None:
         arrived = materialize(batch.distinct())
         readings.insert_new(arrived)
-        days = distinct_days(arrived, utc_day(shifted("ts", -length)), utc_day(shifted("ts", length)))
-        windows = sliding_cpu(readings.read(days), length)
+        windows = sliding_cpu(_stored_near(readings, arrived, ["container_id"], length), length)
         usage.upsert(windows.join(sliding_cpu(arrived, length), list(usage.layout.key), "left_semi"))
 
     return start_stream("cpu_usage", cpu_readings(events).select(*readings.layout.key), store, apply_batch, every)
@@ -71,9 +94,16 @@ def start_unconfirmed_inputs(
         inputs, outputs = (entries.where(F.col("direction") == direction) for direction in (INPUT, OUTPUT))
         confirmations.insert_new(outputs.select(*confirmations.layout.key).distinct())
 
-        days = distinct_days(entries, utc_day(shifted("ts", -within)), utc_day(shifted("ts", within)))
-        earlier = waiting.read(days).where(is_among(utc_day("ts"), days))
-        candidates = earlier.select(*columns).union(inputs.select(*columns)).distinct()
-        waiting.replace_days(days, unconfirmed(candidates, confirmations.read(days), within))
+        earlier = _stored_near(waiting, outputs, BATCH_KEY, within)
+        judged = materialize(earlier.select(*columns).union(inputs.select(*columns)).distinct())
+        still_open = unconfirmed(judged, _stored_near(confirmations, judged, BATCH_KEY, within), within)
+        waiting.replace(judged, LINE_KEY, still_open)
 
     return start_stream("unconfirmed_inputs", lines, store, apply_batch, every)
+
+
+def _stored_near(table: Table, rows: DataFrame, keys: Sequence[str], reach: timedelta) -> DataFrame:
+    """The stored rows with the keys of one of the rows, in a minute within reach of its ``ts``."""
+    minutes = materialize(overlapping_slices(rows, reach, reach, MINUTE).select(*keys, SLICE).distinct())
+    stored = table.read_around(minutes.withColumnRenamed(SLICE, "ts")).withColumn(SLICE, bucket_start("ts", MINUTE))
+    return stored.join(broadcast_if_small(minutes), minutes.columns, "left_semi").drop(SLICE)

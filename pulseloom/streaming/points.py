@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulseloom.functions.times import shifted, utc_day
+from pulseloom.functions.times import DAY, shifted, utc_day
 from pulseloom.jobs.daily_counts import COUNT_KEY
 from pulseloom.jobs.energy import recompute_minutes
 from pulseloom.operators.beat_sessions import find_beat_sessions, join_sessions
@@ -20,6 +20,7 @@ from pulseloom.operators.rollups import count_fields_by_day
 from pulseloom.runtime import materialize
 from pulseloom.signals import ACM, SENSOR, Points, Signal
 from pulseloom.sources.store import Store
+from pulseloom.sources.table import Table
 from pulseloom.sources.versions import Load
 from pulseloom.streaming.runner import start_stream
 
@@ -93,23 +94,38 @@ def start_beat_sessions(
     def apply_batch(batch: DataFrame, load: Load) -> None:
         arrived = materialize(find_beat_sessions(batch, gap))
         if sessions.is_empty():
-            sessions.append(arrived, load)
+            sessions.append(_filed(arrived), load)
             return
-        nearby = materialize(_sessions_near(sessions.read(), arrived, gap))
-        sessions.replace(nearby, sessions.layout.key, join_sessions(union_all([nearby, arrived]), gap), load)
+        nearby = materialize(_sessions_near(sessions, arrived, gap))
+        sessions.replace(nearby, sessions.layout.key, _filed(join_sessions(union_all([nearby, arrived]), gap)), load)
 
     return start_stream("rri_sessions", rri, store, apply_batch, every)
 
 
-def _sessions_near(stored: DataFrame, arrived: DataFrame, gap: timedelta) -> DataFrame:
-    """The stored sessions within the time span in which their sensor has new ones."""
-    spans = arrived.groupBy(*SENSOR).agg(
-        shifted(F.min("start_ts"), -gap).alias("after"), shifted(F.max("end_ts"), gap).alias("until")
+def _filed(sessions: DataFrame) -> DataFrame:
+    """A session is filed under its last day, or under no day if it lasts longer than one.
+
+    Those that touch a moment are then found under two days and among the few long ones.
+    """
+    is_short = F.col("end_ts") <= shifted("start_ts", DAY)
+    return sessions.withColumn("filed_under", F.when(is_short, utc_day("end_ts")))
+
+
+def _sessions_near(stored: Table, arrived: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored sessions within the time span in which their sensor has new ones on about the same days."""
+    after, until = shifted("start_ts", -gap), shifted("end_ts", gap)
+    days = F.array_append(F.sequence(utc_day(after), utc_day(shifted(until, DAY))), F.lit(None).cast("date"))
+    spans = materialize(
+        arrived.withColumn("filed_under", F.explode(days))
+        .groupBy(*SENSOR, "filed_under")
+        .agg(F.min(after).alias("after"), F.max(until).alias("until"))
     )
-    first_month = spans.agg(F.trunc(utc_day(F.min("after")), "month")).first()[0]
+    # Unlike a null, a struct that holds one is equal to itself in a join.
+    place = F.struct("filed_under")
+    candidates = stored.read_around(spans)
     return (
-        stored.where(F.col("month") >= F.lit(first_month))
-        .join(spans, list(SENSOR))
+        candidates.withColumn("place", place)
+        .join(spans.withColumn("place", place).drop("filed_under"), [*SENSOR, "place"])
         .where((F.col("end_ts") > F.col("after")) & (F.col("start_ts") < F.col("until")))
-        .select(*arrived.columns)
+        .select(*candidates.columns)
     )

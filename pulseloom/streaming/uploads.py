@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulseloom.jobs.ingest import hold_files, record_outcomes
+from pulseloom.jobs.ingest import hold_files, pending_uploads, record_outcomes, unconsumed
 from pulseloom.operators.frames import keep_latest, recency, union_all
 from pulseloom.operators.hot_keys import look_up
 from pulseloom.operators.points import BEAT_SERIES, UPLOAD_ORDER, points_from_files
@@ -29,21 +29,35 @@ def start_ingestion(uploads: DataFrame, store: Store, every: timedelta | None =
 
     def apply_batch(batch: DataFrame, _: Load) -> None:
         # An upload that is delivered again has the same arrival, so only those days' entries are read.
-        pending = batch.join(store.table("ledger").read_around(batch), "file_name", "left_anti")
-        files = hold_files(validate(pending).withColumn("run_at", run_hour()))
-        now = datetime.now(UTC)
+        _ingest_by_hour(unconsumed(batch, store.table("ledger").read_around(batch)), store)
 
-        def store_points(signal: Signal) -> None:
-            if signal == RRI:
-                _revise_beats(good_files(files, RRI), store, now)
-                return
-            points = points_from_files(good_files(files, signal), signal).withColumn("written_at", F.lit(now))
-            store.points(signal).merge(points, partial(keep_latest, key=POINT_KEY, order=UPLOAD_ORDER))
+    return start_stream("ingestion", uploads, store, apply_batch, every)
 
-        for_each(store.spark, SIGNALS, store_points)
-        record_outcomes(files, store)
 
-    return start_stream("ingestion", uploads, store, apply_batch, every)
+def ingest_arrivals(inbox: str, store: Store) -> None:
+    """Consume a folder's new files as one batch of the stream would.
+
+    Spark's file stream passes over empty files and some names, so a live inbox is polled with this.
+    """
+    with pending_uploads(inbox, store) as pending:
+        _ingest_by_hour(pending, store)
+
+
+def _ingest_by_hour(pending: DataFrame, store: Store) -> None:
+    files = hold_files(validate(pending).withColumn("run_at", run_hour()))
+    if files.isEmpty():
+        return
+    now = datetime.now(UTC)
+
+    def store_points(signal: Signal) -> None:
+        if signal == RRI:
+            _revise_beats(good_files(files, RRI), store, now)
+            return
+        points = points_from_files(good_files(files, signal), signal).withColumn("written_at", F.lit(now))
+        store.points(signal).merge(points, partial(keep_latest, key=POINT_KEY, order=UPLOAD_ORDER))
+
+    for_each(store.spark, SIGNALS, store_points)
+    record_outcomes(files, store)
 
 
 def _revise_beats(arrived: DataFrame, store: Store, now: datetime) -> None:

@@ -172,6 +172,10 @@ def _shipped(random: Random) -> dict[str, list[dict]]:
         }
         for _ in range(1200)
     ]
+    events += [
+        event | {"metricset": "healthcheck", "metrics": {"failing_streak": random.choice([0, 0, 1, 2, 3, NAN, None])}}
+        for event in events[:400]
+    ]
     containers = [
         ("c1", "h1", "influxdb", "db:1", {"stage": "Prod"}),
         ("c2", "h1", "influxdb-backup", "db:1", {}),

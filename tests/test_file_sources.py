@@ -4,16 +4,24 @@ import json
 import os
 import time
 
+import pytest
+
+from pulseloom.functions.times import DAY
+from pulseloom.jobs.logs import follow_logs
 from pulseloom.plans.uploads import scan_envelopes
-from pulseloom.sources.inbox import read_inbox, stream_inbox
-from pulseloom.sources.log_files import read_log_lines, read_shipped_events, stream_log_lines
+from pulseloom.sources.inbox import list_inbox, read_bodies, read_inbox
+from pulseloom.sources.log_files import read_log_lines, read_shipped_events
+from pulseloom.streaming.monitoring import start_event_loading
+from pulseloom.streaming.uploads import ingest_arrivals
 from tests.building import MIDNIGHT, rows_of, settings
+from tests.stopping import stopped_after, stopped_before
 
 
-def test_an_inbox_gives_a_row_for_every_visible_file(spark, tmp_path):
+def test_an_inbox_gives_a_row_for_every_file(spark, tmp_path):
     assert read_inbox(spark, str(tmp_path)).count() == 0
     files = {"u1_RrInterval_1.json": '{\n "user": "ü"}', "u1_RrInterval_2.json": "", "a b+%41[1]": "x", "e%20 +": ""}
-    for name, text in (files | {".half-written": "{"}).items():
+    files |= {"_u_1.json": "{", ".u_1.json": "{", "u:1.json": "{", "x._COPYING_": "", "plain.gz": "text"}
+    for name, text in files.items():
         (tmp_path / name).write_text(text)
     assert rows_of(read_inbox(spark, str(tmp_path)), "file_name", "body") == sorted(files.items())
 
@@ -24,15 +32,22 @@ def test_an_inbox_gives_a_row_for_every_visible_file(spark, tmp_path):
     ]
 
 
-def test_a_file_that_is_moved_in_with_an_old_date_is_still_streamed(spark, tmp_path):
-    inbox, out = tmp_path / "inbox", str(tmp_path / "out")
+def test_a_listed_file_that_cannot_be_opened_keeps_its_row(spark, tmp_path):
+    (tmp_path / "a").write_text("{}")
+    listed = list_inbox(spark, str(tmp_path)).files
+    assert rows_of(read_bodies(listed, str(tmp_path / "elsewhere")), "file_name", "body") == [("a", None)]
+
+
+def test_a_watched_inbox_accounts_for_old_empty_and_binary_files(store, tmp_path):
+    inbox = tmp_path / "inbox"
     inbox.mkdir()
-    for name, age in {"recent": 0, "months old": 90 * 86_400}.items():
-        (inbox / name).write_text("{}")
+    for name, content, age in [("_recent", b"\xff\x00", 0), ("months old", b"", 90 * 86_400)]:
+        (inbox / name).write_bytes(content)
         os.utime(inbox / name, (time.time() - age,) * 2)
-        writer = stream_inbox(spark, str(inbox)).writeStream.trigger(availableNow=True)
-        writer.start(out, checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
-    assert rows_of(spark.read.parquet(out), "file_name") == [("months old",), ("recent",)]
+        ingest_arrivals(str(inbox), store)
+    outcomes = rows_of(store.table("ledger").read(), "file_name", "reason")
+    assert outcomes == [("_recent", "open_error"), ("months old", "open_error")]
+    assert rows_of(store.table("quarantine").read().selectExpr("binary(body) AS bytes")) == [(b"",), (b"\xff\x00",)]
 
 
 def test_lines_are_numbered_through_a_file_that_several_tasks_read(spark, tmp_path):
@@ -47,14 +62,45 @@ def test_lines_are_numbered_through_a_file_that_several_tasks_read(spark, tmp_pa
     assert set(rows_of(found, "host", "log_path")) == {("h", f"file:{tmp_path}/a +b/x-json.log")}
 
 
-def test_streamed_log_files_give_the_same_lines(spark, tmp_path):
-    logs, out = tmp_path / "logs", str(tmp_path / "out")
-    logs.mkdir()
-    (logs / "a-json.log").write_text("one\n\nthree\r\n\n")
-    (logs / "b-json.log").write_text("unfinished")
-    writer = stream_log_lines(spark, str(logs), "h").writeStream.trigger(availableNow=True)
-    writer.start(out, checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
-    assert rows_of(spark.read.parquet(out)) == rows_of(read_log_lines(spark, str(logs), "h"))
+@pytest.mark.parametrize("stop", [stopped_before, stopped_after])
+def test_appended_lines_are_stored_once_across_a_stop_and_midnight(store, tmp_path, stop):
+    log = tmp_path / "logs" / "a-json.log"
+    log.parent.mkdir()
+
+    def append_and_run(text, day):
+        with log.open("a", newline="") as file:
+            file.write(text)
+        follow_logs(str(log.parent), store, "h", MIDNIGHT + day * DAY, block_bytes=4)
+
+    append_and_run("one\n\nhalf", 0)
+    with stop(f"{store.root}/ingest_logs"):
+        append_and_run(" of a ünique line\r\n", 0)
+    append_and_run("one\n", 1)
+    append_and_run("", 2)
+    stored = rows_of(store.table("ingest_logs").read(), "line_no", "message")
+    assert stored == [(1, "one"), (2, ""), (3, "half of a ünique line\r"), (4, "one")]
+
+
+def test_a_rotated_log_is_read_from_its_beginning(store, tmp_path):
+    log = tmp_path / "logs" / "h" / "a-json.log"
+    log.parent.mkdir(parents=True)
+    for text in ("old\n", "new and longer\n"):
+        log.write_text(text)
+        follow_logs(str(tmp_path / "logs"), store)
+    stored = rows_of(store.table("ingest_logs").read(), "line_no", "run_no", "host", "log_path", "message")
+    assert stored == [(1, 1, "h", "a-json.log", "old"), (2, 2, "h", "a-json.log", "new and longer")]
+
+
+def test_a_folder_of_events_that_has_grown_doubles_nothing(store, tmp_path):
+    events = tmp_path / "events"
+    events.mkdir()
+    for name, age in {"recent": 0, "months old": 90 * 86_400}.items():
+        lines = [{"ts": "2024-01-30T00:00:00", "message": name, "event_type": kind} for kind in (None, "personal_logs")]
+        (events / name).write_text("\n".join(map(json.dumps, lines)))
+        os.utime(events / name, (time.time() - age,) * 2)
+        start_event_loading(str(events), store).awaitTermination()
+    for table in ("beat_events", "ingest_logs"):
+        assert rows_of(store.table(table).read(), "message") == [("months old",), ("recent",)]
 
 
 def test_shipped_events_are_dated_in_utc_and_unreadable_ones_keep_their_text(spark, tmp_path):

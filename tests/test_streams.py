@@ -111,6 +111,15 @@ def test_a_running_stream_joins_two_sessions_across_the_turn_of_a_month(spark, s
         stream.stop()
 
 
+def test_a_late_beat_finds_a_session_that_ends_days_later(spark, store, tmp_path):
+    for hours in (range(0, 100, 2), [1, -30]):
+        beats = [point(RRI, T0 + hour * 3600 * SECOND_NS, 800) for hour in hours]
+        deliver(tmp_path, RRI.table, arrow_table(RRI.table, beats))
+        stream = stream_table(spark, str(tmp_path), RRI.table)
+        start_beat_sessions(stream, store, gap=timedelta(hours=3)).awaitTermination()
+    assert rows_of(store.table("rri_sessions").read(), "n_beats") == [(1,), (51,)]
+
+
 def test_a_log_line_with_an_absurd_year_does_not_stop_the_watch(spark, store, tmp_path):
     stated = ["Jan 1 0000, 0:0:0", "Jan 1 0001, 0:0:0", "Dec 31 9999, 23:59:59"]
     for number, direction in enumerate(["input", "output"]):
