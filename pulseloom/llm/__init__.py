@@ -3,10 +3,3 @@
 Operators read ``doc_id`` and ``text`` (and ``lang`` or ``source`` where they say so) and ignore all
 other columns, so no name can clash. A null text counts as empty.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they run, so executors needn't have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

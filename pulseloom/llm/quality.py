@@ -21,7 +21,7 @@ from pulseloom.llm.labelled import SampleBound, sample_labelled
 
 MIN_SCORE = 0.3
 
-_WORD_TERMS, _SHAPE_TERMS, _RECURRENCE_TERMS, _LENGTH_TERMS = 1024, 256, 16, 16
+_WORD_TERMS, _SHAPE_TERMS, _RECURRENCE_TERMS, _LENGTH_TERMS = 512, 256, 16, 16
 _N_TERMS = _WORD_TERMS + _SHAPE_TERMS + _RECURRENCE_TERMS + _LENGTH_TERMS
 _SHAPE_RULES = {r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+": "a", r"[\p{Lu}\p{Lt}]+": "A", r"\p{N}+": "0"}
 
