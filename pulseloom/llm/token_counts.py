@@ -10,11 +10,12 @@ token that ends at a place can follow the last token of the prefix before it, an
 Store the table once, and any budget or truncation question is a lookup. Nothing is shuffled.
 """
 
-import re
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,8 +24,16 @@ from pulseloom.llm.arrays import text_slices
 from pulseloom.llm.corpus import texts_of
 from pulseloom.llm.tokenizing import MEMO_SLICE_BYTES, ChunkMemo, read_tokenizer
 
+# How byte-level tokenizers split a text into words, and the characters after Latin, Greek and Cyrillic.
+_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_BEYOND_OLD_ALPHABETS = regex.compile(r"[^\x00-\u052f]")
+
+_WORD_START = -1
 _MAX_REMEMBERED_PAIRS = 500_000
 
+# Makes one number of two token ids. It is odd, so that both ids take part in a dictionary's choice of slot.
+_PAIR_BASE = 10_000_019
+
 
 def count_prefix_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """``doc_id``, ``text`` and ``prefix_tokens``, whose n-th element counts the tokens of the first n characters.
@@ -73,25 +82,33 @@ def _running_totals(increments: np.ndarray, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(offsets.astype(np.int32), totals[1:] - np.repeat(totals[offsets[:-1]], np.diff(offsets)))
 
 
+def _byte_alphabet() -> str:
+    """The letter that a byte-level vocabulary writes for each byte. Those not printable in Latin-1 follow U+00FF."""
+    stand_ins = map(chr, itertools.count(256))
+    return "".join(letter if letter.isprintable() and letter != " " else next(stand_ins) for letter in map(chr, range(256)))
+
+
 class _PrefixCounter:
-    """Counts prefixes. A word is a part that the tokenizer merges alone, spelled one letter per byte."""
+    """Its tables hold the counts of the first 0, 1, 2, ... bytes. A word is a part that the tokenizer merges alone."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._pre_tokenize = tokenizer.pre_tokenizer.pre_tokenize_str
         self._merge = tokenizer.model.tokenize
-        self._vocabulary = tokenizer.get_vocab(with_added_tokens=False)
-        self._spelling = {token: letters for letters, token in self._vocabulary.items()} | {-1: ""}
+        vocabulary = tokenizer.get_vocab(with_added_tokens=False)
+        as_bytes = {ord(letter): byte for byte, letter in enumerate(_byte_alphabet())}
+        self._tokens = {letters.translate(as_bytes).encode("latin-1"): token for letters, token in vocabulary.items()}
+        self._spelling = {token: letters for letters, token in vocabulary.items()} | {_WORD_START: ""}
         special = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len)
-        self._special = re.compile("|".join(map(re.escape, reversed(special))) or "(?!)")
+        self._special = regex.compile("|".join(map(regex.escape, reversed(special))) or "(?!)")
         self._may_follow: dict[int, bool] = {}
         # The table of the last word. Chunks come sorted, so the next word mostly shares its beginning.
-        self._word, self._last_tokens, self._counts = "", [-1], [0]
+        self._word, self._last_tokens, self._counts = b"", [_WORD_START], [0]
 
     def increments(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """By how much each character of the texts changes the count, and how many bytes it has."""
-        data = np.frombuffer("".join(texts).encode(), np.uint8)
-        n_bytes = np.diff(np.flatnonzero(data & 0xC0 != 0x80), append=len(data))
-        return np.concatenate([np.diff(self._count(text)) for text in texts]), n_bytes
+        by_byte = np.concatenate([np.diff(self._count(text)) for text in texts])
+        characters = np.flatnonzero(np.frombuffer("".join(texts).encode(), np.uint8) & 0xC0 != 0x80)
+        return np.add.reduceat(by_byte, characters), np.diff(characters, append=len(by_byte))
 
     def _count(self, text: str) -> list[int]:
         """A special string is ordinary text until its last character makes it one token."""
@@ -100,46 +117,46 @@ class _PrefixCounter:
         counts, done = [0], 0
         for match in self._special.finditer(text):
             before, unfinished = counts[-1], self._count(text[done : match.end() - 1])
-            counts += [before + count for count in unfinished[1:]]
-            counts.append(before + unfinished[match.start() - done] + 1)
+            finished = before + unfinished[len(text[done : match.start()].encode())] + 1
+            counts += [before + count for count in unfinished[1:]] + [finished] * len(match[0][-1].encode())
             done = match.end()
         return counts + [counts[-1] + count for count in self._count_plain(text[done:])[1:]]
 
     def _count_plain(self, text: str) -> list[int]:
-        """The counts of the prefixes of 0, 1, 2, ... characters."""
-        counts, total, previous_start, previous_total = [0], 0, 0, 0
-        for word, (start, end) in self._split(text):
-            by_byte = self._count_word(word)
-            if len(word) > end - start:
-                by_byte = [n for n, byte in zip(by_byte, text[start:end].encode() + b" ") if byte & 0xC0 != 0x80]
-            counts += [total + count for count in by_byte[1:]]
+        counts, total, previous, previous_total = [0], 0, "", 0
+        for word in self._split(text):
+            start, in_word = len(counts) - 1, self._count_word(word.encode())
+            counts += [total + count for count in in_word[1:]]
             # Two prefixes split unlike the whole: trailing white space is one word, and half of 'll is two.
-            if start and text[start - 1 : start + 1].isspace():
-                counts[start + 1] = previous_total + self._count_whole(text[previous_start : start + 1])
-            elif text[start] == "'" and end - start > 2:
-                counts[start + 2] = total + self._count_whole(text[start : start + 2])
-            previous_start, previous_total, total = start, total, total + by_byte[-1]
+            if previous.isspace() and word[0].isspace():
+                counts[start + len(word[0].encode())] = previous_total + self._count_whole(previous + word[0])
+            elif word[0] == "'" and word in ("'ll", "'re", "'ve"):
+                counts[start + 2] = total + 2
+            previous, previous_total, total = word, total, total + in_word[-1]
         return counts
 
+    def _split(self, text: str) -> list[str]:
+        """The pattern is far faster than the tokenizer, but the two may disagree on letters of recent Unicode versions."""
+        if _BEYOND_OLD_ALPHABETS.search(text):
+            return [text[start:end] for _, (start, end) in self._pre_tokenize(text)]
+        return _WORD.findall(text)
+
     def _count_whole(self, text: str) -> int:
-        return sum(self._count_word(word)[-1] for word, _ in self._split(text))
+        return sum(self._count_word(word.encode())[-1] for word in self._split(text))
 
-    def _count_word(self, word: str) -> list[int]:
-        """The counts of the prefixes of 0, 1, 2, ... bytes."""
-        if len(word) == 1:
-            return [0, 1]
+    def _count_word(self, word: bytes) -> list[int]:
         solved = 1
-        for letter, earlier in zip(word, self._word):
-            if letter != earlier:
+        for byte, earlier in zip(word, self._word, strict=False):
+            if byte != earlier:
                 break
             solved += 1
         last_tokens, counts = self._last_tokens[:solved], self._counts[:solved]
-        find_token, may_follow = self._vocabulary.get, self._may_follow.get
+        find_token, may_follow = self._tokens.get, self._may_follow.get
         for end in range(solved, len(word) + 1):
             for start in range(end - 1, -1, -1):
                 token = find_token(word[start:end])
                 if token is not None:
-                    fits = may_follow(last_tokens[start] << 32 | token)
+                    fits = may_follow(last_tokens[start] * _PAIR_BASE + token)
                     if fits or fits is None and self._learn_pair(last_tokens[start], token):
                         break
             last_tokens.append(token)
@@ -148,9 +165,9 @@ class _PrefixCounter:
         return counts
 
     def _learn_pair(self, left: int, right: int) -> bool:
-        """Whether the merges leave two tokens as they are. -1 stands for the start of a word."""
+        """Whether the merges leave two tokens as they are."""
         if len(self._may_follow) >= _MAX_REMEMBERED_PAIRS:
             self._may_follow.clear()
         merged = [token.id for token in self._merge(self._spelling[left] + self._spelling[right])]
-        fits = self._may_follow[left << 32 | right] = merged == ([right] if left < 0 else [left, right])
+        fits = self._may_follow[left * _PAIR_BASE + right] = merged == ([right] if left == _WORD_START else [left, right])
         return fits
