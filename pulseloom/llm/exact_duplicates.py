@@ -65,7 +65,10 @@ def find_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
 
 
 def drop_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The documents that ``find_exact_duplicates`` keeps, each once, with all their columns. Rows without an id stay."""
+    """The documents that ``find_exact_duplicates`` keeps, each once, with all their columns.
+
+    Rows without an id stay.
+    """
     docs = one_row_per_document(docs)
     return without_documents(docs, find_exact_duplicates(docs, block_bytes).where(~F.col("kept")))
 
@@ -77,7 +80,9 @@ def _cut_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     blocks = F.transform(
         F.sequence(F.lit(0), n_blocks.cast("int") - 1), lambda n: F.substring("data", n * block_bytes + 1, block_bytes)
     )
-    cut = texts.select("doc_id", F.xxhash64("data").alias("variant"), n_blocks.alias("n_blocks"), blocks.alias("blocks"))
+    cut = texts.select(
+        "doc_id", F.xxhash64("data").alias("variant"), n_blocks.alias("n_blocks"), blocks.alias("blocks")
+    )
     nodes = cut.select("doc_id", "variant", "n_blocks", F.posexplode_outer("blocks").alias("position", "content"))
     return nodes.withColumn("position", F.col("position").cast("long"))
 
@@ -116,4 +121,4 @@ def _choose_delegates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         repeats = np.concatenate([[False], pc.equal(content[1:], content[:-1]).to_numpy(False)])
         first = np.maximum.accumulate(np.where(repeats, 0, rows))
         thinned = nodes.drop_columns("content").append_column("content", content.take(pa.array(rows, mask=repeats)))
-        yield thinned.append_column("delegate", pa.StructArray.from_arrays([nodes[c].take(first) for c in _PLACE], _PLACE))
+        yield thinned.append_column("delegate", nodes.select(_PLACE).take(first).to_struct_array())

@@ -86,7 +86,8 @@ def _source_key() -> Column:
 
 
 def _ticket(seed: int) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id").cast("long")), 64 - _TICKET_BITS).alias("ticket")
+    drawn = F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"))
+    return F.shiftrightunsigned(drawn, 64 - _TICKET_BITS).alias("ticket")
 
 
 def _copies() -> Column:
@@ -94,7 +95,8 @@ def _copies() -> Column:
 
 
 def _sized_tickets(docs: DataFrame, seed: int) -> DataFrame:
-    return materialize(texts_of(docs, "source").select("doc_id", _source_key(), _ticket(seed), word_count().alias("size")))
+    texts = texts_of(docs, "source")
+    return materialize(texts.select("doc_id", _source_key(), _ticket(seed), word_count().alias("size")))
 
 
 def _find_quotas(sized: DataFrame, weights: Weights, share: float, max_repeats: int) -> DataFrame:

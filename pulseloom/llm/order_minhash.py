@@ -17,7 +17,7 @@ _HIGH_HALF = ~_LOW_HALF
 
 @dataclass(frozen=True)
 class OrderMinHash:
-    """Texts whose shingles have a Jaccard similarity J, in the same order, share a signature with chance J ** n_minima."""
+    """Texts with a Jaccard similarity J, and nothing moved, share a signature with a chance of J ** n_minima."""
 
     shingle_words: int = 5
     n_minima: int = 3

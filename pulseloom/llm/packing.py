@@ -147,7 +147,8 @@ class _Plan:
             elif (partner := others[n_fitting - 1]) == longest:
                 filled = self._put(longest, 2, self._open(waiting[longest] // 2))
             else:
-                filled = self._put(partner, 1, self._put(longest, 1, self._open(min(waiting[longest], waiting[partner]))))
+                opened = self._open(min(waiting[longest], waiting[partner]))
+                filled = self._put(partner, 1, self._put(longest, 1, opened))
             insort(self._by_gap, filled)
 
     def fit_small(self, length: int) -> None:
@@ -169,8 +170,8 @@ class _Plan:
         return _Range(self._capacity, self._n_sequences - size, size)
 
     def _put(self, length: int, per_sequence: int, into: _Range) -> _Range:
-        serial = self._histogram[length] - self._waiting[length]
-        self.placements.append(Placement(length, serial, into.first, into.size, per_sequence, self._capacity - into.gap))
+        serial, offset = self._histogram[length] - self._waiting[length], self._capacity - into.gap
+        self.placements.append(Placement(length, serial, into.first, into.size, per_sequence, offset))
         self._waiting[length] -= per_sequence * into.size
         return into._replace(gap=into.gap - per_sequence * length)
 

@@ -1,4 +1,4 @@
-"""The results that plain DuckDB SQL can state, without any regard for scale. The tests compare them with the queries."""
+"""The results that plain DuckDB SQL can state, without regard for scale, for the tests to compare with."""
 
 EXACT_DUPLICATES = r"""
 WITH normalised AS (

@@ -79,13 +79,16 @@ def truncated_to(budget: Column | int) -> Column:
 def _running_totals(increments: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     totals = np.zeros(len(increments) + 1, np.int32)
     np.cumsum(increments, out=totals[1:])
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), totals[1:] - np.repeat(totals[offsets[:-1]], np.diff(offsets)))
+    before_text = np.repeat(totals[offsets[:-1]], np.diff(offsets))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), totals[1:] - before_text)
 
 
 def _byte_alphabet() -> str:
     """The letter that a byte-level vocabulary writes for each byte. Those not printable in Latin-1 follow U+00FF."""
     stand_ins = map(chr, itertools.count(256))
-    return "".join(letter if letter.isprintable() and letter != " " else next(stand_ins) for letter in map(chr, range(256)))
+    return "".join(
+        letter if letter.isprintable() and letter != " " else next(stand_ins) for letter in map(chr, range(256))
+    )
 
 
 class _PrefixCounter:
@@ -136,7 +139,7 @@ class _PrefixCounter:
         return counts
 
     def _split(self, text: str) -> list[str]:
-        """The pattern is far faster than the tokenizer, but the two may disagree on letters of recent Unicode versions."""
+        """The pattern is far faster than the tokenizer, but they may disagree on letters that are new to Unicode."""
         if _BEYOND_OLD_ALPHABETS.search(text):
             return [text[start:end] for _, (start, end) in self._pre_tokenize(text)]
         return _WORD.findall(text)
@@ -169,5 +172,6 @@ class _PrefixCounter:
         if len(self._may_follow) >= _MAX_REMEMBERED_PAIRS:
             self._may_follow.clear()
         merged = [token.id for token in self._merge(self._spelling[left] + self._spelling[right])]
-        fits = self._may_follow[left * _PAIR_BASE + right] = merged == ([right] if left == _WORD_START else [left, right])
+        fits = merged == ([right] if left == _WORD_START else [left, right])
+        self._may_follow[left * _PAIR_BASE + right] = fits
         return fits

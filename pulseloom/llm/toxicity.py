@@ -61,7 +61,8 @@ def apply_network(docs: DataFrame, network: TextCnn) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            yield rows.drop_columns("text").append_column("score", pa.array(TextCnn(*weights.value).score(rows["text"])))
+            scores = TextCnn(*weights.value).score(rows["text"])
+            yield rows.drop_columns("text").append_column("score", pa.array(scores))
 
     return texts_of(docs, "lang").mapInArrow(score, "doc_id long, lang string, score double")
 

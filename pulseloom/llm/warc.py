@@ -42,7 +42,10 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_records(records: DataFrame, folder: str, compress: bool = False, records_per_file: int = 5000) -> None:
-    """Write records to a new folder, a few files per task. Spark's commit protocol keeps a retried task from doubling any."""
+    """Write records to a new folder, a few files per task.
+
+    Spark's commit protocol keeps a retried task from doubling any.
+    """
     whole = F.concat(F.encode(F.concat("headers", F.lit(_LINE_END)), "UTF-8"), "block").cast("string")
     writer = records.select(whole).write.option("maxRecordsPerFile", records_per_file)
     writer.text(folder, compression="gzip" if compress else "none", lineSep=2 * _LINE_END)
@@ -59,10 +62,13 @@ def with_headers(rows: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
 
     Line breaks in a value are percent-encoded, so that they can't begin another field.
     """
-    lines = {name: F.regexp_replace(F.regexp_replace(value, "\r", "%0D"), "\n", "%0A") for name, value in fields.items()}
-    lines |= {"WARC-Block-Digest": sha1_label(F.col("headers")), "Content-Length": F.length("block").cast("string")}
-    headers = F.concat_ws(_LINE_END, F.lit("WARC/1.1"), *(F.concat(F.lit(f"{name}: "), value) for name, value in lines.items()))
-    return rows.withColumn("headers", F.sha1("block")).withColumn("headers", F.concat(headers, F.lit(_LINE_END)))
+    digested = rows.withColumn("_sha1", F.sha1("block"))
+    of_block = {"WARC-Block-Digest": sha1_label(F.col("_sha1")), "Content-Length": F.length("block").cast("string")}
+    lines = (
+        F.concat(F.lit(f"{name}: "), F.regexp_replace(F.regexp_replace(value, "\r", "%0D"), "\n", "%0A"))
+        for name, value in {**fields, **of_block}.items()
+    )
+    return digested.withColumn("headers", F.concat_ws(_LINE_END, F.lit("WARC/1.1"), *lines, F.lit(""))).drop("_sha1")
 
 
 def sha1_label(hex_digest: Column) -> Column:

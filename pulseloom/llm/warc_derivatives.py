@@ -22,9 +22,15 @@ from pulseloom.llm.web_pages import parse_fields, parse_response, read_page
 
 _DERIVATIVE = pa.schema(
     {
-        **dict.fromkeys(["record_type", "record_id", "concurrent_to"], pa.string()),
+        "record_type": pa.string(),
+        "record_id": pa.string(),
+        "concurrent_to": pa.string(),
         "block": pa.binary(),
-        **dict.fromkeys(["refers_to", "target_uri", "date", "source_block_digest", "source_payload_digest"], pa.string()),
+        "refers_to": pa.string(),
+        "target_uri": pa.string(),
+        "date": pa.string(),
+        "source_block_digest": pa.string(),
+        "source_payload_digest": pa.string(),
         "source_intact": pa.bool_(),
         "problem": pa.string(),
     }
@@ -89,7 +95,8 @@ def _derivatives(headers: str, block: bytes) -> Iterator[tuple]:
 
     refers_to = stated.get("warc-record-id") or f"<urn:{_check_digest(None, headers.encode() + block)[0]}>"
     conversion_id = page and _derived_id("conversion", refers_to)
-    source = (refers_to, stated.get("warc-target-uri"), stated.get("warc-date"), block_digest, payload_digest, intact, problem)
+    target_uri, date = stated.get("warc-target-uri"), stated.get("warc-date")
+    source = (refers_to, target_uri, date, block_digest, payload_digest, intact, problem)
     http_metadata = {
         "Response-Message": {"Status": response.status},
         "Headers": _by_name(response.fields),

@@ -88,7 +88,8 @@ def parse_html(source: str) -> Page:
         elif raw_name and title is None and raw_name.lower() == "title":
             title = _plain(raw_text)
         lines[-1].append(following)
-    return Page("\n".join(filter(None, [title, *(_plain("".join(line)) for line in lines)])), title, (*links,), (*metas,))
+    text = "\n".join(filter(None, [title, *(_plain("".join(line)) for line in lines)]))
+    return Page(text, title, tuple(links), tuple(metas))
 
 
 def _plain(text: str) -> str:

@@ -27,7 +27,18 @@ def test_groups_are_those_of_equal_texts_even_if_all_hashes_collide(spark, monke
 
 def test_odd_rows(spark):
     long = "abc " * 100_000
-    rows = [(1, None), (2, ""), (3, " "), (4, "\r\n\x0b"), (5, "\xa0"), (None, "x"), (6, "x"), (6, "x"), (6, "y"), (-7, "y")]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, " "),
+        (4, "\r\n\x0b"),
+        (5, "\xa0"),
+        (None, "x"),
+        (6, "x"),
+        (6, "x"),
+        (6, "y"),
+        (-7, "y"),
+    ]
     rows += [(10, long), (11, long.replace(" ", "\t ")), (12, long + "a"), (13, long[:200_001] + "B" + long[200_002:])]
     rows += [(100 + n, "most rows are this") for n in range(300)]
     assert rows_of(find_exact_duplicates(documents(spark, rows), 1 << 16)) == compare_whole(rows)

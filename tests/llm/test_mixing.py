@@ -14,8 +14,12 @@ from tests.llm.texts import documents
 def reshare(sizes, weights):
     capped = {}
     while True:
-        level = (sum(sizes.values()) - sum(capped.values())) / sum(weights[each] for each in sizes if each not in capped)
-        over = {each: 3 * size for each, size in sizes.items() if each not in capped and level * weights[each] > 3 * size}
+        level = (sum(sizes.values()) - sum(capped.values())) / sum(
+            weights[each] for each in sizes if each not in capped
+        )
+        over = {
+            each: 3 * size for each, size in sizes.items() if each not in capped and level * weights[each] > 3 * size
+        }
         if not over:
             return {each: capped.get(each, level * weights[each]) for each in sizes}
         capped |= over

@@ -55,7 +55,9 @@ def test_sequences_give_back_every_document(spark, encode):
     texts = ["".join(random.choices(FRAGMENTS, k=random.randint(0, 40))) for _ in range(300)]
     texts += [None, "", " the" * 31, " the" * 32, " the" * 63, prose(random, 20_000)]
     packed = pack_pieces(cut_pieces(documents(spark, enumerate(texts)), 32), 32).cache()
-    sequences = {number: np.frombuffer(ids, ID_TYPE) for number, ids in rows_of(assemble_sequences(packed), "sequence_id", "ids")}
+    sequences = {
+        number: np.frombuffer(ids, ID_TYPE) for number, ids in rows_of(assemble_sequences(packed), "sequence_id", "ids")
+    }
     restored = defaultdict(list)
     for doc_id, piece, start, length, number, offset in rows_of(packed.drop("ids")):
         assert start == len(restored[doc_id]) and (piece == 0 or length == 32)

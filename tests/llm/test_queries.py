@@ -43,7 +43,9 @@ def test_secret_findings(spark, data_dir, texts):
 
 
 def test_token_counts(spark, data_dir, texts, encode):
-    for (_, *counts, n_fitting), text in zip(rows_of(queries.token_counts(spark, data_dir)), texts.values(), strict=True):
+    for (_, *counts, n_fitting), text in zip(
+        rows_of(queries.token_counts(spark, data_dir)), texts.values(), strict=True
+    ):
         n_tokens = len(encode(text))
         assert counts == [len(text.encode()), n_tokens, n_tokens > 512]
         assert n_fitting == len(text) or len(encode(text[:n_fitting])) <= 512 < len(encode(text[: n_fitting + 1]))
@@ -59,11 +61,14 @@ def test_packed_sequences(spark, data_dir, texts, encode):
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "fold", "n_folds"), [(queries.toxicity_scores, "toxic", 2, 4), (queries.quality_scores, "quality", 0, 5)]
+    ("query", "label", "fold", "n_folds"),
+    [(queries.toxicity_scores, "toxic", 2, 4), (queries.quality_scores, "quality", 0, 5)],
 )
 def test_classifiers_on_their_held_out_fold(spark, data_root, query, label, fold, n_folds):
     scored = query(spark, str(data_root / "sf0.1")).toPandas()
-    assert scored["held_out"].tolist() == [zlib.crc32(str(each).encode()) % n_folds == fold for each in scored["doc_id"]]
+    assert scored["held_out"].tolist() == [
+        zlib.crc32(str(each).encode()) % n_folds == fold for each in scored["doc_id"]
+    ]
     judged = scored[scored["held_out"]].merge(pq.read_table(data_root / "sf0.1" / "labels.parquet").to_pandas())
     recalls = (judged["predicted"] == judged[label]).groupby(judged[label]).mean()
     assert recalls.min() > 0.85 and recalls.mean() > 0.93

@@ -45,7 +45,15 @@ def test_budgets_are_answered_from_the_table_although_counts_can_fall(spark, enc
 
 
 def test_odd_rows_each_get_a_count(spark, encode):
-    rows = [(None, "no id"), (1, None), (2, ""), (3, "twice"), (3, "twice"), (4, "x" * 30_000), (5, prose(Random(2), 200_000))]
+    rows = [
+        (None, "no id"),
+        (1, None),
+        (2, ""),
+        (3, "twice"),
+        (3, "twice"),
+        (4, "x" * 30_000),
+        (5, prose(Random(2), 200_000)),
+    ]
     counted = count_prefix_tokens(documents(spark, rows)).withColumn("n", total_tokens())
     assert rows_of(counted, "doc_id", "n") == [(doc_id, len(encode(text))) for doc_id, text in rows]
     assert count_prefix_tokens(documents(spark, [])).count() == 0

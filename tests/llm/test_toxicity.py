@@ -36,8 +36,12 @@ def test_scoring_in_spans_equals_convolving_each_text_alone(network, monkeypatch
     for text in texts:
         rows, _ = network._encode(pa.array([text]))
         embedded = network.embeddings[rows].sum(axis=1)
-        responses = [network.filters @ embedded[start : start + 3].ravel() + network.biases for start in range(len(rows) - 2)]
-        expected.append(1 / (1 + np.exp(-np.maximum(np.max(responses, axis=0), 0) @ network.head[:-1] - network.head[-1])))
+        responses = [
+            network.filters @ embedded[start : start + 3].ravel() + network.biases for start in range(len(rows) - 2)
+        ]
+        expected.append(
+            1 / (1 + np.exp(-np.maximum(np.max(responses, axis=0), 0) @ network.head[:-1] - network.head[-1]))
+        )
     monkeypatch.setattr(text_cnn, "_SPAN_WORDS", 7)
     assert network.score(pa.array(texts)) == pytest.approx(expected, abs=1e-5)
 

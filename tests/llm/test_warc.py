@@ -16,7 +16,8 @@ from tests.llm.texts import with_clashes
 
 PAGE = (
     '<!DOCTYPE html><html><head><meta name=a content="b"><title>Café &amp; co</title><script>let end = "</p>";</script>'
-    '</head><body><!-- <p>hidden --><p title="a > b">One <b>bold</b>\n line<br>1 < 2<p><A HREF="/x?a=1&amp;b=2">link</a>'
+    '</head><body><!-- <p>hidden --><p title="a > b">One <b>bold</b>\n line<br>1 < 2'
+    '<p><A HREF="/x?a=1&amp;b=2">link</a>'
 )
 
 
@@ -44,10 +45,14 @@ def records(spark, rows):
 @pytest.mark.parametrize("compress", [False, True])
 def test_any_bytes_survive_writing_and_reading(spark, tmp_path, compress):
     blocks = [b"", bytes(range(256)), b"\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n", b"\xff" * 9_000_000]
-    built = with_headers(records(spark, [(None, block) for block in blocks]), {"WARC-Target-URI": F.lit("http://é/\r\nX: y")})
+    built = with_headers(
+        records(spark, [(None, block) for block in blocks]), {"WARC-Target-URI": F.lit("http://é/\r\nX: y")}
+    )
     write_records(built, str(tmp_path / "[out]"), compress, records_per_file=2)
     read = read_records(spark, str(tmp_path / "[out]"))
-    stated = read.select("block", field("warc-block-digest").alias("sha"), field("WARC-Target-URI").alias("uri"), "damage")
+    stated = read.select(
+        "block", field("warc-block-digest").alias("sha"), field("WARC-Target-URI").alias("uri"), "damage"
+    )
     assert rows_of(stated) == [(block, digest(block), "http://é/%0D%0AX: y", None) for block in blocks]
 
 
@@ -61,7 +66,11 @@ def test_damage_is_reported_and_the_other_records_are_read(spark, tmp_path):
 
 def test_derivatives_are_linked_and_keep_the_fields_and_digests_of_their_source(spark, tmp_path):
     block = http(PAGE.encode(), "Content-Type: text/html", "Set-Cookie: a", "Set-Cookie: b")
-    fields = ["WARC-Target-URI: http://a.example/", "WARC-Date: 2024-01-30T00:00:00Z", f"WARC-Block-Digest: {digest(block)}"]
+    fields = [
+        "WARC-Target-URI: http://a.example/",
+        "WARC-Date: 2024-01-30T00:00:00Z",
+        f"WARC-Block-Digest: {digest(block)}",
+    ]
     (tmp_path / "in").mkdir()
     sources = [record(b"GET /", "<urn:x:0>", "request"), record(block, "<urn:x:1>", "response", *fields, "X-Own: kept")]
     (tmp_path / "in" / "crawl.warc.gz").write_bytes(b"".join(gzip.compress(serialised(*each)) for each in sources))
@@ -112,12 +121,16 @@ def test_odd_records(spark):
         (None, b"no headers"),
         (record(b"", "<a>")[0], None),
         *[record(http(b""), "<b>")] * 2,
-        record(http(b"\x89PNG", "Content-Type: image/png"), "<c>", "response", f"WARC-Payload-Digest: {digest(b'other')}"),
+        record(
+            http(b"\x89PNG", "Content-Type: image/png"), "<c>", "response", f"WARC-Payload-Digest: {digest(b'other')}"
+        ),
         record(http(b"plain", "Content-Encoding: gzip"), "<d>"),
         record(long, None),
     ]
     derived = derive_records(records(spark, rows))
-    assert rows_of(derived.withColumn("of", F.substring("refers_to", 1, 9)), "of", "record_type", "source_intact", "problem") == [
+    assert rows_of(
+        derived.withColumn("of", F.substring("refers_to", 1, 9)), "of", "record_type", "source_intact", "problem"
+    ) == [
         ("<a>", "metadata", None, "not_http"),
         *[("<b>", "conversion", None, None)] * 2,
         *[("<b>", "metadata", None, None)] * 2,

@@ -37,4 +37,6 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
 
 def labels(spark: SparkSession, rows: Iterable[tuple[int | None, int | None]]) -> DataFrame:
     schema = pa.schema({"doc_id": pa.int64(), "label": pa.int32()})
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema))
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    )
