@@ -69,7 +69,9 @@ def daily_series(points: Points, start: datetime, end: datetime, user_id: str |
     )
 
 
-def dashboard_panels(points: Points, start: datetime, end: datetime, user_id: str | None = None) -> dict[str, DataFrame]:
+def dashboard_panels(points: Points, start: datetime, end: datetime, user_id: str | None = None) -> dict[
+    str, DataFrame
+]:
     """The all-time summary and each signal's daily counts, in the same columns, by descending user and then by day."""
 
     def panel(rows: DataFrame, counts: dict[str, Column]) -> DataFrame:
@@ -77,7 +79,8 @@ def dashboard_panels(points: Points, start: datetime, end: datetime, user_id: st
         columns = (named.get(name, F.lit(None)).cast("long").alias(name) for name in PANEL_COUNTS)
         return rows.groupBy("user_id", "day").agg(*columns).orderBy(F.desc("user_id"), "day")
 
-    totals = count_by_user({signal: points[signal] for signal in (RRI, ACM)}).withColumn("day", F.lit(None).cast("date"))
+    totals = count_by_user({signal: points[signal] for signal in (RRI, ACM)})
+    totals = totals.withColumn("day", F.lit(None).cast("date"))
     panels = {"summary": panel(totals, {field: F.max(f"{field}_outliers") for field in (*RRI.fields, *ACM.fields)})}
     series = materialize(daily_series(points, start, end, user_id))
     for signal in points:

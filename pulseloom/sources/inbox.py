@@ -22,7 +22,10 @@ SEAL = "_sealed"
 
 @dataclass(frozen=True)
 class Listing:
-    """``files`` has ``file_name``, ``received_at`` and ``path``. ``sealed`` has the ``path`` of each complete folder."""
+    """``files`` has ``file_name``, ``received_at`` and ``path``.
+
+    ``sealed`` has the ``path`` of each complete folder.
+    """
 
     files: DataFrame
     sealed: DataFrame
@@ -34,7 +37,10 @@ def read_inbox(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
 
 
 def list_inbox(spark: SparkSession, folder: str, skipped_folders: DataFrame | None = None) -> Listing:
-    """The files outside the arrival folders whose ``path`` is given. Of files with one name the first by path counts."""
+    """The files outside the arrival folders whose ``path`` is given.
+
+    Of files with one name the first by path counts.
+    """
     inbox = RawFolder(spark, folder)
     entries = materialize(inbox.top_level())
     arrivals = entries.where("is_folder")

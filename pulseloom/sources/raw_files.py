@@ -64,7 +64,7 @@ class RawFolder:
 
 
 def expand_rows(rows: DataFrame, expand: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
-    """Replace each row, which names a file or a part of one, by the rows read from there, in batches of bounded size."""
+    """Replace each row, which names a file or a part of one, by the rows read from there, in bounded batches."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

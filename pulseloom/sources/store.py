@@ -57,7 +57,8 @@ LAYOUTS = {
     ),
     "ingest_logs": Layout(f"{LOG_LINE}, {_PARSED_LOG}, run_no int", "read_at", LINE_KEY),
     "log_progress": Layout(
-        "host string, log_path string, head binary, bytes_read bigint, lines_read bigint, run_no int, read_at timestamp",
+        "host string, log_path string, head binary, bytes_read bigint, lines_read bigint, "
+        "run_no int, read_at timestamp",
         dated_by="read_at",
         key=("host", "log_path", "run_no"),
         period="month",

@@ -178,10 +178,14 @@ class Table:
         if not version.writes:
             return self._scan([], with_files=True), None
         columns, owner = self._partition_columns(version), F.col(self.layout.key[0])
-        summary = rows.withColumns(columns).groupBy(*columns).agg(
-            total_bytes(sized).alias("n_bytes"), F.min(owner).alias("least"), F.max(owner).alias("greatest")
+        found = (
+            rows.where(owner.isNotNull())
+            .withColumns(columns)
+            .groupBy(*columns)
+            .agg(total_bytes(sized).alias("n_bytes"), F.min(owner).alias("least"), F.max(owner).alias("greatest"))
+            .withColumns({name: F.col(name).cast("string") for name in columns})
+            .collect()
         )
-        found = summary.withColumns({name: F.col(name).cast("string") for name in columns}).dropna(subset="least").collect()
         names = ("/".join(f"{name}={row[name] or _NULL_PARTITION}" for name in columns) for row in found)
         paths = version.paths(version.writes.keys() & names)
         stored = self._scan(paths, with_files=True)
@@ -198,8 +202,8 @@ class Table:
         stored, n_bytes = self._around(rows, version, on)
         if n_bytes is None:
             return [], stored.select(*on)
-        matching = stored.select(*on, "_file").join(broadcast_if_small(rows.select(*on), n_bytes), list(on), "left_semi")
-        matches = materialize(matching)
+        keys = broadcast_if_small(rows.select(*on), n_bytes)
+        matches = materialize(stored.select(*on, "_file").join(keys, list(on), "left_semi"))
         depth = self._partition_glob(version).count("/") + 3
         by_file = matches.groupBy("_file").agg(total_bytes(on).alias("n_bytes"))
         sizes = dict(by_file.select(decode_uri(F.substring_index("_file", "/", -depth)), "n_bytes").collect())

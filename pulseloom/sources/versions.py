@@ -58,8 +58,8 @@ class Version:
 
     def paths(self, partitions: Iterable[str]) -> list[str]:
         """The folders and files that hold the given partitions, relative to the table."""
-        held = ((partition, *each.partition("/")) for partition in sorted(partitions) for each in self.writes[partition])
-        return [f"{write}/{partition}{slash}{file}" for partition, write, slash, file in held]
+        held = ((part, *each.partition("/")) for part in sorted(partitions) for each in self.writes[part])
+        return [f"{write}/{part}{slash}{file}" for part, write, slash, file in held]
 
     def following(self, dropped: Collection[str], added: Iterable[str], load: Load | None) -> "Version":
         """The next version, without some of the paths and with others."""

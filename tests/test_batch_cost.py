@@ -48,7 +48,9 @@ def measured(store: Store) -> Iterator[Cost]:
 
     with patch.object(Table, "_scan", noting_scan):
         yield cost
-    cost.rows_written = sum(pq.read_metadata(file).num_rows for file in set(Path(store.root).rglob("*.parquet")) - before)
+    cost.rows_written = sum(
+        pq.read_metadata(file).num_rows for file in set(Path(store.root).rglob("*.parquet")) - before
+    )
 
 
 def days(*offsets: int) -> set[str]:
@@ -61,7 +63,11 @@ def shuffled_columns(rows) -> str:
 
 def test_overwriting_one_point_leaves_most_of_its_day_alone(spark, store):
     noise = {field: F.rand(seed) for seed, field in enumerate(ACM.fields)}
-    tags = {"user_id": F.concat(F.lit("u"), F.col("id") % 40), "device_address": F.lit("a"), "ts_ns": T0 + F.col("id") * MS}
+    tags = {
+        "user_id": F.concat(F.lit("u"), F.col("id") % 40),
+        "device_address": F.lit("a"),
+        "ts_ns": T0 + F.col("id") * MS,
+    }
     table = store.points(ACM)
     table.upsert(spark.range(400_000).withColumns(noise | tags).withColumn("ts", timestamp_from_ns("ts_ns")))
     before = set(table.read().inputFiles())
@@ -114,7 +120,9 @@ def count_beats(beats, store):
         (start_unconfirmed_inputs, "ingest_log_lines", entry, entry(-4, "k2", "output"), Cost(days(-4), 1 + 4)),
     ],
 )
-def test_one_late_row_costs_a_stream_only_its_neighbourhood(spark, store, tmp_path, start, source, row, late_row, expected):
+def test_one_late_row_costs_a_stream_only_its_neighbourhood(
+    spark, store, tmp_path, start, source, row, late_row, expected
+):
     for batch in ([row(*place) for place in HISTORY], [late_row]):
         deliver(tmp_path, source, arrow_table(source, batch))
         with measured(store) as cost:
@@ -154,6 +162,8 @@ def test_one_container_is_spread_over_tasks_when_the_list_is_too_large_to_broadc
     containers = frame(spark, "containers", [("c", "h", "name", "image", {"role": "db"})])
     with without_broadcasts(spark), settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = add_container_details(events, containers, spread_by=["line_no"])
-        by_task = joined.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("n"), F.count("image").alias("known"))
+        by_task = joined.groupBy(F.spark_partition_id().alias("task")).agg(
+            F.count("*").alias("n"), F.count("image").alias("known")
+        )
         sizes, known = zip(*rows_of(by_task, "n", "known"), strict=True)
     assert (sum(sizes), sum(known)) == (8000, 7999) and max(sizes) < 2700

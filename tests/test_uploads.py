@@ -110,7 +110,9 @@ def test_every_instant_that_fits_64_bits_is_read(spark):
         "2262-04-12T00:47:16.854775807+01:00": 2**63 - 1,
     }
     files = uploads.validate(frame(spark, "uploads", [upload("a", body(RRI, [f"{time} 1" for time in instants]))]))
-    assert rows_of(uploads.unpack(uploads.good_files(files, RRI), RRI), "pos", "raw_ts_ns") == [*enumerate(instants.values())]
+    assert rows_of(uploads.unpack(uploads.good_files(files, RRI), RRI), "pos", "raw_ts_ns") == [
+        *enumerate(instants.values())
+    ]
 
 
 def test_envelopes_are_described_without_validation(spark):

@@ -40,16 +40,27 @@ def shaking(second, energy, **tags):
 
 
 def sample(second, metricset, container="db", **metrics):
-    return {"ts": MIDNIGHT + second * SECOND, "host": "h", "container_id": container, "metricset": metricset, "metrics": metrics}
+    return {
+        "ts": MIDNIGHT + second * SECOND,
+        "host": "h",
+        "container_id": container,
+        "metricset": metricset,
+        "metrics": metrics,
+    }
 
 
 def logged(*lines):
-    records = ((name, {"time": iso(T0 + round(second * 1000) * MS), "stream": stream, "log": text}) for name, second, stream, text in lines)
+    records = (
+        (name, {"time": iso(T0 + round(second * 1000) * MS), "stream": stream, "log": text})
+        for name, second, stream, text in lines
+    )
     return [("h", f"/{name}/x-json.log", n, json.dumps(record)) for n, (name, record) in enumerate(records)]
 
 
 def test_variability_pairs_break_at_a_bad_beat_and_at_three_seconds(run):
-    found = run("heart_rate_variability", rri_points=beats((0, 900), (1, 1200), (2, 299), (3, 900), (6, 1000), (300, 300)))
+    found = run(
+        "heart_rate_variability", rri_points=beats((0, 900), (1, 1200), (2, 299), (3, 900), (6, 1000), (300, 300))
+    )
     assert found == [
         ("u1", MIDNIGHT + 5 * MINUTE, 4, 60, approx(math.sqrt(20_000)), 1, 300),
         ("u1", MIDNIGHT + 10 * MINUTE, 1, 200, None, 0, None),
@@ -69,10 +80,15 @@ def test_interpolation_crosses_midnight_but_not_three_seconds(run):
 
 
 def test_the_spectrum_of_two_pure_waves_is_half_their_squared_amplitudes(run):
-    waves = [(t, 1000 + 40 * math.sin(2 * math.pi * 44 * t / 300) + 20 * math.cos(2 * math.pi * 45 * t / 300)) for t in range(300)]
+    waves = [
+        (t, 1000 + 40 * math.sin(2 * math.pi * 44 * t / 300) + 20 * math.cos(2 * math.pi * 45 * t / 300))
+        for t in range(300)
+    ]
     too_short, flat = beats(*waves[:60], user="short"), beats(*((t, 800) for t in range(100)), user="flat")
     found = run("heart_rate_spectrum", rri_points=beats(*waves) + too_short + flat)
-    assert found == [("u1", "a", MIDNIGHT + 5 * MINUTE, 300, 299, approx(800 * 299 / 300), approx(200 * 299 / 300), approx(4))]
+    assert found == [
+        ("u1", "a", MIDNIGHT + 5 * MINUTE, 300, 299, approx(800 * 299 / 300), approx(200 * 299 / 300), approx(4))
+    ]
 
 
 @pytest.mark.parametrize("step", [2.0, 2.125])
@@ -88,7 +104,10 @@ def test_the_spectrum_equals_least_squares_even_where_the_two_waves_coincide(run
 
 
 def test_a_beat_on_the_end_of_a_bucket_belongs_to_the_next(run):
-    tables = {"acm_points": shaking(0, 5) + shaking(10, 7), "rri_points": beats((0, 400), (4, 600), (4.5, 9), (5, 1000))}
+    tables = {
+        "acm_points": shaking(0, 5) + shaking(10, 7),
+        "rri_points": beats((0, 400), (4, 600), (4.5, 9), (5, 1000)),
+    }
     assert run("energy_with_heart_rate", **tables) == [
         ("u1", MIDNIGHT + 5 * SECOND, approx(5), 2, 120),
         ("u1", MIDNIGHT + 15 * SECOND, approx(7), 0, None),
@@ -102,7 +121,9 @@ def test_heart_rate_is_fitted_to_the_logarithm_of_energy(run):
 
 
 def test_peaks_tie_to_the_earlier_bucket_and_midnight_ends_a_day(run):
-    movement = [row for second, energy in [(-5, 1), (0, 5), (5, 9), (10, 5), (15, 5)] for row in shaking(second, energy)]
+    movement = [
+        row for second, energy in [(-5, 1), (0, 5), (5, 9), (10, 5), (15, 5)] for row in shaking(second, energy)
+    ]
     assert run("peak_energy_windows", "day", "place", "bucket_end", acm_points=movement) == [
         (YESTERDAY, 1, MIDNIGHT),
         *((TODAY, place, MIDNIGHT + end * SECOND) for place, end in [(1, 10), (2, 5), (3, 15)]),
@@ -111,7 +132,11 @@ def test_peaks_tie_to_the_earlier_bucket_and_midnight_ends_a_day(run):
 
 def test_energy_resumes_after_its_last_bucket_or_at_the_first_sample(run):
     done = shaking(-3 * 86_400, 1, written_at=MIDNIGHT - SECOND)
-    others = [*shaking(0, 1, user="new"), point(ACM, T0 + 2 * DAY_NS, 0, None, None, user="ahead"), point(ACM, T0, None, 0, 0, user="no x")]
+    others = [
+        *shaking(0, 1, user="new"),
+        point(ACM, T0 + 2 * DAY_NS, 0, None, None, user="ahead"),
+        point(ACM, T0, None, 0, 0, user="no x"),
+    ]
     assert run("energy_resume_point", acm_points=done + others) == [
         ("ahead", MIDNIGHT + 2 * DAY, "first_sample", -1),
         ("new", MIDNIGHT, "first_sample", 1),
@@ -128,7 +153,10 @@ def test_a_gap_of_exactly_half_a_second_is_a_pause(run):
         (500 * MS, None, None, None, None),
         (400 * MS, 0, -3, -4, 5),
     ]
-    assert run("sample_gaps", acm_points=points) == [("u1", YESTERDAY, 1, None, 0, None), ("u1", TODAY, 3, 4, 1, 500 * MS)]
+    assert run("sample_gaps", acm_points=points) == [
+        ("u1", YESTERDAY, 1, None, 0, None),
+        ("u1", TODAY, 3, 4, 1, 500 * MS),
+    ]
 
 
 def test_a_pause_of_exactly_five_minutes_ends_a_wear_session(run):
@@ -138,11 +166,18 @@ def test_a_pause_of_exactly_five_minutes_ends_a_wear_session(run):
         "gyro_points": [point(GYRO, last, 0, 0, 0, device="b")],
         "rri_points": [point(RRI, last, 800)],
     }
-    assert run("wear_sessions", **tables) == [("u1", 1, T0 - 1, last, 1, 1, 1), ("u1", 2, *[last + 5 * MINUTE_NS] * 2, 1, 0, 0)]
+    assert run("wear_sessions", **tables) == [
+        ("u1", 1, T0 - 1, last, 1, 1, 1),
+        ("u1", 2, *[last + 5 * MINUTE_NS] * 2, 1, 0, 0),
+    ]
 
 
 def test_alignment_takes_the_latest_turn_under_half_a_second_before(run):
-    turns = [point(GYRO, T0 - 100 * MS, 1, 1, 1), point(GYRO, T0 + 100 * MS, None, 2, 2), point(GYRO, T0, 9, 9, 9, device="b")]
+    turns = [
+        point(GYRO, T0 - 100 * MS, 1, 1, 1),
+        point(GYRO, T0 + 100 * MS, None, 2, 2),
+        point(GYRO, T0, 9, 9, 9, device="b"),
+    ]
     points = [point(ACM, T0 + offset * MS, 0, 0, 0) for offset in (-101, 0, 100, 599, 600)]
     found = run("align_motion_sensors", "ts_ns", "x_gyro", "y_gyro", acm_points=points, gyro_points=turns)
     assert [row[1:] for row in found] == [(None, None), (1, 1), (None, 2), (None, 2), (None, None)]
@@ -151,12 +186,16 @@ def test_alignment_takes_the_latest_turn_under_half_a_second_before(run):
 def test_a_stuck_run_needs_fifty_points_without_a_pause(run):
     stuck = [point(ACM, T0 + n * 100 * MS, 1, 2, None if n == 3 else 3) for n in range(-25, 26)]
     after_pause = [point(ACM, T0 + n * 100 * MS, 1, 2, 3) for n in range(30, 79)]
-    assert run("stuck_sensor_runs", acm_points=stuck + after_pause) == [("u1", "a", T0 - 2500 * MS, T0 + 2500 * MS, 50, 1, 2, 3)]
+    assert run("stuck_sensor_runs", acm_points=stuck + after_pause) == [
+        ("u1", "a", T0 - 2500 * MS, T0 + 2500 * MS, 50, 1, 2, 3)
+    ]
 
 
 def test_a_sensor_that_comes_back_starts_a_new_period(run):
     worn = [(0, "u1"), (DAY_NS, "u1"), (DAY_NS, "u10"), (9 * DAY_NS, "u1")]
-    assert run("device_assignments", rri_points=[point(RRI, T0 + offset, None, user=user) for offset, user in worn]) == [
+    assert run(
+        "device_assignments", rri_points=[point(RRI, T0 + offset, None, user=user) for offset, user in worn]
+    ) == [
         ("a", 1, "u1", T0, T0 + DAY_NS, 2, T0 + DAY_NS),
         ("a", 2, "u10", T0 + DAY_NS, T0 + DAY_NS, 1, T0 + 9 * DAY_NS),
         ("a", 3, "u1", T0 + 9 * DAY_NS, T0 + 9 * DAY_NS, 1, None),
@@ -190,7 +229,10 @@ def test_a_point_is_late_from_the_next_midnight_on(run):
 
 def test_wrong_clocks_are_no_sign_of_life_on_the_home_dashboard(run):
     year_2000 = 946_684_800 * SECOND_NS
-    series = [point(RRI, ts_ns, rr_ms) for ts_ns, rr_ms in [(year_2000, 800), (T0, 100), (T0 + 1, 800), (T0 + 9 * DAY_NS, 800)]]
+    series = [
+        point(RRI, ts_ns, rr_ms)
+        for ts_ns, rr_ms in [(year_2000, 800), (T0, 100), (T0 + 1, 800), (T0 + 9 * DAY_NS, 800)]
+    ]
     series += [point(RRI, T0 + DAY_NS, 800, user="u2"), point(RRI, year_2000, 800, user="u3")]
     columns = ("user_id", "status", "first_seen", "n_rri", "n_future", "n_backdated", "implausible_share")
     assert run("home_dashboard", *columns, rri_points=series) == [
@@ -201,8 +243,13 @@ def test_wrong_clocks_are_no_sign_of_life_on_the_home_dashboard(run):
 
 
 def test_the_zoom_dashboard_shows_only_the_named_user(run):
-    tables = {"acm_points": shaking(0, 100), "rri_points": beats((0, 500), (1, 10), (60, 1000)) + beats((0, 800), user="u10")}
-    columns = ("minute_start", "user_id", "n_acm", "n_rri", "n_implausible", "heart_rate", "peak_energy_5s", "active_seconds")
+    tables = {
+        "acm_points": shaking(0, 100),
+        "rri_points": beats((0, 500), (1, 10), (60, 1000)) + beats((0, 800), user="u10"),
+    }
+    columns = (
+        "minute_start", "user_id", "n_acm", "n_rri", "n_implausible", "heart_rate", "peak_energy_5s", "active_seconds"
+    )
     assert run("user_zoom_dashboard", *columns, options={"user_id": "u1"}, **tables) == [
         (MIDNIGHT, "u1", 251, 2, 1, 120, approx(100), 5),
         (MIDNIGHT + MINUTE, "u1", 0, 1, 0, 60, None, None),
@@ -211,7 +258,12 @@ def test_the_zoom_dashboard_shows_only_the_named_user(run):
 
 def test_container_dashboards_count_repeats_and_skip_nan(run):
     cpu = [sample(second, "cpu", total_pct=value) for second, value in [(0, 1), (0, 1), (59, 4), (30, math.nan)]]
-    events = [*cpu, sample(1, "memory", "like", usage_bytes=8), sample(2, "cpu", "unlisted", total_pct=9), sample(60, "info", None, cores=2)]
+    events = [
+        *cpu,
+        sample(1, "memory", "like", usage_bytes=8),
+        sample(2, "cpu", "unlisted", total_pct=9),
+        sample(60, "info", None, cores=2),
+    ]
     tables = {"beat_events": [*events, sample(3, "other", "like", total_pct=5)], "containers": CONTAINERS}
     assert run("container_usage", **tables) == [
         ("db", MIDNIGHT, "influxdb", 2, 4, None, None),
@@ -224,12 +276,28 @@ def test_container_dashboards_count_repeats_and_skip_nan(run):
 
 
 def test_a_counter_reset_gives_no_rate(run):
-    events = [sample(second, "network", in_bytes=value) for second, value in [(0, 10), (0, 20), (5, None), (10, 120), (20, 7), (20.5, 8)]]
-    assert [rate for _, rate in run("container_io_rates", "ts", "bytes_per_second", beat_events=events)] == [10, None, 2]
+    events = [
+        sample(second, "network", in_bytes=value)
+        for second, value in [(0, 10), (0, 20), (5, None), (10, 120), (20, 7), (20.5, 8)]
+    ]
+    assert [
+        rate for _, rate in run("container_io_rates", "ts", "bytes_per_second", beat_events=events)
+    ] == [10, None, 2]
 
-    counters = [{"host": "h", "ts": MIDNIGHT + 10 * n * SECOND, "point_req": value, "heap_alloc": value} for n, value in enumerate([0, 50, 5, 15])]
-    tables = {"write_stats": counters, "runtime_stats": counters, "beat_events": [sample(60, "cpu", total_pct=6)], "containers": CONTAINERS}
-    assert run("database_load_profile", **tables) == [("h", MIDNIGHT, 3, 50, None), ("h", MIDNIGHT + MINUTE, None, None, 6)]
+    counters = [
+        {"host": "h", "ts": MIDNIGHT + 10 * n * SECOND, "point_req": value, "heap_alloc": value}
+        for n, value in enumerate([0, 50, 5, 15])
+    ]
+    tables = {
+        "write_stats": counters,
+        "runtime_stats": counters,
+        "beat_events": [sample(60, "cpu", total_pct=6)],
+        "containers": CONTAINERS,
+    }
+    assert run("database_load_profile", **tables) == [
+        ("h", MIDNIGHT, 3, 50, None),
+        ("h", MIDNIGHT + MINUTE, None, None, 6),
+    ]
 
 
 def test_error_rates_count_a_line_once_and_only_the_exact_stream(run):
@@ -245,7 +313,9 @@ def test_an_incident_outlasts_pauses_and_takes_errors_from_a_minute_before(run):
     lines = [(-60.001, "too early"), (-60, None), (7, "b"), (7, "a"), (86_400, "shared"), (86_420.001, "too late")]
     tables = {
         "beat_events": [sample(second, "healthcheck", failing_streak=streak) for second, streak in streaks * 2],
-        "container_log_lines": logged(*(("db", second, "stderr", text) for second, text in lines), ("db", 1, "stdout", "fine")),
+        "container_log_lines": logged(
+            *(("db", second, "stderr", text) for second, text in lines), ("db", 1, "stdout", "fine")
+        ),
         "containers": CONTAINERS,
     }
     assert run("container_incidents", **tables) == [
@@ -256,7 +326,12 @@ def test_an_incident_outlasts_pauses_and_takes_errors_from_a_minute_before(run):
 
 def test_every_file_that_fails_to_convert_says_why(run):
     time = iso(T0)
-    data = {"bad": [f"{time} 1 2 3", f"{time} 1 x", time], "good": [f"{time} 1 2 3", time], "none": None, "short": [f"{time} 1 2", None]}
+    data = {
+        "bad": [f"{time} 1 2 3", f"{time} 1 x", time],
+        "good": [f"{time} 1 2 3", time],
+        "none": None,
+        "short": [f"{time} 1 2", None],
+    }
     files = [upload(name, body(GYRO, lines)) for name, lines in data.items()]
     assert run("bad_upload_lines", "file_name", "pos", "problem", uploads=[*files, upload("unreadable", "")]) == [
         ("bad", 1, "bad_line"),
@@ -280,7 +355,10 @@ def test_names_are_compared_with_the_envelope_by_whole_tokens(run):
         ("u10_RrInterval_1.json", True, False),
         ("u1_MotionAccelerometer_1.json", False, True),
     ]
-    assert run("heartbeat_file_order", uploads=files)[-2:] == [("u10", 1, 2, "u10_RrInterval.json"), ("u10", 2, 2, "u10_RrInterval_1.json")]
+    assert run("heartbeat_file_order", uploads=files)[-2:] == [
+        ("u10", 1, 2, "u10_RrInterval.json"),
+        ("u10", 2, 2, "u10_RrInterval_1.json"),
+    ]
 
 
 def test_files_are_routed_by_their_stated_type(run):
