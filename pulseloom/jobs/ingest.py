@@ -39,7 +39,8 @@ def pending_uploads(inbox: str, store: Store) -> Iterator[DataFrame]:
     """
     consumed = store.table("consumed_folders")
     listing = list_inbox(store.spark, inbox, consumed.read().where(F.col("inbox") == inbox))
-    yield read_bodies(listing.files.join(store.table("ledger").read(), "file_name", "left_anti"), inbox)
+    known = _known_names(listing.files, store.table("ledger").read())
+    yield read_bodies(listing.files.join(known, "file_name", "left_anti"), inbox)
     if not listing.sealed.isEmpty():
         consumed.append(listing.sealed.withColumns({"inbox": F.lit(inbox), "run_at": F.current_timestamp()}))
 
@@ -48,11 +49,11 @@ def unconsumed(uploads: DataFrame, ledger: DataFrame) -> DataFrame:
     """The rows of a table of uploads that aren't in the ledger. Only names meet the ledger."""
     if ledger.isEmpty():
         return uploads
-    names = materialize(uploads.select("file_name").join(ledger.select("file_name", "status"), "file_name", "left"))
-    is_new = F.col("status").isNull()
-    if names.where(~is_new).isEmpty():
+    known = _known_names(uploads, ledger)
+    if known.isEmpty():
         return uploads
-    return uploads.join(broadcast_if_small(names.where(is_new).select("file_name")), "file_name", "left_semi")
+    new_names = materialize(uploads.select("file_name").join(known, "file_name", "left_anti"))
+    return uploads.join(broadcast_if_small(new_names), "file_name", "left_semi")
 
 
 def ingest(
@@ -141,6 +142,12 @@ def account_for_files(store: Store, success: str, failure: str | None = None) ->
     return ledger.join(sizes, "file_name", "left").join(n_stored, "file_name", "left").fillna({"n_stored": 0})
 
 
+def _known_names(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The files' names that the ledger has. Unless the files are very many, the ledger is only scanned."""
+    names = broadcast_if_small(files.select("file_name"))
+    return materialize(ledger.select("file_name").join(names, "file_name", "left_semi"))
+
+
 def _assign_runs(files: DataFrame, store: Store, run_at: datetime) -> DataFrame:
     """Add ``run_at``. Heartbeat files of a run that stopped stay together as that run.
 

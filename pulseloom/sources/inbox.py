@@ -55,7 +55,10 @@ def list_inbox(spark: SparkSession, folder: str, skipped_folders: DataFrame | No
 
 
 def read_bodies(files: DataFrame, folder: str, pattern: str = "*") -> DataFrame:
-    """Open listed files. One that can't be opened has a null body, and bytes that aren't UTF-8 are kept as they are."""
+    """Open listed files. Bytes that aren't UTF-8 are kept as they are.
+
+    A file that is gone or forbidden has a null body. Any other error may pass, so it fails the task.
+    """
     inbox = RawFolder(files.sparkSession, folder)
     file_system, root = inbox.file_system, inbox.root
 
@@ -64,7 +67,7 @@ def read_bodies(files: DataFrame, folder: str, pattern: str = "*") -> DataFrame:
             try:
                 with file_system.open_input_file(f"{root}/{file['path']}") as opened:
                     file["body"] = opened.read()
-            except OSError:
+            except (FileNotFoundError, PermissionError):
                 file["body"] = None
             yield file
 

@@ -62,7 +62,10 @@ class Table:
 
     def current(self) -> Version:
         """The table's state: its number, the loads that it includes and when it was made."""
-        return Version.latest(self._folder) or self._unwritten
+        version = Version.latest(self._folder) or self._unwritten
+        if not all(partition.startswith(f"{self.layout.period}=") for partition in version.writes):
+            raise ValueError(f"{self._folder.path} is not partitioned by {self.layout.period}; rebuild it elsewhere")
+        return version
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows with their ``day`` or ``month``; if days are given, only their partitions."""

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -43,6 +44,13 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def without_broadcasts(spark: SparkSession) -> Iterator[None]:
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with patch("pulseloom.runtime.MAX_BROADCAST_BYTES", -1):
+            yield
+
+
 def moment(ts_ns: int) -> datetime:
     return EPOCH + timedelta(microseconds=ts_ns // 1000)
 
@@ -81,6 +89,13 @@ def write_tables(tables: Mapping[str, Iterable[Mapping]], folder: Path) -> Path:
     return folder
 
 
+def deliver(landing: Path, name: str, rows: pa.Table) -> None:
+    """Add a file to a table that a stream reads."""
+    folder = landing / f"{name}.parquet"
+    folder.mkdir(exist_ok=True)
+    pq.write_table(rows, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in ascending order, with timestamps in UTC."""
     chosen = result.select(*(columns or result.columns))

@@ -22,10 +22,22 @@ from pulseloom.sources.store import Store
 from pulseloom.sources.table import Table
 from pulseloom.streaming.monitoring import start_cpu_usage, start_unconfirmed_inputs
 from pulseloom.streaming.points import start_beat_sessions, start_daily_counts
-from tests.building import DAY_NS, MIDNIGHT, MS, SECOND_NS, T0, arrow_table, frame, point, rows_of, settings, upload
+from tests.building import (
+    DAY_NS,
+    MIDNIGHT,
+    MS,
+    SECOND_NS,
+    T0,
+    arrow_table,
+    deliver,
+    frame,
+    point,
+    rows_of,
+    settings,
+    upload,
+    without_broadcasts,
+)
 from tests.comparing import physical_plan
-from tests.test_queries import without_broadcasts
-from tests.test_streams import deliver
 
 NOON, NOON_NS = MIDNIGHT + DAY / 2, T0 + DAY_NS // 2
 HISTORY = [(day, f"k{number}") for day in range(-8, 9) for number in range(5)]

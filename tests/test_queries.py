@@ -3,10 +3,9 @@
 import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager, nullcontext
+from contextlib import nullcontext
 from dataclasses import dataclass
 from pathlib import Path
-from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -14,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from pulseloom.plans.catalog import all_queries
 from pulseloom.schemas import SCHEMAS
-from tests.building import settings, write_tables
+from tests.building import without_broadcasts, write_tables
 from tests.comparing import assert_same_rows, physical_plan, run_sql, sql_of
 
 QUERIES = all_queries()
@@ -30,13 +29,6 @@ class Results:
     by_query: dict[str, Future[tuple[str, pa.Table]]]
 
 
-@contextmanager
-def without_broadcasts(spark: SparkSession) -> Iterator[None]:
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        with patch("pulseloom.runtime.MAX_BROADCAST_BYTES", -1):
-            yield
-
-
 @pytest.fixture(scope="module", params=["ordinary", "awkward", "empty"])
 def results(request, spark: SparkSession, data_root: Path, awkward_dir: Path, tmp_path_factory) -> Iterator[Results]:
     """Run the selected queries a few at a time, since on small tables each mostly waits.

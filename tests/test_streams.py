@@ -20,7 +20,21 @@ from pulseloom.sources.store import Store
 from pulseloom.streaming.monitoring import start_unconfirmed_inputs
 from pulseloom.streaming.points import start_beat_sessions
 from pulseloom.streaming.uploads import start_ingestion
-from tests.building import DAY_NS, MIDNIGHT, MS, SECOND_NS, T0, arrow_table, body, iso, moment, point, rows_of, upload
+from tests.building import (
+    DAY_NS,
+    MIDNIGHT,
+    MS,
+    SECOND_NS,
+    T0,
+    arrow_table,
+    body,
+    deliver,
+    iso,
+    moment,
+    point,
+    rows_of,
+    upload,
+)
 from tests.comparing import assert_same_rows, run_sql, sql_of
 from tests.stopping import stopped_after, stopped_before
 
@@ -48,12 +62,6 @@ CASES = [
 ]
 
 
-def deliver(landing: Path, name: str, rows) -> None:
-    folder = landing / f"{name}.parquet"
-    folder.mkdir(exist_ok=True)
-    pq.write_table(rows, folder / f"part-{len(list(folder.iterdir()))}.parquet")
-
-
 @pytest.fixture(scope="module")
 def final_results(spark, awkward_dir, tmp_path_factory) -> dict[str, Future[pa.Table]]:
     """Run the cases side by side. Each gets its rows in three deliveries, and is stopped in the second."""

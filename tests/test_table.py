@@ -111,6 +111,12 @@ def test_insert_new_skips_stored_keys_even_without_a_date(open_table, rows):
     assert table.superseded_folders() == []
 
 
+def test_a_table_of_another_period_is_refused(open_table, rows):
+    open_table("month").append(rows(("a", FIRST, 1)))
+    with pytest.raises(ValueError, match="not partitioned by day"):
+        open_table("day").upsert(rows(("a", FIRST, 2)))
+
+
 def test_a_second_writer_cannot_publish_the_same_version(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_text("1.json", "ü")
