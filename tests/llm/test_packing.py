@@ -8,8 +8,7 @@ import pytest
 
 from pulseloom.llm.packing import ID_TYPE, assemble_sequences, cut_pieces, pack_documents, pack_pieces, plan_packing
 from tests.building import rows_of
-from tests.llm.test_token_counts import FRAGMENTS
-from tests.llm.texts import documents, prose
+from tests.llm.texts import FRAGMENTS, documents, prose
 
 
 def pack_one_by_one(lengths, capacity):

@@ -7,8 +7,7 @@ import pytest
 
 import corpus_pipeline
 from tests.building import rows_of
-from tests.llm.test_quality import graded_texts
-from tests.llm.texts import documents, labels, prose
+from tests.llm.texts import documents, graded_texts, labels, prose
 
 
 @pytest.fixture

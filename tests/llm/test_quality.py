@@ -8,16 +8,7 @@ import pytest
 from pulseloom.llm.labelled import SampleBound, sample_labelled
 from pulseloom.llm.quality import drop_low_quality, latent_vectors, score_quality, vote
 from tests.building import rows_of
-from tests.llm.texts import documents, labels, prose, words
-
-
-def graded_texts(n_texts, seed=1):
-    """(doc_id, text, label) with every fourth text junk of one of three kinds."""
-    random = Random(seed)
-    spoilers = [lambda good: [good[0]] * len(good), lambda good: [f"{word.upper()}!!" for word in good], " | ".join]
-    for doc_id in range(n_texts):
-        good = words(random, random.randint(30, 200))
-        yield doc_id, " ".join(good if doc_id % 4 else random.choice(spoilers)(good)), int(doc_id % 4 > 0)
+from tests.llm.texts import documents, graded_texts, labels, prose
 
 
 def test_votes_equal_those_of_sorted_neighbours_with_ties_included():

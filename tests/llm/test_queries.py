@@ -11,7 +11,7 @@ import pytest
 from pulseloom.llm import queries
 from tests.building import rows_of
 from tests.comparing import assert_same_rows, sql_of
-from tests.llm.test_secret_scan import known_forms
+from tests.llm.texts import known_forms
 
 
 @pytest.fixture(scope="module")

@@ -16,13 +16,7 @@ from pulseloom.llm.token_counts import (
 )
 from pulseloom.llm.tokenizing import ChunkMemo, read_tokenizer
 from tests.building import rows_of
-from tests.llm.texts import documents, prose
-
-FRAGMENTS = [
-    *[" ", " ", "  ", "\n", "\t", "\r\n", "\xa0", " ", "\x85", "\x1c", "\x00"],
-    *["'", "'ll", "'re", "'s", "l", "e", "the", "ing", "A", "aaaa", "12", ".", ",", "!?", "-"],
-    *["<|endoftext|>", "<|", "é", "ß", "×", "́", "жук", "日本", "😀"],
-]
+from tests.llm.texts import FRAGMENTS, documents, prose
 
 
 def test_every_prefix_is_counted_as_if_encoded_alone(spark, encode):

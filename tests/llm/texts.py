@@ -1,5 +1,6 @@
-"""Small corpora for the tests. All words are made up."""
+"""Small corpora for the tests. All words, and the junk, are made up."""
 
+import re
 from collections.abc import Iterable, Sequence
 from random import Random
 
@@ -15,6 +16,20 @@ CLASHING = (
     "piece start length offset sequence_id findings prefix_tokens position content vector rank block _lane"
 ).split()
 
+# Pieces of text on which tokenizers split in unusual ways.
+FRAGMENTS = [
+    *[" ", " ", "  ", "\n", "\t", "\r\n", "\xa0", " ", "\x85", "\x1c", "\x00"],
+    *["'", "'ll", "'re", "'s", "l", "e", "the", "ing", "A", "aaaa", "12", ".", ",", "!?", "-"],
+    *["<|endoftext|>", "<|", "é", "ß", "×", "́", "жук", "日本", "😀"],
+]
+
+# Secrets of a known form: their kind, pattern, group and least length.
+KNOWN_FORMS = [
+    ("assign", r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+]
+
 
 def words(random: Random, n_words: int) -> list[str]:
     return ["".join(random.choices(SYLLABLES, k=random.randint(1, 4))) for _ in range(n_words)]
@@ -24,6 +39,25 @@ def prose(random: Random, n_words: int) -> str:
     return " ".join(words(random, n_words))
 
 
+def graded_texts(n_texts, seed=1):
+    """(doc_id, text, label) with every fourth text junk of one of three kinds."""
+    random = Random(seed)
+    spoilers = [lambda good: [good[0]] * len(good), lambda good: [f"{word.upper()}!!" for word in good], " | ".join]
+    for doc_id in range(n_texts):
+        good = words(random, random.randint(30, 200))
+        yield doc_id, " ".join(good if doc_id % 4 else random.choice(spoilers)(good)), int(doc_id % 4 > 0)
+
+
+def known_forms(text):
+    """(start, priority, end, kind) of each secret that has a known form."""
+    return sorted(
+        (match.start(group), priority, match.end(group), kind)
+        for priority, (kind, pattern, group, least) in enumerate(KNOWN_FORMS)
+        for match in re.finditer(pattern, text or "")
+        if len(match[group]) >= least
+    )
+
+
 def with_clashes(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("clash") for name in CLASHING if name not in rows.columns})
 
