@@ -17,6 +17,7 @@ from pulseloom.jobs.energy import rebuild_energy, update_energy
 from pulseloom.jobs.ingest import ingest_folder
 from pulseloom.jobs.logs import follow_logs, ship_logs
 from pulseloom.jobs.points import apply_writes_and_refresh, import_points
+from pulseloom.jobs.withdrawal import withdraw_users
 from pulseloom.operators.energy import FIVE_SECONDS, MAX_SAMPLE_GAP, ONE_MINUTE
 from pulseloom.plans.catalog import all_queries
 from pulseloom.runtime import get_session
@@ -119,6 +120,11 @@ def run_compact(table: str, store: Store) -> None:
     print(*store.table(table).superseded_folders(), sep="\n")
 
 
+def run_withdraw(users: list[str], export: str, store: Store) -> None:
+    """Move users' rows from the store to an export, and print the old folders that must then be destroyed."""
+    print(*withdraw_users(store, users, export), sep="\n")
+
+
 def run_stream(name: str, data: str, store: Store, every: timedelta | None, files_per_batch: int | None) -> None:
     """Run a stream over the growing tables of a data folder."""
     start, tables = STREAMS[name]
@@ -187,6 +193,7 @@ _ARGUMENTS = {
     "--logs": {"required": True, "help": "folder of *-json.log files"},
     "--host": {"required": True, "help": "the host that wrote the log files"},
     "--events": {"required": True, "help": "folder of shipped events, as JSON lines"},
+    "--export": {"required": True, "help": "folder that receives the withdrawn users' rows"},
     "--out": {"help": "new folder for the result as Parquet (default: print its first rows)"},
     "--set": {"dest": "options", "action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a query option"},
     "--order-by": {"dest": "order", "nargs": "+", "default": [], "metavar": "COLUMN[:desc]", "help": "sort the result"},
@@ -223,6 +230,7 @@ def _parser() -> argparse.ArgumentParser:
     add("ship-logs", run_ship_logs, "--logs", "--host", "--data", "--store")
     add("load-events", run_load_events, "--events", "--store")
     add("compact", run_compact, "--store").add_argument("table", choices=LAYOUTS, metavar="table")
+    add("withdraw", run_withdraw, "--store", "--export").add_argument("users", nargs="+", metavar="user")
     stream = add("stream", run_stream, "--data", "--store", "--every", "--files-per-batch")
     stream.add_argument("name", choices=STREAMS)
     add("watch-inbox", watch_inbox, "--inbox", "--store", "--every")

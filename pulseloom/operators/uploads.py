@@ -46,6 +46,11 @@ def _envelope() -> Column:
     return F.coalesce(parse_object(F.col("body"), ENVELOPE), without_data)
 
 
+def upload_owner() -> Column:
+    """Whose an upload is: the user in its envelope or, if that names none, the start of its name."""
+    return F.coalesce(_envelope()["user"], F.substring_index("file_name", "_", 1))
+
+
 def validate(uploads: DataFrame, unknown_as: Signal | None = None) -> DataFrame:
     """Open every file and add its ``status``, the ``reason`` for a failure, and ``n_samples``.
 

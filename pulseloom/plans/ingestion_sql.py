@@ -1,7 +1,9 @@
 """The results of ingestion in plain SQL."""
 
 from pulseloom.plans.common_sql import MERGED_ACM, POINTS
-from pulseloom.plans.uploads_sql import SAMPLES, repaired
+from pulseloom.plans.energy_sql import ENERGY_1MIN, ENERGY_5S
+from pulseloom.plans.rollups_sql import DAILY_COUNTS
+from pulseloom.plans.uploads_sql import ENVELOPES, SAMPLES, repaired
 
 UPLOADED = """uploaded AS (
     SELECT signal, user_id, device_address, ts_ns, x, y, z, sensibility, file_name, pos, run_hour FROM motion
@@ -67,3 +69,17 @@ chunked AS (SELECT *, ntile(n_chunks) OVER (PARTITION BY user_id ORDER BY ts_ns,
 SELECT user_id, chunk_no, count(*) AS n_points, min(ts_ns) AS first_ts_ns, max(ts_ns) AS last_ts_ns
 FROM chunked GROUP BY ALL
 """
+
+ERASE_USERS = f"""
+WITH {ENVELOPES}, {POINTS},
+owned(dataset, user_id) AS (
+    SELECT signal || '_points', user_id FROM points
+    UNION ALL SELECT 'acm_writes', user_id FROM acm_writes
+    UNION ALL SELECT 'uploads', coalesce(user_id, split_part(file_name, '_', 1)) FROM envelopes
+    UNION ALL SELECT 'daily_counts', user_id FROM ({DAILY_COUNTS})
+    UNION ALL SELECT 'energy_5s', user_id FROM ({ENERGY_5S})
+    UNION ALL SELECT 'energy_1min', user_id FROM ({ENERGY_1MIN})
+)
+SELECT dataset, user_id, count(*) FILTER (user_id NOT IN ('u1', 'U15')) AS n_kept, count(*) - n_kept AS n_exported
+FROM owned GROUP BY 1, 2
+"""

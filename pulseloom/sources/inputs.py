@@ -67,6 +67,7 @@ def stream_uploads(spark: SparkSession, data_dir: str, files_per_batch: int | No
 def _spread_uploads(uploads: DataFrame, data_dir: str) -> DataFrame:
     """Share out a table that is too small to give every core a split. Parsing it costs far more."""
     cores = uploads.sparkSession.sparkContext.defaultParallelism
-    if Folder(uploads.sparkSession, data_dir).size_of("uploads.parquet") < cores * _SMALLEST_SPLIT_BYTES:
+    folder = Folder(uploads.sparkSession, data_dir)
+    if folder.has("uploads.parquet") and folder.size_of("uploads.parquet") < cores * _SMALLEST_SPLIT_BYTES:
         return uploads.repartition(cores, "file_name")
     return uploads

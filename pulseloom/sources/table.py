@@ -55,6 +55,7 @@ class Table:
         self.layout = layout
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(layout.schema)
+        self.columns = self._schema.names
         self._unwritten = Version(shards if layout.key else 1)
 
     def is_empty(self) -> bool:
@@ -134,6 +135,16 @@ class Table:
         version = self.current()
         self._write(version, rows, version.paths(version.writes), load=load)
 
+    def delete(self, condition: Column) -> None:
+        """Drop the rows that meet a condition, so that no folder in use holds one, not even in a replaced file."""
+        version = self.current()
+        matching = self._scan(version.paths(version.writes), with_files=True).where(condition)
+        files = matching.select(self._relative_file(version)).distinct().collect()
+        partitions = {"/".join(file.split("/")[1:-1]) for (file,) in files}
+        partitions |= {partition for partition, writes in version.writes.items() if "/" in "".join(writes)}
+        if paths := version.paths(partitions):
+            self._write(version, self._scan(paths).where(~condition.eqNullSafe(True)), paths)
+
     def clear(self) -> None:
         """Make the table empty."""
         version = self.current()
@@ -167,6 +178,9 @@ class Table:
     def _partition_glob(self, version: Version) -> str:
         return f"{self.layout.period}=*" + ("/shard=*" if version.shards > 1 else "")
 
+    def _relative_file(self, version: Version) -> Column:
+        return decode_uri(F.substring_index("_file", "/", -3 - self._partition_glob(version).count("/")))
+
     def _partitions_of(self, days: Collection[date], version: Version) -> set[str]:
         period = self.layout.period
         wanted = {f"{period}={day if period == 'day' else day.replace(day=1)}" for day in days}
@@ -207,9 +221,8 @@ class Table:
             return [], stored.select(*on)
         keys = broadcast_if_small(rows.select(*on), n_bytes)
         matches = materialize(stored.select(*on, "_file").join(keys, list(on), "left_semi"))
-        depth = self._partition_glob(version).count("/") + 3
         by_file = matches.groupBy("_file").agg(total_bytes(on).alias("n_bytes"))
-        sizes = dict(by_file.select(decode_uri(F.substring_index("_file", "/", -depth)), "n_bytes").collect())
+        sizes = dict(by_file.select(self._relative_file(version), "n_bytes").collect())
         return sorted(sizes), broadcast_if_small(matches.select(*on), sum(sizes.values()))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
