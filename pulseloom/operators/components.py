@@ -7,7 +7,7 @@ The number of steps grows about as the logarithm of a chain's length, and the ed
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.operators.hot_keys import with_group_totals
+from pulseloom.operators.hot_keys import attach, with_group_totals
 from pulseloom.runtime import materialize
 
 
@@ -24,11 +24,9 @@ def link_to_least(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at the least node that it knows."""
-    children = edges.select(F.col("parent").alias("centre"), "node", F.col("parent").alias("known"))
-    parents = edges.select(F.col("node").alias("centre"), F.col("parent").alias("known"))
-    around = children.unionByName(parents, allowMissingColumns=True)
-    linked = with_group_totals(around, ["centre"], {"parent": (F.min, "known")}, spread_by=["node", "known"])
-    return linked.where(F.col("node").isNotNull()).select("node", "parent")
+    least_known = materialize(edges.groupBy("node").agg(F.min("parent")).toDF("parent", "least"))
+    linked = attach(edges, least_known, ["parent"], spread_by=["node"], how="left")
+    return linked.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
