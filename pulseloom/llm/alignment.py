@@ -1,52 +1,71 @@
-"""Banded alignment of word sequences (Ukkonen, 1985)."""
+"""Banded alignment of word sequences (Ukkonen, 1985), for many pairs at once."""
 
 import math
 
 import numpy as np
 
+from pulseloom.llm.arrays import Words
+
 _UNREACHED = -(1 << 40)
-_STRIDE = np.arange(64)
+_MAX_WORDS_AT_ONCE = 1 << 18
 
 
-def allowed_edits(longer_length: np.ndarray | int, similarity: float) -> np.ndarray:
+def allowed_edits(longer_length: np.ndarray, similarity: float) -> np.ndarray:
     """The most edits that leave 1 - edits / length at the similarity or above."""
-    return np.floor((1 - similarity) * longer_length + math.ulp(1.0) * longer_length).astype(np.int64)
+    return np.floor((1 - similarity + math.ulp(1.0)) * longer_length).astype(np.int64)
 
 
-def is_similar(left: np.ndarray, right: np.ndarray, similarity: float) -> bool:
-    """Whether the edit similarity of two sequences of word codes reaches the given one."""
-    return within_edits(left, right, int(allowed_edits(max(len(left), len(right)), similarity)))
+def are_similar(words: Words, left: np.ndarray, right: np.ndarray, similarity: float) -> np.ndarray:
+    """For pairs of texts, given by their numbers, whether their edit similarity reaches the given one."""
+    lengths = np.diff(words.offsets)
+    return within_edits(words, left, right, allowed_edits(np.maximum(lengths[left], lengths[right]), similarity))
 
 
-def within_edits(left: np.ndarray, right: np.ndarray, max_edits: int) -> bool:
-    """Whether so many insertions, deletions and substitutions turn one sequence of codes from 0 into the other.
+def within_edits(words: Words, left: np.ndarray, right: np.ndarray, max_edits: np.ndarray) -> np.ndarray:
+    """For pairs of texts, whether so many insertions, deletions and substitutions turn one into the other.
 
-    For each number of edits, this keeps how far each diagonal of the table can be followed. The band
-    holds only the diagonals from which the last cell is still within reach. Memory is linear, and a
-    near copy costs about its length plus the square of its distance.
+    For each number of edits, this keeps the row up to which each diagonal of the table can be followed.
+    The band holds only the diagonals from which the last cell is still within reach, and a pair is accepted
+    as soon as replacing all the rest would do. Memory is linear. Time is about the length plus the square of
+    the edits that are tried.
     """
-    n_left, n_right = len(left), len(right)
-    goal, centre = n_right - n_left, max_edits + 1
-    if abs(goal) > max_edits:
-        return False
-    left, right = np.append(left, -1), np.append(right, -2)
-    reach = np.full(2 * centre + 1, _UNREACHED)
-    reach[centre] = -1
-    for edits in range(max_edits + 1):
-        spare = max_edits - edits
-        low, high = max(-edits, goal - spare, -n_left), min(edits, goal + spare, n_right)
-        diagonals = np.arange(low, high + 1)
-        before = reach[centre + low - 1 : centre + high + 2]
-        rows = np.maximum(np.maximum(before[1:-1], before[2:]) + 1, before[:-2])
-        rows = np.minimum(rows, np.minimum(n_left, n_right - diagonals))
-        moving = np.flatnonzero(left[rows] == right[rows + diagonals])
-        while len(moving):
-            ahead = rows[moving, None] + _STRIDE
-            differs = left.take(ahead, mode="clip") != right.take(ahead + diagonals[moving, None], mode="clip")
-            stops = differs.any(axis=1)
-            rows[moving] += np.where(stops, differs.argmax(axis=1), len(_STRIDE))
-            moving = moving[~stops]
-        before[1:-1] = rows
-        if reach[centre + goal] == n_left:
-            return True
-    return False
+    lengths, alike = np.diff(words.offsets), np.zeros(len(left), bool)
+    undecided = np.flatnonzero(np.abs(lengths[right] - lengths[left]) <= max_edits)
+    edits, diagonals, rows = 0, np.arange(1), np.zeros((len(undecided), 1), np.int64)
+    while len(undecided):
+        one, other, spare = left[undecided, None], right[undecided, None], max_edits[undecided, None] - edits
+        in_band = np.abs(diagonals - (lengths[other] - lengths[one])) <= spare
+        last_rows = np.minimum(lengths[one], lengths[other] - diagonals)
+        rows = np.where(in_band, np.minimum(rows, last_rows), _UNREACHED)
+
+        free = in_band & (rows < last_rows)
+        starts = (words.offsets[one] + rows)[free], (words.offsets[other] + rows + diagonals)[free]
+        rows[free] += _equal_runs(words.codes, *starts, (last_rows - rows)[free])
+
+        accepted = (np.maximum(lengths[one], lengths[other] - diagonals) - rows <= spare).any(axis=1)
+        alike[undecided[accepted]] = True
+        goes_on = ~accepted & (spare[:, 0] > 0)
+        first, last = np.flatnonzero(in_band.any(axis=0))[[0, -1]]
+        undecided, edits, diagonals = undecided[goes_on], edits + 1, np.arange(
+            diagonals[first] - 1, diagonals[last] + 2
+        )
+        widened = np.full((len(undecided), len(diagonals) + 2), _UNREACHED)
+        widened[:, 2:-2] = rows[goes_on, first : last + 1]
+        rows = np.maximum(np.maximum(widened[:, 1:-1], widened[:, 2:]) + 1, widened[:, :-2])
+    return alike
+
+
+def _equal_runs(codes: np.ndarray, here: np.ndarray, there: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """How many codes, up to ``room``, are equal from two places on. Most runs are short, so the look ahead grows."""
+    runs, running, stride = np.zeros(len(room), np.int64), np.flatnonzero(codes[here] == codes[there]), 1
+    while len(running):
+        stride = max(min(8 * stride, _MAX_WORDS_AT_ONCE // len(running)), 1)
+        ahead = runs[running, None] + np.arange(stride)
+        ends = codes.take(here[running, None] + ahead, mode="clip") != codes.take(
+            there[running, None] + ahead, mode="clip"
+        )
+        ends |= ahead >= room[running, None]
+        has_ended = ends.any(axis=1)
+        runs[running] += np.where(has_ended, ends.argmax(axis=1), stride)
+        running = running[~has_ended]
+    return runs

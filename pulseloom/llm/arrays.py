@@ -34,9 +34,6 @@ class Words(NamedTuple):
     codes: np.ndarray
     offsets: np.ndarray
 
-    def of(self, text: int) -> np.ndarray:
-        return self.codes[self.offsets[text] : self.offsets[text + 1]]
-
 
 def split_words(texts: pa.Array) -> Words:
     """Split at white space. A text without words counts as one empty word, so no run is ever empty."""

@@ -5,11 +5,14 @@ alignment confirms the similarity. Classes are the connected components of these
 pair is accounted for, yet pairs are never listed, and no bucket is capped:
 
 1. A pair's rarest common signature can't be among either side's ``min_shared - 1`` most common ones. So
-   every document leaves that many of its fullest buckets, which empties those of shared boilerplate.
+   every document leaves that many of its fullest buckets, which thins out those of shared boilerplate.
 2. Each document is aligned with the one that leads most of its buckets. That settles a group of copies,
    however large, with one alignment per member.
 3. Buckets that still hold several groups are cut into tiles of bounded size. A tile rules out pairs by
    exact bounds, aligns the rest, and returns only the links that join two groups.
+
+The third step is the price of losing nothing. Its work grows with the square of the number of texts that
+consist largely of one passage and yet differ, though its memory doesn't. A higher ``min_shared`` lowers it.
 """
 
 from collections.abc import Iterator
@@ -21,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.llm.alignment import allowed_edits, is_similar
+from pulseloom.llm.alignment import allowed_edits, are_similar
 from pulseloom.llm.arrays import Words, as_lists, occurrence_numbers, owners, split_words, text_slices
 from pulseloom.llm.corpus import identified_texts, one_row_per_document, without_documents
 from pulseloom.llm.order_minhash import OrderMinHash
@@ -36,6 +39,7 @@ _LANES = 64
 
 # What a document weighs in a tile besides its text.
 _ROW_BYTES = 1024
+_PAIRS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -44,13 +48,13 @@ class Likeness:
 
     similarity: the least 1 - edits / words of the longer text. Case and the kind of white space don't count.
     min_shared: with the default sketch, pairs whose shingles have a Jaccard similarity of 0.8 are missed
-        once in 10 ** 10, those of 0.6 once in 250, and those of 0.5 once in 8.
+        once in 10 ** 13, those of 0.6 once in 8000, and those of 0.5 once in 77.
     block_bytes: a tile holds two blocks of about this size. It changes the cost and never the result.
     """
 
     similarity: float = 0.8
     sketcher: OrderMinHash = OrderMinHash()
-    min_shared: int = 4
+    min_shared: int = 2
     block_bytes: int = 1 << 20
 
 
@@ -91,7 +95,9 @@ def _sketch(texts: DataFrame, sketcher: OrderMinHash) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, 1 << 20):
             signatures = as_lists(sketcher.sketch(_words(rows["text"])))
-            yield pa.record_batch([rows["doc_id"], pc.binary_length(rows["text"]), signatures], ["doc_id", "n_bytes", "sketch"])
+            yield pa.record_batch(
+                [rows["doc_id"], pc.binary_length(rows["text"]), signatures], ["doc_id", "n_bytes", "sketch"]
+            )
 
     return texts.mapInArrow(sketch, "doc_id long, n_bytes int, sketch array<long>")
 
@@ -101,7 +107,9 @@ def _shared_signatures(sketches: DataFrame, min_shared: int) -> DataFrame:
     lane = F.pmod(F.xxhash64("doc_id"), _LANES).cast("int")
     entries = sketches.select("doc_id", "n_bytes", F.explode("sketch").alias("signature")).withColumn("lane", lane)
     buckets = entries.groupBy("signature").agg(
-        F.count("*").alias("size"), F.min("doc_id").alias("leader"), F.expr("bit_or(shiftleft(1L, lane))").alias("lanes")
+        F.count("*").alias("size"),
+        F.min("doc_id").alias("leader"),
+        F.expr("bit_or(shiftleft(1L, lane))").alias("lanes"),
     )
     used_lanes = F.filter(F.lit(list(range(_LANES))), lambda each: F.getbit("lanes", each) == 1)
     per_lane = buckets.where("size > 1").withColumn("lane", F.explode(used_lanes))
@@ -120,9 +128,8 @@ def _shared_signatures(sketches: DataFrame, min_shared: int) -> DataFrame:
 def _link_to_leaders(suspects: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pairs in text_slices(batches, columns=("text", "parent_text")):
-            words, n = _words(pa.concat_arrays([pairs["text"], pairs["parent_text"]])), pairs.num_rows
-            alike = [is_similar(words.of(pair), words.of(n + pair), similarity) for pair in range(n)]
-            yield pairs.select(["node", "parent"]).filter(alike)
+            words, nodes = _words(pa.concat_arrays([pairs["text"], pairs["parent_text"]])), np.arange(pairs.num_rows)
+            yield pairs.select(["node", "parent"]).filter(are_similar(words, nodes, nodes + len(nodes), similarity))
 
     pairs = suspects.where(F.col("leader").isNotNull()).select("doc_id", "leader").toDF("node", "parent")
     with_texts = look_up(pairs, texts.toDF("parent", "parent_text"), ["parent"], spread_by=["node"])
@@ -169,8 +176,8 @@ def _deal_tiles(suspects: DataFrame, to_leaders: DataFrame, likeness: Likeness)
 
 def _link_in_tiles(dealt: DataFrame, suspects: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
-        pairs = np.sort(np.array(list(_tile_links(tile, likeness)), np.int64).reshape(-1, 2))
-        return pa.table({"node": pairs[:, 1], "parent": pairs[:, 0]})
+        links = np.array(list(_tile_links(tile, likeness)), np.int64).reshape(-1, 2)
+        return pa.table(list(links.T), ["node", "parent"])
 
     contents = suspects.select("doc_id", F.col("shared.signature").alias("shared")).join(texts, "doc_id")
     copies = dealt.join(contents, "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
@@ -181,30 +188,37 @@ def _link_in_tiles(dealt: DataFrame, suspects: DataFrame, texts: DataFrame, like
 
 
 def _tile_links(tile: pa.Table, likeness: Likeness) -> Iterator[tuple[int, int]]:
-    """Links between the tile's two blocks, or within its one. A pair is judged only in its rarest common bucket."""
-    ids, blocks, groups = tile["doc_id"].to_numpy(), tile["block"].to_numpy(), tile["group"].to_numpy().copy()
+    """Pairs of groups that an alignment joins. Candidates whose groups have been joined meanwhile need none."""
+    words, groups = _words(tile["text"].combine_chunks()), tile["group"].to_numpy().copy()
+    pairs, n_at_once = _tile_candidates(tile, words, likeness), min(tile.num_rows, _PAIRS_AT_ONCE)
+    while len(pairs := pairs[groups[pairs[:, 0]] != groups[pairs[:, 1]]]):
+        some, pairs = pairs[:n_at_once], pairs[n_at_once:]
+        for pair in some[are_similar(words, *some.T, likeness.similarity)]:
+            lesser, greater = sorted(groups[pair])
+            if lesser < greater:
+                groups[groups == greater] = lesser
+                yield greater, lesser
+
+
+def _tile_candidates(tile: pa.Table, words: Words, likeness: Likeness) -> np.ndarray:
+    """Row numbers of the candidates whose rarest common bucket this is, and that have enough words in common."""
+    blocks, groups, shared = tile["block"].to_numpy(), tile["group"].to_numpy(), tile["shared"].combine_chunks()
     signature, left, right = (tile[name][0].as_py() for name in ("signature", "left", "right"))
-    shared = tile["shared"].combine_chunks()
     signatures = _Sets(shared.flatten().to_numpy(), shared.offsets.to_numpy())
-    words = _words(tile["text"].combine_chunks())
-    lengths = np.diff(words.offsets)
-    bags = _Sets(words.codes.astype(np.uint64) << 32 | occurrence_numbers(words.codes, owners(words.offsets)), words.offsets)
+    labelled = words.codes.astype(np.uint64) << 32 | occurrence_numbers(words.codes, owners(words.offsets))
+    bags, lengths = _Sets(labelled, words.offsets), np.diff(words.offsets)
 
-    waiting = blocks == right
+    is_pair, waiting = np.zeros((tile.num_rows,) * 2, bool), blocks == right
     for row in np.flatnonzero(blocks == left):
         waiting[row] = False
         is_rarer = np.cumsum(signatures.of(row) == signature) == 0
         n_shared = signatures.overlaps(row, np.where(is_rarer, -len(is_rarer), 1))
         candidates = waiting & (groups != groups[row]) & (n_shared >= likeness.min_shared)
-        if not candidates.any():
-            continue
-        # Every word of the longer text that the other lacks takes an edit.
-        longer = np.maximum(lengths, lengths[row])
-        candidates &= longer - bags.overlaps(row) <= allowed_edits(longer, likeness.similarity)
-        for other in np.flatnonzero(candidates):
-            if groups[other] != groups[row] and is_similar(words.of(row), words.of(other), likeness.similarity):
-                groups[groups == groups[other]] = groups[row]
-                yield ids[row], ids[other]
+        if candidates.any():
+            # Every word of the longer text that the other lacks takes an edit.
+            longer = np.maximum(lengths, lengths[row])
+            is_pair[row] = candidates & (longer - bags.overlaps(row) <= allowed_edits(longer, likeness.similarity))
+    return np.argwhere(is_pair)
 
 
 class _Sets:
