@@ -29,8 +29,8 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """``path``, ``headers``, ``block`` and ``damage`` of the records in a folder's plain or gzipped files.
 
     A task holds one file as it is stored, which must be under 2 GB, and unpacks it record by record.
-    Nothing is skipped silently: a cut-off record, bytes between records and a broken compressed stream
-    each give a row whose ``damage`` says so.
+    Names that begin with a dot or an underscore are taken for markers. A cut-off record, bytes between
+    records and a broken compressed stream each give a row whose ``damage`` says so.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
