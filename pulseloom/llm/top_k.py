@@ -8,7 +8,8 @@ Vectors are cut into slices of dimensions, so that a score is the sum of one par
 3. Rows that could still reach it, were each missing entry just below its share, are scored exactly.
 
 Partial scores are matrix products in tiles of a block of queries and a block of rows. So a task's
-memory is fixed, and neither queries nor cutoffs have to fit into one machine.
+memory is fixed, and neither queries nor cutoffs have to fit into one machine. Between the phases only
+ids and scores travel.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,10 +18,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
-from pulseloom.operators.hot_keys import look_up
+from pulseloom.llm.arrays import offsets_of
 from pulseloom.runtime import materialize, parallelism
 
 # Scores, and the bounds made from them, then fit 64 bits.
@@ -71,8 +72,7 @@ def search_top_k(queries: DataFrame, rows: DataFrame, k: int, tiling: Tiling = T
 
     depth = max(k, tiling.list_depth)
     lists = tiles.entries(queries, _best_of_tile(max(k, -(-depth // tiles.n_row_blocks))))
-    listed = _best(lists, depth, "slice").select("query_id", "vec_id").distinct()
-    leading = materialize(_best(_exact_scores(listed, queries, rows), k).drop("rank"))
+    leading = materialize(_best(tiles.whole_scores(queries, _best(lists, depth, "slice")), k).drop("rank"))
 
     cutoffs = _last_places(leading)
     entries = tiles.entries(queries.join(cutoffs, "query_id"), _reaching_share(tiling.n_slices))
@@ -87,7 +87,7 @@ def search_top_k(queries: DataFrame, rows: DataFrame, k: int, tiling: Tiling = T
     share = F.expr(f"(cutoff - pmod(cutoff, {tiling.n_slices})) DIV {tiling.n_slices}").alias("share")
     bounds = cutoffs.select("query_id", share).join(_last_places(leading), "query_id")
     undecided = sums.where("n_missing > 0").join(bounds, "query_id").where("score + n_missing * share >= cutoff")
-    resolved = _exact_scores(undecided.select("query_id", "vec_id"), queries, rows)
+    resolved = tiles.whole_scores(queries, undecided)
     return _best(leading.union(resolved).distinct(), k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -112,15 +112,6 @@ def _last_places(leading: DataFrame) -> DataFrame:
     return leading.groupBy("query_id").agg(F.min("score").alias("cutoff"), last["vec_id"].alias("last_id"))
 
 
-def _exact_scores(pairs: DataFrame, queries: DataFrame, rows: DataFrame) -> DataFrame:
-    """A long vector can be a candidate of every query, so its pairs are spread."""
-    with_rows = look_up(materialize(pairs), rows, ["vec_id"], spread_by=["query_id"])
-    products = F.zip_with("query", "vector", lambda left, right: F.coalesce(left * right, F.lit(0)))
-    score = F.aggregate(products, F.lit(0).cast("long"), lambda total, product: total + product)
-    with_both = with_rows.join(queries.withColumnRenamed("vector", "query"), "query_id")
-    return with_both.select("query_id", "vec_id", score.alias("score"))
-
-
 class _Tiles:
     """Brings each block of queries together with each block of rows, slice by slice."""
 
@@ -130,7 +121,8 @@ class _Tiles:
         self._n_query_blocks = max(-(-queries.count() // tiling.block_queries), 1)
         self._n_slices = tiling.n_slices
         self._width = -(-(n_dimensions or 1) // tiling.n_slices)
-        self._rows = rows
+        in_blocks = rows.withColumn("row_block", _block_of("vec_id", self.n_row_blocks))
+        self._rows = in_blocks.withColumn("query_block", _every_block(self._n_query_blocks))
 
     def entries(self, queries: DataFrame, choose: Choice) -> DataFrame:
         """The chosen partial scores, with their ``slice``."""
@@ -140,19 +132,34 @@ class _Tiles:
             found = [np.zeros((4, 0), np.int64), *_chosen_entries(some_queries, some_rows, width, choose)]
             return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score", "slice"])
 
+        everywhere = queries.withColumn("row_block", _every_block(self.n_row_blocks))
+        return self._cogroup(everywhere, self._n_slices, width).applyInArrow(multiply, f"{_ENTRY}, slice long")
+
+    def whole_scores(self, queries: DataFrame, pairs: DataFrame) -> DataFrame:
+        """The exact scores of pairs of ids. A query goes once to each block of rows in which it has some."""
+        width = self._n_slices * self._width
+
+        def multiply(some_queries: pa.Table, some_rows: pa.Table) -> pa.Table:
+            ids, n_wanted = pc.list_flatten(some_queries["wanted"]), pc.list_value_length(some_queries["wanted"])
+            places = np.split(pc.index_in(ids, some_rows["vec_id"]).to_numpy(), offsets_of(n_wanted.to_numpy())[1:])
+            left, right = (_as_matrix(side["part"], width) for side in (some_queries, some_rows))
+            scores = [np.zeros(0, np.int64), *(right[own] @ query for query, own in zip(left, places, strict=False))]
+            query_ids = np.repeat(some_queries["query_id"].to_numpy(), n_wanted.to_numpy())
+            return pa.table([query_ids, ids, np.concatenate(scores)], ["query_id", "vec_id", "score"])
+
+        per_block = pairs.groupBy("query_id", _block_of("vec_id", self.n_row_blocks).alias("row_block"))
+        asking = per_block.agg(F.collect_set("vec_id").alias("wanted")).join(queries, "query_id")
+        return self._cogroup(asking, 1, width).applyInArrow(multiply, _ENTRY)
+
+    def _cogroup(self, queries: DataFrame, n_slices: int, width: int) -> PandasCogroupedOps:
+        """A tile's size understates its work, so the number of tasks is fixed."""
         key, n_tasks = ["slice", "query_block", "row_block"], parallelism(queries.sparkSession)
-        sides = (
-            self._deal(queries, _block_of("query_id", self._n_query_blocks), _every_block(self.n_row_blocks)),
-            self._deal(self._rows, _every_block(self._n_query_blocks), _block_of("vec_id", self.n_row_blocks)),
+        parts = F.posexplode(F.array(*(F.slice("vector", n * width + 1, width) for n in range(n_slices))))
+        query_side, row_side = (
+            side.select("*", parts.alias("slice", "part")).drop("vector").repartition(n_tasks, *key).groupBy(*key)
+            for side in (queries.withColumn("query_block", _block_of("query_id", self._n_query_blocks)), self._rows)
         )
-        # A tile's size understates its work, so the number of tasks is fixed.
-        query_side, row_side = (side.repartition(n_tasks, *key).groupBy(*key) for side in sides)
-        return query_side.cogroup(row_side).applyInArrow(multiply, f"{_ENTRY}, slice long")
-
-    def _deal(self, vectors: DataFrame, query_block: Column, row_block: Column) -> DataFrame:
-        parts = F.array(*(F.slice("vector", n * self._width + 1, self._width) for n in range(self._n_slices)))
-        sliced = vectors.select("*", F.posexplode(parts).alias("slice", "part")).drop("vector")
-        return sliced.withColumn("query_block", query_block).withColumn("row_block", row_block)
+        return query_side.cogroup(row_side)
 
 
 def _block_of(identifier: str, n_blocks: int) -> Column:
