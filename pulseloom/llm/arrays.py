@@ -18,11 +18,12 @@ _ROW_BYTES = 512
 def text_slices(
     batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES, columns: Sequence[str] = ("text",)
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows that hold at most ``n_bytes`` in the given columns, plus one row."""
+    """Cut batches into equal runs of whole rows that hold about ``n_bytes`` in the given columns, plus one row."""
     for batch in batches:
         sizes = sum(pc.binary_length(batch[name]).to_numpy().astype(np.int64) for name in columns)
         filled = np.cumsum(sizes + _ROW_BYTES)
-        starts = np.flatnonzero(np.diff(filled // n_bytes, prepend=-1))
+        total = filled.max(initial=1)
+        starts = np.flatnonzero(np.diff((filled - 1) * round(total / n_bytes) // total, prepend=-1))
         for start, stop in pairwise([*starts, batch.num_rows]):
             yield batch.slice(start, stop - start)
 

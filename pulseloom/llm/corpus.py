@@ -1,12 +1,19 @@
-"""Read the corpus tables, and apply an operator's decisions to documents."""
+"""Read the corpus tables, pass their texts through Python, and apply an operator's decisions to documents."""
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pulseloom.operators.frames import keep_latest
 from pulseloom.runtime import broadcast_if_small, materialize
 from pulseloom.sources.files import escape_glob
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``embeddings`` and ``pages``, with all the columns it has."""
@@ -23,6 +30,25 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return texts_of(docs).where(F.col("doc_id").isNotNull())
 
 
+def map_batches(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts, sparing with the memory outside an executor's heap.
+
+    A batch is held several times on its way to Python, so unless the session has chosen a size, it is
+    given a small one. Workers outlive their tasks, and hand back what Arrow would keep for reuse.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
 def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` isn't in ``dropped``. Texts are shuffled only if those ids are many."""
     ids = broadcast_if_small(materialize(dropped.select("doc_id").distinct()))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from pulseloom.llm.alignment import allowed_edits, are_similar
 from pulseloom.llm.arrays import Words, as_lists, occurrence_numbers, owners, split_words, text_slices
-from pulseloom.llm.corpus import identified_texts, one_row_per_document, without_documents
+from pulseloom.llm.corpus import identified_texts, map_batches, one_row_per_document, without_documents
 from pulseloom.llm.order_minhash import OrderMinHash
 from pulseloom.operators.components import link_to_least
 from pulseloom.operators.hot_keys import attach, look_up
@@ -99,7 +99,7 @@ def _sketch(texts: DataFrame, sketcher: OrderMinHash) -> DataFrame:
                 [rows["doc_id"], pc.binary_length(rows["text"]), signatures], ["doc_id", "n_bytes", "sketch"]
             )
 
-    return texts.mapInArrow(sketch, "doc_id long, n_bytes int, sketch array<long>")
+    return map_batches(texts, sketch, "doc_id long, n_bytes int, sketch array<long>")
 
 
 def _shared_signatures(sketches: DataFrame, min_shared: int) -> DataFrame:
@@ -133,7 +133,7 @@ def _link_to_leaders(suspects: DataFrame, texts: DataFrame, similarity: float) -
 
     pairs = suspects.where(F.col("leader").isNotNull()).select("doc_id", "leader").toDF("node", "parent")
     with_texts = look_up(pairs, texts.toDF("parent", "parent_text"), ["parent"], spread_by=["node"])
-    return with_texts.join(texts.toDF("node", "text"), "node").mapInArrow(verify, _LINK)
+    return map_batches(with_texts.join(texts.toDF("node", "text"), "node"), verify, _LINK)
 
 
 def _deal_tiles(suspects: DataFrame, to_leaders: DataFrame, likeness: Likeness) -> DataFrame:

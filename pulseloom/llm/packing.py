@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pulseloom.llm.arrays import offsets_of, owners, text_slices
-from pulseloom.llm.corpus import texts_of
+from pulseloom.llm.corpus import map_batches, texts_of
 from pulseloom.llm.tokenizing import MEMO_SLICE_BYTES, ChunkMemo, Encoder, read_tokenizer
 from pulseloom.operators.hot_keys import with_serial_numbers
 from pulseloom.runtime import materialize
@@ -49,7 +49,7 @@ def cut_pieces(
             ids = np.insert(ids.astype(ID_TYPE), offsets[1:], end_id)
             yield _as_pieces(rows["doc_id"], ids, np.diff(offsets) + 1, capacity)
 
-    return texts_of(docs).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_batches(texts_of(docs), cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

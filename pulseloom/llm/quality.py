@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.llm.arrays import as_lists, hash_strings, owners, sorted_places, split_words, text_slices
-from pulseloom.llm.corpus import texts_of
+from pulseloom.llm.corpus import map_batches, texts_of
 from pulseloom.llm.labelled import SampleBound, sample_labelled
 
 MIN_SCORE = 0.3
@@ -122,7 +122,7 @@ def _with_scores(rows: DataFrame, sample: DataFrame, voting: Voting) -> DataFram
             scores = vote(latent_vectors(term_weights(some["text"]), projection), examples, labels, voting.n_neighbours)
             yield some.drop_columns("text").append_column("score", pa.array(scores))
 
-    return rows.mapInArrow(score, rows.drop("text").schema.add("score", "double"))
+    return map_batches(rows, score, rows.drop("text").schema.add("score", "double"))
 
 
 def _fit(sample: DataFrame, n_dimensions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,7 +132,7 @@ def _fit(sample: DataFrame, n_dimensions: int) -> tuple[np.ndarray, np.ndarray,
         for some in text_slices(batches):
             yield some.drop_columns("text").append_column("weights", as_lists(term_weights(some["text"])))
 
-    examples = sample.mapInArrow(weigh, "doc_id long, label int, weights array<float>").toArrow().sort_by("doc_id")
+    examples = map_batches(sample, weigh, "doc_id long, label int, weights array<float>").toArrow().sort_by("doc_id")
     weights = pc.list_flatten(examples["weights"]).to_numpy().reshape(-1, _N_TERMS)
     projection = fit_projection(weights, n_dimensions)
     return projection, latent_vectors(weights, projection), examples["label"].to_numpy()

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pulseloom.llm.arrays import text_slices
-from pulseloom.llm.corpus import texts_of
+from pulseloom.llm.corpus import map_batches, texts_of
 from pulseloom.llm.tokenizing import MEMO_SLICE_BYTES, ChunkMemo, read_tokenizer
 
 # How byte-level tokenizers split a text into words, and the characters after Latin, Greek and Cyrillic.
@@ -49,7 +49,7 @@ def count_prefix_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> D
         for rows in text_slices(batches, MEMO_SLICE_BYTES):
             yield rows.append_column("prefix_tokens", _running_totals(*memo.apply(rows["text"])))
 
-    return texts_of(docs).mapInArrow(count, "doc_id long, text string, prefix_tokens array<int>")
+    return map_batches(texts_of(docs), count, "doc_id long, text string, prefix_tokens array<int>")
 
 
 def tokens_in_prefix(n_chars: Column | int) -> Column:

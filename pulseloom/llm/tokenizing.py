@@ -8,6 +8,8 @@ space and a word, that are tokenized independently. Most chunks of a corpus have
 import json
 import os
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 from pathlib import Path
 
 import numpy as np
@@ -109,9 +111,7 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     ends_visible = (data > 0x20) & (data < 0x7F)
     ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     is_letter = (data >= ord("a")) & (data <= ord("z"))
-    is_space, is_punctuation = (
-        np.any([data == ord(mark) for mark in marks], axis=0) for marks in (" \n", _PUNCTUATION)
-    )
+    is_space, is_punctuation = (reduce(or_, (data == ord(mark) for mark in marks)) for marks in (" \n", _PUNCTUATION))
     is_safe = np.zeros(len(data) + 1, bool)
     is_safe[1:-1] = ends_visible[:-1] & is_space[1:] | is_letter[:-1] & is_punctuation[1:]
     return is_safe

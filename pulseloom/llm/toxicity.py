@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.llm.arrays import text_slices
-from pulseloom.llm.corpus import texts_of
+from pulseloom.llm.corpus import map_batches, texts_of
 from pulseloom.llm.labelled import SampleBound, sample_labelled, usable_labels
 from pulseloom.llm.text_cnn import TextCnn, Training
 from pulseloom.operators.frames import keep_latest
@@ -64,7 +64,7 @@ def apply_network(docs: DataFrame, network: TextCnn) -> DataFrame:
             scores = TextCnn(*weights.value).score(rows["text"])
             yield rows.drop_columns("text").append_column("score", pa.array(scores))
 
-    return texts_of(docs, "lang").mapInArrow(score, "doc_id long, lang string, score double")
+    return map_batches(texts_of(docs, "lang"), score, "doc_id long, lang string, score double")
 
 
 def calibrate_thresholds(labelled_scores: DataFrame, min_examples: int = 5) -> DataFrame:

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseloom.llm.corpus import map_batches
 from pulseloom.sources.files import escape_glob
 
 _LINE_END = "\r\n"
@@ -38,7 +39,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
         return _in_batches((path, *record) for path, content in files for record in _parse_file(content.as_py()))
 
     files = spark.read.format("binaryFile").load(escape_glob(folder)).select("path", "content")
-    return files.mapInArrow(parse, "path string, headers string, block binary, damage string")
+    return map_batches(files, parse, "path string, headers string, block binary, damage string")
 
 
 def write_records(records: DataFrame, folder: str, compress: bool = False, records_per_file: int = 5000) -> None:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pulseloom.llm.arrays import text_slices
+from pulseloom.llm.corpus import map_batches
 from pulseloom.llm.warc import field, read_records, with_headers, write_records
 from pulseloom.llm.web_pages import parse_fields, parse_response, read_page
 
@@ -62,7 +63,7 @@ def derive_records(records: DataFrame) -> DataFrame:
     sources = responses.select("headers", F.coalesce("block", F.lit(b"")).alias("block"))
     is_metadata = F.col("record_type") == "metadata"
     return with_headers(
-        sources.mapInArrow(derive, from_arrow_schema(_DERIVATIVE)),
+        map_batches(sources, derive, from_arrow_schema(_DERIVATIVE)),
         {
             "WARC-Type": F.col("record_type"),
             "WARC-Record-ID": F.col("record_id"),
