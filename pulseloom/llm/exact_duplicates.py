@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseloom.llm.corpus import identified_texts, one_row_per_document, without_documents
+from pulseloom.llm.corpus import identified_texts, map_batches, one_row_per_document, without_documents
 from pulseloom.operators.frames import union_all
 from pulseloom.operators.hot_keys import with_group_totals
 from pulseloom.runtime import materialize
@@ -100,13 +100,13 @@ def _pair_up(named: DataFrame) -> DataFrame:
 def _name_contents(nodes: DataFrame) -> DataFrame:
     """Replace each node's content by a ``name``: its shelf, and its rank among the distinct contents there.
 
-    One content may be that of most nodes. So within each batch of a task one delegate takes it to the
-    shelf, and the other nodes get the name from their delegate. The first sort also makes a task that
-    is run again choose the same delegates.
+    One content may be that of most nodes. So one delegate from each task takes it to the shelf, and
+    the task's other nodes get the name from their delegate. The first sort also makes a task that is
+    run again choose the same delegates.
     """
     in_order = nodes.sortWithinPartitions("content", *_PLACE)
     delegate = "delegate struct<doc_id: long, variant: long, position: long>"
-    thinned = in_order.mapInArrow(_choose_delegates, f"{_NODE}, content binary, {delegate}")
+    thinned = map_batches(in_order, _choose_delegates, f"{_NODE}, content binary, {delegate}")
     routing = F.when(F.col("content").isNull(), F.xxhash64(*_PLACE)).otherwise(F.xxhash64("content"))
     rank = F.dense_rank().over(Window.partitionBy("shelf").orderBy(F.asc_nulls_last("content")))
     name = F.when(F.col("content").isNotNull(), rank.cast("long") * _SHELVES + F.col("shelf"))
@@ -116,9 +116,13 @@ def _name_contents(nodes: DataFrame) -> DataFrame:
 
 def _choose_delegates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In sorted nodes, keep each content only on its first node, and point all its nodes there."""
-    for nodes in batches:
+    last_delegate = []
+    for batch in batches:
+        nodes = pa.concat_batches([*last_delegate, batch])
         content, rows = nodes["content"], np.arange(nodes.num_rows)
         repeats = np.concatenate([[False], pc.equal(content[1:], content[:-1]).to_numpy(False)])
         first = np.maximum.accumulate(np.where(repeats, 0, rows))
         thinned = nodes.drop_columns("content").append_column("content", content.take(pa.array(rows, mask=repeats)))
-        yield thinned.append_column("delegate", nodes.select(_PLACE).take(first).to_struct_array())
+        delegates = nodes.select(_PLACE).take(first).to_struct_array()
+        yield thinned.append_column("delegate", delegates).slice(len(last_delegate))
+        last_delegate = [nodes.take(first[-1:])]

@@ -6,7 +6,7 @@ from random import Random
 
 from pulseloom.llm import exact_duplicates
 from pulseloom.llm.exact_duplicates import drop_exact_duplicates, find_exact_duplicates, identify_texts
-from tests.building import rows_of
+from tests.building import rows_of, settings
 from tests.llm.texts import documents
 
 
@@ -22,7 +22,8 @@ def test_groups_are_those_of_equal_texts_even_if_all_hashes_collide(spark, monke
     monkeypatch.setattr(exact_duplicates, "_SHELVES", 1)
     random = Random(1)
     rows = [(n, "".join(random.choices(["a", "aa", "é", " ", "\t\n"], k=random.randint(0, 9)))) for n in range(2000)]
-    assert rows_of(find_exact_duplicates(documents(spark, rows), block_bytes=3)) == compare_whole(rows)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        assert rows_of(find_exact_duplicates(documents(spark, rows), block_bytes=3)) == compare_whole(rows)
 
 
 def test_odd_rows(spark):
