@@ -241,9 +241,10 @@ class Table:
             reader = self.spark.read.schema(schema).option("basePath", root)
             rows = reader.parquet(*(escape_glob(f"{root}/{path}") for path in paths))
         else:
-            rows = self.spark.range(1).limit(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in schema))
-        file = F.col("_metadata.file_path") if paths else F.lit("")
-        return rows.select(*schema.names, *([file.alias("_file")] if with_files else []))
+            nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in schema)
+            rows = self.spark.range(1).limit(0).selectExpr(*nulls)
+        file = "_metadata.file_path" if paths else "''"
+        return rows.selectExpr(*schema.names, *([f"{file} AS _file"] if with_files else []))
 
     def _exchange(
         self, version: Version, files: Sequence[str], dropped: DataFrame, rows: DataFrame, load: Load | None = None
