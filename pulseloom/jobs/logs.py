@@ -16,6 +16,7 @@ from pulseloom.sources.store import Store
 from pulseloom.sources.versions import Load
 
 _FOLLOWER = "log files"
+_BACKLOGS = "backlogs"
 
 
 def follow_logs(
@@ -60,10 +61,16 @@ def ship_logs(lines: DataFrame, containers: DataFrame, store: Store) -> None:
 def load_backlog(events: DataFrame, store: Store) -> None:
     """Append shipped events to their daily indexes, unless the same backlog was loaded before.
 
-    Events have no key and may rightly repeat, so a backlog is recognised by its whole content.
+    Events have no key and may rightly repeat, so a backlog is recognised by its whole content. Its
+    fingerprint is noted first, under the number of the load, and counts only once that load's events are there.
     """
-    routed = route_container_events(events)
-    store.table("beat_events").append(routed, Load(f"backlog {_fingerprint(routed)}"))
+    stored, backlogs, routed = store.table("beat_events"), store.table("backlogs"), route_container_events(events)
+    load_no, fingerprint = stored.current().loads.get(_BACKLOGS, 0) + 1, _fingerprint(routed)
+    known = backlogs.read().where(F.col("load_no") < load_no)
+    if known.where(F.col("fingerprint") == fingerprint).isEmpty():
+        note = {"load_no": F.lit(load_no), "fingerprint": F.lit(fingerprint), "loaded_at": F.current_timestamp()}
+        backlogs.overwrite(union_all([known, store.spark.range(1, numPartitions=1).withColumns(note)]))
+        stored.append(routed, Load(_BACKLOGS, load_no))
 
 
 def _fingerprint(events: DataFrame) -> str:

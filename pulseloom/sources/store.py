@@ -68,6 +68,7 @@ LAYOUTS = {
     "confirmations": Layout(f"host string, {_BATCH}", "ts", ("host", "data_type", "n_points", "ts")),
     "unconfirmed_inputs": Layout(f"{LOG_LINE}, {_BATCH}", "ts", LINE_KEY),
     "beat_events": Layout(f"{SCHEMAS['beat_events']}, index_name string", "ts", folder_by=("index_name",)),
+    "backlogs": Layout("load_no int, fingerprint string, loaded_at timestamp", "loaded_at", ("load_no",), "month"),
     "container_logs": Layout(
         f"{LOG_LINE}, container_id string, parse_ok boolean, ts timestamp, stream_name string, message string, "
         "container_name string, image string, container_labels map<string,string>",
