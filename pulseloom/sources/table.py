@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from pulseloom.functions.times import bucket_start, is_among, utc_day
-from pulseloom.runtime import broadcast_if_small, materialize, total_bytes
+from pulseloom.runtime import broadcast_if_small, materialize, parallelism, total_bytes
 from pulseloom.sources.files import Folder, decode_uri, escape_glob
 from pulseloom.sources.versions import Load, Version, written_for
 
@@ -256,15 +256,17 @@ class Table:
         beside = {file for folder in whole_folders for file in self._folder.find(f"{folder}/*.parquet")} - set(files)
         self._write(version, rows, [*whole_folders, *files], sorted(beside), load)
 
-    def _arrange(self, rows: DataFrame, levels: Sequence[str]) -> DataFrame:
+    def _arrange(self, rows: DataFrame, levels: Sequence[str], n_replaced: int) -> DataFrame:
         """Share rows out so that a small partition gets few files and a hot one many tasks.
 
         Ranges of keys also let a read for one user skip the other files. Rows without a key may
-        all be alike, which only adaptive rebalancing can split.
+        all be alike, which only adaptive rebalancing can split. Spark would give many small files to one
+        task, so a write that replaces at least as many as there are tasks keeps all its tasks.
         """
         if self.layout.key:
-            order = list(dict.fromkeys([*levels, *self.layout.key]))
-            return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            order, n_tasks = list(dict.fromkeys([*levels, *self.layout.key])), parallelism(self.spark)
+            fixed_tasks = [n_tasks] if n_replaced >= n_tasks else []
+            return rows.repartitionByRange(*fixed_tasks, *order).sortWithinPartitions(*order)
         timed = rows.withColumn("_span", bucket_start(self.layout.dated_by, _FILE_SPAN))
         return timed.hint("rebalance", *levels, "_span").drop("_span")
 
@@ -279,7 +281,7 @@ class Table:
         write = version.new_write()
         columns = self._partition_columns(version)
         levels = [*columns, *self.layout.folder_by]
-        arranged = self._arrange(self._conform(rows).withColumns(columns), levels)
+        arranged = self._arrange(self._conform(rows).withColumns(columns), levels, len(dropped))
         writer = arranged.write.option("maxRecordsPerFile", _MAX_FILE_ROWS).partitionBy(*levels)
         writer.parquet(f"{self._folder.path}/{write}")
         written = self._folder.find(f"{write}/{self._partition_glob(version)}")
