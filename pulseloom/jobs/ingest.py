@@ -7,6 +7,7 @@ body is read.
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -23,12 +24,22 @@ from pulseloom.sources.inbox import list_inbox, read_bodies
 from pulseloom.sources.store import Store
 
 
+@dataclass(frozen=True)
+class Run:
+    """A run's validated files and their repaired points, held in the shared folder, and where the files will go."""
+
+    files: DataFrame
+    points: Points
+    success: str | None
+    failure: str | None
+
+
 def ingest_folder(
     inbox: str, store: Store, success: str | None = None, failure: str | None = None, run_at: datetime | None = None
 ) -> Points:
     """Ingest the new files of a folder as one run. See ``ingest``."""
     with pending_uploads(inbox, store) as pending:
-        return _ingest_pending(pending, store, SIGNALS, success, failure, run_at)
+        return store_run(prepare_run(pending, store, SIGNALS, success, failure, run_at), store)
 
 
 @contextmanager
@@ -69,35 +80,39 @@ def ingest(
     Files of signals other than ``signals`` are left for another run. If ``success`` is given,
     written files are archived there. Failed files go to ``failure``, or the store's quarantine.
     """
-    return _ingest_pending(unconsumed(uploads, store.table("ledger").read()), store, signals, success, failure, run_at)
+    pending = unconsumed(uploads, store.table("ledger").read())
+    return store_run(prepare_run(pending, store, signals, success, failure, run_at), store)
 
 
-def _ingest_pending(
+def prepare_run(
     pending: DataFrame,
     store: Store,
-    signals: Sequence[Signal],
-    success: str | None,
-    failure: str | None,
-    run_at: datetime | None,
-) -> Points:
+    signals: Sequence[Signal] = SIGNALS,
+    success: str | None = None,
+    failure: str | None = None,
+    run_at: datetime | None = None,
+) -> Run:
+    """The first half of ``ingest``. It reads no points and changes no table, so it needn't wait for their writer."""
     run_at = as_utc(run_at or datetime.now(UTC))
     left_for_later = is_of(*(signal for signal in SIGNALS if signal not in signals))
     files = validate(pending).where(~left_for_later.eqNullSafe(True))
     files = hold_files(_assign_runs(files, store, run_at), keep_bodies=success is not None)
-    if RRI in signals:
-        store.table("files_in_flight").overwrite(good_files(files, RRI))
-
-    def store_points(signal: Signal) -> DataFrame:
-        points = points_from_files(good_files(files, signal), signal).withColumn("written_at", F.lit(run_at))
-        points = materialize(points)
-        store.points(signal).upsert(points)
-        return points
-
-    written = for_each(store.spark, signals, store_points)
-    record_outcomes(files, store, success, failure)
-    if RRI in signals:
+
+    def points_of(signal: Signal) -> DataFrame:
+        return materialize(points_from_files(good_files(files, signal), signal).withColumn("written_at", F.lit(run_at)))
+
+    return Run(files, for_each(store.spark, signals, points_of), success, failure)
+
+
+def store_run(run: Run, store: Store) -> Points:
+    """The second half: upsert the run's points, then record its files' outcomes. Returns those points."""
+    if RRI in run.points:
+        store.table("files_in_flight").overwrite(good_files(run.files, RRI))
+    for_each(store.spark, run.points, lambda signal: store.points(signal).upsert(run.points[signal]))
+    record_outcomes(run.files, store, run.success, run.failure)
+    if RRI in run.points:
         store.table("files_in_flight").clear()
-    return written
+    return run.points
 
 
 def hold_files(validated: DataFrame, keep_bodies: bool = False) -> DataFrame:

@@ -10,8 +10,7 @@ from pulseloom.functions.times import DAY, as_utc, epoch_ns, is_among, midnight,
 from pulseloom.operators.beat_times import RepairRule, repair_beat_times
 from pulseloom.operators.frames import keep_latest
 from pulseloom.operators.motion_times import separate_times
-from pulseloom.operators.uploads import unpack
-from pulseloom.runtime import parallelism
+from pulseloom.operators.uploads import spread_by_file, unpack
 from pulseloom.signals import POINT_KEY, RRI, Signal
 
 # Of uploaded samples with one key, the last in this order becomes the point.
@@ -29,8 +28,7 @@ def points_from_files(files: DataFrame, signal: Signal, key: Sequence[str] = POI
         beats = repair_beat_times(files, RepairRule(series=BEAT_SERIES))
         samples = beats.withColumn("device_address", F.col("first_device"))
     else:
-        # The window over each file needs a shuffle, which costs less while the lines are still packed.
-        samples = separate_times(unpack(files.repartition(parallelism(files.sparkSession), "file_name"), signal))
+        samples = separate_times(unpack(spread_by_file(files), signal))
     return keep_latest(samples, key, [*UPLOAD_ORDER, "pos"]).select(
         *POINT_KEY, timestamp_from_ns("ts_ns").alias("ts"), *signal.columns, *UPLOAD_ORDER
     )

@@ -15,6 +15,7 @@ from pulseloom.functions.json_text import parse_object
 from pulseloom.functions.sample_lines import lines_are_valid, sample_values
 from pulseloom.functions.times import HOUR, bucket_start
 from pulseloom.operators.frames import with_costly_column
+from pulseloom.runtime import parallelism
 from pulseloom.signals import SIGNALS, Signal
 
 WRITTEN = "written"
@@ -92,6 +93,11 @@ def good_files(validated: DataFrame, *signals: Signal) -> DataFrame:
     return validated.where(is_of(*signals) & F.col("reason").isNull())
 
 
+def spread_by_file(files: DataFrame) -> DataFrame:
+    """Make the shuffle that a window or a grouping within each file needs, while the lines are still packed."""
+    return files.repartition(parallelism(files.sparkSession), "file_name")
+
+
 def unpack_times(files: DataFrame) -> DataFrame:
     """One row per line of good files, with its ``pos``, ``tokens`` and ``raw_ts_ns``."""
     return (

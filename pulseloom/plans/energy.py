@@ -17,7 +17,7 @@ from pulseloom.operators.energy import FIVE_SECONDS, ONE_MINUTE
 from pulseloom.operators.points import after_writes
 from pulseloom.plans import AS_OF
 from pulseloom.signals import ACM
-from pulseloom.sources.inputs import read_table, read_uploads, stream_table
+from pulseloom.sources.inputs import read_table, stream_table
 from pulseloom.sources.store import Store
 from pulseloom.streaming.points import start_energy
 
@@ -80,7 +80,7 @@ def refresh_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 def uploads_to_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reprocess raw uploads into an accelerometer table and both energy tables, and return those."""
     store = Store.scratch(spark)
-    written = ingest(read_uploads(spark, data_dir), store, [ACM])
+    written = ingest(read_table(spark, data_dir, "uploads"), store, [ACM])
     rebuild_energy(written[ACM], store)
     return stored_energy(store)
 

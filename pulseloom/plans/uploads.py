@@ -7,7 +7,7 @@ from pulseloom.functions.times import timestamp_from_ns
 from pulseloom.operators import beat_times, motion_times, upload_reports, uploads
 from pulseloom.signals import ACM, GYRO, MOTION_SIGNALS, RRI, SENSOR, Signal
 from pulseloom.sources.inbox import read_inbox
-from pulseloom.sources.inputs import read_table, read_uploads
+from pulseloom.sources.inputs import read_table
 
 _LINE = ("file_name", "pos")
 
@@ -17,7 +17,7 @@ def scan_envelopes(spark: SparkSession, data_dir: str, inbox: str | None = None,
 
     The uploads are the ``inbox`` folder's files that match the pattern, or else the table's rows.
     """
-    files = read_uploads(spark, data_dir) if inbox is None else read_inbox(spark, inbox, pattern)
+    files = read_table(spark, data_dir, "uploads") if inbox is None else read_inbox(spark, inbox, pattern)
     return upload_reports.describe_envelopes(files)
 
 
@@ -38,22 +38,22 @@ def resent_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the pending uploads will go: files and samples per type and destination table."""
-    return upload_reports.count_by_destination(uploads.validate(read_uploads(spark, data_dir)))
+    return upload_reports.count_by_destination(uploads.validate(read_table(spark, data_dir, "uploads")))
 
 
 def bad_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each file fails to convert, line by line, so that it can be mended."""
-    return upload_reports.find_bad_lines(uploads.validate(read_uploads(spark, data_dir)))
+    return upload_reports.find_bad_lines(uploads.validate(read_table(spark, data_dir, "uploads")))
 
 
 def misnamed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploads whose name states another user or type than their envelope."""
-    return upload_reports.find_misnamed(read_uploads(spark, data_dir))
+    return upload_reports.find_misnamed(read_table(spark, data_dir, "uploads"))
 
 
 def ingest_run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, failures, samples and heartbeat write chunks of each hourly ingestion run."""
-    return upload_reports.run_statistics(uploads.validate(read_uploads(spark, data_dir)))
+    return upload_reports.run_statistics(uploads.validate(read_table(spark, data_dir, "uploads")))
 
 
 def decode_acm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,13 +74,12 @@ def decode_rri(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times that repeat within a motion file and would overwrite each other in the store."""
-    return motion_times.find_repeated_times(uploads.unpack_times(_good_files(spark, data_dir, *MOTION_SIGNALS)))
+    return motion_times.find_repeated_times(_motion_times(spark, data_dir))
 
 
 def unique_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every motion sample's raw time, and the time to which it moves so that none is lost."""
-    samples = uploads.unpack_times(_good_files(spark, data_dir, *MOTION_SIGNALS))
-    return motion_times.separate_times(samples).select(*_LINE, "raw_ts_ns", "ts_ns")
+    return motion_times.separate_times(_motion_times(spark, data_dir)).select(*_LINE, "raw_ts_ns", "ts_ns")
 
 
 def rri_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +99,13 @@ def rri_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return beat_times.summarize_segments(beat_times.repair_beat_times(_good_files(spark, data_dir, RRI)))
 
 
-def _good_files(spark: SparkSession, data_dir: str, *signals: Signal) -> DataFrame:
-    return uploads.good_files(uploads.validate(read_uploads(spark, data_dir)), *signals)
+def _good_files(spark: SparkSession, data_dir: str, signal: Signal) -> DataFrame:
+    return uploads.good_files(uploads.validate(read_table(spark, data_dir, "uploads")), signal)
+
+
+def _motion_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    validated = uploads.validate(uploads.spread_by_file(read_table(spark, data_dir, "uploads")))
+    return uploads.unpack_times(uploads.good_files(validated, *MOTION_SIGNALS))
 
 
 def _motion_samples(spark: SparkSession, data_dir: str, signal: Signal) -> DataFrame:

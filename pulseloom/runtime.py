@@ -101,3 +101,8 @@ def for_each[Item, Result](
     with ThreadPoolExecutor() as pool:
         running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
         return {item: future.result() for item, future in running.items()}
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run different, independent actions at the same time, and return their results in order."""
+    return list(for_each(spark, range(len(actions)), lambda number: actions[number]()).values())

@@ -46,9 +46,13 @@ class Folder:
     def _child(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 
+    def qualified(self) -> str:
+        """The location as Spark names it. A path without a scheme is on Spark's default file system."""
+        return self._fs.makeQualified(self._new_path(self.path)).toString()
+
     def in_arrow(self) -> tuple[FileSystem, str]:
-        """The same location for Python code in tasks. A path without a scheme is on Spark's default file system."""
-        uri = self._fs.makeQualified(self._new_path(self.path)).toUri()
+        """The same location for Python code in tasks."""
+        uri = self._new_path(self.qualified()).toUri()
         scheme = re.sub(r"\As3[an]\Z", "s3", uri.getScheme())
         return FileSystem.from_uri(f"{scheme}://{uri.getAuthority() or ''}{quote(uri.getPath())}")
 
@@ -58,9 +62,6 @@ class Folder:
     def is_file(self, name: str) -> bool:
         return self._fs.isFile(self._child(name))
 
-    def size_of(self, name: str) -> int:
-        return self._fs.getContentSummary(self._child(name)).getLength()
-
     def find(self, pattern: str) -> list[str]:
         """The relative paths that match a glob pattern, in order."""
         depth = pattern.count("/") + 1

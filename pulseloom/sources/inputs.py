@@ -16,9 +16,6 @@ from pulseloom.sources.versions import Version
 
 _STORED_AS = {"ingest_log_lines": "ingest_logs"}
 
-# Spark gives a task at least this much of a file.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, read with its declared schema."""
@@ -40,11 +37,6 @@ def read_points(spark: SparkSession, data_dir: str, signals: Sequence[Signal] =
     return {signal: read_table(spark, data_dir, signal.table) for signal in signals}
 
 
-def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uploads table, ready to be parsed on all cores."""
-    return _spread_uploads(read_table(spark, data_dir, "uploads"), data_dir)
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The table's rows from the beginning, and those of files that are added to it later."""
     folder, entry = Folder(spark, data_dir), f"{name}.parquet"
@@ -57,17 +49,3 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 def stream_points(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> Points:
     """A stream for each signal table."""
     return {signal: stream_table(spark, data_dir, signal.table, files_per_batch) for signal in SIGNALS}
-
-
-def stream_uploads(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """The uploads table as a stream, ready to be parsed on all cores."""
-    return _spread_uploads(stream_table(spark, data_dir, "uploads", files_per_batch), data_dir)
-
-
-def _spread_uploads(uploads: DataFrame, data_dir: str) -> DataFrame:
-    """Share out a table that is too small to give every core a split. Parsing it costs far more."""
-    cores = uploads.sparkSession.sparkContext.defaultParallelism
-    folder = Folder(uploads.sparkSession, data_dir)
-    if folder.has("uploads.parquet") and folder.size_of("uploads.parquet") < cores * _SMALLEST_SPLIT_BYTES:
-        return uploads.repartition(cores, "file_name")
-    return uploads

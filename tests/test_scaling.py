@@ -36,10 +36,17 @@ def test_energy_takes_one_shuffle_by_user_and_minute(spark, awkward_dir):
 
 def test_decoding_needs_no_shuffle_and_parses_a_good_file_once(spark, awkward_dir):
     result = uploads.decode_acm(spark, str(awkward_dir))
-    assert shuffles(result) == []
+    assert "Exchange" not in physical_plan(result)
     assert len([line for line in physical_plan(result).splitlines() if "from_json" in line]) == 1
 
 
+@pytest.mark.parametrize("query", [uploads.duplicate_timestamps, uploads.unique_timestamps])
+def test_work_within_files_shuffles_them_once_while_they_are_packed(spark, awkward_dir, query):
+    steps = physical_plan(query(spark, str(awkward_dir))).split("\n\n")[1:]
+    [shuffle] = [step for step in steps if ") Exchange" in step]
+    assert "body" in shuffle and "raw_ts_ns" not in shuffle
+
+
 def test_outlier_limits_reach_the_scan(spark, awkward_dir):
     pushed = scan_detail(outliers.outlier_summary(spark, str(awkward_dir)), "PushedFilters")
     assert "GreaterThan(rr_ms,2000.0)" in pushed and "LessThan(z_acm,-2.0)" in pushed
