@@ -7,20 +7,24 @@ import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pyarrow as pa
+from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseloom.llm.corpus import map_batches
-from pulseloom.sources.files import escape_glob
+from pulseloom.sources.files import Folder, escape_glob
 
 _LINE_END = "\r\n"
-_CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,10})[ \t]*\r?$", re.IGNORECASE | re.MULTILINE)
+_CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,19})[ \t]*\r?$", re.IGNORECASE | re.MULTILINE)
 _RECORD = pa.schema({"path": pa.string(), "headers": pa.string(), "block": pa.binary(), "damage": pa.string()})
 _BATCH_BYTES = 8 << 20
 
+# Spark holds less than 2 GB in a row, and Arrow in the column of a batch.
+_MAX_BLOCK_BYTES = (2 << 30) - 2 * _BATCH_BYTES
+
 # Digits of base 32 as Spark writes them, and as RFC 4648 does.
 _SPARK_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -29,17 +33,26 @@ _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """``path``, ``headers``, ``block`` and ``damage`` of the records in a folder's plain or gzipped files.
 
-    A task holds one file as it is stored, which must be under 2 GB, and unpacks it record by record.
-    Names that begin with a dot or an underscore are taken for markers. A cut-off record, bytes between
-    records and a broken compressed stream each give a row whose ``damage`` says so.
-    """
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = (file for batch in batches for file in zip(batch["path"].to_pylist(), batch["content"], strict=True))
-        return _in_batches((path, *record) for path, content in files for record in _parse_file(content.as_py()))
+    Files are streamed, so a task's memory follows its longest record and not its files. Only in a store
+    that PyArrow can't open does Spark hand over each file whole, which must then be under 2 GB.
 
-    files = spark.read.format("binaryFile").load(escape_glob(folder)).select("path", "content")
-    return map_batches(files, parse, "path string, headers string, block binary, damage string")
+    Names that begin with a dot or an underscore are taken for markers. A cut-off record, one too long for
+    a row, bytes between records and a broken compressed stream each give a row whose ``damage`` says so.
+    """
+    files = spark.read.format("binaryFile").load(escape_glob(folder))
+    open_path = _opener(Folder(spark, folder))
+
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, bytes, str | None]]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            source = open_path(file["path"]) if open_path else io.BytesIO(file["content"])
+            with io.BufferedReader(source, 1 << 20) as stream:
+                yield from ((file["path"], *record) for record in _parse_file(stream))
+
+    return map_batches(
+        files.select("path") if open_path else files.select("path", "content"),
+        lambda batches: _in_batches(records(batches)),
+        "path string, headers string, block binary, damage string",
+    )
 
 
 def write_records(records: DataFrame, folder: str, compress: bool = False, records_per_file: int = 5000) -> None:
@@ -78,9 +91,21 @@ def sha1_label(hex_digest: Column) -> Column:
     return F.concat(F.lit("sha1:"), F.translate(F.concat(*groups), _SPARK_DIGITS, _BASE32_DIGITS))
 
 
-def _parse_file(content: bytes) -> Iterator[tuple[str, bytes, str | None]]:
-    stream = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
+def _opener(folder: Folder) -> Callable[[str], pa.NativeFile] | None:
+    """Opens the folder's files by the paths that Spark lists. None if PyArrow has no access to the folder."""
+    try:
+        file_system, root = folder.in_arrow()
+        if file_system.get_file_info(root).type == FileType.NotFound:
+            return None
+    except (OSError, pa.ArrowException):
+        return None
+    location = folder.qualified()
+    return lambda path: file_system.open_input_stream(root + path.removeprefix(location), compression=None)
+
+
+def _parse_file(stream: io.BufferedReader) -> Iterator[tuple[str, bytes, str | None]]:
+    """An error of the store is no damage to the file. It fails the task, which Spark runs again."""
+    if stream.peek(2).startswith(b"\x1f\x8b"):
         stream = gzip.GzipFile(fileobj=stream)
     stray = bytearray()
     try:
@@ -94,7 +119,7 @@ def _parse_file(content: bytes) -> Iterator[tuple[str, bytes, str | None]]:
                 stray.clear()
             if begins_record:
                 yield _read_record(line, stream)
-    except (OSError, EOFError, zlib.error):
+    except (gzip.BadGzipFile, EOFError, zlib.error):
         yield "", b"", "broken_gzip"
     if stray.strip():
         yield "", bytes(stray), "not_a_record"
@@ -106,9 +131,10 @@ def _read_record(version: bytes, stream: io.BufferedIOBase) -> tuple[str, bytes,
         lines.append(line)
     headers = b"".join(lines)
     length = _CONTENT_LENGTH.search(headers)
-    block = stream.read(int(length[1])) if length else b""
-    damage = "no_length" if not length else "cut_off" if len(block) < int(length[1]) else None
-    return headers.decode(errors="replace"), block, damage
+    if not length or int(length[1]) > _MAX_BLOCK_BYTES:
+        return headers.decode(errors="replace"), b"", "too_long" if length else "no_length"
+    block = stream.read(int(length[1]))
+    return headers.decode(errors="replace"), block, "cut_off" if len(block) < int(length[1]) else None
 
 
 def _in_batches(records: Iterable[tuple[str, str, bytes, str | None]]) -> Iterator[pa.RecordBatch]:

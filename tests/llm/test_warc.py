@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pulseloom.llm.warc import field, read_records, with_headers, write_records
 from pulseloom.llm.warc_derivatives import derive_archive, derive_records
 from pulseloom.llm.web_pages import parse_fields, parse_html, parse_response, read_page
-from tests.building import rows_of
+from tests.building import rows_of, settings
 from tests.llm.texts import with_clashes
 
 PAGE = (
@@ -64,6 +64,27 @@ def test_damage_is_reported_and_the_other_records_are_read(spark, tmp_path):
     assert found == [None] * 4 + ["broken_gzip", "cut_off", "not_a_record"]
 
 
+def test_a_record_too_long_for_a_row_is_reported_and_the_next_is_read(spark, tmp_path):
+    endless = b"WARC/1.1\r\nContent-Length: 50000000000\r\n\r\nbegun\r\n"
+    (tmp_path / "a.warc").write_bytes(endless + serialised(*record(b"whole")))
+    found = rows_of(read_records(spark, str(tmp_path / "a.warc")), "damage", "block")
+    assert found == [(None, b"whole"), ("not_a_record", b"begun\r\n"), ("too_long", b"")]
+
+
+def test_a_file_too_large_to_hold_is_streamed(spark, tmp_path):
+    folder = tmp_path / "a b%20é"
+    folder.mkdir()
+    (folder / "c %41+.warc").write_bytes(serialised(*record(b"whole")) * 100)
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        assert rows_of(read_records(spark, f"{folder}/"), "block", "damage") == [(b"whole", None)] * 100
+
+
+def test_a_store_that_only_spark_can_open_is_read_too(spark, tmp_path):
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(serialised(*record(b"whole"))))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.archives.link./crawl", tmp_path.as_uri())
+    assert rows_of(read_records(spark, "viewfs://archives/crawl"), "block", "damage") == [(b"whole", None)]
+
+
 def test_derivatives_are_linked_and_keep_the_fields_and_digests_of_their_source(spark, tmp_path):
     block = http(PAGE.encode(), "Content-Type: text/html", "Set-Cookie: a", "Set-Cookie: b")
     fields = [
