@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from pulseloom.llm.corpus import texts_of
 from pulseloom.operators.hot_keys import attach
+from pulseloom.operators.series import slice_by_name, with_position
 from pulseloom.runtime import broadcast_if_small, materialize
 
 MAX_REPEATS = 3
 
-# Gives the weight of each row of a table that has one row per ``source``.
-Weights = Callable[[], Column]
+# Adds a ``weight`` to a table that has one row per ``source``.
+Weights = Callable[[DataFrame], DataFrame]
 
 _TICKET_BITS = 60
 _BITS_PER_LEVEL = 12
@@ -27,21 +28,23 @@ _BITS_PER_LEVEL = 12
 def named_weights(weights: Mapping[str, float], others: float = 0.0) -> Weights:
     """Weights by the name of the source. Unlisted sources and the null source weigh ``others``."""
 
-    def weight() -> Column:
+    def weigh(sources: DataFrame) -> DataFrame:
         named = (F.when(F.col("source") == source, float(value)) for source, value in weights.items())
-        return F.coalesce(*named, F.lit(float(others)))
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(float(others))))
 
-    return weight
+    return weigh
 
 
 def cycling_weights(cycle: Sequence[float] = (1, 2, 3)) -> Weights:
     """Weights that repeat over the sources in code point order, the null source last."""
 
-    def weight() -> Column:
-        place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-        return F.get(F.lit([float(value) for value in cycle]), place % len(cycle))
+    def weigh(sources: DataFrame) -> DataFrame:
+        nulls_last = F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1"))
+        placed = with_position(slice_by_name(sources.withColumn("name", nulls_last), "name"), [], ["name"])
+        place = (F.col("n_before") % len(cycle)).cast("int")
+        return placed.withColumn("weight", F.get(F.lit([float(value) for value in cycle]), place))
 
-    return weight
+    return weigh
 
 
 def word_count() -> Column:
@@ -110,21 +113,27 @@ def _find_quotas(sized: DataFrame, weights: Weights, share: float, max_repeats:
 
 
 def _find_targets(sized: DataFrame, weights: Weights, share: float, max_repeats: int) -> DataFrame:
-    """Fill the sources like vessels. The windows hold one row per source.
+    """Fill the sources like vessels, to a common level of words per weight or to their caps."""
+    sizes = sized.groupBy("source_key").agg(F.sum("size").alias("source_size")).select("*", "source_key.source")
+    cap = (F.col("source_size") * max_repeats).alias("cap")
+    sources = materialize(weights(materialize(sizes)).select("source_key", "source_size", "weight", cap))
+    target = F.least("cap", F.col("weight") * _find_level(sources, share))
+    return sources.select("source_key", "source_size", target.alias("target"))
 
-    Sources reach their caps in the order of cap per weight. Capping any number of the first gives a
-    level of words per weight for the rest, and the true level is the highest of these.
+
+def _find_level(sources: DataFrame, share: float) -> float:
+    """Reshare the excess of the full sources until the level stops rising.
+
+    That is Newton's method on a concave function, so a few sums do, however many sources there are.
     """
-    sources = sized.groupBy("source_key").agg(F.sum("size").alias("source_size")).select("*", "source_key.source")
-    sources = sources.withColumns({"weight": weights(), "cap": F.col("source_size") * float(max_repeats)})
-    order = Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "source")
-    every = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    words_left = F.sum("source_size").over(every) * share - (F.sum("cap").over(so_far) - F.col("cap"))
-    weight_left = F.sum("weight").over(every) - (F.sum("weight").over(so_far) - F.col("weight"))
-    levelled = sources.withColumn("level", F.when(F.col("weight") > 0, words_left / weight_left).otherwise(0.0))
-    target = F.least("cap", F.max("level").over(every) * F.col("weight"))
-    return levelled.select("source_key", "source_size", target.alias("target"))
+    level = 0.0
+    while True:
+        is_full = F.col("cap") <= F.col("weight") * level
+        words_left = F.sum("source_size") * share - F.sum(F.when(is_full, F.col("cap")).otherwise(0))
+        [raised] = sources.agg(F.try_divide(words_left, F.sum(F.when(~is_full, F.col("weight"))))).first()
+        if raised is None or raised <= level:
+            return level
+        level = raised
 
 
 def _find_thresholds(sized: DataFrame, budgets: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulseloom.llm.mixing import cycling_weights, mix_sources, named_weights, resample_sources
-from tests.building import rows_of
+from tests.building import rows_of, without_broadcasts
 from tests.llm.texts import documents
 
 
@@ -47,6 +47,22 @@ def test_each_source_takes_the_best_prefix_of_its_documents_in_hash_order(skewed
     assert len(mixed) == 30_000 and set(mixed[mixed["source"] == "tiny"]["copies"]) == {3}
 
 
+def test_sources_too_many_for_one_task_get_their_weights_and_targets(spark):
+    random = Random(2)
+    names = [*sorted({"", "1", "\uffff", "😀", *(f"site{n}" for n in range(3000))}), None]
+    sizes = {name: int(1.01 ** random.randrange(600)) for name in names}
+    docs = documents(spark, [(n, "w " * size, None, name) for n, (name, size) in enumerate(sizes.items())])
+    with without_broadcasts(spark):
+        targets = dict(rows_of(mix_sources(docs, cycling_weights()), "source", "target"))
+    assert targets == pytest.approx(reshare(sizes, {name: place % 3 + 1 for place, name in enumerate(names)}))
+
+
+def test_a_budget_beyond_all_caps_takes_every_weighted_source_in_full(spark):
+    docs = documents(spark, [(1, "a b", None, "x"), (2, "a b c", None, "y"), (3, "a", None, "unweighted")])
+    mixed = mix_sources(docs, named_weights({"x": 7, "y": 1}), share=10)
+    assert rows_of(mixed, "doc_id", "target", "copies") == [(1, 6, 3), (2, 9, 3), (3, 0, 0)]
+
+
 def test_a_smaller_budget_takes_a_subset(skewed):
     weights = named_weights({"big": 3, "a": 1})
     small, large = (dict(rows_of(mix_sources(skewed, weights, share), "doc_id", "copies")) for share in (0.1, 0.5))
