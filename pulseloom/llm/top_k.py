@@ -4,12 +4,12 @@ Vectors are cut into slices of dimensions, so that a score is the sum of one par
 
 1. Each slice lists its best rows per query. The k-th best whole score among them is a safe cutoff.
 2. A row can reach the cutoff only if one of its partial scores reaches an equal share of it. The cutoffs
-   are sent to all slices, which return just those entries. Rows that every slice returned raise the cutoff.
+   are broadcast, and the slices return just those entries. Rows that every slice returned raise the cutoff.
 3. Rows that could still reach it, were each missing entry just below its share, are scored exactly.
 
 Partial scores are matrix products in tiles of a block of queries and a block of rows. So a task's
-memory is fixed, and neither queries nor cutoffs have to fit into one machine. Between the phases only
-ids and scores travel.
+memory is fixed, and the queries needn't fit into one machine. Cutoffs too many for a broadcast are
+joined instead. Between the phases only ids and scores travel.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from pulseloom.llm.arrays import offsets_of
-from pulseloom.runtime import materialize, parallelism
+from pulseloom.runtime import broadcast_if_small, materialize, parallelism
 
 # Scores, and the bounds made from them, then fit 64 bits.
 MAX_SQUARED_LENGTH = 2.0**62
@@ -30,6 +30,9 @@ MAX_SQUARED_LENGTH = 2.0**62
 _ENTRY = "query_id long, vec_id long, score long"
 _QUERIES_AT_ONCE = 256
 
+# A query's id and up to three bounds, as an entry of a hash table.
+_CUTOFF_BYTES = 64
+
 # Given some queries, the rows' ids and the partial scores, says which entries to return.
 Choice = Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
 
@@ -74,8 +77,9 @@ def search_top_k(queries: DataFrame, rows: DataFrame, k: int, tiling: Tiling = T
     lists = tiles.entries(queries, _best_of_tile(max(k, -(-depth // tiles.n_row_blocks))))
     leading = materialize(_best(tiles.whole_scores(queries, _best(lists, depth, "slice")), k).drop("rank"))
 
-    cutoffs = _last_places(leading)
-    entries = tiles.entries(queries.join(cutoffs, "query_id"), _reaching_share(tiling.n_slices))
+    cutoffs, n_bytes = _last_places(leading), tiles.n_queries * _CUTOFF_BYTES
+    with_cutoffs = queries.join(broadcast_if_small(cutoffs, n_bytes), "query_id")
+    entries = tiles.entries(with_cutoffs, _reaching_share(tiling.n_slices))
     sums = materialize(
         entries.groupBy("query_id", "vec_id").agg(
             F.sum("score").alias("score"), (tiling.n_slices - F.count("*")).alias("n_missing")
@@ -85,7 +89,7 @@ def search_top_k(queries: DataFrame, rows: DataFrame, k: int, tiling: Tiling = T
     leading = materialize(_best(leading.union(complete).distinct(), k).drop("rank"))
 
     share = F.expr(f"(cutoff - pmod(cutoff, {tiling.n_slices})) DIV {tiling.n_slices}").alias("share")
-    bounds = cutoffs.select("query_id", share).join(_last_places(leading), "query_id")
+    bounds = broadcast_if_small(cutoffs.select("query_id", share).join(_last_places(leading), "query_id"), n_bytes)
     undecided = sums.where("n_missing > 0").join(bounds, "query_id").where("score + n_missing * share >= cutoff")
     resolved = tiles.whole_scores(queries, undecided)
     return _best(leading.union(resolved).distinct(), k).select("query_id", "rank", "vec_id", "score")
@@ -118,7 +122,8 @@ class _Tiles:
     def __init__(self, queries: DataFrame, rows: DataFrame, tiling: Tiling):
         n_rows, n_dimensions = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
         self.n_row_blocks = max(-(-n_rows // tiling.block_rows), 1)
-        self._n_query_blocks = max(-(-queries.count() // tiling.block_queries), 1)
+        self.n_queries = queries.count()
+        self._n_query_blocks = max(-(-self.n_queries // tiling.block_queries), 1)
         self._n_slices = tiling.n_slices
         self._width = -(-(n_dimensions or 1) // tiling.n_slices)
         in_blocks = rows.withColumn("row_block", _block_of("vec_id", self.n_row_blocks))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulseloom.llm.top_k import Tiling, quantise, search_top_k
-from tests.building import rows_of
+from tests.building import rows_of, without_broadcasts
 from tests.llm.texts import with_clashes
 
 
@@ -37,6 +37,13 @@ def test_results_are_exact_with_negative_scores_ties_and_copies(spark, tiling):
     assert rows_of(found) == score_every_pair(rows_of(rows), 4, 5)
 
 
+def test_cutoffs_too_many_for_a_broadcast_give_the_same_result(spark):
+    random = Random(2)
+    rows = vectors(spark, [(n, [random.gauss(0, 0.3) for _ in range(4)]) for n in range(150)])
+    with without_broadcasts(spark):
+        assert rows_of(search_top_k(rows, rows, 3)) == score_every_pair(rows_of(rows), 3, 1)
+
+
 def test_odd_vectors(spark):
     unusable = [(1, None), (2, [1.0, None]), (3, [math.nan]), (4, [-math.inf]), (5, [1e30]), (None, [1.0])]
     usable = [(6, []), (7, [-0.001]), (8, [4000001.0, 0.004, 3.0]), (9, [4000003.0, 0.004]), (9, [4000003.0, 0.004])]
