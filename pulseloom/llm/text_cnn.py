@@ -24,8 +24,12 @@ _SPAN_WORDS = 4096
 
 @dataclass(frozen=True)
 class Training:
-    """The shape of the network, and how it is trained. A small sample gets more epochs, up to ``min_steps``."""
+    """The shape of the network, and how it is trained. A small sample gets more epochs, up to ``min_steps``.
 
+    max_embeddings: the rows of the embedding table, which with the default dimensions takes at most 19 MB.
+    """
+
+    max_embeddings: int = 1 << 18
     n_dimensions: int = 16
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 16
@@ -55,8 +59,8 @@ class TextCnn(NamedTuple):
     def fit(cls, examples: pa.Table, training: Training = Training()) -> Self:
         """Train on rows of ``text`` and ``label``. Without any, every text scores 0.5."""
         random = np.random.default_rng(training.seed)
-        hashes, evidence = _known_hashes(examples)
-        network, support = _initial_network(hashes, evidence, training, random)
+        hashes, evidence = _known_hashes(examples, training.max_embeddings)
+        network = _initial_network(hashes, evidence, training, random)
         if not examples.num_rows:
             return network._replace(head=np.zeros_like(network.head))
 
@@ -70,7 +74,7 @@ class TextCnn(NamedTuple):
         for step, batch in zip(range(n_steps), _batches(len(texts), training.batch_size, random)):
             pace = 1 - step / n_steps
             dense, rows, by_row = network.gradients([texts[each] for each in batch], labels[batch])
-            optimiser.step([dense[0] * support, *dense[1:]], pace * training.learning_rate)
+            optimiser.step(dense, pace * training.learning_rate)
             np.subtract.at(network.embeddings, rows[rows > 0], pace * training.embedding_rate * by_row[rows > 0])
         return network
 
@@ -85,14 +89,15 @@ class TextCnn(NamedTuple):
     def gradients(self, texts: list[np.ndarray], labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """Of the summed log loss: those of filters, biases and head; then rows of the embeddings and theirs.
 
-        Only the window in which a filter responds most has a part in the loss.
+        Only the window in which a filter responds most has a part in the loss, and only as far as the filter is wide.
         """
         rows = np.concatenate(texts)
         pooled, places = self._strongest(rows, offsets_of(np.array([len(text) for text in texts])))
         errors = (self._probabilities(pooled) - labels).astype(np.float32)
         by_response = errors[:, None] * self.head[:-1] * (pooled > 0)
         window_rows = rows[places[:, :, None] + np.arange(self._width)]
-        windows = self._embed(window_rows).reshape(*pooled.shape, -1)
+        in_width = self.filters.reshape(len(self.filters), self._width, -1).any(axis=2, keepdims=True)
+        windows = (self._embed(window_rows) * in_width).reshape(*pooled.shape, -1)
         by_filter = np.einsum("tf,tfk->fk", by_response, windows)
         by_word = (by_response[:, :, None] * self.filters).reshape(-1, self.embeddings.shape[1])
         dense = [by_filter, by_response.sum(axis=0), np.append(errors @ pooled, errors.sum())]
@@ -155,10 +160,11 @@ def _hashed_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return words, hashes << 1
 
 
-def _known_hashes(examples: pa.Table, certainty: float = 2.5) -> tuple[np.ndarray, np.ndarray]:
+def _known_hashes(examples: pa.Table, limit: int, certainty: float = 2.5) -> tuple[np.ndarray, np.ndarray]:
     """The hashes that several texts have, after a 0 for all others, and from 0 to 1 how surely each marks label 1.
 
     That is by how much the lower Wilson bound on the share of 1s among its texts exceeds the usual share.
+    If there are more than ``limit``, the surest and then the most common are kept.
     """
     sightings = [np.zeros(0, np.uint64)]
     for some in text_slices(examples.to_batches()):
@@ -175,27 +181,32 @@ def _known_hashes(examples: pa.Table, certainty: float = 2.5) -> tuple[np.ndarra
     spread = certainty * np.sqrt(hits * (n - hits) / n + certainty**2 / 4)
     least_share = (hits + certainty**2 / 2 - spread) / (n + certainty**2)
     evidence = np.maximum(least_share - usual, 0) / (1 - usual)
-    return np.insert(hashes[n > 1], 0, 0), np.insert(evidence[n > 1], 0, 0)
+    best = np.lexsort((-n, -evidence))
+    kept = np.sort(best[n[best] > 1][: limit - 1])
+    return np.insert(hashes[kept], 0, 0), np.insert(evidence[kept], 0, 0)
 
 
 def _initial_network(
     hashes: np.ndarray, evidence: np.ndarray, training: Training, random: np.random.Generator
-) -> tuple[TextCnn, np.ndarray]:
-    """The network before training, and which entries of its filters lie within their widths.
+) -> TextCnn:
+    """The network before training.
 
     Max pooling passes a gradient to one window per text, so from a random start it would rather memorise
-    rare words than find the telling ones. The first dimension therefore starts as the counted evidence.
+    rare words than find the telling ones. So one dimension of each row starts as the counted evidence, and each
+    filter starts out watching one dimension. Different cues then mostly pass through different filters and add up,
+    which tells an abusive text from one with a single stray word.
     """
     embeddings = random.normal(0, 0.01, (len(hashes), training.n_dimensions))
-    embeddings[:, 0], embeddings[0] = evidence, 0
+    embeddings[np.arange(len(hashes)), (hashes >> 1) % training.n_dimensions] += evidence
+    embeddings[0] = 0
     widths = np.repeat(training.widths, training.filters_per_width)
     filters = random.normal(0, 0.1, (len(widths), max(training.widths), training.n_dimensions))
-    filters[:, :, 0] += 1 / widths[:, None]
+    filters[np.arange(len(widths)), :, np.arange(len(widths)) % training.n_dimensions] += 1
     support = np.arange(filters[0].size) < widths[:, None] * training.n_dimensions
     biases = -random.uniform(0, 0.5, len(widths))
-    head = np.append(np.full(len(widths), 0.2), -1)
+    head = np.append(np.full(len(widths), 0.6), -3)
     weights = (embeddings, filters.reshape(support.shape) * support, biases, head)
-    return TextCnn(hashes, *(each.astype(np.float32) for each in weights)), support
+    return TextCnn(hashes, *(each.astype(np.float32) for each in weights))
 
 
 def _batches(n_texts: int, size: int, random: np.random.Generator) -> Iterator[np.ndarray]:

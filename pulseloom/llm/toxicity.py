@@ -1,8 +1,8 @@
 """Score documents for toxicity with a convolutional classifier, and flag them by their language's threshold.
 
-The network is fitted on a bounded sample and broadcast, so scoring shuffles no text. It knows some
-languages better than others, so the same score doesn't mean the same everywhere. Each language
-therefore gets the threshold that best separates its labelled documents outside that sample.
+A network of bounded size is fitted on a bounded sample and broadcast, so scoring shuffles no text. It
+knows some languages better than others, so the same score doesn't mean the same everywhere. Each
+language therefore gets the threshold that best separates its labelled documents outside that sample.
 """
 
 from collections.abc import Iterator
@@ -21,7 +21,6 @@ from pulseloom.runtime import materialize
 
 DEFAULT_THRESHOLD = 0.3
 
-# The network has a row for at most every second word and stem of the sample, which bounds its broadcast.
 SAMPLE = SampleBound(max_rows=8000, max_bytes=20 << 20, positive_boost=3.0)
 
 # One labelled document in so many is never fitted on, so that even a small corpus leaves some to calibrate with.

@@ -62,6 +62,13 @@ def test_gradients_equal_the_slopes_of_the_loss(network):
         assert (losses[0] - losses[1]) / 2e-4 == pytest.approx((gradient**2).sum(), rel=0.05), name
 
 
+def test_a_full_embedding_table_keeps_the_telling_words():
+    _, texts, _, marks = zip(*marked_texts(800), strict=True)
+    small = TextCnn.fit(pa.table({"text": texts[:600], "label": marks[:600]}), Training(max_embeddings=50))
+    assert len(small.embeddings) == 50
+    assert np.mean((small.score(pa.array(texts[600:])) >= DEFAULT_THRESHOLD) == marks[600:]) >= 0.99
+
+
 def test_held_out_texts_are_judged_right_and_odd_rows_get_a_score(spark):
     marked, long = list(marked_texts(1500)), prose(Random(2), 300_000)
     odd = [(None, marked[0][1], "xx"), (2000, None), (2001, ""), (2001, ""), (2002, long), (2003, f"{long} (SNARF!)")]
