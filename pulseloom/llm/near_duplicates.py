@@ -15,7 +15,7 @@ The third step is the price of losing nothing. Its work grows with the square of
 consist largely of one passage and yet differ, though its memory doesn't. A higher ``min_shared`` lowers it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.llm.alignment import allowed_edits, are_similar
-from pulseloom.llm.arrays import Words, as_lists, occurrence_numbers, owners, split_words, text_slices
+from pulseloom.llm.arrays import Words, occurrence_numbers, offsets_of, owners, scramble, split_words, text_slices
 from pulseloom.llm.corpus import identified_texts, map_batches, one_row_per_document, without_documents
 from pulseloom.llm.order_minhash import OrderMinHash
 from pulseloom.operators.components import link_to_least
@@ -37,9 +37,14 @@ _LINK = "node long, parent long"
 # One bit of a long each. A hot group has many signatures, and each of them is spread over all lanes.
 _LANES = 64
 
+# A signature is crowded if it occurs more often than this in a sample of about so many texts.
+_CROWD, _SAMPLED_TEXTS = 8, 2048
+_SIGNATURES_PER_PART = 1 << 19
+
 # What a document weighs in a tile besides its text.
 _ROW_BYTES = 1024
 _PAIRS_AT_ONCE = 256
+_ELEMENTS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -47,8 +52,9 @@ class Likeness:
     """When two documents are near copies.
 
     similarity: the least 1 - edits / words of the longer text. Case and the kind of white space don't count.
-    min_shared: with the default sketch, pairs whose shingles have a Jaccard similarity of 0.8 are missed
-        once in 10 ** 13, those of 0.6 once in 8000, and those of 0.5 once in 77.
+    min_shared: with the default sketch, a pair with randomly scattered edits is missed about once in 10 ** 5 at
+        an edit similarity of 0.8, and far more rarely above. With edits placed to spoil the most shingles, it is
+        up to once in 1200. A lower ``similarity`` needs more signatures.
     block_bytes: a tile holds two blocks of about this size. It changes the cost and never the result.
     """
 
@@ -61,17 +67,18 @@ class Likeness:
 def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row per ``doc_id``, with its ``class_id`` (the least id of its class) and whether it is the one ``kept``.
 
-    Null, empty and blank texts form one class. Texts of any length are sketched and aligned whole; one
-    shorter than a shingle matches only its copies. Rows that share an id are one document, which is like
-    whatever one of its texts is like. Rows without an id are left out, and an empty table gives no rows.
+    Null, empty and blank texts form one class. Texts of any length are sketched and aligned whole.
+    Rows that share an id are one document, which is like whatever one of its texts is like. Rows without
+    an id are left out, and an empty table gives no rows.
     """
     texts = identified_texts(docs)
-    suspects = materialize(_shared_signatures(materialize(_sketch(texts, likeness.sketcher)), likeness.min_shared))
+    suspects = materialize(_shared_signatures(_bucket_members(texts, likeness.sketcher), likeness.min_shared))
     suspect_ids = broadcast_if_small(suspects.select("doc_id"))
     suspect_texts = materialize(texts.join(suspect_ids, "doc_id", "left_semi").distinct())
 
     to_leaders = materialize(_link_to_leaders(suspects, suspect_texts, likeness.similarity))
-    in_tiles = _link_in_tiles(_deal_tiles(suspects, to_leaders, likeness), suspects, suspect_texts, likeness)
+    dealt = _deal_tiles(suspects, suspect_texts, to_leaders, likeness)
+    in_tiles = _link_in_tiles(dealt, suspects, suspect_texts, likeness)
     classes = link_to_least(to_leaders.union(in_tiles)).withColumnRenamed("node", "doc_id")
     return (
         texts.select("doc_id")
@@ -91,33 +98,72 @@ def _words(texts: pa.Array) -> Words:
     return split_words(pc.utf8_lower(texts))
 
 
-def _sketch(texts: DataFrame, sketcher: OrderMinHash) -> DataFrame:
+def _sketch(texts: DataFrame, sketcher: OrderMinHash, n_parts: int = 1, crowded: Sequence[int] = ()) -> DataFrame:
+    """Packs of ``signatures`` and their ``doc_ids``. Equal signatures have the same ``part``, unless crowded."""
+    crowded = np.array(crowded, np.int64)
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, 1 << 20):
-            signatures = as_lists(sketcher.sketch(_words(rows["text"])))
-            yield pa.record_batch(
-                [rows["doc_id"], pc.binary_length(rows["text"]), signatures], ["doc_id", "n_bytes", "sketch"]
-            )
+        for batch in text_slices(batches, 4 << 20):
+            sketches = [sketcher.sketch(_words(rows["text"])) for rows in text_slices([batch], 1 << 20)]
+            signatures = np.concatenate(sketches).ravel()
+            ids = np.repeat(batch["doc_id"].to_numpy().astype(np.int64), sketcher.n_signatures)
+            draws = signatures.view(np.uint64) + scramble(ids.view(np.uint64)) * np.isin(signatures, crowded)
+            parts = (draws % n_parts).astype(np.int64)
+            order, (used, sizes) = np.argsort(parts, kind="stable"), np.unique(parts, return_counts=True)
+            packs = (pa.ListArray.from_arrays(offsets_of(sizes), values[order]) for values in (signatures, ids))
+            yield pa.record_batch([used, *packs], ["part", "signatures", "doc_ids"])
 
-    return map_batches(texts, sketch, "doc_id long, n_bytes int, sketch array<long>")
+    return map_batches(texts, sketch, "part long, signatures array<long>, doc_ids array<long>")
 
 
-def _shared_signatures(sketches: DataFrame, min_shared: int) -> DataFrame:
-    """The documents that can be candidates: their ``shared`` signatures, rarest first, and their ``leader``."""
-    lane = F.pmod(F.xxhash64("doc_id"), _LANES).cast("int")
-    entries = sketches.select("doc_id", "n_bytes", F.explode("sketch").alias("signature")).withColumn("lane", lane)
+def _bucket_members(texts: DataFrame, sketcher: OrderMinHash) -> DataFrame:
+    """One row per document and signature that isn't its alone, with that bucket's ``size`` and ``leader``.
+
+    Most signatures occur once, so all are shuffled once, packed, and counted part by part. A sample tells
+    which are too common to meet in one task. It decides where a bucket is counted, and never the count.
+    """
+    n_texts, n_tasks = texts.count(), parallelism(texts.sparkSession)
+    sample = texts.where(F.pmod(F.xxhash64("doc_id", "text"), n_texts // _SAMPLED_TEXTS + 1) == 0)
+    sampled = _sketch(sample, sketcher).select(F.explode("signatures").alias("signature"))
+    crowded = [row.signature for row in sampled.groupBy("signature").count().where(F.col("count") > _CROWD).collect()]
+
+    def tally(part: pa.Table) -> pa.Table:
+        signatures, ids = (pc.list_flatten(part[name]).to_numpy() for name in ("signatures", "doc_ids"))
+        distinct, buckets, sizes = np.unique(signatures, return_inverse=True, return_counts=True)
+        leaders = np.full(len(distinct), ids.max())
+        np.minimum.at(leaders, buckets, ids)
+        is_whole = ~np.isin(distinct, np.array(crowded, np.int64), assume_unique=True)
+        kept = ((sizes > 1) | ~is_whole)[buckets]
+        about = (values[buckets[kept]] for values in (sizes, leaders, is_whole))
+        return pa.table([ids[kept], signatures[kept], *about], ["doc_id", "signature", "size", "leader", "is_whole"])
+
+    n_parts = max(4 * n_tasks, n_texts * sketcher.n_signatures // _SIGNATURES_PER_PART)
+    parts = _sketch(texts, sketcher, n_parts, crowded).groupBy("part")
+    entries = parts.applyInArrow(tally, "doc_id long, signature long, size long, leader long, is_whole boolean")
+    members = entries.where("is_whole").drop("is_whole")
+    return members.unionByName(_tally_in_lanes(entries.where("NOT is_whole"))) if crowded else members
+
+
+def _tally_in_lanes(entries: DataFrame) -> DataFrame:
+    """Give each entry its bucket's ``size`` and ``leader``, without gathering a bucket in one task."""
+    entries = entries.select("doc_id", "signature", F.pmod(F.xxhash64("doc_id"), _LANES).cast("int").alias("lane"))
     buckets = entries.groupBy("signature").agg(
         F.count("*").alias("size"),
         F.min("doc_id").alias("leader"),
         F.expr("bit_or(shiftleft(1L, lane))").alias("lanes"),
     )
     used_lanes = F.filter(F.lit(list(range(_LANES))), lambda each: F.getbit("lanes", each) == 1)
-    per_lane = buckets.where("size > 1").withColumn("lane", F.explode(used_lanes))
+    per_lane = buckets.withColumn("lane", F.explode(used_lanes))
+    return entries.join(per_lane.hint("merge"), ["signature", "lane"]).drop("lane", "lanes")
+
+
+def _shared_signatures(members: DataFrame, min_shared: int) -> DataFrame:
+    """The documents that can be candidates: their ``shared`` signatures, rarest first, and their ``leader``."""
+    # A document's rows lie in different tasks, where partial aggregates would only be larger than they are.
     return (
-        entries.join(per_lane, ["signature", "lane"])
+        members.repartition("doc_id")
         .groupBy("doc_id")
         .agg(
-            (F.max("n_bytes").cast("long") + _ROW_BYTES).alias("weight"),
             F.sort_array(F.collect_set(F.struct("size", "signature"))).alias("shared"),
             F.mode(F.nullif("leader", "doc_id"), deterministic=True).alias("leader"),
         )
@@ -136,13 +182,14 @@ def _link_to_leaders(suspects: DataFrame, texts: DataFrame, similarity: float) -
     return map_batches(with_texts.join(texts.toDF("node", "text"), "node"), verify, _LINK)
 
 
-def _deal_tiles(suspects: DataFrame, to_leaders: DataFrame, likeness: Likeness) -> DataFrame:
+def _deal_tiles(suspects: DataFrame, texts: DataFrame, to_leaders: DataFrame, likeness: Likeness) -> DataFrame:
     """One row per document and unsettled bucket: its ``group`` so far, its ``block``, and the blocks it ``meets``.
 
     A group that fills more than a block gets blocks of its own, which needn't meet each other.
     """
     rarer = F.slice("shared", 1, F.size("shared") - likeness.min_shared + 1)
-    grouped = suspects.join(to_leaders.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    weights = texts.groupBy("doc_id").agg((F.max(F.octet_length("text")).cast("long") + _ROW_BYTES).alias("weight"))
+    grouped = suspects.join(weights, "doc_id").join(to_leaders.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     members = grouped.select("doc_id", "weight", F.coalesce("parent", "doc_id").alias("group"), F.inline(rarer))
 
     large_weight = F.when(F.max("weight") > likeness.block_bytes, F.max("weight")).otherwise(0)
@@ -204,38 +251,47 @@ def _tile_candidates(tile: pa.Table, words: Words, likeness: Likeness) -> np.nda
     """Row numbers of the candidates whose rarest common bucket this is, and that have enough words in common."""
     blocks, groups, shared = tile["block"].to_numpy(), tile["group"].to_numpy(), tile["shared"].combine_chunks()
     signature, left, right = (tile[name][0].as_py() for name in ("signature", "left", "right"))
-    signatures = _Sets(shared.flatten().to_numpy(), shared.offsets.to_numpy())
-    labelled = words.codes.astype(np.uint64) << 32 | occurrence_numbers(words.codes, owners(words.offsets))
-    bags, lengths = _Sets(labelled, words.offsets), np.diff(words.offsets)
-
-    is_pair, waiting = np.zeros((tile.num_rows,) * 2, bool), blocks == right
-    for row in np.flatnonzero(blocks == left):
-        waiting[row] = False
-        is_rarer = np.cumsum(signatures.of(row) == signature) == 0
-        n_shared = signatures.overlaps(row, np.where(is_rarer, -len(is_rarer), 1))
-        candidates = waiting & (groups != groups[row]) & (n_shared >= likeness.min_shared)
-        if candidates.any():
-            # Every word of the longer text that the other lacks takes an edit.
-            longer = np.maximum(lengths, lengths[row])
-            is_pair[row] = candidates & (longer - bags.overlaps(row) <= allowed_edits(longer, likeness.similarity))
-    return np.argwhere(is_pair)
-
-
-class _Sets:
-    """Non-empty sets of numbers, laid end to end."""
-
-    def __init__(self, values: np.ndarray, offsets: np.ndarray):
-        self._values, self._offsets = values, offsets - offsets[0]
-        distinct, self._codes = np.unique(values, return_inverse=True)
-        self._marks = np.zeros(len(distinct), np.int32)
-
-    def of(self, row: int) -> np.ndarray:
-        return self._values[self._offsets[row] : self._offsets[row + 1]]
-
-    def overlaps(self, row: int, weights: np.ndarray | int = 1) -> np.ndarray:
-        """For every set, the total weight of the given set's elements that it has too."""
-        own = self._codes[self._offsets[row] : self._offsets[row + 1]]
-        self._marks[own] = weights
-        totals = np.add.reduceat(self._marks[self._codes], self._offsets[:-1], dtype=np.int32)
-        self._marks[own] = 0
-        return totals
+    rows, others = np.flatnonzero(blocks == left), np.flatnonzero(blocks == right)
+    signatures, holders = shared.flatten().to_numpy(), owners(shared.offsets.to_numpy())
+    is_rarer = np.arange(len(signatures)) < np.flatnonzero(signatures == signature)[holders]
+
+    is_pair = (groups[rows, None] != groups[others]) & ((left != right) | (rows[:, None] < others))
+    is_pair &= _overlaps(signatures[is_rarer], holders[is_rarer], rows, others) == 0
+    is_pair &= _overlaps(signatures[~is_rarer], holders[~is_rarer], rows, others) >= likeness.min_shared
+    if not is_pair.any():
+        return np.empty((0, 2), np.int64)
+
+    has_other, has_row = is_pair.any(axis=1), is_pair.any(axis=0)
+    rows, others, is_pair = rows[has_other], others[has_row], is_pair[has_other][:, has_row]
+    texts, lengths = owners(words.offsets), np.diff(words.offsets)
+    labelled = words.codes.astype(np.uint64) << 32 | occurrence_numbers(words.codes, texts)
+    # Every word of the longer text that the other lacks takes an edit.
+    needed, common = lengths - allowed_edits(lengths, likeness.similarity), _overlaps(labelled, texts, rows, others)
+    row, other = np.nonzero(is_pair & (common >= needed[rows, None]) & (common >= needed[others]))
+    return np.column_stack([rows[row], others[other]])
+
+
+def _overlaps(elements: np.ndarray, sets: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many elements each left set shares with each right one. ``sets`` tells whose each element is; all ascend."""
+    distinct, codes = np.unique(elements, return_inverse=True)
+    in_left, in_right = np.isin(sets, left), np.isin(sets, right)
+    n_left, n_right, n_either = (
+        np.bincount(codes[held], minlength=len(distinct)) for held in (in_left, in_right, in_left | in_right)
+    )
+    # An element of one set alone is left out, so a set's overlap with itself has no meaning.
+    is_common = (n_left > 0) & (n_right > 0) & (n_either > 1)
+    columns, n_columns = np.cumsum(is_common) - 1, is_common.sum()
+
+    def strips(side: np.ndarray, held: np.ndarray) -> Iterator[np.ndarray]:
+        held = held & is_common[codes]
+        row, column = np.searchsorted(side, sets[held]), columns[codes[held]]
+        for first in range(0, n_columns, _ELEMENTS_AT_ONCE):
+            strip = np.zeros((len(side), min(_ELEMENTS_AT_ONCE, n_columns - first)), np.float32)
+            inside = (column >= first) & (column < first + _ELEMENTS_AT_ONCE)
+            strip[row[inside], column[inside] - first] = 1
+            yield strip
+
+    counts = np.zeros((len(left), len(right)), np.int32)
+    for ones, others in zip(strips(left, in_left), strips(right, in_right), strict=True):
+        counts += (ones @ others.T).astype(np.int32)
+    return counts

@@ -17,11 +17,15 @@ _HIGH_HALF = ~_LOW_HALF
 
 @dataclass(frozen=True)
 class OrderMinHash:
-    """Texts with a Jaccard similarity J, and nothing moved, share a signature with a chance of J ** n_minima."""
+    """Texts with a Jaccard similarity J, and nothing moved, share a signature with a chance of J ** n_minima.
 
-    shingle_words: int = 5
+    An edit spoils up to ``shingle_words`` shingles. With every fifth word changed, pairs of words still have
+    a J of 3 / 7, while shingles of five words have nothing in common.
+    """
+
+    shingle_words: int = 2
     n_minima: int = 3
-    n_signatures: int = 48
+    n_signatures: int = 128
     seed: int = 1
 
     def sketch(self, words: Words) -> np.ndarray:
@@ -47,13 +51,15 @@ class OrderMinHash:
         return signatures.view(np.int64)
 
     def _shingles(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of all texts' shingles, and the texts' offsets. A text of fewer words is one shingle."""
-        hashes = hash_strings(words.distinct)[words.codes]
-        offsets = offsets_of(np.maximum(np.diff(words.offsets) - self.shingle_words + 1, 1))
-        text = owners(offsets)
-        first_word = np.arange(len(text)) + (words.offsets - offsets)[text]
-        words_left = words.offsets[text + 1] - first_word
-        shingles = np.zeros(len(text), np.uint64)
+        """The hashes of all texts' shingles, and the texts' offsets.
+
+        Shingles overhang both ends of a text, so that even a short one keeps enough of them after an edit.
+        """
+        hashes, overhang = hash_strings(words.distinct)[words.codes], self.shingle_words - 1
+        offsets = offsets_of(np.diff(words.offsets) + overhang)
+        padded = np.zeros(offsets[-1] + overhang, np.uint64)
+        padded[np.arange(len(hashes)) + overhang * (owners(words.offsets) + 1)] = hashes
+        shingles = np.zeros(offsets[-1], np.uint64)
         for step in range(self.shingle_words):
-            shingles = scramble(shingles + hashes.take(first_word + step, mode="clip") * (step < words_left))
+            shingles = scramble(shingles + padded[step : step + len(shingles)])
         return shingles, offsets

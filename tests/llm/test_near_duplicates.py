@@ -64,7 +64,7 @@ def test_sketches_follow_order_and_repeats_which_sets_of_shingles_hide():
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 12_000])
-def test_classes_lose_no_link_between_candidates_however_buckets_are_tiled(spark, block_bytes):
+def test_classes_lose_no_link_however_buckets_are_tiled(spark, block_bytes):
     random, texts = Random(3), []
     passage = words(random, 30)
     texts += [passage + words(random, random.randint(2, 16)) for _ in range(50)]
@@ -77,9 +77,9 @@ def test_classes_lose_no_link_between_candidates_however_buckets_are_tiled(spark
     random.shuffle(texts)
 
     likeness = replace(Likeness(), block_bytes=block_bytes)
-    signatures, classes = likeness.sketcher.sketch(split(texts)), np.arange(len(texts))
+    classes = np.arange(len(texts))
     for i, j in combinations(range(len(texts)), 2):
-        if classes[i] != classes[j] and (signatures[i] == signatures[j]).sum() >= likeness.min_shared:
+        if classes[i] != classes[j]:
             if 5 * edit_distance(texts[i], texts[j]) <= max(len(texts[i]), len(texts[j])):
                 classes[classes == max(classes[i], classes[j])] = min(classes[i], classes[j])
     found = find_near_duplicates(documents(spark, enumerate(map(" ".join, texts))), likeness)
@@ -87,6 +87,20 @@ def test_classes_lose_no_link_between_candidates_however_buckets_are_tiled(spark
     assert 10 < len(set(classes)) < 80
 
 
+def test_copies_with_scattered_edits_are_found_down_to_the_threshold(spark):
+    # The texts and their corrupted copies are made up for the test.
+    random, texts, expected = Random(6), [], []
+    for length in (5, 6, 10, 20, 60, 200) * 4:
+        scattered = [random.sample(range(length), length * percent // 100) for percent in (10, 15, 20, 25)]
+        for places in (*scattered, range(2, length, 5)):
+            original, first = words(random, length), len(texts)
+            copy = [f"{word}x" if place in places else word for place, word in enumerate(original)]
+            texts += [original, copy]
+            expected += [first, first if 5 * edit_distance(original, copy) <= length else first + 1]
+    found = find_near_duplicates(documents(spark, enumerate(map(" ".join, texts))))
+    assert rows_of(found, "doc_id", "class_id") == list(enumerate(expected))
+
+
 def test_planted_copies_are_found_and_shuffled_or_quoting_texts_are_not(spark):
     random, rows, expected = Random(4), [], []
     for first in range(0, 400, 4):
