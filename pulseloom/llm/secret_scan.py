@@ -45,9 +45,14 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+# The smaller the alphabet, the more often a random window repeats a character, and the lower its entropy.
 CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, window=20, min_bits=3.0),
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", window=20, min_bits=3.8),
+    CharacterClass("entropy_lower", string.ascii_lowercase + string.digits, window=20, min_bits=3.3),
+    CharacterClass("entropy_upper", string.ascii_uppercase + string.digits, window=20, min_bits=3.3),
+    CharacterClass("entropy_base32", string.ascii_uppercase + "234567", window=20, min_bits=3.2),
+    CharacterClass("entropy_base32_lower", string.ascii_lowercase + "234567", window=20, min_bits=3.2),
 )
 
 # Candidates in which one of these patterns is found are harmless.
