@@ -1,5 +1,6 @@
 """Read the corpus tables, pass their texts through Python, and apply an operator's decisions to documents."""
 
+import math
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -30,6 +31,12 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return texts_of(docs).where(F.col("doc_id").isNotNull())
 
 
+def finite_embeddings(embeddings: DataFrame) -> DataFrame:
+    """``vec_id`` and ``embedding``, in doubles, of the vectors that aren't null and hold no null, NaN or infinity."""
+    doubles = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    return doubles.where(F.forall("embedding", lambda entry: F.abs(entry) < math.inf))
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:

@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 
 from pulseloom.llm.corpus import identified_texts, read_corpus_table
 from pulseloom.llm.exact_duplicates import find_exact_duplicates, normalised
+from pulseloom.llm.filter_audit import audit_filters, standard_filters
 from pulseloom.llm.labelled import in_fold
 from pulseloom.llm.mixing import cycling_weights, mix_sources
 from pulseloom.llm.near_duplicates import find_near_duplicates
 from pulseloom.llm.packing import pack_documents
 from pulseloom.llm.quality import MIN_SCORE, score_quality
 from pulseloom.llm.secret_scan import RULES, scan_secrets
+from pulseloom.llm.simhash import as_hex, find_similar
 from pulseloom.llm.token_counts import count_prefix_tokens, longest_prefix_within, total_tokens
 from pulseloom.llm.top_k import quantise, search_top_k
 from pulseloom.llm.toxicity import DEFAULT_THRESHOLD, score_toxicity
+from pulseloom.llm.whitening import whiten_embeddings
 
 # The fold, and the number of folds, whose labels a classifier never sees, so that it can be judged on them.
 HELD_OUT = {"toxic": (2, 4), "quality": (0, 5)}
@@ -93,6 +96,32 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_corpus_table(spark, data_dir, "documents"))
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, order of the five standard filters and step: what is kept, removed and lost."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return audit_filters(docs, labels, standard_filters())
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its SimHash, and the least id that steps of at most three differing bits lead to."""
+    similar = find_similar(read_corpus_table(spark, data_dir, "documents"))
+    return similar.withColumn("fingerprint", as_hex("fingerprint"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector and each of the 16 leading components: its whitened coordinate, with figures of the fit."""
+    whitened = whiten_embeddings(read_corpus_table(spark, data_dir, "embeddings"))
+    return whitened.select("*", F.posexplode("whitened").alias("place", "coordinate")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        "n",
+        "deviation",
+        F.col("coordinate").alias("whitened"),
+        F.get("explained", "place").alias("explained"),
+        "identity_error",
+    )
+
+
 def _verdict(name: str, threshold: float) -> list[Column | str]:
     predicted = (F.col("score") >= threshold).cast("int")
     return ["doc_id", in_fold(*HELD_OUT[name]).alias("held_out"), "score", predicted.alias("predicted")]

@@ -25,10 +25,10 @@ def texts(data_dir):
     return {row["doc_id"]: row["text"] or "" for row in table.to_pylist()}
 
 
-@pytest.mark.parametrize("query", [queries.exact_duplicates, queries.top_matches])
+@pytest.mark.parametrize("query", [queries.exact_duplicates, queries.top_matches, queries.filter_interactions])
 def test_against_sql(spark, data_dir, query):
     with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
+        for name in ("documents", "embeddings", "labels"):
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         assert_same_rows(query(spark, data_dir), connection.sql(sql_of(query)).to_arrow_table())
 

@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterable, Sequence
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ SYLLABLES = "ka lo mi ne su ta ri po ve du bé zü".split()
 # Names that the operators use for their own columns.
 CLASHING = (
     "score label size count row name kept keep_id class_id group_size target taken copies ticket threshold "
-    "piece start length offset sequence_id findings prefix_tokens position content vector rank block _lane"
+    "piece start length offset sequence_id findings prefix_tokens position content vector rank block _lane "
+    "fingerprint component_id parent cell part mask words digest first_id n deviation whitened group bundle"
 ).split()
 
 # Pieces of text on which tokenizers split in unusual ways.
@@ -58,6 +60,15 @@ def known_forms(text):
     )
 
 
+def least_reachable(n_nodes: int, links: Iterable[Sequence[int]]) -> list[int]:
+    """For each node, numbered from 0, the least that the links lead to."""
+    classes = np.arange(n_nodes)
+    for one, other in links:
+        if classes[one] != classes[other]:
+            classes[classes == max(classes[one], classes[other])] = min(classes[one], classes[other])
+    return classes.tolist()
+
+
 def with_clashes(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("clash") for name in CLASHING if name not in rows.columns})
 
