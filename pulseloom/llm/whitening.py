@@ -22,6 +22,7 @@ from pulseloom.runtime import materialize
 
 _EXACT = pa.decimal128(38, 0)
 _ENTRIES_AT_ONCE = 1 << 16
+_STRIP = 64
 
 # What a matrix of vectors adds to each of some totals.
 Summand = Callable[[np.ndarray], np.ndarray]
@@ -165,17 +166,19 @@ def _polarised_covariance(vectors: DataFrame, n: int, sums: np.ndarray) -> np.nd
 
 
 def _add_up(vectors: DataFrame, width: int, summand: Summand, kind: pa.DataType) -> np.ndarray:
-    """The elementwise sum of what each matrix of vectors gives, as Python numbers. A task sends on one array."""
-    schema = pa.schema({"place": pa.int64(), "value": kind})
+    """The elementwise sum of what each matrix of vectors gives, as Python numbers. Tasks send theirs in strips."""
+    schema = pa.schema({"first": pa.int64(), "strip": pa.list_(kind)})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(summand(matrix).astype(object) for _, matrix in _matrices(batches, width))
         if isinstance(total, np.ndarray):
-            yield pa.record_batch([np.arange(len(total)), total.tolist()], schema=schema)
+            firsts = range(0, len(total), _STRIP)
+            yield pa.record_batch([firsts, [total[first : first + _STRIP].tolist() for first in firsts]], schema=schema)
 
     partial = vectors.select("vector").mapInArrow(add, from_arrow_schema(schema))
-    totals = partial.groupBy("place").agg(F.sum("value").alias("value")).toArrow().sort_by("place")
-    return np.array([int(value) if kind == _EXACT else value for value in totals["value"].to_pylist()], object)
+    sums = F.array_compact(F.array(*(F.expr(f"sum(get(strip, {place}))") for place in range(_STRIP))))
+    totals = pc.list_flatten(partial.groupBy("first").agg(sums.alias("strip")).toArrow().sort_by("first")["strip"])
+    return np.array([int(value) if kind == _EXACT else value for value in totals.to_pylist()], object)
 
 
 def _matrices(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
