@@ -43,6 +43,11 @@ def split_words(texts: pa.Array) -> Words:
     return Words(coded.dictionary, coded.indices.to_numpy(), lists.offsets.to_numpy().astype(np.int64))
 
 
+def folded_words(texts: pa.Array | pa.ChunkedArray) -> Words:
+    """``split_words`` without regard to case."""
+    return split_words(pc.utf8_lower(texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts))
+
+
 def owners(offsets: np.ndarray) -> np.ndarray:
     """For each element of consecutive runs, the number of its run."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
@@ -87,3 +92,10 @@ def occurrence_numbers(values: np.ndarray, run: np.ndarray) -> np.ndarray:
 def as_lists(matrix: np.ndarray) -> pa.ListArray:
     """Each row of a matrix as one list."""
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
+def pack_by(addresses: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
+    """The distinct addresses, and for each column the list of its values at each. A pack travels as one row."""
+    order, (distinct, sizes) = np.argsort(addresses, kind="stable"), np.unique(addresses, return_counts=True)
+    packs = (pa.ListArray.from_arrays(offsets_of(sizes), values[order]) for values in columns)
+    return [pa.array(distinct.astype(np.int64)), *packs]

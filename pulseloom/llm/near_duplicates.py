@@ -1,50 +1,35 @@
 """Group documents that differ by few word edits, by Order MinHash and banded alignment.
 
 Two documents are candidates if their sketches share ``min_shared`` signatures, and are linked if their
-alignment confirms the similarity. Classes are the connected components of these links. Every candidate
-pair is accounted for, yet pairs are never listed, and no bucket is capped:
+alignment confirms the similarity. Classes are the connected components of the links. Every candidate
+pair is accounted for, yet pairs are never listed, and no bucket is capped. Each step leaves the next less:
 
-1. A pair's rarest common signature can't be among either side's ``min_shared - 1`` most common ones. So
-   every document leaves that many of its fullest buckets, which thins out those of shared boilerplate.
-2. Each document is aligned with the one that leads most of its buckets. That settles a group of copies,
+1. Of identical texts only one is sketched.
+2. Each document is aligned with the one that leads most of its buckets. That settles a group of near copies,
    however large, with one alignment per member.
-3. Buckets that still hold several groups are cut into tiles of bounded size. A tile rules out pairs by
-   exact bounds, aligns the rest, and returns only the links that join two groups.
-
-The third step is the price of losing nothing. Its work grows with the square of the number of texts that
-consist largely of one passage and yet differ, though its memory doesn't. A higher ``min_shared`` lowers it.
+3. Exact tests on hashes rule out the documents that can't be near any other group, such as those that only
+   share a passage with it. See ``thinning``.
+4. What is left is compared in ``circles``.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.llm.alignment import allowed_edits, are_similar
-from pulseloom.llm.arrays import Words, occurrence_numbers, offsets_of, owners, scramble, split_words, text_slices
+from pulseloom.llm.alignment import are_similar
+from pulseloom.llm.arrays import folded_words, text_slices
+from pulseloom.llm.circles import link_in_circles
 from pulseloom.llm.corpus import identified_texts, map_batches, one_row_per_document, without_documents
+from pulseloom.llm.linking import LINK, connect
 from pulseloom.llm.order_minhash import OrderMinHash
-from pulseloom.operators.components import link_to_least
-from pulseloom.operators.hot_keys import attach, look_up
-from pulseloom.runtime import broadcast_if_small, materialize, parallelism
-
-_LINK = "node long, parent long"
-
-# One bit of a long each. A hot group has many signatures, and each of them is spread over all lanes.
-_LANES = 64
-
-# A signature is crowded if it occurs more often than this in a sample of about so many texts.
-_CROWD, _SAMPLED_TEXTS = 8, 2048
-_SIGNATURES_PER_PART = 1 << 19
-
-# What a document weighs in a tile besides its text.
-_ROW_BYTES = 1024
-_PAIRS_AT_ONCE = 256
-_ELEMENTS_AT_ONCE = 1024
+from pulseloom.llm.signature_buckets import find_suspects
+from pulseloom.llm.thinning import in_contested_buckets, within_reach
+from pulseloom.operators.hot_keys import look_up, with_group_totals
+from pulseloom.runtime import broadcast_if_small, materialize
 
 
 @dataclass(frozen=True)
@@ -55,13 +40,13 @@ class Likeness:
     min_shared: with the default sketch, a pair with randomly scattered edits is missed about once in 10 ** 5 at
         an edit similarity of 0.8, and far more rarely above. With edits placed to spoil the most shingles, it is
         up to once in 1200. A lower ``similarity`` needs more signatures.
-    block_bytes: a tile holds two blocks of about this size. It changes the cost and never the result.
+    block_bytes: a tile holds two blocks of about this size. It changes the cost and never loses a candidate.
     """
 
     similarity: float = 0.8
     sketcher: OrderMinHash = OrderMinHash()
     min_shared: int = 2
-    block_bytes: int = 1 << 20
+    block_bytes: int = 4 << 20
 
 
 def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -69,21 +54,20 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
     Null, empty and blank texts form one class. Texts of any length are sketched and aligned whole.
     Rows that share an id are one document, which is like whatever one of its texts is like. Rows without
-    an id are left out, and an empty table gives no rows.
+    an id are left out, other columns are ignored whatever their names, and an empty table gives no rows.
     """
     texts = identified_texts(docs)
-    suspects = materialize(_shared_signatures(_bucket_members(texts, likeness.sketcher), likeness.min_shared))
-    suspect_ids = broadcast_if_small(suspects.select("doc_id"))
-    suspect_texts = materialize(texts.join(suspect_ids, "doc_id", "left_semi").distinct())
+    digested = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    digests = materialize(digested.select("doc_id", "digest"))
+    firsts = with_group_totals(digests, ["digest"], {"parent": (F.min, "doc_id")}, spread_by=["doc_id"])
+    copies = materialize(firsts.where("doc_id > parent"))
 
-    to_leaders = materialize(_link_to_leaders(suspects, suspect_texts, likeness.similarity))
-    dealt = _deal_tiles(suspects, suspect_texts, to_leaders, likeness)
-    in_tiles = _link_in_tiles(dealt, suspects, suspect_texts, likeness)
-    classes = link_to_least(to_leaders.union(in_tiles)).withColumnRenamed("node", "doc_id")
+    suspects = find_suspects(_without(digested, copies), digests.count(), likeness.sketcher, likeness.min_shared)
+    links = _link_suspects(materialize(suspects), texts, likeness).union(copies.select("doc_id", "parent"))
     return (
-        texts.select("doc_id")
+        digests.select("doc_id")
         .distinct()
-        .join(classes, "doc_id", "left")
+        .join(connect(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .select("doc_id", F.coalesce("parent", "doc_id").alias("class_id"), F.col("parent").isNull().alias("kept"))
     )
 
@@ -94,204 +78,41 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     return without_documents(docs, find_near_duplicates(docs, likeness).where(~F.col("kept")))
 
 
-def _words(texts: pa.Array) -> Words:
-    return split_words(pc.utf8_lower(texts))
-
-
-def _sketch(texts: DataFrame, sketcher: OrderMinHash, n_parts: int = 1, crowded: Sequence[int] = ()) -> DataFrame:
-    """Packs of ``signatures`` and their ``doc_ids``. Equal signatures have the same ``part``, unless crowded."""
-    crowded = np.array(crowded, np.int64)
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 4 << 20):
-            sketches = [sketcher.sketch(_words(rows["text"])) for rows in text_slices([batch], 1 << 20)]
-            signatures = np.concatenate(sketches).ravel()
-            ids = np.repeat(batch["doc_id"].to_numpy().astype(np.int64), sketcher.n_signatures)
-            draws = signatures.view(np.uint64) + scramble(ids.view(np.uint64)) * np.isin(signatures, crowded)
-            parts = (draws % n_parts).astype(np.int64)
-            order, (used, sizes) = np.argsort(parts, kind="stable"), np.unique(parts, return_counts=True)
-            packs = (pa.ListArray.from_arrays(offsets_of(sizes), values[order]) for values in (signatures, ids))
-            yield pa.record_batch([used, *packs], ["part", "signatures", "doc_ids"])
-
-    return map_batches(texts, sketch, "part long, signatures array<long>, doc_ids array<long>")
-
+def _without(digested: DataFrame, copies: DataFrame) -> DataFrame:
+    """The texts but for the later copies. A short hash tells apart different texts that were given one id."""
+    variant = F.hash("digest").alias("variant")
+    left_out = broadcast_if_small(copies.select("doc_id", variant))
+    return digested.select("doc_id", "text", variant).join(left_out, left_out.columns, "left_anti").drop("variant")
 
-def _bucket_members(texts: DataFrame, sketcher: OrderMinHash) -> DataFrame:
-    """One row per document and signature that isn't its alone, with that bucket's ``size`` and ``leader``.
 
-    Most signatures occur once, so all are shuffled once, packed, and counted part by part. A sample tells
-    which are too common to meet in one task. It decides where a bucket is counted, and never the count.
-    """
-    n_texts, n_tasks = texts.count(), parallelism(texts.sparkSession)
-    sample = texts.where(F.pmod(F.xxhash64("doc_id", "text"), n_texts // _SAMPLED_TEXTS + 1) == 0)
-    sampled = _sketch(sample, sketcher).select(F.explode("signatures").alias("signature"))
-    crowded = [row.signature for row in sampled.groupBy("signature").count().where(F.col("count") > _CROWD).collect()]
-
-    def tally(part: pa.Table) -> pa.Table:
-        signatures, ids = (pc.list_flatten(part[name]).to_numpy() for name in ("signatures", "doc_ids"))
-        distinct, buckets, sizes = np.unique(signatures, return_inverse=True, return_counts=True)
-        leaders = np.full(len(distinct), ids.max())
-        np.minimum.at(leaders, buckets, ids)
-        is_whole = ~np.isin(distinct, np.array(crowded, np.int64), assume_unique=True)
-        kept = ((sizes > 1) | ~is_whole)[buckets]
-        about = (values[buckets[kept]] for values in (sizes, leaders, is_whole))
-        return pa.table([ids[kept], signatures[kept], *about], ["doc_id", "signature", "size", "leader", "is_whole"])
-
-    n_parts = max(4 * n_tasks, n_texts * sketcher.n_signatures // _SIGNATURES_PER_PART)
-    parts = _sketch(texts, sketcher, n_parts, crowded).groupBy("part")
-    entries = parts.applyInArrow(tally, "doc_id long, signature long, size long, leader long, is_whole boolean")
-    members = entries.where("is_whole").drop("is_whole")
-    return members.unionByName(_tally_in_lanes(entries.where("NOT is_whole"))) if crowded else members
-
-
-def _tally_in_lanes(entries: DataFrame) -> DataFrame:
-    """Give each entry its bucket's ``size`` and ``leader``, without gathering a bucket in one task."""
-    entries = entries.select("doc_id", "signature", F.pmod(F.xxhash64("doc_id"), _LANES).cast("int").alias("lane"))
-    buckets = entries.groupBy("signature").agg(
-        F.count("*").alias("size"),
-        F.min("doc_id").alias("leader"),
-        F.expr("bit_or(shiftleft(1L, lane))").alias("lanes"),
-    )
-    used_lanes = F.filter(F.lit(list(range(_LANES))), lambda each: F.getbit("lanes", each) == 1)
-    per_lane = buckets.withColumn("lane", F.explode(used_lanes))
-    return entries.join(per_lane.hint("merge"), ["signature", "lane"]).drop("lane", "lanes")
-
-
-def _shared_signatures(members: DataFrame, min_shared: int) -> DataFrame:
-    """The documents that can be candidates: their ``shared`` signatures, rarest first, and their ``leader``."""
-    # A document's rows lie in different tasks, where partial aggregates would only be larger than they are.
-    return (
-        members.repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(
-            F.sort_array(F.collect_set(F.struct("size", "signature"))).alias("shared"),
-            F.mode(F.nullif("leader", "doc_id"), deterministic=True).alias("leader"),
-        )
-        .where(F.size("shared") >= min_shared)
-    )
+def _link_suspects(suspects: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    texts = materialize(texts.join(broadcast_if_small(suspects.select("doc_id")), "doc_id", "left_semi").distinct())
+    groups = connect(_link_to_leaders(suspects, texts, likeness.similarity))
+    grouped = suspects.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    members = materialize(grouped.select("doc_id", F.coalesce("parent", "doc_id").alias("group"), "buckets"))
+    unsettled = materialize(in_contested_buckets(members).join(texts, "doc_id"))
+    return groups.union(link_in_circles(_thin_out(unsettled, likeness), likeness.similarity, likeness.block_bytes))
 
 
 def _link_to_leaders(suspects: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pairs in text_slices(batches, columns=("text", "parent_text")):
-            words, nodes = _words(pa.concat_arrays([pairs["text"], pairs["parent_text"]])), np.arange(pairs.num_rows)
+            words = folded_words(pa.concat_arrays([pairs["text"], pairs["parent_text"]]))
+            nodes = np.arange(pairs.num_rows)
             yield pairs.select(["node", "parent"]).filter(are_similar(words, nodes, nodes + len(nodes), similarity))
 
     pairs = suspects.where(F.col("leader").isNotNull()).select("doc_id", "leader").toDF("node", "parent")
     with_texts = look_up(pairs, texts.toDF("parent", "parent_text"), ["parent"], spread_by=["node"])
-    return map_batches(with_texts.join(texts.toDF("node", "text"), "node"), verify, _LINK)
-
-
-def _deal_tiles(suspects: DataFrame, texts: DataFrame, to_leaders: DataFrame, likeness: Likeness) -> DataFrame:
-    """One row per document and unsettled bucket: its ``group`` so far, its ``block``, and the blocks it ``meets``.
-
-    A group that fills more than a block gets blocks of its own, which needn't meet each other.
-    """
-    rarer = F.slice("shared", 1, F.size("shared") - likeness.min_shared + 1)
-    weights = texts.groupBy("doc_id").agg((F.max(F.octet_length("text")).cast("long") + _ROW_BYTES).alias("weight"))
-    grouped = suspects.join(weights, "doc_id").join(to_leaders.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    members = grouped.select("doc_id", "weight", F.coalesce("parent", "doc_id").alias("group"), F.inline(rarer))
-
-    large_weight = F.when(F.max("weight") > likeness.block_bytes, F.max("weight")).otherwise(0)
-    buckets = (
-        members.groupBy("size", "signature", "group")
-        .agg(F.sum("weight").alias("weight"), F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("roster"))
-        .groupBy("size", "signature")
-        .agg(
-            F.count("*").alias("n_groups"),
-            F.sum("roster").alias("roster"),
-            F.when(large_weight > 0, F.max_by("group", "weight")).alias("large_group"),
-            F.ceil(large_weight / likeness.block_bytes).alias("n_large"),
-            F.ceil((F.sum("weight") - large_weight) / likeness.block_bytes).alias("n_mixed"),
-        )
-        .where("n_groups > 1")
-    )
-    # Of buckets with the same members only the rarest has pairs to judge.
-    rarest = F.min(F.struct("size", "signature", "large_group", "n_large", "n_mixed")).alias("bucket")
-    unsettled = materialize(buckets.groupBy("roster").agg(rarest).select("bucket.*").drop("size"))
-
-    draw, n_mixed = F.xxhash64("doc_id", "signature"), F.col("n_mixed")
-    in_large = F.col("group") == F.col("large_group")
-    return attach(members, unsettled, ["signature"], spread_by=["doc_id"]).select(
-        "doc_id",
-        "group",
-        "signature",
-        F.when(in_large, n_mixed + F.pmod(draw, "n_large")).otherwise(F.pmod(draw, n_mixed)).alias("block"),
-        (n_mixed + F.when(in_large, 0).otherwise(F.col("n_large"))).alias("meets"),
-    )
-
+    return map_batches(with_texts.join(texts.toDF("node", "text"), "node"), verify, LINK)
 
-def _link_in_tiles(dealt: DataFrame, suspects: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    def link(tile: pa.Table) -> pa.Table:
-        links = np.array(list(_tile_links(tile, likeness)), np.int64).reshape(-1, 2)
-        return pa.table(list(links.T), ["node", "parent"])
 
-    contents = suspects.select("doc_id", F.col("shared.signature").alias("shared")).join(texts, "doc_id")
-    copies = dealt.join(contents, "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
-    tiles = copies.withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
-    # A tile's size understates its work, so the number of tasks is fixed.
-    key = ["signature", "left", "right"]
-    return tiles.repartition(parallelism(dealt.sparkSession), *key).groupBy(*key).applyInArrow(link, _LINK)
-
-
-def _tile_links(tile: pa.Table, likeness: Likeness) -> Iterator[tuple[int, int]]:
-    """Pairs of groups that an alignment joins. Candidates whose groups have been joined meanwhile need none."""
-    words, groups = _words(tile["text"].combine_chunks()), tile["group"].to_numpy().copy()
-    pairs, n_at_once = _tile_candidates(tile, words, likeness), min(tile.num_rows, _PAIRS_AT_ONCE)
-    while len(pairs := pairs[groups[pairs[:, 0]] != groups[pairs[:, 1]]]):
-        some, pairs = pairs[:n_at_once], pairs[n_at_once:]
-        for pair in some[are_similar(words, *some.T, likeness.similarity)]:
-            lesser, greater = sorted(groups[pair])
-            if lesser < greater:
-                groups[groups == greater] = lesser
-                yield greater, lesser
-
-
-def _tile_candidates(tile: pa.Table, words: Words, likeness: Likeness) -> np.ndarray:
-    """Row numbers of the candidates whose rarest common bucket this is, and that have enough words in common."""
-    blocks, groups, shared = tile["block"].to_numpy(), tile["group"].to_numpy(), tile["shared"].combine_chunks()
-    signature, left, right = (tile[name][0].as_py() for name in ("signature", "left", "right"))
-    rows, others = np.flatnonzero(blocks == left), np.flatnonzero(blocks == right)
-    signatures, holders = shared.flatten().to_numpy(), owners(shared.offsets.to_numpy())
-    is_rarer = np.arange(len(signatures)) < np.flatnonzero(signatures == signature)[holders]
-
-    is_pair = (groups[rows, None] != groups[others]) & ((left != right) | (rows[:, None] < others))
-    is_pair &= _overlaps(signatures[is_rarer], holders[is_rarer], rows, others) == 0
-    is_pair &= _overlaps(signatures[~is_rarer], holders[~is_rarer], rows, others) >= likeness.min_shared
-    if not is_pair.any():
-        return np.empty((0, 2), np.int64)
-
-    has_other, has_row = is_pair.any(axis=1), is_pair.any(axis=0)
-    rows, others, is_pair = rows[has_other], others[has_row], is_pair[has_other][:, has_row]
-    texts, lengths = owners(words.offsets), np.diff(words.offsets)
-    labelled = words.codes.astype(np.uint64) << 32 | occurrence_numbers(words.codes, texts)
-    # Every word of the longer text that the other lacks takes an edit.
-    needed, common = lengths - allowed_edits(lengths, likeness.similarity), _overlaps(labelled, texts, rows, others)
-    row, other = np.nonzero(is_pair & (common >= needed[rows, None]) & (common >= needed[others]))
-    return np.column_stack([rows[row], others[other]])
-
-
-def _overlaps(elements: np.ndarray, sets: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many elements each left set shares with each right one. ``sets`` tells whose each element is; all ascend."""
-    distinct, codes = np.unique(elements, return_inverse=True)
-    in_left, in_right = np.isin(sets, left), np.isin(sets, right)
-    n_left, n_right, n_either = (
-        np.bincount(codes[held], minlength=len(distinct)) for held in (in_left, in_right, in_left | in_right)
-    )
-    # An element of one set alone is left out, so a set's overlap with itself has no meaning.
-    is_common = (n_left > 0) & (n_right > 0) & (n_either > 1)
-    columns, n_columns = np.cumsum(is_common) - 1, is_common.sum()
+def _thin_out(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each text that goes leaves the others less to match, so the test is repeated while it halves their bytes."""
+    bytes_before = float("inf")
+    while likeness.block_bytes < (n_bytes := _text_bytes(members)) <= bytes_before / 2:
+        members, bytes_before = materialize(within_reach(members, likeness.similarity)), n_bytes
+    return members
 
-    def strips(side: np.ndarray, held: np.ndarray) -> Iterator[np.ndarray]:
-        held = held & is_common[codes]
-        row, column = np.searchsorted(side, sets[held]), columns[codes[held]]
-        for first in range(0, n_columns, _ELEMENTS_AT_ONCE):
-            strip = np.zeros((len(side), min(_ELEMENTS_AT_ONCE, n_columns - first)), np.float32)
-            inside = (column >= first) & (column < first + _ELEMENTS_AT_ONCE)
-            strip[row[inside], column[inside] - first] = 1
-            yield strip
 
-    counts = np.zeros((len(left), len(right)), np.int32)
-    for ones, others in zip(strips(left, in_left), strips(right, in_right), strict=True):
-        counts += (ones @ others.T).astype(np.int32)
-    return counts
+def _text_bytes(members: DataFrame) -> int:
+    return members.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -1,19 +1,22 @@
 """Order MinHash, the banded alignment and the classes, against a full table for every pair."""
 
+from collections import Counter
 from dataclasses import replace
 from itertools import combinations
 from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from pulseloom.llm import circles, queries, thinning
 from pulseloom.llm.alignment import are_similar, within_edits
 from pulseloom.llm.arrays import split_words
 from pulseloom.llm.near_duplicates import Likeness, drop_near_duplicates, find_near_duplicates
 from pulseloom.llm.order_minhash import OrderMinHash
 from tests.building import rows_of
-from tests.llm.texts import documents, prose, words
+from tests.llm.texts import documents, least_reachable, prose, words
 
 
 def edit_distance(left, right):
@@ -25,6 +28,22 @@ def edit_distance(left, right):
     return row[-1]
 
 
+def exhaustive_links(texts):
+    """Every pair at an edit similarity of 0.8 or more. Only lengths and counts of words spare a pair the full table."""
+    bags, numbers = [Counter(text) for text in texts], {}
+    coded = [np.array([numbers.setdefault(word, len(numbers)) for word in text]) for text in texts]
+    for i, j in combinations(range(len(texts)), 2):
+        shorter, longer = sorted([len(texts[i]), len(texts[j])])
+        if 5 * shorter < 4 * longer or 5 * len(bags[i].keys() - bags[j].keys()) > longer:
+            continue
+        row = steps = np.arange(len(texts[j]) + 1)
+        for word in coded[i]:
+            row = np.append(row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + (coded[j] != word)))
+            row = np.minimum.accumulate(row - steps) + steps
+        if 5 * row[-1] <= longer:
+            yield i, j
+
+
 def edited(random, original, n_edits):
     copy = list(original)
     for _ in range(n_edits):
@@ -128,3 +147,45 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id") == [(None,), (1,), (4,), (6,), (7,), (9,), (10,), (100,)]
     assert find_near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_the_query_equals_an_exhaustive_search_of_a_whole_table(spark, data_root):
+    table = pq.read_table(data_root / "sf0.01" / "documents.parquet").sort_by("doc_id")
+    ids, texts = table["doc_id"].to_pylist(), [text.lower().encode().split() for text in table["text"].to_pylist()]
+    classes = least_reachable(len(ids), exhaustive_links(texts))
+    found = queries.near_duplicates(spark, str(data_root / "sf0.01"))
+    assert rows_of(found, "doc_id", "class_id") == [(ids[place], ids[least]) for place, least in enumerate(classes)]
+
+
+def test_thinning_keeps_every_text_that_has_a_link_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(thinning, "_KEYS_PER_BUNDLE", 5000)
+    random, texts = Random(7), []
+    for _ in range(300):
+        original = [f"{word}{random.randrange(50)}" for word in words(random, random.randint(2, 30))]
+        padded = list(original)
+        for word in words(random, random.randint(0, len(original) // 2)):
+            padded.insert(random.randint(0, len(padded)), word)
+        texts += [original, random.choice([padded, edited(random, original, len(original) // 2)])]
+    rows = [(n, n, " ".join(text)) for n, text in enumerate(texts)]
+    kept = thinning.within_reach(spark.createDataFrame(rows, "doc_id long, group long, text string"), 0.8)
+    kept, linked = {n for (n,) in rows_of(kept, "doc_id")}, {n for pair in exhaustive_links(texts) for n in pair}
+    assert linked <= kept and len(kept - linked) < (len(texts) - len(linked)) / 3
+
+
+def test_doubling_the_texts_that_share_a_passage_at_most_doubles_the_copies_dealt(spark, monkeypatch):
+    random, deal_tiles, n_dealt = Random(8), circles.deal_tiles, []
+
+    def counting(members, block_bytes):
+        n_dealt.append((tiles := deal_tiles(members, block_bytes)).count())
+        return tiles
+
+    monkeypatch.setattr(circles, "deal_tiles", counting)
+    passage = words(random, 60)
+    for n_texts in (2000, 4000):
+        texts = [passage + [f"{word}{random.randrange(5000)}" for word in words(random, 40)] for _ in range(n_texts)]
+        texts[::100] = [text[50:] + text[:50] for text in texts[1::100]]
+        texts += [edited(random, text, 15) for text in texts[: n_texts // 100]]
+        found = find_near_duplicates(documents(spark, enumerate(map(" ".join, texts))), Likeness(block_bytes=200_000))
+        copies = rows_of(found.where("NOT kept"), "class_id", "doc_id")
+        assert copies == list(enumerate(range(n_texts, len(texts))))
+    assert 0 < n_dealt[1] <= 2.2 * n_dealt[0] < 500
