@@ -2,218 +2,160 @@
 
 Vectors are cut into slices of dimensions, so that a score is the sum of one partial score per slice.
 
-1. Each slice lists its best rows per query. The k-th best whole score among them is a safe cutoff.
-2. A row can reach the cutoff only if one of its partial scores reaches an equal share of it. The cutoffs
-   are broadcast, and the slices return just those entries. Rows that every slice returned raise the cutoff.
-3. Rows that could still reach it, were each missing entry just below its share, are scored exactly.
-
-Partial scores are matrix products in tiles of a block of queries and a block of rows. So a task's
-memory is fixed, and the queries needn't fit into one machine. Cutoffs too many for a broadcast are
-joined instead. Between the phases only ids and scores travel.
+1. Each slice lists its best rows per query. The k-th best whole score in the gathered lists is a safe cutoff.
+2. The cutoffs are broadcast. A row can reach one only if one of its partial scores reaches an equal share
+   of it, so just those entries are collected.
+3. The missing partial scores of these rows are looked up, and those that reach the cutoff are ranked.
+
+The rows stay where they are. Queries and cutoffs go to them in blocks of a bounded size, and in either pass
+a task returns at most k entries per query.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseloom.llm.arrays import offsets_of
-from pulseloom.runtime import broadcast_if_small, materialize, parallelism
-
-# Scores, and the bounds made from them, then fit 64 bits.
-MAX_SQUARED_LENGTH = 2.0**62
+from pulseloom.llm.corpus import finite_embeddings
+from pulseloom.operators.frames import union_all
+from pulseloom.runtime import MAX_BROADCAST_BYTES, materialize
 
-_ENTRY = "query_id long, vec_id long, score long"
 _QUERIES_AT_ONCE = 256
+_LONG = np.iinfo(np.int64)
 
-# A query's id and up to three bounds, as an entry of a hash table.
-_CUTOFF_BYTES = 64
-
-# Given some queries, the rows' ids and the partial scores, says which entries to return.
-Choice = Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
+# Given some queries and one slice's partial scores, says which entries that slice returns.
+Choice = Callable[[pa.Table, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class Tiling:
     """How the work is divided. No value changes the result.
 
-    list_depth: how many rows a slice lists per query in the first phase. More give a tighter cutoff.
+    list_depth: how many rows of a block a slice lists per query in the first phase. More give a tighter cutoff.
+    block_queries: about so many queries are broadcast at once, or fewer if they exceed the limit for a broadcast.
     """
 
     n_slices: int = 2
     list_depth: int = 64
-    block_queries: int = 8192
+    block_queries: int = 1 << 16
     block_rows: int = 8192
 
 
 def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
-    """``vec_id`` and the integer ``vector`` floor(scale * x) of each ``embedding``.
+    """``vec_id`` and the ``vector`` floor(scale * x) of each ``embedding``, as whole doubles of any size.
 
-    Left out are rows without an id, and vectors that are null, hold a null, NaN or infinity, or are so
-    long that their scores wouldn't fit 64 bits.
+    Left out are only rows without an id, and vectors that are null or hold a null, NaN or infinity.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) * (F.abs(x) + 1))
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_length < MAX_SQUARED_LENGTH))
-    return usable.select(F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
+
+    def whole(entry: Column) -> Column:
+        return F.when(F.abs(entry * scale) < 2.0**53, F.floor(entry * scale)).otherwise(entry * scale)
+
+    usable = finite_embeddings(embeddings).where(F.col("vec_id").isNotNull())
+    return usable.select("vec_id", F.transform("embedding", whole).alias("vector"))
 
 
 def search_top_k(queries: DataFrame, rows: DataFrame, k: int, tiling: Tiling = Tiling()) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's k best rows, or all if there are fewer.
 
-    Both inputs are as ``quantise`` returns them. A row with the query's own id is no candidate, and ties
-    go to the smaller id. A shorter vector is filled up with zeros. Of vectors that share an id the least
-    counts. If either input is empty, so is the result.
+    Both inputs are as ``quantise`` returns them, and other columns are ignored. A row with the query's own id is
+    no candidate, and ties go to the smaller id. A shorter vector is filled up with zeros. Of vectors that share
+    an id the least counts. If either input is empty, so is the result. Scores are computed exactly at any
+    size; it is an error only if one that belongs in the result doesn't fit 64 bits.
     """
-    queries = materialize(_one_per_id(queries).withColumnRenamed("vec_id", "query_id"))
-    rows = materialize(_without_surplus_copies(_one_per_id(rows), k))
-    tiles = _Tiles(queries, rows, tiling)
-
-    depth = max(k, tiling.list_depth)
-    lists = tiles.entries(queries, _best_of_tile(max(k, -(-depth // tiles.n_row_blocks))))
-    leading = materialize(_best(tiles.whole_scores(queries, _best(lists, depth, "slice")), k).drop("rank"))
-
-    cutoffs, n_bytes = _last_places(leading), tiles.n_queries * _CUTOFF_BYTES
-    with_cutoffs = queries.join(broadcast_if_small(cutoffs, n_bytes), "query_id")
-    entries = tiles.entries(with_cutoffs, _reaching_share(tiling.n_slices))
-    sums = materialize(
-        entries.groupBy("query_id", "vec_id").agg(
-            F.sum("score").alias("score"), (tiling.n_slices - F.count("*")).alias("n_missing")
-        )
-    )
-    complete = sums.where("n_missing = 0").drop("n_missing")
-    leading = materialize(_best(leading.union(complete).distinct(), k).drop("rank"))
-
-    share = F.expr(f"(cutoff - pmod(cutoff, {tiling.n_slices})) DIV {tiling.n_slices}").alias("share")
-    bounds = broadcast_if_small(cutoffs.select("query_id", share).join(_last_places(leading), "query_id"), n_bytes)
-    undecided = sums.where("n_missing > 0").join(bounds, "query_id").where("score + n_missing * share >= cutoff")
-    resolved = tiles.whole_scores(queries, undecided)
-    return _best(leading.union(resolved).distinct(), k).select("query_id", "rank", "vec_id", "score")
+    queries, rows = materialize(_one_per_id(queries)), materialize(_one_per_id(rows))
+    n_queries, width = queries.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
+    n_blocks = n_queries // min(tiling.block_queries, MAX_BROADCAST_BYTES // (8 * width + 32) + 1) + 1
+    blocks = (queries.where(F.pmod(F.xxhash64("vec_id"), n_blocks) == block).toArrow() for block in range(n_blocks))
+    found = union_all(_search_block(block, rows, k, width, tiling) for block in blocks)
+    problem = F.format_string("the score of %s for query %s doesn't fit 64 bits", "vec_id", "query_id")
+    score = F.when(F.col("clipped") == 0, F.col("score")).otherwise(F.raise_error(problem))
+    return found.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 def _one_per_id(vectors: DataFrame) -> DataFrame:
     return vectors.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
-def _without_surplus_copies(rows: DataFrame, k: int) -> DataFrame:
-    """Of equal vectors only the first k can win, or one more if the query is among them. Tasks thin them out first."""
-    place = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
-    return rows.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
+def _search_block(queries: pa.Table, rows: DataFrame, k: int, width: int, tiling: Tiling) -> DataFrame:
+    listed = _ask_rows(queries, rows, k, width, tiling, partial(_best_of_slice, max(k + 1, tiling.list_depth)))
+    cutoffs = listed.groupBy("query_id").agg(F.min("score").alias("cutoff")).toArrow()
+    with_cutoffs = queries.take(pc.index_in(cutoffs["query_id"], queries["vec_id"].combine_chunks()))
+    with_cutoffs = with_cutoffs.append_column("cutoff", cutoffs["cutoff"])
+    return _ask_rows(with_cutoffs, rows, k, width, tiling, partial(_reaching_share, tiling.n_slices))
 
 
-def _best(entries: DataFrame, n: int, *per: str) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("query_id", *per).orderBy(F.desc("score"), "vec_id"))
-    return entries.withColumn("rank", rank).where(F.col("rank") <= n)
+def _best_of_slice(depth: int, _: pa.Table, scores: np.ndarray) -> np.ndarray:
+    """Any of the best rows. Ties don't matter for a cutoff."""
+    n_others, chosen = max(scores.shape[1] - depth, 0), np.zeros(scores.shape, bool)
+    np.put_along_axis(chosen, np.argpartition(scores, n_others, axis=1)[:, n_others:], True, axis=1)
+    return chosen
 
 
-def _last_places(leading: DataFrame) -> DataFrame:
-    """Per query: the ``cutoff`` to reach, and the ``last_id`` that a row which only equals it may have."""
-    last = F.max(F.struct((-F.col("score")).alias("negated"), "vec_id"))
-    return leading.groupBy("query_id").agg(F.min("score").alias("cutoff"), last["vec_id"].alias("last_id"))
+def _reaching_share(n_slices: int, queries: pa.Table, scores: np.ndarray) -> np.ndarray:
+    """The entries with an equal share of the cutoff or more. A cutoff clipped from below rules out none."""
+    cutoffs = queries["cutoff"].to_numpy()[:, None]
+    return (scores >= cutoffs // n_slices) | (cutoffs == _LONG.min)
 
 
-class _Tiles:
-    """Brings each block of queries together with each block of rows, slice by slice."""
+def _ask_rows(queries: pa.Table, rows: DataFrame, k: int, width: int, tiling: Tiling, choose: Choice) -> DataFrame:
+    """Broadcast some queries, and rank for each the k best of the rows that any slice chooses."""
+    shared = rows.sparkSession.sparkContext.broadcast(queries)
 
-    def __init__(self, queries: DataFrame, rows: DataFrame, tiling: Tiling):
-        n_rows, n_dimensions = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-        self.n_row_blocks = max(-(-n_rows // tiling.block_rows), 1)
-        self.n_queries = queries.count()
-        self._n_query_blocks = max(-(-self.n_queries // tiling.block_queries), 1)
-        self._n_slices = tiling.n_slices
-        self._width = -(-(n_dimensions or 1) // tiling.n_slices)
-        in_blocks = rows.withColumn("row_block", _block_of("vec_id", self.n_row_blocks))
-        self._rows = in_blocks.withColumn("query_block", _every_block(self._n_query_blocks))
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asking = list(_cut(shared.value, _QUERIES_AT_ONCE))
+        best = [np.zeros((4, 0), np.int64) for _ in asking]
+        for block in (block for batch in batches for block in _cut(batch, tiling.block_rows)):
+            ids, vectors = block["vec_id"].to_numpy(), _as_matrix(block["vector"], width)
+            for place, some in enumerate(asking):
+                partials = _partial_scores(_as_matrix(some["vector"], width), vectors, tiling.n_slices)
+                best[place] = _leading(np.hstack([best[place], _resolve(some, ids, partials, choose)]), k)
+        yield from (pa.record_batch(list(entries), ["query_id", "vec_id", "score", "clipped"]) for entries in best)
 
-    def entries(self, queries: DataFrame, choose: Choice) -> DataFrame:
-        """The chosen partial scores, with their ``slice``."""
-        width = self._width
+    entries = rows.mapInArrow(answer, "query_id long, vec_id long, score long, clipped long")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    ranked = materialize(entries.withColumn("rank", rank).where(F.col("rank") <= k))
+    shared.destroy()
+    return ranked
 
-        def multiply(some_queries: pa.Table, some_rows: pa.Table) -> pa.Table:
-            found = [np.zeros((4, 0), np.int64), *_chosen_entries(some_queries, some_rows, width, choose)]
-            return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score", "slice"])
 
-        everywhere = queries.withColumn("row_block", _every_block(self.n_row_blocks))
-        return self._cogroup(everywhere, self._n_slices, width).applyInArrow(multiply, f"{_ENTRY}, slice long")
+def _resolve(queries: pa.Table, ids: np.ndarray, partials: list[np.ndarray], choose: Choice) -> np.ndarray:
+    """Per chosen pair: the ids of its query and its row, its whole score, and 1 if that was clipped to 64 bits."""
+    query_ids = queries["vec_id"].to_numpy()
+    chosen = np.logical_or.reduce([choose(queries, scores) for scores in partials])
+    query, row = np.nonzero(chosen & (query_ids[:, None] != ids))
+    exact = sum(scores[query, row] for scores in partials)
+    scores = exact.clip(_LONG.min, _LONG.max).astype(np.int64)
+    entries = np.stack([query_ids[query], ids[row], scores, scores != exact])
+    return entries[:, scores >= queries["cutoff"].to_numpy()[query]] if "cutoff" in queries.schema.names else entries
 
-    def whole_scores(self, queries: DataFrame, pairs: DataFrame) -> DataFrame:
-        """The exact scores of pairs of ids. A query goes once to each block of rows in which it has some."""
-        width = self._n_slices * self._width
 
-        def multiply(some_queries: pa.Table, some_rows: pa.Table) -> pa.Table:
-            ids, n_wanted = pc.list_flatten(some_queries["wanted"]), pc.list_value_length(some_queries["wanted"])
-            places = np.split(pc.index_in(ids, some_rows["vec_id"]).to_numpy(), offsets_of(n_wanted.to_numpy())[1:])
-            left, right = (_as_matrix(side["part"], width) for side in (some_queries, some_rows))
-            scores = [np.zeros(0, np.int64), *(right[own] @ query for query, own in zip(left, places, strict=False))]
-            query_ids = np.repeat(some_queries["query_id"].to_numpy(), n_wanted.to_numpy())
-            return pa.table([query_ids, ids, np.concatenate(scores)], ["query_id", "vec_id", "score"])
+def _leading(entries: np.ndarray, k: int) -> np.ndarray:
+    query_ids, ids, scores, _ = entries
+    ranked = entries[:, np.lexsort([ids, ~scores, query_ids])]
+    return ranked[:, np.arange(len(ids)) - np.searchsorted(ranked[0], ranked[0]) < k]
 
-        per_block = pairs.groupBy("query_id", _block_of("vec_id", self.n_row_blocks).alias("row_block"))
-        asking = per_block.agg(F.collect_set("vec_id").alias("wanted")).join(queries, "query_id")
-        return self._cogroup(asking, 1, width).applyInArrow(multiply, _ENTRY)
 
-    def _cogroup(self, queries: DataFrame, n_slices: int, width: int) -> PandasCogroupedOps:
-        """A tile's size understates its work, so the number of tasks is fixed."""
-        key, n_tasks = ["slice", "query_block", "row_block"], parallelism(queries.sparkSession)
-        parts = F.posexplode(F.array(*(F.slice("vector", n * width + 1, width) for n in range(n_slices))))
-        query_side, row_side = (
-            side.select("*", parts.alias("slice", "part")).drop("vector").repartition(n_tasks, *key).groupBy(*key)
-            for side in (queries.withColumn("query_block", _block_of("query_id", self._n_query_blocks)), self._rows)
-        )
-        return query_side.cogroup(row_side)
+def _partial_scores(queries: np.ndarray, rows: np.ndarray, n_slices: int) -> list[np.ndarray]:
+    """One matrix per slice. Doubles multiply far faster than integers, and are exact while no sum exceeds 53 bits."""
+    bound = max(int(np.abs(queries).max()), 1) * max(int(np.abs(rows).max()), 1) * rows.shape[1]
+    kind = np.int64 if bound <= _LONG.max else object
+    if bound >= 1 << 53:
+        queries, rows = (np.frompyfunc(int, 1, 1)(side).astype(kind) for side in (queries, rows))
+    slices = zip(*(np.array_split(side, n_slices, axis=1) for side in (queries, rows)), strict=True)
+    return [(left @ right.T).astype(kind) for left, right in slices]
 
 
-def _block_of(identifier: str, n_blocks: int) -> Column:
-    return F.pmod(F.xxhash64(identifier), n_blocks).cast("int")
+def _cut[Rows: (pa.Table, pa.RecordBatch)](rows: Rows, size: int) -> Iterator[Rows]:
+    return (rows.slice(first, size) for first in range(0, rows.num_rows, size))
 
 
-def _every_block(n_blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-
-
-def _chosen_entries(queries: pa.Table, rows: pa.Table, width: int, choose: Choice) -> Iterator[np.ndarray]:
-    ids, row_parts = rows["vec_id"].to_numpy(), _as_matrix(rows["part"], width)
-    for first in range(0, queries.num_rows if rows.num_rows else 0, _QUERIES_AT_ONCE):
-        some = queries.slice(first, _QUERIES_AT_ONCE)
-        query_ids, scores = some["query_id"].to_numpy(), _exact_product(_as_matrix(some["part"], width), row_parts)
-        query, row = np.nonzero(choose(some, ids, scores) & (query_ids[:, None] != ids))
-        yield np.stack([query_ids[query], ids[row], scores[query, row], some["slice"].to_numpy()[query]])
-
-
-def _as_matrix(parts: pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(parts), width), np.int64)
-    matrix[np.arange(width) < pc.list_value_length(parts).to_numpy()[:, None]] = pc.list_flatten(parts).to_numpy()
+def _as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Dimensions beyond the longest query add nothing to any score."""
+    vectors, matrix = pc.list_slice(vectors, 0, width), np.zeros((len(vectors), width))
+    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
     return matrix
-
-
-def _exact_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Doubles multiply far faster than integers, and are exact while no sum can exceed 53 bits."""
-    if int(np.abs(left).max()) * int(np.abs(right).max()) * left.shape[1] < 1 << 53:
-        return (left.astype(np.float64) @ right.astype(np.float64).T).astype(np.int64)
-    return left @ right.T
-
-
-def _best_of_tile(n: int) -> Choice:
-    """Any n best rows, and one more in case the query's own is among them. Ties don't matter for a cutoff."""
-
-    def choose(_: pa.Table, ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        n_others = max(len(ids) - n - 1, 0)
-        chosen = np.zeros(scores.shape, bool)
-        np.put_along_axis(chosen, np.argpartition(scores, n_others, axis=1)[:, n_others:], True, axis=1)
-        return chosen
-
-    return choose
-
-
-def _reaching_share(n_slices: int) -> Choice:
-    """Entries above their share of the cutoff, and those exactly on it whose id could still win a tie."""
-
-    def choose(queries: pa.Table, ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        share, rest = np.divmod(queries["cutoff"].to_numpy()[:, None], n_slices)
-        return (scores > share) | (scores == share) & (rest == 0) & (ids <= queries["last_id"].to_numpy()[:, None])
-
-    return choose

@@ -1,13 +1,14 @@
 """The three phases against scoring every pair."""
 
 import math
+from operator import mul
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from pulseloom.llm.top_k import Tiling, quantise, search_top_k
-from tests.building import rows_of, without_broadcasts
+from tests.building import rows_of
 from tests.llm.texts import with_clashes
 
 
@@ -18,7 +19,7 @@ def vectors(spark, rows):
 def score_every_pair(rows, k, query_every):
     best = []
     for query_id, query in rows:
-        scored = [(-sum(a * b for a, b in zip(query, row, strict=False)), n) for n, row in rows if n != query_id]
+        scored = [(-sum(map(mul, map(int, query), map(int, row))), n) for n, row in rows if n != query_id]
         if query_id % query_every == 0:
             best += [(query_id, rank, n, -negated) for rank, (negated, n) in enumerate(sorted(scored)[:k], 1)]
     return best
@@ -37,21 +38,41 @@ def test_results_are_exact_with_negative_scores_ties_and_copies(spark, tiling):
     assert rows_of(found) == score_every_pair(rows_of(rows), 4, 5)
 
 
-def test_cutoffs_too_many_for_a_broadcast_give_the_same_result(spark):
+def test_queries_too_many_for_one_broadcast_give_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr("pulseloom.llm.top_k.MAX_BROADCAST_BYTES", 4000)
     random = Random(2)
     rows = vectors(spark, [(n, [random.gauss(0, 0.3) for _ in range(4)]) for n in range(150)])
-    with without_broadcasts(spark):
-        assert rows_of(search_top_k(rows, rows, 3)) == score_every_pair(rows_of(rows), 3, 1)
+    assert rows_of(search_top_k(rows, rows, 3)) == score_every_pair(rows_of(rows), 3, 1)
 
 
 def test_odd_vectors(spark):
-    unusable = [(1, None), (2, [1.0, None]), (3, [math.nan]), (4, [-math.inf]), (5, [1e30]), (None, [1.0])]
+    unusable = [(1, None), (2, [1.0, None]), (3, [math.nan]), (4, [-math.inf]), (None, [1.0])]
     usable = [(6, []), (7, [-0.001]), (8, [4000001.0, 0.004, 3.0]), (9, [4000003.0, 0.004]), (9, [4000003.0, 0.004])]
     rows = vectors(spark, unusable + usable)
     assert rows_of(rows)[:2] == [(6, []), (7, [-1])]
     assert rows_of(search_top_k(rows, rows, 5)) == score_every_pair(rows_of(rows.distinct()), 5, 1)
 
 
+@pytest.mark.parametrize(
+    ("given", "k"),
+    [
+        ([(0, [1.0, 0.0]), (1, [1e7, 0.0]), (2, [0.5, 0.0]), (50, [0.0, 9e6])], 3),
+        ([(0, [1.0, 1.0]), (1, [1e30, -1e30]), (2, [-1e30, 0.0]), (3, [0.0, 1.0, 3e38]), (50, [2.0, 2.0])], 3),
+    ],
+)
+def test_huge_vectors_take_part_while_the_needed_scores_fit(spark, given, k):
+    rows = vectors(spark, given)
+    found = rows_of(search_top_k(rows.where("vec_id % 50 = 0"), rows, k))
+    assert found == score_every_pair(rows_of(rows), k, 50) and len(found) == 6
+
+
+@pytest.mark.parametrize("huge", [1e30, -1e30])
+def test_a_needed_score_beyond_64_bits_is_an_error(spark, huge):
+    rows = vectors(spark, [(0, [1.0]), (1, [huge])])
+    with pytest.raises(Exception, match="the score of 1 for query 0 doesn't fit"):
+        search_top_k(rows.where("vec_id = 0"), rows, 1).collect()
+
+
 @pytest.mark.parametrize("given", [[], [(0, [1.0])]])
 def test_without_candidates_there_are_no_rows(spark, given):
     rows = vectors(spark, given)
