@@ -3,11 +3,11 @@
 A record is a row of ``headers``, its version line and fields as they stand in the file, and its binary ``block``.
 """
 
-import gzip
 import io
 import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import suppress
 
 import pyarrow as pa
 from pyarrow.fs import FileType
@@ -21,6 +21,12 @@ _LINE_END = "\r\n"
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,19})[ \t]*\r?$", re.IGNORECASE | re.MULTILINE)
 _RECORD = pa.schema({"path": pa.string(), "headers": pa.string(), "block": pa.binary(), "damage": pa.string()})
 _BATCH_BYTES = 8 << 20
+_BUFFER_BYTES = 1 << 20
+_PACKED_BYTES = 1 << 16
+_GZIP_MAGIC = b"\x1f\x8b\x08"
+
+# The files that Hadoop's and Spark's writers leave beside their output.
+_MARKER = re.compile(r"_SUCCESS|_(common_)?metadata|_(started|committed)_\d+|\..*\.crc")
 
 # Spark holds less than 2 GB in a row, and Arrow in the column of a batch.
 _MAX_BLOCK_BYTES = (2 << 30) - 2 * _BATCH_BYTES
@@ -36,17 +42,26 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     Files are streamed, so a task's memory follows its longest record and not its files. Only in a store
     that PyArrow can't open does Spark hand over each file whole, which must then be under 2 GB.
 
-    Names that begin with a dot or an underscore are taken for markers. A cut-off record, one too long for
-    a row, bytes between records and a broken compressed stream each give a row whose ``damage`` says so.
+    Only the markers of a writer, such as ``_SUCCESS``, are passed over. Whatever else can't be read gives a row
+    whose ``damage`` says why: ``cut_off``, ``no_length``, ``too_long`` for a row's 2 GB, ``not_a_record``,
+    ``broken_gzip`` (reading goes on at the next sound member) or, in a store that only Spark can open,
+    ``hidden_name`` for a name that begins with a dot or an underscore.
     """
-    files = spark.read.format("binaryFile").load(escape_glob(folder))
-    open_path = _opener(Folder(spark, folder))
+    location = Folder(spark, folder)
+    visible = spark.read.format("binaryFile").load(escape_glob(folder)).select("path", "content")
+    hidden = [name for name in location.find("[_.]*") if not _MARKER.fullmatch(name) and location.is_file(name)]
+    paths = F.lit([f"{location.qualified()}/{name}" for name in hidden]).cast("array<string>")
+    files = visible.union(spark.range(len(hidden)).select(paths[F.col("id").cast("int")], F.lit(None)))
+    open_path = _opener(location)
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, bytes, str | None]]:
         for file in (file for batch in batches for file in batch.to_pylist()):
+            if not open_path and file["content"] is None:
+                yield file["path"], "", b"", "hidden_name"
+                continue
             source = open_path(file["path"]) if open_path else io.BytesIO(file["content"])
-            with io.BufferedReader(source, 1 << 20) as stream:
-                yield from ((file["path"], *record) for record in _parse_file(stream))
+            with io.BufferedReader(source, _BUFFER_BYTES) as stream:
+                yield from ((file["path"], *record) for record in _parse_file(stream, file["path"]))
 
     return map_batches(
         files.select("path") if open_path else files.select("path", "content"),
@@ -100,27 +115,86 @@ def _opener(folder: Folder) -> Callable[[str], pa.NativeFile] | None:
     except (OSError, pa.ArrowException):
         return None
     location = folder.qualified()
-    return lambda path: file_system.open_input_stream(root + path.removeprefix(location), compression=None)
-
-
-def _parse_file(stream: io.BufferedReader) -> Iterator[tuple[str, bytes, str | None]]:
+    return lambda path: file_system.open_input_file(root + path.removeprefix(location))
+
+
+class _GzipMembers(io.RawIOBase):
+    """The unpacked bytes of gzip members, up to the end of the file or to the member that is ``broken_at`` a place."""
+
+    def __init__(self, packed: io.BufferedReader):
+        self.broken_at: int | None = None
+        self._packed, self._unread = packed, b""
+        self._begin_member()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while self.broken_at is None:
+            self._unread = given = self._unread or self._packed.read(_PACKED_BYTES)
+            if not given and self._packed.tell() == self._member_start:
+                break
+            try:
+                unpacked = self._member.decompress(given, len(buffer))
+            except zlib.error:
+                unpacked = given = b""
+            self._unread = self._member.unused_data if self._member.eof else self._member.unconsumed_tail
+            if self._member.eof:
+                self._begin_member()
+            elif not (given or unpacked):
+                self.broken_at = self._member_start
+            if unpacked:
+                buffer[: len(unpacked)] = unpacked
+                return len(unpacked)
+        return 0
+
+    def _begin_member(self) -> None:
+        self._member = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        self._member_start = self._packed.tell() - len(self._unread)
+
+
+def _parse_file(stream: io.BufferedReader, path: str) -> Iterator[tuple[str, bytes, str | None]]:
     """An error of the store is no damage to the file. It fails the task, which Spark runs again."""
-    if stream.peek(2).startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
+    head = stream.peek(len(b"WARC/"))
+    if head.startswith(b"WARC/") or not (head.startswith(_GZIP_MAGIC[:2]) or path.endswith(".gz")):
+        yield from _parse_records(stream)
+        return
+    while True:
+        members = _GzipMembers(stream)
+        for headers, block, damage in _parse_records(io.BufferedReader(members, _BUFFER_BYTES)):
+            if damage != "not_a_record" or members.broken_at is None:
+                yield headers, block, damage
+        if members.broken_at is None:
+            return
+        resumed_at = stream.seek(_next_member(stream, members.broken_at + 1))
+        yield "", f"bytes {members.broken_at} to {resumed_at}".encode(), "broken_gzip"
+
+
+def _next_member(stream: io.BufferedReader, place: int) -> int:
+    """From a place on: where a gzip member begins a record, or else where the file ends."""
+    while True:
+        stream.seek(place)
+        ahead = stream.read(_PACKED_BYTES)
+        with suppress(zlib.error):
+            if zlib.decompressobj(16 + zlib.MAX_WBITS).decompress(ahead, len(b"WARC/")) == b"WARC/":
+                return place
+        if (found := ahead.find(_GZIP_MAGIC, 1)) < 0 and len(ahead) < _PACKED_BYTES:
+            return place + len(ahead)
+        place += found if found > 0 else len(ahead) - len(_GZIP_MAGIC)
+
+
+def _parse_records(stream: io.BufferedReader) -> Iterator[tuple[str, bytes, str | None]]:
     stray = bytearray()
-    try:
-        while line := stream.readline(_BATCH_BYTES):
-            begins_record = line.startswith(b"WARC/")
-            if not begins_record:
-                stray += line
-            if begins_record or len(stray) >= _BATCH_BYTES:
-                if stray.strip():
-                    yield "", bytes(stray), "not_a_record"
-                stray.clear()
-            if begins_record:
-                yield _read_record(line, stream)
-    except (gzip.BadGzipFile, EOFError, zlib.error):
-        yield "", b"", "broken_gzip"
+    while line := stream.readline(_BATCH_BYTES):
+        begins_record = line.startswith(b"WARC/")
+        if not begins_record:
+            stray += line
+        if begins_record or len(stray) >= _BATCH_BYTES:
+            if stray.strip():
+                yield "", bytes(stray), "not_a_record"
+            stray.clear()
+        if begins_record:
+            yield _read_record(line, stream)
     if stray.strip():
         yield "", bytes(stray), "not_a_record"
 

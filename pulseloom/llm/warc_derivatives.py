@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pulseloom.llm.arrays import text_slices
 from pulseloom.llm.corpus import map_batches
 from pulseloom.llm.warc import field, read_records, with_headers, write_records
-from pulseloom.llm.web_pages import parse_fields, parse_response, read_page
+from pulseloom.llm.web_pages import MAX_UNPACKED_BYTES, parse_fields, parse_response, read_page
 
 _DERIVATIVE = pa.schema(
     {
@@ -39,28 +39,36 @@ _DERIVATIVE = pa.schema(
 _UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
 
-def derive_records(records: DataFrame) -> DataFrame:
+def derive_records(records: DataFrame, max_unpacked_bytes: int = MAX_UNPACKED_BYTES) -> DataFrame:
     """For each response a ``metadata`` record and, if its payload can be read as text, a ``conversion`` record.
 
     The metadata is JSON with all the WARC and HTTP fields of the response, its digests, and the page's
     title, links and meta elements. Beside ``headers`` and ``block`` a row has ``record_type``,
     ``record_id``, ``concurrent_to`` and, of the response: ``refers_to``, ``target_uri``, ``date``, the two
     digests that it states (or else that were computed), ``source_intact`` (whether stated ones hold, null
-    if none can be checked), and the ``problem`` if there is no conversion.
+    if none can be checked), and the ``problem`` if the conversion is missing or incomplete.
 
-    Other records, and rows with null headers, give nothing. A null block counts as empty, an empty page
+    Nothing is lost silently. Whatever the reader marked with ``damage`` gets a metadata record with that as
+    its problem, and a cut-off page is converted as far as it goes. A compressed payload that would unpack
+    to more than ``max_unpacked_bytes`` has the problem ``compression_bomb``.
+
+    Other sound records, and rows with null headers, give nothing. A null block counts as empty, an empty page
     gives an empty conversion, and a long one is converted whole. A response without an id is referred to
     by its digest. A repeated response gives the same derivatives again. Other columns are ignored.
     """
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, columns=("headers", "block")):
-            responses = zip(rows["headers"].to_numpy(False), rows["block"].to_numpy(False), strict=True)
-            derived = [record for response in responses for record in _derivatives(*response)]
+            sources = zip(*(column.to_numpy(False) for column in rows.columns), strict=True)
+            derived = [record for source in sources for record in _derivatives(*source, max_unpacked_bytes)]
             yield pa.record_batch(list(zip(*derived, strict=True)), schema=_DERIVATIVE)
 
-    responses = records.where(field("WARC-Type") == "response")
-    sources = responses.select("headers", F.coalesce("block", F.lit(b"")).alias("block"))
+    is_from_reader = {"path", "damage"} <= set(records.columns)
+    sources = records.select(
+        "headers",
+        F.coalesce("block", F.lit(b"")).alias("block"),
+        *((F.col(name) if is_from_reader else F.lit(None)).cast("string").alias(name) for name in ("path", "damage")),
+    ).where((field("WARC-Type") == "response") | F.expr("headers IS NOT NULL AND damage IS NOT NULL"))
     is_metadata = F.col("record_type") == "metadata"
     return with_headers(
         map_batches(sources, derive, from_arrow_schema(_DERIVATIVE)),
@@ -83,18 +91,18 @@ def derive_archive(spark: SparkSession, archive: str, derivatives: str, compress
     write_records(derive_records(read_records(spark, archive)), derivatives, compress)
 
 
-def _derivatives(headers: str, block: bytes) -> Iterator[tuple]:
+def _derivatives(headers: str, block: bytes, path: str | None, damage: str | None, max_bytes: int) -> Iterator[tuple]:
     warc_fields, response = parse_fields(headers), parse_response(block)
     stated = {name.lower(): value for name, value in reversed(warc_fields)}
     block_digest, block_holds = _check_digest(stated.get("warc-block-digest"), block)
     payload_digest, payload_holds = _check_digest(stated.get("warc-payload-digest"), response.payload)
     intact = min((holds for holds in (block_holds, payload_holds) if holds is not None), default=None)
     try:
-        page, problem = read_page(response), None
+        page, problem = read_page(response, max_bytes) if headers else None, damage
     except ValueError as error:
-        page, problem = None, str(error)
+        page, problem = None, damage or str(error)
 
-    refers_to = stated.get("warc-record-id") or f"<urn:{_check_digest(None, headers.encode() + block)[0]}>"
+    refers_to = stated.get("warc-record-id") or f"<urn:{_check_digest(None, f'{headers or path}'.encode() + block)[0]}>"
     conversion_id = page and _derived_id("conversion", refers_to)
     target_uri, date = stated.get("warc-target-uri"), stated.get("warc-date")
     source = (refers_to, target_uri, date, block_digest, payload_digest, intact, problem)
@@ -113,7 +121,7 @@ def _derivatives(headers: str, block: bytes) -> Iterator[tuple]:
         "HTTP-Response-Metadata": http_metadata,
     }
     envelope = {"Format": "WARC", "WARC-Header-Metadata": _by_name(warc_fields), "Payload-Metadata": payload_metadata}
-    metadata = json.dumps({"Envelope": envelope}).encode()
+    metadata = json.dumps({"Envelope": envelope} | ({"Container": {"Filename": path}} if damage else {})).encode()
     yield "metadata", _derived_id("metadata", refers_to), conversion_id, metadata, *source
     if page:
         yield "conversion", conversion_id, None, page.text.encode(), *source

@@ -5,6 +5,7 @@ import re
 import zlib
 from typing import NamedTuple
 
+# A few kilobytes can unpack to more than a task holds.
 MAX_UNPACKED_BYTES = 256 << 20
 
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
@@ -59,7 +60,7 @@ def parse_response(block: bytes) -> Response:
     return Response(int(status[1]), parse_fields(head.decode("latin-1")), b"".join(body))
 
 
-def read_page(response: Response) -> Page:
+def read_page(response: Response, max_unpacked_bytes: int = MAX_UNPACKED_BYTES) -> Page:
     """The page that a response holds. The message of a ValueError says why there is none."""
     if response.status is None:
         raise ValueError("not_http")
@@ -68,7 +69,7 @@ def read_page(response: Response) -> Page:
     if not content_type.startswith(("text/", "application/xhtml")):
         raise ValueError("not_text")
     body = _join_chunks(response.payload) if "chunked" in fields.get("transfer-encoding", "") else response.payload
-    source = _decode(_unpack(body, fields.get("content-encoding") or "identity"), content_type)
+    source = _decode(_unpack(body, fields.get("content-encoding") or "identity", max_unpacked_bytes), content_type)
     return parse_html(source) if "html" in content_type else Page(source)
 
 
@@ -117,7 +118,7 @@ def _join_chunks(body: bytes) -> bytes:
     return b"".join(chunks) if chunks else body
 
 
-def _unpack(body: bytes, encoding: str) -> bytes:
+def _unpack(body: bytes, encoding: str, max_bytes: int) -> bytes:
     if encoding == "identity":
         return body
     if encoding not in ("gzip", "x-gzip", "deflate"):
@@ -126,12 +127,12 @@ def _unpack(body: bytes, encoding: str) -> bytes:
     for window_bits in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
         stream = zlib.decompressobj(window_bits)
         try:
-            unpacked = stream.decompress(body, MAX_UNPACKED_BYTES)
+            unpacked = stream.decompress(body, max_bytes)
         except zlib.error:
             continue
         if stream.eof:
             return unpacked
-        if len(unpacked) == MAX_UNPACKED_BYTES:
+        if len(unpacked) == max_bytes:
             raise ValueError("compression_bomb")
     raise ValueError("broken_encoding")
 

@@ -4,7 +4,9 @@ import base64
 import gzip
 import hashlib
 import json
+from html.parser import HTMLParser
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,6 +85,68 @@ def test_a_store_that_only_spark_can_open_is_read_too(spark, tmp_path):
     (tmp_path / "a.warc.gz").write_bytes(gzip.compress(serialised(*record(b"whole"))))
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.archives.link./crawl", tmp_path.as_uri())
     assert rows_of(read_records(spark, "viewfs://archives/crawl"), "block", "damage") == [(b"whole", None)]
+    (tmp_path / "_b.warc").write_bytes(serialised(*record(b"hidden")))
+    assert rows_of(read_records(spark, "viewfs://archives/crawl"), "damage") == [(None,), ("hidden_name",)]
+
+
+def test_only_the_markers_of_a_writer_are_passed_over(spark, tmp_path):
+    for name in ("_b.warc", ".c.warc", "_SUCCESS", ".gone.crc"):
+        (tmp_path / name).write_bytes(serialised(*record(name.encode())))
+    (tmp_path / "_temporary").mkdir()
+    assert rows_of(read_records(spark, str(tmp_path)), "block") == [(b".c.warc",), (b"_b.warc",)]
+
+
+@pytest.mark.parametrize(("member", "place"), [(1, 40), (1, -6), (0, 0), (9, 15)])
+def test_one_corrupt_gzip_member_costs_only_its_own_record(spark, tmp_path, member, place):
+    members = [bytearray(gzip.compress(serialised(*record(http(b"page %d" % n), f"<{n}>")))) for n in range(10)]
+    members[member][place] ^= 0xFF
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    derived = derive_records(read_records(spark, str(tmp_path)))
+    converted = rows_of(derived.where("record_type = 'conversion'"), "block", "problem")
+    assert converted == [(b"page %d" % n, None) for n in range(10) if n != member]
+    ((problem, document),) = rows_of(derived.where("problem IS NOT NULL"), "problem", "block")
+    assert problem == "broken_gzip" and json.loads(document)["Container"]["Filename"].endswith("a.warc.gz")
+
+
+def test_cut_off_overlong_and_overpacked_pages_say_so(spark, tmp_path):
+    packed = serialised(*record(http(gzip.compress(b"x" * 2000), "Content-Encoding: gzip"), "<a>"))
+    endless = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <b>\r\nContent-Length: 50000000000\r\n\r\n"
+    (tmp_path / "a.warc").write_bytes(packed + endless + serialised(*record(http(b"half a page"), "<c>"))[:-9])
+    derived = derive_records(read_records(spark, str(tmp_path)), max_unpacked_bytes=1000)
+    assert rows_of(derived, "refers_to", "record_type", "problem") == [
+        ("<a>", "metadata", "compression_bomb"),
+        ("<b>", "metadata", "too_long"),
+        ("<c>", "conversion", "cut_off"),
+        ("<c>", "metadata", "cut_off"),
+    ]
+
+
+class VisibleText(HTMLParser):
+    """The standard library's reading of a page: its characters outside scripts and styles, and its anchors."""
+
+    def __init__(self, source):
+        super().__init__()
+        self.characters, self.anchors = "", []
+        self.feed(source)
+        self.close()
+
+    def handle_starttag(self, tag, attributes):
+        self.anchors += [url for name, url in attributes if (tag, name) == ("a", "href") and url]
+
+    def handle_data(self, text):
+        if self.cdata_elem not in ("script", "style"):
+            self.characters += "".join(text.split())
+
+
+def test_all_pages_read_as_an_independent_parser_reads_them(spark, data_root):
+    pages = pq.read_table(data_root / "sf0.01" / "pages.parquet")["html"].to_pylist()
+    responses = [record(http(page.encode(), "Content-Type: text/html; charset=utf-8")) for page in pages]
+    numbered = [(headers.replace("<urn:x:1>", f"{n:06d}"), block) for n, (headers, block) in enumerate(responses)]
+    derived = rows_of(derive_records(records(spark, numbered)), "refers_to", "record_type", "block")
+    for page, (*_, text), (*_, document) in zip(map(VisibleText, pages), derived[::2], derived[1::2], strict=True):
+        found = json.loads(document)["Envelope"]["Payload-Metadata"]["HTTP-Response-Metadata"]["HTML-Metadata"]
+        assert "".join(text.decode().split()) == page.characters
+        assert [link["url"] for link in found["Links"] if link["path"] == "A@/href"] == page.anchors
 
 
 def test_derivatives_are_linked_and_keep_the_fields_and_digests_of_their_source(spark, tmp_path):
