@@ -21,9 +21,9 @@ from pulseloom.runtime import materialize
 
 BLOCK_BYTES = 4096
 
-# ``variant`` only keeps apart different texts that were given the same id.
+# ``variant``, the SHA-256 of a text, only keeps apart different texts that were given the same id.
 _PLACE = ("doc_id", "variant", "position")
-_NODE = "doc_id long, variant long, n_blocks long, position long"
+_NODE = "doc_id long, variant binary, n_blocks long, position long"
 
 # Contents are sorted within shelves. A hash picks the shelf, but never decides what is equal.
 _SHELVES = 1 << 20
@@ -38,14 +38,14 @@ def normalised(text: Column | str) -> Column:
 def identify_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``doc_id`` and an integer ``identity`` that documents share exactly if their normalised texts are equal.
 
-    Identities depend only on the set of texts, not on ids, order or partitioning.
+    Identities depend only on the set of texts, not on ids, order or partitioning. ``variant`` is the text's SHA-256.
     """
     levels = [materialize(_name_contents(_cut_blocks(docs, block_bytes)))]
     most_blocks = levels[0].agg(F.max("n_blocks")).first()[0] or 1
     while 1 << (len(levels) - 1) < most_blocks:
         levels.append(materialize(_name_contents(_pair_up(levels[-1].where("n_blocks > 1")))))
     roots = (
-        named.where("n_blocks = 1").select("doc_id", (F.col("name") * _MAX_LEVELS + level).alias("identity"))
+        named.where("n_blocks = 1").select("doc_id", "variant", (F.col("name") * _MAX_LEVELS + level).alias("identity"))
         for level, named in enumerate(levels)
     )
     return union_all(roots).distinct()
@@ -54,14 +54,21 @@ def identify_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame
 def find_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per document: ``doc_id``, ``keep_id`` (the least id with an equal text), ``group_size`` and ``kept``.
 
+    ``text_sha256``, of the normalised text, lets other corpora be matched against this one; it decides nothing.
+
     Null and empty texts are equal to each other, but not to a space. Texts of any length are compared
     whole. Repeated rows count once, an id with different texts gets a row for each, rows without an id
-    are left out, and an empty table gives no rows.
+    are left out, other columns are ignored whatever their names, and an empty table gives no rows.
     """
     identities = materialize(identify_texts(docs, block_bytes))
     totals = {"keep_id": (F.min, "doc_id"), "group_size": (F.sum, F.lit(1))}
-    groups = with_group_totals(identities, ["identity"], totals, spread_by=["doc_id"])
-    return groups.select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"))
+    return with_group_totals(identities, ["identity"], totals, spread_by=["doc_id"]).select(
+        "doc_id",
+        "keep_id",
+        "group_size",
+        (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        F.lower(F.hex("variant")).alias("text_sha256"),
+    )
 
 
 def drop_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -81,7 +88,7 @@ def _cut_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
         F.sequence(F.lit(0), n_blocks.cast("int") - 1), lambda n: F.substring("data", n * block_bytes + 1, block_bytes)
     )
     cut = texts.select(
-        "doc_id", F.xxhash64("data").alias("variant"), n_blocks.alias("n_blocks"), blocks.alias("blocks")
+        "doc_id", F.unhex(F.sha2("data", 256)).alias("variant"), n_blocks.alias("n_blocks"), blocks.alias("blocks")
     )
     nodes = cut.select("doc_id", "variant", "n_blocks", F.posexplode_outer("blocks").alias("position", "content"))
     return nodes.withColumn("position", F.col("position").cast("long"))
@@ -105,7 +112,7 @@ def _name_contents(nodes: DataFrame) -> DataFrame:
     run again choose the same delegates.
     """
     in_order = nodes.sortWithinPartitions("content", *_PLACE)
-    delegate = "delegate struct<doc_id: long, variant: long, position: long>"
+    delegate = "delegate struct<doc_id: long, variant: binary, position: long>"
     thinned = map_batches(in_order, _choose_delegates, f"{_NODE}, content binary, {delegate}")
     routing = F.when(F.col("content").isNull(), F.xxhash64(*_PLACE)).otherwise(F.xxhash64("content"))
     rank = F.dense_rank().over(Window.partitionBy("shelf").orderBy(F.asc_nulls_last("content")))

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseloom.llm.corpus import identified_texts, read_corpus_table
-from pulseloom.llm.exact_duplicates import find_exact_duplicates, normalised
+from pulseloom.llm.corpus import read_corpus_table
+from pulseloom.llm.exact_duplicates import find_exact_duplicates
 from pulseloom.llm.filter_audit import audit_filters, standard_filters
 from pulseloom.llm.labelled import in_fold
 from pulseloom.llm.mixing import cycling_weights, mix_sources
@@ -74,9 +74,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the copy that stays, the size of its group, and a digest of its normalised text."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    digests = identified_texts(docs).select("doc_id", F.sha2(normalised("text"), 256).alias("text_sha256"))
-    return find_exact_duplicates(docs).join(digests.distinct(), "doc_id")
+    return find_exact_duplicates(read_corpus_table(spark, data_dir, "documents"))
 
 
 def top_matches(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:

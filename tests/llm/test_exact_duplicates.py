@@ -1,5 +1,6 @@
 """Block naming against comparing whole texts."""
 
+import hashlib
 import re
 from collections import defaultdict
 from random import Random
@@ -15,7 +16,11 @@ def compare_whole(rows):
     for doc_id, text in rows:
         if doc_id is not None:
             groups[re.sub(r"[\x20\x09-\x0D]+", " ", text or "")].add(doc_id)
-    return sorted((each, min(ids), len(ids), each == min(ids)) for ids in groups.values() for each in ids)
+    return sorted(
+        (each, min(ids), len(ids), each == min(ids), hashlib.sha256(text.encode()).hexdigest())
+        for text, ids in groups.items()
+        for each in ids
+    )
 
 
 def test_groups_are_those_of_equal_texts_even_if_all_hashes_collide(spark, monkeypatch):
