@@ -64,7 +64,8 @@ def mix_sources(
     Returns ``doc_id``, ``size`` (words), ``source_size``, ``target``, ``taken`` (words, repeats counted),
     ``source`` and ``copies``, one row per input row. Null is a source like any other. A null or empty
     text has size 0, and a source without words is not taken. Rows that share an id, or have none, share
-    a ticket, so they are taken together like one document. An empty table gives no rows.
+    a ticket, so they are taken together like one document. A long text is counted and taken whole. Other
+    columns are ignored whatever their names, and an empty table gives no rows.
     """
     sized = _sized_tickets(docs, seed)
     quotas = _find_quotas(sized, weights, share, max_repeats)

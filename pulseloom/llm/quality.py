@@ -45,6 +45,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, voting: Voting = Voting())
     Every row gives one row, also if it is repeated or has no id. Null and empty texts are scored as one
     empty word, and long texts whole. Neighbours that tie for the last place all vote. A text that is
     like none gets the sample's share of 1s, and every text gets 0.5 if no labelled document is found.
+    Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     return _with_scores(texts_of(docs), sample_labelled(docs, labels, voting.sample), voting)
 

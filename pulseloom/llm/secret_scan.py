@@ -84,7 +84,8 @@ def scan_secrets(
     allow-list never suppresses what a rule finds.
 
     Every row gives one row, also if it is repeated or has no id. Null and empty texts have no findings,
-    and long texts and long candidates are scanned whole.
+    and long texts and long candidates are scanned whole. Other columns are ignored whatever their names,
+    and an empty table gives no rows.
     """
     text = F.col("text")
     found = [_rule_findings(text, rule, priority) for priority, rule in enumerate(rules)]

@@ -40,7 +40,8 @@ def count_prefix_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> D
 
     No begin or end token is counted, and a special token's string in a text counts as that token.
     Every row gives one row, also if it is repeated or has no id. A null or empty text has an empty
-    table, and a long one a table of four bytes per character.
+    table, and a long one a table of four bytes per character. Other columns are ignored whatever their
+    names, and no documents give no rows.
     """
     definition = read_tokenizer(tokenizer_path)
 

@@ -36,7 +36,7 @@ def score_toxicity(
     ``labels`` has a ``label`` of 1 or 0 for some documents. A score depends only on the text, and a long
     text is scored whole. Every row gives one row, also if it is repeated or has no id. Null and empty
     texts score as an unknown word, and null is a language like any other. Without labelled documents
-    every score is 0.5. An empty table gives no rows.
+    every score is 0.5. Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     fitting_labels = labels.where(F.pmod(F.xxhash64(F.lit("reserve"), "doc_id"), _RESERVED_ONE_IN) > 0)

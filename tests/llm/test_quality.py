@@ -3,10 +3,11 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pulseloom.llm.labelled import SampleBound, sample_labelled
-from pulseloom.llm.quality import drop_low_quality, latent_vectors, score_quality, vote
+from pulseloom.llm.quality import drop_low_quality, latent_vectors, score_quality, term_weights, vote
 from tests.building import rows_of
 from tests.llm.texts import documents, graded_texts, labels, prose
 
@@ -22,6 +23,20 @@ def test_votes_equal_those_of_sorted_neighbours_with_ties_included():
     assert vote(vectors, examples, marks, 3) == pytest.approx(expected)
 
 
+def test_the_scores_from_spark_are_the_votes_of_a_plain_decomposition(spark):
+    _, texts, _ = zip(*graded_texts(150), strict=True)
+    marks, weights = np.random.default_rng(2).integers(0, 2, 100), term_weights(pa.array(texts)).astype(float)
+    known = labels(spark, enumerate(marks.tolist()))
+    latent = latent_vectors(weights, np.linalg.svd(weights[:100], full_matrices=False)[2][:64].T).astype(int)
+    scored, expected = dict(rows_of(score_quality(documents(spark, enumerate(texts)), known))), {}
+    for doc_id, similarities in enumerate(latent @ latent[:100].T):
+        sixth, fifth = sorted(similarities)[-6:-4]
+        # Closer than this, the rounding of one coordinate can decide who is the last neighbour.
+        if fifth - sixth > 1e-5 * fifth:
+            expected[doc_id] = np.average(marks[similarities >= fifth], weights=similarities[similarities >= fifth])
+    assert len(expected) > 120 and {doc_id: scored[doc_id] for doc_id in expected} == pytest.approx(expected, abs=1e-3)
+
+
 def test_held_out_texts_are_judged_right_and_odd_rows_get_a_score(spark):
     graded = list(graded_texts(400))
     good_start = prose(Random(2), 300)

@@ -1,6 +1,7 @@
 """The network against a direct convolution and numeric gradients, and on held-out texts. The insults are made up."""
 
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 
 from pulseloom.llm import text_cnn
 from pulseloom.llm.text_cnn import TextCnn, Training
-from pulseloom.llm.toxicity import DEFAULT_THRESHOLD, calibrate_thresholds, score_toxicity
+from pulseloom.llm.toxicity import DEFAULT_THRESHOLD, apply_network, calibrate_thresholds, score_toxicity
 from tests.building import rows_of
 from tests.llm.texts import documents, labels, prose, words
 
@@ -31,21 +32,28 @@ def network():
     return TextCnn.fit(pa.table({"text": texts, "label": marks}), Training(min_steps=3, epochs=0))
 
 
+def convolved_alone(network, text):
+    rows, _ = network._encode(pa.array([text or ""]))
+    embedded = network.embeddings[rows].sum(axis=1)
+    responses = [network.filters @ embedded[at : at + 3].ravel() + network.biases for at in range(len(rows) - 2)]
+    return 1 / (1 + np.exp(-np.maximum(np.max(responses, axis=0), 0) @ network.head[:-1] - network.head[-1]))
+
+
 def test_scoring_in_spans_equals_convolving_each_text_alone(network, monkeypatch):
-    texts, expected = ["", "snarf", *(text for _, text, *_ in marked_texts(12))], []
-    for text in texts:
-        rows, _ = network._encode(pa.array([text]))
-        embedded = network.embeddings[rows].sum(axis=1)
-        responses = [
-            network.filters @ embedded[start : start + 3].ravel() + network.biases for start in range(len(rows) - 2)
-        ]
-        expected.append(
-            1 / (1 + np.exp(-np.maximum(np.max(responses, axis=0), 0) @ network.head[:-1] - network.head[-1]))
-        )
+    texts = ["", "snarf", *(text for _, text, *_ in marked_texts(12))]
+    expected = [convolved_alone(network, text) for text in texts]
     monkeypatch.setattr(text_cnn, "_SPAN_WORDS", 7)
     assert network.score(pa.array(texts)) == pytest.approx(expected, abs=1e-5)
 
 
+def test_the_scores_from_spark_are_those_of_the_fitted_network_window_by_window(spark):
+    marked = [*marked_texts(80), (80, None, None, 0)]
+    docs, known = documents(spark, [row[:3] for row in marked]), labels(spark, [row[::3] for row in marked[:60]])
+    with patch("pulseloom.llm.toxicity.apply_network", side_effect=apply_network) as applied:
+        scores = [score for _, score in rows_of(score_toxicity(docs, known), "doc_id", "score")]
+    assert scores == pytest.approx([convolved_alone(applied.call_args.args[1], row[1]) for row in marked], abs=1e-5)
+
+
 def test_gradients_equal_the_slopes_of_the_loss(network):
     _, texts, _, marks = zip(*marked_texts(6), strict=True)
     texts, marks = pa.array(texts), np.array(marks)
