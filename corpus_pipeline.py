@@ -2,6 +2,8 @@
 
 Each stage takes a session, the documents that its predecessor kept and the data folder. Its result is
 written to the cluster's shared folder and read again, so a lost executor repeats no finished stage.
+
+Every stage handles a long text whole, gives no rows for none, and is unaffected by the names of extra columns.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +35,10 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat rows, up to three times, so that sources weigh 1, 2, 3, 1, ... with the null source last."""
+    """Drop or repeat rows, up to three times, so that sources weigh 1, 2, 3, 1, ... with the null source last.
+
+    A null text weighs nothing, and rows that share an id are taken or dropped together.
+    """
     return resample_sources(docs, cycling_weights())
 
 
