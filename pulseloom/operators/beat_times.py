@@ -8,16 +8,16 @@ A user's files are cut into ranges of names. Each range is summarised in one row
 tell each range the state at its start, and all ranges are then repaired side by side.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from pulseloom.functions.times import DAY, nanos
 from pulseloom.operators.hot_keys import attach
+from pulseloom.operators.overflows import find_restarts
 from pulseloom.operators.series import (
     SLICE,
     across_slices,
@@ -35,9 +35,7 @@ from pulseloom.signals import RRI, SENSOR
 # Beats this far apart, or further, belong to different segments.
 MAX_BEAT_GAP = timedelta(seconds=3)
 
-_STORABLE_NS = range(-(2**63), 2**63)
-
-# Longer than that whole range. Every interval from this length on leads out of it, so they needn't be told apart.
+# Longer than the range of 64-bit times. Every interval from this length on leaves it, so they needn't be told apart.
 _ENDLESS_US = 2e16
 
 
@@ -79,12 +77,12 @@ def repair_beat_times(files: DataFrame, rule: RepairRule = PER_USER) -> DataFram
     series' first file. A beat whose corrected time wouldn't fit 64 bits starts a segment instead.
     """
     files = _sliced_files(files, rule.series)
-    if not _may_overflow(files, rule):
+    at_risk = _series_at_risk(files, rule)
+    if at_risk.isEmpty():
         return _repair(files, rule, "bigint", F.lit(False))
-    restarts = _find_restarts(materialize(_repair(files, rule, "decimal(28,0)", F.lit(False))), rule)
-    restarted = F.coalesce(F.array_contains("_restarts", F.col("pos")), F.lit(False))
-    repaired = _repair(files.join(restarts, "file_name", "left"), rule, "decimal(28,0)", restarted)
-    return repaired.withColumn("ts_ns", F.col("ts_ns").cast("long"))
+    marked = attach(files, materialize(at_risk), rule.series, spread_by=["file_name"], how="left")
+    safe, risky = (marked.where(F.col("years").isNull() == is_safe).drop("years") for is_safe in (True, False))
+    return _repair(safe, rule, "bigint", F.lit(False)).unionByName(_repair_with_restarts(materialize(risky), rule))
 
 
 def summarize_segments(repaired: DataFrame) -> DataFrame:
@@ -129,41 +127,26 @@ def _repair(files: DataFrame, rule: RepairRule, sum_type: str, restarted: Column
     return _repair_slices(beats(spread.join(starts.hint("merge"), keys)), rule)
 
 
-def _may_overflow(files: DataFrame, rule: RepairRule) -> bool:
-    """Whether some series' farthest year and all its intervals together come near the 292 years around 1970."""
+def _series_at_risk(files: DataFrame, rule: RepairRule) -> DataFrame:
+    """The series whose farthest year and intervals together come, in ``years``, near the 292 around 1970."""
 
     def add_interval(total: Column, line: Column) -> Column:
         return total + F.abs(F.substring_index(line, " ", -1).cast("double"))
 
     years = (F.abs(F.substring(edge("lines"), 1, 4).cast("int") - 1970) for edge in (F.array_min, F.array_max))
     reach = F.max(F.greatest(*years)) + F.sum(F.aggregate("lines", F.lit(0.0), add_interval)) / (365 * 86_400_000)
-    return not files.groupBy(*rule.series).agg(reach.alias("years")).where("years > 290").isEmpty()
-
+    return files.groupBy(*rule.series).agg(reach.alias("years")).where("years > 290")
 
-def _find_restarts(beats: DataFrame, rule: RepairRule) -> DataFrame:
-    """Per file, the positions of the beats that overflow, given their exact times without such restarts.
 
-    Each restart moves all later times, so the few segments that leave the range are walked beat by beat.
-    """
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ts_ns = 0
-        for batch in batches:
-            restarts = []
-            for beat in batch.to_pylist():
-                ts_ns += 1000 * int(beat["interval_us"])
-                restarts.append(beat["row"] == 1 or ts_ns not in _STORABLE_NS)
-                ts_ns = beat["raw_ts_ns"] if restarts[-1] else ts_ns
-            yield batch.select(["file_name", "pos"]).filter(restarts)
-
-    segment = [*rule.series, "segment_no"]
-    storable = F.col("ts_ns").between(_STORABLE_NS[0], _STORABLE_NS[-1])
-    overflowing = attach(beats, beats.where(~storable).select(*segment).distinct(), segment, spread_by=["file_name"])
-    row = F.row_number().over(Window.partitionBy(*segment).orderBy("file_name", "pos"))
-    in_order = overflowing.withColumn("row", row).sortWithinPartitions(*segment, "row")
-    needed = in_order.select("file_name", "pos", "row", "raw_ts_ns", "interval_us")
-    found = needed.mapInArrow(walk, "file_name string, pos int")
-    return materialize(found.groupBy("file_name").agg(F.collect_list("pos").alias("_restarts")))
+def _repair_with_restarts(files: DataFrame, rule: RepairRule) -> DataFrame:
+    """Repair in decimals: once to see where the times leave 64 bits, and again with segments that start there."""
+    exact = "decimal(28,0)"
+    unbounded = _repair(files.withColumn("slice", F.col(SLICE)), rule, exact, F.lit(False))
+    found = find_restarts(materialize(unbounded.withColumnRenamed("slice", SLICE)), [*rule.series, "segment_no"])
+    restarts = materialize(found.groupBy("file_name").agg(F.collect_list("pos").alias("_restarts")))
+    restarted = F.coalesce(F.array_contains("_restarts", F.col("pos")), F.lit(False))
+    repaired = _repair(files.join(restarts, "file_name", "left"), rule, exact, restarted)
+    return repaired.withColumn("ts_ns", F.col("ts_ns").cast("long"))
 
 
 def _anchor(starts: Column, raw_ns: Column, elapsed_us: Column) -> Column:

@@ -5,11 +5,13 @@ from random import Random
 
 import pytest
 
+from pulseloom.operators import overflows
 from pulseloom.operators.beat_times import PER_USER, STRICT_PER_SENSOR, repair_beat_times
 from pulseloom.operators.motion_times import SHIFT_NS, separate_times
 from pulseloom.operators.uploads import good_files, validate
 from pulseloom.signals import RRI
 from tests.building import DAY_NS, MS, SECOND_NS, T0, body, frame, iso, rows_of, upload
+from tests.comparing import physical_plan
 
 SAMPLES = "file_name string, pos bigint, raw_ts_ns bigint"
 
@@ -113,3 +115,21 @@ def test_an_absurd_interval_or_clock_does_not_stop_the_repair(spark):
     repaired = repair_beat_times(beat_files(spark, [("f", "u1", "a", beats)]))
     expected = [T0, T0 + SECOND_NS, T0 + 1900 * MS, -centuries, centuries, centuries + 2 * MS]
     assert rows_of(repaired, "pos", "ts_ns") == list(enumerate(expected))
+
+
+def test_chains_of_overflows_across_many_stretches_match_a_walk_beat_by_beat(spark, monkeypatch):
+    monkeypatch.setattr(overflows, "STRETCH_BEATS", 4)
+    plans, materialize = [], overflows.materialize
+    monkeypatch.setattr(overflows, "materialize", lambda rows: plans.append(physical_plan(rows)) or materialize(rows))
+    random, files, expected, ts_ns, segment = Random(3), [], [], None, 0
+    for number in range(6):
+        intervals = random.choices([800, 3 * 10**12, -5 * 10**12, 10**30], [20, 5, 2, 1], k=15)
+        beats = [(T0 + (15 * number + pos) * SECOND_NS, rr) for pos, rr in enumerate(intervals)]
+        files.append((f"f{number}", "u1", "a", beats))
+        for pos, (raw, rr) in enumerate(beats):
+            restarts = ts_ns is None or not -(2**63) <= ts_ns + rr * MS < 2**63
+            ts_ns, segment = raw if restarts else ts_ns + rr * MS, segment + restarts
+            expected.append((f"f{number}", pos, ts_ns, segment))
+    repaired = repair_beat_times(beat_files(spark, [*files, ("g", "u2", "a", [(T0, 800)])]))
+    assert rows_of(repaired, "file_name", "pos", "ts_ns", "segment_no") == [*expected, ("g", 0, T0, 1)]
+    assert segment > 4 and not any("Python" in plan or "Arrow" in plan for plan in plans)
