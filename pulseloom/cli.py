@@ -8,22 +8,25 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pulseloom.functions.times import as_utc
+from pulseloom.jobs.catalogue import build_catalogue
 from pulseloom.jobs.daily_counts import rebuild_counts
 from pulseloom.jobs.energy import rebuild_energy, update_energy
-from pulseloom.jobs.ingest import ingest_folder
-from pulseloom.jobs.logs import follow_logs, ship_logs
-from pulseloom.jobs.points import apply_writes_and_refresh, import_points
+from pulseloom.jobs.ingest import finished_runs, ingest_folder, replay_refused
+from pulseloom.jobs.logs import follow_container_logs, follow_logs
+from pulseloom.jobs.points import apply_writes_and_refresh, export_dump, import_dump, import_points
 from pulseloom.jobs.withdrawal import withdraw_users
+from pulseloom.operators.chunks import MAX_CHUNK_POINTS
+from pulseloom.operators.documents import describe_fields
 from pulseloom.operators.energy import FIVE_SECONDS, MAX_SAMPLE_GAP, ONE_MINUTE
 from pulseloom.plans.catalog import all_queries
 from pulseloom.runtime import get_session
-from pulseloom.signals import ACM, RRI
+from pulseloom.signals import ACM, RRI, Points
+from pulseloom.sources.gates import FrozenPeriod
 from pulseloom.sources.inputs import read_points, read_table, stream_points, stream_table
-from pulseloom.sources.log_files import read_container_log_lines
 from pulseloom.sources.store import LAYOUTS, Store
 from pulseloom.streaming import monitoring, points, uploads
 
@@ -34,6 +37,7 @@ STREAMS: dict[str, tuple[Callable[..., StreamingQuery], tuple[str, ...]]] = {
     "ingestion": (uploads.start_ingestion, ("uploads",)),
     "point-writes": (points.start_point_writes, ("acm_writes",)),
     "energy": (points.start_energy, (ACM.table,)),
+    "live-energy": (points.start_live_energy, (ACM.table,)),
     "daily-counts": (points.start_daily_counts, (_ALL_SIGNALS,)),
     "outlier-alerts": (points.start_outlier_alerts, (_ALL_SIGNALS,)),
     "beat-sessions": (points.start_beat_sessions, (RRI.table,)),
@@ -47,7 +51,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
     command = arguments.pop("command")
     if "store" in arguments:
-        arguments["store"] = Store(_session(), arguments["store"], arguments.pop("shards"))
+        frozen = arguments.pop("frozen", None)
+        gate = FrozenPeriod(*frozen) if frozen else None
+        arguments["store"] = Store(_session(), arguments["store"], arguments.pop("shards"), gate)
     command(**arguments)
 
 
@@ -65,10 +71,7 @@ def run_query(name: str, data: str, out: str | None, options: list[str], order:
     if order:
         names = [column.removesuffix(":desc") for column in order]
         result = result.orderBy(names, ascending=[not column.endswith(":desc") for column in order])
-    if out:
-        result.write.parquet(out)
-    else:
-        result.show(truncate=False)
+    _deliver(result, out)
 
 
 def run_import(data: str, store: Store) -> None:
@@ -78,8 +81,32 @@ def run_import(data: str, store: Store) -> None:
 
 def run_ingest(inbox: str, store: Store, success: str | None, failure: str | None) -> None:
     """Ingest the inbox's new files as one run."""
-    for signal, written in ingest_folder(inbox, store, success, failure).items():
-        print(f"{signal.name}: {written.count()} points written")
+    _print_written(ingest_folder(inbox, store, success, failure))
+
+
+def run_replay(store: Store, success: str | None, failure: str | None) -> None:
+    """Ingest the files again that were quarantined because their write failed."""
+    _print_written(replay_refused(store, success, failure))
+
+
+def show_runs(store: Store, out: str | None) -> None:
+    """Show the files, samples and points of each ingestion run, latest first."""
+    _deliver(finished_runs(store).orderBy("run_no", ascending=False), out)
+
+
+def run_catalogue(store: Store) -> None:
+    """Catalogue the store's series. From then on every write keeps the catalogue current."""
+    build_catalogue(store)
+
+
+def run_export_dump(store: Store, dump: str, max_lines: int) -> None:
+    """Write all points and energy as tagged text for the dashboards' database, and print where."""
+    print(export_dump(store, dump, max_lines))
+
+
+def run_import_dump(dump: str, store: Store) -> None:
+    """Upsert the points of a dump of tagged text."""
+    import_dump(dump, store)
 
 
 def run_writes(data: str, store: Store) -> None:
@@ -105,8 +132,18 @@ def run_daily_counts(store: Store, days: list[date] | None) -> None:
 
 
 def run_ship_logs(logs: str, host: str, data: str, store: Store) -> None:
-    """Store the new lines of a host's container logs, with details from the container list."""
-    ship_logs(read_container_log_lines(store.spark, logs, host), read_table(store.spark, data, "containers"), store)
+    """Store the new lines of a host's growing and rotating container logs, with details from the container list."""
+    follow_container_logs(logs, read_table(store.spark, data, "containers"), store, host)
+
+
+def run_archive_documents(events: str, store: Store) -> None:
+    """Store the JSON documents of a folder's new files whole, in their daily indexes."""
+    monitoring.start_document_archiving(events, store).awaitTermination()
+
+
+def show_document_fields(store: Store, out: str | None) -> None:
+    """List the fields that each index of archived documents holds."""
+    _deliver(describe_fields(store.table("shipped_documents").read()), out)
 
 
 def run_load_events(events: str, store: Store) -> None:
@@ -139,7 +176,7 @@ def run_stream(name: str, data: str, store: Store, every: timedelta | None, file
 
 def watch_inbox(inbox: str, store: Store, every: timedelta | None) -> None:
     """Ingest files as they arrive in the inbox."""
-    _repeat(every, lambda: uploads.ingest_arrivals(inbox, store))
+    uploads.start_inbox_ingestion(inbox, store, every).awaitTermination()
 
 
 def watch_logs(logs: str, host: str, events: str, store: Store, every: timedelta | None) -> None:
@@ -156,6 +193,18 @@ def _repeat(every: timedelta | None, *steps: Callable[[], None]) -> None:
         time.sleep(every.total_seconds())
 
 
+def _deliver(result: DataFrame, out: str | None) -> None:
+    if out:
+        result.write.parquet(out)
+    else:
+        result.show(truncate=False)
+
+
+def _print_written(points: Points) -> None:
+    for signal, written in points.items():
+        print(f"{signal.name}: {written.count()} points written")
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or get_session()
 
@@ -190,6 +239,9 @@ _ARGUMENTS = {
     "--inbox": {"required": True, "help": "folder of uploaded JSON files"},
     "--success": {"help": "where to archive written files"},
     "--failure": {"help": "where to quarantine failed files (default: in the store)"},
+    "--frozen": {"nargs": 2, "type": _moment, "metavar": ("START", "END"), "help": "refuse points of this period"},
+    "--dump": {"required": True, "help": "folder of points as tagged text"},
+    "--max-lines": {"type": int, "default": MAX_CHUNK_POINTS, "help": "most lines in one file"},
     "--logs": {"required": True, "help": "folder of *-json.log files"},
     "--host": {"required": True, "help": "the host that wrote the log files"},
     "--events": {"required": True, "help": "folder of shipped events, as JSON lines"},
@@ -223,12 +275,19 @@ def _parser() -> argparse.ArgumentParser:
     query = add("query", run_query, "--data", "--out", "--set", "--order-by")
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     add("import", run_import, "--data", "--store")
-    add("ingest", run_ingest, "--inbox", "--store", "--success", "--failure")
+    add("ingest", run_ingest, "--inbox", "--store", "--success", "--failure", "--frozen")
+    add("replay", run_replay, "--store", "--success", "--failure", "--frozen")
+    add("runs", show_runs, "--store", "--out")
+    add("catalogue", run_catalogue, "--store")
+    add("export-dump", run_export_dump, "--store", "--dump", "--max-lines")
+    add("import-dump", run_import_dump, "--dump", "--store")
     add("apply-writes", run_writes, "--data", "--store")
     add("energy", run_energy, "--store", "--run-time", "--threshold-5s", "--threshold-1min", "--max-gap", "--rebuild")
     add("daily-counts", run_daily_counts, "--store", "--day")
     add("ship-logs", run_ship_logs, "--logs", "--host", "--data", "--store")
     add("load-events", run_load_events, "--events", "--store")
+    add("archive-documents", run_archive_documents, "--events", "--store")
+    add("document-fields", show_document_fields, "--store", "--out")
     add("compact", run_compact, "--store").add_argument("table", choices=LAYOUTS, metavar="table")
     add("withdraw", run_withdraw, "--store", "--export").add_argument("users", nargs="+", metavar="user")
     stream = add("stream", run_stream, "--data", "--store", "--every", "--files-per-batch")

@@ -7,7 +7,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseloom.functions.times import as_utc, shifted
+from pulseloom.functions.times import MINUTE, as_utc, shifted
+from pulseloom.jobs.catalogue import note_all_energy, note_energy
 from pulseloom.operators.energy import (
     FIVE_SECONDS,
     MAX_SAMPLE_GAP,
@@ -76,14 +77,20 @@ def recompute_minutes(
     """
     minutes = materialize(minutes)
     looked_at = F.explode(F.array(shifted("minute_start", -max_gap), "minute_start"))
-    points = points_around(acm, minutes.withColumn("ts", looked_at)).where(visible)
+    points = points_around(acm, minutes.withColumn("ts", looked_at), MINUTE).where(visible)
     wanted = broadcast_if_small(minutes.select(*USER_MINUTE))
-    energy = materialize(motion_energy(points, resolutions, max_gap, wanted))
+    replace_minutes(minutes, motion_energy(points, resolutions, max_gap, wanted), store, resolutions)
+
+
+def replace_minutes(minutes: DataFrame, energy: DataFrame, store: Store, resolutions: Sequence[Resolution]) -> None:
+    """Put some buckets in the place of all that are stored for the given user-minutes."""
+    energy = materialize(energy)
     for_each(
         store.spark,
         [resolution.label for resolution in resolutions],
         lambda label: store.energy(label).replace(minutes, USER_MINUTE, energy.where(F.col("width") == label)),
     )
+    note_energy(minutes, store)
 
 
 def rebuild_energy(
@@ -96,6 +103,7 @@ def rebuild_energy(
         [resolution.label for resolution in resolutions],
         lambda label: store.energy(label).overwrite(energy.where(F.col("width") == label)),
     )
+    note_all_energy(store)
 
 
 def available_energy(spark: SparkSession, data_dir: str, acm: DataFrame | None = None) -> DataFrame:

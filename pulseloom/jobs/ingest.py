@@ -2,9 +2,10 @@
 
 Uploads are never moved or removed. The ledger says which are consumed, and it is written last,
 so a run that stops is simply done again. What is pending is settled on names alone, before any
-body is read.
+body is read. A file whose points the store won't take is quarantined, and can be replayed later.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,26 +15,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.functions.times import as_utc
-from pulseloom.operators.frames import union_all
+from pulseloom.jobs.catalogue import note_points
+from pulseloom.jobs.refusals import unit_columns, unit_of, write_sound_units
+from pulseloom.operators.chunks import MAX_CHUNK_POINTS, chunks_needed
+from pulseloom.operators.frames import keep_latest, union_all
+from pulseloom.operators.hot_keys import attach
 from pulseloom.operators.points import points_from_files
 from pulseloom.operators.rollups import points_by_day
-from pulseloom.operators.uploads import FAILED, WRITTEN, good_files, is_of, validate
-from pulseloom.runtime import broadcast_if_small, for_each, materialize
-from pulseloom.signals import RRI, SIGNALS, Points, Signal
+from pulseloom.operators.uploads import FAILED, WRITE_ERROR, WRITTEN, good_files, is_of, validate
+from pulseloom.runtime import broadcast_if_small, for_each, materialize, materialize_counting, side_by_side
+from pulseloom.signals import POINT_KEY, RRI, SIGNALS, Points, Signal
 from pulseloom.sources.inbox import list_inbox, read_bodies
+from pulseloom.sources.skipping import footprint
 from pulseloom.sources.store import Store
+from pulseloom.sources.versions import Load
+
+_RUNS = "ingestion runs"
 
 
 @dataclass(frozen=True)
 class Run:
-    """A run's validated files and their repaired points, held in the shared folder, and where the files will go."""
+    """A run's uploads, with the validated files and their repaired points held in the shared folder.
+
+    figures: what was counted while those were computed.
+    """
 
+    run_at: datetime
+    uploads: DataFrame
     files: DataFrame
     points: Points
+    figures: Counter[str]
     success: str | None
     failure: str | None
 
 
+@dataclass(frozen=True)
+class _Written:
+    """The points of one signal that were stored, and the names of its refused files if the write had to be split."""
+
+    points: DataFrame
+    refused: DataFrame | None = None
+
+
 def ingest_folder(
     inbox: str, store: Store, success: str | None = None, failure: str | None = None, run_at: datetime | None = None
 ) -> Points:
@@ -50,12 +73,17 @@ def pending_uploads(inbox: str, store: Store) -> Iterator[DataFrame]:
     """
     consumed = store.table("consumed_folders")
     listing = list_inbox(store.spark, inbox, consumed.read().where(F.col("inbox") == inbox))
-    known = _known_names(listing.files, store.table("ledger").read())
-    yield read_bodies(listing.files.join(known, "file_name", "left_anti"), inbox)
+    yield open_new_files(listing.files, inbox, store)
     if not listing.sealed.isEmpty():
         consumed.append(listing.sealed.withColumns({"inbox": F.lit(inbox), "run_at": F.current_timestamp()}))
 
 
+def open_new_files(listed: DataFrame, inbox: str, store: Store) -> DataFrame:
+    """Of an inbox's listed files, those that aren't in the ledger, with their bodies."""
+    known = _known_names(listed, store.table("ledger").read())
+    return read_bodies(listed.join(known, "file_name", "left_anti"), inbox)
+
+
 def unconsumed(uploads: DataFrame, ledger: DataFrame) -> DataFrame:
     """The rows of a table of uploads that aren't in the ledger. Only names meet the ledger."""
     if ledger.isEmpty():
@@ -84,6 +112,28 @@ def ingest(
     return store_run(prepare_run(pending, store, signals, success, failure, run_at), store)
 
 
+def replay_refused(
+    store: Store, success: str | None = None, failure: str | None = None, run_at: datetime | None = None
+) -> Points:
+    """Ingest the quarantined files that failed with a write error again, as one run, and return their points.
+
+    Invalid files stay where they are, and so do files that are refused once more. A file leaves the quarantine
+    only after the ledger has it as written, so the job can be repeated at any point.
+    """
+    quarantine = store.table("quarantine", failure)
+
+    def refused_files(is_written: bool) -> DataFrame:
+        refused = quarantine.read().where(F.col("reason") == WRITE_ERROR).select("file_name", "received_at", "body")
+        written = _known_names(refused, store.table("ledger").read().where(F.col("status") == WRITTEN))
+        return refused.join(broadcast_if_small(written), "file_name", "left_semi" if is_written else "left_anti")
+
+    points = store_run(prepare_run(refused_files(is_written=False), store, SIGNALS, success, failure, run_at), store)
+    settled = refused_files(is_written=True)
+    if not settled.isEmpty():
+        quarantine.replace(settled, ["file_name"], settled.limit(0))
+    return points
+
+
 def prepare_run(
     pending: DataFrame,
     store: Store,
@@ -96,38 +146,70 @@ def prepare_run(
     run_at = as_utc(run_at or datetime.now(UTC))
     left_for_later = is_of(*(signal for signal in SIGNALS if signal not in signals))
     files = validate(pending).where(~left_for_later.eqNullSafe(True))
-    files = hold_files(_assign_runs(files, store, run_at), keep_bodies=success is not None)
-
-    def points_of(signal: Signal) -> DataFrame:
-        return materialize(points_from_files(good_files(files, signal), signal).withColumn("written_at", F.lit(run_at)))
-
-    return Run(files, for_each(store.spark, signals, points_of), success, failure)
+    files, figures = materialize_counting(
+        _with_needed_bodies(_assign_runs(files, store, run_at), keep_all=success is not None),
+        n_files=F.count("*"),
+        n_invalid=F.count("reason"),
+        n_samples=F.sum("n_samples"),
+    )
+    held = for_each(
+        store.spark, signals, lambda signal: materialize_counting(_points(files, signal, run_at), n_offered=F.count("*"))
+    )
+    points = {signal: rows for signal, (rows, _) in held.items()}
+    return Run(run_at, pending, files, points, sum((counted for _, counted in held.values()), figures), success, failure)
 
 
 def store_run(run: Run, store: Store) -> Points:
-    """The second half: upsert the run's points, then record its files' outcomes. Returns those points."""
+    """The second half: upsert the run's points, then record its figures and its files' outcomes.
+
+    Returns the points that were stored. A run without files changes nothing.
+    """
+    if not run.figures["n_files"]:
+        return run.points
     if RRI in run.points:
         store.table("files_in_flight").overwrite(good_files(run.files, RRI))
-    for_each(store.spark, run.points, lambda signal: store.points(signal).upsert(run.points[signal]))
-    record_outcomes(run.files, store, run.success, run.failure)
+    written = for_each(store.spark, run.points, lambda signal: _write(run, signal, store))
+    points = {signal: each.points for signal, each in written.items()}
+    note_points(points, store)
+
+    files, figures = run.files, run.figures + Counter(n_accepted=run.figures["n_offered"])
+    if refused := [each.refused for each in written.values() if each.refused is not None]:
+        names, counted = materialize_counting(union_all(refused), n_refused=F.count("*"))
+        files = _with_write_errors(run, names)
+        figures = run.figures + counted + Counter(n_accepted=sum(each.count() for each in points.values()))
+
+    ledger = store.table("ledger")
+    run_no = ledger.current().loads.get(_RUNS, 0) + 1
+    side_by_side(
+        store.spark,
+        lambda: _file_away(files, store, run.success, run.failure),
+        lambda: _record_figures(run, run_no, figures, store),
+    )
+    ledger.append(files.withColumns({"processed_at": F.current_timestamp(), "run_no": F.lit(run_no)}), Load(_RUNS, run_no))
     if RRI in run.points:
         store.table("files_in_flight").clear()
-    return run.points
+    return points
 
 
-def hold_files(validated: DataFrame, keep_bodies: bool = False) -> DataFrame:
-    """Fix a run's files, so that they are parsed once. By default only failed ones keep their body."""
-    if not keep_bodies:
-        validated = validated.withColumn("body", F.when(F.col("status") == FAILED, F.col("body")))
-    return materialize(validated)
+def finished_runs(store: Store) -> DataFrame:
+    """The figures of each batch run that reached the ledger.
 
+    Of its ``n_files``, ``n_invalid`` failed validation and ``n_refused`` failed to be written. The valid ones
+    held ``n_samples`` lines, their heartbeats in ``n_rri_chunks`` chunks. These made ``n_offered`` distinct
+    points, and the store took ``n_accepted``.
+    """
+    last = store.table("ledger").current().loads.get(_RUNS, 0)
+    return store.table("ingest_runs").read().where(F.col("run_no") <= last).drop("day")
+
+
+def hold_files(validated: DataFrame) -> DataFrame:
+    """Fix a batch's files, so that they are parsed once. Only failed ones keep their body."""
+    return materialize(_with_needed_bodies(validated, keep_all=False))
 
-def record_outcomes(files: DataFrame, store: Store, success: str | None = None, failure: str | None = None) -> None:
-    """Quarantine the failed files, archive the others if asked to, then enter all in the ledger."""
-    copies = {FAILED: store.table("quarantine", failure)}
-    if success is not None:
-        copies[WRITTEN] = store.table("archive", success)
-    for_each(store.spark, copies, lambda status: copies[status].insert_new(files.where(F.col("status") == status)))
+
+def record_outcomes(files: DataFrame, store: Store) -> None:
+    """Quarantine the failed files, then enter all in the ledger."""
+    _file_away(files, store, success=None, failure=None)
     store.table("ledger").append(files.withColumn("processed_at", F.current_timestamp()))
 
 
@@ -147,20 +229,82 @@ def describe_run(before: Points, written: Points, after: Points) -> DataFrame:
     )
 
 
+def points_won(points: Points) -> DataFrame:
+    """``file_name`` and ``n_stored``, the number of the given stored points that come from that file."""
+    origins = union_all(table.select("file_name") for table in points.values())
+    return origins.groupBy("file_name").agg(F.count("*").alias("n_stored"))
+
+
 def account_for_files(store: Store, success: str, failure: str | None = None) -> DataFrame:
-    """Each ledger entry with the size of its filed copy, and the number of stored points that come from it."""
+    """Each file's latest ledger entry, the size of its filed copy, and the number of stored points that it won."""
     copies = union_all([store.table("archive", success).read(), store.table("quarantine", failure).read()])
-    sizes = copies.select("file_name", F.octet_length("body").cast("long").alias("n_bytes"))
-    origins = union_all(points.select("file_name") for points in store.read_points().values())
-    n_stored = origins.groupBy("file_name").agg(F.count("*").alias("n_stored"))
-    ledger = store.table("ledger").read()
-    return ledger.join(sizes, "file_name", "left").join(n_stored, "file_name", "left").fillna({"n_stored": 0})
+    sizes = copies.groupBy("file_name").agg(F.max(F.octet_length("body")).cast("long").alias("n_bytes"))
+    outcomes = keep_latest(store.table("ledger").read(), ["file_name"], ["run_no"]).join(sizes, "file_name", "left")
+    return outcomes.join(points_won(store.read_points()), "file_name", "left").fillna({"n_stored": 0})
+
+
+def _points(files: DataFrame, signal: Signal, run_at: datetime, key: Sequence[str] = POINT_KEY) -> DataFrame:
+    return points_from_files(good_files(files, signal), signal, key).withColumn("written_at", F.lit(run_at))
+
+
+def _write(run: Run, signal: Signal, store: Store) -> _Written:
+    """Write a signal's points at once, and only if that fails in any way, unit by unit."""
+    try:
+        store.write_points(signal, run.points[signal])
+    except Exception:
+        offered = _points(run.files, signal, run.run_at, [*POINT_KEY, *unit_columns(signal)])
+        stored, units = write_sound_units(offered, signal, store)
+        files = good_files(run.files, signal).select("file_name", unit_of(signal).alias("unit"))
+        return _Written(stored, attach(files, units, ["unit"], spread_by=["file_name"]).select("file_name"))
+    return _Written(run.points[signal])
+
+
+def _with_needed_bodies(validated: DataFrame, keep_all: bool) -> DataFrame:
+    return validated if keep_all else validated.withColumn("body", F.when(F.col("status") == FAILED, F.col("body")))
+
+
+def _with_write_errors(run: Run, names: DataFrame) -> DataFrame:
+    """The run's files, with the named ones failed. Their bodies weren't kept, so those are read again."""
+    names, files = broadcast_if_small(names), run.files.drop("lines")
+    outcome = {"status": F.lit(FAILED), "reason": F.lit(WRITE_ERROR), "n_samples": F.lit(0)}
+    bodies = run.uploads.join(names, "file_name", "left_semi").select("file_name", "body")
+    failed = files.drop("body").join(names, "file_name", "left_semi").join(bodies, "file_name", "left")
+    return materialize(files.join(names, "file_name", "left_anti").unionByName(failed.withColumns(outcome)))
+
+
+def _file_away(files: DataFrame, store: Store, success: str | None, failure: str | None) -> None:
+    """Quarantine the failed files, and archive the others if asked to.
+
+    The store first notes any place of the caller's choice, so that a withdrawal finds the copies there.
+    """
+    places = {FAILED: ("quarantine", failure)} | ({WRITTEN: ("archive", success)} if success is not None else {})
+    for name, path in places.values():
+        if path is not None:
+            store.note_place(name, path)
+    for_each(
+        store.spark, places, lambda status: store.table(*places[status]).insert_new(files.where(F.col("status") == status))
+    )
+
+
+def _record_figures(run: Run, run_no: int, figures: Counter[str], store: Store) -> None:
+    """The row counts only once the ledger has the run, so the rerun of a stopped run takes its place."""
+    runs = store.table("ingest_runs")
+    beats = good_files(run.files, RRI).groupBy("user_id").agg(F.sum("n_samples").alias("n_beats"))
+    chunks = beats.agg(F.zeroifnull(F.sum(chunks_needed(F.col("n_beats"), MAX_CHUNK_POINTS))).alias("n_rri_chunks"))
+    stamps = {"run_no": F.lit(run_no), "run_at": F.lit(run.run_at)}
+    counts = {name: F.lit(figures[name]).cast("long") for name in set(runs.columns) - {*stamps, *chunks.columns}}
+    runs.overwrite(union_all([finished_runs(store), chunks.withColumns(stamps | counts)]))
 
 
 def _known_names(files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The files' names that the ledger has. Unless the files are very many, the ledger is only scanned."""
-    names = broadcast_if_small(files.select("file_name"))
-    return materialize(ledger.select("file_name").join(names, "file_name", "left_semi"))
+    """The files' names that the ledger has.
+
+    Unless the files are very many the ledger is only scanned, and for a few its Bloom filters answer.
+    """
+    names = files.select("file_name")
+    found = footprint(names, "file_name", sized=["file_name"])
+    candidates = ledger.where(found.condition).select("file_name")
+    return materialize(candidates.join(broadcast_if_small(names, found.n_bytes), "file_name", "left_semi"))
 
 
 def _assign_runs(files: DataFrame, store: Store, run_at: datetime) -> DataFrame:

@@ -1,18 +1,20 @@
 """Store growing log files, container logs and backlogs of shipped events by day."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseloom.functions.times import as_utc
-from pulseloom.operators.container_logs import add_container_details, parse_records
-from pulseloom.operators.frames import keep_latest, union_all
+from pulseloom.operators.container_logs import add_container_details, open_records, parse_records
+from pulseloom.operators.frames import union_all
 from pulseloom.operators.log_routing import as_events, route_container_events, route_ingestion_logs
 from pulseloom.runtime import materialize
 from pulseloom.schemas import LINE_KEY
-from pulseloom.sources.log_files import BLOCK_BYTES, LOG_FILE, list_log_files, read_appended_lines
+from pulseloom.sources.log_growth import BLOCK_BYTES, LOG_FILE, Growth, read_growth
 from pulseloom.sources.store import Store
+from pulseloom.sources.table import Table
 from pulseloom.sources.versions import Load
 
 _FOLLOWER = "log files"
@@ -24,32 +26,62 @@ def follow_logs(
 ) -> None:
     """Parse and store the lines that the ingestion job's log files have gained since the last run.
 
-    A last line waits for its line feed. A file that has shrunk or begins differently has been rotated,
-    and is read from its beginning with the numbers going on. See ``list_log_files`` for the folder.
+    A last line waits for its line feed, and a log's numbers go on through its rotations. Files that were
+    rotated before their log was first seen are left out. See ``read_growth`` for the folder.
+    """
+    _follow(
+        lambda known: read_growth(folder, known, host, block_bytes, with_backlog=False),
+        lambda lines: route_ingestion_logs(as_events(lines)),
+        store.table("ingest_logs"),
+        store.table("log_progress"),
+        read_at,
+    )
+
+
+def follow_container_logs(
+    folder: str, containers: DataFrame, store: Store, host: str | None = None, block_bytes: int = BLOCK_BYTES
+) -> None:
+    """Store the lines that the containers' logs have gained since the last run, with their container's details.
+
+    A rotated file's unread tail comes before the lines of the file that took its name. Unreadable lines stay,
+    and undated ones get a partition of their own. See ``read_growth`` for the folder.
+    """
+
+    def to_events(lines: DataFrame) -> DataFrame:
+        events = materialize(open_records(lines.withColumnRenamed("message", "raw_line")))
+        return add_container_details(events, containers, spread_by=LINE_KEY)
+
+    _follow(
+        lambda known: read_growth(folder, known, host, block_bytes),
+        to_events,
+        store.table("container_logs"),
+        store.table("container_log_progress"),
+    )
+
+
+def _follow(
+    read: Callable[[DataFrame], Growth],
+    to_events: Callable[[DataFrame], DataFrame],
+    stored: Table,
+    progress: Table,
+    read_at: datetime | None = None,
+) -> None:
+    """A run that finds any log changed gets the next number; another writes nothing.
 
     How far each file was read is noted before the lines are stored, under the number of the run. It
     counts only once the lines of that run are there, so a stop loses and doubles none.
     """
-    stored, progress = store.table("ingest_logs"), store.table("log_progress")
     run_no = stored.current().loads.get(_FOLLOWER, 0) + 1
     stamps = {"run_no": F.lit(run_no), "read_at": F.lit(as_utc(read_at or datetime.now(UTC)))}
-    known = keep_latest(progress.read().where(F.col("run_no") < run_no), LOG_FILE, ["run_no"])
-
-    same_file = F.expr("n_bytes >= bytes_read AND startswith(head, known_head)")
-    files = materialize(
-        list_log_files(store.spark, folder, host)
-        .join(known.withColumnRenamed("head", "known_head"), list(LOG_FILE), "left")
-        .withColumn("bytes_read", F.when(same_file, F.col("bytes_read")))
-        .select(*LOG_FILE, "path", "n_bytes", "head", "bytes_read", "lines_read")
-        .fillna(0)
-    )
-    lines = read_appended_lines(files, folder, block_bytes)
-    reached = lines.groupBy(*LOG_FILE).agg(F.max("line_end").alias("bytes_read"), F.max("line_no").alias("lines_read"))
-    reached = materialize(reached.join(files.select(*LOG_FILE, "head"), list(LOG_FILE)))
+    finished = progress.read().where(F.col("run_no") < run_no)
+    is_latest = F.col("run_no") == F.max("run_no").over(Window.partitionBy(*LOG_FILE))
+    known = finished.withColumn("is_latest", is_latest).where("is_latest")
+
+    growth = read(known)
+    reached = materialize(growth.progress.withColumns(stamps))
     if not reached.isEmpty():
-        progress.overwrite(union_all([known, reached.withColumns(stamps)]))
-        parsed = route_ingestion_logs(as_events(lines.withColumns(stamps)))
-        stored.append(parsed.withColumns(stamps), Load(_FOLLOWER, run_no))
+        progress.overwrite(union_all([known, reached]))
+        stored.append(to_events(growth.lines.withColumns(stamps)).withColumns(stamps), Load(_FOLLOWER, run_no))
 
 
 def ship_logs(lines: DataFrame, containers: DataFrame, store: Store) -> None:

@@ -1,15 +1,19 @@
-"""Bring typed points into a store, and export them in bounded chunks."""
+"""Bring typed points into a store, and export them in bounded chunks or as a dump of text."""
+
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulseloom.jobs.catalogue import note_points
 from pulseloom.jobs.daily_counts import recount_touched
-from pulseloom.jobs.energy import recompute_minutes
+from pulseloom.jobs.energy import recompute_minutes, stored_energy
 from pulseloom.operators.chunks import MAX_CHUNK_POINTS, assign_chunks, chunks_needed
 from pulseloom.operators.energy import affected_minutes
 from pulseloom.operators.points import latest_writes
-from pulseloom.runtime import for_each, parallelism
-from pulseloom.signals import ACM, Points, Signal
+from pulseloom.runtime import for_each, materialize, parallelism
+from pulseloom.signals import ACM, SIGNALS, Points, Signal
+from pulseloom.sources.dumps import dumped_points, read_dump, write_dump
 from pulseloom.sources.files import escape_glob
 from pulseloom.sources.store import Store
 
@@ -17,13 +21,26 @@ _CHUNKS_PER_TASK = 256
 
 
 def import_points(points: Points, store: Store) -> None:
-    """Copy whole signal tables, with one row per point, into a store. The points keep their ``written_at``."""
-    for_each(store.spark, points, lambda signal: store.points(signal).upsert(points[signal]))
+    """Upsert signal tables, with one row per point, into a store. The points keep their ``written_at``."""
+    for_each(store.spark, points, lambda signal: store.write_points(signal, points[signal]))
+    note_points(points, store)
+
+
+def export_dump(store: Store, folder: str, max_lines: int = MAX_CHUNK_POINTS) -> str:
+    """Write the store's points and energy as tagged text, and return the folder that holds the files."""
+    return write_dump(store.read_points(), stored_energy(store), folder, max_lines)
+
+
+def import_dump(folder: str, store: Store) -> None:
+    """Upsert the points of a dump. Nothing is stored if a line is unreadable. Energy is left to the energy job."""
+    dump = materialize(read_dump(store.spark, folder))
+    stamp = F.lit(datetime.now(UTC))
+    import_points({signal: dumped_points(dump, signal).withColumn("written_at", stamp) for signal in SIGNALS}, store)
 
 
 def apply_writes(writes: DataFrame, store: Store, signal: Signal = ACM) -> None:
     """Upsert each point's latest write. Only the files that hold such points are rewritten."""
-    store.points(signal).upsert(latest_writes(writes))
+    import_points({signal: latest_writes(writes)}, store)
 
 
 def apply_writes_and_refresh(acm_writes: DataFrame, store: Store) -> None:

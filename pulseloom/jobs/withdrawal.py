@@ -18,25 +18,27 @@ PERSONAL_TABLES = [name for name, layout in LAYOUTS.items() if "user_id" in layo
 def withdraw_users(store: Store, users: Collection[str], export: str) -> list[str]:
     """Move the users' rows from every table of the store to the export, and return the folders to destroy.
 
+    That includes the uploads at every success and failure location that ingestion has filed them under.
     Nothing is taken out before everything is exported, and a row that the export has is not added
     again, so the job can be repeated after a stop. The library deletes no file: the returned folders
     are no longer part of any table, but hold the earlier rows until a retention tool destroys them.
     """
-    names = [name for name in PERSONAL_TABLES if store.table(name).current().number]
+    places = _personal_places(store)
 
     def is_theirs(name: str) -> Column:
         return _owner(name).isin(list(users))
 
     def export_rows(name: str) -> None:
         target, columns = exported_table(store.spark, export, name), store.table(name).columns
-        theirs = store.table(name).read().where(is_theirs(name)).select(*columns)
+        theirs = union_all(table.read() for table in places[name]).where(is_theirs(name)).select(*columns)
         missing = materialize(theirs.exceptAll(target.read().select(*columns)))
         if not missing.isEmpty():
             target.append(missing.withColumn("participant", F.concat(F.lit("id-"), F.url_encode(_owner(name)))))
 
-    for_each(store.spark, names, export_rows)
-    for_each(store.spark, names, lambda name: store.table(name).delete(is_theirs(name)))
-    return [folder for name in names for folder in store.table(name).superseded_folders()]
+    for_each(store.spark, places, export_rows)
+    names = {table: name for name, tables in places.items() for table in tables}
+    for_each(store.spark, names, lambda table: table.delete(is_theirs(names[table])))
+    return [folder for table in names for folder in table.superseded_folders()]
 
 
 def exported_table(spark: SparkSession, export: str, name: str) -> Table:
@@ -50,16 +52,21 @@ def exported_table(spark: SparkSession, export: str, name: str) -> Table:
 
 def describe_withdrawal(store: Store, export: str) -> DataFrame:
     """Per table and user: the rows that are in the store, and those in the export."""
+    places = _personal_places(store)
 
     def owners(name: str) -> DataFrame:
-        sides = {True: store.table(name), False: exported_table(store.spark, export, name)}
+        sides = dict.fromkeys(places.get(name, []), True) | {exported_table(store.spark, export, name): False}
         labels = [F.lit(name).alias("dataset"), _owner(name).alias("user_id")]
-        return union_all(table.read().select(*labels, F.lit(kept).alias("kept")) for kept, table in sides.items())
+        return union_all(table.read().select(*labels, F.lit(kept).alias("kept")) for table, kept in sides.items())
 
     rows = union_all(for_each(store.spark, PERSONAL_TABLES, owners).values())
     counts = F.count_if("kept").alias("n_kept"), F.count_if(~F.col("kept")).alias("n_exported")
     return rows.groupBy("dataset", "user_id").agg(*counts)
 
 
+def _personal_places(store: Store) -> dict[str, list[Table]]:
+    return {name: tables for name, tables in for_each(store.spark, PERSONAL_TABLES, store.everywhere).items() if tables}
+
+
 def _owner(name: str) -> Column:
     return F.col("user_id") if "user_id" in LAYOUTS[name].schema else upload_owner()

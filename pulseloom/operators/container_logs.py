@@ -20,10 +20,14 @@ FLOOD_SHARE = 0.01
 
 def parse_records(lines: DataFrame) -> DataFrame:
     """One event per line, however often it was read. An unreadable line is its own message."""
-    once = lines.select(*LINE_KEY, "raw_line").distinct()
+    return open_records(lines.select(*LINE_KEY, "raw_line").distinct())
+
+
+def open_records(lines: DataFrame) -> DataFrame:
+    """Replace each ``raw_line`` by its event."""
     record = F.col("record")
-    return with_costly_column(once, "record", parse_object(F.col("raw_line"), LOG_RECORD)).select(
-        *LINE_KEY,
+    return with_costly_column(lines, "record", parse_object(F.col("raw_line"), LOG_RECORD)).select(
+        *lines.drop("raw_line").columns,
         parent_folder(F.col("log_path")).alias("container_id"),
         record.isNotNull().alias("parse_ok"),
         try_iso_to_timestamp(record["time"]).alias("ts"),

@@ -47,6 +47,11 @@ class Resolution:
         if self.width <= timedelta(0) or MINUTE % self.width:
             raise ValueError(f"energy buckets must divide a minute, and {self.width} doesn't")
 
+    @property
+    def field(self) -> str:
+        """The name of this energy among a user's series."""
+        return f"energy_by_{self.label}"
+
 
 # The stored resolutions. Their thresholds ask for sampling faster than 40 Hz and 33 Hz.
 FIVE_SECONDS = Resolution("5s", timedelta(seconds=5), 200)
@@ -64,11 +69,20 @@ def motion_energy(
 
     Buckets are labelled by their end. ``minutes`` limits the work to some user-minutes.
     """
-    sliced = overlapping_slices(acm.where(ACM.is_complete()), look_back=max_gap, width=MINUTE)
+    sliced = minute_slices(acm, max_gap)
     if minutes is not None:
         wanted = minutes.select(F.col("minute_start").alias(SLICE), "user_id")
         sliced = sliced.join(wanted, [SLICE, "user_id"], "left_semi")
+    return energy_of_slices(sliced, resolutions, max_gap)
+
+
+def minute_slices(acm: DataFrame, look_back: timedelta) -> DataFrame:
+    """The complete points by minute, each minute with the last moments of the one before."""
+    return overlapping_slices(acm.where(ACM.is_complete()), look_back=look_back, width=MINUTE)
+
 
+def energy_of_slices(sliced: DataFrame, resolutions: Sequence[Resolution], max_gap: timedelta) -> DataFrame:
+    """``motion_energy`` of ``minute_slices`` that look back at least ``max_gap``."""
     window = in_slice(["user_id"], *SAMPLE_ORDER)
     gap_ns, *deltas = (F.col(name) - F.lag(name).over(window) for name in ("ts_ns", *ACM.fields))
     steps = sliced.withColumns({"gap_ns": gap_ns, "distance": _length(deltas)})

@@ -21,6 +21,9 @@ from pulseloom.signals import SIGNALS, Signal
 WRITTEN = "written"
 FAILED = "failed"
 
+# The reason of a valid file whose points the store didn't take.
+WRITE_ERROR = "write_error"
+
 _TAGS = "type string, user string, device_address string"
 ENVELOPE = f"{_TAGS}, data array<string>"
 

@@ -4,7 +4,7 @@ On a store with stored energy, the activity reports read that in the place of th
 """
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +13,17 @@ from pulseloom.functions.times import DAY, as_utc, midnight
 from pulseloom.jobs.energy import available_energy, rebuild_energy, recompute_minutes, stored_energy, update_energy
 from pulseloom.jobs.ingest import ingest
 from pulseloom.operators import activity, energy
+from pulseloom.operators.catalogue import listed_resume_points
 from pulseloom.operators.energy import FIVE_SECONDS, ONE_MINUTE
+from pulseloom.operators.frames import union_all
 from pulseloom.operators.points import after_writes
 from pulseloom.plans import AS_OF
+from pulseloom.runtime import scratch_path
 from pulseloom.signals import ACM
-from pulseloom.sources.inputs import read_table, stream_table
+from pulseloom.sources.bucketed import BucketedMinutes
+from pulseloom.sources.inputs import read_stored, read_table, stream_table
 from pulseloom.sources.store import Store
-from pulseloom.streaming.points import start_energy
+from pulseloom.streaming.points import start_energy, start_live_energy
 
 _BUCKET = ("user_id", "bucket_end", "n_diffs", "energy")
 
@@ -48,7 +52,10 @@ def energy_resume_point(spark: SparkSession, data_dir: str, now: datetime = AS_O
     """Where each user's stored energy ends, and how many days it is behind.
 
     A folder without stored energy is taken to have had its last run as yesterday began.
+    A store with a catalogue answers from that alone.
     """
+    if (catalogue := read_stored(spark, data_dir, "series_catalogue")) is not None:
+        return listed_resume_points(catalogue, now)
     acm = _acm(spark, data_dir)
     stored = available_energy(spark, data_dir, acm.where(F.col("written_at") < _start_of_day(now) - DAY))
     return energy.resume_points(acm, stored, now)
@@ -92,6 +99,22 @@ def stream_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.energy(FIVE_SECONDS.label).read().select(*_BUCKET)
 
 
+def stream_live_energy(spark: SparkSession, data_dir: str, live_since: datetime = AS_OF - 30 * DAY) -> DataFrame:
+    """Keep both energies current over a stream, tallying recent minutes in the state store, and return them."""
+    store, live_for = Store.scratch(spark), datetime.now(UTC) - as_utc(live_since)
+    start_live_energy(stream_table(spark, data_dir, ACM.table), store, live_for=live_for).awaitTermination()
+    return stored_energy(store)
+
+
+def energy_by_gap(spark: SparkSession, data_dir: str, gaps_ms: str = "25,100,500,2000") -> DataFrame:
+    """Each user's five-second buckets and their energy under several gap limits, to choose one that suits the sensors."""
+    gaps = {int(gap): timedelta(milliseconds=int(gap)) for gap in gaps_ms.split(",")}
+    minutes = BucketedMinutes.write(_acm(spark, data_dir), scratch_path(spark, "minutes"), look_back=max(gaps.values()))
+    tried = (minutes.energy(FIVE_SECONDS, max_gap=gap).withColumn("gap_ms", F.lit(ms)) for ms, gap in gaps.items())
+    totals = F.count("*").alias("n_buckets"), F.sum("n_diffs").alias("n_diffs"), F.sum("energy").alias("energy")
+    return union_all(tried).groupBy("user_id", "gap_ms").agg(*totals)
+
+
 def activity_bouts(spark: SparkSession, data_dir: str, active_above: float = activity.ACTIVE_ENERGY) -> DataFrame:
     """Each user's episodes of sustained movement."""
     return activity.find_bouts(available_energy(spark, data_dir), active_above)

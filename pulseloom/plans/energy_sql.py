@@ -4,25 +4,25 @@ from pulseloom.plans.common_sql import AS_OF, MERGED_ACM, UTC_TS
 from pulseloom.plans.uploads_sql import SAMPLES
 
 
-def steps(points: str) -> str:
+def steps(points: str, gap_ms: int = 500) -> str:
     """Each complete point's differences from the one before it."""
     return f"""(
         SELECT user_id, device_address, ts_ns, ts_ns - lag(ts_ns) OVER w AS gap_ns,
-            if(gap_ns < 500000000, x_acm - lag(x_acm) OVER w, NULL) AS dx,
-            if(gap_ns < 500000000, y_acm - lag(y_acm) OVER w, NULL) AS dy,
-            if(gap_ns < 500000000, z_acm - lag(z_acm) OVER w, NULL) AS dz,
+            if(gap_ns < {gap_ms}000000, x_acm - lag(x_acm) OVER w, NULL) AS dx,
+            if(gap_ns < {gap_ms}000000, y_acm - lag(y_acm) OVER w, NULL) AS dy,
+            if(gap_ns < {gap_ms}000000, z_acm - lag(z_acm) OVER w, NULL) AS dz,
             sqrt(dx * dx + dy * dy + dz * dz) AS magnitude
         FROM {points} WHERE x_acm IS NOT NULL AND y_acm IS NOT NULL AND z_acm IS NOT NULL
         WINDOW w AS (PARTITION BY user_id ORDER BY ts_ns, device_address)
     )"""
 
 
-def buckets(points: str = "acm_points", seconds: int = 5, threshold: int = 200) -> str:
+def buckets(points: str = "acm_points", seconds: int = 5, threshold: int = 200, gap_ms: int = 500) -> str:
     """The energy of the points' well-filled buckets."""
     return f"""(
         SELECT user_id, make_timestamp((ts_ns // {seconds * 10**9} + 1) * {seconds * 10**6}) AS bucket_end,
             count(magnitude) AS n_diffs, sum(magnitude ORDER BY ts_ns, device_address) AS energy
-        FROM {steps(points)} GROUP BY ALL HAVING n_diffs > {threshold}
+        FROM {steps(points, gap_ms)} GROUP BY ALL HAVING n_diffs > {threshold}
     )"""
 
 
@@ -48,6 +48,14 @@ FROM {steps("acm_points")} GROUP BY ALL
 
 INCREMENTAL_ENERGY = both_widths("acm_points")
 
+STREAM_LIVE_ENERGY = INCREMENTAL_ENERGY
+
+ENERGY_BY_GAP = " UNION ALL ".join(
+    f"""SELECT user_id, {gap_ms} AS gap_ms, count(*) AS n_buckets, sum(n_diffs)::BIGINT AS n_diffs, sum(energy) AS energy
+    FROM {buckets(gap_ms=gap_ms)} GROUP BY user_id"""
+    for gap_ms in (25, 100, 500, 2000)
+)
+
 ENERGY_RESUME_POINT = f"""
 WITH covered AS (FROM acm_points WHERE written_at < TIMESTAMPTZ '2024-01-30 00:00:00Z'),
 lasts AS (SELECT user_id, max(bucket_end) AS last_end FROM {buckets("covered")} GROUP BY ALL),

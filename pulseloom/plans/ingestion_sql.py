@@ -1,7 +1,7 @@
 """The results of ingestion in plain SQL."""
 
 from pulseloom.plans.common_sql import MERGED_ACM, POINTS
-from pulseloom.plans.energy_sql import ENERGY_1MIN, ENERGY_5S
+from pulseloom.plans.energy_sql import ENERGY_1MIN, ENERGY_5S, both_widths, buckets
 from pulseloom.plans.rollups_sql import DAILY_COUNTS
 from pulseloom.plans.uploads_sql import ENVELOPES, SAMPLES, repaired
 
@@ -83,3 +83,65 @@ owned(dataset, user_id) AS (
 SELECT dataset, user_id, count(*) FILTER (user_id NOT IN ('u1', 'U15')) AS n_kept, count(*) - n_kept AS n_exported
 FROM owned GROUP BY 1, 2
 """
+
+RECOVER_FAILED_WRITES = f"""
+WITH {SAMPLES}, {repaired("user_id")}, {UPLOADED},
+frozen AS (SELECT file_name FROM uploaded WHERE ts_ns >= 1706569200000000000 AND ts_ns < 1706572800000000000),
+runs AS (
+    SELECT file_name, 1 + bool_or(file_name IN (FROM frozen)) OVER (
+        PARTITION BY signal_type, if(signal_type = 'RrInterval', user_id, file_name))::INT AS run_no
+    FROM ledger WHERE reason IS NULL
+),
+winners AS (
+    SELECT max(file_name) FILTER (run_no = 1) AS at_first, first(file_name ORDER BY run_no DESC, file_name DESC) AS at_last
+    FROM uploaded JOIN runs USING (file_name) GROUP BY signal, user_id, device_address, ts_ns
+)
+SELECT file_name, if(run_no = 2, 'write_error', reason) AS first_reason, run_no,
+    if(run_no = 1, (SELECT count(*) FROM winners WHERE at_first = file_name), NULL) AS n_stored_first,
+    if(run_no > 0, (SELECT count(*) FROM winners WHERE at_last = file_name), NULL) AS n_stored_final
+FROM ledger LEFT JOIN runs USING (file_name)
+"""
+
+SERIES_CATALOGUE = f"""
+WITH {INGESTED},
+final_acm AS (
+    FROM (
+        SELECT user_id, device_address, ts_ns, x AS x_acm, y AS y_acm, z AS z_acm FROM ingested WHERE signal = 'acm'
+        UNION ALL BY NAME FROM acm_writes)
+    QUALIFY row_number() OVER (PARTITION BY user_id, device_address, ts_ns ORDER BY write_seq DESC NULLS LAST) = 1
+),
+side_by_side AS (
+    SELECT user_id, device_address, ts_ns, x_acm, y_acm, z_acm FROM final_acm
+    UNION ALL BY NAME
+    SELECT user_id, device_address, ts_ns, x AS x_gyro, y AS y_gyro, z AS z_gyro, rr_ms FROM ingested WHERE signal <> 'acm'
+    UNION ALL BY NAME
+    SELECT user_id, '' AS device_address, epoch_ns(bucket_end) AS ts_ns, energy AS energy_by_5s FROM {buckets("final_acm")}
+)
+SELECT user_id, device_address, field, count(*) AS n_values, min(ts_ns) AS first_ts_ns, max(ts_ns) AS last_ts_ns
+FROM side_by_side UNPIVOT (reading FOR field IN (rr_ms, x_acm, y_acm, z_acm, x_gyro, y_gyro, z_gyro, energy_by_5s))
+GROUP BY ALL
+"""
+
+
+def _tag(column: str) -> str:
+    return rf"replace(replace(regexp_replace({column}, '([\\, =])', '\\\1', 'g'), chr(10), '\n'), chr(13), '\r')"
+
+
+EXPORT_STORE_DUMP = f"""
+WITH {POINTS},
+tagged AS (
+    SELECT *, rr_ms AS "RrInterval",
+        CASE signal WHEN 'acm' THEN 'MotionAccelerometer' WHEN 'gyro' THEN 'MotionGyroscope' ELSE 'RrInterval' END
+            || ',device_address=' || {_tag("device_address")} || ',user=' || {_tag("user_id")} AS series
+    FROM points
+),
+pairs AS (
+    SELECT series, ts_ns, field, reading, NULL AS text_value
+    FROM tagged UNPIVOT (reading FOR field IN ("RrInterval", x_acm, y_acm, z_acm, x_gyro, y_gyro, z_gyro))
+    UNION ALL SELECT series, ts_ns, 'sensibility', NULL, sensibility FROM tagged WHERE sensibility IS NOT NULL
+    UNION ALL
+    SELECT 'MotionAccelerometer,user=' || {_tag("user_id")}, epoch_ns(bucket_end), 'energy_by_' || width, energy, NULL
+    FROM ({both_widths("acm_points")})
+)
+SELECT series, ts_ns, field, (count(*) OVER (PARTITION BY series, ts_ns))::INT AS n_fields, reading, text_value FROM pairs
+"""

@@ -51,7 +51,8 @@ def ship_container_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.scratch(spark)
     ship_logs(read_table(spark, data_dir, "container_log_lines"), read_table(spark, data_dir, "containers"), store)
     stage = F.try_element_at("container_labels", F.lit("stage"))
-    return store.table("container_logs").read().withColumn("stage", stage).drop("container_labels", "day")
+    events = store.table("container_logs").read().withColumn("stage", stage)
+    return events.drop("container_labels", "run_no", "file_line", "day")
 
 
 def container_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pulseloom.functions.times import MINUTE
 from pulseloom.jobs.daily_counts import COUNT_KEY, rebuild_counts, recount_touched
 from pulseloom.operators import dashboards, rollups
+from pulseloom.operators.catalogue import listed_users
 from pulseloom.operators.points import after_writes, user_range
 from pulseloom.plans import AS_OF
 from pulseloom.signals import ACM, SENSOR
-from pulseloom.sources.inputs import read_points, read_table, stream_points
+from pulseloom.sources.inputs import read_points, read_stored, read_table, stream_points
 from pulseloom.sources.store import Store
 from pulseloom.streaming.points import start_daily_counts
 
@@ -38,7 +39,12 @@ def refresh_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user known to any signal table."""
+    """Every user known to any signal table.
+
+    A store with a catalogue answers from that alone, which leaves out users whose values are all null.
+    """
+    if (catalogue := read_stored(spark, data_dir, "series_catalogue")) is not None:
+        return listed_users(catalogue)
     return rollups.known_users(read_points(spark, data_dir))
 
 

@@ -3,12 +3,13 @@
 import os
 import tempfile
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from weakref import WeakSet
 
 from pyspark import SparkConf, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -21,6 +22,8 @@ SESSION_SETTINGS = {
     # The default INT96 encoding has no statistics, so time filters could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A batch is held several times on its way to Python, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Recording the Python call site of every expression nearly doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -67,6 +70,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return held
 
 
+def materialize_counting(rows: DataFrame, **totals: Column) -> tuple[DataFrame, Counter[str]]:
+    """``materialize``, and take some counts or sums of the rows as they pass, without another job."""
+    observation = Observation()
+    held = materialize(rows.observe(observation, *(F.zeroifnull(total).alias(name) for name, total in totals.items())))
+    return held, Counter(observation.get)
+
+
 def total_bytes(columns: Sequence[str]) -> Column:
     """Aggregate some columns of simple types to an upper bound on the size of their rows."""
     return F.coalesce(F.sum(F.octet_length(F.concat_ws("", *columns)) + 24 * len(columns)), F.lit(0))

@@ -50,11 +50,15 @@ class Folder:
         """The location as Spark names it. A path without a scheme is on Spark's default file system."""
         return self._fs.makeQualified(self._new_path(self.path)).toString()
 
-    def in_arrow(self) -> tuple[FileSystem, str]:
-        """The same location for Python code in tasks."""
+    def arrow_uri(self) -> str:
+        """The location as PyArrow names it."""
         uri = self._new_path(self.qualified()).toUri()
         scheme = re.sub(r"\As3[an]\Z", "s3", uri.getScheme())
-        return FileSystem.from_uri(f"{scheme}://{uri.getAuthority() or ''}{quote(uri.getPath())}")
+        return f"{scheme}://{uri.getAuthority() or ''}{quote(uri.getPath())}"
+
+    def in_arrow(self) -> tuple[FileSystem, str]:
+        """The same location for Python code in tasks."""
+        return FileSystem.from_uri(self.arrow_uri())
 
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))

@@ -37,10 +37,7 @@ def read_inbox(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
 
 
 def list_inbox(spark: SparkSession, folder: str, skipped_folders: DataFrame | None = None) -> Listing:
-    """The files outside the arrival folders whose ``path`` is given.
-
-    Of files with one name the first by path counts.
-    """
+    """The files outside the arrival folders whose ``path`` is given."""
     inbox = RawFolder(spark, folder)
     entries = materialize(inbox.top_level())
     arrivals = entries.where("is_folder")
@@ -48,10 +45,14 @@ def list_inbox(spark: SparkSession, folder: str, skipped_folders: DataFrame | No
         arrivals = arrivals.join(skipped_folders, "path", "left_anti")
     # Seals are looked for first, so that the listing of a sealed folder can't miss a late file.
     sealed = materialize(inbox.having_subfolder(arrivals, SEAL))
+    return Listing(one_per_name(entries.where("NOT is_folder").union(inbox.files_below(arrivals))), sealed)
+
+
+def one_per_name(entries: DataFrame) -> DataFrame:
+    """Fix a listing as ``file_name``, ``path`` and ``received_at``. Of files with one name the first by path counts."""
     first = F.min(F.struct("path", F.col("modified_at").alias("received_at"))).alias("first")
-    files = entries.where("NOT is_folder").union(inbox.files_below(arrivals))
-    named = files.groupBy(F.substring_index("path", "/", -1).alias("file_name")).agg(first)
-    return Listing(materialize(named.select("file_name", "first.*")), sealed)
+    named = entries.groupBy(F.substring_index("path", "/", -1).alias("file_name")).agg(first)
+    return materialize(named.select("file_name", "first.*"))
 
 
 def read_bodies(files: DataFrame, folder: str, pattern: str = "*") -> DataFrame:

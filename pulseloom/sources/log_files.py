@@ -1,24 +1,16 @@
-"""Read hosts' log files, whole or as they grow, and the JSON lines in which shippers land their events."""
-
-import io
-from collections.abc import Iterator
+"""Read hosts' finished log files, and the JSON lines in which shippers land their events."""
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from pulseloom.operators.frames import with_costly_column
 from pulseloom.operators.ingest_logs import LOG_SUFFIX
 from pulseloom.operators.series import SLICE, with_position
-from pulseloom.runtime import materialize, parallelism
+from pulseloom.runtime import materialize
 from pulseloom.schemas import LINE_KEY, SCHEMAS
 from pulseloom.sources.files import decode_uri, escape_glob, file_stream
-from pulseloom.sources.raw_files import RawFolder, expand_rows
-
-LOG_FILE = ("host", "log_path")
-BLOCK_BYTES = 32 << 20
 
-# So much of a file's beginning is remembered, to notice when another file has taken its name.
-_HEAD_BYTES = 256
 _LOG_FILES = {"pathGlobFilter": f"*{LOG_SUFFIX}", "recursiveFileLookup": True}
 
 
@@ -37,63 +29,8 @@ def read_log_lines(spark: SparkSession, folder: str, host: str) -> DataFrame:
     return placed.withColumn("line_no", F.col("n_before") + 1).select(*LINE_KEY, "read_at", "message")
 
 
-def read_container_log_lines(spark: SparkSession, folder: str, host: str) -> DataFrame:
-    """The lines of all containers' log files below a folder, as in ``container_log_lines``."""
-    return read_log_lines(spark, folder, host).select(*LINE_KEY, F.col("message").alias("raw_line"))
-
-
-def list_log_files(spark: SparkSession, folder: str, host: str | None = None) -> DataFrame:
-    """``host``, ``log_path``, ``path``, ``n_bytes`` and ``head`` of the log files below a folder.
-
-    Without a host, the folder holds one subfolder for each, named after it.
-    """
-    logs = RawFolder(spark, folder)
-    file_system, root = logs.file_system, logs.root
-
-    def with_head(file: dict) -> Iterator[dict]:
-        with file_system.open_input_file(f"{root}/{file['path']}") as opened:
-            yield file | {"head": opened.read(_HEAD_BYTES)}
-
-    entries = materialize(logs.top_level())
-    files = entries.where("NOT is_folder").union(logs.files_below(entries.where("is_folder")))
-    wanted = files.where(F.col("path").endswith(LOG_SUFFIX)).repartition(parallelism(spark), "path")
-    parts = F.split("path", "/", 2)
-    names = (F.lit(host), F.col("path")) if host is not None else (parts[0], F.element_at(parts, -1))
-    found = expand_rows(wanted, with_head, "path string, n_bytes long, head binary")
-    return found.withColumns(dict(zip(LOG_FILE, names, strict=True)))
-
-
-def read_appended_lines(files: DataFrame, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The finished lines between each listed file's ``bytes_read`` and ``n_bytes``, numbered after its ``lines_read``.
-
-    ``line_end`` is the place after a line's line feed. Each block of a file is a task's work, and
-    holds the lines that begin in it.
-    """
-    logs = RawFolder(files.sparkSession, folder)
-    file_system, root = logs.file_system, logs.root
-
-    def lines(block: dict) -> Iterator[dict]:
-        with io.BufferedReader(file_system.open_input_file(f"{root}/{block['path']}")) as opened:
-            place = opened.seek(max(block[SLICE] - 1, block["bytes_read"]))
-            if place < block[SLICE]:
-                place += len(opened.readline())
-            while place < block[SLICE] + block_bytes:
-                line = opened.readline()
-                place += len(line)
-                if not line.endswith(b"\n") or place > block["n_bytes"]:
-                    return
-                yield block | {"line_end": place, "message": line[:-1].decode(errors="replace")}
-
-    starts = F.explode(F.sequence("bytes_read", F.col("n_bytes") - 1, F.lit(block_bytes)))
-    blocks = files.where("n_bytes > bytes_read").withColumn(SLICE, starts).drop("head")
-    spread = blocks.repartition(parallelism(files.sparkSession), "path", SLICE)
-    schema = f"host string, log_path string, lines_read long, {SLICE} long, line_end long, message string"
-    placed = with_position(materialize(expand_rows(spread, lines, schema)), LOG_FILE, ["line_end"])
-    return placed.withColumn("line_no", F.expr("lines_read + n_before + 1")).select(*LINE_KEY, "line_end", "message")
-
-
 def read_shipped_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Shipped logs and metrics, one JSON object per line, as in ``beat_events``."""
+    """Shipped logs and metrics, one JSON object per line: the columns of ``beat_events``, and the whole ``document``."""
     return _shipped_events(spark.read, folder)
 
 
@@ -102,10 +39,21 @@ def stream_shipped_events(spark: SparkSession, folder: str) -> DataFrame:
     return _shipped_events(file_stream(spark), folder)
 
 
+def stream_shipped_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``line`` that isn't blank, as the files land in a folder."""
+    return _shipped_lines(file_stream(spark), folder)
+
+
+def _shipped_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    return reader.text(escape_glob(folder)).toDF("line").where(F.col("line").rlike(r"\S"))
+
+
 def _shipped_events(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """A line that doesn't fit the schema keeps its whole text as its message."""
-    schema = f"{SCHEMAS['beat_events']}, unreadable string"
-    events = reader.options(timeZone="UTC", columnNameOfCorruptRecord="unreadable").json(escape_glob(folder), schema)
+    options = {"timeZone": "UTC", "columnNameOfCorruptRecord": "unreadable"}
+    declared = F.from_json("line", f"{SCHEMAS['beat_events']}, unreadable string", options)
+    parsed = with_costly_column(_shipped_lines(reader, folder), "event", declared)
+    events = parsed.select("event.*", F.try_parse_json("line").alias("document"))
     return events.withColumn("message", F.coalesce("unreadable", "message")).drop("unreadable")
 
 

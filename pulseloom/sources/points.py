@@ -1,5 +1,7 @@
 """Read a signal's points in part, whether they are a stored table or any other DataFrame."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 
 from pulseloom.functions.times import utc_day
@@ -9,12 +11,13 @@ from pulseloom.sources.table import Table
 PointSource = Table | DataFrame
 
 
-def points_around(source: PointSource, places: DataFrame) -> DataFrame:
+def points_around(source: PointSource, places: DataFrame, reach: timedelta | None = None) -> DataFrame:
     """At least the points that share their user and day with one of the ``(user_id, ts)`` rows.
 
     Only those days are read, and of a stored table only those users' shards. That matters once
-    there are so many users that some late upload falls on nearly every day.
+    there are so many users that some late upload falls on nearly every day. With a ``reach``, only
+    the points from a place's time to so much later are needed.
     """
     if isinstance(source, Table):
-        return source.read_around(places)
+        return source.read_around(places, reach)
     return on_days(source, [day for (day,) in places.select(utc_day("ts")).distinct().collect()])

@@ -4,11 +4,13 @@ Those list in one process, hide names that begin with a dot or an underscore, sk
 colon, and can't go on from the middle of a file. This reaches a folder through PyArrow's file systems.
 """
 
+import os
 import sys
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +20,7 @@ from pulseloom.sources.files import Folder
 
 _ENTRY = "path string, is_folder boolean, modified_at timestamp, n_bytes long"
 _BATCH_BYTES = 16 << 20
+_MOUNT_LANES = 8
 
 
 class RawFolder:
@@ -32,12 +35,12 @@ class RawFolder:
 
     def top_level(self) -> DataFrame:
         """The folder's own entries."""
-        file_system, root = self.file_system, self.root
+        file_system, root, n_lanes = self.file_system, self.root, listing_lanes(self.file_system)
 
-        def entries(_: dict) -> Iterator[dict]:
-            return (_entry(info, root) for info in file_system.get_file_info(FileSelector(root)))
+        def entries(lane: dict) -> Iterator[dict]:
+            return (_entry(info, root) for info in list_share(file_system, root, lane["id"]))
 
-        return expand_rows(self._spark.range(0, 1, numPartitions=1), entries, _ENTRY)
+        return expand_rows(self._spark.range(0, n_lanes, numPartitions=n_lanes), entries, _ENTRY)
 
     def files_below(self, folders: DataFrame) -> DataFrame:
         """The files at any depth in some of its folders."""
@@ -63,6 +66,34 @@ class RawFolder:
         return entries.select("path").repartition(parallelism(self._spark), "path")
 
 
+def listing_lanes(file_system: FileSystem) -> int:
+    """How many tasks share the listing of one folder.
+
+    On a mount, names stream by cheaply and each file's size and time cost a call, so those calls are shared out.
+    Other stores return all of it together, and only subfolders can be listed side by side.
+    """
+    return _MOUNT_LANES if isinstance(file_system, LocalFileSystem) else 1
+
+
+def list_share(file_system: FileSystem, folder: str, lane: int) -> Iterator[FileInfo]:
+    """One lane's share of a folder's own entries."""
+    if (n_lanes := listing_lanes(file_system)) == 1:
+        yield from file_system.get_file_info(FileSelector(folder))
+        return
+    with os.scandir(folder) as entries:
+        own = (entry.path for entry in entries if zlib.crc32(os.fsencode(entry.name)) % n_lanes == lane)
+        yield from (info for info in map(file_system.get_file_info, own) if info.type != FileType.NotFound)
+
+
+def subfolder_names(file_system: FileSystem, folder: str) -> set[str]:
+    """The names of a folder's own folders."""
+    if isinstance(file_system, LocalFileSystem):
+        with os.scandir(folder) as entries:
+            return {entry.name for entry in entries if entry.is_dir()}
+    entries = file_system.get_file_info(FileSelector(folder))
+    return {entry.base_name for entry in entries if entry.type == FileType.Directory}
+
+
 def expand_rows(rows: DataFrame, expand: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
     """Replace each row, which names a file or a part of one, by the rows read from there, in bounded batches."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))

@@ -3,16 +3,21 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pulseloom.runtime import for_each, scratch_path
+from pulseloom.runtime import for_each, materialize, scratch_path
 from pulseloom.schemas import LINE_KEY, LOG_LINE, SCHEMAS, SENSOR_TAGS, point_schema
 from pulseloom.signals import POINT_KEY, RRI, SENSOR, SIGNALS, Points, Signal
+from pulseloom.sources.files import Folder
+from pulseloom.sources.gates import Gate, through_gate
+from pulseloom.sources.log_growth import FILE_PROGRESS
 from pulseloom.sources.table import Layout, Table
 
 _FILE = "file_name string, received_at timestamp"
 _BATCH = "ts timestamp, data_type string, n_points bigint"
 _PARSED_LOG = f"read_at timestamp, message string, parse_ok boolean, direction string, {_BATCH}, index_name string"
+_INDEXED = "document variant, index_name string"
 
 # Where a point came from: an uploaded file of some run, or a place in the write log.
 _ORIGIN = "file_name string, run_at timestamp, write_seq bigint"
@@ -27,6 +32,10 @@ _BAD_POINTS = Layout(
     dated_by="minute_start",
     key=(*SENSOR, "signal", "minute_start"),
 )
+_LOG_PROGRESS = Layout(
+    f"{FILE_PROGRESS}, run_no int, read_at timestamp", "read_at", ("host", "log_path", "run_no", "rotation"), "month"
+)
+_SERIES = f"{SENSOR_TAGS}, field string, n_values bigint, first_ts_ns bigint, last_ts_ns bigint"
 
 # Tables are partitioned by day, so that a batch reads little beyond its own days. A few sparse ones go by month.
 LAYOUTS = {
@@ -34,10 +43,18 @@ LAYOUTS = {
     "uploads": Layout(SCHEMAS["uploads"], "received_at", ("file_name",)),
     "acm_writes": Layout(SCHEMAS["acm_writes"], "written_at", (*POINT_KEY, "write_seq")),
     "ledger": Layout(
-        f"{_FILE}, status string, reason string, n_samples bigint, run_at timestamp, processed_at timestamp",
+        f"{_FILE}, status string, reason string, n_samples bigint, run_at timestamp, processed_at timestamp, "
+        "run_no int",
         dated_by="received_at",
         key=("file_name",),
     ),
+    "ingest_runs": Layout(
+        "run_no int, run_at timestamp, n_files bigint, n_invalid bigint, n_refused bigint, n_samples bigint, "
+        "n_rri_chunks bigint, n_offered bigint, n_accepted bigint",
+        dated_by=None,
+        key=("run_no",),
+    ),
+    "filing_places": Layout("path string, table_name string", None, ("path",)),
     "quarantine": Layout(f"{_FILE}, body string, reason string", "received_at", ("file_name",)),
     "archive": Layout(f"{_FILE}, body string", "received_at", ("file_name",)),
     "files_in_flight": Layout("file_name string, run_at timestamp", "run_at", ("file_name",)),
@@ -50,6 +67,8 @@ LAYOUTS = {
     "energy_1min": _ENERGY,
     "energy_progress": Layout("user_id string, written_until timestamp", "written_until", ("user_id",), "month"),
     "daily_counts": Layout("user_id string, day date, field string, n bigint", "day", ("user_id", "day", "field")),
+    "series_hours": Layout(f"{_SERIES}, hour_start timestamp", "hour_start", (*SENSOR, "field", "hour_start")),
+    "series_catalogue": Layout(_SERIES, None, (*SENSOR, "field")),
     "bad_point_counts": _BAD_POINTS,
     "outlier_alerts": _BAD_POINTS,
     "rri_sessions": Layout(
@@ -58,20 +77,16 @@ LAYOUTS = {
         key=(*SENSOR, "start_ts"),
     ),
     "ingest_logs": Layout(f"{LOG_LINE}, {_PARSED_LOG}, run_no int", "read_at", LINE_KEY),
-    "log_progress": Layout(
-        "host string, log_path string, head binary, bytes_read bigint, lines_read bigint, "
-        "run_no int, read_at timestamp",
-        dated_by="read_at",
-        key=("host", "log_path", "run_no"),
-        period="month",
-    ),
+    "log_progress": _LOG_PROGRESS,
+    "container_log_progress": _LOG_PROGRESS,
     "confirmations": Layout(f"host string, {_BATCH}", "ts", ("host", "data_type", "n_points", "ts")),
     "unconfirmed_inputs": Layout(f"{LOG_LINE}, {_BATCH}", "ts", LINE_KEY),
-    "beat_events": Layout(f"{SCHEMAS['beat_events']}, index_name string", "ts", folder_by=("index_name",)),
+    "beat_events": Layout(f"{SCHEMAS['beat_events']}, {_INDEXED}", "ts", folder_by=("index_name",)),
+    "shipped_documents": Layout(f"ts timestamp, unreadable string, {_INDEXED}", "ts", folder_by=("index_name",)),
     "backlogs": Layout("load_no int, fingerprint string, loaded_at timestamp", "loaded_at", ("load_no",), "month"),
     "container_logs": Layout(
         f"{LOG_LINE}, container_id string, parse_ok boolean, ts timestamp, stream_name string, message string, "
-        "container_name string, image string, container_labels map<string,string>",
+        "container_name string, image string, container_labels map<string,string>, run_no int, file_line bigint",
         dated_by="ts",
         key=LINE_KEY,
     ),
@@ -92,11 +107,13 @@ class Store:
 
     ``shards`` splits every day or month by user, host or container, so that one late upload
     opens the files of a shard and not of a whole day. Keep a day's shard near a gigabyte.
+    ``gate`` is a check that the batch jobs' writes of points have to pass.
     """
 
     spark: SparkSession
     root: str
     shards: int = 1
+    gate: Gate | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
@@ -107,9 +124,28 @@ class Store:
         """The named table, in its own folder under the root unless a path is given."""
         return Table(self.spark, path or f"{self.root}/{name}", LAYOUTS[name], self.shards)
 
+    def note_place(self, name: str, path: str) -> None:
+        """Remember that a table is also kept at a path of the caller's choice."""
+        path, own = (Folder(self.spark, each.rstrip("/")).qualified() for each in (path, f"{self.root}/{name}"))
+        if path != own and path not in self._noted_places(name):
+            note = self.spark.range(1, numPartitions=1).withColumns({"path": F.lit(path), "table_name": F.lit(name)})
+            self.table("filing_places").append(note)
+
+    def everywhere(self, name: str) -> list[Table]:
+        """The named table under the root and at each noted place, as far as it has been written there."""
+        tables = (self.table(name, path) for path in [None, *self._noted_places(name)])
+        return [table for table in tables if table.current().number]
+
+    def _noted_places(self, name: str) -> list[str]:
+        return [place.path for place in self.table("filing_places").read().where(F.col("table_name") == name).collect()]
+
     def points(self, signal: Signal) -> Table:
         return self.table(signal.table)
 
+    def write_points(self, signal: Signal, points: DataFrame) -> None:
+        """Upsert points with distinct keys: all of them or, if the gate refuses any, none."""
+        self.points(signal).upsert(materialize(through_gate(points, signal, self.gate)) if self.gate else points)
+
     def read_points(self, signals: Sequence[Signal] = SIGNALS) -> Points:
         """The signal tables as they are now. Later writes don't change these DataFrames."""
         return for_each(self.spark, signals, lambda signal: self.points(signal).read())

@@ -16,11 +16,12 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampType
 
-from pulseloom.functions.times import bucket_start, is_among, utc_day
+from pulseloom.functions.times import HOUR, bucket_start, floor_div, is_among, micros, utc_day
 from pulseloom.runtime import broadcast_if_small, materialize, parallelism, total_bytes
 from pulseloom.sources.files import Folder, decode_uri, escape_glob
+from pulseloom.sources.skipping import Axis, footprint, writer_options
 from pulseloom.sources.versions import Load, Version, written_for
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -32,13 +33,13 @@ _MAX_FILE_ROWS = 2_000_000
 class Layout:
     """A table's columns and how its rows are arranged.
 
-    dated_by: the timestamp or date column that decides a row's day or month.
+    dated_by: the timestamp or date column that decides a row's day or month. Without one, all are undated.
     key: what identifies a row. Files are sorted by it, and shards hash its first column.
     folder_by: columns that get a folder level of their own inside a partition.
     """
 
     schema: str
-    dated_by: str
+    dated_by: str | None
     key: tuple[str, ...] = ()
     period: Literal["day", "month"] = "day"
     folder_by: tuple[str, ...] = ()
@@ -78,9 +79,17 @@ class Table:
         version = self.current()
         return self._scan([path for path in version.paths(version.writes) if written_for(path) > number])
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """At least the stored rows that share their partition and their key's first column with a given row."""
-        return self._around(rows, self.current())[0].drop("_file")
+    def read_around(self, rows: DataFrame, reach: timedelta | None = None) -> DataFrame:
+        """At least the stored rows that share their partition and their key's first column with a given row.
+
+        With a ``reach``, only those are needed that are dated from such a row's own time to so much later.
+        """
+        axis = None if reach is None else self._axis([self.layout.dated_by], micros(reach))
+        return self._around(rows, self.current(), axis)[0].drop("_file")
+
+    def read_matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """At least the stored rows that share their partition and some columns of the key with a given row."""
+        return self._around(rows, self.current(), self._axis(on))[0].drop("_file")
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add rows without rewriting any, unless this load was applied before."""
@@ -92,7 +101,7 @@ class Table:
         """Of rows with distinct keys, append those whose key isn't stored yet."""
         if not self.is_empty():
             rows = materialize(rows)
-            rows = rows.join(self.read_around(rows), list(self.layout.key), "left_anti")
+            rows = rows.join(self.read_matching(rows, self.layout.key), list(self.layout.key), "left_anti")
         self.append(rows)
 
     def upsert(self, rows: DataFrame) -> None:
@@ -165,7 +174,8 @@ class Table:
         return [f"{self._folder.path}/{folder}" for folder in found if version.supersedes(folder)]
 
     def _day(self) -> Column:
-        name = self.layout.dated_by
+        if (name := self.layout.dated_by) is None:
+            return F.lit(None).cast("date")
         return F.col(name) if self._schema[name].dataType == DateType() else utc_day(name)
 
     def _partition_columns(self, version: Version) -> dict[str, Column]:
@@ -186,37 +196,37 @@ class Table:
         wanted = {f"{period}={day if period == 'day' else day.replace(day=1)}" for day in days}
         return {partition for partition in version.writes if partition.split("/")[0] in wanted}
 
-    def _around(self, rows: DataFrame, version: Version, sized: Sequence[str] = ()) -> tuple[DataFrame, int | None]:
+    def _axis(self, on: Sequence[str], reach: int = 0) -> Axis | None:
+        """Of some columns, the one that follows time best: the dating one, or else such as ``ts_ns`` or ``line_no``."""
+        dated_by = self.layout.dated_by
+        ordered = [name for name in on if self._schema[name].dataType in (LongType(), TimestampType())]
+        if not ordered:
+            return None
+        is_timed = dated_by is not None and self._schema[dated_by].dataType == TimestampType()
+        span = floor_div(F.unix_micros(dated_by), micros(HOUR)) if is_timed else F.unix_date(self._day())
+        return Axis(dated_by if dated_by in ordered else ordered[0], span, reach)
+
+    def _around(
+        self, rows: DataFrame, version: Version, axis: Axis | None, sized: Sequence[str] = ()
+    ) -> tuple[DataFrame, int | None]:
         """Stored rows near the given ones, with their ``_file``, and the bytes of the given rows' ``sized`` columns.
 
-        The size is None if nothing is stored nearby. The range of the key's first column reaches the scan,
-        which then skips the other users, hosts or containers.
+        The size is None if nothing is stored nearby. Bounds on the key's first column and on the axis reach the
+        scan, which then skips the other users, hosts or containers, and the other hours.
         """
         if not version.writes:
             return self._scan([], with_files=True), None
-        columns, owner = self._partition_columns(version), F.col(self.layout.key[0])
-        found = (
-            rows.where(owner.isNotNull())
-            .withColumns(columns)
-            .groupBy(*columns)
-            .agg(total_bytes(sized).alias("n_bytes"), F.min(owner).alias("least"), F.max(owner).alias("greatest"))
-            .withColumns({name: F.col(name).cast("string") for name in columns})
-            .collect()
-        )
-        names = ("/".join(f"{name}={row[name] or _NULL_PARTITION}" for name in columns) for row in found)
+        found = footprint(rows, self.layout.key[0], self._partition_columns(version), axis, sized)
+        names = ("/".join(f"{name}={value or _NULL_PARTITION}" for name, value in each.items()) for each in found.partitions)
         paths = version.paths(version.writes.keys() & names)
-        stored = self._scan(paths, with_files=True)
-        if not paths:
-            return stored, None
-        in_range = owner.between(min(row.least for row in found), max(row.greatest for row in found))
-        return stored.where(in_range), sum(row.n_bytes for row in found)
+        return self._scan(paths, with_files=True).where(found.condition), found.n_bytes if paths else None
 
     def _collisions(self, rows: DataFrame, version: Version, on: Sequence[str]) -> tuple[list[str], DataFrame]:
         """The files with stored rows that match the given ones on some columns, and those columns, sized for a join.
 
         Most keys are new, so even for a large batch the matches are often few enough to broadcast.
         """
-        stored, n_bytes = self._around(rows, version, on)
+        stored, n_bytes = self._around(rows, version, self._axis(on), on)
         if n_bytes is None:
             return [], stored.select(*on)
         keys = broadcast_if_small(rows.select(*on), n_bytes)
@@ -282,7 +292,7 @@ class Table:
         columns = self._partition_columns(version)
         levels = [*columns, *self.layout.folder_by]
         arranged = self._arrange(self._conform(rows).withColumns(columns), levels, len(dropped))
-        writer = arranged.write.option("maxRecordsPerFile", _MAX_FILE_ROWS).partitionBy(*levels)
-        writer.parquet(f"{self._folder.path}/{write}")
+        writer = arranged.write.options(maxRecordsPerFile=_MAX_FILE_ROWS, **writer_options(self.layout.key))
+        writer.partitionBy(*levels).parquet(f"{self._folder.path}/{write}")
         written = self._folder.find(f"{write}/{self._partition_glob(version)}")
         version.following(set(dropped), [*kept, *written], load).publish(self._folder)

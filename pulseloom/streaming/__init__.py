@@ -1,6 +1,7 @@
 """Streams that keep a store's tables current.
 
-Sensors upload weeks late and some have wrong clocks, so no watermark is safe: it would drop
-real data, and without one Spark's state store grows for ever. These streams keep their state in
-the partitioned tables instead, and a batch reads only the partitions that it touches.
+Sensors upload weeks late and some have wrong clocks, so no watermark on their times is safe: it would drop
+real data, and without one Spark's state store grows for ever. These streams keep their lasting state in the
+partitioned tables instead, and a batch reads only what it touches. Live energy also uses the state store,
+for recent minutes, and falls back on the tables for all others.
 """

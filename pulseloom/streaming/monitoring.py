@@ -1,6 +1,5 @@
 """Streams over the platform's own logs and metrics."""
 
-import hashlib
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -10,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulseloom.functions.times import MINUTE, bucket_start
 from pulseloom.operators.container_metrics import SLIDING_WINDOW, cpu_readings, sliding_cpu
+from pulseloom.operators.documents import route_documents
 from pulseloom.operators.ingest_logs import (
     BATCH_KEY,
     CONFIRM_WITHIN,
@@ -23,11 +23,11 @@ from pulseloom.operators.log_routing import merge_inputs, route_container_events
 from pulseloom.operators.series import SLICE, overlapping_slices
 from pulseloom.runtime import broadcast_if_small, for_each, materialize
 from pulseloom.schemas import LINE_KEY
-from pulseloom.sources.log_files import stream_shipped_events
+from pulseloom.sources.log_files import stream_shipped_events, stream_shipped_lines
 from pulseloom.sources.store import Store
 from pulseloom.sources.table import Table
 from pulseloom.sources.versions import Load
-from pulseloom.streaming.runner import start_stream
+from pulseloom.streaming.runner import name_for_folder, start_stream
 
 
 def start_log_routing(
@@ -56,14 +56,21 @@ def start_event_loading(folder: str, store: Store, every: timedelta | None = Non
         routed = {ingest_logs: logs, container_events: route_container_events(events)}
         for_each(store.spark, routed, lambda table: table.append(routed[table], load))
 
-    name = f"events_{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
+    name = name_for_folder("events", folder)
     return start_stream(name, stream_shipped_events(store.spark, folder), store, apply_batch, every)
 
 
+def start_document_archiving(folder: str, store: Store, every: timedelta | None = None) -> StreamingQuery:
+    """Store the JSON documents of each file that lands in a folder once, whole, in their daily indexes."""
+    documents = route_documents(stream_shipped_lines(store.spark, folder))
+    archive = store.table("shipped_documents")
+    return start_stream(name_for_folder("documents", folder), documents, store, archive.append, every)
+
+
 def _without_repeats(logs: DataFrame, stored: Table) -> DataFrame:
     """Drop the file lines that were read before, in this batch or an earlier one."""
     from_file = F.col("log_path").isNotNull()
-    new_lines = logs.where(from_file).distinct().join(stored.read_around(logs), list(LINE_KEY), "left_anti")
+    new_lines = logs.where(from_file).distinct().join(stored.read_matching(logs, LINE_KEY), list(LINE_KEY), "left_anti")
     return new_lines.unionByName(logs.where(~from_file))
 
 

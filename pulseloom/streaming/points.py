@@ -1,24 +1,35 @@
 """Keep points, energy, counts, alerts and sessions current while points arrive in any order."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulseloom.functions.times import DAY, shifted, utc_day
+from pulseloom.functions.times import DAY, is_among, shifted, utc_day
+from pulseloom.jobs.catalogue import note_points
 from pulseloom.jobs.daily_counts import COUNT_KEY
-from pulseloom.jobs.energy import recompute_minutes
+from pulseloom.jobs.energy import recompute_minutes, replace_minutes
+from pulseloom.jobs.points import import_points
 from pulseloom.operators.beat_sessions import find_beat_sessions, join_sessions
 from pulseloom.operators.beat_times import MAX_BEAT_GAP
-from pulseloom.operators.energy import FIVE_SECONDS, MAX_SAMPLE_GAP, Resolution, affected_minutes
+from pulseloom.operators.energy import (
+    FIVE_SECONDS,
+    MAX_SAMPLE_GAP,
+    RESOLUTIONS,
+    USER_MINUTE,
+    Resolution,
+    affected_minutes,
+)
 from pulseloom.operators.frames import union_all
+from pulseloom.operators.live_energy import LIVE_FOR, tallied_energy, tally_minutes
 from pulseloom.operators.outliers import ALERT_BAD_POINTS, ALERT_KEY, add_up_tallies, bad_point_tallies
 from pulseloom.operators.points import latest_writes
 from pulseloom.operators.rollups import count_fields_by_day
 from pulseloom.runtime import materialize
 from pulseloom.signals import ACM, SENSOR, Points, Signal
+from pulseloom.sources.files import Folder
 from pulseloom.sources.store import Store
 from pulseloom.sources.table import Table
 from pulseloom.sources.versions import Load
@@ -32,6 +43,7 @@ def start_point_writes(
 
     def apply_batch(batch: DataFrame, load: Load) -> None:
         store.points(signal).merge(batch, latest_writes, load)
+        note_points({signal: batch}, store)
 
     return start_stream(f"{signal.name}_writes", writes, store, apply_batch, every)
 
@@ -50,12 +62,55 @@ def start_energy(
     points = store.points(ACM)
 
     def apply_batch(batch: DataFrame, _: Load) -> None:
-        points.upsert(batch)
+        import_points({ACM: batch}, store)
         recompute_minutes(affected_minutes(batch, max_gap), points, store, resolutions, max_gap)
 
     return start_stream("energy", acm, store, apply_batch, every)
 
 
+def start_live_energy(
+    acm: DataFrame,
+    store: Store,
+    every: timedelta | None = None,
+    resolutions: Sequence[Resolution] = RESOLUTIONS,
+    max_gap: timedelta = MAX_SAMPLE_GAP,
+    live_for: timedelta = LIVE_FOR,
+) -> StreamingQuery:
+    """``start_energy`` for sensors that deliver as they record: points in order cost no reading of stored ones.
+
+    Their minutes are tallied in the state store. Only minutes that get a late or rewritten point, that are older
+    than ``live_for``, or whose day had points before the stream first started, are recomputed from the table.
+    From that start on, the stream must be the only writer of the store's accelerometer points.
+    """
+    earlier_days = _days_before_first_start("live_energy", store)
+    on_earlier_day = [is_among(utc_day(shifted("minute_start", -back)), earlier_days) for back in (0 * DAY, max_gap)]
+    tallies = tally_minutes(acm, max_gap, live_for, untouched=~F.greatest(*on_earlier_day))
+
+    def apply_batch(batch: DataFrame, _: Load) -> None:
+        batch = materialize(batch)
+        points = batch.where("n_diffs IS NULL").select(*acm.columns)
+        if points.isEmpty():
+            return
+        import_points({ACM: points}, store)
+        tallied = batch.where("n_diffs IS NOT NULL").select(*tallies.columns)
+        if not tallied.isEmpty():
+            replace_minutes(tallied, tallied_energy(tallied, resolutions), store, resolutions)
+        stale = materialize(affected_minutes(points, max_gap).join(tallied, list(USER_MINUTE), "left_anti"))
+        if not stale.isEmpty():
+            recompute_minutes(stale, store.points(ACM), store, resolutions, max_gap)
+
+    return start_stream("live_energy", union_all([acm, tallies]), store, apply_batch, every)
+
+
+def _days_before_first_start(stream_name: str, store: Store) -> list[date]:
+    """The days that had accelerometer points when a stream first started. They are kept with its checkpoint."""
+    checkpoint, name = Folder(store.spark, store.checkpoint(stream_name)), "earlier_days"
+    if not checkpoint.has(name):
+        days = store.points(ACM).read().select("day").distinct().collect()
+        checkpoint.publish_text(name, "\n".join(day.isoformat() for (day,) in days))
+    return [date.fromisoformat(day) for day in checkpoint.read_text(name).split()]
+
+
 def start_daily_counts(points: Points, store: Store, every: timedelta | None = None) -> StreamingQuery:
     """Add each batch's counts to the stored rollup, exactly once. Each point must arrive once."""
     fields = [field for signal in points for field in signal.fields]

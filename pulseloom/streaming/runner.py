@@ -1,5 +1,6 @@
 """Start a stream whose batches are applied to a store."""
 
+import hashlib
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -29,3 +30,8 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
+
+
+def name_for_folder(kind: str, folder: str) -> str:
+    """A stream's name, and so its checkpoint, where one store can be fed from several folders."""
+    return f"{kind}_{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"

@@ -7,16 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulseloom.jobs.ingest import hold_files, pending_uploads, record_outcomes, unconsumed
+from pulseloom.jobs.catalogue import note_points
+from pulseloom.jobs.ingest import hold_files, open_new_files, record_outcomes, unconsumed
 from pulseloom.operators.frames import keep_latest, recency, union_all
 from pulseloom.operators.hot_keys import look_up
 from pulseloom.operators.points import BEAT_SERIES, UPLOAD_ORDER, points_from_files
 from pulseloom.operators.uploads import good_files, run_hour, validate
 from pulseloom.runtime import for_each, materialize
 from pulseloom.signals import POINT_KEY, RRI, SIGNALS, Signal
+from pulseloom.sources.inbox import one_per_name
+from pulseloom.sources.inbox_source import stream_inbox
 from pulseloom.sources.store import Store
 from pulseloom.sources.versions import Load
-from pulseloom.streaming.runner import start_stream
+from pulseloom.streaming.runner import name_for_folder, start_stream
 
 _KEY_IN_RUN = [*POINT_KEY, "run_at"]
 
@@ -34,13 +37,13 @@ def start_ingestion(uploads: DataFrame, store: Store, every: timedelta | None =
     return start_stream("ingestion", uploads, store, apply_batch, every)
 
 
-def ingest_arrivals(inbox: str, store: Store) -> None:
-    """Consume a folder's new files as one batch of the stream would.
+def start_inbox_ingestion(inbox: str, store: Store, every: timedelta | None = None) -> StreamingQuery:
+    """Consume each file that lands in a folder once, whatever its name, size or age, as ``start_ingestion`` would."""
 
-    Spark's file stream passes over empty files and some names, so a live inbox is polled with this.
-    """
-    with pending_uploads(inbox, store) as pending:
-        _ingest_by_hour(pending, store)
+    def apply_batch(listed: DataFrame, _: Load) -> None:
+        _ingest_by_hour(open_new_files(one_per_name(listed), inbox, store), store)
+
+    return start_stream(name_for_folder("inbox", inbox), stream_inbox(store.spark, inbox), store, apply_batch, every)
 
 
 def _ingest_by_hour(pending: DataFrame, store: Store) -> None:
@@ -49,21 +52,22 @@ def _ingest_by_hour(pending: DataFrame, store: Store) -> None:
         return
     now = datetime.now(UTC)
 
-    def store_points(signal: Signal) -> None:
+    def store_points(signal: Signal) -> DataFrame:
         if signal == RRI:
-            _revise_beats(good_files(files, RRI), store, now)
-            return
+            return _revise_beats(good_files(files, RRI), store, now)
         points = points_from_files(good_files(files, signal), signal).withColumn("written_at", F.lit(now))
         store.points(signal).merge(points, partial(keep_latest, key=POINT_KEY, order=UPLOAD_ORDER))
+        return points
 
-    for_each(store.spark, SIGNALS, store_points)
+    note_points(for_each(store.spark, SIGNALS, store_points), store)
     record_outcomes(files, store)
 
 
-def _revise_beats(arrived: DataFrame, store: Store, now: datetime) -> None:
+def _revise_beats(arrived: DataFrame, store: Store, now: datetime) -> DataFrame:
     """Repair each user's run again with all its files so far, and withdraw its earlier beats.
 
     A file that joins a run can move the times and change the sensor of beats already stored.
+    Returns the beats that were withdrawn or put in.
     """
     kept_files = store.table("rri_files")
     joined_runs = arrived.select(*BEAT_SERIES).distinct()
@@ -73,6 +77,7 @@ def _revise_beats(arrived: DataFrame, store: Store, now: datetime) -> None:
     withdrawn = fresh.limit(0) if earlier.isEmpty() else materialize(points_from_files(earlier, RRI, _KEY_IN_RUN))
     _exchange_beats(withdrawn, fresh.withColumn("written_at", F.lit(now)), store)
     kept_files.insert_new(arrived)
+    return union_all([withdrawn, fresh])
 
 
 def _exchange_beats(withdrawn: DataFrame, fresh: DataFrame, store: Store) -> None:
@@ -84,7 +89,8 @@ def _exchange_beats(withdrawn: DataFrame, fresh: DataFrame, store: Store) -> Non
     beats, spares = store.points(RRI), store.table("rri_overwritten")
     key = list(POINT_KEY)
     places = union_all([withdrawn, fresh]).select(*key, "ts")
-    stored = union_all([beats.read_around(places), spares.read_around(places).withColumn("spare", F.lit(True))])
+    kept_back = spares.read_matching(places, key).withColumn("spare", F.lit(True))
+    stored = union_all([beats.read_matching(places, key), kept_back])
     rivals = stored.join(places, key, "left_semi").join(withdrawn, _KEY_IN_RUN, "left_anti")
     ranked = materialize(union_all([rivals, fresh]).withColumn("wins", recency(key, UPLOAD_ORDER) == 1))
     spares.replace(places, key, ranked.where("spare OR NOT wins").dropDuplicates(_KEY_IN_RUN))

@@ -12,7 +12,7 @@ from pulseloom.plans.uploads import scan_envelopes
 from pulseloom.sources.inbox import list_inbox, read_bodies, read_inbox
 from pulseloom.sources.log_files import read_log_lines, read_shipped_events
 from pulseloom.streaming.monitoring import start_event_loading
-from pulseloom.streaming.uploads import ingest_arrivals
+from pulseloom.streaming.uploads import start_inbox_ingestion
 from tests.building import MIDNIGHT, rows_of, settings
 from tests.stopping import stopped_after, stopped_before
 
@@ -44,7 +44,7 @@ def test_a_watched_inbox_accounts_for_old_empty_and_binary_files(store, tmp_path
     for name, content, age in [("_recent", b"\xff\x00", 0), ("months old", b"", 90 * 86_400)]:
         (inbox / name).write_bytes(content)
         os.utime(inbox / name, (time.time() - age,) * 2)
-        ingest_arrivals(str(inbox), store)
+        start_inbox_ingestion(str(inbox), store).awaitTermination()
     outcomes = rows_of(store.table("ledger").read(), "file_name", "reason")
     assert outcomes == [("_recent", "open_error"), ("months old", "open_error")]
     assert rows_of(store.table("quarantine").read().selectExpr("binary(body) AS bytes")) == [(b"",), (b"\xff\x00",)]

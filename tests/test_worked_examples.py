@@ -369,3 +369,53 @@ def test_files_are_routed_by_their_stated_type(run):
         ("RrInterval", "rri_points", None, 2, 2),
         ("rrInterval", "quarantine", "unknown_type", 1, 0),
     ]
+
+
+def test_pause_rates_pass_over_nulls_and_memory_keeps_them(run):
+    counters = [{"pause_total_ns": 100, "heap_alloc": 9, "heap_in_use": 7}, {"sys": 5}, {"pause_total_ns": 500}]
+    counters += [{"pause_total_ns": 0, "heap_in_use": 1}]
+    stats = [{"host": "h", "ts": MIDNIGHT + 10 * n * SECOND} | values for n, values in enumerate(counters)]
+    assert run("gc_pause_rate", runtime_stats=stats) == [("h", stats[2]["ts"], 20), ("h", stats[3]["ts"], -50)]
+    assert run("runtime_memory", runtime_stats=stats) == [
+        ("h", MIDNIGHT, 9, None, -2, None, None),
+        ("h", stats[1]["ts"], None, None, None, None, 5),
+    ]
+
+
+def test_users_and_their_files_compare_exactly(run):
+    tables = {"rri_points": beats((0, None), user="U1"), "gyro_points": [point(GYRO, T0, 0, 0, 0)]}
+    assert run("distinct_users", acm_points=shaking(0, 1), **tables) == [("U1",), ("u1",)]
+    names = ["u1_RrInterval_2", "u10_RrInterval_1", "u1_RrInterval_10", "u1_rrinterval_1", "RrInterval"]
+    assert run("files_by_user", uploads=[upload(name, "") for name in names]) == [
+        ("RrInterval", 1, ["RrInterval"]),
+        ("u1", 2, ["u1_RrInterval_10", "u1_RrInterval_2"]),
+        ("u10", 1, ["u10_RrInterval_1"]),
+    ]
+
+
+def test_values_on_a_limit_and_nulls_are_no_outliers(run):
+    points = [point(ACM, T0, 2, -2.5, None), point(ACM, T0, 3, -2, None, user="u2")]
+    assert run("outlier_rows", acm_points=points) == [
+        ("u1", "a", T0, "y_acm", -2.5, "low"),
+        ("u2", "a", T0, "x_acm", 3, "high"),
+    ]
+    assert run("signal_quality_by_device", acm_points=points) == [
+        ("a", "x_acm", 2, 2, 0, 1, 0.5),
+        ("a", "y_acm", 2, 2, 0, 1, 0.5),
+        ("a", "z_acm", 2, 2, 2, 0, None),
+    ]
+
+
+def test_beats_are_numbered_and_segmented_in_file_order(run):
+    lines = {"b": [(0, 800), (900, 850.5)], "a": [(60_000, 700), (61_000, 900)]}
+    files = [upload(name, body(RRI, [f"{iso(T0 + ms * MS)} {rr}" for ms, rr in own])) for name, own in lines.items()]
+    assert run("decode_rri", "beat_no", "file_name", "pos", "raw_ts_ns", "rr_ms", uploads=files) == [
+        (1, "a", 0, T0 + 60_000 * MS, 700),
+        (2, "a", 1, T0 + 61_000 * MS, 900),
+        (3, "b", 0, T0, 800),
+        (4, "b", 1, T0 + 900 * MS, 850.5),
+    ]
+    assert run("rri_segments", uploads=files) == [
+        ("u1", 1, "a", 2, T0 + 60_000 * MS, T0 + 60_900 * MS, 100 * MS),
+        ("u1", 2, "b", 2, T0, T0 + 850_500_000, 49_500_000),
+    ]
