@@ -28,7 +28,10 @@ _COLUMNS_PER_WORD = 8
 
 
 def link_in_circles(members: DataFrame, similarity: float, block_bytes: int) -> DataFrame:
-    """Links between the groups of rows with ``doc_id``, ``group``, ``buckets`` and ``text``, which are cheap to read."""
+    """Links between the groups of rows with ``doc_id``, ``group``, ``buckets`` and ``text``.
+
+    The rows are read several times, so they should be cheap to read.
+    """
 
     def link(tile: pa.Table) -> pa.Table:
         return as_links(_tile_links(tile, similarity))

@@ -4,7 +4,7 @@ Two documents are candidates if their sketches share ``min_shared`` signatures,
 alignment confirms the similarity. Classes are the connected components of the links. Every candidate
 pair is accounted for, yet pairs are never listed, and no bucket is capped. Each step leaves the next less:
 
-1. Of identical texts only one is sketched.
+1. Of identical texts only one is sketched, and a text is fetched only if one document may share enough signatures.
 2. Each document is aligned with the one that leads most of its buckets. That settles a group of near copies,
    however large, with one alignment per member.
 3. Exact tests on hashes rule out the documents that can't be near any other group, such as those that only
@@ -27,7 +27,7 @@ from pulseloom.llm.corpus import identified_texts, map_batches, one_row_per_docu
 from pulseloom.llm.linking import LINK, connect
 from pulseloom.llm.order_minhash import OrderMinHash
 from pulseloom.llm.signature_buckets import find_suspects
-from pulseloom.llm.thinning import in_contested_buckets, within_reach
+from pulseloom.llm.thinning import in_contested_buckets, with_one_partner, within_reach
 from pulseloom.operators.hot_keys import look_up, with_group_totals
 from pulseloom.runtime import broadcast_if_small, materialize
 
@@ -46,7 +46,7 @@ class Likeness:
     similarity: float = 0.8
     sketcher: OrderMinHash = OrderMinHash()
     min_shared: int = 2
-    block_bytes: int = 4 << 20
+    block_bytes: int = 1 << 20
 
 
 def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -86,6 +86,7 @@ def _without(digested: DataFrame, copies: DataFrame) -> DataFrame:
 
 
 def _link_suspects(suspects: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    suspects = materialize(with_one_partner(suspects, likeness.min_shared))
     texts = materialize(texts.join(broadcast_if_small(suspects.select("doc_id")), "doc_id", "left_semi").distinct())
     groups = connect(_link_to_leaders(suspects, texts, likeness.similarity))
     grouped = suspects.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")

@@ -21,15 +21,14 @@ _SIGNATURES_PER_PART = 1 << 19
 def find_suspects(texts: DataFrame, n_texts: int, sketcher: OrderMinHash, min_shared: int) -> DataFrame:
     """One row per document that shares ``min_shared`` signatures: ``doc_id``, ``buckets`` and ``leader``.
 
-    A pair's rarest common signature can't be among either side's ``min_shared - 1`` most common ones, so those
-    are left out of ``buckets``. The leader is the other document that leads most of its buckets, if any does.
+    Buckets come rarest first. The leader is the other document that leads most of them, if any does.
     """
     shared = F.sort_array(F.collect_set(F.struct("size", "signature"))).alias("shared")
     leader = F.mode(F.nullif("leader", "doc_id"), deterministic=True).alias("leader")
-    rarer = F.slice("shared.signature", 1, F.size("shared") - min_shared + 1)
     # A document's rows lie in different tasks, where partial aggregates would only be larger than they are.
     by_document = _bucket_members(texts, n_texts, sketcher).repartition("doc_id").groupBy("doc_id").agg(shared, leader)
-    return by_document.where(F.size("shared") >= min_shared).select("doc_id", rarer.alias("buckets"), "leader")
+    suspects = by_document.where(F.size("shared") >= min_shared)
+    return suspects.select("doc_id", F.col("shared.signature").alias("buckets"), "leader")
 
 
 def _bucket_members(texts: DataFrame, n_texts: int, sketcher: OrderMinHash) -> DataFrame:

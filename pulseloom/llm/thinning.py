@@ -1,11 +1,12 @@
 """Rule out documents that can't be linked to any other group, by exact tests that never form a pair.
 
-Both tests ask of some keys whether they are contested: held by more than one group. Documents are dealt
+All tests ask of some keys whether they are contested: held by more than one group. Documents are dealt
 into bundles. A bundle sends each of its distinct keys once, and hears back which are contested. So the cost
 is linear however common a key is, and only hashes and ids are exchanged.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,25 +19,66 @@ from pulseloom.llm.arrays import folded_words, hash_strings, offsets_of, owners,
 
 _KEYS_PER_BUNDLE = 1 << 19
 
-# Gives the 64-bit keys of some documents, and the row that holds each.
-KeysOf = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
+# A document with more shared signatures has too many pairs of them to list.
+_FEW_SIGNATURES = 32
 
-# Given some documents, the row that holds each of their keys and whether it is contested, returns those to keep.
-Judge = Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table]
+
+class _Keys(NamedTuple):
+    """The 64-bit keys of some documents, the row that holds each, and the party in whose name it does."""
+
+    values: np.ndarray
+    holders: np.ndarray
+    parties: np.ndarray
+
+
+# Given some documents, their keys and whether each is contested, returns those to keep.
+_Judge = Callable[[pa.Table, _Keys, np.ndarray], pa.Table]
+
+
+def with_one_partner(suspects: DataFrame, min_shared: int) -> DataFrame:
+    """Narrow ``buckets``, given rarest first, to those that can be a candidate pair's rarest. Rows without any go.
+
+    In a large corpus many documents share a few signatures by chance, but each with another document. So those
+    with few signatures ask whether any other holds one of their pairs, or whether one with many is in their bucket.
+    A pair's rarest signature also can't be among either side's ``min_shared - 1`` most common ones.
+    """
+
+    def layout(rows: pa.Table) -> tuple[np.ndarray, ...]:
+        signatures, holders = _flat_buckets(rows)
+        n_held = np.bincount(holders)
+        n_later, has_many = np.cumsum(n_held)[holders] - np.arange(len(holders)) - 1, n_held[holders] > _FEW_SIGNATURES
+        rarer = np.flatnonzero(n_later >= min_shared - 1)
+        pair_offsets = offsets_of(np.where(has_many, 0, n_later)[rarer])
+        first = rarer[owners(pair_offsets)]
+        second = first + 1 + np.arange(len(first)) - pair_offsets[owners(pair_offsets)]
+        return signatures, holders, has_many, rarer, first, second
+
+    def keys_of(rows: pa.Table) -> _Keys:
+        signatures, holders, has_many, rarer, first, second = layout(rows)
+        pairs = scramble(signatures[first].view(np.uint64)).view(np.int64) ^ signatures[second]
+        parties = np.append(has_many[rarer], rows["doc_id"].to_numpy()[holders[first]])
+        return _Keys(np.append(signatures[rarer], pairs), holders[np.append(rarer, first)], parties)
+
+    def narrow(rows: pa.Table, _: _Keys, contested: np.ndarray) -> pa.Table:
+        _, _, kept, rarer, first, _ = layout(rows)
+        kept[np.append(rarer, first)[contested]] = True
+        return _with_buckets(rows, kept)
+
+    if min_shared == 1:
+        return suspects
+    n_shared = F.size("buckets")
+    n_keys = F.when(n_shared > _FEW_SIGNATURES, n_shared).otherwise(n_shared * (n_shared + 1) / 2)
+    return _keep_by_contest(suspects, n_keys, keys_of, narrow)
 
 
 def in_contested_buckets(members: DataFrame) -> DataFrame:
     """Narrow each row's ``buckets`` to those that another ``group`` is in too, and drop the rows left with none."""
 
-    def buckets_of(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return pc.list_flatten(rows["buckets"]).to_numpy(), pc.list_parent_indices(rows["buckets"]).to_numpy()
+    def keys_of(rows: pa.Table) -> _Keys:
+        signatures, holders = _flat_buckets(rows)
+        return _Keys(signatures, holders, rows["group"].to_numpy()[holders])
 
-    def narrow(rows: pa.Table, holders: np.ndarray, contested: np.ndarray) -> pa.Table:
-        n_left = np.bincount(holders[contested], minlength=rows.num_rows)
-        left = pa.ListArray.from_arrays(offsets_of(n_left), buckets_of(rows)[0][contested])
-        return rows.set_column(rows.schema.get_field_index("buckets"), "buckets", left).filter(n_left > 0)
-
-    return _keep_by_contest(members, F.size("buckets"), buckets_of, narrow)
+    return _keep_by_contest(members, F.size("buckets"), keys_of, lambda rows, _, kept: _with_buckets(rows, kept))
 
 
 def within_reach(members: DataFrame, similarity: float) -> DataFrame:
@@ -46,8 +88,8 @@ def within_reach(members: DataFrame, similarity: float) -> DataFrame:
     overlap take different edits. Words that nothing matches also limit how long the other text can be.
     """
 
-    def judge(rows: pa.Table, holders: np.ndarray, contested: np.ndarray) -> pa.Table:
-        holders, (lone_word, lone_pair) = holders[: len(holders) // 2], ~contested.reshape(2, -1)
+    def judge(rows: pa.Table, keys: _Keys, contested: np.ndarray) -> pa.Table:
+        holders, (lone_word, lone_pair) = keys.holders.reshape(2, -1)[0], ~contested.reshape(2, -1)
         goes_on = np.append(holders[1:] == holders[:-1], False)
         lone_pair &= ~lone_word & ~(np.roll(lone_word, -1) & goes_on)
         places = np.arange(len(holders))
@@ -61,50 +103,64 @@ def within_reach(members: DataFrame, similarity: float) -> DataFrame:
     return _keep_by_contest(members, F.octet_length("text") / 2 + 2, _words_and_pairs, judge)
 
 
-def _words_and_pairs(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _flat_buckets(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return pc.list_flatten(rows["buckets"]).to_numpy(), pc.list_parent_indices(rows["buckets"]).to_numpy()
+
+
+def _with_buckets(rows: pa.Table, kept: np.ndarray) -> pa.Table:
+    signatures, holders = _flat_buckets(rows)
+    n_left = np.bincount(holders[kept], minlength=rows.num_rows)
+    left = pa.ListArray.from_arrays(offsets_of(n_left), signatures[kept])
+    return rows.set_column(rows.schema.get_field_index("buckets"), "buckets", left).filter(n_left > 0)
+
+
+def _words_and_pairs(rows: pa.Table) -> _Keys:
     """A key for each word, and then one for each word together with the next, or with the end of its text."""
     words = folded_words(rows["text"])
     hashes = hash_strings(words.distinct)[words.codes]
     following = np.roll(hashes, -1)
     following[words.offsets[1:] - 1] = 0
-    return np.append(hashes, scramble(scramble(hashes) + following)).view(np.int64), np.tile(owners(words.offsets), 2)
+    values, holders = np.append(hashes, scramble(scramble(hashes) + following)), np.tile(owners(words.offsets), 2)
+    return _Keys(values.view(np.int64), holders, rows["group"].to_numpy()[holders])
 
 
-def _keep_by_contest(members: DataFrame, n_keys: Column, keys_of: KeysOf, judge: Judge) -> DataFrame:
+def _keep_by_contest(
+    members: DataFrame, n_keys: Column, keys_of: Callable[[pa.Table], _Keys], judge: _Judge
+) -> DataFrame:
     """``members`` is read three times, so it should be cheap to read. ``n_keys`` estimates a row's keys."""
     n_bundles = int(members.agg(F.sum(n_keys)).first()[0] or 0) // _KEYS_PER_BUNDLE + 1
 
     def claim(rows: pa.Table) -> pa.Table:
-        keys, holders = keys_of(rows)
-        distinct, least, greatest = _extreme_groups(keys, rows["group"].to_numpy()[holders])
-        keys, groups = np.append(distinct, distinct[least < greatest]), np.append(least, greatest[least < greatest])
-        packs = pa.table(pack_by(keys % n_bundles, keys, groups), ["part", "keys", "groups"])
+        held = keys_of(rows)
+        distinct, least, greatest = _extreme_parties(held.values, held.parties)
+        keys, parties = np.append(distinct, distinct[least < greatest]), np.append(least, greatest[least < greatest])
+        packs = pa.table(pack_by(keys % n_bundles, keys, parties), ["part", "keys", "parties"])
         return packs.append_column("bundle", pa.repeat(rows["bundle"][0], packs.num_rows))
 
     def answer(claims: pa.Table) -> pa.Table:
-        keys, groups = (pc.list_flatten(claims[name]).to_numpy() for name in ("keys", "groups"))
+        keys, parties = (pc.list_flatten(claims[name]).to_numpy() for name in ("keys", "parties"))
         askers = claims["bundle"].take(pc.list_parent_indices(claims["keys"])).to_numpy()
-        distinct, least, greatest = _extreme_groups(keys, groups)
+        distinct, least, greatest = _extreme_parties(keys, parties)
         contested = _are_among(keys, distinct[least < greatest])
         return pa.table(pack_by(askers[contested], keys[contested]), ["asker", "contested"])
 
     def decide(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, holders = keys_of(rows)
-        contested = _are_among(keys, pc.list_flatten(answers["contested"]).to_numpy())
-        return judge(rows.drop_columns("bundle"), holders, contested)
+        held = keys_of(rows)
+        contested = _are_among(held.values, pc.list_flatten(answers["contested"]).to_numpy())
+        return judge(rows.drop_columns("bundle"), held, contested)
 
     bundles = members.withColumn("bundle", F.pmod(F.xxhash64("doc_id"), n_bundles)).groupBy("bundle")
-    claims = bundles.applyInArrow(claim, "part long, keys array<long>, groups array<long>, bundle long")
+    claims = bundles.applyInArrow(claim, "part long, keys array<long>, parties array<long>, bundle long")
     answers = claims.groupBy("part").applyInArrow(answer, "asker long, contested array<long>")
     return bundles.cogroup(answers.groupBy("asker")).applyInArrow(decide, members.schema.toNullable())
 
 
-def _extreme_groups(keys: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys, and the least and the greatest group that holds each."""
+def _extreme_parties(keys: np.ndarray, parties: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, and the least and the greatest party that holds each."""
     order = np.argsort(keys)
-    keys, groups = keys[order], groups[order]
+    keys, parties = keys[order], parties[order]
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys[starts], np.minimum.reduceat(groups, starts), np.maximum.reduceat(groups, starts)
+    return keys[starts], np.minimum.reduceat(parties, starts), np.maximum.reduceat(parties, starts)
 
 
 def _are_among(keys: np.ndarray, others: np.ndarray) -> np.ndarray:
