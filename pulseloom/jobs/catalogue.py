@@ -93,5 +93,6 @@ def _apply(recounts: Sequence[_Recount], store: Store) -> None:
 
     series = materialize(scope.select(*SERIES_KEY).distinct())
     found = footprint(series, "user_id", sized=SERIES_KEY)
-    history = hours.read().where(found.condition).join(broadcast_if_small(series, found.n_bytes), series.columns, "semi")
+    wanted = broadcast_if_small(series, found.n_bytes)
+    history = hours.read().where(found.condition).join(wanted, series.columns, "semi")
     store.table("series_catalogue").replace(series, SERIES_KEY, add_up_hours(history))

@@ -152,11 +152,14 @@ def prepare_run(
         n_invalid=F.count("reason"),
         n_samples=F.sum("n_samples"),
     )
-    held = for_each(
-        store.spark, signals, lambda signal: materialize_counting(_points(files, signal, run_at), n_offered=F.count("*"))
-    )
-    points = {signal: rows for signal, (rows, _) in held.items()}
-    return Run(run_at, pending, files, points, sum((counted for _, counted in held.values()), figures), success, failure)
+
+    def points_of(signal: Signal) -> tuple[DataFrame, Counter[str]]:
+        return materialize_counting(_points(files, signal, run_at), n_offered=F.count("*"))
+
+    points = {}
+    for signal, (rows, counted) in for_each(store.spark, signals, points_of).items():
+        points[signal], figures = rows, figures + counted
+    return Run(run_at, pending, files, points, figures, success, failure)
 
 
 def store_run(run: Run, store: Store) -> Points:
@@ -185,7 +188,8 @@ def store_run(run: Run, store: Store) -> Points:
         lambda: _file_away(files, store, run.success, run.failure),
         lambda: _record_figures(run, run_no, figures, store),
     )
-    ledger.append(files.withColumns({"processed_at": F.current_timestamp(), "run_no": F.lit(run_no)}), Load(_RUNS, run_no))
+    entries = files.withColumns({"processed_at": F.current_timestamp(), "run_no": F.lit(run_no)})
+    ledger.append(entries, Load(_RUNS, run_no))
     if RRI in run.points:
         store.table("files_in_flight").clear()
     return points
@@ -281,9 +285,8 @@ def _file_away(files: DataFrame, store: Store, success: str | None, failure: str
     for name, path in places.values():
         if path is not None:
             store.note_place(name, path)
-    for_each(
-        store.spark, places, lambda status: store.table(*places[status]).insert_new(files.where(F.col("status") == status))
-    )
+    copies = {status: store.table(name, path) for status, (name, path) in places.items()}
+    for_each(store.spark, copies, lambda status: copies[status].insert_new(files.where(F.col("status") == status)))
 
 
 def _record_figures(run: Run, run_no: int, figures: Counter[str], store: Store) -> None:

@@ -68,7 +68,7 @@ def tally_minutes(acm: DataFrame, max_gap: timedelta, live_for: timedelta, untou
 
 
 def tallied_energy(tallies: DataFrame, resolutions: Sequence[Resolution]) -> DataFrame:
-    """The well-filled buckets of some tallies, as ``motion_energy`` gives them. Widths are multiples of five seconds."""
+    """The well-filled buckets of some tallies, as ``motion_energy`` gives them."""
 
     def buckets(resolution: Resolution) -> DataFrame:
         n_joined, rest = divmod(resolution.width, FIVE_SECONDS.width)
@@ -97,7 +97,8 @@ def _tally_minute(
     state.update(tuple(minute))
     state.setTimeoutTimestamp((start_us + live_for_us) // 1000)
     if minute.in_order:
-        yield pd.DataFrame([{"user_id": user_id, "start_us": start_us, "n_diffs": minute.n_diffs, "energy": minute.energy}])
+        tally = {"user_id": user_id, "start_us": start_us, "n_diffs": minute.n_diffs, "energy": minute.energy}
+        yield pd.DataFrame([tally])
 
 
 def _extended(minute: _Minute, points: pd.DataFrame, start_us: int, max_gap_ns: int) -> _Minute:

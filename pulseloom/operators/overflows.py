@@ -65,4 +65,5 @@ def _crossings() -> Column:
         restarted = state(beat["raw_ts_ns"] - beat["ts_ns"], F.array_append(so_far["restarts"], place))
         return F.when((beat["ts_ns"] + so_far["shift"]).between(*_STORABLE_NS), so_far).otherwise(restarted)
 
-    return F.aggregate("beats", state(F.col("shift"), F.array().cast("array<struct<file_name: string, pos: int>>")), step)
+    no_restarts = F.array().cast("array<struct<file_name: string, pos: int>>")
+    return F.aggregate("beats", state(F.col("shift"), no_restarts), step)

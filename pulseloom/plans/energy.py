@@ -107,7 +107,7 @@ def stream_live_energy(spark: SparkSession, data_dir: str, live_since: datetime
 
 
 def energy_by_gap(spark: SparkSession, data_dir: str, gaps_ms: str = "25,100,500,2000") -> DataFrame:
-    """Each user's five-second buckets and their energy under several gap limits, to choose one that suits the sensors."""
+    """Each user's five-second buckets and energy under several gap limits, to choose one that suits the sensors."""
     gaps = {int(gap): timedelta(milliseconds=int(gap)) for gap in gaps_ms.split(",")}
     minutes = BucketedMinutes.write(_acm(spark, data_dir), scratch_path(spark, "minutes"), look_back=max(gaps.values()))
     tried = (minutes.energy(FIVE_SECONDS, max_gap=gap).withColumn("gap_ms", F.lit(ms)) for ms, gap in gaps.items())

@@ -51,7 +51,8 @@ INCREMENTAL_ENERGY = both_widths("acm_points")
 STREAM_LIVE_ENERGY = INCREMENTAL_ENERGY
 
 ENERGY_BY_GAP = " UNION ALL ".join(
-    f"""SELECT user_id, {gap_ms} AS gap_ms, count(*) AS n_buckets, sum(n_diffs)::BIGINT AS n_diffs, sum(energy) AS energy
+    f"""SELECT user_id, {gap_ms} AS gap_ms,
+        count(*) AS n_buckets, sum(n_diffs)::BIGINT AS n_diffs, sum(energy) AS energy
     FROM {buckets(gap_ms=gap_ms)} GROUP BY user_id"""
     for gap_ms in (25, 100, 500, 2000)
 )

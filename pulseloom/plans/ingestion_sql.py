@@ -93,7 +93,8 @@ runs AS (
     FROM ledger WHERE reason IS NULL
 ),
 winners AS (
-    SELECT max(file_name) FILTER (run_no = 1) AS at_first, first(file_name ORDER BY run_no DESC, file_name DESC) AS at_last
+    SELECT max(file_name) FILTER (run_no = 1) AS at_first,
+        first(file_name ORDER BY run_no DESC, file_name DESC) AS at_last
     FROM uploaded JOIN runs USING (file_name) GROUP BY signal, user_id, device_address, ts_ns
 )
 SELECT file_name, if(run_no = 2, 'write_error', reason) AS first_reason, run_no,
@@ -113,9 +114,11 @@ final_acm AS (
 side_by_side AS (
     SELECT user_id, device_address, ts_ns, x_acm, y_acm, z_acm FROM final_acm
     UNION ALL BY NAME
-    SELECT user_id, device_address, ts_ns, x AS x_gyro, y AS y_gyro, z AS z_gyro, rr_ms FROM ingested WHERE signal <> 'acm'
+    SELECT user_id, device_address, ts_ns, x AS x_gyro, y AS y_gyro, z AS z_gyro, rr_ms
+    FROM ingested WHERE signal <> 'acm'
     UNION ALL BY NAME
-    SELECT user_id, '' AS device_address, epoch_ns(bucket_end) AS ts_ns, energy AS energy_by_5s FROM {buckets("final_acm")}
+    SELECT user_id, '' AS device_address, epoch_ns(bucket_end) AS ts_ns, energy AS energy_by_5s
+    FROM {buckets("final_acm")}
 )
 SELECT user_id, device_address, field, count(*) AS n_values, min(ts_ns) AS first_ts_ns, max(ts_ns) AS last_ts_ns
 FROM side_by_side UNPIVOT (reading FOR field IN (rr_ms, x_acm, y_acm, z_acm, x_gyro, y_gyro, z_gyro, energy_by_5s))
@@ -143,5 +146,6 @@ pairs AS (
     SELECT 'MotionAccelerometer,user=' || {_tag("user_id")}, epoch_ns(bucket_end), 'energy_by_' || width, energy, NULL
     FROM ({both_widths("acm_points")})
 )
-SELECT series, ts_ns, field, (count(*) OVER (PARTITION BY series, ts_ns))::INT AS n_fields, reading, text_value FROM pairs
+SELECT series, ts_ns, field, (count(*) OVER (PARTITION BY series, ts_ns))::INT AS n_fields, reading, text_value
+FROM pairs
 """

@@ -11,6 +11,7 @@ from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pulseloom.functions.times import epoch_ns
 from pulseloom.signals import Signal
@@ -35,12 +36,15 @@ class FrozenPeriod:
             raise WriteRefused(f"the store refuses a write to {signal.table}")
 
 
-def through_gate(points: DataFrame, signal: Signal, gate: Gate) -> DataFrame:
-    """The same points, which now fail whatever reads them if the gate refuses any."""
+def pass_gate(points: DataFrame, signal: Signal, gate: Gate) -> None:
+    """Offer all points to the gate. A refusal is raised here, as a task that failed with it would only be retried."""
 
-    def admit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            gate(signal, batch)
-            yield batch
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            for batch in batches:
+                gate(signal, batch)
+        except WriteRefused as refusal:
+            yield pa.record_batch([[str(refusal)]], ["refusal"])
 
-    return points.mapInArrow(admit, points.schema)
+    if (message := points.mapInArrow(offer, "refusal string").agg(F.max("refusal")).first()[0]) is not None:
+        raise WriteRefused(message)

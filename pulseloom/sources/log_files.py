@@ -30,7 +30,7 @@ def read_log_lines(spark: SparkSession, folder: str, host: str) -> DataFrame:
 
 
 def read_shipped_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Shipped logs and metrics, one JSON object per line: the columns of ``beat_events``, and the whole ``document``."""
+    """Shipped events, one JSON object per line: the columns of ``beat_events``, and the whole ``document``."""
     return _shipped_events(spark.read, folder)
 
 

@@ -10,7 +10,7 @@ from pulseloom.runtime import for_each, materialize, scratch_path
 from pulseloom.schemas import LINE_KEY, LOG_LINE, SCHEMAS, SENSOR_TAGS, point_schema
 from pulseloom.signals import POINT_KEY, RRI, SENSOR, SIGNALS, Points, Signal
 from pulseloom.sources.files import Folder
-from pulseloom.sources.gates import Gate, through_gate
+from pulseloom.sources.gates import Gate, pass_gate
 from pulseloom.sources.log_growth import FILE_PROGRESS
 from pulseloom.sources.table import Layout, Table
 
@@ -144,7 +144,10 @@ class Store:
 
     def write_points(self, signal: Signal, points: DataFrame) -> None:
         """Upsert points with distinct keys: all of them or, if the gate refuses any, none."""
-        self.points(signal).upsert(materialize(through_gate(points, signal, self.gate)) if self.gate else points)
+        if self.gate is not None:
+            points = materialize(points)
+            pass_gate(points, signal, self.gate)
+        self.points(signal).upsert(points)
 
     def read_points(self, signals: Sequence[Signal] = SIGNALS) -> Points:
         """The signal tables as they are now. Later writes don't change these DataFrames."""

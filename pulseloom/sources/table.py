@@ -217,8 +217,7 @@ class Table:
         if not version.writes:
             return self._scan([], with_files=True), None
         found = footprint(rows, self.layout.key[0], self._partition_columns(version), axis, sized)
-        names = ("/".join(f"{name}={value or _NULL_PARTITION}" for name, value in each.items()) for each in found.partitions)
-        paths = version.paths(version.writes.keys() & names)
+        paths = version.paths(version.writes.keys() & map(_partition_name, found.partitions))
         return self._scan(paths, with_files=True).where(found.condition), found.n_bytes if paths else None
 
     def _collisions(self, rows: DataFrame, version: Version, on: Sequence[str]) -> tuple[list[str], DataFrame]:
@@ -296,3 +295,7 @@ class Table:
         writer.partitionBy(*levels).parquet(f"{self._folder.path}/{write}")
         written = self._folder.find(f"{write}/{self._partition_glob(version)}")
         version.following(set(dropped), [*kept, *written], load).publish(self._folder)
+
+
+def _partition_name(levels: dict[str, str | None]) -> str:
+    return "/".join(f"{name}={value or _NULL_PARTITION}" for name, value in levels.items())

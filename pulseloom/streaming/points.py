@@ -82,7 +82,7 @@ def start_live_energy(
     than ``live_for``, or whose day had points before the stream first started, are recomputed from the table.
     From that start on, the stream must be the only writer of the store's accelerometer points.
     """
-    earlier_days = _days_before_first_start("live_energy", store)
+    earlier_days = _days_before_first_start("live_energy", store, f"live_for {live_for}, max_gap {max_gap}")
     on_earlier_day = [is_among(utc_day(shifted("minute_start", -back)), earlier_days) for back in (0 * DAY, max_gap)]
     tallies = tally_minutes(acm, max_gap, live_for, untouched=~F.greatest(*on_earlier_day))
 
@@ -102,13 +102,19 @@ def start_live_energy(
     return start_stream("live_energy", union_all([acm, tallies]), store, apply_batch, every)
 
 
-def _days_before_first_start(stream_name: str, store: Store) -> list[date]:
-    """The days that had accelerometer points when a stream first started. They are kept with its checkpoint."""
-    checkpoint, name = Folder(store.spark, store.checkpoint(stream_name)), "earlier_days"
+def _days_before_first_start(stream_name: str, store: Store, settings: str) -> list[date]:
+    """The days that had accelerometer points when a stream first started.
+
+    They are kept with its checkpoint, and so are the settings that its state depends on.
+    """
+    checkpoint, name = Folder(store.spark, store.checkpoint(stream_name)), "first_start"
     if not checkpoint.has(name):
         days = store.points(ACM).read().select("day").distinct().collect()
-        checkpoint.publish_text(name, "\n".join(day.isoformat() for (day,) in days))
-    return [date.fromisoformat(day) for day in checkpoint.read_text(name).split()]
+        checkpoint.publish_text(name, "\n".join([settings, *(day.isoformat() for (day,) in days)]))
+    first_settings, *days = checkpoint.read_text(name).splitlines()
+    if settings != first_settings:
+        raise ValueError(f"the state of {stream_name} holds only for {first_settings}")
+    return [date.fromisoformat(day) for day in days]
 
 
 def start_daily_counts(points: Points, store: Store, every: timedelta | None = None) -> StreamingQuery:

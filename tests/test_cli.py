@@ -9,6 +9,7 @@ from pulseloom.plans.catalog import all_queries
 from pulseloom.plans.energy import activity_bouts
 from pulseloom.plans.logs import ingest_volume
 from pulseloom.signals import ACM, RRI
+from pulseloom.sources.store import Store
 from tests.building import MIDNIGHT, MS, T0, body, iso, rows_of
 
 
@@ -65,3 +66,26 @@ def test_log_files_and_shipped_events_reach_their_tables(store, tmp_path, awkwar
 def test_a_stream_catches_up_and_stops(store, awkward_dir):
     main(["stream", "daily-counts", "--data", str(awkward_dir), "--store", store.root, "--files-per-batch", "1"])
     assert not store.table("daily_counts").is_empty()
+
+
+def test_a_frozen_hour_is_replayed_and_the_store_is_dumped_into_another(spark, store, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "u1_1.json").write_text(body(RRI, [f"{iso(T0)} 800"]))
+    here, copy, dump = ["--store", store.root], Store(spark, str(tmp_path / "copy")), ["--dump", str(tmp_path / "dump")]
+    main(["ingest", "--inbox", str(tmp_path / "inbox"), "--frozen", "2024-01-30", "2024-01-30T01:00", *here])
+    main(["replay", *here])
+    main(["runs", "--out", str(tmp_path / "runs"), *here])
+    main(["export-dump", *dump, *here])
+    main(["catalogue", "--store", copy.root])
+    main(["import-dump", *dump, "--store", copy.root])
+
+    assert rows_of(spark.read.parquet(str(tmp_path / "runs")), "run_no", "n_accepted") == [(1, 0), (2, 1)]
+    assert rows_of(copy.table("series_catalogue").read().drop("day")) == [("u1", "a", "rr_ms", 1, T0, T0)]
+
+
+def test_archived_documents_tell_their_fields(store, tmp_path, capsys):
+    (tmp_path / "events").mkdir()
+    (tmp_path / "events" / "1.json").write_text(json.dumps({"cloud": {"zone": "a"}}))
+    main(["archive-documents", "--events", str(tmp_path / "events"), "--store", store.root])
+    main(["document-fields", "--store", store.root])
+    assert "|cloud.zone|string|" in capsys.readouterr().out

@@ -33,7 +33,7 @@ def test_every_member_survives_and_a_file_is_loaded_once_across_a_stop(store, tm
         ("unknown-unknown", '{"cut', None),
     ]
     one_index = stored.where(F.col("index_name") == INDEX)
-    chosen = one_index.select(F.variant_get("document", "$.a.b[1]", "string").alias("b"), F.input_file_name().alias("f"))
+    chosen = one_index.select(F.variant_get("document", "$.a.b[1]", "string"), F.input_file_name()).toDF("b", "file")
     assert [(value, f"/index_name={INDEX}/" in file) for value, file in rows_of(chosen)] == [("two", True)] * 2
 
 

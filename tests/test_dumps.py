@@ -51,7 +51,9 @@ def test_any_tags_texts_and_numbers_survive_a_round_trip_between_stores(spark, s
     def number():
         return random.choice([None, 5e-324, -1.7976931348623157e308, random.gauss(0, 1) * 10 ** random.randint(-9, 20)])
 
-    rows = [point(ACM, T0 + n, 1, number(), number(), user=text(), device=text(), sensibility=text()) for n in range(500)]
+    rows = [
+        point(ACM, T0 + n, 1, number(), number(), user=text(), device=text(), sensibility=text()) for n in range(500)
+    ]
     rows.append(point(ACM, T0, None, None, None, user="\\ " * 20_000, sensibility='"' * 20_000))
     import_points({ACM: frame(spark, ACM.table, rows)}, store)
     export_dump(store, str(tmp_path / "dump"))

@@ -1,6 +1,7 @@
 """Energy from the state store, and from a bucketed table, against the plain computation."""
 
 from dataclasses import replace
+from itertools import cycle
 from random import Random
 from unittest.mock import patch
 
@@ -26,8 +27,8 @@ CENTURY = 36_500 * DAY
 def recording(start_ms, stop_ms, step_ms=400, **tags):
     """Random readings, every seventh without one axis."""
     random = Random(start_ms + step_ms)
-    times = enumerate(range(start_ms, stop_ms, step_ms))
-    return [point(ACM, T0 + ms * MS, random.random(), random.random(), None if n % 7 == 6 else 0, **tags) for n, ms in times]
+    times = zip(range(start_ms, stop_ms, step_ms), cycle([0] * 6 + [None]))
+    return [point(ACM, T0 + ms * MS, random.random(), random.random(), z, **tags) for ms, z in times]
 
 
 @pytest.fixture
@@ -54,14 +55,20 @@ def test_points_in_order_reread_nothing_and_late_ones_only_their_minute(store, f
     assert feed(recording(60_000, 130_000) + recording(9000, 20_000, user="u2")) == []
 
     assert feed(recording(70_050, 71_000) + recording(130_000, 140_000)) == [("u1", 1)]
-    assert feed([point(ACM, T0, None, None, None, user="u2"), *recording(119_000, 119_400, 50)]) == [("u1", 1), ("u2", 0)]
+    blanked = point(ACM, T0, None, None, None, user="u2")
+    assert feed([blanked, *recording(119_000, 119_400, 50)]) == [("u1", 1), ("u2", 0)]
 
 
 def test_minutes_that_the_state_cannot_vouch_for_are_recomputed(spark, store, feed):
     import_points({ACM: frame(spark, ACM.table, recording(0, 2000))}, store)
     tomorrow = DAY_NS // MS + 300_000
     assert feed(recording(2000, 5000) + recording(tomorrow, tomorrow + 5000)) == [("u1", 0)]
-    assert feed(recording(tomorrow + 5000, tomorrow + 9000), live_for=DAY) == [("u1", 5)]
+
+
+def test_minutes_too_old_for_a_state_still_count_and_the_limit_cannot_change(feed):
+    assert feed(recording(0, 5000), live_for=DAY) == [("u1", 0)]
+    with pytest.raises(ValueError, match="holds only for live_for 1 day"):
+        feed(recording(5000, 9000))
 
 
 def test_bucketed_energy_needs_no_exchange_and_spreads_a_hot_user(spark, tmp_path):

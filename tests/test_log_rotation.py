@@ -47,8 +47,8 @@ def run(spark, store, folder):
 
 def messages(store):
     """Each container's messages in the order of their numbers, which must have no holes."""
-    found = {}
-    for container, line_no, message in rows_of(store.table("container_logs").read(), "container_id", "line_no", "message"):
+    found, stored = {}, store.table("container_logs").read()
+    for container, line_no, message in rows_of(stored, "container_id", "line_no", "message"):
         found.setdefault(container, []).append(message)
         assert line_no == len(found[container])
     return {container: " ".join(lines) for container, lines in found.items()}
