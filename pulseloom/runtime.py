@@ -24,6 +24,10 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A batch is held several times on its way to Python, outside the executor's heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # One run of a job generates more classes than the default 100, so every batch would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A class loader per session would repeat that for every stream, and asks the driver about each unknown name.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression nearly doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
