@@ -47,7 +47,7 @@ def test_log_files_and_shipped_events_reach_their_tables(store, tmp_path, awkwar
     files = {
         "logs/points-json.log": "Jan 30 2024, 00:00:00.000 : monitoring-RrInterval-input : 3\njunk\n",
         "events/1.json": json.dumps({"ts": iso(T0), "host": "h", "beat": "filebeat", "beat_version": "1"}),
-        "containers/c1/c1-json.log": json.dumps({"log": "up\n", "time": iso(T0)}),
+        "containers/c1/c1-json.log": json.dumps({"log": "up\n", "time": iso(T0)}) + '\n{"log": "half',
     }
     for name, text in files.items():
         (tmp_path / name).parent.mkdir(parents=True)
