@@ -23,7 +23,7 @@ from pulseloom.llm.corpus import identified_texts, map_batches
 from pulseloom.llm.linking import LINK, as_links, connect, stars
 from pulseloom.operators.frames import union_all
 from pulseloom.operators.hot_keys import attach, look_up, with_group_totals
-from pulseloom.runtime import materialize, parallelism
+from pulseloom.runtime import materialize
 
 # The bits of a segment in the first table, and in those that split crowded cells.
 _SEGMENT_BITS = (32, 16, 8, 4)
@@ -93,14 +93,15 @@ def link_fingerprints(distinct: DataFrame, simhash: SimHash = SimHash()) -> Data
     """Links (``node``, ``parent``) that connect two of the distinct fingerprints just if a chain of near ones does."""
     members, links = distinct.select("fingerprint", F.lit(0).alias("cell"), F.lit(0).alias("open_from")), []
     for n_bits in _SEGMENT_BITS:
-        entries = _file_and_probe(members, n_bits, simhash.max_distance // 2)
         n_entries = members.count() * len(_ball(n_bits, simhash.max_distance // 2))
+        n_parts = max(distinct.sparkSession.sparkContext.defaultParallelism, n_entries // _ENTRIES_PER_PART)
+        entries = _file_and_probe(members.repartition(n_parts, "fingerprint"), n_bits, simhash.max_distance // 2)
         crowded = materialize(entries.groupBy("cell").count().where(F.col("count") > simhash.max_cell))
         if n_bits == _SEGMENT_BITS[-1] or crowded.isEmpty():
-            links.append(_verify(entries, n_entries, simhash.max_distance))
+            links.append(_verify(entries, n_parts, simhash.max_distance))
             break
         sized = attach(entries, crowded, ["cell"], spread_by=["fingerprint"], how="left")
-        links.append(_verify(sized.where("count IS NULL"), n_entries, simhash.max_distance))
+        links.append(_verify(sized.where("count IS NULL"), n_parts, simhash.max_distance))
         members = materialize(sized.where("count IS NOT NULL").select(*members.columns))
     return union_all(links)
 
@@ -128,7 +129,7 @@ def _file_and_probe(members: DataFrame, n_bits: int, radius: int) -> DataFrame:
     )
 
 
-def _verify(entries: DataFrame, n_entries: int, max_distance: int) -> DataFrame:
+def _verify(entries: DataFrame, n_parts: int, max_distance: int) -> DataFrame:
     """Fetch what is filed in each probed cell, and link what is near on all bits."""
 
     def search(part: pa.Table) -> pa.Table:
@@ -146,5 +147,4 @@ def _verify(entries: DataFrame, n_entries: int, max_distance: int) -> DataFrame:
                 links, n_new = [stars(np.hstack(links))], 0
         return as_links(stars(np.hstack(links)))
 
-    n_parts = max(parallelism(entries.sparkSession), n_entries // _ENTRIES_PER_PART)
     return entries.select("cell", "fingerprint", "filed").groupBy(F.pmod("cell", n_parts)).applyInArrow(search, LINK)
