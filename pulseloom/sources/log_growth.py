@@ -131,13 +131,11 @@ def _unread_ranges(file_system: FileSystem, with_backlog: bool, log: dict) -> It
 
     A log that is rotated between its listing and this look at it is left for the next run.
     """
-    with suppress(FileNotFoundError), ExitStack() as stack:
+    with ExitStack() as stack:
         files, known = log["files"], log["known"] or []
-        skips_rotated = not with_backlog and all(was["passed_over"] for was in known)
-        names = [_name_of(log["live"], file["rotation"]) for file in files]
-        opened = [stack.enter_context(file_system.open_input_file(name)) for name in names]
-        if _was_rotated(file_system, log["live"], files):
+        if not (opened := _open_together(file_system, log["live"], [file["rotation"] for file in files], stack)):
             return
+        skips_rotated = not with_backlog and all(was["passed_over"] for was in known)
         for file, content, before in zip(files, opened, _recognise(files, opened, known), strict=True):
             start = before.get("bytes_read", 0)
             end = _end_of_last_line(content, start)
@@ -149,11 +147,20 @@ def _unread_ranges(file_system: FileSystem, with_backlog: bool, log: dict) -> It
             yield log | file | marks | counts | places
 
 
-def _was_rotated(file_system: FileSystem, live: str, listed: Sequence[dict]) -> bool:
-    """Any rotation gives the name ``.1`` to another file."""
-    newest = file_system.get_file_info(_name_of(live, 1))
-    expected = next(((file["n_bytes"], file["modified_at"]) for file in listed if file["rotation"] == 1), (None, None))
-    return (newest.size, newest.mtime) != expected
+def _open_together(file_system: FileSystem, live: str, rotations: list[int], stack: ExitStack) -> list[pa.NativeFile]:
+    """A log's listed files, or none if a rotation has given one an unlisted name, or happens while they are opened."""
+
+    def newest_rotated() -> tuple[int | None, int | None]:
+        info = file_system.get_file_info(_name_of(live, 1))
+        return info.size, info.mtime_ns
+
+    before = newest_rotated()
+    try:
+        opened = [stack.enter_context(file_system.open_input_file(_name_of(live, each))) for each in rotations]
+    except FileNotFoundError:
+        return []
+    unlisted = file_system.get_file_info([_name_of(live, each + 1) for each in rotations if each + 1 not in rotations])
+    return opened if newest_rotated() == before and not any(info.is_file for info in unlisted) else []
 
 
 def _recognise(files: Sequence[dict], opened: Sequence[pa.NativeFile], known: Sequence[dict]) -> list[dict]:
