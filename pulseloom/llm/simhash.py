@@ -23,7 +23,7 @@ from pulseloom.llm.corpus import identified_texts, map_batches
 from pulseloom.llm.linking import LINK, as_links, connect, stars
 from pulseloom.operators.frames import union_all
 from pulseloom.operators.hot_keys import attach, look_up, with_group_totals
-from pulseloom.runtime import materialize
+from pulseloom.runtime import materialize, parallelism
 
 # The bits of a segment in the first table, and in those that split crowded cells.
 _SEGMENT_BITS = (32, 16, 8, 4)
@@ -94,7 +94,7 @@ def link_fingerprints(distinct: DataFrame, simhash: SimHash = SimHash()) -> Data
     members, links = distinct.select("fingerprint", F.lit(0).alias("cell"), F.lit(0).alias("open_from")), []
     for n_bits in _SEGMENT_BITS:
         n_entries = members.count() * len(_ball(n_bits, simhash.max_distance // 2))
-        n_parts = max(distinct.sparkSession.sparkContext.defaultParallelism, n_entries // _ENTRIES_PER_PART)
+        n_parts = max(parallelism(distinct.sparkSession), n_entries // _ENTRIES_PER_PART)
         entries = _file_and_probe(members.repartition(n_parts, "fingerprint"), n_bits, simhash.max_distance // 2)
         crowded = materialize(entries.groupBy("cell").count().where(F.col("count") > simhash.max_cell))
         if n_bits == _SEGMENT_BITS[-1] or crowded.isEmpty():
