@@ -2,9 +2,11 @@
 
 A log is a live file and the files that it has been renamed to: ``name.1`` is the newest of those, ``name.2``
 the one before. So a name doesn't tell which file it is, and object stores have no inodes. A file is known by
-its place in the order of age, by its first bytes and by the last bytes that were read of it.
+its place in the order of age, by its first bytes and by the last bytes that were read of it. Those are bytes of
+its text, so it is still known once it has been compressed to ``name.2.gz``.
 
-Tasks read blocks of whole lines as single values, and Spark splits and numbers the lines.
+Tasks read blocks of whole lines as single values, and Spark splits and numbers the lines. A gzipped file can't
+be entered in the middle, so one task unpacks what is unread of it, block by block.
 """
 
 import io
@@ -12,24 +14,28 @@ from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, suppress
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulseloom.operators.frames import keep_latest
 from pulseloom.operators.ingest_logs import LOG_SUFFIX
 from pulseloom.operators.series import sum_before
 from pulseloom.runtime import broadcast_if_small, materialize, parallelism
+from pulseloom.sources.gunzipped import Gunzipped
 from pulseloom.sources.raw_files import RawFolder, expand_rows
 
 LOG_FILE = ("host", "log_path")
 BLOCK_BYTES = 8 << 20
 
 # What is remembered of each file of a log. ``file_lines`` counts its own lines, ``lines_read`` those of the log.
+# A gzipped file that could be unpacked only in part is ``damaged``.
 FILE_PROGRESS = (
     "host string, log_path string, rotation int, n_bytes bigint, modified_at timestamp, head binary, tail binary, "
-    "bytes_read bigint, file_lines bigint, lines_read bigint, passed_over boolean"
+    "bytes_read bigint, file_lines bigint, lines_read bigint, passed_over boolean, damaged boolean"
 )
 
 _MARK_BYTES = 256
@@ -38,6 +44,8 @@ _SEARCH_BYTES = 1 << 16
 # A file that is renamed while a run reads it is looked for under so many further names.
 _LATE_ROTATIONS = 16
 
+_Content = pa.NativeFile | Gunzipped
+
 
 @dataclass(frozen=True)
 class Growth:
@@ -63,15 +71,19 @@ def read_growth(
     logs = RawFolder(spark, folder)
     changed = _changed_logs(_list_files(logs, host), known).repartition(parallelism(spark), *LOG_FILE)
     find_ranges = partial(_unread_ranges, logs.file_system, with_backlog)
-    ranges = materialize(expand_rows(changed, find_ranges, f"{FILE_PROGRESS}, live string, start long"))
+    ranges = materialize(expand_rows(changed, find_ranges, f"{FILE_PROGRESS}, live string, plain boolean, start long"))
 
-    starts = F.explode(F.sequence("start", F.col("bytes_read") - 1, F.lit(block_bytes)))
-    wanted = ranges.where("bytes_read > start").withColumn("block", starts)
+    span_bytes = F.when(F.col("plain"), block_bytes).otherwise(F.col("bytes_read"))
+    wanted = (
+        ranges.where("bytes_read > start")
+        .withColumn("block", F.explode(F.sequence("start", F.col("bytes_read") - 1, span_bytes)))
+        .withColumn("until", F.least(F.col("block") + span_bytes, "bytes_read"))
+    )
     file_key, block_key = [*LOG_FILE, "rotation"], [*LOG_FILE, "rotation", "block"]
     blocks = materialize(
         expand_rows(
             wanted.repartition(parallelism(spark), *block_key),
-            partial(_read_block, logs.file_system, block_bytes),
+            partial(_read_blocks, logs.file_system, block_bytes),
             "host string, log_path string, rotation int, block long, file_lines long, lines_read long, "
             "n_lines long, text binary",
         )
@@ -92,38 +104,44 @@ def read_growth(
     progress = ranges.join(gained, file_key, "left").withColumns(
         {"file_lines": F.col("file_lines") + n_lines, "lines_read": F.col("lines_read") + F.sum(n_lines).over(of_log)}
     )
-    return Growth(lines.selectExpr(*LOG_FILE, *numbers, "message"), progress.drop("live", "start", "n_lines"))
+    return Growth(lines.selectExpr(*LOG_FILE, *numbers, "message"), progress.drop("live", "plain", "start", "n_lines"))
 
 
 def _list_files(logs: RawFolder, host: str | None) -> DataFrame:
-    """Each file with its log, the full path of that log's ``live`` file, and its own ``rotation``: 0 if it is that."""
+    """Each file with its log, the full path of that log's ``live`` file, and its own ``rotation``: 0 if it is that.
+
+    While a file is being compressed it is there twice, and only the ``plain`` one is whole.
+    """
     entries = materialize(logs.top_level())
     files = entries.where("NOT is_folder").union(logs.files_below(entries.where("is_folder")))
-    numbered = r"\.([1-9][0-9]{0,5})\z"
+    numbered = r"\.([1-9][0-9]{0,5})(\.gz)?\z"
     live = F.regexp_replace("path", numbered, "")
     parts = F.split(live, "/", 2)
     names = (F.lit(host), live) if host is not None else (parts[0], F.element_at(parts, -1))
-    return files.where(live.endswith(LOG_SUFFIX)).withColumns(
+    named = files.where(live.endswith(LOG_SUFFIX)).withColumns(
         {
             **dict(zip(LOG_FILE, names, strict=True)),
             "live": F.concat(F.lit(f"{logs.root}/"), live),
             "rotation": F.zeroifnull(F.regexp_extract("path", numbered, 1).try_cast("int")),
+            "plain": ~F.col("path").endswith(".gz"),
         }
     )
+    return keep_latest(named, [*LOG_FILE, "rotation"], ["plain"])
 
 
 def _changed_logs(files: DataFrame, known: DataFrame) -> DataFrame:
     """One row per log that isn't as it was: its ``files`` and what was ``known`` of it, both oldest first."""
     status = ("rotation", "n_bytes", "modified_at")
-    marks = ("head", "tail", "bytes_read", "file_lines", "passed_over")
-    oldest_first = F.sort_array(F.collect_list(F.struct(*status)), asc=False)
-    now = files.groupBy(*LOG_FILE, "live").agg(oldest_first.alias("files"))
+    marks = ("head", "tail", "bytes_read", "file_lines", "passed_over", "damaged")
+
+    def oldest_first(*more: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct(*status, *more)), asc=False)
+
+    now = files.groupBy(*LOG_FILE, "live").agg(oldest_first().alias("now"), oldest_first("plain").alias("files"))
     before = known.groupBy(*LOG_FILE).agg(
-        oldest_first.alias("files_before"),
-        F.sort_array(F.collect_list(F.struct(*status, *marks)), asc=False).alias("known"),
-        F.max("lines_read").alias("lines_read"),
+        oldest_first().alias("before"), oldest_first(*marks).alias("known"), F.max("lines_read").alias("lines_read")
     )
-    return now.join(before, list(LOG_FILE), "left").where("NOT files <=> files_before").drop("files_before")
+    return now.join(before, list(LOG_FILE), "left").where("NOT now <=> before").drop("now", "before")
 
 
 def _unread_ranges(file_system: FileSystem, with_backlog: bool, log: dict) -> Iterator[dict]:
@@ -133,37 +151,47 @@ def _unread_ranges(file_system: FileSystem, with_backlog: bool, log: dict) -> It
     """
     with ExitStack() as stack:
         files, known = log["files"], log["known"] or []
-        if not (opened := _open_together(file_system, log["live"], [file["rotation"] for file in files], stack)):
+        if not (opened := _open_together(file_system, log["live"], files, stack)):
             return
         skips_rotated = not with_backlog and all(was["passed_over"] for was in known)
         for file, content, before in zip(files, opened, _recognise(files, opened, known), strict=True):
             start = before.get("bytes_read", 0)
-            end = _end_of_last_line(content, start)
-            n_marked = min(end, _MARK_BYTES)
-            marks = {"head": content.read_at(n_marked, 0), "tail": content.read_at(n_marked, end - n_marked)}
+            marks = before if _is_same_archive(file, content, before) else _marks_at_end(content, start)
             counts = {"file_lines": before.get("file_lines") or 0, "lines_read": log["lines_read"] or 0}
             passed_over = before["passed_over"] if before else skips_rotated and file["rotation"] > 0
-            places = {"start": end if passed_over else start, "bytes_read": end, "passed_over": passed_over}
-            yield log | file | marks | counts | places
+            places = {"start": marks["bytes_read"] if passed_over else start, "passed_over": passed_over}
+            yield log | marks | file | counts | places
+
+
+def _marks_at_end(content: _Content, start: int) -> dict:
+    """What a file is known by once all its finished lines are read."""
+    end = _end_of_last_line(content, start)
+    n_marked = min(end, _MARK_BYTES)
+    return {
+        "bytes_read": end,
+        "tail": content.read_at(n_marked, end - n_marked),
+        "head": content.read_at(n_marked, 0),
+        "damaged": isinstance(content, Gunzipped) and content.damaged,
+    }
 
 
-def _open_together(file_system: FileSystem, live: str, rotations: list[int], stack: ExitStack) -> list[pa.NativeFile]:
+def _open_together(file_system: FileSystem, live: str, files: Sequence[dict], stack: ExitStack) -> list[_Content]:
     """A log's listed files, or none if a rotation has given one an unlisted name, or happens while they are opened."""
 
-    def newest_rotated() -> tuple[int | None, int | None]:
-        info = file_system.get_file_info(_name_of(live, 1))
-        return info.size, info.mtime_ns
+    def present(rotation: int) -> list[tuple[int, int]]:
+        found = file_system.get_file_info([_name_of(live, rotation, plain) for plain in (True, False)])
+        return [(info.size, info.mtime_ns) for info in found if info.is_file]
 
-    before = newest_rotated()
+    newest_rotated, listed = present(1), {file["rotation"]: file["plain"] for file in files}
     try:
-        opened = [stack.enter_context(file_system.open_input_file(_name_of(live, each))) for each in rotations]
+        opened = [stack.enter_context(_open(file_system, live, *file)) for file in listed.items()]
     except FileNotFoundError:
         return []
-    unlisted = file_system.get_file_info([_name_of(live, each + 1) for each in rotations if each + 1 not in rotations])
-    return opened if newest_rotated() == before and not any(info.is_file for info in unlisted) else []
+    unlisted = (present(rotation + 1) for rotation in listed if rotation + 1 not in listed)
+    return opened if not any(unlisted) and present(1) == newest_rotated else []
 
 
-def _recognise(files: Sequence[dict], opened: Sequence[pa.NativeFile], known: Sequence[dict]) -> list[dict]:
+def _recognise(files: Sequence[dict], opened: Sequence[_Content], known: Sequence[dict]) -> list[dict]:
     """What was known of each file, or nothing for a new one.
 
     Files leave a log at its old end and join it at the new, so the two lists differ by an offset. The best offset
@@ -172,28 +200,35 @@ def _recognise(files: Sequence[dict], opened: Sequence[pa.NativeFile], known: Se
 
     def paired(offset: int) -> list[dict]:
         candidates = (known[place] if 0 <= place < len(known) else {} for place in range(offset, offset + len(files)))
-        return [was if was and _holds(content, was) else {} for content, was in zip(opened, candidates, strict=True)]
+        return [
+            was if was and (_is_same_archive(file, content, was) or _holds(content, was)) else {}
+            for file, content, was in zip(files, opened, candidates, strict=True)
+        ]
 
     def evidence(pairing: list[dict]) -> tuple[int, int]:
-        untouched = (
-            (was["n_bytes"], was["modified_at"]) == (file["n_bytes"], file["modified_at"])
-            for file, was in zip(files, pairing, strict=True)
-            if was
-        )
-        return sum(untouched), sum(was["bytes_read"] for was in pairing if was)
+        return sum(map(_is_untouched, files, pairing)), sum(was["bytes_read"] for was in pairing if was)
 
     return max(map(paired, [*range(len(known) + 1), *range(-1, -len(files), -1)]), key=evidence)
 
 
-def _holds(content: pa.NativeFile, marks: dict) -> bool:
+def _is_untouched(file: dict, was: dict) -> bool:
+    return all(file[name] == was.get(name) for name in ("n_bytes", "modified_at"))
+
+
+def _is_same_archive(file: dict, content: _Content, was: dict) -> bool:
+    """A gzipped file doesn't grow, so one that was read needn't be unpacked whenever its log gains a line."""
+    return not file["plain"] and _is_untouched(file, was) and content.read_at(len(was["head"]), 0) == was["head"]
+
+
+def _holds(content: _Content, marks: dict) -> bool:
     """Whether a file begins as the marked one did, and has the same bytes before ``bytes_read``."""
     head, tail, end = marks["head"], marks["tail"] or b"", marks["bytes_read"]
-    if content.size() < max(end, len(head)):
+    if isinstance(content, pa.NativeFile) and content.size() < max(end, len(head)):
         return False
     return content.read_at(len(head), 0) == head and content.read_at(len(tail), end - len(tail)) == tail
 
 
-def _end_of_last_line(content: pa.NativeFile, start: int) -> int:
+def _end_of_last_line(content: _Content, start: int) -> int:
     """The place after the last line feed, or ``start`` if none lies beyond it."""
     for end in range(content.size(), start, -_SEARCH_BYTES):
         begin = max(end - _SEARCH_BYTES, start)
@@ -202,26 +237,30 @@ def _end_of_last_line(content: pa.NativeFile, start: int) -> int:
     return start
 
 
-def _read_block(file_system: FileSystem, block_bytes: int, block: dict) -> Iterator[dict]:
-    """The lines that begin in a block, as one ``text`` without its last line feed."""
-    with io.BufferedReader(_open_marked(file_system, block)) as content:
-        if content.seek(max(block["block"] - 1, block["start"])) < block["block"]:
+def _read_blocks(file_system: FileSystem, block_bytes: int, span: dict) -> Iterator[dict]:
+    """The lines that begin from ``block`` on and before ``until``: per block, a ``text`` without its last line feed."""
+    with io.BufferedReader(_open_marked(file_system, span)) as content:
+        if content.seek(max(span["block"] - 1, span["start"])) < span["block"]:
             content.readline(block_bytes + 1)
-        text = content.read(max(min(block["block"] + block_bytes, block["bytes_read"]) - content.tell(), 0))
-        if text:
+        while text := content.read(max(min(block_bytes, span["until"] - content.tell()), 0)):
             text += b"" if text.endswith(b"\n") else content.readline()
-            yield block | {"n_lines": text.count(b"\n"), "text": text[:-1]}
+            yield span | {"block": content.tell() - len(text), "n_lines": text.count(b"\n"), "text": text[:-1]}
 
 
-def _open_marked(file_system: FileSystem, file: dict) -> pa.NativeFile:
-    for rotation in range(file["rotation"], file["rotation"] + _LATE_ROTATIONS):
+def _open_marked(file_system: FileSystem, file: dict) -> _Content:
+    for rotation, plain in product(range(file["rotation"], file["rotation"] + _LATE_ROTATIONS), (True, False)):
         with suppress(FileNotFoundError):
-            content = file_system.open_input_file(_name_of(file["live"], rotation))
+            content = _open(file_system, file["live"], rotation, plain)
             if _holds(content, file):
                 return content
             content.close()
     raise FileNotFoundError(f"a file of {file['live']} went away while it was read; the next run goes on without it")
 
 
-def _name_of(live: str, rotation: int) -> str:
-    return f"{live}.{rotation}" if rotation else live
+def _open(file_system: FileSystem, live: str, rotation: int, plain: bool) -> _Content:
+    content = file_system.open_input_file(_name_of(live, rotation, plain))
+    return content if plain else Gunzipped(content)
+
+
+def _name_of(live: str, rotation: int, plain: bool) -> str:
+    return (f"{live}.{rotation}" if rotation else live) + ("" if plain else ".gz")

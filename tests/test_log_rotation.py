@@ -1,7 +1,9 @@
 """Following logs while they grow and rotate. All lines are made up."""
 
+import gzip
 import json
 import os
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -18,8 +20,8 @@ class Log:
         self.live.parent.mkdir(parents=True)
         self.live.write_text(text)
 
-    def rotated(self, number: int) -> Path:
-        return Path(f"{self.live}.{number}") if number else self.live
+    def rotated(self, number: int, suffix: str = "") -> Path:
+        return Path(f"{self.live}.{number}{suffix}" if number else f"{self.live}{suffix}")
 
     def append(self, text: str) -> "Log":
         with self.live.open("a") as file:
@@ -27,12 +29,17 @@ class Log:
         return self
 
     def rotate(self, n_kept: int = 5) -> "Log":
-        for number in reversed(range(n_kept)):
-            if self.rotated(number).exists():
-                self.rotated(number).replace(self.rotated(number + 1))
+        for number, suffix in product(reversed(range(n_kept)), ("", ".gz")):
+            if self.rotated(number, suffix).exists():
+                self.rotated(number, suffix).replace(self.rotated(number + 1, suffix))
         self.live.touch()
         return self
 
+    def compress(self, number: int = 1) -> "Log":
+        self.rotated(number, ".gz").write_bytes(gzip.compress(self.rotated(number).read_bytes()))
+        self.rotated(number).unlink()
+        return self
+
 
 @pytest.fixture
 def folder(tmp_path):
@@ -122,14 +129,17 @@ def test_a_rotation_between_a_stop_and_the_rerun_loses_and_doubles_nothing(store
     assert messages(store) == {"web": "a b c"}
 
 
+@pytest.mark.parametrize("packs", [False, True])
 @pytest.mark.parametrize("n_steps", [1, 2])
-def test_a_rotation_in_the_middle_of_a_run_loses_and_doubles_nothing(store, folder, run, monkeypatch, n_steps):
+def test_a_rotation_in_the_middle_of_a_run_loses_and_doubles_nothing(store, folder, run, monkeypatch, n_steps, packs):
     log, materialize, steps = Log(folder, "web", "a\n").rotate().append("b\n"), log_growth.materialize, []
 
     def rotating(rows):
         steps.append(materialize(rows))
         if len(steps) == n_steps:
             log.rotate().append("c\n")
+            if packs:
+                log.compress(1).compress(2)
         return steps[-1]
 
     monkeypatch.setattr(log_growth, "materialize", rotating)
@@ -145,3 +155,46 @@ def test_the_ingestion_log_follows_rotations_but_leaves_earlier_ones_out(store,
     log.append("b\n").rotate().append("c\n")
     follow_logs(str(folder), store, "h")
     assert rows_of(store.table("ingest_logs").read(), "line_no", "message") == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_every_way_of_compressing_stores_each_line_once(store, folder, run):
+    logs = {name: Log(folder, name, "a\n") for name in "at_once delayed twice backlog under_way alike".split()}
+    logs["backlog"].rotate().compress().append("b\n")
+    run()
+
+    logs["at_once"].append("b\nlonger\nc\n").rotate().compress().append("d\n")
+    logs["delayed"].append("b\n").rotate().append("c\n").rotate().compress(2).append("d\n")
+    logs["twice"].rotate().compress().append("b\n").rotate().compress().append("c\n")
+    logs["backlog"].rotate().compress().append("c\n")
+    logs["under_way"].append("b\n").rotate().append("c\n").rotated(1, ".gz").write_bytes(gzip.compress(b"a\nb\n")[:12])
+    logs["alike"].rotate().compress().append("a\n")
+    run(block_bytes=3)
+    logs["under_way"].compress().append("d\n")
+    run()
+    assert messages(store) == {
+        "at_once": "a b longer c d",
+        "delayed": "a b c d",
+        "twice": "a b c",
+        "backlog": "a b c",
+        "under_way": "a b c d",
+        "alike": "a a",
+    }
+    assert store.table("container_log_progress").read().where("damaged").isEmpty()
+
+
+def test_a_damaged_archive_gives_its_first_lines_and_one_that_was_read_is_not_unpacked_again(store, folder, run):
+    cut, sound = Log(folder, "cut", "d\n"), Log(folder, "sound", "a\n" * 500).rotate().compress()
+    cut.rotated(1, ".gz").write_bytes(gzip.compress(b"a\nb\nlost\n", compresslevel=0)[:-10])
+    run()
+
+    # Its checksum is spoilt on purpose, which only unpacking it to its end could notice.
+    archive = sound.rotated(1, ".gz")
+    modified = archive.stat().st_mtime_ns
+    archive.write_bytes(archive.read_bytes()[:-8] + bytes(8))
+    os.utime(archive, ns=(0, modified))
+    for log in (cut, sound):
+        log.rotate().append("e\n")
+    run()
+    assert messages(store) == {"cut": "a b d e", "sound": "a " * 500 + "e"}
+    damaged = store.table("container_log_progress").read().where("damaged")
+    assert rows_of(damaged, "log_path", "run_no", "rotation") == [("cut/cut-json.log", n, n) for n in (1, 2)]
