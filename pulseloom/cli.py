@@ -89,6 +89,11 @@ def run_replay(store: Store, success: str | None, failure: str | None) -> None:
     _print_written(replay_refused(store, success, failure))
 
 
+def run_replay_stream(store: Store) -> None:
+    """Ingest the files again whose write failed in a stream, each in the hour of its arrival. Stop the stream first."""
+    uploads.replay_by_hour(store)
+
+
 def show_runs(store: Store, out: str | None) -> None:
     """Show the files, samples and points of each ingestion run, latest first."""
     _deliver(finished_runs(store).orderBy("run_no", ascending=False), out)
@@ -277,6 +282,7 @@ def _parser() -> argparse.ArgumentParser:
     add("import", run_import, "--data", "--store")
     add("ingest", run_ingest, "--inbox", "--store", "--success", "--failure", "--frozen")
     add("replay", run_replay, "--store", "--success", "--failure", "--frozen")
+    add("replay-stream", run_replay_stream, "--store", "--frozen")
     add("runs", show_runs, "--store", "--out")
     add("catalogue", run_catalogue, "--store")
     add("export-dump", run_export_dump, "--store", "--dump", "--max-lines")
@@ -290,8 +296,8 @@ def _parser() -> argparse.ArgumentParser:
     add("document-fields", show_document_fields, "--store", "--out")
     add("compact", run_compact, "--store").add_argument("table", choices=LAYOUTS, metavar="table")
     add("withdraw", run_withdraw, "--store", "--export").add_argument("users", nargs="+", metavar="user")
-    stream = add("stream", run_stream, "--data", "--store", "--every", "--files-per-batch")
+    stream = add("stream", run_stream, "--data", "--store", "--every", "--files-per-batch", "--frozen")
     stream.add_argument("name", choices=STREAMS)
-    add("watch-inbox", watch_inbox, "--inbox", "--store", "--every")
+    add("watch-inbox", watch_inbox, "--inbox", "--store", "--every", "--frozen")
     add("watch-logs", watch_logs, "--logs", "--host", "--events", "--store", "--every")
     return parser

@@ -115,10 +115,17 @@ def ingest(
 def replay_refused(
     store: Store, success: str | None = None, failure: str | None = None, run_at: datetime | None = None
 ) -> Points:
-    """Ingest the quarantined files that failed with a write error again, as one run, and return their points.
+    """Ingest the quarantined files that failed with a write error again, as one run, and return their points."""
+    with refused_uploads(store, failure) as refused:
+        return store_run(prepare_run(refused, store, SIGNALS, success, failure, run_at), store)
+
+
+@contextmanager
+def refused_uploads(store: Store, failure: str | None = None) -> Iterator[DataFrame]:
+    """The quarantined files whose write failed, for the block to ingest again.
 
     Invalid files stay where they are, and so do files that are refused once more. A file leaves the quarantine
-    only after the ledger has it as written, so the job can be repeated at any point.
+    only after the ledger has it as written, so a replay can be repeated at any point.
     """
     quarantine = store.table("quarantine", failure)
 
@@ -127,11 +134,10 @@ def replay_refused(
         written = _known_names(refused, store.table("ledger").read().where(F.col("status") == WRITTEN))
         return refused.join(broadcast_if_small(written), "file_name", "left_semi" if is_written else "left_anti")
 
-    points = store_run(prepare_run(refused_files(is_written=False), store, SIGNALS, success, failure, run_at), store)
+    yield refused_files(is_written=False)
     settled = refused_files(is_written=True)
     if not settled.isEmpty():
         quarantine.replace(settled, ["file_name"], settled.limit(0))
-    return points
 
 
 def prepare_run(
@@ -178,7 +184,7 @@ def store_run(run: Run, store: Store) -> Points:
     files, figures = run.files, run.figures + Counter(n_accepted=run.figures["n_offered"])
     if refused := [each.refused for each in written.values() if each.refused is not None]:
         names, counted = materialize_counting(union_all(refused), n_refused=F.count("*"))
-        files = _with_write_errors(run, names)
+        files = with_write_errors(run.files, names, run.uploads)
         figures = run.figures + counted + Counter(n_accepted=sum(each.count() for each in points.values()))
 
     ledger = store.table("ledger")
@@ -211,6 +217,15 @@ def hold_files(validated: DataFrame) -> DataFrame:
     return materialize(_with_needed_bodies(validated, keep_all=False))
 
 
+def with_write_errors(files: DataFrame, names: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The files, with the named ones failed. Their bodies weren't kept, so those are read again from the uploads."""
+    names, files = broadcast_if_small(names), files.drop("lines")
+    outcome = {"status": F.lit(FAILED), "reason": F.lit(WRITE_ERROR), "n_samples": F.lit(0)}
+    bodies = uploads.join(names, "file_name", "left_semi").select("file_name", "body")
+    failed = files.drop("body").join(names, "file_name", "left_semi").join(bodies, "file_name", "left")
+    return materialize(files.join(names, "file_name", "left_anti").unionByName(failed.withColumns(outcome)))
+
+
 def record_outcomes(files: DataFrame, store: Store) -> None:
     """Quarantine the failed files, then enter all in the ledger."""
     _file_away(files, store, success=None, failure=None)
@@ -243,7 +258,8 @@ def account_for_files(store: Store, success: str, failure: str | None = None) ->
     """Each file's latest ledger entry, the size of its filed copy, and the number of stored points that it won."""
     copies = union_all([store.table("archive", success).read(), store.table("quarantine", failure).read()])
     sizes = copies.groupBy("file_name").agg(F.max(F.octet_length("body")).cast("long").alias("n_bytes"))
-    outcomes = keep_latest(store.table("ledger").read(), ["file_name"], ["run_no"]).join(sizes, "file_name", "left")
+    entries = keep_latest(store.table("ledger").read(), ["file_name"], ["run_no", "processed_at"])
+    outcomes = entries.join(sizes, "file_name", "left")
     return outcomes.join(points_won(store.read_points()), "file_name", "left").fillna({"n_stored": 0})
 
 
@@ -267,15 +283,6 @@ def _with_needed_bodies(validated: DataFrame, keep_all: bool) -> DataFrame:
     return validated if keep_all else validated.withColumn("body", F.when(F.col("status") == FAILED, F.col("body")))
 
 
-def _with_write_errors(run: Run, names: DataFrame) -> DataFrame:
-    """The run's files, with the named ones failed. Their bodies weren't kept, so those are read again."""
-    names, files = broadcast_if_small(names), run.files.drop("lines")
-    outcome = {"status": F.lit(FAILED), "reason": F.lit(WRITE_ERROR), "n_samples": F.lit(0)}
-    bodies = run.uploads.join(names, "file_name", "left_semi").select("file_name", "body")
-    failed = files.drop("body").join(names, "file_name", "left_semi").join(bodies, "file_name", "left")
-    return materialize(files.join(names, "file_name", "left_anti").unionByName(failed.withColumns(outcome)))
-
-
 def _file_away(files: DataFrame, store: Store, success: str | None, failure: str | None) -> None:
     """Quarantine the failed files, and archive the others if asked to.
 

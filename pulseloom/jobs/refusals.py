@@ -5,7 +5,7 @@ those are repaired as one series. Nothing is known of a fault but which writes f
 until single units are left. That takes about k * log2(n / k) writes for k bad units among n.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -43,10 +43,9 @@ def write_sound_units(offered: DataFrame, signal: Signal, store: Store) -> tuple
     offered = materialize(offered.withColumn("unit", unit_of(signal)))
     store.write_points(signal, offered.limit(0))
     refused = materialize(_refused_by_gate(offered, signal, store.gate))
-    admitted = attach(offered, refused.withColumn("refused", F.lit(True)), ["unit"], spread_by=["ts_ns"], how="left")
-    admitted = admitted.where("refused IS NULL").drop("refused")
+    admitted = _marked(offered, refused, spread_by="ts_ns").where("refused IS NULL").drop("refused")
 
-    failed_units = _write_by_halves(admitted, signal, store)
+    failed_units = _write_by_halves(admitted, lambda part: store.write_points(signal, _winners(part)))
     stored = materialize(_winners(admitted.where(~F.col("unit").isin(failed_units or []))))
     if failed_units is not None:
         # The halves were written in no particular order, so an earlier file may have overwritten a later one.
@@ -55,6 +54,25 @@ def write_sound_units(offered: DataFrame, signal: Signal, store: Store) -> tuple
     return stored, materialize(refused)
 
 
+def write_sound_files(
+    files: DataFrame, offered: DataFrame, signal: Signal, gate: Gate | None, write: Callable[[DataFrame], None]
+) -> DataFrame:
+    """``write_sound_units`` for a writer that takes files, in any parts and order. Returns each failed ``file_name``.
+
+    ``offered`` has the points that each unit would write on its own.
+    """
+    write(files.limit(0))
+    refused = materialize(_refused_by_gate(offered.withColumn("unit", unit_of(signal)), signal, gate))
+    marked = _marked(files.withColumn("unit", unit_of(signal)), refused, spread_by="file_name")
+    failed_units = _write_by_halves(marked.where("refused IS NULL"), lambda part: write(part.select(files.columns)))
+    return marked.where(F.col("refused") | F.col("unit").isin(failed_units or [])).select("file_name")
+
+
+def _marked(rows: DataFrame, units: DataFrame, spread_by: str) -> DataFrame:
+    """Add ``refused``, which is true in the given units and null in the others."""
+    return attach(rows, units.withColumn("refused", F.lit(True)), ["unit"], [spread_by], how="left")
+
+
 def _refused_by_gate(offered: DataFrame, signal: Signal, gate: Gate | None) -> DataFrame:
     """A gate is called in tasks, so all of them halve their own batches side by side. A large unit may span many."""
 
@@ -77,13 +95,13 @@ def _refused_by_gate(offered: DataFrame, signal: Signal, gate: Gate | None) -> D
     return offered.sortWithinPartitions("unit").mapInArrow(offer, "unit long").distinct()
 
 
-def _write_by_halves(points: DataFrame, signal: Signal, store: Store) -> list[int] | None:
+def _write_by_halves(rows: DataFrame, write: Callable[[DataFrame], None]) -> list[int] | None:
     """The units that the table itself fails on, such as those that meet a corrupt file. None if one write took all."""
     waiting, failed_units, n_failures = [F.lit(True)], [], 0
     while waiting:
-        part = points.where(waiting.pop())
+        part = rows.where(waiting.pop())
         try:
-            store.write_points(signal, _winners(part))
+            write(part)
         except Exception:
             n_failures += 1
             least, greatest = part.agg(F.min("unit"), F.max("unit")).first()

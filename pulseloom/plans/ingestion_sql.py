@@ -84,9 +84,10 @@ SELECT dataset, user_id, count(*) FILTER (user_id NOT IN ('u1', 'U15')) AS n_kep
 FROM owned GROUP BY 1, 2
 """
 
+FROZEN = "frozen AS (SELECT file_name FROM uploaded WHERE ts_ns >= 1706569200000000000 AND ts_ns < 1706572800000000000)"
+
 RECOVER_FAILED_WRITES = f"""
-WITH {SAMPLES}, {repaired("user_id")}, {UPLOADED},
-frozen AS (SELECT file_name FROM uploaded WHERE ts_ns >= 1706569200000000000 AND ts_ns < 1706572800000000000),
+WITH {SAMPLES}, {repaired("user_id")}, {UPLOADED}, {FROZEN},
 runs AS (
     SELECT file_name, 1 + bool_or(file_name IN (FROM frozen)) OVER (
         PARTITION BY signal_type, if(signal_type = 'RrInterval', user_id, file_name))::INT AS run_no
@@ -103,6 +104,19 @@ SELECT file_name, if(run_no = 2, 'write_error', reason) AS first_reason, run_no,
 FROM ledger LEFT JOIN runs USING (file_name)
 """
 
+STREAM_RECOVER_WRITES = f"""
+WITH {SAMPLES}, {repaired("user_id, run_hour")}, {UPLOADED}, {FROZEN},
+outcomes AS (
+    SELECT file_name, bool_or(file_name IN (FROM frozen)) OVER (
+        PARTITION BY signal_type, run_hour, if(signal_type = 'RrInterval', user_id, file_name)) AS replayed
+    FROM ledger WHERE reason IS NULL
+)
+SELECT signal, user_id, device_address, ts_ns, x, y, z, rr_ms, file_name, replayed
+FROM uploaded JOIN outcomes USING (file_name)
+QUALIFY row_number() OVER (
+    PARTITION BY signal, user_id, device_address, ts_ns ORDER BY run_hour DESC, file_name DESC, pos DESC) = 1
+"""
+
 SERIES_CATALOGUE = f"""
 WITH {INGESTED},
 final_acm AS (

@@ -107,7 +107,7 @@ class Store:
 
     ``shards`` splits every day or month by user, host or container, so that one late upload
     opens the files of a shard and not of a whole day. Keep a day's shard near a gigabyte.
-    ``gate`` is a check that the batch jobs' writes of points have to pass.
+    ``gate`` is a check that every job's and stream's writes of points have to pass.
     """
 
     spark: SparkSession
@@ -144,10 +144,14 @@ class Store:
 
     def write_points(self, signal: Signal, points: DataFrame) -> None:
         """Upsert points with distinct keys: all of them or, if the gate refuses any, none."""
+        self.points(signal).upsert(self.admit(signal, points))
+
+    def admit(self, signal: Signal, points: DataFrame) -> DataFrame:
+        """The points, once the gate has taken them all. Otherwise this raises ``WriteRefused``."""
         if self.gate is not None:
             points = materialize(points)
             pass_gate(points, signal, self.gate)
-        self.points(signal).upsert(points)
+        return points
 
     def read_points(self, signals: Sequence[Signal] = SIGNALS) -> Points:
         """The signal tables as they are now. Later writes don't change these DataFrames."""

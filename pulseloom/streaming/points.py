@@ -42,7 +42,7 @@ def start_point_writes(
     """Apply a write log. A point keeps its highest ``write_seq``, whatever order they come in."""
 
     def apply_batch(batch: DataFrame, load: Load) -> None:
-        store.points(signal).merge(batch, latest_writes, load)
+        store.points(signal).merge(store.admit(signal, batch), latest_writes, load)
         note_points({signal: batch}, store)
 
     return start_stream(f"{signal.name}_writes", writes, store, apply_batch, every)

@@ -1,5 +1,8 @@
 """Ingest uploads as they arrive. The files received in one UTC hour form a run."""
 
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
@@ -8,7 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulseloom.jobs.catalogue import note_points
-from pulseloom.jobs.ingest import hold_files, open_new_files, record_outcomes, unconsumed
+from pulseloom.jobs.ingest import (
+    hold_files,
+    open_new_files,
+    record_outcomes,
+    refused_uploads,
+    unconsumed,
+    with_write_errors,
+)
+from pulseloom.jobs.refusals import write_sound_files
 from pulseloom.operators.frames import keep_latest, recency, union_all
 from pulseloom.operators.hot_keys import look_up
 from pulseloom.operators.points import BEAT_SERIES, UPLOAD_ORDER, points_from_files
@@ -28,6 +39,9 @@ def start_ingestion(uploads: DataFrame, store: Store, every: timedelta | None =
     """Consume each upload once. Of samples for one point the later run wins, then the later file.
 
     The stored points don't depend on how the files are split into batches, or on their order.
+
+    A failed write quarantines only its motion file, or the batch's heartbeat files of one user and hour, and
+    the stream goes on. What earlier batches stored of that hour stays. See ``replay_by_hour``.
     """
 
     def apply_batch(batch: DataFrame, _: Load) -> None:
@@ -46,38 +60,89 @@ def start_inbox_ingestion(inbox: str, store: Store, every: timedelta | None = No
     return start_stream(name_for_folder("inbox", inbox), stream_inbox(store.spark, inbox), store, apply_batch, every)
 
 
+def replay_by_hour(store: Store) -> None:
+    """Ingest the files again whose write failed in a stream, which must not be running meanwhile.
+
+    Each joins the run of the hour in which it was received, so the points end up as if it had never failed.
+    """
+    with refused_uploads(store) as refused:
+        _ingest_by_hour(refused, store)
+
+
 def _ingest_by_hour(pending: DataFrame, store: Store) -> None:
     files = hold_files(validate(pending).withColumn("run_at", run_hour()))
     if files.isEmpty():
         return
     now = datetime.now(UTC)
+    writers = {signal: (_BeatWriter if signal == RRI else _MotionWriter)(signal, store, now) for signal in SIGNALS}
+    outcomes = for_each(store.spark, SIGNALS, lambda signal: writers[signal].write_sound(good_files(files, signal)))
+    note_points({signal: union_all(writer.changed) for signal, writer in writers.items()}, store)
+    if failed := [names for names in outcomes.values() if names is not None]:
+        files = with_write_errors(files, materialize(union_all(failed)), pending)
+    record_outcomes(files, store)
 
-    def store_points(signal: Signal) -> DataFrame:
-        if signal == RRI:
-            return _revise_beats(good_files(files, RRI), store, now)
-        points = points_from_files(good_files(files, signal), signal).withColumn("written_at", F.lit(now))
-        store.points(signal).merge(points, partial(keep_latest, key=POINT_KEY, order=UPLOAD_ORDER))
-        return points
 
-    note_points(for_each(store.spark, SIGNALS, store_points), store)
-    record_outcomes(files, store)
+@dataclass
+class _Writer(ABC):
+    """Stores one signal's files of a batch. ``changed`` gathers the points that each write put in or took out."""
+
+    signal: Signal
+    store: Store
+    now: datetime
+    changed: list[DataFrame] = field(default_factory=list)
+
+    def write_sound(self, files: DataFrame) -> DataFrame | None:
+        """Write the files at once. If that fails in any way, go unit by unit and return the names of the failed."""
+        try:
+            self.write(files)
+        except Exception:
+            return write_sound_files(files, self.offered(files), self.signal, self.store.gate, self.write)
+        return None
+
+    @abstractmethod
+    def write(self, files: DataFrame) -> None:
+        """Store the files' points, or raise."""
 
+    @abstractmethod
+    def offered(self, files: DataFrame) -> DataFrame:
+        """The points that each unit of the files would write on its own."""
 
-def _revise_beats(arrived: DataFrame, store: Store, now: datetime) -> DataFrame:
-    """Repair each user's run again with all its files so far, and withdraw its earlier beats.
+    def _points(self, files: DataFrame, key: Sequence[str]) -> DataFrame:
+        return points_from_files(files, self.signal, key).withColumn("written_at", F.lit(self.now))
+
+
+class _MotionWriter(_Writer):
+    """Merges points with the stored ones, so that the later run and file win whenever they arrive."""
+
+    def write(self, files: DataFrame) -> None:
+        points = self.store.admit(self.signal, self._points(files, POINT_KEY))
+        self.store.points(self.signal).merge(points, partial(keep_latest, key=POINT_KEY, order=UPLOAD_ORDER))
+        self.changed.append(points)
+
+    def offered(self, files: DataFrame) -> DataFrame:
+        return self._points(files, [*POINT_KEY, "file_name"])
+
+
+class _BeatWriter(_Writer):
+    """Repairs each user's run again with all its files so far, and withdraws its earlier beats.
 
     A file that joins a run can move the times and change the sensor of beats already stored.
-    Returns the beats that were withdrawn or put in.
     """
-    kept_files = store.table("rri_files")
-    joined_runs = arrived.select(*BEAT_SERIES).distinct()
-    in_same_runs = look_up(kept_files.read_around(arrived), joined_runs, BEAT_SERIES, spread_by=["file_name"])
-    earlier = in_same_runs.join(arrived, "file_name", "left_anti")
-    fresh = materialize(points_from_files(union_all([arrived, earlier]), RRI, _KEY_IN_RUN))
-    withdrawn = fresh.limit(0) if earlier.isEmpty() else materialize(points_from_files(earlier, RRI, _KEY_IN_RUN))
-    _exchange_beats(withdrawn, fresh.withColumn("written_at", F.lit(now)), store)
-    kept_files.insert_new(arrived)
-    return union_all([withdrawn, fresh])
+
+    def write(self, files: DataFrame) -> None:
+        earlier = self._earlier_files(files)
+        fresh = self.store.admit(RRI, materialize(self._points(union_all([files, earlier]), _KEY_IN_RUN)))
+        withdrawn = fresh.limit(0) if earlier.isEmpty() else materialize(self._points(earlier, _KEY_IN_RUN))
+        _exchange_beats(withdrawn, fresh, self.store)
+        self.store.table("rri_files").insert_new(files)
+        self.changed += [withdrawn, fresh]
+
+    def offered(self, files: DataFrame) -> DataFrame:
+        return self._points(union_all([files, self._earlier_files(files)]), _KEY_IN_RUN)
+
+    def _earlier_files(self, arrived: DataFrame) -> DataFrame:
+        kept, joined_runs = self.store.table("rri_files").read_around(arrived), arrived.select(*BEAT_SERIES).distinct()
+        return look_up(kept, joined_runs, BEAT_SERIES, spread_by=["file_name"]).join(arrived, "file_name", "left_anti")
 
 
 def _exchange_beats(withdrawn: DataFrame, fresh: DataFrame, store: Store) -> None:
