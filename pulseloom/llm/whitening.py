@@ -6,8 +6,10 @@ In floating point that difference would cancel. In integers it is exact, and no
 rows are partitioned. The driver sees one number per pair of dimensions, however many vectors there are.
 """
 
+import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,10 @@ _EXACT = pa.decimal128(38, 0)
 _ENTRIES_AT_ONCE = 1 << 16
 _STRIP = 64
 
+# ``eigh`` errs by a rounding of the largest eigenvalue, so it gives nine digits of those within this share of it.
+_RESOLVED_SHARE = 1e-7
+_AXIS_BITS = 62
+
 # What a matrix of vectors adds to each of some totals.
 Summand = Callable[[np.ndarray], np.ndarray]
 
@@ -35,13 +41,14 @@ class Grid:
     scale: int = 64
     offset: int = 1_000_000
 
-    def place(self, embeddings: DataFrame) -> DataFrame:
-        """``vec_id`` and the integer ``vector`` of each finite embedding, with zeros added up to the longest.
+    def place(self, embeddings: DataFrame, width: int | None = None) -> DataFrame:
+        """``vec_id`` and the integer ``vector`` of each finite embedding, with zeros up to a width or the longest.
 
         An entry that needs more than 64 bits is an error.
         """
         finite = finite_embeddings(embeddings)
-        width = finite.agg(F.max(F.size("embedding"))).first()[0] or 0
+        if width is None:
+            width = finite.agg(F.max(F.size("embedding"))).first()[0] or 0
         filled = F.concat("embedding", F.array_repeat(F.lit(0.0), width - F.size("embedding")))
         vector = F.transform(filled, lambda entry: _whole_part(entry * self.scale) + self.offset)
         return finite.select("vec_id", vector.alias("vector"))
@@ -61,6 +68,21 @@ class Whitening:
     variances: np.ndarray
     total_variance: float
 
+    @property
+    def width(self) -> int:
+        return len(self.sums)
+
+    def to_json(self) -> str:
+        """The transform as text, from which ``from_json`` restores it bit for bit."""
+        return json.dumps(vars(self), default=np.ndarray.tolist)
+
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        saved = json.loads(text)
+        sums, variances = np.array(saved["sums"], object), np.array(saved["variances"], np.float64)
+        axes = np.reshape(saved["axes"], (len(sums), len(variances)))
+        return cls(saved["n"], sums, axes, variances, saved["total_variance"])
+
     def whiten(self, matrix: np.ndarray) -> np.ndarray:
         """The coordinates of some vectors on the axes that have a spread, in standard deviations."""
         near_mean, rest = _centre(matrix, self.sums, self.n)
@@ -110,20 +132,49 @@ def fit_whitening(vectors: DataFrame, n_components: int) -> Whitening:
         return matrix.astype(_holding(len(matrix) * _largest(matrix))).sum(axis=0)
 
     sums = _add_up(vectors, width, column_sums, _EXACT)
-    covariance = _polarised_covariance(vectors, n, sums)
-    variances, axes = np.linalg.eigh(covariance)
-    variances, axes = variances[::-1][:n_components], axes[:, ::-1][:, :n_components]
+    numerators, divisor = _polarised_covariance(vectors, n, sums)
+    variances, axes = leading_axes(numerators, divisor, min(n_components, width))
     signs = np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(len(variances))])
-    noise = variances[0] * width * np.finfo(np.float64).eps
-    return Whitening(n, sums, axes * signs, np.where(variances > noise, variances, 0), covariance.trace())
+    return Whitening(n, sums, axes * signs, variances, numerators.trace() / divisor)
+
+
+def leading_axes(numerators: np.ndarray, divisor: int, n_axes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The falling eigenvalues of a covariance in exact fractions, and their unit eigenvectors as columns.
+
+    One stray vector can make the first eigenvalue so large that the others drown in its rounding. So the axes
+    that ``eigh`` resolves are projected out of the exact matrix, and the rest is solved again. What lies below
+    the rounding of those axes themselves counts as no spread, and gets zeros.
+    """
+    variances, axes = np.zeros(n_axes), np.zeros((len(numerators), n_axes))
+    n_found, noise = 0, 0.0
+    while True:
+        values, vectors = (each[..., ::-1] for each in np.linalg.eigh((numerators / divisor).astype(np.float64)))
+        n_new = np.count_nonzero(values[: n_axes - n_found] > max(noise, values[0] * _RESOLVED_SHARE))
+        new = slice(n_found, n_found + n_new)
+        variances[new], axes[:, new], n_found = values[:n_new], vectors[:, :n_new], new.stop
+        if n_found == n_axes or not n_new:
+            return variances, axes
+        noise += (len(values) * np.finfo(np.float64).eps * values[0]) ** 2 / values[n_new - 1]
+        numerators, divisor = _projected_off(axes[:, new], numerators, divisor)
+
+
+def _projected_off(axes: np.ndarray, numerators: np.ndarray, divisor: int) -> tuple[np.ndarray, int]:
+    """A symmetric matrix of fractions without its parts along some axes, computed in integers."""
+    whole = np.ldexp(axes, _AXIS_BITS).astype(np.int64).astype(object)
+    unit = 1 << 2 * _AXIS_BITS
+    from_left = unit * numerators - whole @ (whole.T @ numerators)
+    return unit * from_left - (from_left @ whole) @ whole.T, divisor * unit**2
 
 
 def apply_whitening(vectors: DataFrame, model: Whitening) -> DataFrame:
-    """``vec_id``, ``deviation`` and the array ``whitened``, which is null on an axis without spread."""
+    """``vec_id``, ``deviation`` and the array ``whitened``, which is null on an axis without spread.
+
+    Vectors that come after the fit must be placed on its grid, at the model's ``width``. A longer one is an error.
+    """
     shared = vectors.sparkSession.sparkContext.broadcast(model)
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, matrix in _matrices(batches, len(shared.value.sums)):
+        for rows, matrix in _matrices(batches, shared.value.width):
             columns = [rows["vec_id"], shared.value.deviations(matrix), as_lists(shared.value.whiten(matrix))]
             yield pa.record_batch(columns, ["vec_id", "deviation", "whitened"])
 
@@ -138,7 +189,7 @@ def identity_error(vectors: DataFrame, model: Whitening) -> float:
         return 0.0
 
     def total(summand: Summand) -> np.ndarray:
-        return _add_up(vectors, len(model.sums), lambda rows: summand(model.whiten(rows)), pa.float64()).astype(float)
+        return _add_up(vectors, model.width, lambda rows: summand(model.whiten(rows)), pa.float64()).astype(float)
 
     *sums, n = total(lambda whitened: np.append(whitened.sum(axis=0), len(whitened)))
     mean = np.array(sums) / n
@@ -146,7 +197,8 @@ def identity_error(vectors: DataFrame, model: Whitening) -> float:
     return float(np.abs(covariance - np.eye(n_axes).ravel()).max())
 
 
-def _polarised_covariance(vectors: DataFrame, n: int, sums: np.ndarray) -> np.ndarray:
+def _polarised_covariance(vectors: DataFrame, n: int, sums: np.ndarray) -> tuple[np.ndarray, int]:
+    """The covariances as integer numerators and their common divisor."""
     width = len(sums)
     first, second = np.triu_indices(width, 1)
 
@@ -162,7 +214,7 @@ def _polarised_covariance(vectors: DataFrame, n: int, sums: np.ndarray) -> np.nd
     of_dimensions, of_pairs = spreads[:width], spreads[width:]
     doubled = np.diag(2 * of_dimensions)
     doubled[first, second] = doubled[second, first] = of_pairs - of_dimensions[first] - of_dimensions[second]
-    return (doubled / (2 * n * n)).astype(np.float64)
+    return doubled, 2 * n * n
 
 
 def _add_up(vectors: DataFrame, width: int, summand: Summand, kind: pa.DataType) -> np.ndarray:
@@ -185,6 +237,8 @@ def _matrices(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[p
     """Runs of rows of a bounded size, each with its vectors as a matrix."""
     n_at_once = _ENTRIES_AT_ONCE // max(width, 1) + 1
     for batch in batches:
+        if pc.any(pc.not_equal(pc.list_value_length(batch["vector"]), width)).as_py():
+            raise ValueError(f"the whitening takes vectors of {width} dimensions")
         for first in range(0, batch.num_rows, n_at_once):
             rows = batch.slice(first, n_at_once)
             yield rows, pc.list_flatten(rows["vector"]).to_numpy().reshape(rows.num_rows, width)

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pulseloom.llm import queries
-from pulseloom.llm.whitening import whiten_embeddings
+from pulseloom.llm.whitening import Grid, Whitening, apply_whitening, fit_whitening, leading_axes, whiten_embeddings
 from tests.building import rows_of
 from tests.llm.texts import with_clashes
 
@@ -56,6 +56,38 @@ def test_far_means_wide_spreads_and_copies_stay_exact(spark, mean, spread):
     assert found[0].identity_error < 1e-10
 
 
+@pytest.mark.parametrize("spectrum", [(10**24, 3 * 10**12, 7, 2), (10**18, 5, 0, 0), (9, 4, 1, 0), (0, 0, 0, 0)])
+def test_eigenvalues_far_below_the_first_keep_their_digits(spectrum):
+    # Its columns are orthogonal, and their squares add up to 30.
+    turn = np.array([[1, 2, 3, 4], [-2, 1, -4, 3], [-3, 4, 1, -2], [-4, -3, 2, 1]], object)
+    variances, axes = leading_axes(turn * np.array(spectrum, object) @ turn.T, 30, 4)
+    np.testing.assert_allclose(variances, np.array(spectrum, float), rtol=1e-6)
+    n_spread = np.count_nonzero(variances)
+    cosines = np.abs(axes.T @ turn.astype(float) / math.sqrt(30))[:n_spread]
+    np.testing.assert_allclose(cosines, np.eye(4)[:n_spread], atol=1e-6)
+
+
+def test_one_stray_vector_does_not_drown_the_other_components(spark):
+    vectors = np.random.default_rng(2).normal(size=(200, 20))
+    vectors[0] *= 1e9
+    found = whiten_embeddings(embeddings(spark, list(enumerate(vectors.tolist())))).collect()
+    whitened = np.array([row.whitened for row in found], float)
+    np.testing.assert_allclose(np.cov(whitened.T, bias=True), np.eye(16), atol=1e-6)
+    assert found[0].identity_error < 1e-6
+
+
+def test_a_saved_model_whitens_later_vectors_of_at_most_its_width(spark):
+    fitted = Grid().place(embeddings(spark, [(1, [1.0, 0.0]), (2, [0.5, 2.0]), (3, [-1.0, 0.25])]))
+    model = fit_whitening(fitted, 2)
+    restored = Whitening.from_json(model.to_json())
+    shorter, longer = (Grid().place(embeddings(spark, [(1, each)]), restored.width) for each in ([1.0], [1.0] * 3))
+    assert restored.to_json() == model.to_json()
+    _, deviation, whitened = rows_of(apply_whitening(fitted, model))[0]
+    assert rows_of(apply_whitening(shorter, restored)) == [(1, deviation, pytest.approx(whitened))]
+    with pytest.raises(Exception, match="vectors of 2 dimensions"):
+        apply_whitening(longer, restored).collect()
+
+
 def test_odd_vectors_by_hand(spark):
     unusable = [(1, None), (2, [1.0, None]), (3, [math.nan, 0.0]), (4, [0.0, -math.inf])]
     usable = [(5, []), (6, [0.01, 0.0]), (7, [1 / 32]), (7, [1 / 32]), (None, [0.0])]
