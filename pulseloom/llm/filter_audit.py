@@ -64,6 +64,20 @@ def audit_filters(docs: DataFrame, labels: DataFrame, filters: Mapping[str, Filt
     return _fold_orders(cells, list(filters))
 
 
+def cheapest_orders(audit: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """Per ``part`` of an audit: the ``filter_order`` that takes least work, its ``cost``, and the ``worst_cost``.
+
+    Every order keeps the same documents, but a filter is paid for only by those that reach it. ``costs`` says what
+    each filter takes per document; one that isn't named is free. Of equal orders the first by name is given.
+    """
+    price = F.coalesce(*(F.when(F.col("filter") == name, float(cost)) for name, cost in costs.items()), F.lit(0.0))
+    spent = F.sort_array(F.collect_list(price * (F.col("kept") + F.col("removed"))))
+    # Added in a fixed order, so that rounding never breaks a tie.
+    priced = audit.groupBy("part", "filter_order").agg(F.aggregate(spent, F.lit(0.0), lambda a, b: a + b).alias("cost"))
+    best, worst = F.min(F.struct("cost", "filter_order")).alias("best"), F.max("cost").alias("worst_cost")
+    return priced.groupBy("part").agg(best, worst).select("part", "best.filter_order", "best.cost", "worst_cost")
+
+
 def failure_masks(docs: DataFrame, filters: Mapping[str, Filter], by: str = "lang") -> DataFrame:
     """Per row: ``doc_id``, ``part`` and a ``mask`` whose n-th bit says that it fails the n-th filter."""
     bits = {1 << place: each for place, each in enumerate(filters.values())}

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.llm.corpus import identified_texts, map_batches
+from pulseloom.llm.corpus import identified_texts, map_batches, one_row_per_document, without_documents
 from pulseloom.llm.linking import LINK, as_links, connect, stars
 from pulseloom.operators.frames import union_all
 from pulseloom.operators.hot_keys import attach, look_up, with_group_totals
@@ -72,6 +72,12 @@ def find_similar(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     return named.select("doc_id", "fingerprint", "component_id")
 
 
+def drop_similar(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
+    """Keep one row of each component's least id, with all its columns. Rows without an id stay."""
+    docs = one_row_per_document(docs)
+    return without_documents(docs, find_similar(docs, simhash).where("doc_id <> component_id"))
+
+
 def fingerprint_texts(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """``doc_id`` and the 64-bit ``fingerprint`` of each row that has an id. No text is shuffled."""
 

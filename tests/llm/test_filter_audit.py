@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from pulseloom.llm.filter_audit import LaterCopy, audit_filters, standard_filters
+from pulseloom.llm.filter_audit import LaterCopy, audit_filters, cheapest_orders, standard_filters
 from tests.building import rows_of
 from tests.comparing import physical_plan
 from tests.llm.texts import documents, prose, with_clashes
@@ -71,6 +71,15 @@ def test_other_filters_and_parts_by_hand(spark):
     ]
 
 
+def test_the_cheapest_order_of_each_part_by_hand(spark):
+    rows = [(1, "a", "en"), (2, "b", "en"), (3, "a #", "en"), (4, "a #", "fr"), (5, "b #", "fr"), (6, "a b", None)]
+    filters = {"s": F.size("words") < 2, "m": F.col("text").contains("#")}
+    audit = audit_filters(documents(spark, rows), marks(spark, []), filters)
+    expected = [("", "ms", 3, 3), ("en", "sm", 5, 8), ("fr", "ms", 4, 6)]
+    assert rows_of(cheapest_orders(audit, {"s": 1, "m": 2})) == expected
+    assert rows_of(cheapest_orders(audit, {})) == [(part, "ms", 0, 0) for part in ("", "en", "fr")]
+
+
 def test_no_documents_give_no_rows(spark):
     assert audit_filters(documents(spark, []), marks(spark, []), standard_filters()).count() == 0
 

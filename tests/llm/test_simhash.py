@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from pulseloom.llm import linking, queries
-from pulseloom.llm.simhash import SimHash, as_hex, find_similar, link_fingerprints
+from pulseloom.llm.simhash import SimHash, as_hex, drop_similar, find_similar, link_fingerprints
 from tests.building import rows_of, without_broadcasts
 from tests.llm.texts import documents, least_reachable, prose
 
@@ -83,6 +83,16 @@ def test_odd_rows(spark):
     assert find_similar(documents(spark, [])).count() == 0
 
 
+def test_one_row_of_each_component_stays_with_its_columns(spark):
+    long, other = prose(Random(5), 20_000), prose(Random(6), 50)
+    rows = [(3, long), (2, f"{long} end"), (4, other), (4, other), (5, other.replace("a", "A")), (None, other)]
+    docs = documents(spark, [*rows, (6, None), (7, "")])
+    kept = drop_similar(docs)
+    assert kept.columns == docs.columns
+    assert rows_of(kept, "doc_id", "text") == [(None, other), rows[1], (4, other), (6, None)]
+    assert drop_similar(documents(spark, [])).count() == 0
+
+
 def test_the_query_on_a_whole_table(spark, data_root):
     table = pq.read_table(data_root / "sf0.01" / "documents.parquet")
     expected = by_every_pair(zip(table["doc_id"].to_pylist(), table["text"].to_pylist(), strict=True))
