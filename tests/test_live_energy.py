@@ -8,7 +8,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from pulseloom.functions.times import DAY, SECOND
+from pulseloom.functions.times import DAY, HOUR, SECOND
 from pulseloom.jobs.energy import stored_energy
 from pulseloom.jobs.points import import_points
 from pulseloom.operators.energy import FIVE_SECONDS, ONE_MINUTE, motion_energy
@@ -16,7 +16,7 @@ from pulseloom.signals import ACM
 from pulseloom.sources.bucketed import BucketedMinutes
 from pulseloom.sources.inputs import stream_table
 from pulseloom.streaming import points as streams
-from tests.building import DAY_NS, MS, T0, arrow_table, deliver, frame, point, rows_of
+from tests.building import DAY_NS, MIDNIGHT, MS, T0, arrow_table, deliver, frame, point, rows_of
 from tests.comparing import assert_same_rows, physical_plan
 from tests.stopping import stopped_after
 
@@ -71,6 +71,18 @@ def test_minutes_too_old_for_a_state_still_count_and_the_limit_cannot_change(fee
         feed(recording(5000, 9000))
 
 
+def test_a_state_expires_and_later_points_of_its_minute_still_count(spark, store, feed):
+    def feed_at(hour, points):
+        with patch.object(F, "current_timestamp", lambda: F.lit(MIDNIGHT + hour * HOUR)):
+            return feed(points, live_for=HOUR)
+
+    assert feed_at(0, recording(0, 5000)) == []
+    assert feed_at(3, recording(10_800_000, 10_805_000)) == []
+    states = spark.read.format("statestore").load(store.checkpoint("live_energy"))
+    assert rows_of(states.select(F.timestamp_micros("key.start_us").alias("minute"))) == [(MIDNIGHT + 3 * HOUR,)]
+    assert feed_at(4, recording(5000, 9000)) == [("u1", 0)]
+
+
 def test_bucketed_energy_needs_no_exchange_and_spreads_a_hot_user(spark, tmp_path):
     acm = frame(spark, ACM.table, recording(0, 7_200_000, 300) + recording(0, 60_000, user="u2"))
     minutes = BucketedMinutes.write(acm, str(tmp_path / "minutes"), look_back=SECOND)
