@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from pulseloom.cli import main
 from pulseloom.functions.times import HOUR
 from pulseloom.jobs.catalogue import build_catalogue
 from pulseloom.jobs.ingest import account_for_files
@@ -73,6 +74,18 @@ def test_a_corrupt_stored_file_does_not_block_the_stream(spark, store, stream):
         assert rows_of(store.points(signal).read([MIDNIGHT.date()]), "file_name") == [(name,)]
 
 
+def test_a_watched_inbox_and_its_replay_from_the_command_line(store, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "a").write_text(motion("a", 1, -1)["body"])
+    period = [LAST_HOUR.start.isoformat(), LAST_HOUR.end.isoformat()]
+    main(["watch-inbox", "--inbox", str(inbox), "--store", store.root, "--frozen", *period])
+    assert store.points(GYRO).is_empty()
+    main(["replay-stream", "--store", store.root])
+    assert rows_of(store.points(GYRO).read(), "ts_ns") == [(T0 - 1,)]
+    assert store.table("quarantine").read().isEmpty()
+
+
 def test_a_refusal_stops_a_stream_of_typed_writes_and_loses_none(spark, store, tmp_path):
     writes = [point(ACM, T0 + offset, 0, 0, 0, write_seq=offset) for offset in (-1, 0)]
     deliver(tmp_path, "acm_writes", arrow_table("acm_writes", writes))
