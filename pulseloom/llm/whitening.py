@@ -9,6 +9,8 @@ rows are partitioned. The driver sees one number per pair of dimensions, however
 import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import chain
 from typing import Self
 
 import numpy as np
@@ -26,6 +28,12 @@ _EXACT = pa.decimal128(38, 0)
 _ENTRIES_AT_ONCE = 1 << 16
 _STRIP = 64
 
+# A matrix gives one sum per pair of dimensions, so a wide one needs this many rows to be worth their upkeep.
+_MIN_ROWS_AT_ONCE = 256
+
+# Doubles hold every whole number up to this, and are multiplied much faster than integers.
+_EXACT_IN_DOUBLES = 1 << 53
+
 # ``eigh`` errs by a rounding of the largest eigenvalue, so it gives nine digits of those within this share of it.
 _RESOLVED_SHARE = 1e-7
 _AXIS_BITS = 62
@@ -203,10 +211,7 @@ def _polarised_covariance(vectors: DataFrame, n: int, sums: np.ndarray) -> tuple
     first, second = np.triu_indices(width, 1)
 
     def squares(matrix: np.ndarray) -> np.ndarray:
-        centred, _ = _centre(matrix, sums, n)
-        dimensions = centred.T.astype(_holding(len(matrix) * (2 * _largest(centred)) ** 2), order="C")
-        pair_sums = (dimensions[place] + dimensions[place + 1 :] for place in range(width))
-        return np.concatenate([(dimensions**2).sum(axis=1), *((pairs**2).sum(axis=1) for pairs in pair_sums)])
+        return summed_squares(_centre(matrix, sums, n)[0])
 
     # The squares are taken about the whole part of the mean. Its fraction is settled here, still exactly.
     rest = sums % n
@@ -217,12 +222,25 @@ def _polarised_covariance(vectors: DataFrame, n: int, sums: np.ndarray) -> tuple
     return doubled, 2 * n * n
 
 
+def summed_squares(matrix: np.ndarray) -> np.ndarray:
+    """The exact sum of squares of each column of whole numbers, and then of each column plus each later one."""
+    bound = len(matrix) * (2 * _largest(matrix)) ** 2
+    columns = matrix.T.astype(np.float64 if bound <= _EXACT_IN_DOUBLES else _holding(bound), order="C")
+    n_at_once = _ENTRIES_AT_ONCE // len(matrix) + 1
+    pair_sums = (
+        column + columns[first : first + n_at_once]
+        for place, column in enumerate(columns)
+        for first in range(place + 1, len(columns), n_at_once)
+    )
+    return np.concatenate([np.vecdot(each, each) for each in chain([columns], pair_sums)]).astype(_holding(bound))
+
+
 def _add_up(vectors: DataFrame, width: int, summand: Summand, kind: pa.DataType) -> np.ndarray:
     """The elementwise sum of what each matrix of vectors gives, as Python numbers. Tasks send theirs in strips."""
     schema = pa.schema({"first": pa.int64(), "strip": pa.list_(kind)})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(summand(matrix).astype(object) for _, matrix in _matrices(batches, width))
+        total = reduce(_plus, (summand(matrix) for _, matrix in _matrices(batches, width)), np.int64(0))
         if isinstance(total, np.ndarray):
             firsts = range(0, len(total), _STRIP)
             yield pa.record_batch([firsts, [total[first : first + _STRIP].tolist() for first in firsts]], schema=schema)
@@ -233,9 +251,16 @@ def _add_up(vectors: DataFrame, width: int, summand: Summand, kind: pa.DataType)
     return np.array([int(value) if kind == _EXACT else value for value in totals.to_pylist()], object)
 
 
+def _plus(total: np.ndarray, more: np.ndarray) -> np.ndarray:
+    """Add without an overflow. Integers keep their fast type for as long as it holds the sums."""
+    if total.dtype == more.dtype == np.int64:
+        more = more.astype(_holding(_largest(total) + _largest(more)), copy=False)
+    return total + more
+
+
 def _matrices(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Runs of rows of a bounded size, each with its vectors as a matrix."""
-    n_at_once = _ENTRIES_AT_ONCE // max(width, 1) + 1
+    n_at_once = max(_ENTRIES_AT_ONCE // max(width, 1), _MIN_ROWS_AT_ONCE)
     for batch in batches:
         if pc.any(pc.not_equal(pc.list_value_length(batch["vector"]), width)).as_py():
             raise ValueError(f"the whitening takes vectors of {width} dimensions")

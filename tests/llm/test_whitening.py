@@ -1,13 +1,22 @@
 """Whitening by polarisation against the covariance from products."""
 
 import math
+from itertools import combinations
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from pulseloom.llm import queries
-from pulseloom.llm.whitening import Grid, Whitening, apply_whitening, fit_whitening, leading_axes, whiten_embeddings
+from pulseloom.llm.whitening import (
+    Grid,
+    Whitening,
+    apply_whitening,
+    fit_whitening,
+    leading_axes,
+    summed_squares,
+    whiten_embeddings,
+)
 from tests.building import rows_of
 from tests.llm.texts import with_clashes
 
@@ -67,6 +76,28 @@ def test_eigenvalues_far_below_the_first_keep_their_digits(spectrum):
     np.testing.assert_allclose(cosines, np.eye(4)[:n_spread], atol=1e-6)
 
 
+@pytest.mark.parametrize("n_bits", [3, 21, 22, 26, 27, 61])
+def test_squares_are_exact_on_both_sides_of_each_number_type(n_bits):
+    matrix = (1 << n_bits) - np.random.default_rng(n_bits).integers(1, 9, size=(512, 4))
+    columns = list(matrix.astype(object).T)
+    expected = [(each**2).sum() for each in [*columns, *map(sum, combinations(columns, 2))]]
+    assert summed_squares(matrix).tolist() == expected
+
+
+def test_sums_that_outgrow_64_bits_within_a_task_stay_exact(spark):
+    reach = 4_000_001
+    alternating = spark.range(0, 800_000, numPartitions=1).selectExpr(f"array((id % 2 * 2 - 1) * {reach}) AS vector")
+    assert fit_whitening(alternating, 1).variances.tolist() == [reach**2]
+
+
+def test_vectors_as_wide_as_those_of_a_sentence_model(spark):
+    vectors = np.random.default_rng(3).normal(size=(600, 384)) * np.geomspace(9, 1, 384)
+    model = fit_whitening(Grid().place(embeddings(spark, list(enumerate(vectors.tolist())))).coalesce(1), 16)
+    variances, axes = np.linalg.eigh(np.cov(np.floor(64 * vectors).T, bias=True))
+    np.testing.assert_allclose(model.variances, variances[:-17:-1])
+    assert_equal_but_for_signs(model.axes, axes[:, :-17:-1])
+
+
 def test_one_stray_vector_does_not_drown_the_other_components(spark):
     vectors = np.random.default_rng(2).normal(size=(200, 20))
     vectors[0] *= 1e9
@@ -89,7 +120,7 @@ def test_a_saved_model_whitens_later_vectors_of_at_most_its_width(spark):
 
 
 def test_odd_vectors_by_hand(spark):
-    unusable = [(1, None), (2, [1.0, None]), (3, [math.nan, 0.0]), (4, [0.0, -math.inf])]
+    unusable = [(1, None), (2, [1.0, None]), (3, [math.nan, 0.0]), (4, [0.0, -math.inf]), (8, [math.inf])]
     usable = [(5, []), (6, [0.01, 0.0]), (7, [1 / 32]), (7, [1 / 32]), (None, [0.0])]
     low, high = ((4, [side, None], 2, [1.0, 0.0], 0.0) for side in (-1.0, 1.0))
     found = whiten_embeddings(embeddings(spark, unusable + usable))
