@@ -154,22 +154,34 @@ def leading_axes(numerators: np.ndarray, divisor: int, n_axes: int) -> tuple[np.
     the rounding of those axes themselves counts as no spread, and gets zeros.
     """
     variances, axes = np.zeros(n_axes), np.zeros((len(numerators), n_axes))
-    n_found, noise = 0, 0.0
+    n_found, noise, whole = 0, 0.0, (numerators, divisor)
     while True:
         values, vectors = (each[..., ::-1] for each in np.linalg.eigh((numerators / divisor).astype(np.float64)))
         n_new = np.count_nonzero(values[: n_axes - n_found] > max(noise, values[0] * _RESOLVED_SHARE))
         new = slice(n_found, n_found + n_new)
-        variances[new], axes[:, new], n_found = values[:n_new], vectors[:, :n_new], new.stop
+        axes[:, new] = _uncorrelated(vectors[:, :n_new], axes[:, :n_found], variances[:n_found], *whole)
+        variances[new], n_found = values[:n_new], new.stop
         if n_found == n_axes or not n_new:
             return variances, axes
         noise += (len(values) * np.finfo(np.float64).eps * values[0]) ** 2 / values[n_new - 1]
         numerators, divisor = _projected_off(axes[:, new], numerators, divisor)
 
 
+def _uncorrelated(
+    new: np.ndarray, found: np.ndarray, variances: np.ndarray, numerators: np.ndarray, divisor: int
+) -> np.ndarray:
+    """New axes less their exact covariance with those found, whose huge spread would magnify the least slant."""
+    shared = _in_integers(found).T @ numerators @ _in_integers(new) / (divisor << 2 * _AXIS_BITS)
+    return new - found @ (shared.astype(np.float64) / variances[:, None])
+
+
+def _in_integers(axes: np.ndarray) -> np.ndarray:
+    return np.ldexp(axes, _AXIS_BITS).astype(np.int64).astype(object)
+
+
 def _projected_off(axes: np.ndarray, numerators: np.ndarray, divisor: int) -> tuple[np.ndarray, int]:
     """A symmetric matrix of fractions without its parts along some axes, computed in integers."""
-    whole = np.ldexp(axes, _AXIS_BITS).astype(np.int64).astype(object)
-    unit = 1 << 2 * _AXIS_BITS
+    whole, unit = _in_integers(axes), 1 << 2 * _AXIS_BITS
     from_left = unit * numerators - whole @ (whole.T @ numerators)
     return unit * from_left - (from_left @ whole) @ whole.T, divisor * unit**2
 
