@@ -64,12 +64,25 @@ def find_similar(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     ignored whatever their names, and an empty table gives no rows.
     """
     prints = materialize(fingerprint_texts(docs, simhash))
-    distinct = materialize(prints.select("fingerprint").distinct())
-    classes = connect(link_fingerprints(distinct, simhash)).withColumnRenamed("node", "fingerprint")
-    classed = look_up(prints, classes, ["fingerprint"], spread_by=["doc_id"], how="left")
-    classed = materialize(classed.withColumn("parent", F.coalesce("parent", "fingerprint")))
-    named = with_group_totals(classed, ["parent"], {"component_id": (F.min, "doc_id")}, spread_by=["doc_id"])
-    return named.select("doc_id", "fingerprint", "component_id")
+    return _name_components(prints, link_fingerprints(materialize(prints.select("fingerprint").distinct()), simhash))
+
+
+def extend_similar(earlier: DataFrame, docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
+    """Add documents to an earlier result of ``find_similar`` with the same settings, as if all had come at once.
+
+    No earlier text is needed. Earlier fingerprints keep their links and are only filed, so each costs two
+    entries of the index instead of a ball. A new document can join components, or give one a lesser id.
+
+    Odd rows of ``docs`` are treated as in ``find_similar``, and either side may be empty. If a repeated
+    id was the least of two earlier components, those count as one.
+    """
+    known = earlier.select("doc_id", "fingerprint", "component_id")
+    prints = materialize(union_all([known, fingerprint_texts(docs, simhash)]))
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("component_id").alias("component_id")))
+    is_new, least = F.col("component_id").isNull(), {"parent": (F.min, "fingerprint")}
+    kept = with_group_totals(distinct.where(~is_new), ["component_id"], least, spread_by=["fingerprint"])
+    kept_links = kept.where("fingerprint <> parent").select("fingerprint", "parent")
+    return _name_components(prints.drop("component_id"), link_fingerprints(distinct, simhash, is_new).union(kept_links))
 
 
 def drop_similar(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
@@ -95,13 +108,18 @@ def as_hex(fingerprint: Column | str) -> Column:
     return F.lower(F.lpad(F.hex(fingerprint), 16, "0"))
 
 
-def link_fingerprints(distinct: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
-    """Links (``node``, ``parent``) that connect two of the distinct fingerprints just if a chain of near ones does."""
-    members, links = distinct.select("fingerprint", F.lit(0).alias("cell"), F.lit(0).alias("open_from")), []
+def link_fingerprints(distinct: DataFrame, simhash: SimHash = SimHash(), is_new: Column | None = None) -> DataFrame:
+    """Links (``node``, ``parent``) that connect two of the distinct fingerprints just if a chain of near ones does.
+
+    Given ``is_new``, only those search, so near pairs without a new fingerprint may stay unlinked.
+    """
+    all_search, radius, links = is_new is None, simhash.max_distance // 2, []
+    members = distinct.select("fingerprint", (F.lit(True) if all_search else is_new).alias("searches"))
+    members = members.withColumns({"cell": F.lit(0), "open_from": F.lit(0)})
     for n_bits in _SEGMENT_BITS:
-        n_entries = members.count() * len(_ball(n_bits, simhash.max_distance // 2))
+        n_entries = members.count() * len(_ball(n_bits, radius))
         n_parts = max(parallelism(distinct.sparkSession), n_entries // _ENTRIES_PER_PART)
-        entries = _file_and_probe(members.repartition(n_parts, "fingerprint"), n_bits, simhash.max_distance // 2)
+        entries = _file_and_probe(members.repartition(n_parts, "fingerprint"), n_bits, radius, all_search)
         crowded = materialize(entries.groupBy("cell").count().where(F.col("count") > simhash.max_cell))
         if n_bits == _SEGMENT_BITS[-1] or crowded.isEmpty():
             links.append(_verify(entries, n_parts, simhash.max_distance))
@@ -112,23 +130,33 @@ def link_fingerprints(distinct: DataFrame, simhash: SimHash = SimHash()) -> Data
     return union_all(links)
 
 
+def _name_components(prints: DataFrame, links: DataFrame) -> DataFrame:
+    classes = connect(links).withColumnRenamed("node", "fingerprint")
+    classed = look_up(prints, classes, ["fingerprint"], spread_by=["doc_id"], how="left")
+    classed = materialize(classed.withColumn("parent", F.coalesce("parent", "fingerprint")))
+    named = with_group_totals(classed, ["parent"], {"component_id": (F.min, "doc_id")}, spread_by=["doc_id"])
+    return named.select("doc_id", "fingerprint", "component_id")
+
+
 def _ball(n_bits: int, radius: int) -> list[int]:
     """Every way to flip at most ``radius`` of so many bits."""
     return [sum(1 << bit for bit in bits) for n in range(radius + 1) for bits in combinations(range(n_bits), n)]
 
 
-def _file_and_probe(members: DataFrame, n_bits: int, radius: int) -> DataFrame:
-    """Cut each member's open bits into two segments. It is ``filed`` under each, and probes the ball around each.
+def _file_and_probe(members: DataFrame, n_bits: int, radius: int, all_search: bool) -> DataFrame:
+    """Halve each member's open bits. It is ``filed`` under both segments, and if it searches, probes their balls.
 
-    Of two segments it is enough that the greater finds the lesser, which halves the probes.
+    Where all search, it is enough that the greater of two segments finds the lesser, which halves the probes.
     """
     halves = members.withColumn("half", F.explode(F.lit([0, 1])))
     segment = F.expr(f"shiftrightunsigned(fingerprint, open_from + half * {n_bits}) & {(1 << n_bits) - 1}")
     flips = F.array(*(F.lit(flip).cast("long") for flip in _ball(n_bits, radius)))
-    probes = halves.withColumn("segment", segment).withColumn("flip", F.explode(flips))
+    own_flips = F.when(F.col("searches"), flips).otherwise(F.lit([0]))
+    probes = halves.withColumn("segment", segment).withColumn("flip", F.explode(own_flips))
     probed = F.col("segment").bitwiseXOR(F.col("flip"))
-    return probes.where(probed <= F.col("segment")).select(
+    return (probes.where(probed <= F.col("segment")) if all_search else probes).select(
         "fingerprint",
+        "searches",
         F.xxhash64("cell", "half", probed).alias("cell"),
         (F.col("open_from") + (1 - F.col("half")) * n_bits).alias("open_from"),
         (F.col("flip") == 0).alias("filed"),

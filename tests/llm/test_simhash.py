@@ -7,9 +7,10 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from pulseloom.llm import linking, queries
-from pulseloom.llm.simhash import SimHash, as_hex, drop_similar, find_similar, link_fingerprints
+from pulseloom.llm.simhash import SimHash, as_hex, drop_similar, extend_similar, find_similar, link_fingerprints
 from tests.building import rows_of, without_broadcasts
 from tests.llm.texts import documents, least_reachable, prose
 
@@ -73,6 +74,33 @@ def test_a_long_chain_is_one_class_across_parts(spark, monkeypatch):
     assert_exact(spark, prints, SimHash())
 
 
+@pytest.mark.parametrize("max_cell", [4096, 40])
+def test_new_fingerprints_alone_find_all_their_links(spark, max_cell):
+    random = Random(7)
+    centre = random.getrandbits(63)
+    prints = sorted({flipped(random, centre, random.randint(2, 5), range(20, 44)) for _ in range(300)})
+    is_new = np.array([random.random() < 0.05 for _ in prints])
+    given = spark.createDataFrame(list(zip(prints, is_new.tolist(), strict=True)), "fingerprint long, new boolean")
+    least = dict(rows_of(linking.connect(link_fingerprints(given, SimHash(max_cell=max_cell), F.col("new")))))
+    classes, pairs = np.array([least.get(value, value) for value in prints]), near_pairs(prints)
+    new, other = pairs[is_new[pairs[:, 0]]].T
+    assert len(new) > 2 * is_new.sum() and (classes[new] == classes[other]).all()
+    assert len(set(zip(classes, least_reachable(len(prints), pairs), strict=True))) == len(set(classes))
+
+
+def test_added_documents_give_the_components_of_all_at_once(spark):
+    random = Random(8)
+    words = prose(random, 1000).split()
+    drifting = [(1000 - n, " ".join(words[n : n + 800])) for n in range(0, 200, 2)]
+    later = [*drifting[20:80], (1, None), drifting[0], (None, "no id")]
+    earlier = [*drifting[:20], *drifting[80:], (2, ""), (3, "alone")]
+    before = find_similar(documents(spark, earlier))
+    after = extend_similar(before, documents(spark, later))
+    assert rows_of(after.withColumn("fingerprint", as_hex("fingerprint"))) == by_every_pair(earlier + later)
+    assert not set(rows_of(before)) <= set(rows_of(after))
+    assert rows_of(extend_similar(before, documents(spark, []))) == rows_of(before)
+
+
 def test_odd_rows(spark):
     long = prose(Random(4), 70_000)
     rows = [(1, None), (2, ""), (3, " \t\x0b"), (4, "One"), (5, "one  TWO"), (5, "one  TWO"), (6, "one\ntwo")]
