@@ -20,7 +20,7 @@ from pulseloom.jobs.refusals import unit_columns, unit_of, write_sound_units
 from pulseloom.operators.chunks import MAX_CHUNK_POINTS, chunks_needed
 from pulseloom.operators.frames import keep_latest, union_all
 from pulseloom.operators.hot_keys import attach
-from pulseloom.operators.points import points_from_files
+from pulseloom.operators.points import BEAT_SERIES, points_from_files
 from pulseloom.operators.rollups import points_by_day
 from pulseloom.operators.uploads import FAILED, WRITE_ERROR, WRITTEN, good_files, is_of, validate
 from pulseloom.runtime import broadcast_if_small, for_each, materialize, materialize_counting, side_by_side
@@ -152,12 +152,7 @@ def prepare_run(
     run_at = as_utc(run_at or datetime.now(UTC))
     left_for_later = is_of(*(signal for signal in SIGNALS if signal not in signals))
     files = validate(pending).where(~left_for_later.eqNullSafe(True))
-    files, figures = materialize_counting(
-        _with_needed_bodies(_assign_runs(files, store, run_at), keep_all=success is not None),
-        n_files=F.count("*"),
-        n_invalid=F.count("reason"),
-        n_samples=F.sum("n_samples"),
-    )
+    files, figures = hold_files(_assign_runs(files, store, run_at), all_bodies=success is not None)
 
     def points_of(signal: Signal) -> tuple[DataFrame, Counter[str]]:
         return materialize_counting(_points(files, signal, run_at), n_offered=F.count("*"))
@@ -180,12 +175,22 @@ def store_run(run: Run, store: Store) -> Points:
     written = for_each(store.spark, run.points, lambda signal: _write(run, signal, store))
     points = {signal: each.points for signal, each in written.items()}
     note_points(points, store)
+    close_run(run, points, [each.refused for each in written.values() if each.refused is not None], store)
+    if RRI in run.points:
+        store.table("files_in_flight").clear()
+    return points
+
+
+def close_run(run: Run, stored: Points, refused: Sequence[DataFrame], store: Store) -> None:
+    """Once a run's points are stored, file its uploads away, record its figures and, last, enter it in the ledger.
 
+    ``refused`` names the files whose write failed. Only if there are any are the stored points counted again.
+    """
     files, figures = run.files, run.figures + Counter(n_accepted=run.figures["n_offered"])
-    if refused := [each.refused for each in written.values() if each.refused is not None]:
+    if refused:
         names, counted = materialize_counting(union_all(refused), n_refused=F.count("*"))
         files = with_write_errors(run.files, names, run.uploads)
-        figures = run.figures + counted + Counter(n_accepted=sum(each.count() for each in points.values()))
+        figures = run.figures + counted + Counter(n_accepted=sum(each.count() for each in stored.values()))
 
     ledger = store.table("ledger")
     run_no = ledger.current().loads.get(_RUNS, 0) + 1
@@ -196,25 +201,24 @@ def store_run(run: Run, store: Store) -> Points:
     )
     entries = files.withColumns({"processed_at": F.current_timestamp(), "run_no": F.lit(run_no)})
     ledger.append(entries, Load(_RUNS, run_no))
-    if RRI in run.points:
-        store.table("files_in_flight").clear()
-    return points
 
 
 def finished_runs(store: Store) -> DataFrame:
-    """The figures of each batch run that reached the ledger.
+    """The figures of each run, replay and batch of a stream that reached the ledger.
 
     Of its ``n_files``, ``n_invalid`` failed validation and ``n_refused`` failed to be written. The valid ones
     held ``n_samples`` lines, their heartbeats in ``n_rri_chunks`` chunks. These made ``n_offered`` distinct
-    points, and the store took ``n_accepted``.
+    points, and the store took ``n_accepted``. A stream offers a user's beats of an hour again when a file joins them.
     """
     last = store.table("ledger").current().loads.get(_RUNS, 0)
-    return store.table("ingest_runs").read().where(F.col("run_no") <= last).drop("day")
+    attempts = store.table("ingest_runs").read().where(F.col("run_no") <= last)
+    return keep_latest(attempts, ["run_no"], ["attempt"]).drop("attempt", "day")
 
 
-def hold_files(validated: DataFrame) -> DataFrame:
-    """Fix a batch's files, so that they are parsed once. Only failed ones keep their body."""
-    return materialize(_with_needed_bodies(validated, keep_all=False))
+def hold_files(validated: DataFrame, all_bodies: bool = False) -> tuple[DataFrame, Counter[str]]:
+    """Fix a run's files, so that they are parsed once, and count them meanwhile. Failed ones always keep their body."""
+    needed = validated.withColumn("body", F.when(F.lit(all_bodies) | (F.col("status") == FAILED), F.col("body")))
+    return materialize_counting(needed, n_files=F.count("*"), n_invalid=F.count("reason"), n_samples=F.sum("n_samples"))
 
 
 def with_write_errors(files: DataFrame, names: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -279,10 +283,6 @@ def _write(run: Run, signal: Signal, store: Store) -> _Written:
     return _Written(run.points[signal])
 
 
-def _with_needed_bodies(validated: DataFrame, keep_all: bool) -> DataFrame:
-    return validated if keep_all else validated.withColumn("body", F.when(F.col("status") == FAILED, F.col("body")))
-
-
 def _file_away(files: DataFrame, store: Store, success: str | None, failure: str | None) -> None:
     """Quarantine the failed files, and archive the others if asked to.
 
@@ -297,13 +297,13 @@ def _file_away(files: DataFrame, store: Store, success: str | None, failure: str
 
 
 def _record_figures(run: Run, run_no: int, figures: Counter[str], store: Store) -> None:
-    """The row counts only once the ledger has the run, so the rerun of a stopped run takes its place."""
+    """The row counts only once the ledger has the run, and the later attempt at a stopped run takes its place."""
     runs = store.table("ingest_runs")
-    beats = good_files(run.files, RRI).groupBy("user_id").agg(F.sum("n_samples").alias("n_beats"))
+    beats = good_files(run.files, RRI).groupBy(*BEAT_SERIES).agg(F.sum("n_samples").alias("n_beats"))
     chunks = beats.agg(F.zeroifnull(F.sum(chunks_needed(F.col("n_beats"), MAX_CHUNK_POINTS))).alias("n_rri_chunks"))
-    stamps = {"run_no": F.lit(run_no), "run_at": F.lit(run.run_at)}
+    stamps = {"run_no": F.lit(run_no), "run_at": F.lit(run.run_at), "attempt": F.lit(runs.current().number)}
     counts = {name: F.lit(figures[name]).cast("long") for name in set(runs.columns) - {*stamps, *chunks.columns}}
-    runs.overwrite(union_all([finished_runs(store), chunks.withColumns(stamps | counts)]))
+    runs.append(chunks.withColumns(stamps | counts))
 
 
 def _known_names(files: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ LAYOUTS = {
     ),
     "ingest_runs": Layout(
         "run_no int, run_at timestamp, n_files bigint, n_invalid bigint, n_refused bigint, n_samples bigint, "
-        "n_rri_chunks bigint, n_offered bigint, n_accepted bigint",
+        "n_rri_chunks bigint, n_offered bigint, n_accepted bigint, attempt int",
         dated_by=None,
         key=("run_no",),
     ),

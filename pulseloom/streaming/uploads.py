@@ -1,6 +1,7 @@
 """Ingest uploads as they arrive. The files received in one UTC hour form a run."""
 
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
@@ -11,20 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulseloom.jobs.catalogue import note_points
-from pulseloom.jobs.ingest import (
-    hold_files,
-    open_new_files,
-    record_outcomes,
-    refused_uploads,
-    unconsumed,
-    with_write_errors,
-)
+from pulseloom.jobs.ingest import Run, close_run, hold_files, open_new_files, refused_uploads, unconsumed
 from pulseloom.jobs.refusals import write_sound_files
 from pulseloom.operators.frames import keep_latest, recency, union_all
 from pulseloom.operators.hot_keys import look_up
 from pulseloom.operators.points import BEAT_SERIES, UPLOAD_ORDER, points_from_files
 from pulseloom.operators.uploads import good_files, run_hour, validate
-from pulseloom.runtime import for_each, materialize
+from pulseloom.runtime import for_each, materialize, materialize_counting
 from pulseloom.signals import POINT_KEY, RRI, SIGNALS, Signal
 from pulseloom.sources.inbox import one_per_name
 from pulseloom.sources.inbox_source import stream_inbox
@@ -42,6 +36,7 @@ def start_ingestion(uploads: DataFrame, store: Store, every: timedelta | None =
 
     A failed write quarantines only its motion file, or the batch's heartbeat files of one user and hour, and
     the stream goes on. What earlier batches stored of that hour stays. See ``replay_by_hour``.
+    Each batch that has new files is counted as it passes, and is one of the store's ``finished_runs``.
     """
 
     def apply_batch(batch: DataFrame, _: Load) -> None:
@@ -70,26 +65,33 @@ def replay_by_hour(store: Store) -> None:
 
 
 def _ingest_by_hour(pending: DataFrame, store: Store) -> None:
-    files = hold_files(validate(pending).withColumn("run_at", run_hour()))
-    if files.isEmpty():
+    files, figures = hold_files(validate(pending).withColumn("run_at", run_hour()))
+    if not figures["n_files"]:
         return
     now = datetime.now(UTC)
     writers = {signal: (_BeatWriter if signal == RRI else _MotionWriter)(signal, store, now) for signal in SIGNALS}
     outcomes = for_each(store.spark, SIGNALS, lambda signal: writers[signal].write_sound(good_files(files, signal)))
     note_points({signal: union_all(writer.changed) for signal, writer in writers.items()}, store)
-    if failed := [names for names in outcomes.values() if names is not None]:
-        files = with_write_errors(files, materialize(union_all(failed)), pending)
-    record_outcomes(files, store)
+    stored = {signal: union_all(writer.stored).distinct() for signal, writer in writers.items()}
+    figures["n_offered"] = sum(writer.n_offered for writer in writers.values())
+    run = Run(now, pending, files, stored, figures, success=None, failure=None)
+    close_run(run, stored, [names for names in outcomes.values() if names is not None], store)
 
 
 @dataclass
 class _Writer(ABC):
-    """Stores one signal's files of a batch. ``changed`` gathers the points that each write put in or took out."""
+    """Stores one signal's files of a batch.
+
+    changed: the points that each write put in or took out. stored: the keys of those that it put in.
+    n_offered: the points of the largest write that was tried, which is that of all the files.
+    """
 
     signal: Signal
     store: Store
     now: datetime
     changed: list[DataFrame] = field(default_factory=list)
+    stored: list[DataFrame] = field(default_factory=list)
+    n_offered: int = 0
 
     def write_sound(self, files: DataFrame) -> DataFrame | None:
         """Write the files at once. If that fails in any way, go unit by unit and return the names of the failed."""
@@ -110,14 +112,20 @@ class _Writer(ABC):
     def _points(self, files: DataFrame, key: Sequence[str]) -> DataFrame:
         return points_from_files(files, self.signal, key).withColumn("written_at", F.lit(self.now))
 
+    def _admitted(self, files: DataFrame, key: Sequence[str]) -> DataFrame:
+        points, counted = materialize_counting(self._points(files, key), n_offered=F.count("*"))
+        self.n_offered = max(self.n_offered, counted["n_offered"])
+        return self.store.admit(self.signal, points)
+
 
 class _MotionWriter(_Writer):
     """Merges points with the stored ones, so that the later run and file win whenever they arrive."""
 
     def write(self, files: DataFrame) -> None:
-        points = self.store.admit(self.signal, self._points(files, POINT_KEY))
+        points = self._admitted(files, POINT_KEY)
         self.store.points(self.signal).merge(points, partial(keep_latest, key=POINT_KEY, order=UPLOAD_ORDER))
         self.changed.append(points)
+        self.stored.append(points.select(*POINT_KEY))
 
     def offered(self, files: DataFrame) -> DataFrame:
         return self._points(files, [*POINT_KEY, "file_name"])
@@ -131,11 +139,12 @@ class _BeatWriter(_Writer):
 
     def write(self, files: DataFrame) -> None:
         earlier = self._earlier_files(files)
-        fresh = self.store.admit(RRI, materialize(self._points(union_all([files, earlier]), _KEY_IN_RUN)))
+        fresh = self._admitted(union_all([files, earlier]), _KEY_IN_RUN)
         withdrawn = fresh.limit(0) if earlier.isEmpty() else materialize(self._points(earlier, _KEY_IN_RUN))
         _exchange_beats(withdrawn, fresh, self.store)
         self.store.table("rri_files").insert_new(files)
         self.changed += [withdrawn, fresh]
+        self.stored.append(fresh.select(*_KEY_IN_RUN))
 
     def offered(self, files: DataFrame) -> DataFrame:
         return self._points(union_all([files, self._earlier_files(files)]), _KEY_IN_RUN)

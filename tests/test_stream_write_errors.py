@@ -8,14 +8,14 @@ import pytest
 from pulseloom.cli import main
 from pulseloom.functions.times import HOUR
 from pulseloom.jobs.catalogue import build_catalogue
-from pulseloom.jobs.ingest import account_for_files
+from pulseloom.jobs.ingest import account_for_files, finished_runs
 from pulseloom.jobs.points import import_points
 from pulseloom.signals import ACM, GYRO, RRI
 from pulseloom.sources.inputs import stream_table
 from pulseloom.streaming.points import start_point_writes
 from pulseloom.streaming.uploads import replay_by_hour, start_ingestion
 from tests.building import DAY_NS, MIDNIGHT, SECOND_NS, T0, arrow_table, deliver, frame, point, rows_of
-from tests.stopping import stopped_after
+from tests.stopping import stopped_after, stopped_before
 from tests.test_write_errors import FILES, LAST_HOUR, beats, motion
 
 
@@ -47,6 +47,15 @@ def test_refused_units_fail_alone_and_their_replay_does_not_overwrite_a_later_ho
     assert rows_of(quarantine.read(), "file_name") == [("h invalid",)]
     accounts = account_for_files(store, f"{store.root}/archive")
     assert rows_of(accounts.where("status = 'failed'"), "file_name") == [("h invalid",)]
+    assert rows_of(finished_runs(store).drop("run_at")) == [(1, 9, 1, 5, 11, 2, 8, 3), (2, 5, 0, 0, 7, 1, 6, 6)]
+
+
+def test_a_batch_that_is_taken_again_keeps_only_the_figures_of_its_last_attempt(store, stream):
+    with stopped_before(f"{store.root}/ledger"):
+        stream([motion("a", 1, -1, 0)], replace(store, gate=LAST_HOUR))
+    assert finished_runs(store).isEmpty()
+    stream([], store)
+    assert rows_of(finished_runs(store), "run_no", "n_files", "n_refused", "n_accepted") == [(1, 1, 0, 2)]
 
 
 def test_a_refused_file_leaves_the_stored_beats_of_its_hour_until_it_is_replayed(store, stream):
