@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,26 +21,34 @@ from pulseloom.sources.versions import Load
 _FOLLOWER = "log files"
 _BACKLOGS = "backlogs"
 
+# Each table of followed lines, and the one that says how far its files were read.
+_PROGRESS = {"ingest_logs": "log_progress", "container_logs": "container_log_progress"}
+
 
 def follow_logs(
-    folder: str, store: Store, host: str | None = None, read_at: datetime | None = None, block_bytes: int = BLOCK_BYTES
+    folder: str,
+    store: Store,
+    host: str | None = None,
+    read_at: datetime | None = None,
+    block_bytes: int = BLOCK_BYTES,
+    listed: DataFrame | None = None,
 ) -> None:
     """Parse and store the lines that the ingestion job's log files have gained since the last run.
 
     A last line waits for its line feed, and a log's numbers go on through its rotations. Files that were
     rotated before their log was first seen are left out. See ``read_growth`` for the folder.
     """
-    _follow(
-        lambda known: read_growth(folder, known, host, block_bytes, with_backlog=False),
-        lambda lines: route_ingestion_logs(as_events(lines)),
-        store.table("ingest_logs"),
-        store.table("log_progress"),
-        read_at,
-    )
+    read = partial(read_growth, folder, host=host, block_bytes=block_bytes, with_backlog=False, listed=listed)
+    _follow(read, lambda lines: route_ingestion_logs(as_events(lines)), store, "ingest_logs", read_at)
 
 
 def follow_container_logs(
-    folder: str, containers: DataFrame, store: Store, host: str | None = None, block_bytes: int = BLOCK_BYTES
+    folder: str,
+    containers: DataFrame,
+    store: Store,
+    host: str | None = None,
+    block_bytes: int = BLOCK_BYTES,
+    listed: DataFrame | None = None,
 ) -> None:
     """Store the lines that the containers' logs have gained since the last run, with their container's details.
 
@@ -51,19 +60,46 @@ def follow_container_logs(
         events = materialize(open_records(lines.withColumnRenamed("message", "raw_line")))
         return add_container_details(events, containers, spread_by=LINE_KEY)
 
-    _follow(
-        lambda known: read_growth(folder, known, host, block_bytes),
-        to_events,
-        store.table("container_logs"),
-        store.table("container_log_progress"),
+    read = partial(read_growth, folder, host=host, block_bytes=block_bytes, listed=listed)
+    _follow(read, to_events, store, "container_logs")
+
+
+def log_status(store: Store) -> DataFrame:
+    """How far each followed log is stored, as of the last run that found it changed. No line is read for this.
+
+    ``n_lines`` counts all that was ever stored of it, ``bytes_read`` the finished lines of its present ``n_files``,
+    and ``bytes_waiting`` a half-written line. Lines may be missing if it has ``n_damaged`` archives, or ``n_gaps``:
+    its live file was truncated, replaced or rotated out of existence between two runs.
+    """
+    known = union_all(_known_progress(store, name).withColumn("stored_in", F.lit(name)) for name in _PROGRESS)
+    waiting = F.when(F.col("rotation") == 0, F.col("n_bytes") - F.col("bytes_read"))
+    return known.groupBy("stored_in", *LOG_FILE).agg(
+        F.count("*").alias("n_files"),
+        F.max("lines_read").alias("n_lines"),
+        F.sum("bytes_read").alias("bytes_read"),
+        F.greatest(F.max(waiting), F.lit(0)).alias("bytes_waiting"),
+        F.count_if("damaged").alias("n_damaged"),
+        F.zeroifnull(F.max("n_gaps")).alias("n_gaps"),
+        F.max("read_at").alias("read_at"),
     )
 
 
+def _last_run(stored: Table) -> int:
+    return stored.current().loads.get(_FOLLOWER, 0)
+
+
+def _known_progress(store: Store, name: str) -> DataFrame:
+    """Each log's files as the latest run left them whose lines are in the named table."""
+    finished = store.table(_PROGRESS[name]).read().where(F.col("run_no") <= _last_run(store.table(name)))
+    is_latest = F.col("run_no") == F.max("run_no").over(Window.partitionBy(*LOG_FILE))
+    return finished.withColumn("is_latest", is_latest).where("is_latest")
+
+
 def _follow(
     read: Callable[[DataFrame], Growth],
     to_events: Callable[[DataFrame], DataFrame],
-    stored: Table,
-    progress: Table,
+    store: Store,
+    name: str,
     read_at: datetime | None = None,
 ) -> None:
     """A run that finds any log changed gets the next number; another writes nothing.
@@ -71,11 +107,9 @@ def _follow(
     How far each file was read is noted before the lines are stored, under the number of the run. It
     counts only once the lines of that run are there, so a stop loses and doubles none.
     """
-    run_no = stored.current().loads.get(_FOLLOWER, 0) + 1
+    stored, progress, known = store.table(name), store.table(_PROGRESS[name]), _known_progress(store, name)
+    run_no = _last_run(stored) + 1
     stamps = {"run_no": F.lit(run_no), "read_at": F.lit(as_utc(read_at or datetime.now(UTC)))}
-    finished = progress.read().where(F.col("run_no") < run_no)
-    is_latest = F.col("run_no") == F.max("run_no").over(Window.partitionBy(*LOG_FILE))
-    known = finished.withColumn("is_latest", is_latest).where("is_latest")
 
     growth = read(known)
     reached = materialize(growth.progress.withColumns(stamps))

@@ -24,12 +24,12 @@ from pulseloom.sources.files import Folder
 from pulseloom.sources.inbox import SEAL
 from pulseloom.sources.raw_files import list_share, listing_lanes, subfolder_names
 
-_FILE = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us", "UTC")})
+_FILE = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "n_bytes": pa.int64()})
 _NAMES_AT_ONCE = 10_000
 
 
 def stream_inbox(spark: SparkSession, folder: str) -> DataFrame:
-    """``path``, relative to the inbox, and ``modified_at`` of the files that may still be pending."""
+    """``path``, relative to the inbox, ``modified_at`` and ``n_bytes`` of the files that may still be pending."""
     spark.dataSource.register(InboxSource)
     return spark.readStream.format(InboxSource.name()).load(Folder(spark, folder).arrow_uri())
 
@@ -88,4 +88,5 @@ class InboxReader(DataSourceStreamReader):
             entries = self._file_system.get_file_info(below)
         for files in batched((entry for entry in entries if entry.type != FileType.Directory), _NAMES_AT_ONCE):
             paths = [file.path.removeprefix(f"{self._root}/") for file in files]
-            yield pa.record_batch([paths, [file.mtime for file in files]], schema=_FILE)
+            times, sizes = [file.mtime for file in files], [file.size for file in files]
+            yield pa.record_batch([paths, times, sizes], schema=_FILE)

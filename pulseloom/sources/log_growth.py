@@ -32,10 +32,11 @@ LOG_FILE = ("host", "log_path")
 BLOCK_BYTES = 8 << 20
 
 # What is remembered of each file of a log. ``file_lines`` counts its own lines, ``lines_read`` those of the log.
-# A gzipped file that could be unpacked only in part is ``damaged``.
+# A gzipped file that could be unpacked only in part is ``damaged``. ``n_gaps`` counts the times that the log's
+# live file wasn't found again under any name, so that what it had gained since the run before can't be known.
 FILE_PROGRESS = (
     "host string, log_path string, rotation int, n_bytes bigint, modified_at timestamp, head binary, tail binary, "
-    "bytes_read bigint, file_lines bigint, lines_read bigint, passed_over boolean, damaged boolean"
+    "bytes_read bigint, file_lines bigint, lines_read bigint, passed_over boolean, damaged boolean, n_gaps bigint"
 )
 
 _MARK_BYTES = 256
@@ -59,17 +60,24 @@ class Growth:
 
 
 def read_growth(
-    folder: str, known: DataFrame, host: str | None = None, block_bytes: int = BLOCK_BYTES, with_backlog: bool = True
+    folder: str,
+    known: DataFrame,
+    host: str | None = None,
+    block_bytes: int = BLOCK_BYTES,
+    with_backlog: bool = True,
+    listed: DataFrame | None = None,
 ) -> Growth:
     """The finished lines below a folder that lie beyond the ``known`` progress, older files first.
 
     Without a host, the folder holds one subfolder for each, named after it. A log whose files all have their
     known sizes and times is not opened. A file that was cut short or replaced is read from its beginning.
-    The backlog is the files that were rotated before their log was first seen.
+    The backlog is the files that were rotated before their log was first seen. A caller that has ``listed``
+    the folder's files already passes their ``path``, ``modified_at`` and ``n_bytes``.
     """
     spark = known.sparkSession
     logs = RawFolder(spark, folder)
-    changed = _changed_logs(_list_files(logs, host), known).repartition(parallelism(spark), *LOG_FILE)
+    files = _log_files(_all_files(logs) if listed is None else listed, logs.root, host)
+    changed = _changed_logs(files, known).repartition(parallelism(spark), *LOG_FILE)
     find_ranges = partial(_unread_ranges, logs.file_system, with_backlog)
     ranges = materialize(expand_rows(changed, find_ranges, f"{FILE_PROGRESS}, live string, plain boolean, start long"))
 
@@ -107,13 +115,16 @@ def read_growth(
     return Growth(lines.selectExpr(*LOG_FILE, *numbers, "message"), progress.drop("live", "plain", "start", "n_lines"))
 
 
-def _list_files(logs: RawFolder, host: str | None) -> DataFrame:
+def _all_files(folder: RawFolder) -> DataFrame:
+    entries = materialize(folder.top_level())
+    return entries.where("NOT is_folder").union(folder.files_below(entries.where("is_folder")))
+
+
+def _log_files(files: DataFrame, root: str, host: str | None) -> DataFrame:
     """Each file with its log, the full path of that log's ``live`` file, and its own ``rotation``: 0 if it is that.
 
     While a file is being compressed it is there twice, and only the ``plain`` one is whole.
     """
-    entries = materialize(logs.top_level())
-    files = entries.where("NOT is_folder").union(logs.files_below(entries.where("is_folder")))
     numbered = r"\.([1-9][0-9]{0,5})(\.gz)?\z"
     live = F.regexp_replace("path", numbered, "")
     parts = F.split(live, "/", 2)
@@ -121,7 +132,7 @@ def _list_files(logs: RawFolder, host: str | None) -> DataFrame:
     named = files.where(live.endswith(LOG_SUFFIX)).withColumns(
         {
             **dict(zip(LOG_FILE, names, strict=True)),
-            "live": F.concat(F.lit(f"{logs.root}/"), live),
+            "live": F.concat(F.lit(f"{root}/"), live),
             "rotation": F.zeroifnull(F.regexp_extract("path", numbered, 1).try_cast("int")),
             "plain": ~F.col("path").endswith(".gz"),
         }
@@ -139,7 +150,9 @@ def _changed_logs(files: DataFrame, known: DataFrame) -> DataFrame:
 
     now = files.groupBy(*LOG_FILE, "live").agg(oldest_first().alias("now"), oldest_first("plain").alias("files"))
     before = known.groupBy(*LOG_FILE).agg(
-        oldest_first().alias("before"), oldest_first(*marks).alias("known"), F.max("lines_read").alias("lines_read")
+        oldest_first().alias("before"),
+        oldest_first(*marks).alias("known"),
+        *(F.max(total).alias(total) for total in ("lines_read", "n_gaps")),
     )
     return now.join(before, list(LOG_FILE), "left").where("NOT now <=> before").drop("now", "before")
 
@@ -154,13 +167,15 @@ def _unread_ranges(file_system: FileSystem, with_backlog: bool, log: dict) -> It
         if not (opened := _open_together(file_system, log["live"], files, stack)):
             return
         skips_rotated = not with_backlog and all(was["passed_over"] for was in known)
-        for file, content, before in zip(files, opened, _recognise(files, opened, known), strict=True):
+        recognised = _recognise(files, opened, known)
+        n_gaps = (log["n_gaps"] or 0) + any(was["rotation"] == 0 and was not in recognised for was in known)
+        for file, content, before in zip(files, opened, recognised, strict=True):
             start = before.get("bytes_read", 0)
             marks = before if _is_same_archive(file, content, before) else _marks_at_end(content, start)
             counts = {"file_lines": before.get("file_lines") or 0, "lines_read": log["lines_read"] or 0}
             passed_over = before["passed_over"] if before else skips_rotated and file["rotation"] > 0
             places = {"start": marks["bytes_read"] if passed_over else start, "passed_over": passed_over}
-            yield log | marks | file | counts | places
+            yield log | marks | file | counts | places | {"n_gaps": n_gaps}
 
 
 def _marks_at_end(content: _Content, start: int) -> dict:

@@ -1,6 +1,6 @@
 """Streams over the platform's own logs and metrics."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulseloom.functions.times import MINUTE, bucket_start
+from pulseloom.jobs.logs import follow_container_logs, follow_logs
 from pulseloom.operators.container_metrics import SLIDING_WINDOW, cpu_readings, sliding_cpu
 from pulseloom.operators.documents import route_documents
 from pulseloom.operators.ingest_logs import (
@@ -23,11 +24,12 @@ from pulseloom.operators.log_routing import merge_inputs, route_container_events
 from pulseloom.operators.series import SLICE, overlapping_slices
 from pulseloom.runtime import broadcast_if_small, for_each, materialize
 from pulseloom.schemas import LINE_KEY
+from pulseloom.sources.inbox_source import stream_inbox
 from pulseloom.sources.log_files import stream_shipped_events, stream_shipped_lines
 from pulseloom.sources.store import Store
 from pulseloom.sources.table import Table
 from pulseloom.sources.versions import Load
-from pulseloom.streaming.runner import name_for_folder, start_stream
+from pulseloom.streaming.runner import name_for_folder, start_stream, turn_at
 
 
 def start_log_routing(
@@ -47,6 +49,38 @@ def start_log_routing(
     return start_stream("log_routing", merge_inputs(lines, shipped), store, apply_batch, every)
 
 
+def start_log_following(
+    folder: str, store: Store, host: str | None = None, every: timedelta | None = None
+) -> StreamingQuery:
+    """``follow_logs`` as a stream. It can run beside ``start_event_loading`` and the followers of other folders."""
+
+    def apply_batch(listed: DataFrame, _: Load) -> None:
+        with turn_at(store, "ingest_logs"):
+            follow_logs(folder, store, host, listed=listed)
+
+    return start_stream(name_for_folder("logs", folder), stream_inbox(store.spark, folder), store, apply_batch, every)
+
+
+def start_container_log_following(
+    folder: str,
+    read_containers: Callable[[], DataFrame],
+    store: Store,
+    host: str | None = None,
+    every: timedelta | None = None,
+) -> StreamingQuery:
+    """``follow_container_logs`` as a stream. Containers come and go, so each batch reads their list again.
+
+    The store, not the checkpoint, knows how far each file was read, so the stream and the job can take turns.
+    """
+
+    def apply_batch(listed: DataFrame, _: Load) -> None:
+        with turn_at(store, "container_logs"):
+            follow_container_logs(folder, read_containers(), store, host, listed=listed)
+
+    name = name_for_folder("container_logs", folder)
+    return start_stream(name, stream_inbox(store.spark, folder), store, apply_batch, every)
+
+
 def start_event_loading(folder: str, store: Store, every: timedelta | None = None) -> StreamingQuery:
     """Store the events of each file that lands in a folder once. The stream's checkpoint knows the loaded files."""
     ingest_logs, container_events = store.table("ingest_logs"), store.table("beat_events")
@@ -54,7 +88,8 @@ def start_event_loading(folder: str, store: Store, every: timedelta | None = Non
     def apply_batch(events: DataFrame, load: Load) -> None:
         logs = route_ingestion_logs(events.withColumns(dict.fromkeys(LINE_KEY, F.lit(None)))).drop(*LINE_KEY)
         routed = {ingest_logs: logs, container_events: route_container_events(events)}
-        for_each(store.spark, routed, lambda table: table.append(routed[table], load))
+        with turn_at(store, "ingest_logs"):
+            for_each(store.spark, routed, lambda table: table.append(routed[table], load))
 
     name = name_for_folder("events", folder)
     return start_stream(name, stream_shipped_events(store.spark, folder), store, apply_batch, every)

@@ -3,6 +3,7 @@
 import hashlib
 from collections.abc import Callable
 from datetime import timedelta
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pulseloom.sources.store import Store
 from pulseloom.sources.versions import Load
 
+_turns: dict[str, Lock] = {}
+
 
 def start_stream(
     name: str,
@@ -35,3 +38,19 @@ def start_stream(
 def name_for_folder(kind: str, folder: str) -> str:
     """A stream's name, and so its checkpoint, where one store can be fed from several folders."""
     return f"{kind}_{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def turn_at(store: Store, table_name: str) -> Lock:
+    """A table takes one writer at a time, so the streams of a process that share one hold this while they write."""
+    return _turns.setdefault(f"{store.root.rstrip('/')}/{table_name}", Lock())
+
+
+def await_all(*streams: StreamingQuery) -> None:
+    """Wait until all the streams have ended. If one fails, stop the others and raise its error."""
+    running = list(streams)
+    try:
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(1)]
+    finally:
+        for stream in running:
+            stream.stop()
