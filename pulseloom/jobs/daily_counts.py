@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.functions.times import utc_day
-from pulseloom.operators.points import on_days
+from pulseloom.operators.frames import union_all
+from pulseloom.operators.points import latest_writes, on_days
 from pulseloom.operators.rollups import count_by_day
-from pulseloom.runtime import materialize
-from pulseloom.signals import Points, Signal
+from pulseloom.runtime import broadcast_if_small, materialize
+from pulseloom.signals import POINT_KEY, Points, Signal
 from pulseloom.sources.points import PointSource, points_around
 from pulseloom.sources.store import Store
+from pulseloom.sources.versions import Load
 
 COUNT_KEY = ["user_id", "day", "field"]
 
@@ -44,3 +46,23 @@ def recount_touched(changed_points: DataFrame, signal: Signal, points: PointSour
     for name, stored in {"n_before": before, "n_after": rollup.read_around(touched)}.items():
         report = report.join(stored.select(*COUNT_KEY, F.col("n").alias(name)), COUNT_KEY, "left")
     return report.fillna(0)
+
+
+def add_counts(changes: DataFrame, store: Store, load: Load) -> None:
+    """Add some counts, negative ones too, to the rollup, once per load. Counts that fall to zero go."""
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*COUNT_KEY).agg(F.sum("n").alias("n")).where("n <> 0")
+
+    store.table("daily_counts").merge(changes, add_up, load)
+
+
+def count_writes(writes: DataFrame, signal: Signal, store: Store, load: Load) -> None:
+    """Change the rollup by what some writes, which aren't stored yet, will add and blank.
+
+    Only the stored points that they aim at are read, not their users' whole days.
+    """
+    keys = broadcast_if_small(writes.select(*POINT_KEY))
+    before = materialize(store.points(signal).read_matching(writes, POINT_KEY).join(keys, keys.columns, "left_semi"))
+    taken_back = count_by_day({signal: before}).withColumn("n", -F.col("n"))
+    add_counts(count_by_day({signal: latest_writes(union_all([before, writes]))}).union(taken_back), store, load)

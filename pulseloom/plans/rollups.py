@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulseloom.functions.times import MINUTE
 from pulseloom.jobs.daily_counts import COUNT_KEY, rebuild_counts, recount_touched
+from pulseloom.jobs.points import import_points
 from pulseloom.operators import dashboards, rollups
 from pulseloom.operators.catalogue import listed_users
 from pulseloom.operators.points import after_writes, user_range
 from pulseloom.plans import AS_OF
 from pulseloom.signals import ACM, SENSOR
-from pulseloom.sources.inputs import read_points, read_stored, read_table, stream_points
+from pulseloom.sources.inputs import read_points, read_stored, read_table, stream_points, stream_table
 from pulseloom.sources.store import Store
-from pulseloom.streaming.points import start_daily_counts
+from pulseloom.streaming.points import start_counted_writes, start_daily_counts
 
 
 def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,15 @@ def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_counts(store)
 
 
+def stream_counted_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the pending writes into a copy of the accelerometer table, and return the daily counts kept with it."""
+    points, store = read_points(spark, data_dir, [ACM]), Store.scratch(spark)
+    import_points(points, store)
+    rebuild_counts(points, store)
+    start_counted_writes(stream_table(spark, data_dir, "acm_writes"), store).awaitTermination()
+    return _stored_counts(store)
+
+
 def refresh_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the stored rollup for the pending writes, and return each touched count, old and new."""
     acm, writes = read_table(spark, data_dir, ACM.table), read_table(spark, data_dir, "acm_writes")

@@ -11,6 +11,12 @@ SELECT user_id, {UTC_DAY} AS day, field, count(*) AS n FROM readings WHERE readi
 
 STREAM_DAILY_COUNTS = DAILY_COUNTS
 
+STREAM_COUNTED_WRITES = f"""
+WITH {MERGED_ACM}
+SELECT user_id, {UTC_DAY} AS day, field, count(*) AS n
+FROM merged_acm UNPIVOT (reading FOR field IN (x_acm, y_acm, z_acm)) GROUP BY ALL
+"""
+
 REFRESH_DAILY_COUNTS = f"""
 WITH {MERGED_ACM},
 states AS (SELECT *, 'before' AS state FROM acm_points UNION ALL BY NAME SELECT *, 'after' AS state FROM merged_acm),

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulseloom.functions.times import DAY, is_among, shifted, utc_day
+from pulseloom.functions.times import DAY, HOUR, is_among, shifted, utc_day
 from pulseloom.jobs.catalogue import note_points
-from pulseloom.jobs.daily_counts import COUNT_KEY
+from pulseloom.jobs.daily_counts import add_counts, count_writes
 from pulseloom.jobs.energy import recompute_minutes, replace_minutes
 from pulseloom.jobs.points import import_points
 from pulseloom.operators.beat_sessions import find_beat_sessions, join_sessions
@@ -35,6 +35,9 @@ from pulseloom.sources.table import Table
 from pulseloom.sources.versions import Load
 from pulseloom.streaming.runner import start_stream
 
+# How long the state store remembers a write, to spare the tables its repeats.
+REPEATS_WITHIN = HOUR
+
 
 def start_point_writes(
     writes: DataFrame, store: Store, every: timedelta | None = None, signal: Signal = ACM
@@ -118,19 +121,48 @@ def _days_before_first_start(stream_name: str, store: Store, settings: str) -> l
 
 
 def start_daily_counts(points: Points, store: Store, every: timedelta | None = None) -> StreamingQuery:
-    """Add each batch's counts to the stored rollup, exactly once. Each point must arrive once."""
+    """Add each batch's counts to the stored rollup, exactly once.
+
+    Each point must arrive once. For points that are repeated or overwritten, see ``start_counted_writes``.
+    """
     fields = [field for signal in points for field in signal.fields]
     stacked = union_all(table.select("user_id", "ts", *signal.fields) for signal, table in points.items())
 
-    def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*COUNT_KEY).agg(F.sum("n").alias("n"))
-
     def apply_batch(batch: DataFrame, load: Load) -> None:
-        store.table("daily_counts").merge(count_fields_by_day(batch, fields), add_up, load)
+        add_counts(count_fields_by_day(batch, fields), store, load)
 
     return start_stream("daily_counts", stacked, store, apply_batch, every)
 
 
+def start_counted_writes(
+    writes: DataFrame,
+    store: Store,
+    every: timedelta | None = None,
+    signal: Signal = ACM,
+    repeats_within: timedelta = REPEATS_WITHIN,
+) -> StreamingQuery:
+    """``start_point_writes`` that keeps the daily counts equal to those of the stored points, if they were so.
+
+    A write that is delivered again would have a whole stored file rewritten, so the state store holds back the
+    repeats of recent ones. It forgets them by the time of the batches, not of the points, so no point is ever
+    too late. A repeat that comes later still changes no count.
+    """
+    unseen = (
+        writes.withColumn("batch_time", F.current_timestamp())
+        .withWatermark("batch_time", f"{repeats_within.total_seconds()} seconds")
+        .dropDuplicatesWithinWatermark(["write_seq"])
+    )
+
+    def apply_batch(batch: DataFrame, load: Load) -> None:
+        batch = store.admit(signal, materialize(batch.drop("batch_time")))
+        if not batch.isEmpty():
+            count_writes(batch, signal, store, load)
+            store.points(signal).merge(batch, latest_writes, load)
+            note_points({signal: batch}, store)
+
+    return start_stream(f"{signal.name}_counted_writes", unseen, store, apply_batch, every)
+
+
 def start_outlier_alerts(
     points: Points, store: Store, every: timedelta | None = None, min_bad_points: int = ALERT_BAD_POINTS
 ) -> StreamingQuery:
