@@ -2,11 +2,11 @@
 
 import argparse
 import inspect
-import time
 import typing
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +16,7 @@ from pulseloom.jobs.catalogue import build_catalogue
 from pulseloom.jobs.daily_counts import rebuild_counts
 from pulseloom.jobs.energy import rebuild_energy, update_energy
 from pulseloom.jobs.ingest import finished_runs, ingest_folder, replay_refused
-from pulseloom.jobs.logs import follow_container_logs, follow_logs
+from pulseloom.jobs.logs import log_status
 from pulseloom.jobs.points import apply_writes_and_refresh, export_dump, import_dump, import_points
 from pulseloom.jobs.withdrawal import withdraw_users
 from pulseloom.operators.chunks import MAX_CHUNK_POINTS
@@ -25,10 +25,12 @@ from pulseloom.operators.energy import FIVE_SECONDS, MAX_SAMPLE_GAP, ONE_MINUTE
 from pulseloom.plans.catalog import all_queries
 from pulseloom.runtime import get_session
 from pulseloom.signals import ACM, RRI, Points
+from pulseloom.sources.bucketed import BucketedMinutes
 from pulseloom.sources.gates import FrozenPeriod
 from pulseloom.sources.inputs import read_points, read_table, stream_points, stream_table
 from pulseloom.sources.store import LAYOUTS, Store
 from pulseloom.streaming import monitoring, points, uploads
+from pulseloom.streaming.runner import await_all
 
 _ALL_SIGNALS = "all signals"
 
@@ -36,6 +38,7 @@ _ALL_SIGNALS = "all signals"
 STREAMS: dict[str, tuple[Callable[..., StreamingQuery], tuple[str, ...]]] = {
     "ingestion": (uploads.start_ingestion, ("uploads",)),
     "point-writes": (points.start_point_writes, ("acm_writes",)),
+    "counted-writes": (points.start_counted_writes, ("acm_writes",)),
     "energy": (points.start_energy, (ACM.table,)),
     "live-energy": (points.start_live_energy, (ACM.table,)),
     "daily-counts": (points.start_daily_counts, (_ALL_SIGNALS,)),
@@ -131,14 +134,25 @@ def run_energy(
         update_energy(acm, store, run_time or datetime.now(UTC), resolutions, max_gap)
 
 
+def run_bucket_minutes(store: Store, bucketed: str, max_gap: timedelta) -> None:
+    """Copy the accelerometer points into buckets, from which energy up to a gap limit needs no shuffle."""
+    BucketedMinutes.write(store.points(ACM).read(), bucketed, look_back=max_gap)
+
+
 def run_daily_counts(store: Store, days: list[date] | None) -> None:
     """Rebuild the stored daily counts for some days, or for all."""
     rebuild_counts(store.read_points(), store, days)
 
 
-def run_ship_logs(logs: str, host: str, data: str, store: Store) -> None:
+def run_ship_logs(logs: str, host: str, data: str, store: Store, every: timedelta | None) -> None:
     """Store the new lines of a host's growing and rotating container logs, with details from the container list."""
-    follow_container_logs(logs, read_table(store.spark, data, "containers"), store, host)
+    read_containers = partial(read_table, store.spark, data, "containers")
+    monitoring.start_container_log_following(logs, read_containers, store, host, every).awaitTermination()
+
+
+def show_log_status(store: Store, out: str | None) -> None:
+    """Show how far each followed log is stored, with those first that may have lost lines."""
+    _deliver(log_status(store).orderBy("n_gaps", "n_damaged", "read_at", ascending=False), out)
 
 
 def run_archive_documents(events: str, store: Store) -> None:
@@ -186,16 +200,8 @@ def watch_inbox(inbox: str, store: Store, every: timedelta | None) -> None:
 
 def watch_logs(logs: str, host: str, events: str, store: Store, every: timedelta | None) -> None:
     """Store the lines of growing log files, and shipped events, in their daily indexes as they arrive."""
-    _repeat(every, lambda: follow_logs(logs, store, host), lambda: run_load_events(events, store))
-
-
-def _repeat(every: timedelta | None, *steps: Callable[[], None]) -> None:
-    while True:
-        for step in steps:
-            step()
-        if every is None:
-            return
-        time.sleep(every.total_seconds())
+    lines = monitoring.start_log_following(logs, store, host, every)
+    await_all(lines, monitoring.start_event_loading(events, store, every))
 
 
 def _deliver(result: DataFrame, out: str | None) -> None:
@@ -246,6 +252,7 @@ _ARGUMENTS = {
     "--failure": {"help": "where to quarantine failed files (default: in the store)"},
     "--frozen": {"nargs": 2, "type": _moment, "metavar": ("START", "END"), "help": "refuse points of this period"},
     "--dump": {"required": True, "help": "folder of points as tagged text"},
+    "--bucketed": {"required": True, "help": "new folder for the bucketed copy"},
     "--max-lines": {"type": int, "default": MAX_CHUNK_POINTS, "help": "most lines in one file"},
     "--logs": {"required": True, "help": "folder of *-json.log files"},
     "--host": {"required": True, "help": "the host that wrote the log files"},
@@ -289,8 +296,10 @@ def _parser() -> argparse.ArgumentParser:
     add("import-dump", run_import_dump, "--dump", "--store")
     add("apply-writes", run_writes, "--data", "--store")
     add("energy", run_energy, "--store", "--run-time", "--threshold-5s", "--threshold-1min", "--max-gap", "--rebuild")
+    add("bucket-minutes", run_bucket_minutes, "--store", "--bucketed", "--max-gap")
     add("daily-counts", run_daily_counts, "--store", "--day")
-    add("ship-logs", run_ship_logs, "--logs", "--host", "--data", "--store")
+    add("ship-logs", run_ship_logs, "--logs", "--host", "--data", "--store", "--every")
+    add("log-status", show_log_status, "--store", "--out")
     add("load-events", run_load_events, "--events", "--store")
     add("archive-documents", run_archive_documents, "--events", "--store")
     add("document-fields", show_document_fields, "--store", "--out")

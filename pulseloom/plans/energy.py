@@ -106,10 +106,18 @@ def stream_live_energy(spark: SparkSession, data_dir: str, live_since: datetime
     return stored_energy(store)
 
 
-def energy_by_gap(spark: SparkSession, data_dir: str, gaps_ms: str = "25,100,500,2000") -> DataFrame:
-    """Each user's five-second buckets and energy under several gap limits, to choose one that suits the sensors."""
+def energy_by_gap(
+    spark: SparkSession, data_dir: str, gaps_ms: str = "25,100,500,2000", bucketed: str | None = None
+) -> DataFrame:
+    """Each user's five-second buckets and energy under several gap limits, to choose one that suits the sensors.
+
+    Given the folder of a ``bucketed`` copy, the points are neither read nor shuffled again.
+    """
     gaps = {int(gap): timedelta(milliseconds=int(gap)) for gap in gaps_ms.split(",")}
-    minutes = BucketedMinutes.write(_acm(spark, data_dir), scratch_path(spark, "minutes"), look_back=max(gaps.values()))
+    if bucketed is None:
+        bucketed = scratch_path(spark, "minutes")
+        BucketedMinutes.write(_acm(spark, data_dir), bucketed, look_back=max(gaps.values()))
+    minutes = BucketedMinutes.open(spark, bucketed)
     tried = (minutes.energy(FIVE_SECONDS, max_gap=gap).withColumn("gap_ms", F.lit(ms)) for ms, gap in gaps.items())
     totals = F.count("*").alias("n_buckets"), F.sum("n_diffs").alias("n_diffs"), F.sum("energy").alias("energy")
     return union_all(tried).groupBy("user_id", "gap_ms").agg(*totals)

@@ -5,18 +5,24 @@ when gaps and thresholds are tuned. Here the minute slices are written once as a
 scans need no exchange. Buckets go by user and minute, so one user's long history is still spread over all of them.
 """
 
+import json
 import uuid
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pulseloom.operators.energy import MAX_SAMPLE_GAP, SAMPLE_ORDER, Resolution, energy_of_slices, minute_slices
 from pulseloom.operators.series import OWN, SLICE
 from pulseloom.runtime import parallelism
 from pulseloom.signals import ACM
+from pulseloom.sources.files import Folder
 
 _POINTS_PER_BUCKET = 4_000_000
+_BUCKET_KEY = (SLICE, "user_id")
+
+# Spark keeps a table's buckets in its catalogue, which may end with the session, so the folder notes them too.
+_NOTE = "_buckets.json"
 
 # Spark's default limit.
 _MAX_BUCKETS = 100_000
@@ -34,16 +40,34 @@ class BucketedMinutes:
         cls, acm: DataFrame, path: str, name: str | None = None, look_back: timedelta = MAX_SAMPLE_GAP
     ) -> "BucketedMinutes":
         """Store the points in a new folder, one file per bucket, as a table of the session's catalogue."""
-        spark, key = acm.sparkSession, [SLICE, "user_id"]
-        name = name or f"acm_minutes_{uuid.uuid4().hex}"
+        spark, key, name = acm.sparkSession, _BUCKET_KEY, name or _unused_name()
         n_buckets = min(max(parallelism(spark), acm.count() // _POINTS_PER_BUCKET), _MAX_BUCKETS)
         slices = minute_slices(acm, look_back).select(*key, OWN, *SAMPLE_ORDER, *ACM.fields)
         writer = slices.repartition(n_buckets, *key).write.bucketBy(n_buckets, *key).sortBy(*key, *SAMPLE_ORDER)
-        writer.saveAsTable(name, "parquet", path=path)
+        writer.saveAsTable(name, "parquet", path=Folder(spark, path).qualified())
+        note = {"columns": slices.dtypes, "n_buckets": n_buckets, "look_back_s": look_back.total_seconds()}
+        Folder(spark, path).publish_text(_NOTE, json.dumps(note))
         return cls(spark.table(name), look_back)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "BucketedMinutes":
+        """The slices that any session wrote to a folder, with their buckets."""
+        folder, name = Folder(spark, path), _unused_name()
+        note = json.loads(folder.read_text(_NOTE))
+        spark.sql(
+            f"CREATE TABLE {name} ({', '.join(map(' '.join, note['columns']))}) USING parquet "
+            f"CLUSTERED BY ({', '.join(_BUCKET_KEY)}) SORTED BY ({', '.join([*_BUCKET_KEY, *SAMPLE_ORDER])}) "
+            f"INTO {note['n_buckets']} BUCKETS LOCATION :path",
+            {"path": folder.qualified()},
+        )
+        return cls(spark.table(name), timedelta(seconds=note["look_back_s"]))
+
     def energy(self, *resolutions: Resolution, max_gap: timedelta = MAX_SAMPLE_GAP) -> DataFrame:
         """``motion_energy`` without a shuffle."""
         if max_gap > self.look_back:
             raise ValueError(f"these slices only reach back {self.look_back}")
         return energy_of_slices(self.slices, resolutions, max_gap)
+
+
+def _unused_name() -> str:
+    return f"acm_minutes_{uuid.uuid4().hex}"

@@ -8,10 +8,12 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from pulseloom.cli import main
 from pulseloom.functions.times import DAY, HOUR, SECOND
 from pulseloom.jobs.energy import stored_energy
 from pulseloom.jobs.points import import_points
 from pulseloom.operators.energy import FIVE_SECONDS, ONE_MINUTE, motion_energy
+from pulseloom.plans.energy import energy_by_gap
 from pulseloom.signals import ACM
 from pulseloom.sources.bucketed import BucketedMinutes
 from pulseloom.sources.inputs import stream_table
@@ -94,3 +96,14 @@ def test_bucketed_energy_needs_no_exchange_and_spreads_a_hot_user(spark, tmp_pat
     assert max(sizes) < sum(sizes) / 4
     with pytest.raises(ValueError, match="only reach back"):
         minutes.energy(FIVE_SECONDS, max_gap=2 * SECOND)
+
+
+def test_a_bucketed_copy_is_opened_from_its_folder_alone(spark, store, tmp_path):
+    acm, folder = frame(spark, ACM.table, recording(0, 130_000, 10)), str(tmp_path / "it's minutes")
+    import_points({ACM: acm}, store)
+    main(["bucket-minutes", "--store", store.root, "--bucketed", folder, "--max-gap", "1"])
+    minutes = BucketedMinutes.open(spark, folder)
+    assert minutes.look_back == SECOND and "Exchange" not in physical_plan(minutes.energy(*RESOLUTIONS))
+    assert_same_rows(minutes.energy(*RESOLUTIONS), motion_energy(acm, RESOLUTIONS))
+    tried = energy_by_gap(spark, str(tmp_path / "no tables"), "5,1000", bucketed=folder)
+    assert rows_of(tried, "gap_ms", "n_buckets") == [(1000, 26)]
