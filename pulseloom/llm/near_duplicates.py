@@ -8,7 +8,7 @@ pair is accounted for, yet pairs are never listed, and no bucket is capped. Each
 2. Each document is aligned with the one that leads most of its buckets. That settles a group of near copies,
    however large, with one alignment per member.
 3. Exact tests on hashes rule out the documents that can't be near any other group, such as those that only
-   share a passage with it. See ``thinning``.
+   share a passage with it. See ``word_bitmaps`` and ``thinning``.
 4. What is left is compared in ``circles``.
 """
 
@@ -28,6 +28,7 @@ from pulseloom.llm.linking import LINK, connect
 from pulseloom.llm.order_minhash import OrderMinHash
 from pulseloom.llm.signature_buckets import find_suspects
 from pulseloom.llm.thinning import in_contested_buckets, with_one_partner, within_reach
+from pulseloom.llm.word_bitmaps import with_likely_partner
 from pulseloom.operators.hot_keys import look_up, with_group_totals
 from pulseloom.runtime import broadcast_if_small, materialize
 
@@ -62,8 +63,12 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     firsts = with_group_totals(digests, ["digest"], {"parent": (F.min, "doc_id")}, spread_by=["doc_id"])
     copies = materialize(firsts.where("doc_id > parent"))
 
-    suspects = find_suspects(_without(digested, copies), digests.count(), likeness.sketcher, likeness.min_shared)
-    links = _link_suspects(materialize(suspects), texts, likeness).union(copies.select("doc_id", "parent"))
+    n_texts, n_ids = digests.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    suspects = materialize(find_suspects(_without(digested, copies), n_texts, likeness.sketcher, likeness.min_shared))
+    suspects = materialize(with_one_partner(suspects, likeness.min_shared))
+    fetched = _texts_of(suspects, texts)
+    fetched = materialize(fetched if n_ids == n_texts else fetched.distinct())
+    links = _link_suspects(suspects, fetched, likeness).union(copies.select("doc_id", "parent"))
     return (
         digests.select("doc_id")
         .distinct()
@@ -85,13 +90,18 @@ def _without(digested: DataFrame, copies: DataFrame) -> DataFrame:
     return digested.select("doc_id", "text", variant).join(left_out, left_out.columns, "left_anti").drop("variant")
 
 
+def _texts_of(rows: DataFrame, texts: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """The texts that some rows name, picked out before a join would shuffle all the others too."""
+    return texts.join(broadcast_if_small(rows.select(F.col(id_column).alias("doc_id"))), "doc_id", "left_semi")
+
+
 def _link_suspects(suspects: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    suspects = materialize(with_one_partner(suspects, likeness.min_shared))
-    texts = materialize(texts.join(broadcast_if_small(suspects.select("doc_id")), "doc_id", "left_semi").distinct())
     groups = connect(_link_to_leaders(suspects, texts, likeness.similarity))
     grouped = suspects.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     members = materialize(grouped.select("doc_id", F.coalesce("parent", "doc_id").alias("group"), "buckets"))
-    unsettled = materialize(in_contested_buckets(members).join(texts, "doc_id"))
+    contested = materialize(in_contested_buckets(members))
+    likely = materialize(with_likely_partner(contested, _texts_of(contested, texts), likeness.similarity))
+    unsettled = materialize(likely.join(_texts_of(likely, texts), "doc_id"))
     return groups.union(link_in_circles(_thin_out(unsettled, likeness), likeness.similarity, likeness.block_bytes))
 
 
@@ -103,8 +113,9 @@ def _link_to_leaders(suspects: DataFrame, texts: DataFrame, similarity: float) -
             yield pairs.select(["node", "parent"]).filter(are_similar(words, nodes, nodes + len(nodes), similarity))
 
     pairs = suspects.where(F.col("leader").isNotNull()).select("doc_id", "leader").toDF("node", "parent")
-    with_texts = look_up(pairs, texts.toDF("parent", "parent_text"), ["parent"], spread_by=["node"])
-    return map_batches(with_texts.join(texts.toDF("node", "text"), "node"), verify, LINK)
+    leaders = _texts_of(pairs.select("parent").distinct(), texts, "parent").toDF("parent", "parent_text")
+    with_texts = look_up(pairs, leaders, ["parent"], spread_by=["node"])
+    return map_batches(with_texts.join(_texts_of(pairs, texts, "node").toDF("node", "text"), "node"), verify, LINK)
 
 
 def _thin_out(members: DataFrame, likeness: Likeness) -> DataFrame:

@@ -10,13 +10,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from pulseloom.llm import circles, queries, thinning
+from pulseloom.llm import circles, queries, thinning, word_bitmaps
 from pulseloom.llm.alignment import are_similar, within_edits
 from pulseloom.llm.arrays import split_words
 from pulseloom.llm.near_duplicates import Likeness, drop_near_duplicates, find_near_duplicates
 from pulseloom.llm.order_minhash import OrderMinHash
 from tests.building import rows_of
-from tests.llm.texts import documents, least_reachable, prose, words
+from tests.llm.texts import chained_texts, count_dealt_texts, documents, least_reachable, prose, words
 
 
 def edit_distance(left, right):
@@ -189,3 +189,27 @@ def test_doubling_the_texts_that_share_a_passage_at_most_doubles_the_copies_deal
         copies = rows_of(found.where("NOT kept"), "class_id", "doc_id")
         assert copies == list(enumerate(range(n_texts, len(texts))))
     assert 0 < n_dealt[1] <= 2.2 * n_dealt[0] < 500
+
+
+def test_texts_chained_by_shared_lines_are_not_copied_into_every_tile(spark, monkeypatch):
+    n_dealt, texts = count_dealt_texts(monkeypatch), chained_texts(Random(9), 3000)
+    found = find_near_duplicates(documents(spark, enumerate(texts)), Likeness(block_bytes=100_000))
+    assert rows_of(found.where("NOT kept"), "class_id", "doc_id") == [(n, 3000 + n) for n in range(30)]
+    assert sum(n_dealt) < len(texts) / 10
+
+
+@pytest.mark.parametrize("largest_bucket", [8192, 150])
+def test_bitmaps_keep_every_linked_pair_together(spark, monkeypatch, largest_bucket):
+    # The texts and their corrupted copies are made up for the test.
+    monkeypatch.setattr(word_bitmaps, "_LARGEST_BUCKET", largest_bucket)
+    random, texts = Random(10), []
+    for length in range(1, 160):
+        original = words(random, length)
+        shortened, replaced = original[length // 5 :], ["x"] * (length // 5) + original[length // 5 :]
+        texts += [original, random.choice([shortened, replaced]), words(random, length)]
+    rows = [(n, n, [-1], " ".join(text)) for n, text in enumerate(texts)]
+    rows = spark.createDataFrame(rows, "doc_id long, group long, buckets array<long>, text string")
+    likely = word_bitmaps.with_likely_partner(rows.drop("text"), rows.select("doc_id", "text"), 0.8)
+    buckets, links = dict(rows_of(likely, "doc_id", "buckets")), list(exhaustive_links(texts))
+    assert len(links) >= 159 and all(set(buckets[one]) & set(buckets[other]) for one, other in links)
+    assert not buckets.keys() & range(2, len(texts), 3) if largest_bucket > len(texts) else [-1] in buckets.values()

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseloom.llm import circles
+
 SYLLABLES = "ka lo mi ne su ta ri po ve du bé zü".split()
 
 # Names that the operators use for their own columns.
@@ -41,6 +43,25 @@ def prose(random: Random, n_words: int) -> str:
     return " ".join(words(random, n_words))
 
 
+def chained_texts(random: Random, n_texts: int) -> list[str]:
+    """Made-up texts of two lines, which share one with each neighbour, and then near copies of the first thirty."""
+    lines = [prose(random, 30) for _ in range(n_texts)]
+    texts = [f"{lines[n - 1]}\n{lines[n]}" for n in range(n_texts)]
+    return texts + [f"{text} {prose(random, 3)}" for text in texts[:30]]
+
+
+def count_dealt_texts(monkeypatch) -> list[int]:
+    """A list that gains, with each search for near duplicates, the number of copies of texts in its tiles."""
+    deal_tiles, n_dealt = circles.deal_tiles, []
+
+    def counting(members, block_bytes):
+        n_dealt.append((tiles := deal_tiles(members, block_bytes)).count())
+        return tiles
+
+    monkeypatch.setattr(circles, "deal_tiles", counting)
+    return n_dealt
+
+
 def graded_texts(n_texts, seed=1):
     """(doc_id, text, label) with every fourth text junk of one of three kinds."""
     random = Random(seed)
