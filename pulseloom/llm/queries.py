@@ -34,7 +34,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how many secrets each rule finds, a digest of their spans, and all spans as kind:start:end."""
+    """Per document: how many secrets each rule finds, a digest of their spans, and all spans as kind:start:end.
+
+    A rule's span is its whole match, so that of an assignment begins with the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
@@ -42,7 +45,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def spelled(findings: Column | str) -> Column:
         return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
 
-    return scan_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+    return scan_secrets(read_corpus_table(spark, data_dir, "documents"), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(rule.kind)).cast("long").alias(f"n_{rule.kind}") for rule in RULES),
         F.sha2(spelled(of_kinds(*(rule.kind for rule in RULES))), 256).alias("base_sha256"),

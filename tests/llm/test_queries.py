@@ -11,7 +11,7 @@ import pytest
 from pulseloom.llm import queries
 from tests.building import rows_of
 from tests.comparing import assert_same_rows, sql_of
-from tests.llm.texts import known_forms
+from tests.llm.texts import documents, known_forms
 
 
 @pytest.fixture(scope="module")
@@ -36,12 +36,21 @@ def test_against_sql(spark, data_dir, query):
 def test_secret_findings(spark, data_dir, texts):
     rows = rows_of(queries.secret_findings(spark, data_dir))
     for (_, *counts, digest, spans), text in zip(rows, texts.values(), strict=True):
-        base = [f"{kind}:{start}:{end}" for start, _, end, kind in known_forms(text)]
+        base = [f"{kind}:{start}:{end}" for start, _, end, kind in known_forms(text, whole_matches=True)]
         assert counts == [sum(span.startswith(kind) for span in base) for kind in ("assign", "access", "hex")]
         assert digest == hashlib.sha256(",".join(base).encode()).hexdigest()
         assert [span for span in spans.split(",") if span and not span.startswith("entropy")] == base
 
 
+def test_the_span_of_an_assignment_is_its_whole_match(spark, tmp_path):
+    # These credentials are made up for the test.
+    text = "😀 Token = '" + "a" * 24 + "' passwd=short AKIA" + "A" * 16
+    documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:35,hex:11:35,access:50:70"
+    digest = hashlib.sha256(spans.encode()).hexdigest()
+    assert rows_of(queries.secret_findings(spark, str(tmp_path))) == [(1, 1, 1, 1, digest, spans)]
+
+
 def test_token_counts(spark, data_dir, texts, encode):
     for (_, *counts, n_fitting), text in zip(
         rows_of(queries.token_counts(spark, data_dir)), texts.values(), strict=True

@@ -71,10 +71,10 @@ def graded_texts(n_texts, seed=1):
         yield doc_id, " ".join(good if doc_id % 4 else random.choice(spoilers)(good)), int(doc_id % 4 > 0)
 
 
-def known_forms(text):
+def known_forms(text, whole_matches=False):
     """(start, priority, end, kind) of each secret that has a known form."""
     return sorted(
-        (match.start(group), priority, match.end(group), kind)
+        (match.start(0 if whole_matches else group), priority, match.end(group), kind)
         for priority, (kind, pattern, group, least) in enumerate(KNOWN_FORMS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
