@@ -92,13 +92,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return as_text.agg(total_bytes(rows.columns)).first()[0] <= MAX_BROADCAST_BYTES
 
 
+def is_small(n_bytes: int) -> bool:
+    """Whether rows with these ``total_bytes`` may be broadcast."""
+    return n_bytes <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(keys: DataFrame, n_bytes: int | None = None) -> DataFrame:
     """Mark join keys for a broadcast if they are small enough, and otherwise for a sort-merge join.
 
     Spark can only guess their size, and would shuffle the large side before it found out. They
     are measured here unless their ``total_bytes`` are given, so they should be cheap to read.
     """
-    small = fits_broadcast(keys) if n_bytes is None else n_bytes <= MAX_BROADCAST_BYTES
+    small = fits_broadcast(keys) if n_bytes is None else is_small(n_bytes)
     return F.broadcast(keys) if small else keys.hint("merge")
 
 

@@ -6,10 +6,11 @@ says which folders now hold each partition. A stopped job therefore changes noth
 DataFrame that was read earlier stays valid, also when Spark has to compute it again.
 
 A change rewrites only the files that hold a row which it replaces. Files are sorted by key and bounded
-in size, so the cost of a write follows the batch and not the table. A table takes one writer at a time.
+in size, so the cost of a write follows the batch and not the table. A large batch shuffles only the keys of the
+stored rows that it leaves alone. A table takes one writer at a time.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import Literal
@@ -19,14 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampType
 
 from pulseloom.functions.times import HOUR, bucket_start, floor_div, is_among, micros, utc_day
-from pulseloom.runtime import broadcast_if_small, materialize, parallelism, total_bytes
+from pulseloom.operators.frames import union_all
+from pulseloom.runtime import broadcast_if_small, is_small, materialize, parallelism, total_bytes
 from pulseloom.sources.files import Folder, decode_uri, escape_glob
+from pulseloom.sources.marks import file_groups, pack_places, pick_rows
 from pulseloom.sources.skipping import Axis, footprint, writer_options
 from pulseloom.sources.versions import Load, Version, written_for
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FILE_SPAN = timedelta(minutes=10)
 _MAX_FILE_ROWS = 2_000_000
+_PLACE = ("_metadata.file_path AS _file", "_metadata.file_size AS _size", "_metadata.row_index AS _row")
 
 
 @dataclass(frozen=True)
@@ -45,6 +49,16 @@ class Layout:
     folder_by: tuple[str, ...] = ()
 
 
+@dataclass(frozen=True)
+class _Matches:
+    """The files with some stored rows. Few rows are known by their ``keys``, many by ``marks`` in groups of files."""
+
+    files: Sequence[str] = ()
+    keys: DataFrame | None = None
+    marks: DataFrame | None = None
+    groups: Sequence[Sequence[str]] = ()
+
+
 class Table:
     """A stored table. ``shards`` splits each period by key; the first write fixes it.
 
@@ -85,11 +99,15 @@ class Table:
         With a ``reach``, only those are needed that are dated from such a row's own time to so much later.
         """
         axis = None if reach is None else self._axis([self.layout.dated_by], micros(reach))
-        return self._around(rows, self.current(), axis)[0].drop("_file")
+        return self._around(rows, axis)
 
     def read_matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """At least the stored rows that share their partition and some columns of the key with a given row."""
-        return self._around(rows, self.current(), self._axis(on))[0].drop("_file")
+        return self._around(rows, self._axis(on))
+
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """Exactly the stored rows that share their key with a given row. The others are never shuffled whole."""
+        return self._matched_rows(self._collisions(rows, self.current(), self.layout.key))
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add rows without rewriting any, unless this load was applied before."""
@@ -111,7 +129,7 @@ class Table:
         """
         version = self.current()
         rows = materialize(rows) if version.writes else rows
-        self._exchange(version, *self._collisions(rows, version, self.layout.key), rows)
+        self._exchange(version, self._collisions(rows, version, self.layout.key), rows)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load: Load | None = None) -> None:
         """Like ``upsert``, but ``combine`` makes one row of each key's stored and new rows."""
@@ -119,10 +137,10 @@ class Table:
         if version.includes(load):
             return
         rows = materialize(combine(rows)) if version.writes else combine(rows)
-        files, keys = self._collisions(rows, version, self.layout.key)
-        if files:
-            rows = combine(self._stack(self._scan(files).join(keys, keys.columns, "left_semi"), rows))
-        self._exchange(version, files, keys, rows, load)
+        matches = self._collisions(rows, version, self.layout.key)
+        if matches.files:
+            rows = combine(self._stack(self._matched_rows(matches), rows))
+        self._exchange(version, matches, rows, load)
 
     def replace(self, scope: DataFrame, on: Sequence[str], rows: DataFrame, load: Load | None = None) -> None:
         """Drop the stored rows that match ``scope`` on the given columns, and add ``rows``.
@@ -131,7 +149,7 @@ class Table:
         """
         version = self.current()
         if not version.includes(load):
-            self._exchange(version, *self._collisions(scope, version, on), rows, load)
+            self._exchange(version, self._collisions(scope, version, on), rows, load)
 
     def replace_days(self, days: Collection[date], rows: DataFrame) -> None:
         """Put ``rows`` in the place of all that is stored for the given days."""
@@ -206,33 +224,58 @@ class Table:
         span = floor_div(F.unix_micros(dated_by), micros(HOUR)) if is_timed else F.unix_date(self._day())
         return Axis(dated_by if dated_by in ordered else ordered[0], span, reach)
 
-    def _around(
+    def _around(self, rows: DataFrame, axis: Axis | None) -> DataFrame:
+        paths, condition, _ = self._near(rows, self.current(), axis)
+        return self._scan(paths).where(condition)
+
+    def _near(
         self, rows: DataFrame, version: Version, axis: Axis | None, sized: Sequence[str] = ()
-    ) -> tuple[DataFrame, int | None]:
-        """Stored rows near the given ones, with their ``_file``, and the bytes of the given rows' ``sized`` columns.
+    ) -> tuple[list[str], Column, int]:
+        """The paths and a condition for the stored rows near the given ones, and the bytes of their ``sized`` columns.
 
-        The size is None if nothing is stored nearby. Bounds on the key's first column and on the axis reach the
-        scan, which then skips the other users, hosts or containers, and the other hours.
+        Bounds on the key's first column and on the axis reach the scan, which then skips the other users, hosts
+        or containers, and the other hours.
         """
         if not version.writes:
-            return self._scan([], with_files=True), None
+            return [], F.lit(True), 0
         found = footprint(rows, self.layout.key[0], self._partition_columns(version), axis, sized)
         paths = version.paths(version.writes.keys() & map(_partition_name, found.partitions))
-        return self._scan(paths, with_files=True).where(found.condition), found.n_bytes if paths else None
-
-    def _collisions(self, rows: DataFrame, version: Version, on: Sequence[str]) -> tuple[list[str], DataFrame]:
-        """The files with stored rows that match the given ones on some columns, and those columns, sized for a join.
-
-        Most keys are new, so even for a large batch the matches are often few enough to broadcast.
-        """
-        stored, n_bytes = self._around(rows, version, self._axis(on), on)
-        if n_bytes is None:
-            return [], stored.select(*on)
-        keys = broadcast_if_small(rows.select(*on), n_bytes)
-        matches = materialize(stored.select(*on, "_file").join(keys, list(on), "left_semi"))
+        return paths, found.condition, found.n_bytes
+
+    def _collisions(self, rows: DataFrame, version: Version, on: Sequence[str]) -> _Matches:
+        """The stored rows that match the given ones on some columns."""
+        paths, condition, n_bytes = self._near(rows, version, self._axis(on), on)
+        if not paths:
+            return _Matches()
+        stored, keys = self._scan(paths, with_files=True), broadcast_if_small(rows.select(*on), n_bytes)
+        if not is_small(n_bytes):
+            return self._mark(stored, condition, keys, version)
+        matches = materialize(stored.where(condition).select(*on, "_file").join(keys, list(on), "left_semi"))
         by_file = matches.groupBy("_file").agg(total_bytes(on).alias("n_bytes"))
         sizes = dict(by_file.select(self._relative_file(version), "n_bytes").collect())
-        return sorted(sizes), broadcast_if_small(matches.select(*on), sum(sizes.values()))
+        return _Matches(sorted(sizes), broadcast_if_small(matches.select(*on), sum(sizes.values())))
+
+    def _mark(self, stored: DataFrame, condition: Column, keys: DataFrame, version: Version) -> _Matches:
+        """Find the places of many keys. Files go by numbers meanwhile, since a path is far longer than a key."""
+        named = stored.where("_row = 0").select("_file", "_size", self._relative_file(version).alias("_name"))
+        files = materialize(named.withColumn("_number", F.monotonically_increasing_id()))
+        numbered = stored.where(condition).join(F.broadcast(files.select("_file", "_number")), "_file")
+        places = numbered.select(*keys.columns, "_number", "_row").join(keys, keys.columns, "left_semi")
+        marks = materialize(pack_places(places, "_number").join(F.broadcast(files), "_number"))
+        sizes = marks.groupBy("_name", "_size").agg(F.sum("_bytes")).collect()
+        groups = file_groups(sizes, self.spark.sparkContext.defaultParallelism)
+        return _Matches([file for group in groups for file in group], marks=marks, groups=groups)
+
+    def _picked(self, matches: _Matches, marked: bool) -> Iterator[DataFrame]:
+        for group in matches.groups:
+            marks = matches.marks.where(F.col("_name").isin(group)).select("_file", "_block", "_masks")
+            yield self._conform(pick_rows(self._scan(group, with_files=True), marks, marked))
+
+    def _matched_rows(self, matches: _Matches) -> DataFrame:
+        if matches.groups:
+            return union_all(map(materialize, self._picked(matches, marked=True)))
+        stored = self._scan(matches.files)
+        return self._conform(stored.join(matches.keys, matches.keys.columns, "left_semi") if matches.files else stored)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         given = set(rows.columns)
@@ -252,18 +295,21 @@ class Table:
         else:
             nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in schema)
             rows = self.spark.range(1).limit(0).selectExpr(*nulls)
-        file = "_metadata.file_path" if paths else "''"
-        return rows.selectExpr(*schema.names, *([f"{file} AS _file"] if with_files else []))
+        place = _PLACE if paths else ["'' AS _file"]
+        return rows.selectExpr(*schema.names, *(place if with_files else []))
 
-    def _exchange(
-        self, version: Version, files: Sequence[str], dropped: DataFrame, rows: DataFrame, load: Load | None = None
-    ) -> None:
-        """Rewrite some files without the dropped rows, and add others. The files beside them stay."""
-        if files:
-            rows = self._stack(self._scan(files).join(dropped, dropped.columns, "left_anti"), rows)
+    def _exchange(self, version: Version, dropped: _Matches, rows: DataFrame, load: Load | None = None) -> None:
+        """Rewrite some files without the dropped rows, and add others. The files beside them stay.
+
+        What is left after a small batch is arranged together with it. After a large one, it is only copied.
+        """
+        files = dropped.files
+        if files and not dropped.groups:
+            rows = self._stack(self._scan(files).join(dropped.keys, dropped.keys.columns, "left_anti"), rows)
+        copies = [folder for rest in self._picked(dropped, marked=False) for folder in self._store(version, rest)]
         whole_folders = {file.rpartition("/")[0] for file in files} & set(version.paths(version.writes))
         beside = {file for folder in whole_folders for file in self._folder.find(f"{folder}/*.parquet")} - set(files)
-        self._write(version, rows, [*whole_folders, *files], sorted(beside), load)
+        self._write(version, rows, [*whole_folders, *files], [*sorted(beside), *copies], load)
 
     def _arrange(self, rows: DataFrame, levels: Sequence[str], n_replaced: int) -> DataFrame:
         """Share rows out so that a small partition gets few files and a hot one many tasks.
@@ -287,14 +333,22 @@ class Table:
         kept: Collection[str] = (),
         load: Load | None = None,
     ) -> None:
+        written = self._store(version, rows, n_replaced=len(dropped))
+        version.following(set(dropped), [*kept, *written], load).publish(self._folder)
+
+    def _store(self, version: Version, rows: DataFrame, n_replaced: int | None = None) -> list[str]:
+        """Write rows to new folders and return those. Without ``n_replaced``, they stay in the tasks that hold them."""
         write = version.new_write()
         columns = self._partition_columns(version)
         levels = [*columns, *self.layout.folder_by]
-        arranged = self._arrange(self._conform(rows).withColumns(columns), levels, len(dropped))
+        rows = self._conform(rows).withColumns(columns)
+        if n_replaced is None:
+            arranged = rows.sortWithinPartitions(*dict.fromkeys([*levels, *self.layout.key]))
+        else:
+            arranged = self._arrange(rows, levels, n_replaced)
         writer = arranged.write.options(maxRecordsPerFile=_MAX_FILE_ROWS, **writer_options(self.layout.key))
         writer.partitionBy(*levels).parquet(f"{self._folder.path}/{write}")
-        written = self._folder.find(f"{write}/{self._partition_glob(version)}")
-        version.following(set(dropped), [*kept, *written], load).publish(self._folder)
+        return self._folder.find(f"{write}/{self._partition_glob(version)}")
 
 
 def _partition_name(levels: dict[str, str | None]) -> str:

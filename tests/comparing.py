@@ -1,14 +1,17 @@
 """Compare a query's result with its statement in SQL, or with another result."""
 
 import importlib
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from pulseloom.schemas import SCHEMAS
 
@@ -32,6 +35,27 @@ def physical_plan(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def shuffled_stored_columns(spark: SparkSession) -> Iterator[set[str]]:
+    """The columns that are shuffled by those of the block's writes and checkpoints that read Parquet files."""
+    shuffled, frame = set(), type(spark.range(0))
+    parquet, checkpoint = DataFrameWriter.parquet, frame.checkpoint
+
+    def noted(rows: DataFrame) -> DataFrame:
+        if "Scan parquet" in (plan := physical_plan(rows)):
+            exchanges = " ".join(step for step in plan.split("\n\n")[1:] if ") Exchange" in step)
+            shuffled.update(re.findall(r"(\w+)#", exchanges))
+        return rows
+
+    def write(writer: DataFrameWriter, path: str) -> None:
+        noted(writer._df)
+        parquet(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", write):
+        with patch.object(frame, "checkpoint", lambda rows: checkpoint(noted(rows))):
+            yield shuffled
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Names, types and rows must agree, in any row order. Doubles may differ by rounding."""
     actual, expected = _comparable(actual), _comparable(expected)

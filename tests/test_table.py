@@ -6,10 +6,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from pulseloom.sources import marks
 from pulseloom.sources.files import Folder
 from pulseloom.sources.table import Layout, Table
 from pulseloom.sources.versions import Load
-from tests.building import MIDNIGHT, frame, rows_of
+from tests.building import MIDNIGHT, frame, rows_of, without_broadcasts
+from tests.comparing import shuffled_stored_columns
 from tests.stopping import stopped_before
 
 SCHEMA = "user_id string, ts timestamp, n bigint"
@@ -123,3 +125,31 @@ def test_a_second_writer_cannot_publish_the_same_version(spark, tmp_path):
     with pytest.raises(FileExistsError):
         folder.publish_text("1.json", "other")
     assert folder.read_text("1.json") == "ü"
+
+
+def test_a_large_batch_shuffles_only_the_keys_of_the_rows_that_stay(spark, path):
+    table = Table(spark, path, Layout("user_id string, ts timestamp, note string", "ts", ("user_id", "ts")))
+    stored = spark.range(10_000).selectExpr("id", "'a' AS user_id", "timestamp_seconds(id) AS ts", "hex(id) AS note")
+    table.upsert(stored)
+    with without_broadcasts(spark), shuffled_stored_columns(spark) as shuffled:
+        table.upsert(stored.where("id % 7 = 0").withColumn("note", F.lit("")))
+    assert "user_id" in shuffled and "note" not in shuffled
+    expected = stored.withColumn("note", F.expr("if(id % 7 = 0, '', note)"))
+    assert rows_of(table.read(), "ts", "note") == rows_of(expected, "ts", "note")
+
+
+def test_a_large_merge_finds_its_rows_in_every_group_of_files_and_survives_a_stop(spark, open_table, path, monkeypatch):
+    def add_up(counts):
+        return counts.groupBy("user_id", "ts").agg(F.sum("n").alias("n"))
+
+    monkeypatch.setattr(marks, "_TASK_BYTES", 1)
+    table, chosen = open_table(), F.expr("id > 2500 AND id % 3 = 0")
+    user, ts = F.when(F.col("id") != 3000, "a"), F.timestamp_seconds(F.col("id") * 9)
+    counts = spark.range(21_000).withColumns({"user_id": user, "ts": ts, "n": F.col("id")})
+    table.upsert(counts.where("id < 19000"))
+    with without_broadcasts(spark):
+        with stopped_before(path):
+            table.merge(counts.where(chosen), add_up)
+        table.merge(counts.where(chosen), add_up)
+    expected = counts.where("id < 19000").union(counts.where(chosen)).drop("id")
+    assert contents(table) == rows_of(add_up(expected.dropna()).union(expected.where("user_id IS NULL")))
