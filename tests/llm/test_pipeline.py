@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 from tests.building import rows_of
-from tests.llm.texts import documents, graded_texts, labels, prose
+from tests.llm.texts import chained_texts, count_dealt_texts, documents, graded_texts, labels, prose
 
 
 @pytest.fixture
@@ -47,3 +47,10 @@ def test_every_stage_works_on_what_the_last_one_kept(run, encode):
 
 def test_no_documents_give_no_rows(run):
     assert [stage.count() for stage in run([], [])] == [0] * 5
+
+
+def test_removing_near_copies_does_not_multiply_texts_that_only_share_lines(spark, tmp_path, monkeypatch):
+    n_dealt, texts = count_dealt_texts(monkeypatch), chained_texts(Random(1), 1000)
+    kept = corpus_pipeline.remove_near_copies(spark, documents(spark, enumerate(texts)), str(tmp_path))
+    assert rows_of(kept, "doc_id") == [(n,) for n in range(1000)]
+    assert sum(n_dealt) < len(texts) / 10
