@@ -9,9 +9,10 @@ from pulseloom.functions.times import MINUTE
 from pulseloom.jobs.points import export_dump, import_dump, import_points
 from pulseloom.operators.energy import FIVE_SECONDS, ONE_MINUTE
 from pulseloom.signals import ACM, GYRO, POINT_KEY, RRI
-from pulseloom.sources.dumps import dumped_energy, dumped_points, read_dump, write_dump
+from pulseloom.sources.dumps import dumped_energy, dumped_fields, dumped_points, read_dump, write_dump
 from pulseloom.sources.store import Store
 from tests.building import MIDNIGHT, T0, frame, point, rows_of
+from tests.comparing import physical_plan
 
 ENERGY = "width string, user_id string, bucket_end timestamp, energy double"
 
@@ -78,3 +79,11 @@ def test_a_cut_off_line_stops_the_import_and_is_quoted(store, tmp_path):
     with pytest.raises(Exception, match="not a point: RrInterval,dev"):
         import_dump(str(tmp_path / "dump"), store)
     assert store.points(RRI).is_empty()
+
+
+def test_fields_are_typed_in_generated_code_without_further_patterns(spark, tmp_path):
+    (tmp_path / "lines").write_text(r'm,user=u a=7i,b=-1.5,c="x=\\.\\n\n\.\"" 5')
+    fields = dumped_fields(read_dump(spark, str(tmp_path)))
+    typed = [("a", 7, None), ("b", -1.5, None), ("c", None, 'x=\\.\\n\n\\."')]
+    assert rows_of(fields, "field", "reading", "text_value") == typed
+    assert not any(step in physical_plan(fields) for step in ("split(", "regexp_replace(", "lambdafunction("))
