@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pulseloom.functions.times import DAY, MINUTE, timestamp_from_ns
 from pulseloom.jobs.energy import update_energy
-from pulseloom.jobs.ingest import ingest_folder, pending_uploads, unconsumed
+from pulseloom.jobs.ingest import ingest, ingest_folder, pending_uploads, unconsumed
 from pulseloom.operators.container_logs import add_container_details
 from pulseloom.signals import ACM, RRI
 from pulseloom.sources.inbox import SEAL
@@ -29,15 +29,17 @@ from tests.building import (
     SECOND_NS,
     T0,
     arrow_table,
+    body,
     deliver,
     frame,
+    iso,
     point,
     rows_of,
     settings,
     upload,
     without_broadcasts,
 )
-from tests.comparing import physical_plan
+from tests.comparing import physical_plan, shuffled_stored_columns
 
 NOON, NOON_NS = MIDNIGHT + DAY / 2, T0 + DAY_NS // 2
 HISTORY = [(day, f"k{number}") for day in range(-8, 9) for number in range(5)]
@@ -179,3 +181,13 @@ def test_one_container_is_spread_over_tasks_when_the_list_is_too_large_to_broadc
         )
         sizes, known = zip(*rows_of(by_task, "n", "known"), strict=True)
     assert (sum(sizes), sum(known)) == (8000, 7999) and max(sizes) < 2700
+
+
+def test_a_large_run_of_uploads_shuffles_only_the_keys_of_the_stored_points(spark, store):
+    store.write_points(ACM, frame(spark, ACM.table, [point(ACM, T0 + n * MS, n, 0, 0) for n in range(3)]))
+    uploads = frame(spark, "uploads", [upload("f", body(ACM, [f"{iso(T0 + n * MS)} 9 0 0 2G" for n in (1, 3)]))])
+    with without_broadcasts(spark), shuffled_stored_columns(spark) as shuffled:
+        ingest(uploads, store, [ACM])
+    assert "ts_ns" in shuffled and "x_acm" not in shuffled
+    stored = rows_of(store.points(ACM).read(), "ts_ns", "x_acm")
+    assert stored == [(T0 + n * MS, x) for n, x in enumerate([0, 9, 2, 9])]
