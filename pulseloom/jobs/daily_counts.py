@@ -10,8 +10,8 @@ from pulseloom.functions.times import utc_day
 from pulseloom.operators.frames import union_all
 from pulseloom.operators.points import latest_writes, on_days
 from pulseloom.operators.rollups import count_by_day
-from pulseloom.runtime import broadcast_if_small, materialize
-from pulseloom.signals import POINT_KEY, Points, Signal
+from pulseloom.runtime import materialize
+from pulseloom.signals import Points, Signal
 from pulseloom.sources.points import PointSource, points_around
 from pulseloom.sources.store import Store
 from pulseloom.sources.versions import Load
@@ -62,7 +62,6 @@ def count_writes(writes: DataFrame, signal: Signal, store: Store, load: Load) ->
 
     Only the stored points that they aim at are read, not their users' whole days.
     """
-    keys = broadcast_if_small(writes.select(*POINT_KEY))
-    before = materialize(store.points(signal).read_matching(writes, POINT_KEY).join(keys, keys.columns, "left_semi"))
+    before = materialize(store.points(signal).look_up(writes))
     taken_back = count_by_day({signal: before}).withColumn("n", -F.col("n"))
     add_counts(count_by_day({signal: latest_writes(union_all([before, writes]))}).union(taken_back), store, load)

@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulseloom.functions.times import HOUR
-from pulseloom.jobs.daily_counts import COUNT_KEY
+from pulseloom.jobs.daily_counts import COUNT_KEY, count_writes
 from pulseloom.operators.rollups import count_by_day
 from pulseloom.signals import ACM
 from pulseloom.sources.inputs import stream_table
+from pulseloom.sources.versions import Load
 from pulseloom.streaming.points import start_counted_writes
-from tests.building import DAY_NS, MIDNIGHT, T0, arrow_table, deliver, point, rows_of
+from tests.building import DAY_NS, MIDNIGHT, T0, arrow_table, deliver, frame, point, rows_of, without_broadcasts
+from tests.comparing import shuffled_stored_columns
 from tests.stopping import stopped_after
 
 FIRST = [point(ACM, T0, 1, 1, 1, write_seq=5), point(ACM, T0 + 1, 1, 1, None, write_seq=6)]
@@ -51,3 +53,12 @@ def test_recent_repeats_touch_no_table_and_forgotten_ones_change_no_count(spark,
     remembered = spark.read.format("statestore").load(store.checkpoint("acm_counted_writes"))
     assert rows_of(remembered.select("key.write_seq")) == [(8,)]
     assert feed(FIRST, hour=5) == counts
+
+
+def test_counting_a_large_batch_shuffles_only_the_keys_of_the_stored_table(spark, store):
+    store.write_points(ACM, frame(spark, ACM.table, [point(ACM, T0 + n, 1, 1, None) for n in range(9)]))
+    writes = frame(spark, "acm_writes", [point(ACM, T0 + n, None, 1, 1, write_seq=n) for n in (2, 6, 20)])
+    with without_broadcasts(spark), shuffled_stored_columns(spark) as shuffled:
+        count_writes(writes, ACM, store, Load("writes"))
+    assert "ts_ns" in shuffled and "x_acm" not in shuffled
+    assert rows_of(store.table("daily_counts").read(), "field", "n") == [("x_acm", -2), ("y_acm", 1), ("z_acm", 3)]
