@@ -170,7 +170,7 @@ class Table:
         partitions = {"/".join(file.split("/")[1:-1]) for (file,) in files}
         partitions |= {partition for partition, writes in version.writes.items() if "/" in "".join(writes)}
         if paths := version.paths(partitions):
-            self._write(version, self._scan(paths).where(~condition.eqNullSafe(True)), paths)
+            self._keep(version, paths, ~condition.eqNullSafe(True))
 
     def clear(self) -> None:
         """Make the table empty."""
@@ -311,6 +311,17 @@ class Table:
         beside = {file for folder in whole_folders for file in self._folder.find(f"{folder}/*.parquet")} - set(files)
         self._write(version, rows, [*whole_folders, *files], [*sorted(beside), *copies], load)
 
+    def _keep(self, version: Version, paths: Sequence[str], condition: Column) -> None:
+        """Rewrite some paths with only the rows that meet a condition. Few are arranged anew, and many only copied."""
+        first_rows = self._scan(paths, with_files=True).where("_row = 0")
+        files = first_rows.select(self._relative_file(version), "_size", F.lit(0)).collect()
+        if is_small(sum(file["_size"] for file in files)):
+            self._write(version, self._scan(paths).where(condition), paths)
+            return
+        groups = file_groups(files, self.spark.sparkContext.defaultParallelism)
+        copies = [folder for group in groups for folder in self._store(version, self._scan(group).where(condition))]
+        version.following(set(paths), copies, None).publish(self._folder)
+
     def _arrange(self, rows: DataFrame, levels: Sequence[str], n_replaced: int) -> DataFrame:
         """Share rows out so that a small partition gets few files and a hot one many tasks.
 

@@ -153,3 +153,14 @@ def test_a_large_merge_finds_its_rows_in_every_group_of_files_and_survives_a_sto
         table.merge(counts.where(chosen), add_up)
     expected = counts.where("id < 19000").union(counts.where(chosen)).drop("id")
     assert contents(table) == rows_of(add_up(expected.dropna()).union(expected.where("user_id IS NULL")))
+
+
+def test_deleting_from_a_large_table_shuffles_no_row_and_gives_up_every_earlier_folder(spark, open_table, rows):
+    table = open_table()
+    table.upsert(rows(("a", FIRST, 1), ("b", FIRST, 2), (None, FIRST, 3), ("a", SECOND, 4), ("b", THIRD, 5)))
+    with without_broadcasts(spark), shuffled_stored_columns(spark) as shuffled:
+        table.delete(F.col("user_id") == "a")
+    assert not shuffled
+    assert contents(table) == [(None, FIRST, 3), ("b", FIRST, 2), ("b", THIRD, 5)]
+    superseded = [Path(folder).name for folder in table.superseded_folders()]
+    assert superseded == [f"day={FIRST.date()}", f"day={SECOND.date()}"]
