@@ -26,7 +26,7 @@ from pulseloom.llm.circles import link_in_circles
 from pulseloom.llm.corpus import identified_texts, map_batches, one_row_per_document, without_documents
 from pulseloom.llm.linking import LINK, connect
 from pulseloom.llm.order_minhash import OrderMinHash
-from pulseloom.llm.signature_buckets import find_suspects
+from pulseloom.llm.signature_buckets import find_suspects, merge_overlapping_buckets
 from pulseloom.llm.thinning import in_contested_buckets, with_one_partner, within_reach
 from pulseloom.llm.word_bitmaps import with_likely_partner
 from pulseloom.operators.hot_keys import look_up, with_group_totals
@@ -100,7 +100,8 @@ def _link_suspects(suspects: DataFrame, texts: DataFrame, likeness: Likeness) ->
     grouped = suspects.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     members = materialize(grouped.select("doc_id", F.coalesce("parent", "doc_id").alias("group"), "buckets"))
     contested = materialize(in_contested_buckets(members))
-    likely = materialize(with_likely_partner(contested, _texts_of(contested, texts), likeness.similarity))
+    merged = merge_overlapping_buckets(contested)
+    likely = materialize(with_likely_partner(merged, _texts_of(contested, texts), likeness.similarity))
     unsettled = materialize(likely.join(_texts_of(likely, texts), "doc_id"))
     return groups.union(link_in_circles(_thin_out(unsettled, likeness), likeness.similarity, likeness.block_bytes))
 

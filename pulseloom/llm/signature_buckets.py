@@ -5,18 +5,22 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseloom.llm.arrays import as_lists, folded_words, pack_by, scramble, text_slices
 from pulseloom.llm.corpus import map_batches
 from pulseloom.llm.order_minhash import OrderMinHash
-from pulseloom.runtime import parallelism
+from pulseloom.operators.hot_keys import attach
+from pulseloom.runtime import materialize, parallelism
 
 # A signature is crowded if it occurs more often than this in a sample of about so many texts.
 _CROWD, _SAMPLED_TEXTS = 8, 2048
 _SIGNATURES_PER_PART = 1 << 19
 
+# Up to so many members of a bucket are cheap to compare, even if they meet in others too.
+_SMALL_BUCKET = 32
+
 
 def find_suspects(texts: DataFrame, n_texts: int, sketcher: OrderMinHash, min_shared: int) -> DataFrame:
     """One row per document that shares ``min_shared`` signatures: ``doc_id``, ``buckets`` and ``leader``.
@@ -31,6 +35,37 @@ def find_suspects(texts: DataFrame, n_texts: int, sketcher: OrderMinHash, min_sh
     return suspects.select("doc_id", F.col("shared.signature").alias("buckets"), "leader")
 
 
+def merge_overlapping_buckets(members: DataFrame) -> DataFrame:
+    """Of rows with ``doc_id``, ``group`` and ``buckets``, make one of large buckets with much the same members.
+
+    Like texts share most of their signatures, and would meet again in the bucket of each. Buckets with the same
+    largest group are merged if it half fills them, or else if that leaves no more pairs. Documents that shared a
+    bucket still do, so no candidate is lost. The rows are read several times, so they should be cheap to read.
+    """
+    entries = members.select("doc_id", "group", F.explode("buckets").alias("bucket"))
+    name = F.min("bucket").over(Window.partitionBy("largest.group", "dominated"))
+    large = materialize(
+        entries.groupBy("bucket", "group")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max(F.struct("count", "group")).alias("largest"), F.sum("count").alias("size"))
+        .where(F.col("size") > _SMALL_BUCKET)
+        .withColumn("dominated", 2 * F.col("largest.count") >= F.col("size"))
+        .select("bucket", "size", "dominated", name.alias("merged"))
+    )
+    if large.isEmpty():
+        return members
+    worthwhile = (
+        attach(entries, large, ["bucket"], spread_by=["doc_id"])
+        .groupBy("merged", "dominated")
+        .agg((F.pow(F.count_distinct("doc_id"), 2) <= F.sum(F.col("size").cast("double"))).alias("dense"))
+        .where("dominated OR dense")
+    )
+    merged = materialize(large.join(worthwhile.select("merged"), "merged", "left_semi").select("bucket", "merged"))
+    renamed = attach(entries, merged, ["bucket"], spread_by=["doc_id"], how="left")
+    return renamed.groupBy("doc_id", "group").agg(F.collect_set(F.coalesce("merged", "bucket")).alias("buckets"))
+
+
 def _bucket_members(texts: DataFrame, n_texts: int, sketcher: OrderMinHash) -> DataFrame:
     """One row per document and signature that isn't its alone, with that bucket's ``size`` and ``leader``.
 

@@ -213,3 +213,19 @@ def test_bitmaps_keep_every_linked_pair_together(spark, monkeypatch, largest_buc
     buckets, links = dict(rows_of(likely, "doc_id", "buckets")), list(exhaustive_links(texts))
     assert len(links) >= 159 and all(set(buckets[one]) & set(buckets[other]) for one, other in links)
     assert not buckets.keys() & range(2, len(texts), 3) if largest_bucket > len(texts) else [-1] in buckets.values()
+
+
+def test_a_large_group_of_near_copies_is_compared_once_and_not_in_each_of_its_buckets(spark, monkeypatch):
+    # The text and its corrupted copies are made up for the test.
+    random, likely_partners, n_rows = Random(11), word_bitmaps._likely_partners, spark.sparkContext.accumulator(0)
+
+    def counting(*arguments):
+        n_rows.add((found := likely_partners(*arguments)).num_rows)
+        return found
+
+    monkeypatch.setattr(word_bitmaps, "_likely_partners", counting)
+    original = words(random, 100)
+    texts = [edited(random, original, 2) for _ in range(400)] + [original[20:] + original[:20]]
+    found = find_near_duplicates(documents(spark, enumerate(map(" ".join, texts))))
+    assert rows_of(found.where("kept"), "doc_id") == [(0,), (400,)]
+    assert 0 < n_rows.value < 2 * len(texts)
