@@ -2,8 +2,8 @@
 
 Documents that are connected through shared buckets form a circle, and a circle is judged once, however many
 signatures its members share. Nearly every circle fits one tile. A larger one is cut into blocks that meet in
-pairs, so its cost grows with the square of its size, though a task's memory doesn't. A tile returns only
-the links that join two groups.
+pairs, so its cost grows with the square of its size, though a task's memory doesn't. A circle of many blocks is
+therefore first split by word bitmaps, without copying any text. A tile returns only the links that join two groups.
 """
 
 from collections.abc import Iterator
@@ -11,14 +11,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.llm.alignment import allowed_edits, are_similar
 from pulseloom.llm.arrays import Words, folded_words, occurrence_numbers, owners
 from pulseloom.llm.linking import LINK, as_links, connect, least_linked, stars
+from pulseloom.llm.word_bitmaps import bitmaps_of, likely_in_tiles
 from pulseloom.operators.hot_keys import attach
-from pulseloom.runtime import materialize, parallelism
+from pulseloom.runtime import broadcast_if_small, materialize, parallelism
 
 # What a document weighs in a tile besides its text.
 _ROW_BYTES = 256
@@ -26,6 +27,9 @@ _TEXTS_AT_ONCE = 512
 _ALIGNED_WORDS_AT_ONCE = 1 << 19
 _COLUMNS_PER_WORD = 8
 
+# A circle of more than a few blocks is split first, in blocks that hold the bitmaps of so many blocks of text.
+_FEW_BLOCKS, _BLOCKS_AS_BITMAPS = 4, 32
+
 
 def link_in_circles(members: DataFrame, similarity: float, block_bytes: int) -> DataFrame:
     """Links between the groups of rows with ``doc_id``, ``group``, ``buckets`` and ``text``.
@@ -36,6 +40,7 @@ def link_in_circles(members: DataFrame, similarity: float, block_bytes: int) ->
     def link(tile: pa.Table) -> pa.Table:
         return as_links(_tile_links(tile, similarity))
 
+    members = _split_large_circles(members, similarity, block_bytes)
     # A tile's size understates its work, so the number of tasks is fixed.
     key, n_tasks = ["circle", "left", "right"], parallelism(members.sparkSession)
     return deal_tiles(members, block_bytes).repartition(n_tasks, *key).groupBy(*key).applyInArrow(link, LINK)
@@ -46,10 +51,37 @@ def deal_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
 
     A group that fills more than a block gets blocks of its own, which needn't meet each other.
     """
-    weights = members.groupBy("doc_id", "group").agg(F.sum(F.octet_length("text") + _ROW_BYTES).alias("weight"))
-    linked = weights.join(_circles(members), "doc_id", "left")
-    seats = materialize(linked.withColumn("circle", F.coalesce("circle", "doc_id")))
+    return _deal(members.select("doc_id", "text"), _seats(members), block_bytes)
+
+
+def _split_large_circles(members: DataFrame, similarity: float, block_bytes: int) -> DataFrame:
+    """In circles of many blocks, keep only the documents with a likely partner, in buckets that join only those."""
+    is_large = F.col("weight") > _FEW_BLOCKS * block_bytes
+    if members.agg(_weight()).where(is_large).isEmpty():
+        return members
+    seats = _seats(members)
+    large = materialize(seats.groupBy("circle").agg(F.sum("weight").alias("weight")).where(is_large).select("circle"))
+    if large.isEmpty():
+        return members
+    seats = materialize(attach(seats, large, ["circle"], spread_by=["doc_id"]))
+    ids = broadcast_if_small(seats.select("doc_id"))
+    bitmaps = bitmaps_of(members.join(ids, "doc_id", "left_semi").select("doc_id", "text"), similarity)
+    likely = materialize(likely_in_tiles(_deal(bitmaps, seats, _BLOCKS_AS_BITMAPS * block_bytes), similarity))
+    split = members.drop("buckets").join(broadcast_if_small(likely), "doc_id")
+    return materialize(members.join(ids, "doc_id", "left_anti").unionByName(split))
+
+
+def _weight() -> Column:
+    return F.sum(F.octet_length("text") + _ROW_BYTES).alias("weight")
+
+
+def _seats(members: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with its ``group``, ``weight`` and ``circle``."""
+    linked = members.groupBy("doc_id", "group").agg(_weight()).join(_circles(members), "doc_id", "left")
+    return materialize(linked.withColumn("circle", F.coalesce("circle", "doc_id")))
+
 
+def _deal(rows: DataFrame, seats: DataFrame, block_bytes: int) -> DataFrame:
     large_weight = F.when(F.max("weight") > block_bytes, F.max("weight")).otherwise(0)
     circles = (
         seats.groupBy("circle", "group")
@@ -65,12 +97,12 @@ def deal_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
     draw, n_mixed, in_large = F.xxhash64("doc_id", "circle"), F.col("n_mixed"), F.col("group") == F.col("large_group")
     blocks = attach(seats, materialize(circles.where("n_groups > 1")), ["circle"], spread_by=["doc_id"]).select(
         "doc_id",
+        "group",
         "circle",
         F.when(in_large, n_mixed + F.pmod(draw, "n_large")).otherwise(F.pmod(draw, n_mixed)).alias("block"),
         (n_mixed + F.when(in_large, 0).otherwise(F.col("n_large"))).alias("meets"),
     )
-    with_texts = blocks.join(members.select("doc_id", "group", "text"), "doc_id")
-    copies = with_texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
+    copies = blocks.join(rows, "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
     return copies.withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
 
 

@@ -34,13 +34,10 @@ def with_likely_partner(members: DataFrame, texts: DataFrame, similarity: float)
     task is passed on as it is.
     """
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (bitmaps for batch in text_slices(batches) for bitmaps in _bitmaps(batch, similarity))
-
     def regroup(part: pa.Table) -> pa.Table:
         return _likely_partners(part, similarity)
 
-    bitmaps = map_batches(texts, sketch, "doc_id long, n_words long, bitmap array<long>")
+    bitmaps = bitmaps_of(texts, similarity)
     sketched = materialize(members.join(bitmaps, "doc_id").withColumn("width", F.size("bitmap")))
     n_longs = sketched.agg(F.sum(F.size("buckets").cast("long") * (F.col("width") + _ENTRY_LONGS))).first()[0] or 0
     n_tasks, cell = parallelism(members.sparkSession), ["bucket", "width"]
@@ -60,6 +57,34 @@ def with_likely_partner(members: DataFrame, texts: DataFrame, similarity: float)
     )
 
 
+def bitmaps_of(texts: DataFrame, similarity: float) -> DataFrame:
+    """``doc_id``, ``n_words`` and a ``bitmap`` of each text, at every width at which it can meet a near copy."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (bitmaps for batch in text_slices(batches) for bitmaps in _bitmaps(batch, similarity))
+
+    return map_batches(texts, sketch, "doc_id long, n_words long, bitmap array<long>")
+
+
+def likely_in_tiles(tiles: DataFrame, similarity: float) -> DataFrame:
+    """Of bitmaps dealt into tiles, each ``doc_id`` with a likely partner, and ``buckets`` that join only such."""
+
+    def pair_up(tile: pa.Table) -> pa.Table:
+        entries = tile.append_column("bucket", tile["circle"])
+        side = "group" if tile["left"][0] == tile["right"][0] else "block"
+        return _likely_partners(entries, similarity, side)
+
+    key = ["circle", "left", "right", "width"]
+    return (
+        tiles.withColumn("width", F.size("bitmap"))
+        .repartition(parallelism(tiles.sparkSession), *key)
+        .groupBy(*key)
+        .applyInArrow(pair_up, "doc_id long, group long, bucket long")
+        .groupBy("doc_id")
+        .agg(F.collect_set("bucket").alias("buckets"))
+    )
+
+
 def _widths(n_words: np.ndarray) -> np.ndarray:
     """How many longs the bitmaps of texts with so many words have: a power of two."""
     return 2 ** np.ceil(np.log2(np.maximum(n_words * _BITS_PER_WORD, _LEAST_BITS) / 64)).astype(np.int64)
@@ -83,13 +108,14 @@ def _bitmaps(batch: pa.RecordBatch, similarity: float) -> Iterator[pa.RecordBatc
         width *= 2
 
 
-def _likely_partners(entries: pa.Table, similarity: float) -> pa.Table:
+def _likely_partners(entries: pa.Table, similarity: float, side: str = "group") -> pa.Table:
     """Of whole buckets' entries of one width, the documents with a likely partner, and the least id that those lead to.
 
     Entries are sorted by bucket and length, and each looks back step by step as far as a near copy can be shorter.
+    Partners differ in their group, and in the column ``side``.
     """
     entries = entries.sort_by([("bucket", "ascending"), ("n_words", "ascending")])
-    groups, lengths = entries["group"].to_numpy(), entries["n_words"].to_numpy()
+    groups, sides, lengths = (entries[name].to_numpy() for name in ("group", side, "n_words"))
     bitmaps = pc.list_flatten(entries["bitmap"]).to_numpy().view(np.uint64).reshape(entries.num_rows, -1)
     ids, firsts, docs = np.unique(entries["doc_id"].to_numpy(), return_index=True, return_inverse=True)
     order = (np.unique(entries["bucket"].to_numpy(), return_inverse=True)[1] << 32) + lengths
@@ -97,7 +123,7 @@ def _likely_partners(entries: pa.Table, similarity: float) -> pa.Table:
     reach = looking - np.searchsorted(order, order - edits)
     for step in range(1, reach.max() + 1):
         looking = looking[reach[looking] >= step]
-        longer = looking[groups[looking] != groups[looking - step]]
+        longer = looking[(groups[looking] != groups[looking - step]) & (sides[looking] != sides[looking - step])]
         longer = longer[roots[docs[longer]] != roots[docs[longer - step]]]
         n_differing = np.bitwise_count(bitmaps[longer] ^ bitmaps[longer - step]).sum(axis=1, dtype=np.int64)
         if len(likely := longer[n_differing + lengths[longer] - lengths[longer - step] <= 2 * edits[longer]]):

@@ -229,3 +229,12 @@ def test_a_large_group_of_near_copies_is_compared_once_and_not_in_each_of_its_bu
     found = find_near_duplicates(documents(spark, enumerate(map(" ".join, texts))))
     assert rows_of(found.where("kept"), "doc_id") == [(0,), (400,)]
     assert 0 < n_rows.value < 2 * len(texts)
+
+
+def test_a_crowded_bucket_is_split_by_bitmaps_before_any_text_is_copied(spark, monkeypatch):
+    n_dealt, texts = count_dealt_texts(monkeypatch), chained_texts(Random(12), 1500)
+    rows = [(n, n, [-1], text) for n, text in enumerate(texts)] + [(n, n, [-2], "a small circle") for n in (2000, 2001)]
+    members = spark.createDataFrame(rows, "doc_id long, group long, buckets array<long>, text string")
+    links = circles.link_in_circles(members, 0.8, block_bytes=15_000).distinct()
+    assert rows_of(links, "parent", "node") == [*((n, 1500 + n) for n in range(30)), (2000, 2001)]
+    assert sum(n_dealt) == 62
