@@ -155,7 +155,8 @@ def prepare_run(
     files, figures = hold_files(_assign_runs(files, store, run_at), all_bodies=success is not None)
 
     def points_of(signal: Signal) -> tuple[DataFrame, Counter[str]]:
-        return materialize_counting(_points(files, signal, run_at), n_offered=F.count("*"))
+        rows = _points(files, signal, run_at, n_samples=figures["n_samples"])
+        return materialize_counting(rows, n_offered=F.count("*"))
 
     points = {}
     for signal, (rows, counted) in for_each(store.spark, signals, points_of).items():
@@ -267,8 +268,10 @@ def account_for_files(store: Store, success: str, failure: str | None = None) ->
     return outcomes.join(points_won(store.read_points()), "file_name", "left").fillna({"n_stored": 0})
 
 
-def _points(files: DataFrame, signal: Signal, run_at: datetime, key: Sequence[str] = POINT_KEY) -> DataFrame:
-    return points_from_files(good_files(files, signal), signal, key).withColumn("written_at", F.lit(run_at))
+def _points(
+    files: DataFrame, signal: Signal, run_at: datetime, key: Sequence[str] = POINT_KEY, n_samples: int = 0
+) -> DataFrame:
+    return points_from_files(good_files(files, signal), signal, key, n_samples).withColumn("written_at", F.lit(run_at))
 
 
 def _write(run: Run, signal: Signal, store: Store) -> _Written:

@@ -3,7 +3,7 @@
 from collections.abc import Collection, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.functions.times import DAY, as_utc, epoch_ns, is_among, midnight, timestamp_from_ns, utc_day
@@ -11,27 +11,51 @@ from pulseloom.operators.beat_times import RepairRule, repair_beat_times
 from pulseloom.operators.frames import keep_latest
 from pulseloom.operators.motion_times import separate_times
 from pulseloom.operators.uploads import spread_by_file, unpack
-from pulseloom.signals import POINT_KEY, RRI, Signal
+from pulseloom.runtime import sorting_tasks
+from pulseloom.signals import POINT_KEY, RRI, SENSOR, Signal
 
 # Of uploaded samples with one key, the last in this order becomes the point.
 UPLOAD_ORDER = ("run_at", "file_name")
 BEAT_SERIES = ("user_id", "run_at")
+_SAMPLE_ORDER = (*UPLOAD_ORDER, "pos")
 
+# Times that differ only in so many low bits lie in one stretch of 17 seconds.
+_STRETCH_BITS = 34
 
-def points_from_files(files: DataFrame, signal: Signal, key: Sequence[str] = POINT_KEY) -> DataFrame:
+
+def points_from_files(
+    files: DataFrame, signal: Signal, key: Sequence[str] = POINT_KEY, n_samples: int = 0
+) -> DataFrame:
     """The points in one signal's good files, with repaired times and the latest row per key.
 
     Each file names its ingestion run in ``run_at``. Heartbeats are repaired per user and run,
-    and all take the sensor of that series' first file.
+    and all take the sensor of that series' first file. ``n_samples``, an estimate, only sizes the tasks.
     """
+    samples, rivals = _gathered_samples(files, signal, key, n_samples)
+    return keep_latest(samples, rivals, _SAMPLE_ORDER).select(*_point_columns(signal))
+
+
+def _gathered_samples(
+    files: DataFrame, signal: Signal, key: Sequence[str], n_samples: int
+) -> tuple[DataFrame, Sequence[str]]:
+    """The samples with repaired times, and the columns by which a window finds those with one key.
+
+    Many samples travel with their neighbours in time, which keeps the shuffle small however many tasks there are.
+    """
+    n_tasks = sorting_tasks(files.sparkSession, n_samples)
     if signal == RRI:
         beats = repair_beat_times(files, RepairRule(series=BEAT_SERIES))
         samples = beats.withColumn("device_address", F.col("first_device"))
     else:
-        samples = separate_times(unpack(spread_by_file(files), signal))
-    return keep_latest(samples, key, [*UPLOAD_ORDER, "pos"]).select(
-        *POINT_KEY, timestamp_from_ns("ts_ns").alias("ts"), *signal.columns, *UPLOAD_ORDER
-    )
+        samples = separate_times(unpack(spread_by_file(files, n_tasks), signal))
+    if not n_tasks:
+        return samples, key
+    stretched = samples.withColumn("_stretch", F.shiftright("ts_ns", _STRETCH_BITS))
+    return stretched.repartition(n_tasks, *SENSOR, "_stretch"), ["_stretch", *key]
+
+
+def _point_columns(signal: Signal) -> list[Column | str]:
+    return [*POINT_KEY, timestamp_from_ns("ts_ns").alias("ts"), *signal.columns, *UPLOAD_ORDER]
 
 
 def latest_writes(writes: DataFrame) -> DataFrame:

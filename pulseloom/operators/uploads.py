@@ -96,9 +96,9 @@ def good_files(validated: DataFrame, *signals: Signal) -> DataFrame:
     return validated.where(is_of(*signals) & F.col("reason").isNull())
 
 
-def spread_by_file(files: DataFrame) -> DataFrame:
+def spread_by_file(files: DataFrame, min_tasks: int = 0) -> DataFrame:
     """Make the shuffle that a window or a grouping within each file needs, while the lines are still packed."""
-    return files.repartition(parallelism(files.sparkSession), "file_name")
+    return files.repartition(max(min_tasks, parallelism(files.sparkSession)), "file_name")
 
 
 def unpack_times(files: DataFrame) -> DataFrame:

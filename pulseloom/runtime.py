@@ -1,5 +1,6 @@
 """Session setup, shared scratch space and intermediate results."""
 
+import math
 import os
 import tempfile
 import uuid
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 32 << 20
 
+# A task sorts so many points, twice over, without spilling them.
+MAX_TASK_ROWS = 500_000
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -113,6 +117,14 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def sorting_tasks(spark: SparkSession, n_rows: int) -> int:
+    """Return how many tasks sort so many rows in memory, in whole waves, or 0 if Spark's own choice will do."""
+    n_cores = spark.sparkContext.defaultParallelism
+    if n_rows <= MAX_TASK_ROWS * min(n_cores, int(spark.conf.get("spark.sql.shuffle.partitions"))):
+        return 0
+    return n_cores * math.ceil(n_rows / (n_cores * MAX_TASK_ROWS))
+
+
 def for_each[Item, Result](
     spark: SparkSession, items: Iterable[Item], action: Callable[[Item], Result]
 ) -> dict[Item, Result]:

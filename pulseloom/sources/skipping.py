@@ -30,11 +30,12 @@ _PAGE_ROWS = 1000
 
 @dataclass(frozen=True)
 class Footprint:
-    """The partitions that some rows touch, a condition that they all meet, and the size of some of their columns."""
+    """The partitions that some rows touch, a condition that they all meet, some columns' size, and their number."""
 
     partitions: list[dict[str, str | None]]
     condition: Column
     n_bytes: int
+    n_rows: int
 
 
 @dataclass(frozen=True)
@@ -85,12 +86,18 @@ def footprint(
         rows.where(F.col(owner).isNotNull() & moment.isNotNull())
         .withColumns({**levels, "_span": span})
         .groupBy(owner, *levels, "_span")
-        .agg(F.min(moment).alias("_first"), F.max(moment).alias("_last"), total_bytes(sized).alias("_bytes"))
+        .agg(
+            F.min(moment).alias("_first"),
+            F.max(moment).alias("_last"),
+            total_bytes(sized).alias("_bytes"),
+            F.count("*").alias("_rows"),
+        )
         .withColumns(groups)
         .groupingSets([[name] for name in groups], *groups)
         .agg(
             F.struct(F.min("_first"), F.max("_last"), F.min(owner), F.max(owner)).alias("box"),
             F.sum("_bytes").alias("n_bytes"),
+            F.sum("_rows").alias("n_rows"),
         )
         .collect()
     )
@@ -106,7 +113,8 @@ def footprint(
     if len(by_lane) <= MAX_BOXES:
         condition &= reduce(or_, (within(_Box(*row.box)) for row in by_lane), F.lit(False))
     partitions = [row["_partition"].asDict() for row in by_partition]
-    return Footprint(partitions, condition, sum(row.n_bytes for row in by_partition))
+    n_bytes, n_rows = (sum(row[name] for row in by_partition) for name in ("n_bytes", "n_rows"))
+    return Footprint(partitions, condition, n_bytes, n_rows)
 
 
 def _between(column: Column, low: object, high: object, is_time: bool = False) -> Column:

@@ -17,19 +17,22 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from pulseloom.functions.times import HOUR, bucket_start, floor_div, is_among, micros, utc_day
 from pulseloom.operators.frames import union_all
-from pulseloom.runtime import broadcast_if_small, is_small, materialize, parallelism, total_bytes
+from pulseloom.operators.sieve import among_many
+from pulseloom.runtime import broadcast_if_small, is_small, materialize, parallelism, sorting_tasks, total_bytes
 from pulseloom.sources.files import Folder, decode_uri, escape_glob
 from pulseloom.sources.marks import file_groups, pack_places, pick_rows
-from pulseloom.sources.skipping import Axis, footprint, writer_options
+from pulseloom.sources.skipping import Axis, Footprint, footprint, writer_options
 from pulseloom.sources.versions import Load, Version, written_for
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FILE_SPAN = timedelta(minutes=10)
 _MAX_FILE_ROWS = 2_000_000
+# Keys are neighbours if they differ only in so many low bits of their time: four seconds of nanoseconds.
+_CELL_BITS = 32
 _PLACE = ("_metadata.file_path AS _file", "_metadata.file_size AS _size", "_metadata.row_index AS _row")
 
 
@@ -51,8 +54,12 @@ class Layout:
 
 @dataclass(frozen=True)
 class _Matches:
-    """The files with some stored rows. Few rows are known by their ``keys``, many by ``marks`` in groups of files."""
+    """The files with the stored rows that match ``n_given`` others.
 
+    Few rows are known by their ``keys``, many by ``marks`` in groups of files.
+    """
+
+    n_given: int
     files: Sequence[str] = ()
     keys: DataFrame | None = None
     marks: DataFrame | None = None
@@ -225,46 +232,58 @@ class Table:
         return Axis(dated_by if dated_by in ordered else ordered[0], span, reach)
 
     def _around(self, rows: DataFrame, axis: Axis | None) -> DataFrame:
-        paths, condition, _ = self._near(rows, self.current(), axis)
-        return self._scan(paths).where(condition)
+        paths, found = self._near(rows, self.current(), axis)
+        return self._scan(paths).where(found.condition)
 
     def _near(
         self, rows: DataFrame, version: Version, axis: Axis | None, sized: Sequence[str] = ()
-    ) -> tuple[list[str], Column, int]:
-        """The paths and a condition for the stored rows near the given ones, and the bytes of their ``sized`` columns.
+    ) -> tuple[list[str], Footprint]:
+        """The paths of the stored rows near the given ones, and a footprint with the bytes of the ``sized`` columns.
 
         Bounds on the key's first column and on the axis reach the scan, which then skips the other users, hosts
         or containers, and the other hours.
         """
         if not version.writes:
-            return [], F.lit(True), 0
+            return [], Footprint([], F.lit(True), 0, 0)
         found = footprint(rows, self.layout.key[0], self._partition_columns(version), axis, sized)
         paths = version.paths(version.writes.keys() & map(_partition_name, found.partitions))
-        return paths, found.condition, found.n_bytes
+        return paths, found
 
     def _collisions(self, rows: DataFrame, version: Version, on: Sequence[str]) -> _Matches:
         """The stored rows that match the given ones on some columns."""
-        paths, condition, n_bytes = self._near(rows, version, self._axis(on), on)
+        if not version.writes:
+            return _Matches(rows.count())
+        paths, found = self._near(rows, version, self._axis(on), on)
         if not paths:
-            return _Matches()
-        stored, keys = self._scan(paths, with_files=True), broadcast_if_small(rows.select(*on), n_bytes)
-        if not is_small(n_bytes):
-            return self._mark(stored, condition, keys, version)
-        matches = materialize(stored.where(condition).select(*on, "_file").join(keys, list(on), "left_semi"))
+            return _Matches(found.n_rows)
+        stored, keys = self._scan(paths, with_files=True), broadcast_if_small(rows.select(*on), found.n_bytes)
+        if not is_small(found.n_bytes):
+            return self._mark(stored, found, keys, version)
+        matches = materialize(stored.where(found.condition).select(*on, "_file").join(keys, list(on), "left_semi"))
         by_file = matches.groupBy("_file").agg(total_bytes(on).alias("n_bytes"))
         sizes = dict(by_file.select(self._relative_file(version), "n_bytes").collect())
-        return _Matches(sorted(sizes), broadcast_if_small(matches.select(*on), sum(sizes.values())))
+        return _Matches(found.n_rows, sorted(sizes), broadcast_if_small(matches.select(*on), sum(sizes.values())))
 
-    def _mark(self, stored: DataFrame, condition: Column, keys: DataFrame, version: Version) -> _Matches:
+    def _mark(self, stored: DataFrame, found: Footprint, keys: DataFrame, version: Version) -> _Matches:
         """Find the places of many keys. Files go by numbers meanwhile, since a path is far longer than a key."""
         named = stored.where("_row = 0").select("_file", "_size", self._relative_file(version).alias("_name"))
         files = materialize(named.withColumn("_number", F.monotonically_increasing_id()))
-        numbered = stored.where(condition).join(F.broadcast(files.select("_file", "_number")), "_file")
-        places = numbered.select(*keys.columns, "_number", "_row").join(keys, keys.columns, "left_semi")
+        numbered = stored.where(found.condition).join(F.broadcast(files.select("_file", "_number")), "_file")
+        cell, n_tasks = self._cell(keys.columns), sorting_tasks(self.spark, found.n_rows)
+        places = among_many(numbered.select(*keys.columns, "_number", "_row"), keys, cell, n_tasks)
         marks = materialize(pack_places(places, "_number").join(F.broadcast(files), "_number"))
         sizes = marks.groupBy("_name", "_size").agg(F.sum("_bytes")).collect()
         groups = file_groups(sizes, self.spark.sparkContext.defaultParallelism)
-        return _Matches([file for group in groups for file in group], marks=marks, groups=groups)
+        return _Matches(found.n_rows, [file for group in groups for file in group], marks=marks, groups=groups)
+
+    def _cell(self, on: Sequence[str]) -> Column:
+        """A hash that rows share if they match on some columns, and mostly with their neighbours in time."""
+        typed = {name: F.col(name).cast(self._schema[name].dataType) for name in on}
+        parts = [typed[name] for name in on if self._schema[name].dataType == StringType()]
+        if (axis := self._axis(on)) is not None:
+            is_long = self._schema[axis.column].dataType == LongType()
+            parts.append(F.shiftright(typed[axis.column], _CELL_BITS) if is_long else typed[axis.column])
+        return F.xxhash64(F.lit(0), *parts)
 
     def _picked(self, matches: _Matches, marked: bool) -> Iterator[DataFrame]:
         for group in matches.groups:
@@ -309,7 +328,7 @@ class Table:
         copies = [folder for rest in self._picked(dropped, marked=False) for folder in self._store(version, rest)]
         whole_folders = {file.rpartition("/")[0] for file in files} & set(version.paths(version.writes))
         beside = {file for folder in whole_folders for file in self._folder.find(f"{folder}/*.parquet")} - set(files)
-        self._write(version, rows, [*whole_folders, *files], [*sorted(beside), *copies], load)
+        self._write(version, rows, [*whole_folders, *files], [*sorted(beside), *copies], load, dropped.n_given)
 
     def _keep(self, version: Version, paths: Sequence[str], condition: Column) -> None:
         """Rewrite some paths with only the rows that meet a condition. Few are arranged anew, and many only copied."""
@@ -322,16 +341,18 @@ class Table:
         copies = [folder for group in groups for folder in self._store(version, self._scan(group).where(condition))]
         version.following(set(paths), copies, None).publish(self._folder)
 
-    def _arrange(self, rows: DataFrame, levels: Sequence[str], n_replaced: int) -> DataFrame:
+    def _arrange(self, rows: DataFrame, levels: Sequence[str], n_replaced: int, n_rows: int) -> DataFrame:
         """Share rows out so that a small partition gets few files and a hot one many tasks.
 
         Ranges of keys also let a read for one user skip the other files. Rows without a key may
         all be alike, which only adaptive rebalancing can split. Spark would give many small files to one
-        task, so a write that replaces at least as many as there are tasks keeps all its tasks.
+        task, so a write that replaces at least as many as there are tasks keeps all its tasks. Many rows get
+        as many tasks as it takes to sort them in memory.
         """
         if self.layout.key:
-            order, n_tasks = list(dict.fromkeys([*levels, *self.layout.key])), parallelism(self.spark)
-            fixed_tasks = [n_tasks] if n_replaced >= n_tasks else []
+            order, n_usual = list(dict.fromkeys([*levels, *self.layout.key])), parallelism(self.spark)
+            n_tasks = max(sorting_tasks(self.spark, n_rows), n_usual if n_replaced >= n_usual else 0)
+            fixed_tasks = [n_tasks] if n_tasks else []
             return rows.repartitionByRange(*fixed_tasks, *order).sortWithinPartitions(*order)
         timed = rows.withColumn("_span", bucket_start(self.layout.dated_by, _FILE_SPAN))
         return timed.hint("rebalance", *levels, "_span").drop("_span")
@@ -343,11 +364,12 @@ class Table:
         dropped: Collection[str] = (),
         kept: Collection[str] = (),
         load: Load | None = None,
+        n_rows: int = 0,
     ) -> None:
-        written = self._store(version, rows, n_replaced=len(dropped))
+        written = self._store(version, rows, len(dropped), n_rows)
         version.following(set(dropped), [*kept, *written], load).publish(self._folder)
 
-    def _store(self, version: Version, rows: DataFrame, n_replaced: int | None = None) -> list[str]:
+    def _store(self, version: Version, rows: DataFrame, n_replaced: int | None = None, n_rows: int = 0) -> list[str]:
         """Write rows to new folders and return those. Without ``n_replaced``, they stay in the tasks that hold them."""
         write = version.new_write()
         columns = self._partition_columns(version)
@@ -356,7 +378,7 @@ class Table:
         if n_replaced is None:
             arranged = rows.sortWithinPartitions(*dict.fromkeys([*levels, *self.layout.key]))
         else:
-            arranged = self._arrange(rows, levels, n_replaced)
+            arranged = self._arrange(rows, levels, n_replaced, n_rows)
         writer = arranged.write.options(maxRecordsPerFile=_MAX_FILE_ROWS, **writer_options(self.layout.key))
         writer.partitionBy(*levels).parquet(f"{self._folder.path}/{write}")
         return self._folder.find(f"{write}/{self._partition_glob(version)}")
