@@ -13,8 +13,8 @@ from pulseloom.runtime import MAX_BROADCAST_BYTES
 
 _BLOCK, _WORD, _BIT = "_row DIV 4096", "CAST(_row DIV 64 % 64 AS TINYINT)", "CAST(_row % 64 AS INT)"
 
-# A task sorts the rows of so many stored bytes without spilling them.
-_TASK_BYTES = 32 << 20
+# A task sorts the rows of so many stored bytes without spilling them, also at the few bytes of a densely stored point.
+_TASK_BYTES = 8 << 20
 
 
 def pack_places(places: DataFrame, file: str) -> DataFrame:

@@ -39,7 +39,7 @@ _SERIES = f"{SENSOR_TAGS}, field string, n_values bigint, first_ts_ns bigint, la
 
 # Tables are partitioned by day, so that a batch reads little beyond its own days. A few sparse ones go by month.
 LAYOUTS = {
-    **{signal.table: Layout(f"{point_schema(signal)}, {_ORIGIN}", "ts", POINT_KEY) for signal in SIGNALS},
+    **{signal.table: Layout(f"{point_schema(signal)}, {_ORIGIN}", "ts", POINT_KEY, dense=True) for signal in SIGNALS},
     "uploads": Layout(SCHEMAS["uploads"], "received_at", ("file_name",)),
     "acm_writes": Layout(SCHEMAS["acm_writes"], "written_at", (*POINT_KEY, "write_seq")),
     "ledger": Layout(

@@ -33,6 +33,7 @@ _FILE_SPAN = timedelta(minutes=10)
 _MAX_FILE_ROWS = 2_000_000
 # Keys are neighbours if they differ only in so many low bits of their time: four seconds of nanoseconds.
 _CELL_BITS = 32
+_DENSE = {"compression": "zstd", "parquet.writer.version": "v2"}
 _PLACE = ("_metadata.file_path AS _file", "_metadata.file_size AS _size", "_metadata.row_index AS _row")
 
 
@@ -43,6 +44,7 @@ class Layout:
     dated_by: the timestamp or date column that decides a row's day or month. Without one, all are undated.
     key: what identifies a row. Files are sorted by it, and shards hash its first column.
     folder_by: columns that get a folder level of their own inside a partition.
+    dense: whether to store whole numbers and times as differences, and compress harder, as suits long series.
     """
 
     schema: str
@@ -50,6 +52,7 @@ class Layout:
     key: tuple[str, ...] = ()
     period: Literal["day", "month"] = "day"
     folder_by: tuple[str, ...] = ()
+    dense: bool = False
 
 
 @dataclass(frozen=True)
@@ -379,7 +382,8 @@ class Table:
             arranged = rows.sortWithinPartitions(*dict.fromkeys([*levels, *self.layout.key]))
         else:
             arranged = self._arrange(rows, levels, n_replaced, n_rows)
-        writer = arranged.write.options(maxRecordsPerFile=_MAX_FILE_ROWS, **writer_options(self.layout.key))
+        options = writer_options(self.layout.key) | (_DENSE if self.layout.dense else {})
+        writer = arranged.write.options(maxRecordsPerFile=_MAX_FILE_ROWS, **options)
         writer.partitionBy(*levels).parquet(f"{self._folder.path}/{write}")
         return self._folder.find(f"{write}/{self._partition_glob(version)}")
 

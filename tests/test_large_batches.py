@@ -52,3 +52,11 @@ def test_in_a_large_run_the_last_file_wins_and_other_stored_points_stay(spark, s
     store.write_points(ACM, recording(spark, 4))
     ingest(frame(spark, "uploads", [motion("b", 8, range(5, 10)), motion("a", 7, [2, *range(2, 7)])]), store, [ACM])
     assert [x for _, x in rows_of(store.points(ACM).read(), "ts_ns", "x_acm")] == [0, 1, *[7] * 4, *[8] * 5]
+
+
+def test_the_times_of_a_regular_series_take_under_two_bytes_a_point(spark, store):
+    store.points(ACM).upsert(recording(spark, 20_000))
+    groups = [pq.read_metadata(file).row_group(0).to_dict() for file in Path(store.root).rglob("*.parquet")]
+    times = [column for group in groups for column in group["columns"] if column["path_in_schema"] in ("ts", "ts_ns")]
+    assert sum(column["total_compressed_size"] for column in times) < 2 * 20_000
+    assert rows_of(store.points(ACM).read(), "ts_ns") == [(T0 + n * 20 * MS,) for n in range(20_000)]
