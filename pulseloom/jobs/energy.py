@@ -79,7 +79,7 @@ def recompute_minutes(
     looked_at = F.explode(F.array(shifted("minute_start", -max_gap), "minute_start"))
     points = points_around(acm, minutes.withColumn("ts", looked_at), MINUTE).where(visible)
     wanted = broadcast_if_small(minutes.select(*USER_MINUTE))
-    replace_minutes(minutes, motion_energy(points, resolutions, max_gap, wanted), store, resolutions)
+    replace_minutes(minutes, motion_energy(points, resolutions, max_gap, wanted, points.count()), store, resolutions)
 
 
 def replace_minutes(minutes: DataFrame, energy: DataFrame, store: Store, resolutions: Sequence[Resolution]) -> None:

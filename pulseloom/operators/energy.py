@@ -27,6 +27,8 @@ from pulseloom.functions.times import (
     utc_day,
 )
 from pulseloom.operators.series import OWN, SLICE, in_slice, overlapping_slices, with_previous
+from pulseloom.operators.sieve import among_many
+from pulseloom.runtime import sorting_tasks
 from pulseloom.signals import ACM, POINT_KEY
 
 # Readings this far apart, or further, are not compared.
@@ -64,15 +66,20 @@ def motion_energy(
     resolutions: Sequence[Resolution] = (FIVE_SECONDS,),
     max_gap: timedelta = MAX_SAMPLE_GAP,
     minutes: DataFrame | None = None,
+    n_points: int = 0,
 ) -> DataFrame:
     """One row per width, user and well-filled bucket, with ``n_diffs`` and ``energy``.
 
-    Buckets are labelled by their end. ``minutes`` limits the work to some user-minutes.
+    Buckets are labelled by their end. ``minutes`` limits the work to some user-minutes, in tasks that are sized
+    for about ``n_points``.
     """
     sliced = minute_slices(acm, max_gap)
     if minutes is not None:
         wanted = minutes.select(F.col("minute_start").alias(SLICE), "user_id")
-        sliced = sliced.join(wanted, [SLICE, "user_id"], "left_semi")
+        if n_tasks := sorting_tasks(acm.sparkSession, n_points):
+            sliced = among_many(sliced, wanted, F.xxhash64(*wanted.columns), n_tasks)
+        else:
+            sliced = sliced.join(wanted, wanted.columns, "left_semi")
     return energy_of_slices(sliced, resolutions, max_gap)
 
 

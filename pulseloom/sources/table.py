@@ -26,7 +26,7 @@ from pulseloom.runtime import broadcast_if_small, is_small, materialize, paralle
 from pulseloom.sources.files import Folder, decode_uri, escape_glob
 from pulseloom.sources.marks import file_groups, pack_places, pick_rows
 from pulseloom.sources.skipping import Axis, Footprint, footprint, writer_options
-from pulseloom.sources.versions import Load, Version, written_for
+from pulseloom.sources.versions import Load, Version, newest_in
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FILE_SPAN = timedelta(minutes=10)
@@ -99,9 +99,9 @@ class Table:
         return self._scan(version.paths(version.writes if days is None else self._partitions_of(days, version)))
 
     def read_since(self, number: int) -> DataFrame:
-        """The rows of the files written after the version with this number: all that are new, and their neighbours."""
+        """The rows added after the version with this number, and their neighbours, but no mere copies of files."""
         version = self.current()
-        return self._scan([path for path in version.paths(version.writes) if written_for(path) > number])
+        return self._scan([path for path in version.paths(version.writes) if newest_in(path) > number])
 
     def read_around(self, rows: DataFrame, reach: timedelta | None = None) -> DataFrame:
         """At least the stored rows that share their partition and their key's first column with a given row.
@@ -328,7 +328,8 @@ class Table:
         files = dropped.files
         if files and not dropped.groups:
             rows = self._stack(self._scan(files).join(dropped.keys, dropped.keys.columns, "left_anti"), rows)
-        copies = [folder for rest in self._picked(dropped, marked=False) for folder in self._store(version, rest)]
+        rests = zip(dropped.groups, self._picked(dropped, marked=False), strict=True)
+        copies = [folder for group, rest in rests for folder in self._store(version, rest, copy_of=group)]
         whole_folders = {file.rpartition("/")[0] for file in files} & set(version.paths(version.writes))
         beside = {file for folder in whole_folders for file in self._folder.find(f"{folder}/*.parquet")} - set(files)
         self._write(version, rows, [*whole_folders, *files], [*sorted(beside), *copies], load, dropped.n_given)
@@ -372,9 +373,16 @@ class Table:
         written = self._store(version, rows, len(dropped), n_rows)
         version.following(set(dropped), [*kept, *written], load).publish(self._folder)
 
-    def _store(self, version: Version, rows: DataFrame, n_replaced: int | None = None, n_rows: int = 0) -> list[str]:
+    def _store(
+        self,
+        version: Version,
+        rows: DataFrame,
+        n_replaced: int | None = None,
+        n_rows: int = 0,
+        copy_of: Collection[str] = (),
+    ) -> list[str]:
         """Write rows to new folders and return those. Without ``n_replaced``, they stay in the tasks that hold them."""
-        write = version.new_write()
+        write = version.new_write(copy_of)
         columns = self._partition_columns(version)
         levels = [*columns, *self.layout.folder_by]
         rows = self._conform(rows).withColumns(columns)

@@ -52,9 +52,10 @@ class Version:
         """Whether the load was applied already."""
         return load is not None and self.loads.get(load.source, -1) >= load.number
 
-    def new_write(self) -> str:
-        """An unused folder name for the data of the next version."""
-        return f"write={self.number + 1}_{uuid.uuid4().hex[:12]}"
+    def new_write(self, copy_of: Collection[str] = ()) -> str:
+        """An unused folder name for the data of the next version. That of a mere copy tells how old its rows are."""
+        age = f"_{max(map(newest_in, copy_of))}" if copy_of else ""
+        return f"write={self.number + 1}_{uuid.uuid4().hex[:12]}{age}"
 
     def paths(self, partitions: Iterable[str]) -> list[str]:
         """The folders and files that hold the given partitions, relative to the table."""
@@ -83,5 +84,11 @@ def written_for(path: str) -> int:
     return int(path.removeprefix("write=").split("_")[0])
 
 
+def newest_in(path: str) -> int:
+    """The number of the last version that can have added a row of a folder or file."""
+    number, _, *copied = path.removeprefix("write=").partition("/")[0].split("_")
+    return int(copied[0] if copied else number)
+
+
 def _file_name(number: int) -> str:
     return f"_versions/{number:010d}.json"

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from pulseloom import runtime
 from pulseloom.functions.times import timestamp_from_ns
+from pulseloom.jobs.energy import stored_energy, update_energy
 from pulseloom.jobs.ingest import ingest
+from pulseloom.operators.energy import FIVE_SECONDS, motion_energy
 from pulseloom.operators.sieve import among_many, sift
 from pulseloom.signals import ACM
 from tests.building import MS, T0, body, frame, iso, rows_of, upload, without_broadcasts
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture
@@ -60,3 +63,16 @@ def test_the_times_of_a_regular_series_take_under_two_bytes_a_point(spark, store
     times = [column for group in groups for column in group["columns"] if column["path_in_schema"] in ("ts", "ts_ns")]
     assert sum(column["total_compressed_size"] for column in times) < 2 * 20_000
     assert rows_of(store.points(ACM).read(), "ts_ns") == [(T0 + n * 20 * MS,) for n in range(20_000)]
+
+
+def test_rows_that_a_large_batch_only_copies_are_not_new_to_the_energy_job(spark, store, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_TASK_ROWS", 1000)
+    table, points = store.points(ACM), recording(spark, 12_000)
+    table.upsert(points)
+    update_energy(table, store, resolutions=[FIVE_SECONDS])
+    with without_broadcasts(spark):
+        table.upsert(points.where("id IN (7, 4000)").withColumn("x_acm", F.lit(5.0)))
+        table.upsert(points.where("id = 7").withColumn("x_acm", F.lit(6.0)))
+        assert table.read_since(1).count() == 2
+        update_energy(table, store, resolutions=[FIVE_SECONDS])
+    assert_same_rows(stored_energy(store, [FIVE_SECONDS]), motion_energy(table.read()).drop("minute_start"))
