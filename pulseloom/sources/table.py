@@ -21,7 +21,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from pulseloom.functions.times import HOUR, bucket_start, floor_div, is_among, micros, utc_day
 from pulseloom.operators.frames import union_all
-from pulseloom.operators.sieve import among_many
+from pulseloom.operators.sieve import among_many, sift
 from pulseloom.runtime import broadcast_if_small, is_small, materialize, parallelism, sorting_tasks, total_bytes
 from pulseloom.sources.files import Folder, decode_uri, escape_glob
 from pulseloom.sources.marks import file_groups, pack_places, pick_rows
@@ -143,12 +143,22 @@ class Table:
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load: Load | None = None) -> None:
         """Like ``upsert``, but ``combine`` makes one row of each key's stored and new rows."""
+        self.merge_distinct(combine(rows), combine, load)
+
+    def merge_distinct(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load: Load | None = None
+    ) -> None:
+        """``merge`` for rows with distinct keys. Of a large batch, only those near a stored key are combined."""
         version = self.current()
         if version.includes(load):
             return
-        rows = materialize(combine(rows)) if version.writes else combine(rows)
+        rows = materialize(rows)
         matches = self._collisions(rows, version, self.layout.key)
-        if matches.files:
+        if matches.groups:
+            stored = self._matched_rows(matches)
+            near, far = sift(rows, stored, self._cell(self.layout.key))
+            rows = self._stack(combine(self._stack(stored, near)), far)
+        elif matches.files:
             rows = combine(self._stack(self._matched_rows(matches), rows))
         self._exchange(version, matches, rows, load)
 

@@ -69,7 +69,10 @@ def _ingest_by_hour(pending: DataFrame, store: Store) -> None:
     if not figures["n_files"]:
         return
     now = datetime.now(UTC)
-    writers = {signal: (_BeatWriter if signal == RRI else _MotionWriter)(signal, store, now) for signal in SIGNALS}
+    writers = {
+        signal: (_BeatWriter if signal == RRI else _MotionWriter)(signal, store, now, figures["n_samples"])
+        for signal in SIGNALS
+    }
     outcomes = for_each(store.spark, SIGNALS, lambda signal: writers[signal].write_sound(good_files(files, signal)))
     note_points({signal: union_all(writer.changed) for signal, writer in writers.items()}, store)
     stored = {signal: union_all(writer.stored).distinct() for signal, writer in writers.items()}
@@ -80,7 +83,7 @@ def _ingest_by_hour(pending: DataFrame, store: Store) -> None:
 
 @dataclass
 class _Writer(ABC):
-    """Stores one signal's files of a batch.
+    """Stores one signal's files of a batch that has ``n_samples`` in all.
 
     changed: the points that each write put in or took out. stored: the keys of those that it put in.
     n_offered: the points of the largest write that was tried, which is that of all the files.
@@ -89,6 +92,7 @@ class _Writer(ABC):
     signal: Signal
     store: Store
     now: datetime
+    n_samples: int
     changed: list[DataFrame] = field(default_factory=list)
     stored: list[DataFrame] = field(default_factory=list)
     n_offered: int = 0
@@ -110,7 +114,7 @@ class _Writer(ABC):
         """The points that each unit of the files would write on its own."""
 
     def _points(self, files: DataFrame, key: Sequence[str]) -> DataFrame:
-        return points_from_files(files, self.signal, key).withColumn("written_at", F.lit(self.now))
+        return points_from_files(files, self.signal, key, self.n_samples).withColumn("written_at", F.lit(self.now))
 
     def _admitted(self, files: DataFrame, key: Sequence[str]) -> DataFrame:
         points, counted = materialize_counting(self._points(files, key), n_offered=F.count("*"))
@@ -123,7 +127,7 @@ class _MotionWriter(_Writer):
 
     def write(self, files: DataFrame) -> None:
         points = self._admitted(files, POINT_KEY)
-        self.store.points(self.signal).merge(points, partial(keep_latest, key=POINT_KEY, order=UPLOAD_ORDER))
+        self.store.points(self.signal).merge_distinct(points, partial(keep_latest, key=POINT_KEY, order=UPLOAD_ORDER))
         self.changed.append(points)
         self.stored.append(points.select(*POINT_KEY))
 

@@ -12,8 +12,9 @@ from pulseloom.functions.times import timestamp_from_ns
 from pulseloom.jobs.energy import stored_energy, update_energy
 from pulseloom.jobs.ingest import ingest
 from pulseloom.operators.energy import FIVE_SECONDS, motion_energy
+from pulseloom.operators.frames import keep_latest
 from pulseloom.operators.sieve import among_many, sift
-from pulseloom.signals import ACM
+from pulseloom.signals import ACM, POINT_KEY
 from tests.building import MS, T0, body, frame, iso, rows_of, upload, without_broadcasts
 from tests.comparing import assert_same_rows
 
@@ -76,3 +77,16 @@ def test_rows_that_a_large_batch_only_copies_are_not_new_to_the_energy_job(spark
         assert table.read_since(1).count() == 2
         update_energy(table, store, resolutions=[FIVE_SECONDS])
     assert_same_rows(stored_energy(store, [FIVE_SECONDS]), motion_energy(table.read()).drop("minute_start"))
+
+
+def test_a_large_merge_of_distinct_rows_combines_only_those_near_a_stored_key(spark, store):
+    def greatest(rows):
+        n_combined.append(rows.count())
+        return keep_latest(rows, POINT_KEY, ["x_acm"])
+
+    table, points, n_combined = store.points(ACM), recording(spark, 5000), []
+    table.upsert(points.where("id < 2").withColumn("x_acm", F.lit(0.5)))
+    with without_broadcasts(spark):
+        table.merge_distinct(points, greatest)
+    assert [x for _, x in rows_of(table.read(), "ts_ns", "x_acm")] == [0.5, 1, *[0, 1] * 2499]
+    assert sum(n_combined) < 500
