@@ -7,7 +7,12 @@ an offset in the session's zone. So it is only trusted with the date and the who
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_TIME = r"\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,9}+)?+(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?+"
+_FRACTION_AND_ZONE = r"(?:\.\d{1,9}+)?+(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?+"
+ISO_TIME = rf"\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d{_FRACTION_AND_ZONE}"
+
+# The times that are real and storable by their digits alone: those of the years 1700 to 2199, but for leap days.
+_COMMON_DAY = r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+COMMON_TIME = rf"(?:2[01]|1[7-9])\d\d-(?:{_COMMON_DAY})T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d{_FRACTION_AND_ZONE}"
 
 # The first and last instant that 64 bits of epoch nanoseconds hold, as seconds and nanoseconds.
 STORABLE_RANGE = (divmod(-(2**63), 10**9), divmod(2**63 - 1, 10**9))

@@ -3,25 +3,26 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pulseloom.functions.iso_time import ISO_TIME, starts_with_storable_time
+from pulseloom.functions.iso_time import COMMON_TIME, ISO_TIME, starts_with_storable_time
 from pulseloom.signals import Signal
 
 _NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?+"
 
 
-def line_pattern(signal: Signal) -> str:
+def line_pattern(signal: Signal, time: str = ISO_TIME) -> str:
     """The regular expression of one good line. Motion lines may stop early or hold NaN."""
     if signal.values_required:
         values = f" {_NUMBER}" * len(signal.fields)
     else:
         tokens = [f"(?:{_NUMBER}|NaN)"] * len(signal.fields) + ["[^ ]*+"] * len(signal.text_fields)
         values = "".join(rf"(?: {token}|\z)" for token in tokens)
-    return rf"\A{ISO_TIME}{values}\z"
+    return rf"\A{time}{values}\z"
 
 
 def line_is_valid(line: Column, signal: Signal) -> Column:
-    """Whether a line is good on its own; never null."""
-    return F.coalesce(line.rlike(line_pattern(signal)) & starts_with_storable_time(line), F.lit(False))
+    """Whether a line is good on its own; never null. Only an uncommon time has to be parsed for that."""
+    parsed = line.rlike(line_pattern(signal)) & starts_with_storable_time(line)
+    return F.coalesce(line.rlike(line_pattern(signal, COMMON_TIME)) | parsed, F.lit(False))
 
 
 def lines_are_valid(lines: Column, signal: Signal) -> Column:

@@ -31,11 +31,14 @@ def separate_times(samples: DataFrame, shift_ns: int = SHIFT_NS) -> DataFrame:
     recurrence is a running maximum, so one window does what would otherwise take a loop.
     A sample that would be shifted beyond the last storable instant stays where it is.
     """
-    rivals = Window.partitionBy("file_name", "_phase").orderBy("raw_ts_ns", "pos")
+    # A sort compares the first eight bytes of its first column cheaply, and those of file names are mostly equal.
+    prefix = F.shiftleft(F.xxhash64("file_name"), shift_ns.bit_length()).bitwiseXOR(F.col("_phase"))
+    rivals = Window.partitionBy("_prefix", "file_name", "_phase").orderBy("raw_ts_ns", "pos")
     n_shifts = F.max("_slack").over(so_far(rivals)) - F.col("_slack")
     return (
         samples.withColumn("_phase", F.pmod("raw_ts_ns", F.lit(shift_ns)))
+        .withColumn("_prefix", prefix)
         .withColumn("_slack", floor_div("raw_ts_ns", shift_ns) - F.row_number().over(rivals))
         .withColumn("ts_ns", F.coalesce(F.try_add("raw_ts_ns", n_shifts * shift_ns), "raw_ts_ns"))
-        .drop("_phase", "_slack")
+        .drop("_phase", "_prefix", "_slack")
     )

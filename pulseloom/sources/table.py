@@ -126,10 +126,14 @@ class Table:
             self._write(version, rows, load=load)
 
     def insert_new(self, rows: DataFrame) -> None:
-        """Of rows with distinct keys, append those whose key isn't stored yet."""
+        """Of rows with distinct keys, append those whose key isn't stored yet. Only their keys meet the stored ones."""
         if not self.is_empty():
-            rows = materialize(rows)
-            rows = rows.join(self.read_matching(rows, self.layout.key), list(self.layout.key), "left_anti")
+            rows, key = materialize(self._conform(rows)), list(self.layout.key)
+            paths, found = self._near(rows, self.current(), self._axis(key), key)
+            if paths:
+                given = broadcast_if_small(rows.select(*key), found.n_bytes)
+                known = materialize(self._scan(paths).where(found.condition).select(*key).join(given, key, "left_semi"))
+                rows = rows.join(broadcast_if_small(known), key, "left_anti")
         self.append(rows)
 
     def upsert(self, rows: DataFrame) -> None:

@@ -1,6 +1,8 @@
 """Large batches take bounded tasks and repeat no work. The limits are lowered, and all uploads are made up."""
 
+from calendar import monthrange
 from collections.abc import Iterator
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulseloom import runtime
+from pulseloom.functions import sample_lines
 from pulseloom.functions.times import timestamp_from_ns
 from pulseloom.jobs.energy import stored_energy, update_energy
 from pulseloom.jobs.ingest import ingest
@@ -15,8 +18,8 @@ from pulseloom.operators.energy import FIVE_SECONDS, motion_energy
 from pulseloom.operators.frames import keep_latest
 from pulseloom.operators.sieve import among_many, sift
 from pulseloom.signals import ACM, POINT_KEY
-from tests.building import MS, T0, body, frame, iso, rows_of, upload, without_broadcasts
-from tests.comparing import assert_same_rows
+from tests.building import MS, T0, body, frame, iso, rows_of, settings, upload, without_broadcasts
+from tests.comparing import assert_same_rows, shuffled_stored_columns
 
 
 @pytest.fixture
@@ -90,3 +93,23 @@ def test_a_large_merge_of_distinct_rows_combines_only_those_near_a_stored_key(sp
         table.merge_distinct(points, greatest)
     assert [x for _, x in rows_of(table.read(), "ts_ns", "x_acm")] == [0.5, 1, *[0, 1] * 2499]
     assert sum(n_combined) < 500
+
+
+def test_exactly_the_common_times_are_valid_without_being_parsed(spark, monkeypatch):
+    monkeypatch.setattr(sample_lines, "starts_with_storable_time", lambda _: F.lit(False))
+    lines, clocks = {}, ("23:59:59", "24:00:00", "00:60:00", "00:00:60")
+    for year, month, day, clock in product((1699, 1700, 2024, 2199, 2200), range(14), range(33), clocks):
+        is_common = 1700 <= year < 2200 and 1 <= month <= 12 and 1 <= day <= monthrange(2023, month)[1]
+        lines[f"{year}-{month:02}-{day:02}T{clock}.5-23:59 1 2 3 2G"] = is_common and clock == clocks[0]
+    given = frame(spark, "line string", [(line,) for line in lines])
+    valid = given.where(sample_lines.line_is_valid(F.col("line"), ACM))
+    assert rows_of(valid) == [(line,) for line, is_common in lines.items() if is_common]
+
+
+def test_only_the_names_of_new_files_meet_the_archive(spark, store):
+    archive = store.table("archive")
+    archive.insert_new(frame(spark, "uploads", [upload("a", "first")]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffled_stored_columns(spark) as shuffled:
+        archive.insert_new(frame(spark, "uploads", [upload("a", "again"), upload("b", "new")]))
+    assert "body" not in shuffled
+    assert rows_of(archive.read(), "file_name", "body") == [("a", "first"), ("b", "new")]
