@@ -8,7 +8,7 @@ body is read. A file whose points the store won't take is quarantined, and can b
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 
 from pulseloom.functions.times import as_utc
 from pulseloom.jobs.catalogue import note_points
-from pulseloom.jobs.refusals import unit_columns, unit_of, write_sound_units
+from pulseloom.jobs.refusals import unit_of, write_sound_units
 from pulseloom.operators.chunks import MAX_CHUNK_POINTS, chunks_needed
 from pulseloom.operators.frames import keep_latest, union_all
 from pulseloom.operators.hot_keys import attach
-from pulseloom.operators.points import BEAT_SERIES, points_from_files
+from pulseloom.operators.points import BEAT_SERIES, points_from_files, rival_points, winning_points
 from pulseloom.operators.rollups import points_by_day
 from pulseloom.operators.uploads import FAILED, WRITE_ERROR, WRITTEN, good_files, is_of, validate
 from pulseloom.runtime import broadcast_if_small, for_each, materialize, materialize_counting, side_by_side
-from pulseloom.signals import POINT_KEY, RRI, SIGNALS, Points, Signal
+from pulseloom.signals import RRI, SIGNALS, Points, Signal
 from pulseloom.sources.inbox import list_inbox, read_bodies
 from pulseloom.sources.skipping import footprint
 from pulseloom.sources.store import Store
@@ -38,6 +38,7 @@ class Run:
     """A run's uploads, with the validated files and their repaired points held in the shared folder.
 
     figures: what was counted while those were computed.
+    rivals: each unit's own points, held if the store has a gate, so that a refusal costs no second decoding.
     """
 
     run_at: datetime
@@ -47,6 +48,7 @@ class Run:
     figures: Counter[str]
     success: str | None
     failure: str | None
+    rivals: Points = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -155,13 +157,17 @@ def prepare_run(
     files, figures = hold_files(_assign_runs(files, store, run_at), all_bodies=success is not None)
 
     def points_of(signal: Signal) -> tuple[DataFrame, Counter[str]]:
-        rows = _points(files, signal, run_at, n_samples=figures["n_samples"])
+        if store.gate is None:
+            rows = _points(files, signal, run_at, figures["n_samples"])
+        else:
+            rivals[signal] = _rivals(files, signal, run_at, figures["n_samples"])
+            rows = winning_points(rivals[signal])
         return materialize_counting(rows, n_offered=F.count("*"))
 
-    points = {}
+    points, rivals = {}, {}
     for signal, (rows, counted) in for_each(store.spark, signals, points_of).items():
         points[signal], figures = rows, figures + counted
-    return Run(run_at, pending, files, points, figures, success, failure)
+    return Run(run_at, pending, files, points, figures, success, failure, rivals)
 
 
 def store_run(run: Run, store: Store) -> Points:
@@ -268,10 +274,14 @@ def account_for_files(store: Store, success: str, failure: str | None = None) ->
     return outcomes.join(points_won(store.read_points()), "file_name", "left").fillna({"n_stored": 0})
 
 
-def _points(
-    files: DataFrame, signal: Signal, run_at: datetime, key: Sequence[str] = POINT_KEY, n_samples: int = 0
-) -> DataFrame:
-    return points_from_files(good_files(files, signal), signal, key, n_samples).withColumn("written_at", F.lit(run_at))
+def _points(files: DataFrame, signal: Signal, run_at: datetime, n_samples: int) -> DataFrame:
+    points = points_from_files(good_files(files, signal), signal, n_samples=n_samples)
+    return points.withColumn("written_at", F.lit(run_at))
+
+
+def _rivals(files: DataFrame, signal: Signal, run_at: datetime, n_samples: int) -> DataFrame:
+    rivals = rival_points(good_files(files, signal), signal, n_samples)
+    return materialize(rivals.withColumn("written_at", F.lit(run_at)))
 
 
 def _write(run: Run, signal: Signal, store: Store) -> _Written:
@@ -279,7 +289,8 @@ def _write(run: Run, signal: Signal, store: Store) -> _Written:
     try:
         store.write_points(signal, run.points[signal])
     except Exception:
-        offered = _points(run.files, signal, run.run_at, [*POINT_KEY, *unit_columns(signal)])
+        if (offered := run.rivals.get(signal)) is None:
+            offered = _rivals(run.files, signal, run.run_at, run.figures["n_samples"])
         stored, units = write_sound_units(offered, signal, store)
         files = good_files(run.files, signal).select("file_name", unit_of(signal).alias("unit"))
         return _Written(stored, attach(files, units, ["unit"], spread_by=["file_name"]).select("file_name"))

@@ -12,11 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseloom.operators.frames import keep_latest
 from pulseloom.operators.hot_keys import attach
-from pulseloom.operators.points import BEAT_SERIES, UPLOAD_ORDER
+from pulseloom.operators.points import BEAT_SERIES, winning_points
 from pulseloom.runtime import materialize
-from pulseloom.signals import POINT_KEY, RRI, Signal
+from pulseloom.signals import RRI, Signal
 from pulseloom.sources.gates import Gate, WriteRefused
 from pulseloom.sources.store import Store
 
@@ -37,19 +36,25 @@ def unit_of(signal: Signal) -> Column:
 def write_sound_units(offered: DataFrame, signal: Signal, store: Store) -> tuple[DataFrame, DataFrame]:
     """Store the points of every unit that the store takes. Returns those points, and each refused ``unit``.
 
-    ``offered`` has every unit's own points, also those that another unit would overwrite, since that one may fail.
+    ``offered`` has the ``rival_points``, so also those that another unit would overwrite, since that one may fail.
     If even a write of nothing fails, no upload is to blame, and the error is raised.
     """
-    offered = materialize(offered.withColumn("unit", unit_of(signal)))
-    store.write_points(signal, offered.limit(0))
+
+    def write(part: DataFrame) -> None:
+        nonlocal stored
+        stored = materialize(winning_points(part.drop("unit")))
+        store.write_points(signal, stored)
+
+    offered = materialize(offered).withColumn("unit", unit_of(signal))
+    stored = offered.limit(0)
+    store.write_points(signal, stored)
     refused = materialize(_refused_by_gate(offered, signal, store.gate))
     admitted = _marked(offered, refused, spread_by="ts_ns").where("refused IS NULL").drop("refused")
 
-    failed_units = _write_by_halves(admitted, lambda part: store.write_points(signal, _winners(part)))
-    stored = materialize(_winners(admitted.where(~F.col("unit").isin(failed_units or []))))
+    failed_units = _write_by_halves(admitted, write)
     if failed_units is not None:
         # The halves were written in no particular order, so an earlier file may have overwritten a later one.
-        store.write_points(signal, stored)
+        write(admitted.where(~F.col("unit").isin(failed_units)))
         refused = refused.union(admitted.where(F.col("unit").isin(failed_units)).select("unit").distinct())
     return stored, materialize(refused)
 
@@ -92,7 +97,7 @@ def _refused_by_gate(offered: DataFrame, signal: Signal, gate: Gate | None) -> D
 
     if gate is None:
         return offered.select("unit").limit(0)
-    return offered.sortWithinPartitions("unit").mapInArrow(offer, "unit long").distinct()
+    return offered.drop("contested").sortWithinPartitions("unit").mapInArrow(offer, "unit long").distinct()
 
 
 def _write_by_halves(rows: DataFrame, write: Callable[[DataFrame], None]) -> list[int] | None:
@@ -113,7 +118,3 @@ def _write_by_halves(rows: DataFrame, write: Callable[[DataFrame], None]) -> lis
                 middle = (least + greatest) // 2
                 waiting += [F.col("unit").between(least, middle), F.col("unit").between(middle + 1, greatest)]
     return failed_units if n_failures else None
-
-
-def _winners(points: DataFrame) -> DataFrame:
-    return keep_latest(points, POINT_KEY, UPLOAD_ORDER).drop("unit")

@@ -3,7 +3,7 @@
 from collections.abc import Collection, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseloom.functions.times import DAY, as_utc, epoch_ns, is_among, midnight, timestamp_from_ns, utc_day
@@ -35,6 +35,27 @@ def points_from_files(
     return keep_latest(samples, rivals, _SAMPLE_ORDER).select(*_point_columns(signal))
 
 
+def rival_points(files: DataFrame, signal: Signal, n_samples: int = 0) -> DataFrame:
+    """The points that each motion file, or each series of heartbeats, would give on its own.
+
+    Where several samples have one key, all are marked as ``contested``. See ``winning_points``.
+    """
+    samples, rivals = _gathered_samples(files, signal, POINT_KEY, n_samples)
+    in_order = Window.partitionBy(*rivals).orderBy(*_SAMPLE_ORDER)
+    source = F.struct("run_at" if signal == RRI else "file_name")
+    return (
+        samples.withColumns({"_next": F.lead(source).over(in_order), "_previous": F.lag("pos").over(in_order)})
+        .where(~F.col("_next").eqNullSafe(source))
+        .select(*_point_columns(signal), F.expr("_next IS NOT NULL OR _previous IS NOT NULL").alias("contested"))
+    )
+
+
+def winning_points(rivals: DataFrame) -> DataFrame:
+    """The latest per key of any of the ``rival_points``, which are read twice. Only contested ones are shuffled."""
+    winners = keep_latest(rivals.where("contested"), POINT_KEY, UPLOAD_ORDER)
+    return rivals.where("NOT contested").unionByName(winners).drop("contested")
+
+
 def _gathered_samples(
     files: DataFrame, signal: Signal, key: Sequence[str], n_samples: int
 ) -> tuple[DataFrame, Sequence[str]]:

@@ -2,8 +2,10 @@
 
 from calendar import monthrange
 from collections.abc import Iterator
+from dataclasses import replace
 from itertools import product
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,14 +13,16 @@ from pyspark.sql import functions as F
 
 from pulseloom import runtime
 from pulseloom.functions import sample_lines
-from pulseloom.functions.times import timestamp_from_ns
+from pulseloom.functions.times import HOUR, timestamp_from_ns
 from pulseloom.jobs.energy import stored_energy, update_energy
 from pulseloom.jobs.ingest import ingest
 from pulseloom.operators.energy import FIVE_SECONDS, motion_energy
 from pulseloom.operators.frames import keep_latest
 from pulseloom.operators.sieve import among_many, sift
+from pulseloom.operators.uploads import unpack
 from pulseloom.signals import ACM, POINT_KEY
-from tests.building import MS, T0, body, frame, iso, rows_of, settings, upload, without_broadcasts
+from pulseloom.sources.gates import FrozenPeriod
+from tests.building import MIDNIGHT, MS, T0, body, frame, iso, rows_of, settings, upload, without_broadcasts
 from tests.comparing import assert_same_rows, shuffled_stored_columns
 
 
@@ -113,3 +117,11 @@ def test_only_the_names_of_new_files_meet_the_archive(spark, store):
         archive.insert_new(frame(spark, "uploads", [upload("a", "again"), upload("b", "new")]))
     assert "body" not in shuffled
     assert rows_of(archive.read(), "file_name", "body") == [("a", "first"), ("b", "new")]
+
+
+def test_a_refused_write_decodes_no_file_again(spark, store):
+    uploads = frame(spark, "uploads", [motion("a", 1, [0, 1]), motion("b", 2, [1, 2]), motion("refused", 3, [-1, 0])])
+    with patch("pulseloom.operators.points.unpack", side_effect=unpack) as decode:
+        ingest(uploads, replace(store, gate=FrozenPeriod(MIDNIGHT - HOUR, MIDNIGHT)), [ACM])
+    assert [x for _, x in rows_of(store.points(ACM).read(), "ts_ns", "x_acm")] == [1, 2, 2]
+    assert decode.call_count == 1
