@@ -13,10 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulseloom.jobs.catalogue import note_points
 from pulseloom.jobs.ingest import Run, close_run, hold_files, open_new_files, refused_uploads, unconsumed
-from pulseloom.jobs.refusals import write_sound_files
+from pulseloom.jobs.refusals import unit_of, write_sound_files
 from pulseloom.operators.frames import keep_latest, recency, union_all
-from pulseloom.operators.hot_keys import look_up
-from pulseloom.operators.points import BEAT_SERIES, UPLOAD_ORDER, points_from_files
+from pulseloom.operators.hot_keys import attach, look_up
+from pulseloom.operators.points import BEAT_SERIES, UPLOAD_ORDER, points_from_files, rival_points, winning_points
 from pulseloom.operators.uploads import good_files, run_hour, validate
 from pulseloom.runtime import for_each, materialize, materialize_counting
 from pulseloom.signals import POINT_KEY, RRI, SIGNALS, Signal
@@ -87,6 +87,7 @@ class _Writer(ABC):
 
     changed: the points that each write put in or took out. stored: the keys of those that it put in.
     n_offered: the points of the largest write that was tried, which is that of all the files.
+    rivals: each unit's own points, held if the store has a gate, so that a refusal costs no further decoding.
     """
 
     signal: Signal
@@ -96,13 +97,17 @@ class _Writer(ABC):
     changed: list[DataFrame] = field(default_factory=list)
     stored: list[DataFrame] = field(default_factory=list)
     n_offered: int = 0
+    rivals: DataFrame | None = None
 
     def write_sound(self, files: DataFrame) -> DataFrame | None:
         """Write the files at once. If that fails in any way, go unit by unit and return the names of the failed."""
+        if self.store.gate is not None:
+            self.rivals = materialize(self.offered(files))
         try:
             self.write(files)
         except Exception:
-            return write_sound_files(files, self.offered(files), self.signal, self.store.gate, self.write)
+            offered = self.offered(files) if self.rivals is None else self.rivals
+            return write_sound_files(files, offered, self.signal, self.store.gate, self.write)
         return None
 
     @abstractmethod
@@ -116,8 +121,17 @@ class _Writer(ABC):
     def _points(self, files: DataFrame, key: Sequence[str]) -> DataFrame:
         return points_from_files(files, self.signal, key, self.n_samples).withColumn("written_at", F.lit(self.now))
 
-    def _admitted(self, files: DataFrame, key: Sequence[str]) -> DataFrame:
-        points, counted = materialize_counting(self._points(files, key), n_offered=F.count("*"))
+    def _rival_points(self, files: DataFrame) -> DataFrame:
+        return rival_points(files, self.signal, self.n_samples).withColumn("written_at", F.lit(self.now))
+
+    def _held_for(self, files: DataFrame) -> DataFrame:
+        """The held points of the units that the files belong to."""
+        unit = unit_of(self.signal).alias("unit")
+        units = materialize(files.select(unit).distinct())
+        return attach(self.rivals.select("*", unit), units, ["unit"], spread_by=["ts_ns"]).drop("unit")
+
+    def _admitted(self, points: DataFrame) -> DataFrame:
+        points, counted = materialize_counting(points, n_offered=F.count("*"))
         self.n_offered = max(self.n_offered, counted["n_offered"])
         return self.store.admit(self.signal, points)
 
@@ -126,13 +140,14 @@ class _MotionWriter(_Writer):
     """Merges points with the stored ones, so that the later run and file win whenever they arrive."""
 
     def write(self, files: DataFrame) -> None:
-        points = self._admitted(files, POINT_KEY)
+        points = self._points(files, POINT_KEY) if self.rivals is None else winning_points(self._held_for(files))
+        points = self._admitted(points)
         self.store.points(self.signal).merge_distinct(points, partial(keep_latest, key=POINT_KEY, order=UPLOAD_ORDER))
         self.changed.append(points)
         self.stored.append(points.select(*POINT_KEY))
 
     def offered(self, files: DataFrame) -> DataFrame:
-        return self._points(files, [*POINT_KEY, "file_name"])
+        return self._rival_points(files)
 
 
 class _BeatWriter(_Writer):
@@ -143,7 +158,10 @@ class _BeatWriter(_Writer):
 
     def write(self, files: DataFrame) -> None:
         earlier = self._earlier_files(files)
-        fresh = self._admitted(union_all([files, earlier]), _KEY_IN_RUN)
+        if self.rivals is None:
+            fresh = self._admitted(self._points(union_all([files, earlier]), _KEY_IN_RUN))
+        else:
+            fresh = self._admitted(self._held_for(files).drop("contested"))
         withdrawn = fresh.limit(0) if earlier.isEmpty() else materialize(self._points(earlier, _KEY_IN_RUN))
         _exchange_beats(withdrawn, fresh, self.store)
         self.store.table("rri_files").insert_new(files)
@@ -151,7 +169,7 @@ class _BeatWriter(_Writer):
         self.stored.append(fresh.select(*_KEY_IN_RUN))
 
     def offered(self, files: DataFrame) -> DataFrame:
-        return self._points(union_all([files, self._earlier_files(files)]), _KEY_IN_RUN)
+        return self._rival_points(union_all([files, self._earlier_files(files)]))
 
     def _earlier_files(self, arrived: DataFrame) -> DataFrame:
         kept, joined_runs = self.store.table("rri_files").read_around(arrived), arrived.select(*BEAT_SERIES).distinct()

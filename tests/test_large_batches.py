@@ -19,9 +19,10 @@ from pulseloom.jobs.ingest import ingest
 from pulseloom.operators.energy import FIVE_SECONDS, motion_energy
 from pulseloom.operators.frames import keep_latest
 from pulseloom.operators.sieve import among_many, sift
-from pulseloom.operators.uploads import unpack
+from pulseloom.operators.uploads import run_hour, unpack, validate
 from pulseloom.signals import ACM, POINT_KEY
 from pulseloom.sources.gates import FrozenPeriod
+from pulseloom.streaming.uploads import _MotionWriter
 from tests.building import MIDNIGHT, MS, T0, body, frame, iso, rows_of, settings, upload, without_broadcasts
 from tests.comparing import assert_same_rows, shuffled_stored_columns
 
@@ -125,3 +126,13 @@ def test_a_refused_write_decodes_no_file_again(spark, store):
         ingest(uploads, replace(store, gate=FrozenPeriod(MIDNIGHT - HOUR, MIDNIGHT)), [ACM])
     assert [x for _, x in rows_of(store.points(ACM).read(), "ts_ns", "x_acm")] == [1, 2, 2]
     assert decode.call_count == 1
+
+
+def test_a_refused_write_of_a_stream_decodes_no_file_again(spark, store):
+    uploads = frame(spark, "uploads", [motion("a", 1, [0, 1]), motion("b", 2, [1, 2]), motion("refused", 3, [-1, 0])])
+    files = runtime.materialize(validate(uploads).withColumn("run_at", run_hour()))
+    writer = _MotionWriter(ACM, replace(store, gate=FrozenPeriod(MIDNIGHT - HOUR, MIDNIGHT)), MIDNIGHT, n_samples=6)
+    with patch("pulseloom.operators.points.unpack", side_effect=unpack) as decode:
+        assert rows_of(writer.write_sound(files)) == [("refused",)]
+    assert [x for _, x in rows_of(store.points(ACM).read(), "ts_ns", "x_acm")] == [1, 2, 2]
+    assert decode.call_count == 1
