@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.functions.iso_time import try_iso_to_timestamp
-from pulseloom.operators.frames import with_costly_column
+from pulseloom.operators.frames import union_all, with_costly_column
 from pulseloom.operators.log_routing import route_container_events
+from pulseloom.runtime import materialize
 
 # The only members that routing knows.
 _ROUTING_PATHS = {
@@ -22,6 +23,9 @@ _ROUTING_PATHS = {
 # The JSON kinds of Spark's variant types. All other leaves are numbers.
 _KINDS = {"VOID": "null", "STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array"}
 
+# Each level of nesting adds a generator to the plan of a scan. What lies deeper takes another scan.
+_LEVELS_PER_SCAN = 3
+
 
 def route_documents(lines: DataFrame) -> DataFrame:
     """``ts``, ``index_name`` and ``document`` of each ``line`` that is a container event.
@@ -35,52 +39,59 @@ def route_documents(lines: DataFrame) -> DataFrame:
     return route_container_events(events).select("ts", "index_name", "document", unreadable)
 
 
-def leaves(documents: DataFrame) -> DataFrame:
-    """``index_name``, dotted ``path``, ``kind`` and ``value`` of each member that isn't an object. Arrays stay whole.
+def describe_fields(documents: DataFrame) -> DataFrame:
+    """Per index, dotted path and kind: the number of values and of distinct ones, and the extremes of numbers.
 
-    Each level of nesting adds a generator to one plan, so nothing is shuffled or stored in between. Looking for a
-    further level stops at the first object that it finds.
+    A value is a member that isn't an object, at any depth. Arrays stay whole. Values are counted first, so a field
+    that most documents have is spread over all tasks. The counts also tell whether any object is still unopened.
     """
-    members = F.try_variant_get("value", "$", "map<string, variant>")
     nodes = documents.select("index_name", F.lit(None).cast("string").alias("path"), F.col("document").alias("value"))
-    nodes = nodes.withColumn("members", members).where("members IS NOT NULL")
-    while not nodes.where("members IS NOT NULL").isEmpty():
-        opened = nodes.select("*", F.explode_outer("members").alias("name", "member"))
-        nodes = opened.where("members IS NULL OR name IS NOT NULL").select(
+    nodes, scans, field = _with_members(nodes), [], ["index_name", "path", "kind"]
+    while not scans or not scans[-1].where("kind = 'object'").isEmpty():
+        nodes = nodes.where("members IS NOT NULL")
+        for _ in range(_LEVELS_PER_SCAN):
+            nodes = _opened(nodes)
+        scans.append(materialize(_counted(nodes)))
+    values = union_all(scans).where("kind != 'object'")
+    if len(scans) > 1:
+        # A name may hold dots, so one path can occur at several depths.
+        values = values.groupBy(*field, "text", "number", "whole").agg(F.sum("count").alias("count"))
+    return values.groupBy(*field).agg(
+        F.sum("count").alias("n_values"),
+        F.count_if(F.col("kind") != "null").alias("n_distinct"),
+        F.min("number").alias("lowest"),
+        F.max("number").alias("highest"),
+    )
+
+
+def _with_members(nodes: DataFrame) -> DataFrame:
+    """Add the ``members`` of each ``value`` that is an object."""
+    return with_costly_column(nodes, "members", F.try_variant_get("value", "$", "map<string, variant>"))
+
+
+def _opened(nodes: DataFrame) -> DataFrame:
+    """Replace each object by its members."""
+    opened = nodes.select("*", F.explode_outer("members").alias("name", "member"))
+    return _with_members(
+        opened.where("members IS NULL OR name IS NOT NULL").select(
             "index_name",
             F.concat_ws(".", "path", "name").alias("path"),
             F.when(F.col("name").isNull(), F.col("value")).otherwise(F.col("member")).alias("value"),
         )
-        nodes = with_costly_column(nodes, "members", members)
-    spark_type = F.substring_index(F.coalesce(F.schema_of_variant("value"), F.lit("VOID")), "<", 1)
-    kinds = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
-    kind = F.coalesce(F.try_element_at(kinds, spark_type), F.lit("number"))
-    return nodes.select("index_name", "path", kind.alias("kind"), "value")
-
+    )
 
-def describe_fields(documents: DataFrame) -> DataFrame:
-    """Per index, path and kind: the number of values and of distinct ones, and the extremes of numbers.
 
-    Values are counted first, so a field that most documents have is spread over all tasks.
-    """
-    is_number = F.col("kind") == "number"
+def _counted(nodes: DataFrame) -> DataFrame:
+    """The ``count`` of each distinct value per index, path and ``kind``. Objects are not told apart."""
+    spark_type = F.substring_index(F.coalesce(F.schema_of_variant("value"), F.lit("VOID")), "<", 1)
+    kinds = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
+    leaf_kind = F.coalesce(F.try_element_at(kinds, spark_type), F.lit("number"))
+    is_leaf, is_number = F.col("members").isNull(), F.col("kind") == "number"
     # Whole numbers beyond 2 ** 53 can differ although their doubles don't.
     identity = {
-        "text": F.when(~is_number, F.col("value").cast("string")),
+        "text": F.when(is_leaf & ~is_number, F.col("value").cast("string")),
         "number": F.when(is_number, F.col("value").cast("double")),
         "whole": F.when(is_number, F.col("value").try_cast("long")),
     }
-    field = ["index_name", "path", "kind"]
-    return (
-        leaves(documents)
-        .withColumns(identity)
-        .groupBy(*field, *identity)
-        .count()
-        .groupBy(*field)
-        .agg(
-            F.sum("count").alias("n_values"),
-            F.count_if(F.col("kind") != "null").alias("n_distinct"),
-            F.min("number").alias("lowest"),
-            F.max("number").alias("highest"),
-        )
-    )
+    kinded = nodes.withColumn("kind", F.when(is_leaf, leaf_kind).otherwise("object"))
+    return kinded.withColumns(identity).groupBy("index_name", "path", "kind", *identity).count()

@@ -100,7 +100,13 @@ def start_document_archiving(folder: str, store: Store, every: timedelta | None
     """Store the JSON documents of each file that lands in a folder once, whole, in their daily indexes."""
     documents = route_documents(stream_shipped_lines(store.spark, folder))
     archive = store.table("shipped_documents")
-    return start_stream(name_for_folder("documents", folder), documents, store, archive.append, every)
+
+    def apply_batch(batch: DataFrame, load: Load) -> None:
+        # Shredding would take each document apart, and every read put it together. The session is the stream's own.
+        batch.sparkSession.conf.set("spark.sql.variant.inferShreddingSchema", "false")
+        archive.append(batch, load)
+
+    return start_stream(name_for_folder("documents", folder), documents, store, apply_batch, every)
 
 
 def _without_repeats(logs: DataFrame, stored: Table) -> DataFrame:

@@ -1,7 +1,9 @@
 """Shipped JSON documents are stored whole. All of them are made up."""
 
 import json
+from pathlib import Path
 
+import duckdb
 from pyspark.sql import functions as F
 
 from pulseloom.operators.documents import describe_fields
@@ -60,3 +62,23 @@ def test_typed_events_keep_their_undeclared_members_too(store, tmp_path):
     start_event_loading(str(tmp_path / "in"), store).awaitTermination()
     zone = F.variant_get("document", "$.cloud.zones[0]", "int").alias("zone")
     assert rows_of(store.table("beat_events").read().select("host", zone)) == [("h", 7)]
+
+
+def test_documents_are_stored_in_one_piece_and_described_in_one_scan(spark, store, tmp_path):
+    before, n_read = spark.conf.getAll, spark.sparkContext.accumulator(0)
+    stored = archive(store, tmp_path / "in", "1", *({"a": {"b": {"c": n}}} for n in range(20)))
+    columns = "SELECT name FROM parquet_schema(?)"
+    assert ("typed_value",) not in duckdb.execute(columns, [str(next(Path(store.root).rglob("*.parquet")))]).fetchall()
+    assert spark.conf.getAll == before
+
+    counting = F.udf(lambda _: n_read.add(1) or True, "boolean").asNondeterministic()
+    fields = describe_fields(stored.where(counting("unreadable")))
+    assert rows_of(fields.drop("index_name")) == [("a.b.c", "number", 20, 20, 0, 19)]
+    assert n_read.value == 20
+
+
+def test_one_path_is_counted_together_from_any_depth(spark):
+    documents = [{"a.b.c.d.e": 1}, {"a": {"b": {"c": {"d": {"e": 1, "f": {}}}}}}]
+    lines = spark.createDataFrame([("i", json.dumps(each)) for each in documents], "index_name string, line string")
+    fields = describe_fields(lines.withColumn("document", F.parse_json("line")))
+    assert rows_of(fields) == [("i", "a.b.c.d.e", "number", 2, 1, 1, 1)]
