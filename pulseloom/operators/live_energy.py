@@ -92,7 +92,8 @@ def _tally_minute(
         state.remove()
         return
     user_id, start_us = key[0], int(key[1])
-    points = pd.concat(batches).sort_values(list(SAMPLE_ORDER))
+    first, *others = batches
+    points = pd.concat([first, *others]) if others else first
     minute = _extended(_Minute(*state.get) if state.exists else _Minute(), points, start_us, max_gap_ns)
     state.update(tuple(minute))
     state.setTimeoutTimestamp((start_us + live_for_us) // 1000)
@@ -102,18 +103,28 @@ def _tally_minute(
 
 
 def _extended(minute: _Minute, points: pd.DataFrame, start_us: int, max_gap_ns: int) -> _Minute:
-    """The minute after some sorted points. Those from before its start only serve as predecessors."""
-    follows = minute.seen_until is None or points["ts_ns"].iloc[0] > minute.seen_until
-    if not (minute.in_order and follows) or points.duplicated(list(SAMPLE_ORDER)).any():
+    """The minute after some points. Those from before its start only serve as predecessors.
+
+    This runs once per user and minute, so it keeps to arrays. Only equal times need a look at their sensors.
+    """
+    order = np.argsort(points["ts_ns"].to_numpy(), kind="stable")
+    new_times = points["ts_ns"].to_numpy()[order]
+    if not minute.in_order or (minute.seen_until is not None and new_times[0] <= minute.seen_until):
         return _Minute(in_order=False)
-    complete = points.dropna(subset=list(ACM.fields))
-    times = np.concatenate([np.array(minute.last_ns, np.int64), complete["ts_ns"]])
-    axes = np.vstack([np.reshape(minute.last_axes, (-1, len(ACM.fields))), complete[list(ACM.fields)]])
+    if (ties := new_times[1:] == new_times[:-1]).any():
+        sensors = pd.factorize(points["device_address"], sort=True, use_na_sentinel=False)[0]
+        order = order[np.lexsort([sensors[order], new_times])]
+        if (ties & (np.diff(sensors[order]) == 0)).any():
+            return _Minute(in_order=False)
+    new_axes = np.column_stack([points[field].to_numpy(float)[order] for field in ACM.fields])
+    complete = ~np.isnan(new_axes).any(axis=1)
+    times = np.concatenate([np.array(minute.last_ns, np.int64), new_times[complete]])
+    axes = np.vstack([np.reshape(minute.last_axes, (-1, len(ACM.fields))), new_axes[complete]])
     buckets = (times[1:] // 1000 - start_us) // micros(FIVE_SECONDS.width)
     counted = (np.diff(times) < max_gap_ns) & (buckets >= 0)
     distances = np.linalg.norm(np.diff(axes, axis=0), axis=1)[counted]
     return _Minute(
-        seen_until=int(points["ts_ns"].iloc[-1]),
+        seen_until=int(new_times[-1]),
         last_ns=times[-1:].tolist(),
         last_axes=axes[-1:].ravel().tolist(),
         n_diffs=(np.bincount(buckets[counted], minlength=_N_BUCKETS) + minute.n_diffs).tolist(),

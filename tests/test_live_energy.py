@@ -5,6 +5,7 @@ from itertools import cycle
 from random import Random
 from unittest.mock import patch
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from pulseloom.functions.times import DAY, HOUR, SECOND
 from pulseloom.jobs.energy import stored_energy
 from pulseloom.jobs.points import import_points
 from pulseloom.operators.energy import FIVE_SECONDS, ONE_MINUTE, motion_energy
+from pulseloom.operators.live_energy import _extended, _Minute
 from pulseloom.plans.energy import energy_by_gap
 from pulseloom.signals import ACM
 from pulseloom.sources.bucketed import BucketedMinutes
@@ -107,3 +109,11 @@ def test_a_bucketed_copy_is_opened_from_its_folder_alone(spark, store, tmp_path)
     assert_same_rows(minutes.energy(*RESOLUTIONS), motion_energy(acm, RESOLUTIONS))
     tried = energy_by_gap(spark, str(tmp_path / "no tables"), "5,1000", bucketed=folder)
     assert rows_of(tried, "gap_ms", "n_buckets") == [(1000, 26)]
+
+
+def test_a_minute_takes_unsorted_points_by_time_and_then_sensor():
+    rows = [(T0 + MS, "b", 1.0), (T0 + 3 * MS, "a", None), (T0 + MS, "a", 5.0), (T0, "b", 0.0)]
+    points = pd.DataFrame(rows, columns=["ts_ns", "device_address", "x_acm"]).assign(y_acm=0.0, z_acm=0.0)
+    minute = _extended(_Minute(), points, T0 // 1000, 500 * MS)
+    assert (minute.seen_until, minute.last_ns, minute.n_diffs[0], minute.energy[0]) == (T0 + 3 * MS, [T0 + MS], 2, 9)
+    assert not _extended(_Minute(), pd.concat([points, points[:1]]), T0 // 1000, 500 * MS).in_order
