@@ -8,9 +8,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseloom.llm.arrays import as_lists, folded_words, pack_by, scramble, text_slices
+from pulseloom.llm.arrays import as_lists, folded_words, offsets_of, pack_by, scramble, text_slices
 from pulseloom.llm.corpus import map_batches
 from pulseloom.llm.order_minhash import OrderMinHash
+from pulseloom.llm.thinning import flat_buckets, in_bundles
 from pulseloom.operators.hot_keys import attach
 from pulseloom.runtime import materialize, parallelism
 
@@ -41,12 +42,16 @@ def merge_overlapping_buckets(members: DataFrame) -> DataFrame:
     Like texts share most of their signatures, and would meet again in the bucket of each. Buckets with the same
     largest group are merged if it half fills them, or else if that leaves no more pairs. Documents that shared a
     bucket still do, so no candidate is lost. The rows are read several times, so they should be cheap to read.
+
+    The larger a group, the more of its buckets some outsider shares. So a bundle of documents reports each bucket
+    once per group, not once per member, and hears back the new names.
     """
-    entries = members.select("doc_id", "group", F.explode("buckets").alias("bucket"))
+    bundles, _ = in_bundles(members, F.size("buckets"))
+    holdings = bundles.applyInArrow(_count_holdings, "bucket long, group long, count long, asker long")
     name = F.min("bucket").over(Window.partitionBy("largest.group", "dominated"))
     large = materialize(
-        entries.groupBy("bucket", "group")
-        .count()
+        holdings.groupBy("bucket", "group")
+        .agg(F.sum("count").alias("count"))
         .groupBy("bucket")
         .agg(F.max(F.struct("count", "group")).alias("largest"), F.sum("count").alias("size"))
         .where(F.col("size") > _SMALL_BUCKET)
@@ -55,15 +60,49 @@ def merge_overlapping_buckets(members: DataFrame) -> DataFrame:
     )
     if large.isEmpty():
         return members
-    worthwhile = (
-        attach(entries, large, ["bucket"], spread_by=["doc_id"])
-        .groupBy("merged", "dominated")
-        .agg((F.pow(F.count_distinct("doc_id"), 2) <= F.sum(F.col("size").cast("double"))).alias("dense"))
-        .where("dominated OR dense")
+    asked = attach(holdings, large.select("bucket", "merged"), ["bucket"], spread_by=["asker", "group"])
+    proposed = materialize(asked.select("asker", "bucket", "merged").distinct())
+    united = bundles.cogroup(proposed.groupBy("asker")).applyInArrow(_count_merged, "merged long, count long")
+    worthwhile = materialize(
+        large.groupBy("merged", "dominated")
+        .agg(F.sum(F.pow("size", 2)).alias("pairs_before"))
+        .join(united.groupBy("merged").agg(F.pow(F.sum("count"), 2).alias("pairs_after")), "merged")
+        .where("dominated OR pairs_after <= pairs_before")
+        .select("merged")
     )
-    merged = materialize(large.join(worthwhile.select("merged"), "merged", "left_semi").select("bucket", "merged"))
-    renamed = attach(entries, merged, ["bucket"], spread_by=["doc_id"], how="left")
-    return renamed.groupBy("doc_id", "group").agg(F.collect_set(F.coalesce("merged", "bucket")).alias("buckets"))
+    names = attach(proposed, worthwhile, ["merged"], spread_by=["asker", "bucket"])
+    return bundles.cogroup(names.groupBy("asker")).applyInArrow(_rename_buckets, members.schema.toNullable())
+
+
+def _count_holdings(rows: pa.Table) -> pa.Table:
+    """How many of a bundle's documents each group has in each bucket."""
+    buckets, holders = flat_buckets(rows)
+    counts = pa.table(_distinct_pairs(buckets, rows["group"].to_numpy()[holders]), ["bucket", "group", "count"])
+    return counts.append_column("asker", pa.repeat(rows["bundle"][0], counts.num_rows))
+
+
+def _count_merged(rows: pa.Table, names: pa.Table) -> pa.Table:
+    """How many of a bundle's documents each ``merged`` bucket would hold."""
+    buckets, _ = flat_buckets(_rename_buckets(rows, names))
+    merged = buckets[np.isin(buckets, names["merged"].to_numpy())]
+    return pa.table(list(np.unique(merged, return_counts=True)), ["merged", "count"])
+
+
+def _rename_buckets(rows: pa.Table, names: pa.Table) -> pa.Table:
+    """Replace each ``bucket`` in ``names`` by its ``merged`` one, which a row then holds once."""
+    buckets, holders = flat_buckets(rows)
+    merged = names["merged"].take(pc.index_in(buckets, names["bucket"].combine_chunks()))
+    holders, buckets, _ = _distinct_pairs(holders, pc.coalesce(merged, buckets).to_numpy())
+    renamed = pa.ListArray.from_arrays(offsets_of(np.bincount(holders, minlength=rows.num_rows)), buckets)
+    return rows.drop_columns(["bundle", "buckets"]).append_column("buckets", renamed)
+
+
+def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
+    """Both sides of the distinct pairs, in order, and how often each pair occurs."""
+    order, is_first = np.lexsort((right, left)), np.ones(len(left), bool)
+    left, right = left[order], right[order]
+    is_first[1:] = (left[1:] != left[:-1]) | (right[1:] != right[:-1])
+    return [left[is_first], right[is_first], np.diff(np.flatnonzero(is_first), append=len(left))]
 
 
 def _bucket_members(texts: DataFrame, n_texts: int, sketcher: OrderMinHash) -> DataFrame:

@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pulseloom.llm.alignment import allowed_edits
@@ -44,7 +44,7 @@ def with_one_partner(suspects: DataFrame, min_shared: int) -> DataFrame:
     """
 
     def layout(rows: pa.Table) -> tuple[np.ndarray, ...]:
-        signatures, holders = _flat_buckets(rows)
+        signatures, holders = flat_buckets(rows)
         n_held = np.bincount(holders)
         n_later, has_many = np.cumsum(n_held)[holders] - np.arange(len(holders)) - 1, n_held[holders] > _FEW_SIGNATURES
         rarer = np.flatnonzero(n_later >= min_shared - 1)
@@ -75,7 +75,7 @@ def in_contested_buckets(members: DataFrame) -> DataFrame:
     """Narrow each row's ``buckets`` to those that another ``group`` is in too, and drop the rows left with none."""
 
     def keys_of(rows: pa.Table) -> _Keys:
-        signatures, holders = _flat_buckets(rows)
+        signatures, holders = flat_buckets(rows)
         return _Keys(signatures, holders, rows["group"].to_numpy()[holders])
 
     return _keep_by_contest(members, F.size("buckets"), keys_of, lambda rows, _, kept: _with_buckets(rows, kept))
@@ -103,12 +103,19 @@ def within_reach(members: DataFrame, similarity: float) -> DataFrame:
     return _keep_by_contest(members, F.octet_length("text") / 2 + 2, _words_and_pairs, judge)
 
 
-def _flat_buckets(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def in_bundles(members: DataFrame, n_keys: Column) -> tuple[GroupedData, int]:
+    """The rows grouped by a ``bundle`` of bounded size, and the number of bundles. ``n_keys`` is a row's size."""
+    n_bundles = int(members.agg(F.sum(n_keys)).first()[0] or 0) // _KEYS_PER_BUNDLE + 1
+    return members.withColumn("bundle", F.pmod(F.xxhash64("doc_id"), n_bundles)).groupBy("bundle"), n_bundles
+
+
+def flat_buckets(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The ``buckets`` of all rows, and the row that holds each."""
     return pc.list_flatten(rows["buckets"]).to_numpy(), pc.list_parent_indices(rows["buckets"]).to_numpy()
 
 
 def _with_buckets(rows: pa.Table, kept: np.ndarray) -> pa.Table:
-    signatures, holders = _flat_buckets(rows)
+    signatures, holders = flat_buckets(rows)
     n_left = np.bincount(holders[kept], minlength=rows.num_rows)
     left = pa.ListArray.from_arrays(offsets_of(n_left), signatures[kept])
     return rows.set_column(rows.schema.get_field_index("buckets"), "buckets", left).filter(n_left > 0)
@@ -128,7 +135,7 @@ def _keep_by_contest(
     members: DataFrame, n_keys: Column, keys_of: Callable[[pa.Table], _Keys], judge: _Judge
 ) -> DataFrame:
     """``members`` is read three times, so it should be cheap to read. ``n_keys`` estimates a row's keys."""
-    n_bundles = int(members.agg(F.sum(n_keys)).first()[0] or 0) // _KEYS_PER_BUNDLE + 1
+    bundles, n_bundles = in_bundles(members, n_keys)
 
     def claim(rows: pa.Table) -> pa.Table:
         held = keys_of(rows)
@@ -149,7 +156,6 @@ def _keep_by_contest(
         contested = _are_among(held.values, pc.list_flatten(answers["contested"]).to_numpy())
         return judge(rows.drop_columns("bundle"), held, contested)
 
-    bundles = members.withColumn("bundle", F.pmod(F.xxhash64("doc_id"), n_bundles)).groupBy("bundle")
     claims = bundles.applyInArrow(claim, "part long, keys array<long>, parties array<long>, bundle long")
     answers = claims.groupBy("part").applyInArrow(answer, "asker long, contested array<long>")
     return bundles.cogroup(answers.groupBy("asker")).applyInArrow(decide, members.schema.toNullable())

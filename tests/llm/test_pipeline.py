@@ -7,7 +7,16 @@ import pytest
 
 import corpus_pipeline
 from tests.building import rows_of
-from tests.llm.texts import chained_texts, count_dealt_texts, documents, graded_texts, labels, prose
+from tests.llm.texts import (
+    chained_texts,
+    copies_and_outsider,
+    count_bucket_rows,
+    count_dealt_texts,
+    documents,
+    graded_texts,
+    labels,
+    prose,
+)
 
 
 @pytest.fixture
@@ -54,3 +63,10 @@ def test_removing_near_copies_does_not_multiply_texts_that_only_share_lines(spar
     kept = corpus_pipeline.remove_near_copies(spark, documents(spark, enumerate(texts)), str(tmp_path))
     assert rows_of(kept, "doc_id") == [(n,) for n in range(1000)]
     assert sum(n_dealt) < len(texts) / 10
+
+
+def test_removing_near_copies_does_not_list_every_bucket_for_every_copy(spark, tmp_path, monkeypatch):
+    n_rows, texts = count_bucket_rows(monkeypatch), copies_and_outsider(500)
+    kept = corpus_pipeline.remove_near_copies(spark, documents(spark, enumerate(texts)), str(tmp_path))
+    assert rows_of(kept, "doc_id") == [(0,), (500,)]
+    assert 0 < max(n_rows) < len(texts)

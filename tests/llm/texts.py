@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseloom.llm import circles
+from pulseloom.llm import circles, signature_buckets
 
 SYLLABLES = "ka lo mi ne su ta ri po ve du bé zü".split()
 
@@ -62,6 +62,28 @@ def count_dealt_texts(monkeypatch) -> list[int]:
     return n_dealt
 
 
+def copies_and_outsider(n_copies: int) -> list[str]:
+    """Made-up near copies of one text, and then one that shares many of their signatures but is too far from them.
+
+    That one is the longest, so a copy leads the buckets and the copies form one group.
+    """
+    original = words(Random(13), 100)
+    copies = [[*original, f"copy{n}"] for n in range(n_copies)]
+    return [" ".join(text) for text in (*copies, [*original[20:], *original[:20], "outsider"])]
+
+
+def count_bucket_rows(monkeypatch) -> list[int]:
+    """A list that gains the number of rows that enter each join while buckets are merged."""
+    attach, n_rows = signature_buckets.attach, []
+
+    def counting(rows, *arguments, **options):
+        n_rows.append(rows.count())
+        return attach(rows, *arguments, **options)
+
+    monkeypatch.setattr(signature_buckets, "attach", counting)
+    return n_rows
+
+
 def graded_texts(n_texts, seed=1):
     """(doc_id, text, label) with every fourth text junk of one of three kinds."""
     random = Random(seed)
