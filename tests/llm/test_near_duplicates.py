@@ -10,13 +10,22 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from pulseloom.llm import circles, queries, thinning, word_bitmaps
+from pulseloom.llm import circles, queries, signature_buckets, thinning, word_bitmaps
 from pulseloom.llm.alignment import are_similar, within_edits
 from pulseloom.llm.arrays import split_words
 from pulseloom.llm.near_duplicates import Likeness, drop_near_duplicates, find_near_duplicates
 from pulseloom.llm.order_minhash import OrderMinHash
 from tests.building import rows_of
-from tests.llm.texts import chained_texts, count_dealt_texts, documents, least_reachable, prose, words
+from tests.llm.texts import (
+    chained_texts,
+    copies_and_outsider,
+    count_bucket_rows,
+    count_dealt_texts,
+    documents,
+    least_reachable,
+    prose,
+    words,
+)
 
 
 def edit_distance(left, right):
@@ -238,3 +247,25 @@ def test_a_crowded_bucket_is_split_by_bitmaps_before_any_text_is_copied(spark, m
     links = circles.link_in_circles(members, 0.8, block_bytes=15_000).distinct()
     assert rows_of(links, "parent", "node") == [*((n, 1500 + n) for n in range(30)), (2000, 2001)]
     assert sum(n_dealt) == 62
+
+
+def test_a_larger_group_of_near_copies_takes_no_more_rows_to_merge_its_buckets(spark, monkeypatch):
+    n_rows, most = count_bucket_rows(monkeypatch), []
+    for n_copies in (200, 800):
+        found = find_near_duplicates(documents(spark, enumerate(copies_and_outsider(n_copies))))
+        assert rows_of(found, "doc_id", "class_id") == [*((n, 0) for n in range(n_copies)), (n_copies, n_copies)]
+        most.append(max(n_rows))
+    assert 0 < most[0] == most[1] <= 2 * OrderMinHash().n_signatures
+
+
+@pytest.mark.parametrize("keys_per_bundle", [1 << 19, 10])
+def test_buckets_are_merged_alike_however_documents_are_bundled(spark, monkeypatch, keys_per_bundle):
+    monkeypatch.setattr(thinning, "_KEYS_PER_BUNDLE", keys_per_bundle)
+    dominated = [(n, 0, [-2 + n % 2, 9] if n < 2 else [-2 + n % 2], [-2, 9] if n < 2 else [-2]) for n in range(80)]
+    dense = [(n, n, [11, 10, 12], [10]) for n in range(100, 140)]
+    sparse = [(n, n, [20 + n % 2], [20 + n % 2]) for n in range(200, 280)] + [(280, 280, [20, 21, -1], [-2, 20, 21])]
+    small = [(n, n, [30, 31], [30, 31]) for n in range(300, 332)]
+    rows = dominated + dense + sparse + small
+    members = spark.createDataFrame([row[:3] for row in rows], "doc_id long, group long, buckets array<long>")
+    merged = rows_of(signature_buckets.merge_overlapping_buckets(members), "doc_id", "group", "buckets")
+    assert [(n, group, sorted(buckets)) for n, group, buckets in merged] == [(*row[:2], row[3]) for row in rows]
