@@ -19,7 +19,7 @@ from pulseloom.llm.arrays import Words, folded_words, occurrence_numbers, owners
 from pulseloom.llm.linking import LINK, as_links, connect, least_linked, stars
 from pulseloom.llm.word_bitmaps import bitmaps_of, likely_in_tiles
 from pulseloom.operators.hot_keys import attach
-from pulseloom.runtime import broadcast_if_small, materialize, parallelism
+from pulseloom.runtime import broadcast_if_small, materialize_compact, parallelism
 
 # What a document weighs in a tile besides its text.
 _ROW_BYTES = 256
@@ -60,15 +60,16 @@ def _split_large_circles(members: DataFrame, similarity: float, block_bytes: int
     if members.agg(_weight()).where(is_large).isEmpty():
         return members
     seats = _seats(members)
-    large = materialize(seats.groupBy("circle").agg(F.sum("weight").alias("weight")).where(is_large).select("circle"))
+    circles = seats.groupBy("circle").agg(F.sum("weight").alias("weight"))
+    large = materialize_compact(circles.where(is_large).select("circle"))
     if large.isEmpty():
         return members
-    seats = materialize(attach(seats, large, ["circle"], spread_by=["doc_id"]))
+    seats = materialize_compact(attach(seats, large, ["circle"], spread_by=["doc_id"]))
     ids = broadcast_if_small(seats.select("doc_id"))
     bitmaps = bitmaps_of(members.join(ids, "doc_id", "left_semi").select("doc_id", "text"), similarity)
-    likely = materialize(likely_in_tiles(_deal(bitmaps, seats, _BLOCKS_AS_BITMAPS * block_bytes), similarity))
+    likely = materialize_compact(likely_in_tiles(_deal(bitmaps, seats, _BLOCKS_AS_BITMAPS * block_bytes), similarity))
     split = members.drop("buckets").join(broadcast_if_small(likely), "doc_id")
-    return materialize(members.join(ids, "doc_id", "left_anti").unionByName(split))
+    return materialize_compact(members.join(ids, "doc_id", "left_anti").unionByName(split))
 
 
 def _weight() -> Column:
@@ -78,7 +79,7 @@ def _weight() -> Column:
 def _seats(members: DataFrame) -> DataFrame:
     """Each ``doc_id`` with its ``group``, ``weight`` and ``circle``."""
     linked = members.groupBy("doc_id", "group").agg(_weight()).join(_circles(members), "doc_id", "left")
-    return materialize(linked.withColumn("circle", F.coalesce("circle", "doc_id")))
+    return materialize_compact(linked.withColumn("circle", F.coalesce("circle", "doc_id")))
 
 
 def _deal(rows: DataFrame, seats: DataFrame, block_bytes: int) -> DataFrame:
@@ -95,7 +96,7 @@ def _deal(rows: DataFrame, seats: DataFrame, block_bytes: int) -> DataFrame:
         )
     )
     draw, n_mixed, in_large = F.xxhash64("doc_id", "circle"), F.col("n_mixed"), F.col("group") == F.col("large_group")
-    blocks = attach(seats, materialize(circles.where("n_groups > 1")), ["circle"], spread_by=["doc_id"]).select(
+    blocks = attach(seats, materialize_compact(circles.where("n_groups > 1")), ["circle"], spread_by=["doc_id"]).select(
         "doc_id",
         "group",
         "circle",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseloom.operators.components import link_to_least
-from pulseloom.runtime import materialize
+from pulseloom.runtime import materialize_compact
 
 LINK = "node long, parent long"
 _LINKS_PER_PART = 1 << 20
@@ -16,15 +16,16 @@ def connect(links: DataFrame) -> DataFrame:
     """``node`` and its class's least node as ``parent``, for every linked node but that one.
 
     Links may point either way and may repeat. Parts of bounded size are contracted on their own, which
-    spares the distributed search most of its rounds.
+    spares the distributed search most of its rounds, or all of them if the links fill only one part.
     """
 
     def contract(part: pa.Table) -> pa.Table:
         return as_links(stars(np.stack([part["node"].to_numpy(), part["parent"].to_numpy()])))
 
-    links = materialize(links)
-    parts = links.groupBy(F.pmod(F.xxhash64("node"), links.count() // _LINKS_PER_PART + 1))
-    return link_to_least(parts.applyInArrow(contract, LINK))
+    links = materialize_compact(links)
+    n_parts = links.count() // _LINKS_PER_PART + 1
+    contracted = links.groupBy(F.pmod(F.xxhash64("node"), n_parts)).applyInArrow(contract, LINK)
+    return materialize_compact(contracted) if n_parts == 1 else link_to_least(contracted)
 
 
 def stars(links: np.ndarray) -> np.ndarray:

@@ -30,7 +30,7 @@ from pulseloom.llm.signature_buckets import find_suspects, merge_overlapping_buc
 from pulseloom.llm.thinning import in_contested_buckets, with_one_partner, within_reach
 from pulseloom.llm.word_bitmaps import with_likely_partner
 from pulseloom.operators.hot_keys import look_up, with_group_totals
-from pulseloom.runtime import broadcast_if_small, materialize
+from pulseloom.runtime import broadcast_if_small, materialize_compact
 
 
 @dataclass(frozen=True)
@@ -59,15 +59,15 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     """
     texts = identified_texts(docs)
     digested = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    digests = materialize(digested.select("doc_id", "digest"))
+    digests = materialize_compact(digested.select("doc_id", "digest"))
     firsts = with_group_totals(digests, ["digest"], {"parent": (F.min, "doc_id")}, spread_by=["doc_id"])
-    copies = materialize(firsts.where("doc_id > parent"))
+    copies = materialize_compact(firsts.where("doc_id > parent"))
 
     n_texts, n_ids = digests.agg(F.count("*"), F.count_distinct("doc_id")).first()
-    suspects = materialize(find_suspects(_without(digested, copies), n_texts, likeness.sketcher, likeness.min_shared))
-    suspects = materialize(with_one_partner(suspects, likeness.min_shared))
+    suspects = find_suspects(_without(digested, copies), n_texts, likeness.sketcher, likeness.min_shared)
+    suspects = materialize_compact(with_one_partner(materialize_compact(suspects), likeness.min_shared))
     fetched = _texts_of(suspects, texts)
-    fetched = materialize(fetched if n_ids == n_texts else fetched.distinct())
+    fetched = materialize_compact(fetched if n_ids == n_texts else fetched.distinct())
     links = _link_suspects(suspects, fetched, likeness).union(copies.select("doc_id", "parent"))
     return (
         digests.select("doc_id")
@@ -98,11 +98,11 @@ def _texts_of(rows: DataFrame, texts: DataFrame, id_column: str = "doc_id") -> D
 def _link_suspects(suspects: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     groups = connect(_link_to_leaders(suspects, texts, likeness.similarity))
     grouped = suspects.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    members = materialize(grouped.select("doc_id", F.coalesce("parent", "doc_id").alias("group"), "buckets"))
-    contested = materialize(in_contested_buckets(members))
+    members = materialize_compact(grouped.select("doc_id", F.coalesce("parent", "doc_id").alias("group"), "buckets"))
+    contested = materialize_compact(in_contested_buckets(members))
     merged = merge_overlapping_buckets(contested)
-    likely = materialize(with_likely_partner(merged, _texts_of(contested, texts), likeness.similarity))
-    unsettled = materialize(likely.join(_texts_of(likely, texts), "doc_id"))
+    likely = materialize_compact(with_likely_partner(merged, _texts_of(contested, texts), likeness.similarity))
+    unsettled = materialize_compact(likely.join(_texts_of(likely, texts), "doc_id"))
     return groups.union(link_in_circles(_thin_out(unsettled, likeness), likeness.similarity, likeness.block_bytes))
 
 
@@ -123,7 +123,7 @@ def _thin_out(members: DataFrame, likeness: Likeness) -> DataFrame:
     """Each text that goes leaves the others less to match, so the test is repeated while it halves their bytes."""
     bytes_before = float("inf")
     while likeness.block_bytes < (n_bytes := _text_bytes(members)) <= bytes_before / 2:
-        members, bytes_before = materialize(within_reach(members, likeness.similarity)), n_bytes
+        members, bytes_before = materialize_compact(within_reach(members, likeness.similarity)), n_bytes
     return members
 
 

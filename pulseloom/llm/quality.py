@@ -127,16 +127,32 @@ def _with_scores(rows: DataFrame, sample: DataFrame, voting: Voting) -> DataFram
 
 
 def _fit(sample: DataFrame, n_dimensions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The projection, and the sample's vectors and labels. Only term weights of a fixed size are collected."""
+    """The projection, and the sample's vectors and labels.
+
+    The bounded sample's term weights are ten times the size of this model, and are copied several times while they
+    are decomposed. So a task does that, and only the model is collected.
+    """
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in text_slices(batches):
             yield some.drop_columns("text").append_column("weights", as_lists(term_weights(some["text"])))
 
-    examples = map_batches(sample, weigh, "doc_id long, label int, weights array<float>").toArrow().sort_by("doc_id")
-    weights = pc.list_flatten(examples["weights"]).to_numpy().reshape(-1, _N_TERMS)
-    projection = fit_projection(weights, n_dimensions)
-    return projection, latent_vectors(weights, projection), examples["label"].to_numpy()
+    def decompose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is None:
+            return
+        examples = pa.Table.from_batches([first, *batches]).sort_by("doc_id")
+        weights = pc.list_flatten(examples["weights"]).to_numpy().reshape(-1, _N_TERMS)
+        projection = fit_projection(weights, n_dimensions)
+        parts = projection, latent_vectors(weights, projection), examples["label"].to_numpy()
+        yield pa.record_batch([as_lists(part.reshape(1, -1)) for part in parts], ["projection", "vectors", "labels"])
+
+    weighed = map_batches(sample, weigh, "doc_id long, label int, weights array<float>").repartition(1)
+    schema = "projection array<double>, vectors array<float>, labels array<int>"
+    model = map_batches(weighed, decompose, schema).toArrow()
+    if not model.num_rows:
+        return np.zeros((_N_TERMS, 0)), np.zeros((0, 0), np.float32), np.zeros(0, np.int32)
+    projection, vectors, labels = (pc.list_flatten(part).to_numpy() for part in model.columns)
+    return projection.reshape(_N_TERMS, -1), vectors.reshape(len(labels), -1), labels
 
 
 def _hashed(strings: pa.Array, n_terms: int) -> np.ndarray:

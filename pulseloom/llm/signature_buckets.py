@@ -13,7 +13,7 @@ from pulseloom.llm.corpus import map_batches
 from pulseloom.llm.order_minhash import OrderMinHash
 from pulseloom.llm.thinning import flat_buckets, in_bundles
 from pulseloom.operators.hot_keys import attach
-from pulseloom.runtime import materialize, parallelism
+from pulseloom.runtime import materialize_compact, parallelism
 
 # A signature is crowded if it occurs more often than this in a sample of about so many texts.
 _CROWD, _SAMPLED_TEXTS = 8, 2048
@@ -49,7 +49,7 @@ def merge_overlapping_buckets(members: DataFrame) -> DataFrame:
     bundles, _ = in_bundles(members, F.size("buckets"))
     holdings = bundles.applyInArrow(_count_holdings, "bucket long, group long, count long, asker long")
     name = F.min("bucket").over(Window.partitionBy("largest.group", "dominated"))
-    large = materialize(
+    large = materialize_compact(
         holdings.groupBy("bucket", "group")
         .agg(F.sum("count").alias("count"))
         .groupBy("bucket")
@@ -61,9 +61,9 @@ def merge_overlapping_buckets(members: DataFrame) -> DataFrame:
     if large.isEmpty():
         return members
     asked = attach(holdings, large.select("bucket", "merged"), ["bucket"], spread_by=["asker", "group"])
-    proposed = materialize(asked.select("asker", "bucket", "merged").distinct())
+    proposed = materialize_compact(asked.select("asker", "bucket", "merged").distinct())
     united = bundles.cogroup(proposed.groupBy("asker")).applyInArrow(_count_merged, "merged long, count long")
-    worthwhile = materialize(
+    worthwhile = materialize_compact(
         large.groupBy("merged", "dominated")
         .agg(F.sum(F.pow("size", 2)).alias("pairs_before"))
         .join(united.groupBy("merged").agg(F.pow(F.sum("count"), 2).alias("pairs_after")), "merged")

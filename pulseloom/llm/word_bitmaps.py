@@ -17,7 +17,7 @@ from pulseloom.llm.alignment import allowed_edits
 from pulseloom.llm.arrays import as_lists, folded_words, hash_strings, occurrence_numbers, owners, scramble, text_slices
 from pulseloom.llm.corpus import map_batches
 from pulseloom.llm.linking import least_linked
-from pulseloom.runtime import broadcast_if_small, materialize, parallelism
+from pulseloom.runtime import broadcast_if_small, materialize_compact, parallelism
 
 _BITS_PER_WORD, _LEAST_BITS = 4, 256
 _LARGEST_BUCKET = 8192
@@ -38,13 +38,13 @@ def with_likely_partner(members: DataFrame, texts: DataFrame, similarity: float)
         return _likely_partners(part, similarity)
 
     bitmaps = bitmaps_of(texts, similarity)
-    sketched = materialize(members.join(bitmaps, "doc_id").withColumn("width", F.size("bitmap")))
+    sketched = materialize_compact(members.join(bitmaps, "doc_id").withColumn("width", F.size("bitmap")))
     n_longs = sketched.agg(F.sum(F.size("buckets").cast("long") * (F.col("width") + _ENTRY_LONGS))).first()[0] or 0
     n_tasks, cell = parallelism(members.sparkSession), ["bucket", "width"]
 
     entries = sketched.withColumn("bucket", F.explode("buckets")).drop("buckets")
     sizes = entries.groupBy(*cell).count()
-    crowded = broadcast_if_small(materialize(sizes.where(F.col("count") > _LARGEST_BUCKET).select(*cell)))
+    crowded = broadcast_if_small(materialize_compact(sizes.where(F.col("count") > _LARGEST_BUCKET).select(*cell)))
     return (
         entries.join(crowded, cell, "left_anti")
         .withColumn("part", F.pmod(F.xxhash64("bucket"), max(n_tasks, n_longs // _LONGS_PER_PART)))

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from pulseloom.llm import circles, queries, signature_buckets, thinning, word_bitmaps
+from pulseloom.llm import circles, linking, queries, signature_buckets, thinning, word_bitmaps
 from pulseloom.llm.alignment import are_similar, within_edits
 from pulseloom.llm.arrays import split_words
 from pulseloom.llm.near_duplicates import Likeness, drop_near_duplicates, find_near_duplicates
@@ -269,3 +269,12 @@ def test_buckets_are_merged_alike_however_documents_are_bundled(spark, monkeypat
     members = spark.createDataFrame([row[:3] for row in rows], "doc_id long, group long, buckets array<long>")
     merged = rows_of(signature_buckets.merge_overlapping_buckets(members), "doc_id", "group", "buckets")
     assert [(n, group, sorted(buckets)) for n, group, buckets in merged] == [(*row[:2], row[3]) for row in rows]
+
+
+@pytest.mark.parametrize("links_per_part", [1 << 20, 50])
+def test_links_give_the_same_classes_in_one_part_as_in_several(spark, monkeypatch, links_per_part):
+    monkeypatch.setattr(linking, "_LINKS_PER_PART", links_per_part)
+    random = Random(14)
+    links = [(random.randrange(200), random.randrange(200)) for _ in range(100)] + [(7, 7), (1, 2), (2, 1), (1, 2)]
+    expected = [(node, least) for node, least in enumerate(least_reachable(200, links)) if node != least]
+    assert rows_of(linking.connect(spark.createDataFrame(links, linking.LINK))) == expected

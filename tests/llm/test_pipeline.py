@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 import corpus_pipeline
+from pulseloom import runtime
 from tests.building import rows_of
 from tests.llm.texts import (
     chained_texts,
@@ -70,3 +71,54 @@ def test_removing_near_copies_does_not_list_every_bucket_for_every_copy(spark, t
     kept = corpus_pipeline.remove_near_copies(spark, documents(spark, enumerate(texts)), str(tmp_path))
     assert rows_of(kept, "doc_id") == [(0,), (500,)]
     assert 0 < max(n_rows) < len(texts)
+
+
+def test_filtering_by_quality_collects_the_model_and_not_the_term_weights(spark, tmp_path, monkeypatch):
+    graded = list(graded_texts(2000))
+    docs, marks = documents(spark, [row[:2] for row in graded]), [(doc_id, label) for doc_id, _, label in graded]
+    labels(spark, marks).toDF("doc_id", "quality").write.parquet(str(tmp_path / "labels.parquet"))
+    to_arrow, n_bytes = type(docs).toArrow, []
+
+    def measuring(rows):
+        n_bytes.append((table := to_arrow(rows)).nbytes)
+        return table
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(docs), "toArrow", measuring)
+        kept = corpus_pipeline.filter_quality(spark, docs, str(tmp_path))
+    assert rows_of(kept, "doc_id") == [(doc_id,) for doc_id, label in marks if label]
+    assert 0 < sum(n_bytes) < 1 << 20
+
+
+@pytest.fixture
+def wide_shuffles(spark):
+    """A session whose shuffles have three partitions per core, however few their rows."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 3 * spark.sparkContext.defaultParallelism)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
+
+
+def test_removing_near_copies_reads_small_results_in_one_wave_of_tasks(wide_shuffles, tmp_path):
+    context, docs = wide_shuffles.sparkContext, documents(wide_shuffles, enumerate(copies_and_outsider(100)))
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    try:
+        kept = corpus_pipeline.remove_near_copies(wide_shuffles, docs, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert rows_of(kept, "doc_id") == [(0,), (100,)]
+
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(tmp_path.name) for stage in tracker.getJobInfo(job).stageIds}
+    n_tasks = [stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage and stage.numCompletedTasks]
+    assert 0 < sum(n > context.defaultParallelism for n in n_tasks) < len(n_tasks) / 2
+
+
+@pytest.mark.parametrize("payload", ["repeat('x', 984)", "sequence(1L, 123L)"])
+def test_larger_results_are_read_in_more_waves(spark, monkeypatch, payload):
+    monkeypatch.setattr(runtime, "COMPACT_TASK_BYTES", 10_000)
+    n_cores = spark.sparkContext.defaultParallelism
+    for rows_per_core, n_waves in ((5, 1), (25, 3)):
+        rows = spark.range(0, rows_per_core * n_cores, 1, 5 * n_cores).selectExpr("id", f"{payload} AS payload")
+        held = runtime.materialize_compact(rows)
+        assert held.rdd.getNumPartitions() == n_waves * n_cores and rows_of(held) == rows_of(rows)
