@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from pulseloom.llm.arrays import as_lists, folded_words, offsets_of, pack_by, scramble, text_slices
@@ -13,7 +13,7 @@ from pulseloom.llm.corpus import map_batches
 from pulseloom.llm.order_minhash import OrderMinHash
 from pulseloom.llm.thinning import flat_buckets, in_bundles
 from pulseloom.operators.hot_keys import attach
-from pulseloom.runtime import materialize_compact, parallelism
+from pulseloom.runtime import broadcast_if_small, materialize_compact, parallelism
 
 # A signature is crowded if it occurs more often than this in a sample of about so many texts.
 _CROWD, _SAMPLED_TEXTS = 8, 2048
@@ -22,6 +22,9 @@ _SIGNATURES_PER_PART = 1 << 19
 # Up to so many members of a bucket are cheap to compare, even if they meet in others too.
 _SMALL_BUCKET = 32
 
+# A larger group is cut into pieces of about so many members, which fill at most a quarter of a bundle by default.
+_GROUP_PIECE = 1024
+
 
 def find_suspects(texts: DataFrame, n_texts: int, sketcher: OrderMinHash, min_shared: int) -> DataFrame:
     """One row per document that shares ``min_shared`` signatures: ``doc_id``, ``buckets`` and ``leader``.
@@ -43,17 +46,18 @@ def merge_overlapping_buckets(members: DataFrame) -> DataFrame:
     largest group are merged if it half fills them, or else if that leaves no more pairs. Documents that shared a
     bucket still do, so no candidate is lost. The rows are read several times, so they should be cheap to read.
 
-    The larger a group, the more of its buckets some outsider shares. So a bundle of documents reports each bucket
-    once per group, not once per member, and hears back the new names.
+    The more texts have a passage in common, the more buckets each shares, be they one group or each a group of its
+    own. So a bundle of groups reports a bucket once, not once per member or group, and hears back the new names.
     """
-    bundles, _ = in_bundles(members, F.size("buckets"))
-    holdings = bundles.applyInArrow(_count_holdings, "bucket long, group long, count long, asker long")
+    bundles = _in_bundles_of_groups(members)
+    holdings = bundles.applyInArrow(_count_holdings, "bucket long, group long, count long, size long, asker long")
+    holdings = materialize_compact(holdings)
     name = F.min("bucket").over(Window.partitionBy("largest.group", "dominated"))
     large = materialize_compact(
         holdings.groupBy("bucket", "group")
-        .agg(F.sum("count").alias("count"))
+        .agg(F.sum("count").alias("count"), F.sum("size").alias("size"))
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "group")).alias("largest"), F.sum("count").alias("size"))
+        .agg(F.max(F.struct("count", "group")).alias("largest"), F.sum("size").alias("size"))
         .where(F.col("size") > _SMALL_BUCKET)
         .withColumn("dominated", 2 * F.col("largest.count") >= F.col("size"))
         .select("bucket", "size", "dominated", name.alias("merged"))
@@ -74,11 +78,28 @@ def merge_overlapping_buckets(members: DataFrame) -> DataFrame:
     return bundles.cogroup(names.groupBy("asker")).applyInArrow(_rename_buckets, members.schema.toNullable())
 
 
+def _in_bundles_of_groups(members: DataFrame) -> GroupedData:
+    """Bundles of whole groups, and of pieces of large ones. A row's ``piece`` is null if its group is whole."""
+    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / _GROUP_PIECE).alias("n_pieces"))
+    marked = members.join(broadcast_if_small(materialize_compact(sizes.where("n_pieces > 1"))), "group", "left")
+    pieces = marked.select(*members.columns, F.pmod(F.xxhash64("doc_id"), "n_pieces").alias("piece"))
+    return in_bundles(pieces, F.size("buckets"), by=["group", "piece"])[0]
+
+
 def _count_holdings(rows: pa.Table) -> pa.Table:
-    """How many of a bundle's documents each group has in each bucket."""
+    """Per bucket, the groups that can be its largest, with the ``count`` of their members in this bundle.
+
+    Those are the groups that were cut, and the largest of the whole ones, which stands for the others too.
+    A row's ``size`` is the number of members that it stands for.
+    """
     buckets, holders = flat_buckets(rows)
-    counts = pa.table(_distinct_pairs(buckets, rows["group"].to_numpy()[holders]), ["bucket", "group", "count"])
-    return counts.append_column("asker", pa.repeat(rows["bundle"][0], counts.num_rows))
+    buckets, groups, counts = _distinct_pairs(buckets, rows["group"].to_numpy()[holders])
+    is_cut = np.isin(groups, rows["group"].filter(rows["piece"].is_valid()).to_numpy())
+    order, is_told = np.lexsort((groups, counts, is_cut, buckets)), np.ones(len(buckets), bool)
+    is_told[:-1] = (buckets[order[1:]] != buckets[order[:-1]]) | is_cut[order[1:]]
+    told, sizes = order[is_told], np.diff(np.cumsum(counts[order])[is_told], prepend=0)
+    columns = [buckets[told], groups[told], counts[told], sizes, pa.repeat(rows["bundle"][0], len(told))]
+    return pa.table(columns, ["bucket", "group", "count", "size", "asker"])
 
 
 def _count_merged(rows: pa.Table, names: pa.Table) -> pa.Table:
@@ -94,7 +115,7 @@ def _rename_buckets(rows: pa.Table, names: pa.Table) -> pa.Table:
     merged = names["merged"].take(pc.index_in(buckets, names["bucket"].combine_chunks()))
     holders, buckets, _ = _distinct_pairs(holders, pc.coalesce(merged, buckets).to_numpy())
     renamed = pa.ListArray.from_arrays(offsets_of(np.bincount(holders, minlength=rows.num_rows)), buckets)
-    return rows.drop_columns(["bundle", "buckets"]).append_column("buckets", renamed)
+    return rows.drop_columns(["bundle", "piece", "buckets"]).append_column("buckets", renamed)
 
 
 def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:

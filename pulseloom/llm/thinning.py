@@ -5,7 +5,7 @@ into bundles. A bundle sends each of its distinct keys once, and hears back whic
 is linear however common a key is, and only hashes and ids are exchanged.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -103,10 +103,13 @@ def within_reach(members: DataFrame, similarity: float) -> DataFrame:
     return _keep_by_contest(members, F.octet_length("text") / 2 + 2, _words_and_pairs, judge)
 
 
-def in_bundles(members: DataFrame, n_keys: Column) -> tuple[GroupedData, int]:
-    """The rows grouped by a ``bundle`` of bounded size, and the number of bundles. ``n_keys`` is a row's size."""
+def in_bundles(members: DataFrame, n_keys: Column, by: Sequence[Column | str] = ("doc_id",)) -> tuple[GroupedData, int]:
+    """The rows grouped by a ``bundle`` of bounded size, and the number of bundles. ``n_keys`` is a row's size.
+
+    Rows that agree in ``by`` share a bundle, so they should fill only a small part of one.
+    """
     n_bundles = int(members.agg(F.sum(n_keys)).first()[0] or 0) // _KEYS_PER_BUNDLE + 1
-    return members.withColumn("bundle", F.pmod(F.xxhash64("doc_id"), n_bundles)).groupBy("bundle"), n_bundles
+    return members.withColumn("bundle", F.pmod(F.xxhash64(*by), n_bundles)).groupBy("bundle"), n_bundles
 
 
 def flat_buckets(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -278,3 +278,25 @@ def test_links_give_the_same_classes_in_one_part_as_in_several(spark, monkeypatc
     links = [(random.randrange(200), random.randrange(200)) for _ in range(100)] + [(7, 7), (1, 2), (2, 1), (1, 2)]
     expected = [(node, least) for node, least in enumerate(least_reachable(200, links)) if node != least]
     assert rows_of(linking.connect(spark.createDataFrame(links, linking.LINK))) == expected
+
+
+@pytest.mark.parametrize("group_size", [1, 3])
+def test_more_groups_in_the_same_buckets_take_no_more_rows_to_merge_them(spark, monkeypatch, group_size):
+    n_rows = count_bucket_rows(monkeypatch)
+    for n_members in (300, 1200):
+        rows = [(n, n - n % group_size, list(range(10, 30))) for n in range(n_members)]
+        members = spark.createDataFrame(rows, "doc_id long, group long, buckets array<long>")
+        assert rows_of(signature_buckets.merge_overlapping_buckets(members)) == [(*row[:2], [10]) for row in rows]
+    assert max(n_rows) == 20
+
+
+@pytest.mark.parametrize("group_piece", [1024, 8])
+def test_a_group_that_is_cut_into_pieces_still_counts_whole(spark, monkeypatch, group_piece):
+    monkeypatch.setattr(signature_buckets, "_GROUP_PIECE", group_piece)
+    monkeypatch.setattr(thinning, "_KEYS_PER_BUNDLE", 50)
+    # Group 0 fills exactly half of buckets 1 and 2, and just under half of bucket 3.
+    rows = [(n, 0, [1 + n % 3]) for n in range(72)] + [(n, n - n % 8, [n // 24 - 3]) for n in range(96, 168)]
+    rows.append((200, 200, [3]))
+    members = spark.createDataFrame(rows, "doc_id long, group long, buckets array<long>")
+    expected = [(n, group, [1] if buckets == [2] else buckets) for n, group, buckets in rows]
+    assert rows_of(signature_buckets.merge_overlapping_buckets(members)) == expected
